@@ -1,0 +1,56 @@
+"""Weighted purchase facts, item by item: the detail behind every KPI, for drill-down and hand-over.
+
+Repeated input rows stay repeated here, so nothing can be added up before the joins. Consecutive
+joins use different keys instead; each then reads two plain shuffles, which is what lets adaptive
+execution split a very large household or a very often repeated purchase over many tasks.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketwave.functions.dates import month_of
+from basketwave.operators.joins import shuffled
+from basketwave.operators.periods import Calendar, Period
+from basketwave.operators.purchases import PURCHASE
+from basketwave.operators.weights import by_month, weight_waves, with_projection
+
+FACT_COLUMNS = [
+    *PURCHASE,
+    "hhkey",
+    "article",
+    "id_shop",
+    "valuetot",
+    "volumeto",
+    "number",
+    "rwcompen",
+    "fullmasw",
+    "rwbasis",
+    "weight_wave",
+    "factor",
+]
+
+
+def weighted_facts(
+    movements: DataFrame, movement_panel: DataFrame, weights: DataFrame, panels: DataFrame, period: Period
+) -> DataFrame:
+    """The period's purchases with the weights of one panel.
+
+    ``fullmasw`` is the household's weight on the day, and a purchase without one is not part of the
+    panel. A purchase without a panel row stays, with null ``rwcompen``. An amount times ``factor``
+    is that amount for the whole population, in thousands.
+    """
+    calendar = Calendar.of(period)
+    waves = weight_waves(weights, panels, calendar).select("hhkey", "rwbasis", "weight_wave")
+    monthly = with_projection(calendar.clip(weights, "dt_start"), panels).selectExpr(
+        "hhkey", "dt_start", "dt_end", "continuo AS fullmasw", "projection"
+    )
+    compensation = calendar.clip(movement_panel, "movedate").select(*PURCHASE, "rwcompen")
+    return (
+        calendar.clip(movements, "movedate")
+        .join(shuffled(compensation), PURCHASE, "left")
+        .withColumn("month_start", month_of("movedate"))
+        .join(shuffled(by_month(monthly.join(shuffled(waves), "hhkey"))), ["hhkey", "month_start"])
+        .where("movedate BETWEEN dt_start AND dt_end")
+        .withColumn("factor", F.expr("rwcompen * fullmasw * projection"))
+        .drop("month_start", "dt_start", "dt_end", "projection")
+    )
