@@ -34,6 +34,16 @@ def with_counted_versions(
     return join_counted(purchases, distinct, ["article"], how, condition=_valid_when_bought()).drop(*VERSION[1:])
 
 
+def with_product_group(purchases: DataFrame, articles: DataFrame) -> DataFrame:
+    """Give each purchase one ``product_group``, the greatest if its versions disagree; those without drop out."""
+    require_columns(articles, ["product_group"], "the article catalogue")
+    version = F.struct("product_group", *VERSION[1:])
+    histories = articles.dropna(subset="product_group").groupBy("article").agg(F.collect_set(version).alias("versions"))
+    greatest = "array_max(filter(versions, v -> movedate >= v.reporting_from AND movedate <= v.to_date)).product_group"
+    grouped = purchases.join(histories, "article").withColumn("product_group", F.expr(greatest))
+    return grouped.drop("versions").dropna(subset="product_group")
+
+
 def article_universe(
     articles: DataFrame,
     packing_codes: Iterable[int],
@@ -68,15 +78,23 @@ class UnitFactors:
         return [name for name in (self.volume, self.packs) if name != NO_FACTOR]
 
 
-def unit_factors(articles: DataFrame, choice: UnitFactors) -> DataFrame:
-    """``su_factor_vol`` and ``su_factor_volpacks`` of each article version; unreadable factors count as 1."""
-    require_columns(articles, choice.columns, "the article catalogue")
+def unit_factors(articles: DataFrame, *choices: UnitFactors) -> DataFrame:
+    """``su_factor_vol`` and ``su_factor_volpacks`` of each article version under each choice.
+
+    ``su_volume`` and ``su_packs`` name the choice. A factor that is missing or unreadable counts as 1.
+    """
+    require_columns(articles, (name for choice in choices for name in choice.columns), "the article catalogue")
 
     def factor(name: str) -> Column:
         return F.lit(1.0) if name == NO_FACTOR else F.coalesce(as_number(F.col(name)), F.lit(1.0))
 
-    return articles.select(
-        *VERSION,
-        (factor(choice.volume) * VOLUME_UNIT).alias("su_factor_vol"),
-        factor(choice.packs).alias("su_factor_volpacks"),
+    factors = (
+        F.struct(
+            F.lit(choice.volume).alias("su_volume"),
+            F.lit(choice.packs).alias("su_packs"),
+            (factor(choice.volume) * VOLUME_UNIT).alias("su_factor_vol"),
+            factor(choice.packs).alias("su_factor_volpacks"),
+        )
+        for choice in choices
     )
+    return articles.select(*VERSION, F.inline(F.array(*factors)))

@@ -61,4 +61,4 @@ def with_shop_axis(rows: DataFrame, axis: DataFrame, suffix: str = SHOP) -> Data
 def position_purchases(movements: DataFrame, axis: DataFrame) -> DataFrame:
     """One row per purchase and product position, for analyses in which repeated rows do not count."""
     positions = axis.select(*PURCHASE, *POSITION).distinct()
-    return distinct_purchases(movements).drop("copies").join(shuffled(positions), PURCHASE)
+    return distinct_purchases(movements).join(shuffled(positions), PURCHASE)

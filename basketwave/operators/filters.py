@@ -56,6 +56,12 @@ def condition_members(households: DataFrame, conditions: Mapping[int, str]) -> D
     ).where("id_flt IS NOT NULL")
 
 
+def member_counts(members: DataFrame, *keys: str) -> DataFrame:
+    """The distinct ``households`` and the ``snapshots`` of each member list."""
+    households = members.groupBy(*keys, "hhkey").count()
+    return households.groupBy(*keys).agg(F.count("*").alias("households"), F.sum("count").alias("snapshots"))
+
+
 def is_valid_condition(households: DataFrame, text: str) -> bool:
     """Whether the text is a true-or-false test of a single snapshot. No data is read."""
     try:
@@ -92,25 +98,19 @@ def _inlined_members(households: DataFrame, rules: list[Row]) -> DataFrame:
 
 
 def _joined_members(households: DataFrame, rules: DataFrame) -> DataFrame:
-    """Match answers with rules by a join, which takes any number of rules."""
+    """Test each distinct answer against the rules by a join, which takes any number of them."""
     answers = _answers(households)
-    snapshots = households.groupBy("hhkey", "dt_record", F.array(*map(quoted, answers)).alias("answers")).count()
-    given = snapshots.select("*", F.explode(F.map_from_arrays(F.lit(answers), "answers")).alias("attr", "answer"))
-    answer = F.col("answer")
-    passes = F.when(F.col("rule_kind") == "in", F.array_contains("vals", answer)).when(
-        F.col("rule_kind") == "not_in", ~F.array_contains("vals", answer)
-    )
-    for kind, read in _NUMBER_READERS.items():
-        passes = passes.when(F.col("rule_kind") == kind, read(answer).between(F.col("lo"), F.col("hi")))
-    passing = (
-        given.select("attr", "answer")
-        .distinct()
-        .join(rules.withColumn("attr", F.explode("attrs")), "attr")
-        .where(passes)
-        .select("attr", "answer", "request_id")
-    )
-    matches = given.join(passing, ["attr", "answer"]).select("request_id", "hhkey", "dt_record", "answers").distinct()
+    snapshot = ["hhkey", "dt_record", "answers"]
     rows = households.select("hhkey", "dt_record", F.array(*map(quoted, answers)).alias("answers"))
-    return rows.join(matches, ["hhkey", "dt_record", "answers"]).selectExpr(
-        "request_id", "hhkey", "dt_record AS dt_year"
-    )
+    given = rows.distinct().select("*", F.explode(F.map_from_arrays(F.lit(answers), "answers")).alias("attr", "answer"))
+
+    kind, answer = F.col("rule_kind"), F.col("answer")
+    listed = F.array_contains("vals", answer)
+    passes = F.when(kind == "in", listed).when(kind == "not_in", ~listed)
+    for name, read in _NUMBER_READERS.items():
+        passes = passes.when(kind == name, read(answer).between(F.col("lo"), F.col("hi")))
+    vocabulary = given.select("attr", "answer").distinct()
+    passing = vocabulary.join(rules.withColumn("attr", F.explode("attrs")), "attr").where(passes)
+
+    matches = given.join(passing, ["attr", "answer"]).select("request_id", *snapshot).distinct()
+    return rows.join(matches, snapshot).selectExpr("request_id", "hhkey", "dt_record AS dt_year")

@@ -65,3 +65,18 @@ class HouseholdCut:
         """Repeat each row (``hhkey``, ``snapshot_date``) for its member rows; null keys if it has none."""
         dated = households.withColumn("dt_record", record_date(self.grain))
         return dated.join(shuffled(self.members), SNAPSHOT, "left").drop("dt_record")
+
+
+def filter_sizes(rules: DataFrame, members: DataFrame, waves: DataFrame) -> DataFrame:
+    """The households and population of one period's ``waves`` in each rule's member list, under either grain."""
+    grains = F.array(*(F.struct(F.lit(g).alias("grain"), record_date(g).alias("dt_year")) for g in get_args(Grain)))
+    sizes = (
+        waves.select("hhkey", "projected", F.inline(grains))
+        .join(shuffled(members), ["hhkey", "dt_year"])
+        .select("hhkey", "request_id", "grain", "projected")
+        .distinct()
+        .groupBy("request_id", "grain")
+        .agg(F.count("*").alias("households"), F.sum("projected").alias("population"))
+    )
+    wanted = rules.select("request_id", F.explode(F.lit(list(get_args(Grain)))).alias("grain"))
+    return wanted.join(sizes, ["request_id", "grain"], "left").fillna(0, ["households", "population"])

@@ -86,19 +86,19 @@ def correct_buyers(strata: DataFrame) -> DataFrame:
 
 
 def share_out_buyers(strata: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each household group its share of the panel's corrected buyers, and drop the panel's rows.
+    """Give each household group its share of the panel's corrected buyers.
 
     Small groups would make a shaky fit, and this way groups that split the panel add up to it.
     """
     stratum = Window.partitionBy(*PANEL_PERIOD, *keys, "rwbasis")
     uplift = F.max(ratio("buyers_rp", "buyers_wave")).over(stratum)
-    return strata.withColumn("buyers_rp", uplift * F.col("buyers_wave")).where("NOT is_base")
+    return strata.withColumn("buyers_rp", F.coalesce("buyers_rp", uplift * F.col("buyers_wave")))
 
 
 def add_up_strata(strata: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of KPIs per period and ``keys``, with ``repeat_rate_cs`` if repeat buyers were counted."""
     repeat_buyers = [name for name in REPEAT_BUYERS if name in strata.columns]
-    totals = strata.groupBy(*PANEL_PERIOD, *keys).agg(
+    totals = strata.groupBy(*PANEL_PERIOD, "is_base", *keys).agg(
         *sums(*VOLUMES, "trips_fullmass", "buyers_wave", "buyers_rp", *repeat_buyers),
         F.expr("double(sum(trips_raw)) AS trips_raw"),
         F.expr("double(sum(buyers_raw)) AS buyers_raw"),

@@ -105,13 +105,13 @@ class Calendar:
                 stretches.append([period.start, period.last_day])
         return rows.where(" OR ".join(f"{day} BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in stretches))
 
-    def clip_versions(self, versions: DataFrame) -> DataFrame:
-        """Drop article versions that end before the first period or begin after the last."""
+    def overlapping(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
+        """Drop rows whose interval ends before the first period or begins after the last."""
         if not self.listed:
-            return versions
+            return rows
         first = min(period.start for period in self.listed)
         last = max(period.last_day for period in self.listed)
-        return versions.where(f"reporting_from <= DATE'{last}' AND to_date >= DATE'{first}'")
+        return rows.where(f"{first_day} <= DATE'{last}' AND {last_day} >= DATE'{first}'")
 
     def attach(self, rows: DataFrame, day: str) -> DataFrame:
         """Repeat each row for every period that holds its date, adding ``month_end`` and ``duration``.
@@ -132,6 +132,13 @@ class Calendar:
             .drop("month_no", "months_ahead")
         )
 
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every listed period, adding ``month_end`` and ``duration``."""
+        if not self.listed:
+            raise ValueError("only a calendar of listed periods can be repeated over")
+        periods = ", ".join(f"struct(DATE'{p.month_end}' AS month_end, {p.duration} AS duration)" for p in self.listed)
+        return rows.selectExpr("*", f"inline(array({periods}))")
+
     def match(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
         """Keep rows whose two dates are exactly a period's bounds, adding ``month_end`` and ``duration``."""
         last_month = month_number(last_day)
@@ -160,11 +167,14 @@ class Calendar:
         return " OR ".join(tests)
 
 
-def loaded_months(movements: DataFrame) -> DataFrame:
-    """One row: ``first_month`` and ``last_month`` with a purchase, null if there is none."""
-    return movements.agg(
-        month_of(F.min("movedate")).alias("first_month"), month_of(F.max("movedate")).alias("last_month")
-    )
+def months_of(movements: DataFrame) -> list[date]:
+    """The first days of the months in which the purchases fall."""
+    return sorted(month for (month,) in movements.select(month_of("movedate")).distinct().collect())
+
+
+def latest_month(movements: DataFrame) -> date | None:
+    """The first day of the last month with a purchase: the ``month_end`` of the newest possible report."""
+    return movements.agg(month_of(F.max("movedate"))).first()[0]
 
 
 def available_periods(movements: DataFrame, durations: Iterable[int]) -> DataFrame:

@@ -7,15 +7,18 @@ is all that a household bought in one shop on one day, an unknown shop counting
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwave.operators.joins import copies, shuffled
+from basketwave.operators.joins import shuffled
+from basketwave.sources.schemas import require_columns
 
 PURCHASE = ["id_rec", "movedate"]
 TRIP = ["hhkey", "movedate", "id_shop"]
+DETAILS = ["hhkey", "article", "id_shop", "valuetot", "volumeto", "number"]
 
 
-def panel_key(rows: DataFrame) -> list[str]:
-    """``id_panel`` if the purchases have been through :func:`for_each_panel`, else nothing."""
-    return ["id_panel"] if "id_panel" in rows.columns else []
+def unaudited(movements: DataFrame) -> DataFrame:
+    """The ordinary purchases: any ``recordau``, even an empty one, is an audit mark."""
+    require_columns(movements, ["recordau"], "table movements")
+    return movements.where("recordau IS NULL")
 
 
 def for_each_panel(movements: DataFrame, weights: DataFrame) -> DataFrame:
@@ -23,23 +26,35 @@ def for_each_panel(movements: DataFrame, weights: DataFrame) -> DataFrame:
     return movements.join(shuffled(weights.select("id_panel", "hhkey").distinct()), "hhkey")
 
 
+def panel_key(rows: DataFrame) -> list[str]:
+    """``id_panel`` if the purchases have been through :func:`for_each_panel`, else nothing."""
+    return ["id_panel"] if "id_panel" in rows.columns else []
+
+
 def distinct_purchases(movements: DataFrame) -> DataFrame:
-    """One row per purchase, with its number of ``copies``."""
-    keys = [*panel_key(movements), *PURCHASE]
-    details = [F.expr(f"any_value({name}) AS {name}") for name in movements.columns if name not in keys]
-    return movements.groupBy(*keys).agg(*details, copies())
+    """One row per purchase."""
+    return movements.dropDuplicates(PURCHASE)
+
 
+def compensated_purchases(movements: DataFrame, movement_panel: DataFrame, details: list[str] = DETAILS) -> DataFrame:
+    """One row per purchase, with its ``details``, its number of ``copies`` and its panel rows summed up.
 
-def with_compensation(purchases: DataFrame, movement_panel: DataFrame) -> DataFrame:
-    """Add each purchase's panel rows in summed form; a purchase without any gets nulls.
+    ``panel_rows`` counts those rows and ``known_compensations`` the ones with a ``rwcompen``.
+    ``compensation`` sums these, and ``absolute_compensation`` their absolute values.
 
-    ``compensation`` is the sum of their ``rwcompen``, ``known_compensations`` the number that have
-    one and ``panel_rows`` the number of them all.
+    Both tables have to be reduced to one row per purchase, so a single aggregation over the two
+    takes the place of a join.
     """
-    keys = [*panel_key(purchases), *PURCHASE]
-    summed = movement_panel.groupBy(*keys).agg(
-        F.sum("rwcompen").alias("compensation"),
-        F.count("rwcompen").alias("known_compensations"),
-        F.count("*").alias("panel_rows"),
+    keys = [*PURCHASE, *panel_key(movements)]
+    rows = movements.selectExpr(*keys, *details).unionByName(
+        movement_panel.selectExpr(*keys, "rwcompen"), allowMissingColumns=True
     )
-    return purchases.join(shuffled(summed), keys, "left")
+    summed = [
+        *(f"max({name}) AS {name}" for name in details),
+        "double(count(hhkey)) AS copies",
+        "count(*) - count(hhkey) AS panel_rows",
+        "count(rwcompen) AS known_compensations",
+        "sum(rwcompen) AS compensation",
+        "sum(abs(rwcompen)) AS absolute_compensation",
+    ]
+    return rows.groupBy(*keys).agg(*map(F.expr, summed)).where("hhkey IS NOT NULL")

@@ -51,7 +51,7 @@ def weighted_trips(trips: DataFrame, cover: DataFrame) -> DataFrame:
     """
     covered = (
         trips.withColumn("month_start", month_of("movedate"))
-        .join(shuffled(cover), [*panel_key(trips), "hhkey", "month_start"])
+        .join(shuffled(cover), ["hhkey", "month_start", *panel_key(trips)])
         .where("movedate BETWEEN first_day AND last_day")
     )
     return covered.withColumns(
@@ -65,7 +65,7 @@ def weighted_trips(trips: DataFrame, cover: DataFrame) -> DataFrame:
 
 def household_months(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The additive measures of weighted trips per household, month and ``keys``."""
-    return trips.groupBy(*HOUSEHOLD_MONTH, "opened", "opened_before", *keys).agg(
+    return trips.groupBy(*HOUSEHOLD_MONTH, *keys).agg(
         *(F.expr(f"sum({name} * copies) AS {name}") for name in VOLUMES),
         F.count("*").alias("trips_raw"),
         *sums("trips_fullmass"),

@@ -12,8 +12,9 @@ from basketwave.functions.dates import month_of, months_spanned
 from basketwave.operators.periods import PERIOD, Calendar
 
 PANEL_PERIOD = ["id_panel", *PERIOD]
-HOUSEHOLD_PERIOD = [*PANEL_PERIOD, "hhkey"]
-HOUSEHOLD_MONTH = ["id_panel", "hhkey", "month_start"]
+HOUSEHOLD_PERIOD = ["hhkey", *PANEL_PERIOD]
+HOUSEHOLD_MONTH = ["hhkey", "month_start", "id_panel"]
+OPENED = ["opened", "opened_before"]
 
 REPORTING_UNIT = 1000
 
@@ -76,16 +77,21 @@ def by_month(weights: DataFrame) -> DataFrame:
 def weight_spans(weights: DataFrame, panels: DataFrame) -> DataFrame:
     """Weights with equal bounds added up, by month.
 
-    ``weight`` is their projected sum, ``weight_rows`` their number and ``known_weights`` the number
-    that are not null.
+    ``weight`` is their projected sum and ``absolute_weight`` that of their absolute values.
+    ``weight_rows`` is their number and ``known_weights`` the number that are not null.
     """
     spans = weights.groupBy("id_panel", "hhkey", "dt_start", "dt_end").agg(
         F.sum("continuo").alias("continuo"),
+        F.sum(F.abs("continuo")).alias("absolute"),
         F.count("*").alias("weight_rows"),
         F.count("continuo").alias("known_weights"),
     )
-    projected = with_projection(spans, panels).withColumn("weight", F.expr("continuo * projection"))
-    return by_month(projected.drop("continuo", "projection"))
+    projected = with_projection(spans, panels).selectExpr(
+        "* EXCEPT (continuo, absolute, projection)",
+        "continuo * projection AS weight",
+        "absolute * abs(projection) AS absolute_weight",
+    )
+    return by_month(projected)
 
 
 def weight_cover(weights: DataFrame, panels: DataFrame) -> DataFrame:

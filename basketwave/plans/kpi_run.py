@@ -24,9 +24,9 @@ from basketwave.operators.axes import (
 )
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.periods import PERIOD, Calendar, Period
-from basketwave.operators.purchases import distinct_purchases, for_each_panel, with_compensation
+from basketwave.operators.purchases import compensated_purchases, for_each_panel, unaudited
 from basketwave.operators.rollup import household_months, period_buyers, trip_totals, weighted_trips
-from basketwave.operators.weights import PANEL_PERIOD, continuous_sample, weight_cover, weight_waves
+from basketwave.operators.weights import OPENED, PANEL_PERIOD, continuous_sample, weight_cover, weight_waves
 from basketwave.sources.schemas import require_columns
 from basketwave.sources.warehouse import Warehouse
 
@@ -35,21 +35,27 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class KpiRun:
-    """The results of a run at three levels of detail; each row also names its panel and period."""
+    """The results of a run, from the finest detail to the report. Each row also names its panel and period.
+
+    ``strata`` has a row per report cell and weighting stratum. If the run ``shares_out`` buyers
+    among household groups, it also has the whole panel's rows, marked by ``is_base``.
+    """
 
     keys: list[str]
     measures: list[str]
     strata: DataFrame
+    shares_out: bool
 
     @property
-    def totals(self) -> DataFrame:
-        """One row per report cell, with intermediate figures such as the uncorrected buyers."""
+    def cells(self) -> DataFrame:
+        """The strata added up, with intermediate figures such as the uncorrected buyers."""
         return kpi.add_up_strata(self.strata, self.keys)
 
     @property
     def table(self) -> DataFrame:
         """One row per report cell, with the measures that reports show."""
-        return self.totals.select(*PANEL_PERIOD, *self.keys, *self.measures)
+        cells = self.cells.where("NOT is_base") if self.shares_out else self.cells
+        return cells.selectExpr(*PANEL_PERIOD, *self.keys, *self.measures)
 
 
 def position_kpis(
@@ -124,16 +130,14 @@ def market_kpis(
     require_columns(universe, VERSION, "the article universe")
     purchases = _compensated(tables, unaudited(tables["movements"]), calendar, panel)
     keys = ["article"] if by_article else []
-    trips = trip_totals(with_counted_versions(purchases, calendar.clip_versions(universe)), keys)
+    trips = trip_totals(with_counted_versions(purchases, _current(universe, calendar)), keys)
     cut = None if household_filter is None else HouseholdCut.by_filter(household_filter, "year", standalone=True)
     run = kpis_from_trips(tables, trips, keys, calendar, panel=panel, shop_axis=shop_axis, shop_suffix="", cut=cut)
     return replace(run, measures=[name for name in run.measures if name != "volume_su"])
 
 
-def unaudited(movements: DataFrame) -> DataFrame:
-    """The ordinary purchases: any ``recordau``, even an empty one, is an audit mark."""
-    require_columns(movements, ["recordau"], "table movements")
-    return movements.where("recordau IS NULL")
+def _current(versions: DataFrame, calendar: Calendar) -> DataFrame:
+    return calendar.overlapping(versions, "reporting_from", "to_date")
 
 
 def _compensated(tables: Warehouse, movements: DataFrame, calendar: Calendar, panel: int | None) -> DataFrame:
@@ -141,7 +145,7 @@ def _compensated(tables: Warehouse, movements: DataFrame, calendar: Calendar, pa
     if panel is None:
         movements = for_each_panel(movements, calendar.clip(tables["weights_monthly"], "dt_start"))
     movement_panel = calendar.clip(tables.of_panel("movement_panel", panel), "movedate")
-    return with_compensation(distinct_purchases(movements), movement_panel)
+    return compensated_purchases(movements, movement_panel)
 
 
 def position_trips(
@@ -158,11 +162,11 @@ def position_trips(
     purchases = with_product_axis(_compensated(tables, tables["movements"], calendar, panel), axis)
     keys = list(AXIS_KEYS)
     if units is not None and units.columns:
-        factors = unit_factors(calendar.clip_versions(tables["articles"]), units)
+        factors = unit_factors(_current(tables["articles"], calendar), units)
         purchases = with_counted_versions(purchases, factors, ["su_factor_vol"], "left")
     if article_axis is not None:
         require_columns(article_axis, VERSION, "the article axis")
-        purchases = with_article_axis(purchases, calendar.clip_versions(article_axis))
+        purchases = with_article_axis(purchases, _current(article_axis, calendar))
         keys += axis_keys(ARTICLE)
     return trip_totals(purchases, keys)
 
@@ -187,7 +191,7 @@ def kpis_from_trips(
     if shop_axis is not None:
         trips = with_shop_axis(trips, shop_axis, shop_suffix)
         keys += axis_keys(shop_suffix)
-    buyers = period_buyers(household_months(trips, keys), calendar, keys)
+    buyers = period_buyers(household_months(trips, [*keys, *OPENED]), calendar, keys)
 
     sample = None
     if repeat_rate:
@@ -200,9 +204,10 @@ def kpis_from_trips(
     group_keys = [] if cut is None else cut.keys
     households = kpi.roster(weight_waves(weights, panels, calendar), cut)
     strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, keys, group_keys, sample))
-    if cut is not None and not cut.standalone:
+    shares_out = cut is not None and not cut.standalone
+    if shares_out:
         strata = kpi.share_out_buyers(strata, keys)
-    return KpiRun(keys + group_keys, kpi.MEASURES + (["repeat_rate_cs"] if repeat_rate else []), strata)
+    return KpiRun(keys + group_keys, kpi.MEASURES + (["repeat_rate_cs"] if repeat_rate else []), strata, shares_out)
 
 
 def continuous_weights(tables: Warehouse, calendar: Calendar, panel: int | None) -> DataFrame:

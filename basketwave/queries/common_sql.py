@@ -202,16 +202,17 @@ RULE_MATCHES = f"""
                 list_transform(generate_series(lo, hi), lambda n: printf('%02d monthes', n)), answer)
             ELSE {number("answer")} BETWEEN lo AND hi END)"""
 
-# Each purchase of the main panel with its product position and projection factor, repeats multiplied.
+# The main panel's purchases by product position, with their projection factor; ``lines`` have a panel row.
 LINES = """
-    lines AS (
+    weighted AS (
         SELECT a.id_axis, a.position_number, a.autolabel, m.*, date_trunc('month', m.movedate)::DATE AS month_start,
-               p.rwcompen, w.continuo, projectc, p.rwcompen * w.continuo * projectc / 1000 AS factor
+               p.id_panel, p.rwcompen, w.continuo, projectc, p.rwcompen * w.continuo * projectc / 1000 AS factor
         FROM axis_movement a
         JOIN movements m ON m.id_rec = a.id_rec AND m.movedate = a.movedate
         LEFT JOIN movement_panel p ON p.id_panel = 1 AND p.id_rec = m.id_rec AND p.movedate = m.movedate
         JOIN weights_monthly w ON w.id_panel = 1 AND w.hhkey = m.hhkey AND m.movedate BETWEEN w.dt_start AND w.dt_end
-        JOIN panels ON panels.id_panel = 1)"""
+        JOIN panels ON panels.id_panel = 1),
+    lines AS (SELECT * FROM weighted WHERE id_panel IS NOT NULL)"""
 
 # Each purchase once in each of its product positions.
 BOUGHT = """

@@ -13,7 +13,7 @@ from basketwave.operators.filters import condition_members, rule_members
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.joins import shuffled
 from basketwave.operators.labels import in_registry_layout, with_labels
-from basketwave.operators.periods import PERIOD, Calendar, Period, month_range
+from basketwave.operators.periods import Calendar, Period, month_range
 from basketwave.operators.purchases import PURCHASE
 from basketwave.operators.weights import PANEL_PERIOD, snapshot_dates, weight_waves
 from basketwave.plans.kpi_run import KpiRun, position_kpis
@@ -76,8 +76,8 @@ def penetration_correction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each position's steadily reporting buyers who bought it on more than one trip."""
-    totals = _year_run(Warehouse.from_folder(spark, data_dir), repeat_rate=True).totals
-    return totals.where("buyers_total_cs IS NOT NULL").select(*AXIS_KEYS, *kpi.REPEAT_BUYERS, "repeat_rate_cs")
+    cells = _year_run(Warehouse.from_folder(spark, data_dir), repeat_rate=True).cells
+    return cells.where("buyers_total_cs IS NOT NULL").select(*AXIS_KEYS, *kpi.REPEAT_BUYERS, "repeat_rate_cs")
 
 
 def kpi_by_position(spark: SparkSession, data_dir: str) -> DataFrame:

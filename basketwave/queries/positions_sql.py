@@ -30,7 +30,8 @@ def _renamed(table: str, names: Sequence[str]) -> str:
     return listed([f"{table}.{old} AS {new}" for old, new in zip(AXIS, names, strict=True)])
 
 
-def _facts(where: str = "true", *, articles: bool = False, shops: bool = False, units: bool = False) -> str:
+def position_facts(where: str = "true", *, articles: bool = False, shops: bool = False, units: bool = False) -> str:
+    """``facts``: the weighted purchases in their product positions and, if asked for, on further axes."""
     columns = [listed(AXIS, "a."), "p.*"]
     joins = ["JOIN axis_movement a ON a.id_rec = p.id_rec AND a.movedate = p.movedate"]
     if units:
@@ -70,7 +71,7 @@ def _household_groups(axis: str = "axis_household") -> str:
         FROM snapshots s LEFT JOIN {axis} h ON h.hhkey = s.hhkey AND h.dt_record = s.snapshot_date)"""
 
 
-_YEAR_FACTS = f"{weights(YEAR)}, {_facts()}"
+_YEAR_FACTS = f"{weights(YEAR)}, {position_facts()}"
 _YEAR_KPIS = f"{_YEAR_FACTS}, {kpis(AXIS)}"
 _REPORTED = "a.position_number BETWEEN 1 AND 1000"
 
@@ -96,19 +97,19 @@ KPI_BY_POSITION = f"{_YEAR_KPIS} SELECT {listed(AXIS)}, {MEASURES} FROM kpis"
 
 DERIVED_KPIS = f"{_YEAR_KPIS} SELECT {listed(AXIS)}, {ratios()} FROM kpis"
 
-KPI_SINGLE_MONTH = f"""{weights(MONTH)}, {_facts("a.position_number IN (1, 2, 3)")}, {kpis(AXIS)},
+KPI_SINGLE_MONTH = f"""{weights(MONTH)}, {position_facts("a.position_number IN (1, 2, 3)")}, {kpis(AXIS)},
     {_repeats("facts", AXIS, "weights_monthly")}
     SELECT {listed(AXIS, "k.")}, {MEASURES}, repeat_rate_cs FROM kpis k LEFT JOIN repeats r ON {same("k", "r", AXIS)}"""
 
-KPI_BY_SHOP = f"""{weights(YEAR)}, {_facts(shops=True)}, {kpis(AXIS + _SHOP)}
+KPI_BY_SHOP = f"""{weights(YEAR)}, {position_facts(shops=True)}, {kpis(AXIS + _SHOP)}
     SELECT {listed(AXIS + _SHOP)}, {MEASURES} FROM kpis"""
 
-KPI_BY_ARTICLE = f"""{weights(YEAR)}, {_facts(articles=True)}, {kpis(AXIS + _ART)}
+KPI_BY_ARTICLE = f"""{weights(YEAR)}, {position_facts(articles=True)}, {kpis(AXIS + _ART)}
     SELECT {listed(AXIS + _ART)}, {MEASURES} FROM kpis"""
 
-_BY_HOUSEHOLD = f"{_YEAR_FACTS}, {_household_groups()}, {cut_kpis(AXIS, _HH)}"
+HOUSEHOLD_CUT = f"{_YEAR_FACTS}, {_household_groups()}, {cut_kpis(AXIS, _HH)}"
 
-KPI_BY_HOUSEHOLD = f"{_BY_HOUSEHOLD} SELECT {listed(AXIS + _HH)}, {MEASURES} FROM cut_kpis"
+KPI_BY_HOUSEHOLD = f"{HOUSEHOLD_CUT} SELECT {listed(AXIS + _HH)}, {MEASURES} FROM cut_kpis"
 
 KPI_FOR_FILTER = f"""{_YEAR_FACTS},
     members AS (SELECT s.* FROM snapshots s JOIN {_URBAN} u ON u.hhkey = s.hhkey AND u.dt_record = s.snapshot_date),
@@ -122,11 +123,11 @@ KPI_ALL_FILTERS = f"""{_YEAR_FACTS}, {RULE_MATCHES},
     {cut_kpis(AXIS, ["request_id"])}
     SELECT request_id, {listed(AXIS)}, {MEASURES} FROM cut_kpis"""
 
-KPI_STANDARD_UNITS = f"{weights(YEAR)}, {_facts(units=True)}, {kpis(AXIS)} SELECT {listed(AXIS)}, {MEASURES} FROM kpis"
+KPI_STANDARD_UNITS = f"{weights(YEAR)}, {position_facts(units=True)}, {kpis(AXIS)} SELECT {listed(AXIS)}, {MEASURES} FROM kpis"
 
 _ALL_KEYS = AXIS + _ART + _SHOP + _HH
 
-KPI_ALL_AXES = f"""{weights(YEAR)}, {_facts(articles=True, shops=True, units=True)},
+KPI_ALL_AXES = f"""{weights(YEAR)}, {position_facts(articles=True, shops=True, units=True)},
     {_household_groups(f"(SELECT * FROM axis_household JOIN {_URBAN} USING (hhkey, dt_record))")},
     {cut_kpis(AXIS + _ART + _SHOP, _HH)}, {_repeats("cut_facts", _ALL_KEYS)}
     SELECT {listed(_ALL_KEYS, "k.")}, {MEASURES}, repeat_rate_cs
@@ -135,7 +136,7 @@ KPI_ALL_AXES = f"""{weights(YEAR)}, {_facts(articles=True, shops=True, units=Tru
 KPI_LABELS = f"""{_YEAR_KPIS}
     SELECT {label("d")}, {MEASURES} FROM kpis k LEFT JOIN {_VISIBLE} d USING (id_axis, position_number)"""
 
-KPI_LABELS_SHOW_EMPTY = f"""{weights(YEAR)}, {_facts(_REPORTED)}, {kpis(AXIS)}
+KPI_LABELS_SHOW_EMPTY = f"""{weights(YEAR)}, {position_facts(_REPORTED)}, {kpis(AXIS)}
     SELECT id_axis, position_number, level, hide_concat,
            coalesce(nullif(autolabel, ''), value_group_name) AS position_name,
            {listed([f"coalesce({name}, 0) AS {name}" for name in MEASURES.split(", ")])}
@@ -145,16 +146,13 @@ KPI_LABELS_SHOW_EMPTY = f"""{weights(YEAR)}, {_facts(_REPORTED)}, {kpis(AXIS)}
 _ROLLING = f"""SELECT * FROM ({periods("2020-01-01", "2024-12-01", [1, 3, 12])})
     WHERE month_end - to_months(duration - 1) >= DATE '2020-01-01'"""
 
-KPI_ROLLING_PERIODS = f"""{weights(_ROLLING)}, {_facts()}, {kpis(AXIS)}
+KPI_ROLLING_PERIODS = f"""{weights(_ROLLING)}, {position_facts()}, {kpis(AXIS)}
     SELECT month_end, duration, {listed(AXIS)}, {MEASURES} FROM kpis"""
 
-KPI_ALL_PANELS = f"""{weights(calendar_periods("year", 12), panels="true")}, {_facts()}, {kpis(AXIS)}
+KPI_ALL_PANELS = f"""{weights(calendar_periods("year", 12), panels="true")}, {position_facts()}, {kpis(AXIS)}
     SELECT id_panel, year(month_end)::INT AS report_year, {listed(AXIS)}, {MEASURES} FROM kpis"""
 
-QUARTERLY_KPIS = f"""{weights(calendar_periods("quarter", 3))}, {_facts()}, {kpis(AXIS)}
-    SELECT month_end, {listed(AXIS)}, {MEASURES} FROM kpis"""
-
-KPI_BATCH_REPORT = f"""{weights(periods("2021-03-01", "2024-09-01", [12], step=3))}, {_facts(_REPORTED, shops=True)},
+KPI_BATCH_REPORT = f"""{weights(periods("2021-03-01", "2024-09-01", [12], step=3))}, {position_facts(_REPORTED, shops=True)},
     {_household_groups()}, {cut_kpis(AXIS + _SHOP, _HH)}, {_repeats("cut_facts", AXIS + _SHOP + _HH)}
     SELECT k.month_end, k.duration, {label("d")}, {label("h", "_hh")}, {label("s", "_shop")}, {ratios()}, repeat_rate_cs
     FROM cut_kpis k
@@ -162,19 +160,3 @@ KPI_BATCH_REPORT = f"""{weights(periods("2021-03-01", "2024-09-01", [12], step=3
     LEFT JOIN {_VISIBLE} d ON d.id_axis = k.id_axis AND d.position_number = k.position_number
     LEFT JOIN {_VISIBLE} h ON h.id_axis = k.id_axis_hh AND h.position_number = k.position_number_hh
     LEFT JOIN {_VISIBLE} s ON s.id_axis = k.id_axis_shop AND s.position_number = k.position_number_shop"""
-
-_GROWTH_FIGURES = ("value", "population", "penetration", "frequency", "spend_per_trip")
-
-KPI_GROWTH_DRIVERS = f"""{weights(calendar_periods("year", 12))}, {_facts()}, {kpis(AXIS)},
-    years AS (SELECT year(month_end)::INT AS report_year, {listed(AXIS)}, {ratios()} FROM kpis)
-    SELECT y.report_year, {listed(AXIS, "y.")}, y.value, b.value AS value_before,
-           {listed([f"100 * y.{name} / nullif(b.{name}, 0) AS {name}_index" for name in _GROWTH_FIGURES])}
-    FROM years y JOIN years b ON b.report_year = y.report_year - 1 AND {same("y", "b", AXIS)}"""
-
-HOUSEHOLD_PROFILE_INDEX = f"""{_BY_HOUSEHOLD}
-    SELECT {listed(AXIS + _HH, "g.")}, 100 * g.value / nullif(t.value, 0) AS value_share,
-           100 * g.population / nullif(t.population, 0) AS population_share,
-           100 * g.buyers_rp / nullif(t.buyers_rp, 0) AS buyer_share,
-           100 * value_share / nullif(population_share, 0) AS value_index,
-           100 * buyer_share / nullif(population_share, 0) AS buyer_index
-    FROM cut_kpis g JOIN kpis t ON {same("g", "t", AXIS)}"""

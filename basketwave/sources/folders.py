@@ -1,63 +1,77 @@
 """Folders on whatever file system the cluster uses, and working space in its shared folder.
 
-Nothing in this package deletes or overwrites a file. Data is written under a new name and takes
-effect by a rename.
+Data is always written under a new name and takes effect by a rename. Nothing is overwritten, and
+the only thing ever deleted is a staging folder, by the call that made it.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@dataclass(frozen=True)
 class Location:
-    """A file or folder, addressed like any path that Spark can read."""
+    """A file or folder, addressed like any path that Spark can read; ``folder / name`` is its child."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, file_system: JavaObject, path: JavaObject) -> None:
+        self._files = file_system
+        self._path = path
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Location:
+        hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        return cls(file_system, file_system.makeQualified(hadoop_path))
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self._files, self._path.suffix(f"/{name}"))
 
-    def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    @property
+    def path(self) -> str:
+        return self._path.toString()
 
     @property
-    def uri_path(self) -> str:
-        """The absolute path, without scheme and host."""
-        files, path = self._open()
-        return files.makeQualified(path).toUri().getPath()
+    def depth(self) -> int:
+        """How many names lead here from the root."""
+        return self._path.depth()
 
     def exists(self) -> bool:
-        files, path = self._open()
-        return files.exists(path)
+        return self._files.exists(self._path)
 
     def names(self) -> list[str]:
         """What the folder holds, in order; nothing if it does not exist."""
-        files, path = self._open()
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def partitions(self, column: str) -> dict[str, str]:
+        """The names of the ``<column>=<value>`` folders that Spark wrote here, by value."""
+        prefix = f"{column}="
+        return {unquote(name.removeprefix(prefix)): name for name in self.names() if name.startswith(prefix)}
+
+    def make_folder(self) -> None:
+        """Create this folder and any above it that are missing."""
+        self._files.mkdirs(self._path)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder; fails rather than replace anything."""
-        files, path = self._open()
-        _, destination = target._open()
-        if files.exists(destination):
+        if target.exists():
             raise FileExistsError(target.path)
-        files.mkdirs(destination.getParent())
-        if not files.rename(path, destination):
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         """Create a small file; fails if it exists."""
-        files, path = self._open()
-        stream = files.create(path, False)
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
@@ -65,13 +79,21 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        files, path = self._open()
-        stream = files.open(path)
+        stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    @contextmanager
+    def staging(self) -> Iterator[Location]:
+        """A new child that Spark's readers skip, removed again at the end of the block."""
+        scratch = self / unique_name("_staging")
+        try:
+            yield scratch
+        finally:
+            self._files.delete(scratch._path, True)
+
 
 def unique_name(prefix: str) -> str:
     """A file name that no other run uses."""
@@ -93,9 +115,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive lost executors, and read them back."""
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose)
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return it; fails if the path exists."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive lost executors."""
+    return save(rows, work_folder(rows.sparkSession, purpose))
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).where("false")
