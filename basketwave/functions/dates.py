@@ -21,4 +21,5 @@ def month_number(day: Column | str) -> Column:
 
 def months_spanned(first: Column | str, last: Column | str) -> Column:
     """Array of the first days of all months from that of ``first`` to that of ``last``."""
-    return F.sequence(month_of(first), month_of(last), F.expr("INTERVAL 1 MONTH"))
+    offsets = F.sequence(F.lit(0), month_number(last) - month_number(first))
+    return F.transform(offsets, lambda months: F.add_months(month_of(first), months))

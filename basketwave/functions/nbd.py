@@ -5,71 +5,74 @@ share of households with no trip is ``(1 + m/k) ** -k``, ``m`` being the mean nu
 (Ehrenberg, *Repeat-Buying*, 1988). Panel members forget to report some trips, and so some buyers
 go unseen. Fitting ``k`` to the reported trips and raising ``m`` to the compensated trips tells how
 many.
+
+Arguments are column names or SQL expressions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_SHAPE = 100.0
-ALL_BUY_BELOW = 5e-9
+MAX_SHAPE = 100
+
+# A share of non-buyers below this rounds to zero at eight decimals, and counts as none.
+NO_NON_BUYERS = 5e-9
+
 _NEWTON_STEPS = 6
 
 
-def fit_shape(penetration: Column, mean_trips: Column) -> Column:
-    """The ``k`` in (0, 100] whose share of buyers comes closest to ``penetration``, in (0, 1).
+def _shape(penetration: str, mean_trips: str) -> str:
+    """With ``u = ln(1 + m/k)`` and ``L = -ln(1 - penetration)``, the model reads ``ln(expm1(u) / u) = ln(m / L)``.
 
-    With ``u = ln(1 + m/k)`` and ``L = -ln(1 - penetration)`` the model reads
-    ``ln(expm1(u) / u) = ln(m / L)``. The left side is convex with a slope between 1/2 and 1, so
-    Newton's method, started above the root, reaches full precision in a handful of steps.
+    The left side is convex with a slope between 1/2 and 1, so Newton's method, started above the
+    root, reaches full precision in a handful of steps. Then ``k = L / u``.
     """
-    poisson_mean = -F.log1p(-penetration)
-    target = F.log(F.try_divide(mean_trips, poisson_mean))
-    lowest = poisson_mean / MAX_SHAPE
+    poisson_mean = f"-log1p(-({penetration}))"
+    target = f"ln(try_divide({mean_trips}, {poisson_mean}))"
+    step = "u - (u + ln(-expm1(-u) / u) - goal) / greatest(-1 / expm1(-u) - 1 / u, 0.5D)"
+    root = f"aggregate(array_repeat({target}, {_NEWTON_STEPS}), 2 * {target}, (u, goal) -> greatest({step}, goal))"
+    return f"CASE WHEN {target} > 0 THEN least({poisson_mean} / {root}, {MAX_SHAPE}) WHEN {target} <= 0 THEN {MAX_SHAPE} END"
 
-    def step(u: Column, goal: Column) -> Column:
-        complement = -F.expm1(-u)
-        excess = u + F.log(F.try_divide(complement, u)) - goal
-        slope = F.greatest(F.try_divide(u - complement, u * complement), F.lit(0.5))
-        return u - F.coalesce(excess / slope, F.lit(0.0))
 
-    root = F.aggregate(F.array_repeat(target, _NEWTON_STEPS), target * 2, step)
-    return F.try_divide(poisson_mean, F.greatest(F.when(target > 0, root), lowest))
+def _reach(penetration: str, mean_trips: str, new_mean_trips: str) -> str:
+    # The formula needs k twice; the lambda keeps it from being solved twice.
+    return f"transform(array({_shape(penetration, mean_trips)}), k -> -expm1(-k * log1p(({new_mean_trips}) / k)))[0]"
 
 
-def expected_penetration(mean_trips: Column, shape: Column) -> Column:
-    """Share of households with at least one trip.
+def fit_shape(penetration: str, mean_trips: str) -> Column:
+    """The ``k`` in (0, 100] whose share of buyers comes closest to ``penetration``; null unless that is in (0, 1)."""
+    return F.expr(_shape(penetration, mean_trips))
 
-    The formula needs ``shape`` twice; passing it through a lambda keeps a fitted shape from being
-    solved twice.
-    """
-    return F.transform(F.array(shape), lambda k: -F.expm1(-k * F.log1p(F.try_divide(mean_trips, k))))[0]
+
+def extrapolate_penetration(penetration: str, mean_trips: str, new_mean_trips: str) -> Column:
+    """The share of buyers that the fitted model expects at ``new_mean_trips`` trips per household."""
+    return F.expr(_reach(penetration, mean_trips, new_mean_trips))
 
 
-def correction_branch(buyers: Column, trips: Column, compensated_trips: Column, population: Column) -> Column:
-    """Which rule corrects a stratum's buyers; null if an input is missing or negative.
+def correction_branch(buyers: str, trips: str, compensated_trips: str, population: str) -> Column:
+    """Which rule corrects a stratum's buyers; null if an input is missing or negative, or nobody lives there.
 
     'zero': nobody bought. 'cap': everybody did. 'ratio': buyers repeat too seldom for the model to
     fit. 'nbd': the model applies.
     """
-    penetration = F.try_divide(buyers, population)
-    usable = (buyers >= 0) & (trips >= 0) & (compensated_trips >= 0) & (population > 0)
-    return F.when(
-        usable,
-        F.when((buyers == 0) | (trips == 0), "zero")
-        .when(1 - penetration < ALL_BUY_BELOW, "cap")
-        .when(F.try_divide(trips, population) < -F.log1p(-penetration), "ratio")
-        .otherwise("nbd"),
+    penetration = f"try_divide({buyers}, {population})"
+    return F.expr(
+        f"""CASE WHEN {buyers} >= 0 AND {trips} >= 0 AND {compensated_trips} >= 0 AND {population} > 0 THEN CASE
+              WHEN {buyers} = 0 OR {trips} = 0 THEN 'zero'
+              WHEN 1 - {penetration} < {NO_NON_BUYERS} THEN 'cap'
+              WHEN try_divide({trips}, {population}) < -log1p(-{penetration}) THEN 'ratio'
+              ELSE 'nbd'
+            END END"""
     )
 
 
-def corrected_buyers(
-    branch: Column, buyers: Column, trips: Column, compensated_trips: Column, population: Column
-) -> Column:
+def corrected_buyers(branch: str, buyers: str, trips: str, compensated_trips: str, population: str) -> Column:
     """The buyers there would be if all trips had been reported, by the rule that ``branch`` names."""
-    shape = fit_shape(F.try_divide(buyers, population), F.try_divide(trips, population))
-    return (
-        F.when(branch == "zero", 0.0)
-        .when(branch == "cap", population)
-        .when(branch == "ratio", buyers * F.try_divide(compensated_trips, trips))
-        .when(branch == "nbd", population * expected_penetration(F.try_divide(compensated_trips, population), shape))
+    per_household = (f"try_divide({total}, {population})" for total in (buyers, trips, compensated_trips))
+    return F.expr(
+        f"""CASE {branch}
+              WHEN 'zero' THEN 0D
+              WHEN 'cap' THEN {population}
+              WHEN 'ratio' THEN ({buyers}) * try_divide({compensated_trips}, {trips})
+              WHEN 'nbd' THEN ({population}) * {_reach(*per_household)}
+            END"""
     )

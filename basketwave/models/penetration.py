@@ -18,8 +18,8 @@ from basketwave.analyses.buyers import (
     with_population,
     yearly,
 )
-from basketwave.functions.arithmetic import percent, ratio
-from basketwave.functions.nbd import expected_penetration, fit_shape
+from basketwave.functions.arithmetic import percent
+from basketwave.functions.nbd import extrapolate_penetration
 from basketwave.operators.axes import POSITION
 from basketwave.operators.crosstab import crosstab
 from basketwave.operators.joins import shuffled
@@ -42,12 +42,12 @@ def half_year_forecast(bought: DataFrame, sample: DataFrame) -> DataFrame:
             F.sum("weight").alias("buyers"),
         )
     )
-    reached, mean_trips = ratio("early_buyers", "population"), ratio("early_trips", "population")
-    expected = expected_penetration(mean_trips * 2, fit_shape(reached, mean_trips))
+    half_year = percent("early_buyers", "population")
+    full_year = extrapolate_penetration("early_buyers / population", "early_trips / population", "2 * early_trips / population")
     return with_population(positions.where("early_buyers IS NOT NULL"), sample).select(
         *POSITION_YEAR,
-        (reached * 100).alias("half_year"),
-        (F.greatest(expected, reached) * 100).alias("forecast"),
+        half_year.alias("half_year"),
+        F.greatest(full_year * 100, half_year).alias("forecast"),
         percent("buyers", "population").alias("actual"),
     )
 

@@ -14,14 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def copies() -> Column:
-    """Aggregate for the ``copies`` column: a double, as products of counts can outgrow a bigint."""
-    return F.expr("CAST(count(*) AS double) AS copies")
-
-
 def counted(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of ``columns`` with their number of ``copies``."""
-    return rows.groupBy(*columns).agg(copies())
+    """The distinct values of ``columns`` with their ``copies``: a double, as products can outgrow a bigint."""
+    return rows.groupBy(*columns).agg(F.expr("double(count(*)) AS copies"))
 
 
 def join_on(
@@ -53,6 +48,17 @@ def join_counted(
     return joined.withColumn("copies", F.expr("copies * coalesce(matches, 1)")).drop("matches")
 
 
+def join_in_place(left: DataFrame, right: DataFrame, key: str, also_equal: Sequence[str]) -> DataFrame:
+    """Inner join that does not move a left side which is already partitioned by ``key``.
+
+    Spark shuffles by all of a join's equalities, so the others are written as closed ranges. Each
+    value of ``key`` must have only a bounded number of rows on the right.
+    """
+    theirs = {name: f"their_{name}" for name in also_equal}
+    same = " AND ".join(f"{name} >= {other} AND {name} <= {other}" for name, other in theirs.items())
+    return left.join(shuffled(right.withColumnsRenamed(theirs)), key).where(same).drop(*theirs.values())
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the panel, so that it is never broadcast.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketwave.functions.arithmetic import percent, ratio, sums
 from basketwave.functions.nbd import corrected_buyers, correction_branch
 from basketwave.operators.households import HouseholdCut
-from basketwave.operators.joins import copies, join_on, shuffled
+from basketwave.operators.joins import join_in_place, join_on, shuffled
 from basketwave.operators.rollup import VOLUMES
 from basketwave.operators.weights import HOUSEHOLD_PERIOD, PANEL_PERIOD, REPORTING_UNIT
 
@@ -16,48 +16,47 @@ MEASURES = [*VOLUMES, "trips_raw", "trips_fullmass", "buyers_rp", "buyers_raw",
 REPEAT_BUYERS = ["buyers_total_cs", "buyers_repeat_cs"]
 
 
-def roster(waves: DataFrame, cut: HouseholdCut | None) -> DataFrame:
+def roster(waves: DataFrame, cut: HouseholdCut | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Who counts in which household group: one row per period, household and group.
 
     ``is_base`` marks the groups that the buyer correction is fitted on. Unless the cut is
     standalone, that is one extra group holding the whole panel, so that totals and groups come out
-    of the same aggregation.
+    of the same aggregation. With a continuous ``sample``, its households get their weight in it.
     """
     household = [*HOUSEHOLD_PERIOD, "rwbasis", "projected"]
+    if sample is not None:
+        waves = waves.join(shuffled(sample), HOUSEHOLD_PERIOD, "left")
+        household.append("continuous_weight")
     if cut is None:
         return waves.selectExpr(*household, "true AS is_base", "1D AS copies")
+
     rows = cut.assign(waves)
     if cut.standalone:
-        members = rows.dropna(subset=cut.keys).select(*household, *cut.keys).distinct()
+        members = rows.dropna(subset=cut.keys).selectExpr(*household, *cut.keys).distinct()
         return members.selectExpr("*", "true AS is_base", "1D AS copies")
     rows = rows.selectExpr("*", "explode(array(true, false)) AS is_base")
     if not cut.is_axis:
-        rows = rows.where(F.col("is_base") | F.col(cut.keys[0]).isNotNull())
+        rows = rows.where(f"is_base OR {cut.keys[0]} IS NOT NULL")
     groups = rows.groupBy(*household, "is_base", *(F.expr(f"if(is_base, NULL, {key}) AS {key}") for key in cut.keys))
-    return groups.agg(copies()).withColumn("copies", F.expr("if(is_base, 1D, copies)" if cut.is_axis else "1D"))
+    return groups.agg(F.expr("if(is_base, 1D, count(*))" if cut.is_axis else "1D").alias("copies"))
 
 
 def stratum_population(households: DataFrame, group_keys: Sequence[str] = ()) -> DataFrame:
-    """Projected households of a roster, buyers or not, per stratum and as the ``group_population``."""
+    """Projected households of a :func:`roster`, buyers or not, per stratum and as the ``group_population``."""
     group = [*PANEL_PERIOD, "is_base", *group_keys]
     strata = households.groupBy(*group, "rwbasis").agg(F.expr("sum(projected * copies) AS population"))
     return strata.withColumn("group_population", F.sum("population").over(Window.partitionBy(*group)))
 
 
 def stratum_counts(
-    buyers: DataFrame,
-    households: DataFrame,
-    keys: Sequence[str],
-    group_keys: Sequence[str] = (),
-    sample: DataFrame | None = None,
+    buyers: DataFrame, households: DataFrame, keys: Sequence[str], group_keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Volumes, trips, buyers and population per period, ``keys``, household group and stratum.
+    """Volumes, trips, buyers and population per period, ``keys``, group of the :func:`roster` and stratum.
 
     Raw figures count panel members and their trips; wave figures weigh them by the household's
-    average weight in the period. With a continuous ``sample``, its buyers and those among them with
-    more than one trip are counted too.
+    average weight in the period. If the roster has a continuous sample, its buyers and those among
+    them with more than one trip are counted too.
     """
-    rows = buyers.join(shuffled(households), HOUSEHOLD_PERIOD)
     measures = [
         *(f"sum({name} * copies) AS {name}" for name in VOLUMES),
         "sum(trips_raw) AS trips_raw",
@@ -66,23 +65,22 @@ def stratum_counts(
         "count(*) AS buyers_raw",
         "sum(projected) AS buyers_wave",
     ]
-    if sample is not None:
-        rows = rows.join(shuffled(sample), HOUSEHOLD_PERIOD, "left")
+    if "continuous_weight" in households.columns:
         measures += [
             f"sum(continuous_weight) * {REPORTING_UNIT} AS buyers_total_cs",
             f"sum(continuous_weight * int(trips_raw > 1)) * {REPORTING_UNIT} AS buyers_repeat_cs",
         ]
     stratum = [*PANEL_PERIOD, "is_base", *group_keys, "rwbasis"]
+    rows = join_in_place(buyers, households, "hhkey", also_equal=PANEL_PERIOD)
     counts = rows.groupBy(*stratum, *keys).agg(*map(F.expr, measures))
     return join_on(counts, stratum_population(households, group_keys), stratum, null_safe=True)
 
 
 def correct_buyers(strata: DataFrame) -> DataFrame:
     """Add the correction's ``branch`` and the corrected ``buyers_rp`` to the base groups' strata."""
-    inputs = [F.col(name) for name in ("buyers_wave", "trips_wave", "trips_fullmass", "population")]
-    return strata.withColumn("branch", F.when(F.col("is_base"), correction_branch(*inputs))).withColumn(
-        "buyers_rp", corrected_buyers(F.col("branch"), *inputs)
-    )
+    inputs = ("buyers_wave", "trips_wave", "trips_fullmass", "population")
+    branches = strata.withColumn("branch", F.when(F.col("is_base"), correction_branch(*inputs)))
+    return branches.withColumn("buyers_rp", corrected_buyers("branch", *inputs))
 
 
 def share_out_buyers(strata: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,9 +88,10 @@ def share_out_buyers(strata: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Small groups would make a shaky fit, and this way groups that split the panel add up to it.
     """
-    stratum = Window.partitionBy(*PANEL_PERIOD, *keys, "rwbasis")
-    uplift = F.max(ratio("buyers_rp", "buyers_wave")).over(stratum)
-    return strata.withColumn("buyers_rp", F.coalesce("buyers_rp", uplift * F.col("buyers_wave")))
+    cell = [*PANEL_PERIOD, *keys]
+    uplift = F.max(ratio("buyers_rp", "buyers_wave")).over(Window.partitionBy(*cell, "rwbasis"))
+    # One shuffle by cell serves both this window and adding up the strata afterwards.
+    return strata.repartition(*cell).withColumn("buyers_rp", F.coalesce("buyers_rp", uplift * F.col("buyers_wave")))
 
 
 def add_up_strata(strata: DataFrame, keys: Sequence[str]) -> DataFrame:

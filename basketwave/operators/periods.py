@@ -6,10 +6,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwave.functions.dates import month_number, month_of, months_spanned
+from basketwave.functions.dates import month_of, months_spanned
 
 PERIOD = ["month_end", "duration"]
 
@@ -27,11 +27,6 @@ def month_range(first: date, last: date, step: int = 1) -> list[date]:
     return [_month(number) for number in range(_number(first), _number(last) + 1, step)]
 
 
-def period_start() -> Column:
-    """First day of the period in a row's ``month_end`` and ``duration``."""
-    return F.expr("add_months(month_end, 1 - duration)")
-
-
 @dataclass(frozen=True, order=True)
 class Period:
     """``duration`` whole months; ``month_end`` is the first day of the last of them."""
@@ -113,58 +108,34 @@ class Calendar:
         last = max(period.last_day for period in self.listed)
         return rows.where(f"{first_day} <= DATE'{last}' AND {last_day} >= DATE'{first}'")
 
-    def attach(self, rows: DataFrame, day: str) -> DataFrame:
-        """Repeat each row for every period that holds its date, adding ``month_end`` and ``duration``.
-
-        A date can only lie in periods that end within ``duration`` months of it, so the periods are
-        worked out row by row and no join is needed, however many there are.
-        """
-        reaches = ", ".join(
-            f"struct({duration} AS duration, {ahead} AS months_ahead)"
-            for duration in self.durations
-            for ahead in range(duration)
-        )
-        return (
-            rows.withColumn("month_no", month_number(day))
-            .selectExpr("*", f"inline(array({reaches}))")
-            .where(self._includes("month_no + months_ahead"))
-            .withColumn("month_end", F.add_months(month_of(day), "months_ahead"))
-            .drop("month_no", "months_ahead")
-        )
-
     def repeat(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every listed period, adding ``month_end`` and ``duration``."""
+        """Repeat each row for every listed period, adding the period's columns as :meth:`attach` does."""
         if not self.listed:
             raise ValueError("only a calendar of listed periods can be repeated over")
-        periods = ", ".join(f"struct(DATE'{p.month_end}' AS month_end, {p.duration} AS duration)" for p in self.listed)
-        return rows.selectExpr("*", f"inline(array({periods}))")
+        periods = ", ".join(f"(DATE'{p.month_end}', {p.duration}, DATE'{p.start}', DATE'{p.last_day}')" for p in self.listed)
+        return rows.selectExpr("*", f"inline(array({periods})) AS (month_end, duration, period_start, period_last_day)")
+
+    def attach(self, rows: DataFrame, day: str) -> DataFrame:
+        """Repeat each row for every period that holds its date, without a join.
+
+        Adds ``month_end`` and ``duration``, and the bounds ``period_start`` and ``period_last_day``.
+        """
+        if self.listed:
+            return self.repeat(rows).where(f"{day} >= period_start AND {day} <= period_last_day")
+        (months,) = self.durations
+        month_end = f"add_months(trunc({day}, 'month'), pmod(-month({day}), {months}))"
+        return rows.selectExpr(
+            "*",
+            f"{month_end} AS month_end",
+            f"{months} AS duration",
+            f"add_months({month_end}, {1 - months}) AS period_start",
+            f"last_day({month_end}) AS period_last_day",
+        ).where("month_end IS NOT NULL")
 
     def match(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
-        """Keep rows whose two dates are exactly a period's bounds, adding ``month_end`` and ``duration``."""
-        last_month = month_number(last_day)
-        return (
-            self.clip(self.clip(rows, first_day), last_day)
-            .where(f"day({first_day}) = 1 AND {last_day} = last_day({last_day})")
-            .withColumns(
-                {
-                    "month_end": month_of(last_day),
-                    "duration": last_month - month_number(first_day) + 1,
-                    "month_no": last_month,
-                }
-            )
-            .where(self._includes("month_no"))
-            .drop("month_no")
-        )
-
-    def _includes(self, last_month: str) -> str:
-        """SQL that is true if the row's ``duration`` and the month number ``last_month`` are a period."""
-        if not self.listed:
-            return f"duration = {self.durations[0]} AND ({last_month} + 1) % {self.durations[0]} = 0"
-        tests = []
-        for duration in self.durations:
-            ends = ", ".join(str(_number(period.month_end)) for period in self.listed if period.duration == duration)
-            tests.append(f"(duration = {duration} AND {last_month} IN ({ends}))")
-        return " OR ".join(tests)
+        """Keep rows whose two dates are exactly a period's bounds, adding that period's columns."""
+        inside = self.attach(self.clip(self.clip(rows, first_day), last_day), first_day)
+        return inside.where(f"{first_day} = period_start AND {last_day} = period_last_day")
 
 
 def months_of(movements: DataFrame) -> list[date]:
@@ -189,7 +160,7 @@ def available_periods(movements: DataFrame, durations: Iterable[int]) -> DataFra
     periods = (
         history.withColumn("month_end", F.explode(months_spanned("first_month", "last_month")))
         .withColumn("duration", F.explode(F.lit(list(durations))))
-        .withColumn("period_start", period_start())
+        .withColumn("period_start", F.expr("add_months(month_end, 1 - duration)"))
     )
     inside = F.filter("months", lambda entry: entry["month"].between(F.col("period_start"), F.col("month_end")))
     return periods.select(

@@ -15,7 +15,7 @@ from basketwave.functions.arithmetic import sums
 from basketwave.functions.dates import month_of
 from basketwave.operators.articles import VOLUME_UNIT
 from basketwave.operators.joins import shuffled
-from basketwave.operators.periods import Calendar, period_start
+from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import TRIP, panel_key
 from basketwave.operators.weights import HOUSEHOLD_MONTH, HOUSEHOLD_PERIOD
 
@@ -73,13 +73,14 @@ def household_months(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def period_buyers(months: DataFrame, calendar: Calendar, keys: Sequence[str]) -> DataFrame:
-    """The additive measures per period, household and ``keys``, under the weights that start in the period."""
-    start = period_start()
-    applies = (F.col("opened") >= start) & (F.col("opened_before").isNull() | (F.col("opened_before") < start))
+    """The additive measures per period, household and ``keys``, under the weights that start in the period.
+
+    A household's months are brought together before they are repeated for their periods, so the
+    shuffle is the same size for one period as for a hundred. The result stays partitioned by ``hhkey``.
+    """
     return (
-        calendar.attach(months, "month_start")
-        .where(applies)
-        .repartition(*HOUSEHOLD_PERIOD)
+        calendar.attach(months.repartition("hhkey"), "month_start")
+        .where("opened >= period_start AND (opened_before IS NULL OR opened_before < period_start)")
         .groupBy(*HOUSEHOLD_PERIOD, *keys)
         .agg(*sums(*ADDITIVE))
     )

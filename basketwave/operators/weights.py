@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwave.functions.arithmetic import ratio
-from basketwave.functions.dates import month_of, months_spanned
+from basketwave.functions.dates import month_of
 from basketwave.operators.periods import PERIOD, Calendar
 
 PANEL_PERIOD = ["id_panel", *PERIOD]
@@ -41,15 +41,14 @@ def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> D
     ``rwbasis`` is the stratum of the latest of them, the greatest on a tie. ``snapshot_date`` is as
     in :func:`snapshot_dates`.
     """
-    inside = F.expr("dt_end <= last_day(month_end)")
     # Grouping by stratum first leaves only numbers to aggregate on the many rows, which Spark hashes;
     # the maximum of a text needs a sort, and gets only about one row per household.
     strata = (
         _starting_in(weights, calendar)
         .groupBy(*HOUSEHOLD_PERIOD, "rwbasis")
         .agg(
-            F.sum(F.when(inside, F.col("continuo"))).alias("continuo"),
-            F.max(F.when(inside, F.col("dt_start"))).alias("last_inside"),
+            F.expr("sum(continuo) FILTER (WHERE dt_end <= period_last_day) AS continuo"),
+            F.expr("max(dt_start) FILTER (WHERE dt_end <= period_last_day) AS last_inside"),
             F.max("dt_start").alias("snapshot_date"),
         )
     )
@@ -69,8 +68,11 @@ def by_month(weights: DataFrame) -> DataFrame:
     With the month in the join key, a purchase is tested against its own month's weights only
     rather than against the household's whole history.
     """
-    return weights.where("dt_start <= dt_end").withColumn(
-        "month_start", F.explode(months_spanned("dt_start", "dt_end"))
+    later_months = "(year(dt_end) - year(dt_start)) * 12 + month(dt_end) - month(dt_start)"
+    return (
+        weights.where("dt_start <= dt_end")
+        .selectExpr("*", f"explode(sequence(0, {later_months})) AS months_on")
+        .selectExpr("* EXCEPT (months_on)", "add_months(trunc(dt_start, 'month'), months_on) AS month_start")
     )
 
 

@@ -202,8 +202,8 @@ def kpis_from_trips(
     if cut is not None and cut.grain == "month":
         cut = replace(cut, members=calendar.clip(cut.members, "dt_record"))
     group_keys = [] if cut is None else cut.keys
-    households = kpi.roster(weight_waves(weights, panels, calendar), cut)
-    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, keys, group_keys, sample))
+    households = kpi.roster(weight_waves(weights, panels, calendar), cut, sample)
+    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, keys, group_keys))
     shares_out = cut is not None and not cut.standalone
     if shares_out:
         strata = kpi.share_out_buyers(strata, keys)
