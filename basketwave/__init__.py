@@ -1 +1,27 @@
-"""Household-panel analytics on Spark."""
+"""Household-panel analytics on Spark: projected KPIs, household filters and buyer analyses."""
+
+from basketwave.operators.articles import UnitFactors
+from basketwave.operators.kpi import with_ratios
+from basketwave.operators.labels import in_registry_layout, with_labels
+from basketwave.operators.periods import Calendar, Period
+from basketwave.plans.filter_store import FilterStore
+from basketwave.plans.kpi_run import KpiRun, market_kpis, position_kpis
+from basketwave.plans.report_batch import run_report_batch
+from basketwave.session import build_session
+from basketwave.sources.warehouse import Warehouse
+
+__all__ = [
+    "Calendar",
+    "FilterStore",
+    "KpiRun",
+    "Period",
+    "UnitFactors",
+    "Warehouse",
+    "build_session",
+    "in_registry_layout",
+    "market_kpis",
+    "position_kpis",
+    "run_report_batch",
+    "with_labels",
+    "with_ratios",
+]
