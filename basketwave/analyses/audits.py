@@ -47,7 +47,8 @@ def version_problems(movements: DataFrame, articles: DataFrame) -> DataFrame:
     histories = counted(articles, *VERSION).groupBy("article").agg(
         F.collect_list(F.struct("reporting_from", "to_date", "copies")).alias("versions")
     )
-    covering = "aggregate(versions, 0D, (n, v) -> n + if(movedate >= v.reporting_from AND movedate <= v.to_date, v.copies, 0))"
+    covering = """aggregate(filter(versions, v -> movedate >= v.reporting_from AND movedate <= v.to_date),
+        0D, (total, v) -> total + v.copies)"""
     problem = """CASE WHEN article IS NULL THEN 'no_article' WHEN versions IS NULL THEN 'unknown_article'
         WHEN covering = 0 THEN 'no_version' WHEN covering > 1 THEN 'several_versions' END"""
     days = movements.groupBy("article", "movedate").agg(F.count("*").alias("purchases"), *sums("valuetot"))
@@ -80,7 +81,8 @@ def purchase_outcomes(movements: DataFrame, movement_panel: DataFrame, weights:
     )
 
     # Bit n stands for day n of the month, so that a household's month needs one row however its weights overlap.
-    span = """shiftleft(2L, day(least(dt_end, last_day(month_start)))) - shiftleft(1L, day(greatest(dt_start, month_start)))"""
+    span = """shiftleft(2L, day(least(dt_end, last_day(month_start))))
+        - shiftleft(1L, day(greatest(dt_start, month_start)))"""
     months = by_month(weights).groupBy("hhkey", "month_start").agg(
         F.expr(f"bit_or({span}) AS covered"), F.expr(f"bit_or(if(continuo IS NULL, 0, {span})) AS weighted")
     )
@@ -139,6 +141,20 @@ def continuous_sample_sizes(period_weights: DataFrame, panels: DataFrame, calend
     )
 
 
+def stratum_sizes(waves: DataFrame) -> DataFrame:
+    """Each stratum's households and population per panel and period, and how much precision its weights cost.
+
+    ``effective_households`` is Kish's effective sample size: the number of equally weighted
+    households that would measure as precisely. Buyers are corrected per stratum, so a stratum with
+    few of them makes every report of its period shaky.
+    """
+    return waves.groupBy(*PANEL_PERIOD, "rwbasis").agg(
+        F.count("*").alias("households"),
+        F.sum("projected").alias("population"),
+        F.expr("try_divide(pow(sum(projected), 2), sum(projected * projected)) AS effective_households"),
+    )
+
+
 def turnover(weights: DataFrame) -> DataFrame:
     """Each panel's monthly size, with the households that joined, stayed, returned or fell silent."""
     history = Window.partitionBy("hhkey", "id_panel").orderBy("month_start")

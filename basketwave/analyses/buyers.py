@@ -50,14 +50,14 @@ def with_population(rows: DataFrame, sample: DataFrame) -> DataFrame:
     return rows.join(sample.groupBy("report_year").agg(F.sum("weight").alias("population")), "report_year")
 
 
-def position_trips(bought: DataFrame) -> DataFrame:
+def distinct_trips(bought: DataFrame) -> DataFrame:
     """One row per trip and position bought on it."""
     return bought.select(*TRIP, *POSITION).distinct()
 
 
 def trip_frequencies(bought: DataFrame, sample: DataFrame) -> DataFrame:
     """How many of a position's buyers made one trip for it in the year, how many two, and so on."""
-    households = yearly(position_trips(bought)).groupBy(*BUYER).agg(F.count("*").alias("n_trips"))
+    households = yearly(distinct_trips(bought)).groupBy(*BUYER).agg(F.count("*").alias("n_trips"))
     classes = (
         weighted(households, sample)
         .groupBy(*POSITION_YEAR, "n_trips")
@@ -66,7 +66,9 @@ def trip_frequencies(bought: DataFrame, sample: DataFrame) -> DataFrame:
     position = Window.partitionBy(*POSITION_YEAR)
     everyone = F.sum("buyers").over(position)
     at_least = F.sum("buyers").over(position.orderBy(F.desc("n_trips")))
-    return classes.withColumns({"buyer_share": percent("buyers", everyone), "share_at_least": percent(at_least, everyone)})
+    return classes.withColumns(
+        {"buyer_share": percent("buyers", everyone), "share_at_least": percent(at_least, everyone)}
+    )
 
 
 def penetration_build_up(bought: DataFrame, sample: DataFrame) -> DataFrame:
@@ -77,10 +79,8 @@ def penetration_build_up(bought: DataFrame, sample: DataFrame) -> DataFrame:
         with_population(months, sample)
         .withColumn("month_no", F.expr("explode(sequence(1, 12))"))
         .groupBy(*POSITION_YEAR, "month_no", "population")
-        .agg(
-            F.expr("sum(if(first_month = month_no, weight, 0)) AS new_buyers"),
-            F.expr("sum(if(first_month <= month_no, weight, 0)) AS buyers"),
-        )
+        .agg(F.expr("sum(if(first_month = month_no, weight, 0)) AS new_buyers"))
+        .withColumn("buyers", F.sum("new_buyers").over(Window.partitionBy(*POSITION_YEAR).orderBy("month_no")))
         .withColumn("penetration", percent(F.least("buyers", "population"), "population"))
         .drop("population")
     )
@@ -146,7 +146,8 @@ def brand_switching(bought: DataFrame, sample: DataFrame, axis_data: DataFrame)
 def duplication(bought: DataFrame, sample: DataFrame) -> DataFrame:
     """The share of one position's buyers who also bought another of its axis, and how that compares with chance."""
     axis = ["report_year", "id_axis"]
-    repertoires = yearly(bought).groupBy(*HOUSEHOLD_YEAR, "id_axis").agg(F.collect_set("position_number").alias("bought"))
+    households = yearly(bought).groupBy(*HOUSEHOLD_YEAR, "id_axis")
+    repertoires = households.agg(F.collect_set("position_number").alias("bought"))
     vectors = weighted(repertoires, sample).selectExpr(
         *axis,
         "transform(bought, p -> struct(p AS position_number, weight AS both_buyers)) AS down",

@@ -52,7 +52,8 @@ class BuyerSketches:
 
 def trip_spend_quantiles(movements: DataFrame, shop_axis: DataFrame, percentiles: tuple[int, ...]) -> DataFrame:
     """Per year and shop position, the number of trips with a known spend and its percentiles; unweighted."""
-    trips = distinct_purchases(movements.dropna(subset=["valuetot", "id_shop"])).groupBy(*TRIP).agg(F.sum("valuetot").alias("spend"))
+    purchases = distinct_purchases(movements.dropna(subset=["valuetot", "id_shop"]))
+    trips = purchases.groupBy(*TRIP).agg(F.sum("valuetot").alias("spend"))
     quantiles = F.percentile_approx("spend", [share / 100 for share in percentiles], _QUANTILE_ACCURACY)
     return (
         trips.join(shop_axis.select("id_shop", *POSITION).distinct(), "id_shop")

@@ -81,18 +81,15 @@ def top_articles(lines: DataFrame, how_many: int) -> DataFrame:
         projected("valuetot").alias("value")
     )
     articles = households.groupBy(*cell, "article").agg(*sums("value"), F.count("*").alias("buyers_raw"))
-    # By now a window holds one row per catalogue article, however many households there are.
-    position = Window.partitionBy(*cell)
-    order = position.orderBy(F.isnull("article"), F.round("value", 3).desc(), "article")
-    ranked = articles.select(
-        *cell,
-        F.row_number().over(order).alias("article_rank"),
-        "article",
-        "value",
-        percent("value", F.sum("value").over(position)).alias("value_share"),
-        "buyers_raw",
+    totals = households.groupBy(*cell).agg(F.sum("value").alias("total"))
+    # With nothing but a rank in the window, every task drops all but its own best before the shuffle.
+    order = Window.partitionBy(*cell).orderBy(F.isnull("article"), F.round("value", 3).desc(), "article")
+    best = articles.withColumn("article_rank", F.row_number().over(order)).where(F.col("article_rank") <= how_many)
+    return (
+        best.where("article IS NOT NULL")
+        .join(totals, cell)
+        .select(*cell, "article_rank", "article", "value", percent("value", "total").alias("value_share"), "buyers_raw")
     )
-    return ranked.where(F.isnotnull("article") & (F.col("article_rank") <= how_many))
 
 
 def price_index(lines: DataFrame) -> DataFrame:

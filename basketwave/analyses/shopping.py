@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from basketwave.analyses.buyers import HOUSEHOLD_YEAR, weighted, yearly
 from basketwave.functions.arithmetic import percent, sum_or_zero
 from basketwave.operators.articles import VERSION, with_versions
-from basketwave.operators.axes import POSITION, SHOP, SHOP_POSITION, suffixed
+from basketwave.operators.axes import POSITION, SHOP, SHOP_POSITION, position_purchases, suffixed
 from basketwave.operators.crosstab import crosstab
-from basketwave.operators.joins import shuffled
 from basketwave.operators.purchases import TRIP, unaudited
+from basketwave.sources.folders import materialize
 
 
 def basket_affinity(movements: DataFrame, articles: DataFrame) -> DataFrame:
@@ -42,31 +42,32 @@ def basket_affinity(movements: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def conversion(movements: DataFrame, bought: DataFrame, sample: DataFrame, shop_axis: DataFrame) -> DataFrame:
+def conversion(movements: DataFrame, axis: DataFrame, shop_axis: DataFrame, sample: DataFrame) -> DataFrame:
     """Per year, retailer and product position: its shoppers who buy the position anywhere, and those who do so there.
 
-    For ``bought`` and ``sample`` see :mod:`basketwave.analyses.buyers`.
+    For ``sample`` see :mod:`basketwave.analyses.buyers`.
     """
-    shops = suffixed(shop_axis, SHOP).select("id_shop", *SHOP_POSITION).distinct()
     cell = ["report_year", *SHOP_POSITION, *POSITION]
-    spend = sum_or_zero("valuetot").alias("spend")
-    bought = yearly(bought)
-
-    here = (
-        weighted(bought.join(shops, "id_shop").groupBy("hhkey", *cell).agg(spend), sample)
-        .groupBy(*cell)
-        .agg(F.sum("weight").alias("buyers_here"), F.expr("sum(weight * spend) AS spend_here"))
+    # A null product position is a purchase on no axis, and a null shop position stands for anywhere.
+    shops = suffixed(shop_axis, SHOP).groupBy("id_shop").agg(F.collect_set(F.struct(*SHOP_POSITION)).alias("places"))
+    spend = (
+        yearly(position_purchases(movements, axis, "left"))
+        .join(shops, "id_shop", "left")
+        .selectExpr("*", "inline(concat(coalesce(places, array()), array(NULL)))")
+        .groupBy("hhkey", *cell)
+        .agg(sum_or_zero("valuetot").alias("spend"))
     )
+    households = materialize(weighted(spend, sample), "shopper-spend")
 
+    here = households.groupBy(*cell).agg(
+        F.sum("weight").alias("buyers_here"), F.expr("sum(weight * spend) AS spend_here")
+    )
     visit = F.struct(*SHOP_POSITION, F.expr("1D AS potential_buyers"), F.expr("1D AS spend_anywhere"))
-    visited = yearly(movements).join(shops, "id_shop").groupBy(*HOUSEHOLD_YEAR).agg(F.collect_set(visit).alias("down"))
     product = F.struct(*POSITION, F.expr("weight AS potential_buyers"), F.expr("weight * spend AS spend_anywhere"))
-    products = (
-        weighted(bought.groupBy(*HOUSEHOLD_YEAR, *POSITION).agg(spend), sample)
-        .groupBy(*HOUSEHOLD_YEAR)
-        .agg(F.collect_list(product).alias("across"))
+    vectors = households.groupBy(*HOUSEHOLD_YEAR).agg(
+        F.collect_set(F.when(F.isnotnull("id_axis_shop"), visit)).alias("down"),
+        F.collect_list(F.when(F.isnull("id_axis_shop") & F.isnotnull("id_axis"), product)).alias("across"),
     )
-    vectors = products.join(shuffled(visited), HOUSEHOLD_YEAR)
     anywhere = crosstab(vectors, ["report_year"], ["potential_buyers", "spend_anywhere"])
 
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 MAX_SHAPE = 100
 
-# A share of non-buyers below this rounds to zero at eight decimals, and counts as none.
+# A share of non-buyers below this is zero to eight decimals, and counts as none.
 NO_NON_BUYERS = 5e-9
 
 _NEWTON_STEPS = 6
@@ -30,7 +30,8 @@ def _shape(penetration: str, mean_trips: str) -> str:
     target = f"ln(try_divide({mean_trips}, {poisson_mean}))"
     step = "u - (u + ln(-expm1(-u) / u) - goal) / greatest(-1 / expm1(-u) - 1 / u, 0.5D)"
     root = f"aggregate(array_repeat({target}, {_NEWTON_STEPS}), 2 * {target}, (u, goal) -> greatest({step}, goal))"
-    return f"CASE WHEN {target} > 0 THEN least({poisson_mean} / {root}, {MAX_SHAPE}) WHEN {target} <= 0 THEN {MAX_SHAPE} END"
+    return f"""CASE WHEN {target} > 0 THEN least({poisson_mean} / {root}, {MAX_SHAPE})
+        WHEN {target} <= 0 THEN {MAX_SHAPE} END"""
 
 
 def _reach(penetration: str, mean_trips: str, new_mean_trips: str) -> str:

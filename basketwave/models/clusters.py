@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwave.operators.articles import with_product_group
+from basketwave.operators.joins import shuffled
 from basketwave.operators.purchases import distinct_purchases
 from basketwave.sources.folders import materialize, save
 
-_SEED_PROFILES = 4096
+# The starts are drawn from this many profiles. Clusters and their means always come from all households.
+_SEED_PROFILES = 1024
 _SEED_STEPS = 50
 
 
@@ -57,11 +59,11 @@ def shopper_types(
     if groups:
         centres, means = _converge(points, _starting_centres(points, clusters, starts), max_steps, tolerance)
 
-    distances = F.transform(_literal(centres), _squared_distance)
+    own_mean = F.element_at(_literal(means), F.col("cluster_no"))
     households = (
-        points.withColumn("distances", distances)
+        points.withColumn("distances", F.transform(_literal(centres), _squared_distance))
         .withColumn("cluster_no", F.expr("int(array_position(distances, array_min(distances)))"))
-        .select("hhkey", "cluster_no", _squared_distance(F.element_at(_literal(means), F.col("cluster_no"))).alias("distance"))
+        .select("hhkey", "cluster_no", _squared_distance(own_mean).alias("distance"))
     )
     mean_profiles = pa.table(
         {
@@ -73,6 +75,18 @@ def shopper_types(
     return ShopperTypes(households, save(profiles.sparkSession.createDataFrame(mean_profiles), output))
 
 
+def as_household_axis(households: DataFrame, weights: DataFrame, id_axis: int) -> DataFrame:
+    """Shopper types as a household axis: each household is in its type's position whenever it has a weight."""
+    snapshots = weights.selectExpr("hhkey", "dt_start AS dt_record").distinct()
+    return snapshots.join(shuffled(households), "hhkey").selectExpr(
+        f"{id_axis}L AS id_axis",
+        "bigint(cluster_no) AS position_number",
+        "concat('Shopper type ', cluster_no) AS autolabel",
+        "hhkey",
+        "dt_record",
+    )
+
+
 def _literal(centres: np.ndarray) -> Column:
     rows = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
     return F.expr(f"CAST(array({rows}) AS array<array<double>>)")
@@ -108,7 +122,9 @@ def _starting_centres(points: DataFrame, clusters: int, starts: int) -> np.ndarr
     return np.array([one_start() for _ in range(starts)])
 
 
-def _converge(points: DataFrame, centres: np.ndarray, max_steps: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+def _converge(
+    points: DataFrame, centres: np.ndarray, max_steps: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The best start's last centres, and the mean profiles of the households nearest to each."""
     best, lowest_cost = (centres[0], centres[0]), np.inf
     for _ in range(max_steps):

@@ -36,11 +36,12 @@ def price_elasticities(movements: DataFrame, axis: DataFrame, origin: date, min_
         *(F.avg(name).alias(name) for name in "xyt"),
         *(F.covar_pop(*pair).alias(pair) for pair in ("xx", "xy", "xt", "ty", "tt")),
     )
+    identifiable = F.col("price_variance") >= _MIN_PRICE_VARIANCE
     # Take the trend out of price and volume, regress what is left, then solve back for the others.
     return (
         moments.where(F.col("n_months") >= min_months)
         .withColumn("price_variance", F.expr("xx - try_divide(xt * xt, tt)"))
-        .withColumn("elasticity", F.expr(f"if(price_variance >= {_MIN_PRICE_VARIANCE}, (xy - xt * ty / tt) / price_variance, NULL)"))
+        .withColumn("elasticity", F.when(identifiable, F.expr("(xy - xt * ty / tt) / price_variance")))
         .withColumn("trend", F.expr("try_divide(ty - elasticity * xt, tt)"))
         .selectExpr(*POSITION, "n_months", "y - elasticity * x - trend * t AS intercept", "elasticity", "trend")
     )

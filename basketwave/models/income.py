@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of
-from basketwave.functions.text import quoted, sql_text
+from basketwave.functions.text import quoted
 from basketwave.operators.articles import with_product_group
 from basketwave.operators.crosstab import crosstab
 from basketwave.operators.joins import shuffled
@@ -50,12 +50,27 @@ def _purchase_levels(movements: DataFrame, articles: DataFrame) -> DataFrame:
     """How a household's unit prices and spend compare with everyone's in the same product group and month."""
     purchases = with_product_group(distinct_purchases(movements.where("valuetot > 0 AND volumeto > 0")), articles)
     market = ["product_group", "month_start"]
-    baskets = purchases.withColumn("month_start", month_of("movedate")).groupBy("hhkey", *market).agg(
-        F.expr("avg(ln(valuetot / volumeto)) AS price"), F.expr("ln(sum(valuetot)) AS spend")
+    baskets = (
+        purchases.withColumn("month_start", month_of("movedate"))
+        .where("hhkey IS NOT NULL")
+        .groupBy("hhkey", *market)
+        .agg(F.expr("avg(ln(valuetot / volumeto)) AS price"), F.expr("ln(sum(valuetot)) AS spend"))
     )
     usual = baskets.groupBy(*market).agg(F.avg("price").alias("usual_price"), F.avg("spend").alias("usual_spend"))
-    levels = (f"sum({name} - usual_{name}) / (count(*) + {_PRIOR_OBSERVATIONS}) AS {name}_level" for name in ("price", "spend"))
-    return baskets.join(usual, market).groupBy("hhkey").agg(*map(F.expr, levels))
+    levels = (
+        F.expr(f"sum({name} - usual_{name}) / (count(*) + {_PRIOR_OBSERVATIONS}) AS {name}_level")
+        for name in ("price", "spend")
+    )
+    return baskets.join(usual, market).groupBy("hhkey").agg(*levels)
+
+
+def _features(traits: Sequence[str]) -> Column:
+    """A household's features as an array of ``slot`` and ``value``; each trait has its own run of slots."""
+    width = _TRAIT_SLOTS // max(len(traits), 1)
+    values = dict(enumerate(_MEASURES))
+    for place, trait in enumerate(traits):
+        values[f"{len(_MEASURES) + place * width} + pmod(hash({quoted(trait)}), {width})"] = "1"
+    return F.array(*(F.expr(f"struct({slot} AS slot, double({value}) AS value)") for slot, value in values.items()))
 
 
 def _coefficients(labelled: DataFrame) -> np.ndarray:
@@ -79,14 +94,11 @@ def impute_income(
     """Every household's ``known_band``, if it gave one, and a ``predicted_band`` that does not rest on it."""
     if "net_income" in traits:
         raise ValueError("net_income is what is predicted, and cannot be a trait")
-    slots_each = _TRAIT_SLOTS // max(len(traits), 1)
-    features = [f"struct({slot} AS slot, double({measure}) AS value)" for slot, measure in enumerate(_MEASURES)] + [
-        f"struct({len(_MEASURES) + place * slots_each} + pmod(hash({sql_text(trait)}, {quoted(trait)}), {slots_each}) AS slot, 1D AS value)"
-        for place, trait in enumerate(traits)
-    ]
-    described = _latest_answers(households, traits).join(shuffled(_purchase_levels(movements, articles)), "hhkey", "left")
-    described = described.selectExpr(
-        "hhkey", "known_band", f"pmod(hash(hhkey), {_FOLDS}) AS fold", f"array({', '.join(features)}) AS features"
+    described = (
+        _latest_answers(households, traits)
+        .join(shuffled(_purchase_levels(movements, articles)), "hhkey", "left")
+        .select("hhkey", "known_band", _features(traits).alias("features"))
+        .withColumn("fold", F.pmod(F.hash("hhkey"), _FOLDS))
     )
     described = materialize(described, "income-features")
 

@@ -13,7 +13,7 @@ from basketwave.analyses.buyers import (
     BUYER,
     HOUSEHOLD_YEAR,
     POSITION_YEAR,
-    position_trips,
+    distinct_trips,
     weighted,
     with_population,
     yearly,
@@ -32,7 +32,7 @@ def half_year_forecast(bought: DataFrame, sample: DataFrame) -> DataFrame:
 
     The negative binomial model is fitted to the first half-year and run for twice as long.
     """
-    households = yearly(position_trips(bought)).groupBy(*BUYER).agg(F.expr("count_if(month(movedate) <= 6) AS trips"))
+    households = yearly(distinct_trips(bought)).groupBy(*BUYER).agg(F.expr("count_if(month(movedate) <= 6) AS trips"))
     positions = (
         weighted(households, sample)
         .groupBy(*POSITION_YEAR)
@@ -43,7 +43,8 @@ def half_year_forecast(bought: DataFrame, sample: DataFrame) -> DataFrame:
         )
     )
     half_year = percent("early_buyers", "population")
-    full_year = extrapolate_penetration("early_buyers / population", "early_trips / population", "2 * early_trips / population")
+    mean_trips = "early_trips / population"
+    full_year = extrapolate_penetration("early_buyers / population", mean_trips, f"2 * {mean_trips}")
     return with_population(positions.where("early_buyers IS NOT NULL"), sample).select(
         *POSITION_YEAR,
         half_year.alias("half_year"),
@@ -67,12 +68,13 @@ def bootstrap_error(bought: DataFrame, sample: DataFrame, resamples: int = 300)
     """
     repertoires = yearly(bought).groupBy(*HOUSEHOLD_YEAR).agg(F.collect_set(F.struct(*POSITION)).alias("bought"))
     seeds = f"transform(sequence(0, {resamples}), r -> pmod(xxhash64(hhkey, report_year, r), {_HASH_RANGE}))"
+    draw = _poisson_draw("seed")
     # Every household also "buys" a null position, the population. Resample 0 is the sample itself.
     vectors = sample.join(shuffled(repertoires), HOUSEHOLD_YEAR, "left").selectExpr(
         "report_year",
         """transform(concat(coalesce(bought, array()), array(NULL)),
                      p -> struct(p.id_axis AS id_axis, p.position_number AS position_number, weight)) AS down""",
-        f"transform({seeds}, (seed, r) -> struct(r AS resample, if(r = 0, 1, {_poisson_draw('seed')}) AS weight)) AS across",
+        f"transform({seeds}, (seed, r) -> struct(r AS resample, if(r = 0, 1, {draw}) AS weight)) AS across",
     )
     population = F.expr("max(if(id_axis IS NULL, weight, NULL))").over(Window.partitionBy("report_year", "resample"))
     return (

@@ -7,7 +7,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwave.analyses.buyers import BUYER, HOUSEHOLD_YEAR, position_trips, yearly
+from basketwave.analyses.buyers import BUYER, HOUSEHOLD_YEAR, distinct_trips, yearly
 from basketwave.operators.axes import POSITION, position_purchases
 from basketwave.operators.joins import shuffled
 from basketwave.sources.folders import materialize
@@ -34,9 +34,10 @@ def buyer_histories(movements: DataFrame, axis: DataFrame, first_year: int, last
     movements = movements.where(in_reach)
     days_back = F.expr("datediff(make_date(report_year, 12, 31), movedate)")
     # A trip is history for its own year and, until June, the outcome for the year before.
+    years = F.expr("array(year(movedate), if(month(movedate) <= 6, year(movedate) - 1, NULL))")
     trips = (
-        position_trips(position_purchases(movements, axis.where(in_reach)))
-        .withColumn("report_year", F.expr("explode(array(year(movedate), if(month(movedate) <= 6, year(movedate) - 1, NULL)))"))
+        distinct_trips(position_purchases(movements, axis.where(in_reach)))
+        .withColumn("report_year", F.explode(years))
         .where(F.col("report_year").between(first_year, last_year))
         .withColumn("days_back", days_back)
     )
@@ -57,7 +58,7 @@ def buyer_histories(movements: DataFrame, axis: DataFrame, first_year: int, last
 def repeat_propensity(movements: DataFrame, axis: DataFrame, year: int) -> DataFrame:
     """Score the buyers of ``year`` with a logistic regression trained on those of the year before.
 
-    Nothing dated after ``year`` reaches ``probability``; ``bought_again`` is there to judge it by.
+    Nothing dated after ``year`` reaches ``probability``; ``bought_again`` is there to measure it against.
     If the year before does not show both outcomes, buyers are expected to keep their rate of trips.
     """
     histories = materialize(buyer_histories(movements, axis, year - 1, year), "buyer-histories")

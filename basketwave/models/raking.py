@@ -47,12 +47,14 @@ def rake(households: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame
     sweeps run on the table of those cells and the households are read only twice.
     """
     households = materialize(households, "raking")
-    summed = households.groupBy(*traits).agg(sum_or_zero("projected").alias("target"), sum_or_zero("start_weight").alias("start"))
+    summed = households.groupBy(*traits).agg(
+        sum_or_zero("projected").alias("target"), sum_or_zero("start_weight").alias("start")
+    )
     cells = summed.limit(MAX_CELLS + 1).toArrow()
     if len(cells) > MAX_CELLS:
         raise ValueError(f"the traits {', '.join(traits)} make more than {MAX_CELLS} cells; rake on coarser classes")
 
-    classes = [cells[trait].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy() for trait in traits]
+    classes = [cells[trait].to_pandas().factorize(use_na_sentinel=False)[0] for trait in traits]
     factors = _scaling_factors(cells["start"].to_numpy(), cells["target"].to_numpy(), classes, sweeps)
     scaling = households.sparkSession.createDataFrame(cells.select(traits).append_column("factor", pa.array(factors)))
     raked = join_on(households.where("start_weight IS NOT NULL"), scaling, traits, null_safe=True)

@@ -58,7 +58,7 @@ def with_shop_axis(rows: DataFrame, axis: DataFrame, suffix: str = SHOP) -> Data
     return join_counted(rows, counted(suffixed(axis, suffix), "id_shop", *axis_keys(suffix)), ["id_shop"])
 
 
-def position_purchases(movements: DataFrame, axis: DataFrame) -> DataFrame:
+def position_purchases(movements: DataFrame, axis: DataFrame, how: str = "inner") -> DataFrame:
     """One row per purchase and product position, for analyses in which repeated rows do not count."""
     positions = axis.select(*PURCHASE, *POSITION).distinct()
-    return distinct_purchases(movements).join(shuffled(positions), PURCHASE)
+    return distinct_purchases(movements).join(shuffled(positions), PURCHASE, how)

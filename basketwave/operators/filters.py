@@ -17,13 +17,13 @@ Entries of ``vals`` are trimmed, as people type them; answers are compared exact
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketwave.functions.text import age_in_months, as_number, quoted, sql_text
 
 # Up to this many rules become one expression over the households; more are joined to them instead.
-MAX_INLINE_RULES = 500
+MAX_INLINE_RULES = 2000
 
 _NUMBER_READERS = {"months": age_in_months, "range": as_number}
 
@@ -81,20 +81,46 @@ def rule_members(households: DataFrame, requests: DataFrame, max_inline_rules: i
 
 
 def _inlined_members(households: DataFrame, rules: list[Row]) -> DataFrame:
-    """Test all rules in one pass without a shuffle, reading each numeric answer only once."""
-    numbers: dict[str, Column] = {}
-
-    def passes(rule: Row, answer: str) -> str:
-        if rule.rule_kind in _NUMBER_READERS:
-            name = f"{answer} as {rule.rule_kind}"
-            if name not in numbers:
-                numbers[name] = _NUMBER_READERS[rule.rule_kind](F.col(quoted(answer)))
-            return f"{quoted(name)} >= {rule.lo} AND {quoted(name)} <= {rule.hi}"
-        test = "IN" if rule.rule_kind == "in" else "NOT IN"
-        return f"{quoted(answer)} {test} ({', '.join(map(sql_text, rule.vals))})"
-
-    conditions = {rule.request_id: " OR ".join(passes(rule, answer) for answer in rule.attrs) for rule in rules}
-    return condition_members(households.withColumns(numbers), conditions).withColumnRenamed("id_flt", "request_id")
+    """Look up the rules that each answer passes, in one scan and without a shuffle.
+
+    The rules are literal tables in the lookups rather than one test each, which keeps the generated
+    code small enough for the JVM to compile however many there are.
+    """
+    lookups, numbers = ["array()"], {}
+    for answer in sorted({answer for rule in rules for answer in rule.attrs}):
+        own = [rule for rule in rules if answer in rule.attrs]
+        if lists := [rule for rule in own if rule.rule_kind not in _NUMBER_READERS]:
+            lookups.append(_passed_lists(quoted(answer), lists))
+        for kind, read in _NUMBER_READERS.items():
+            if ranges := [rule for rule in own if rule.rule_kind == kind]:
+                number = f"{answer} as {kind}"
+                numbers[number] = read(F.col(quoted(answer)))
+                lookups.append(_passed_ranges(quoted(number), ranges))
+    met = F.expr(f"array_distinct(concat({', '.join(lookups)}))").cast("array<bigint>")
+    return (
+        households.withColumns(numbers)
+        .select(met.alias("met"), "hhkey", "dt_record")
+        .selectExpr("explode_outer(met) AS request_id", "hhkey", "dt_record AS dt_year")
+        .where("request_id IS NOT NULL")
+    )
+
+
+def _passed_lists(answer: str, rules: list[Row]) -> str:
+    """SQL for the ids of the 'in' and 'not_in' rules that the answer passes."""
+
+    def passed_by(value: str | None) -> str:
+        ids = (f"{rule.request_id}L" for rule in rules if (value in rule.vals) == (rule.rule_kind == "in"))
+        return f"array({', '.join(ids)})"
+
+    values = sorted({value for rule in rules for value in rule.vals})
+    by_value = ", ".join(f"{sql_text(value)}, {passed_by(value)}" for value in values)
+    return f"if({answer} IS NULL, array(), coalesce(try_element_at(map({by_value}), {answer}), {passed_by(None)}))"
+
+
+def _passed_ranges(number: str, rules: list[Row]) -> str:
+    """SQL for the ids of the rules whose bounds hold the number."""
+    ranges = ", ".join(f"struct({rule.request_id}L AS id, {rule.lo}D AS lo, {rule.hi}D AS hi)" for rule in rules)
+    return f"if({number} IS NULL, array(), filter(array({ranges}), r -> r.lo <= {number} AND {number} <= r.hi).id)"
 
 
 def _joined_members(households: DataFrame, rules: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ Households change, so a period reads each at one date: the start of its last wei
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.operators.axes import AXIS_KEYS, HOUSEHOLD, axis_keys, suffixed
-from basketwave.operators.joins import shuffled
+from basketwave.operators.joins import counted, join_on, shuffled
+from basketwave.operators.periods import Calendar
 from basketwave.sources.schemas import require_columns
 
 Grain = Literal["month", "year"]
@@ -27,9 +29,17 @@ def record_date(grain: Grain) -> Column:
     return F.trunc("snapshot_date", "year") if grain == "year" else F.col("snapshot_date")
 
 
+def _snapshots(members: DataFrame) -> DataFrame:
+    require_columns(members, ["id_flt", "hhkey", "dt_year"], "the household filter")
+    return members.selectExpr("hhkey", "dt_year AS dt_record", "id_flt")
+
+
 @dataclass(frozen=True)
 class HouseholdCut:
-    """Household groups for a KPI run; make one with :meth:`by_axis` or :meth:`by_filter`."""
+    """Household groups for a KPI run; make one with :meth:`by_axis` or :meth:`by_filter`.
+
+    ``members`` has one row per snapshot and group, with its ``copies``.
+    """
 
     members: DataFrame
     keys: list[str]
@@ -45,9 +55,9 @@ class HouseholdCut:
         Repeated axis rows multiply volumes and population.
         """
         require_columns(axis, [*AXIS_KEYS, *SNAPSHOT], "the household axis")
-        members = suffixed(axis, HOUSEHOLD).select(*SNAPSHOT, *axis_keys(HOUSEHOLD))
+        members = counted(suffixed(axis, HOUSEHOLD), *SNAPSHOT, *axis_keys(HOUSEHOLD))
         if within is not None:
-            members = members.join(shuffled(cls.by_filter(within).members.distinct()), SNAPSHOT, "left_semi")
+            members = members.join(shuffled(_snapshots(within).drop("id_flt").distinct()), SNAPSHOT)
         return cls(members, axis_keys(HOUSEHOLD), is_axis=True)
 
     @classmethod
@@ -57,14 +67,28 @@ class HouseholdCut:
         Corrected buyers are normally fitted on the whole panel and shared out among the groups. A
         ``standalone`` filter is treated as a panel of its own instead.
         """
-        require_columns(members, ["id_flt", "hhkey", "dt_year"], "the household filter")
-        members = members.selectExpr("hhkey", "dt_year AS dt_record", "id_flt")
+        members = _snapshots(members).distinct().withColumn("copies", F.lit(1.0))
         return cls(members, ["id_flt"], is_axis=False, grain=grain, standalone=standalone)
 
-    def assign(self, households: DataFrame) -> DataFrame:
-        """Repeat each row (``hhkey``, ``snapshot_date``) for its member rows; null keys if it has none."""
+    def during(self, calendar: Calendar) -> HouseholdCut:
+        """The same cut without the snapshots that none of the periods can read."""
+        if self.grain == "month":
+            return replace(self, members=calendar.clip(self.members, "dt_record"))
+        new_years = {date(year, 1, 1) for p in calendar.listed for year in range(p.start.year, p.month_end.year + 1)}
+        readable = F.col("dt_record").isin(sorted(new_years)) if new_years else F.dayofyear("dt_record") == 1
+        return replace(self, members=self.members.where(readable))
+
+    def assign(self, households: DataFrame, unless: Column | None = None) -> DataFrame:
+        """Repeat each row (``hhkey``, ``snapshot_date``) for its groups, adding their keys and ``copies``.
+
+        Rows for which ``unless`` holds stay as they are, with null keys.
+        """
+        unless = F.lit(False) if unless is None else unless
         dated = households.withColumn("dt_record", record_date(self.grain))
-        return dated.join(shuffled(self.members), SNAPSHOT, "left").drop("dt_record")
+        rows = join_on(dated, shuffled(self.members), SNAPSHOT, "left", condition=~unless)
+        if not self.is_axis:
+            rows = rows.where(unless | F.isnotnull("copies"))
+        return rows.drop("dt_record").fillna({"copies": 1.0})
 
 
 def filter_sizes(rules: DataFrame, members: DataFrame, waves: DataFrame) -> DataFrame:
@@ -72,9 +96,7 @@ def filter_sizes(rules: DataFrame, members: DataFrame, waves: DataFrame) -> Data
     grains = F.array(*(F.struct(F.lit(g).alias("grain"), record_date(g).alias("dt_year")) for g in get_args(Grain)))
     sizes = (
         waves.select("hhkey", "projected", F.inline(grains))
-        .join(shuffled(members), ["hhkey", "dt_year"])
-        .select("hhkey", "request_id", "grain", "projected")
-        .distinct()
+        .join(shuffled(members.distinct()), ["hhkey", "dt_year"])
         .groupBy("request_id", "grain")
         .agg(F.count("*").alias("households"), F.sum("projected").alias("population"))
     )

@@ -13,12 +13,28 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SHORTEST_RUN = 1024
+
 
 def counted(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of ``columns`` with their ``copies``: a double, as products can outgrow a bigint."""
     return rows.groupBy(*columns).agg(F.expr("double(count(*)) AS copies"))
 
 
+def uncounted(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repeat each row as often as its ``copies`` say. ``keys`` are columns that tell most rows apart.
+
+    A row with very many copies is first cut into runs, and these are dealt out among the tasks.
+    """
+    run = f"greatest({_SHORTEST_RUN}, ceil(sqrt(copies)))"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, bigint(copies) - 1, {run})) AS run_start")
+        .repartition(*keys, "run_start")
+        .selectExpr("*", f"explode(array_repeat(true, int(least({run}, copies - run_start)))) AS copy")
+        .drop("copies", "run_start", "copy")
+    )
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,

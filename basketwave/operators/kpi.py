@@ -23,22 +23,13 @@ def roster(waves: DataFrame, cut: HouseholdCut | None = None, sample: DataFrame
     standalone, that is one extra group holding the whole panel, so that totals and groups come out
     of the same aggregation. With a continuous ``sample``, its households get their weight in it.
     """
-    household = [*HOUSEHOLD_PERIOD, "rwbasis", "projected"]
     if sample is not None:
         waves = waves.join(shuffled(sample), HOUSEHOLD_PERIOD, "left")
-        household.append("continuous_weight")
     if cut is None:
-        return waves.selectExpr(*household, "true AS is_base", "1D AS copies")
-
-    rows = cut.assign(waves)
+        return waves.selectExpr("*", "true AS is_base", "1D AS copies")
     if cut.standalone:
-        members = rows.dropna(subset=cut.keys).selectExpr(*household, *cut.keys).distinct()
-        return members.selectExpr("*", "true AS is_base", "1D AS copies")
-    rows = rows.selectExpr("*", "explode(array(true, false)) AS is_base")
-    if not cut.is_axis:
-        rows = rows.where(f"is_base OR {cut.keys[0]} IS NOT NULL")
-    groups = rows.groupBy(*household, "is_base", *(F.expr(f"if(is_base, NULL, {key}) AS {key}") for key in cut.keys))
-    return groups.agg(F.expr("if(is_base, 1D, count(*))" if cut.is_axis else "1D").alias("copies"))
+        return cut.assign(waves).withColumn("is_base", F.lit(True))
+    return cut.assign(waves.selectExpr("*", "explode(array(true, false)) AS is_base"), unless=F.col("is_base"))
 
 
 def stratum_population(households: DataFrame, group_keys: Sequence[str] = ()) -> DataFrame:

@@ -112,7 +112,9 @@ class Calendar:
         """Repeat each row for every listed period, adding the period's columns as :meth:`attach` does."""
         if not self.listed:
             raise ValueError("only a calendar of listed periods can be repeated over")
-        periods = ", ".join(f"(DATE'{p.month_end}', {p.duration}, DATE'{p.start}', DATE'{p.last_day}')" for p in self.listed)
+        periods = ", ".join(
+            f"(DATE'{p.month_end}', {p.duration}, DATE'{p.start}', DATE'{p.last_day}')" for p in self.listed
+        )
         return rows.selectExpr("*", f"inline(array({periods})) AS (month_end, duration, period_start, period_last_day)")
 
     def attach(self, rows: DataFrame, day: str) -> DataFrame:

@@ -7,7 +7,9 @@ is all that a household bought in one shop on one day, an unknown shop counting
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketwave.functions.dates import month_of
 from basketwave.operators.joins import shuffled
+from basketwave.operators.weights import HOUSEHOLD_MONTH, by_month
 from basketwave.sources.schemas import require_columns
 
 PURCHASE = ["id_rec", "movedate"]
@@ -21,9 +23,17 @@ def unaudited(movements: DataFrame) -> DataFrame:
     return movements.where("recordau IS NULL")
 
 
+def counted_purchases(movements: DataFrame) -> DataFrame:
+    """One row per purchase, with its number of ``copies``."""
+    details = (F.expr(f"max({name}) AS {name}") for name in DETAILS)
+    return movements.groupBy(*PURCHASE).agg(*details, F.expr("double(count(*)) AS copies"))
+
+
 def for_each_panel(movements: DataFrame, weights: DataFrame) -> DataFrame:
-    """Repeat each row for every panel its household reports to, adding ``id_panel``."""
-    return movements.join(shuffled(weights.select("id_panel", "hhkey").distinct()), "hhkey")
+    """Each counted purchase for every panel in which its household has a weight that month, adding ``id_panel``."""
+    reporting = by_month(weights).select(*HOUSEHOLD_MONTH).distinct()
+    purchases = counted_purchases(movements).withColumn("month_start", month_of("movedate"))
+    return purchases.join(shuffled(reporting), ["hhkey", "month_start"])
 
 
 def panel_key(rows: DataFrame) -> list[str]:
@@ -46,12 +56,13 @@ def compensated_purchases(movements: DataFrame, movement_panel: DataFrame, detai
     takes the place of a join.
     """
     keys = [*PURCHASE, *panel_key(movements)]
-    rows = movements.selectExpr(*keys, *details).unionByName(
+    copies = "copies" if "copies" in movements.columns else "1D AS copies"
+    rows = movements.selectExpr(*keys, *details, copies).unionByName(
         movement_panel.selectExpr(*keys, "rwcompen"), allowMissingColumns=True
     )
     summed = [
         *(f"max({name}) AS {name}" for name in details),
-        "double(count(hhkey)) AS copies",
+        "sum(copies) AS copies",
         "count(*) - count(hhkey) AS panel_rows",
         "count(rwcompen) AS known_compensations",
         "sum(rwcompen) AS compensation",

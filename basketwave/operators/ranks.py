@@ -43,7 +43,8 @@ def cut_offs(
     bands = (
         banded.groupBy(*keys, "band")
         .agg(F.sum("mass").alias("band_mass"))
-        .withColumns({"above": F.zeroifnull(F.sum("band_mass").over(higher_bands)), "total": F.sum("band_mass").over(group)})
+        .withColumn("above", F.zeroifnull(F.sum("band_mass").over(higher_bands)))
+        .withColumn("total", F.sum("band_mass").over(group))
     )
     at_top, at_bottom = ratio("above", "total"), ratio(F.col("above") + F.col("band_mass"), "total")
     decisive = bands.where(reduce(or_, (test(at_top) & ~test(at_bottom) for test in tests.values())))

@@ -64,8 +64,8 @@ def weighted_trips(trips: DataFrame, cover: DataFrame) -> DataFrame:
 
 
 def household_months(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The additive measures of weighted trips per household, month and ``keys``."""
-    return trips.groupBy(*HOUSEHOLD_MONTH, *keys).agg(
+    """The additive measures of weighted trips per household, month and ``keys``, and the periods they apply to."""
+    return trips.groupBy(*HOUSEHOLD_MONTH, "opened", "opened_before", *keys).agg(
         *(F.expr(f"sum({name} * copies) AS {name}") for name in VOLUMES),
         F.count("*").alias("trips_raw"),
         *sums("trips_fullmass"),

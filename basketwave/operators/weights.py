@@ -14,7 +14,6 @@ from basketwave.operators.periods import PERIOD, Calendar
 PANEL_PERIOD = ["id_panel", *PERIOD]
 HOUSEHOLD_PERIOD = ["hhkey", *PANEL_PERIOD]
 HOUSEHOLD_MONTH = ["hhkey", "month_start", "id_panel"]
-OPENED = ["opened", "opened_before"]
 
 REPORTING_UNIT = 1000
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketwave.functions.text import filter_name
 from basketwave.operators.catalogue import CATALOGUE_SCHEMA, NAME, catalogue_entries, resolve_ids
 from basketwave.operators.filters import condition_members, is_valid_condition, member_counts, rule_members, valid_rules
-from basketwave.sources.folders import materialize
+from basketwave.sources.folders import materialize, unique_name
 from basketwave.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -42,8 +42,8 @@ class FilterStore:
 
     def members(self, client: str, label: str) -> DataFrame:
         """A published filter's member list, as the KPI runs take it."""
-        name = self._spark.range(1).select(F.lit(client).alias("client_schema"), filter_name(F.lit(label)).alias("flt_name"))
-        (folder,) = name.selectExpr(_LIST_FOLDER).first()
+        name = {"client_schema": F.lit(client), "flt_name": filter_name(F.lit(label))}
+        (folder,) = self._spark.range(1).withColumns(name).selectExpr(_LIST_FOLDER).first()
         if folder not in self.lists.partitions:
             raise KeyError(f"client {client!r} has no published filter {label!r}")
         return self.lists.read([folder]).select("id_flt", "hhkey", "dt_year")
@@ -69,20 +69,23 @@ class FilterStore:
         and the status is 'mismatch' if it does not have the ``households`` that the check found.
         """
         members = rule_members(households, requests)
-        sizes = valid_rules(requests, households).join(member_counts(members, "request_id"), "request_id", "left")
-        checked = requests.join(
-            sizes.selectExpr("request_id", "coalesce(households, 0) AS households"), "request_id", "left"
-        ).withColumn("status", F.expr("CASE WHEN households IS NULL THEN 'invalid_rule' WHEN households = 0 THEN 'empty' END"))
+        sizes = (
+            valid_rules(requests, households)
+            .join(member_counts(members, "request_id"), "request_id", "left")
+            .selectExpr("request_id", "zeroifnull(households) AS households")
+        )
+        failure = "CASE WHEN households IS NULL THEN 'invalid_rule' WHEN households = 0 THEN 'empty' END"
+        registered = self.register(requests.join(sizes, "request_id", "left").withColumn("status", F.expr(failure)))
 
-        accepted = F.col("id_flt").isNotNull()
-        latest = F.max(F.when(accepted, F.col("request_id"))).over(Window.partitionBy(*NAME))
-        status = F.when(F.col("request_id") == latest, "published").when(accepted, "replaced").otherwise(F.col("status"))
-        outcomes = self.register(checked).withColumn("status", status)
+        latest = F.expr("max(if(id_flt IS NULL, NULL, request_id))").over(Window.partitionBy(*NAME))
+        status = "CASE WHEN id_flt IS NULL THEN status WHEN request_id = latest THEN 'published' ELSE 'replaced' END"
+        outcomes = registered.withColumn("latest", latest).withColumn("status", F.expr(status))
 
+        publication = unique_name("publication")
         published = outcomes.where("status = 'published'").select("request_id", *NAME, "id_flt")
-        self.lists.replace(members.join(published, "request_id"))
+        self.lists.replace(members.join(published, "request_id"), delivery=publication)
 
-        stored = member_counts(self.lists.read(), *NAME).selectExpr(*NAME, "households AS stored")
+        stored = member_counts(self.lists.rows_of(publication), *NAME).selectExpr(*NAME, "households AS stored")
         return outcomes.join(stored, NAME, "left").selectExpr(
             "request_id",
             *NAME,

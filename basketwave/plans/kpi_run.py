@@ -26,7 +26,7 @@ from basketwave.operators.households import HouseholdCut
 from basketwave.operators.periods import PERIOD, Calendar, Period
 from basketwave.operators.purchases import compensated_purchases, for_each_panel, unaudited
 from basketwave.operators.rollup import household_months, period_buyers, trip_totals, weighted_trips
-from basketwave.operators.weights import OPENED, PANEL_PERIOD, continuous_sample, weight_cover, weight_waves
+from basketwave.operators.weights import PANEL_PERIOD, continuous_sample, weight_cover, weight_waves
 from basketwave.sources.schemas import require_columns
 from basketwave.sources.warehouse import Warehouse
 
@@ -157,7 +157,7 @@ def position_trips(
     article_axis: DataFrame | None = None,
     units: UnitFactors | None = None,
 ) -> DataFrame:
-    """The first half of :func:`position_kpis`: compensated amounts per trip and position."""
+    """The first part of :func:`position_kpis`: compensated amounts per trip and position."""
     axis = only_positions(calendar.clip(tables["axis_movement"], "movedate"), positions)
     purchases = with_product_axis(_compensated(tables, tables["movements"], calendar, panel), axis)
     keys = list(AXIS_KEYS)
@@ -183,31 +183,43 @@ def kpis_from_trips(
     cut: HouseholdCut | None = None,
     repeat_rate: bool = False,
 ) -> KpiRun:
-    """The second half of either run: weigh trip totals by ``keys``, count buyers and correct them."""
+    """Weigh trip totals by ``keys``, cut them by shop, and go on as :func:`kpis_from_months`."""
     weights = calendar.clip(tables.of_panel("weights_monthly", panel), "dt_start")
-    panels = tables["panels"]
-    keys = list(keys)
-    trips = weighted_trips(trips, weight_cover(weights, panels))
+    trips = weighted_trips(trips, weight_cover(weights, tables["panels"]))
     if shop_axis is not None:
         trips = with_shop_axis(trips, shop_axis, shop_suffix)
-        keys += axis_keys(shop_suffix)
-    buyers = period_buyers(household_months(trips, [*keys, *OPENED]), calendar, keys)
+        keys = [*keys, *axis_keys(shop_suffix)]
+    months = household_months(trips, keys)
+    return kpis_from_months(tables, months, keys, calendar, panel=panel, cut=cut, repeat_rate=repeat_rate)
 
-    sample = None
+
+def kpis_from_months(
+    tables: Warehouse,
+    months: DataFrame,
+    keys: Sequence[str],
+    calendar: Calendar,
+    *,
+    panel: int | None,
+    cut: HouseholdCut | None = None,
+    repeat_rate: bool = False,
+) -> KpiRun:
+    """The last part of every run: roll household months up into periods, count the buyers and correct them."""
+    sample, measures = None, list(kpi.MEASURES)
     if repeat_rate:
         steady = continuous_weights(tables, calendar, panel)
         report_continuous_weights(steady, calendar)
-        sample = continuous_sample(steady, panels)
+        sample = continuous_sample(steady, tables["panels"])
+        measures.append("repeat_rate_cs")
 
-    if cut is not None and cut.grain == "month":
-        cut = replace(cut, members=calendar.clip(cut.members, "dt_record"))
-    group_keys = [] if cut is None else cut.keys
-    households = kpi.roster(weight_waves(weights, panels, calendar), cut, sample)
-    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, keys, group_keys))
+    waves = weight_waves(tables.of_panel("weights_monthly", panel), tables["panels"], calendar)
+    households = kpi.roster(waves, cut and cut.during(calendar), sample)
+    group_keys = cut.keys if cut else []
     shares_out = cut is not None and not cut.standalone
+
+    strata = kpi.correct_buyers(kpi.stratum_counts(period_buyers(months, calendar, keys), households, keys, group_keys))
     if shares_out:
         strata = kpi.share_out_buyers(strata, keys)
-    return KpiRun(keys + group_keys, kpi.MEASURES + (["repeat_rate_cs"] if repeat_rate else []), strata, shares_out)
+    return KpiRun([*keys, *group_keys], measures, strata, shares_out)
 
 
 def continuous_weights(tables: Warehouse, calendar: Calendar, panel: int | None) -> DataFrame:

@@ -7,20 +7,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwave.operators.axes import AXIS_KEYS, POSITION
+from basketwave.operators.households import HouseholdCut
 from basketwave.operators.lines import projected_lines
 from basketwave.operators.periods import Calendar, months_of
 from basketwave.operators.rollup import household_months, weighted_trips
-from basketwave.operators.weights import weight_cover
-from basketwave.plans.kpi_run import position_trips
+from basketwave.operators.weights import HOUSEHOLD_MONTH, weight_cover
+from basketwave.plans.kpi_run import KpiRun, kpis_from_months, position_trips
 from basketwave.sources.stored_table import StoredTable
 from basketwave.sources.warehouse import Warehouse
 
 
 class HouseholdMonths:
-    """Each household's weighted purchases per month and product position; all measures add up over months."""
+    """Each household's weighted purchases per month and product position.
+
+    Purchases are read once, when their month is refreshed. KPIs for any periods and household
+    groups then come from this table and the weights alone.
+    """
 
     _SCHEMA = """month_start date, id_axis bigint, position_number bigint, autolabel string, hhkey bigint,
-        value double, volume_gl double, volume_pack double, trips_raw bigint, trips_fullmass double"""
+        value double, volume_gl double, volume_su double, volume_pack double, trips_raw bigint, trips_fullmass double,
+        id_panel bigint, opened date, opened_before date"""
 
     def __init__(self, tables: Warehouse, path: str, panel: int) -> None:
         self._tables = tables
@@ -31,11 +37,38 @@ class HouseholdMonths:
         """Compute the given months afresh and leave the others as they are; by default, compute all."""
         calendar = Calendar.every(1) if months is None else Calendar.rolling(months, [1])
         weights = calendar.overlapping(self._tables.of_panel("weights_monthly", self._panel), "dt_start", "dt_end")
-        all_weights = weight_cover(weights, self._tables["panels"]).where("opened_before IS NULL")
-        trips = weighted_trips(position_trips(self._tables, calendar, panel=self._panel), all_weights)
+        cover = _one_total_per_month(weight_cover(weights, self._tables["panels"]))
+        trips = weighted_trips(position_trips(self._tables, calendar, panel=self._panel), cover)
         replaced = [period.month_end for period in calendar.listed] or self.table.partitions
         self.table.replace(household_months(trips, AXIS_KEYS), replaced)
 
+    def read(self, months: Iterable[date] | None = None) -> DataFrame:
+        """One row per month, position and household, under all its weights. The measures add up over months."""
+        totals = self.table.read(months).where("opened_before IS NULL")
+        return totals.drop("volume_su", "id_panel", "opened", "opened_before")
+
+    def kpis(self, calendar: Calendar, cut: HouseholdCut | None = None, repeat_rate: bool = False) -> KpiRun:
+        """What :func:`~basketwave.plans.kpi_run.position_kpis` gives, for periods whose months are stored."""
+        months = calendar.clip(self.table.read(), "month_start")
+        return kpis_from_months(
+            self._tables, months, AXIS_KEYS, calendar, panel=self._panel, cut=cut, repeat_rate=repeat_rate
+        )
+
+
+def _one_total_per_month(cover: DataFrame) -> DataFrame:
+    """The same cover, but a household month's rows without ``opened_before`` all share one ``opened``.
+
+    They then roll up into a single row. Further rows remain only where a weight runs on from an
+    earlier month, and serve the periods that start too late to count it.
+    """
+    return (
+        cover.withColumn("first_opened", F.min("opened").over(Window.partitionBy(*HOUSEHOLD_MONTH)))
+        .withColumn("is_total", F.expr("explode(array(true, false))"))
+        .where("if(is_total, opened_before IS NULL, opened > first_opened)")
+        .withColumn("opened", F.expr("if(is_total, first_opened, opened)"))
+        .withColumn("opened_before", F.expr("if(is_total, NULL, coalesce(opened_before, first_opened))"))
+    )
+
 
 class MonthlyTotals:
     """Projected value and volumes per month and product position, built up from deliveries of purchases."""
@@ -58,31 +91,31 @@ class MonthlyTotals:
         months = [] if self.table.has(delivery) else months_of(movements)
         if not months:
             return
-        lines = projected_lines(self._tables_for(movements, months), self._panel).selectExpr(
-            *self._KEYS,
-            "bigint(n_lines) AS n_lines",
-            "valuetot * factor AS value",
-            "volumeto * factor AS volume_gl",
-            "number * factor AS volume_pack",
+        measures = {
+            "n_lines": "bigint(n_lines)",
+            "value": "valuetot * factor",
+            "volume_gl": "volumeto * factor",
+            "volume_pack": "number * factor",
+        }
+        added = (
+            projected_lines(self._tables_for(movements, months), self._panel)
+            .groupBy(*self._KEYS)
+            .agg(*(F.expr(f"sum({amount}) AS added_{name}") for name, amount in measures.items()))
         )
-        measures = lines.columns[len(self._KEYS) :]
-        added = lines.groupBy(*self._KEYS).agg(*(F.sum(name).alias(f"added_{name}") for name in measures))
-        untouched = F.col("added_n_lines").isNull()
-        merged = (
+        changed = F.isnotnull("added_n_lines")
+        merged = {
+            **{name: F.expr(f"coalesce({name} + added_{name}, {name}, added_{name})") for name in measures},
+            "changed_by": F.when(changed, delivery).otherwise(F.col("changed_by")),
+            "lines_before": F.when(changed, F.col("n_lines")).otherwise(F.col("lines_before")),
+            "value_before": F.when(changed, F.col("value")).otherwise(F.col("value_before")),
+        }
+        changed_months = (
             self.table.read(months)
             .join(added, list(self._KEYS), "full")
-            .withColumn("month_untouched", F.bool_and(untouched).over(Window.partitionBy("month_start")))
-            .where("NOT month_untouched")
+            .withColumn("month_changed", F.bool_or(changed).over(Window.partitionBy("month_start")))
+            .where("month_changed")
         )
-        merged = merged.withColumns(
-            {
-                **{name: F.expr(f"coalesce({name} + added_{name}, {name}, added_{name})") for name in measures},
-                "changed_by": F.when(untouched, F.col("changed_by")).otherwise(delivery),
-                "lines_before": F.when(untouched, F.col("lines_before")).otherwise(F.col("n_lines")),
-                "value_before": F.when(untouched, F.col("value_before")).otherwise(F.col("value")),
-            }
-        )
-        self.table.replace(merged, delivery=delivery)
+        self.table.replace(changed_months.withColumns(merged), delivery=delivery)
 
     def _tables_for(self, movements: DataFrame, months: list[date]) -> Warehouse:
         calendar = Calendar.rolling(months, [1])
@@ -99,16 +132,11 @@ class MonthlyTotals:
 
     def restatements(self, delivery: str) -> DataFrame:
         """Every row with what the latest ``delivery`` did to it: 'new', 'restated' or 'kept'. Null counts as 0."""
-        kind = F.when(F.col("changed_by") != delivery, "kept").when(F.isnull("lines_before"), "new").otherwise("restated")
-        return (
-            self.table.read()
-            .withColumn("change_kind", kind)
-            .selectExpr(
-                *self._KEYS,
-                "n_lines",
-                "zeroifnull(value) AS value",
-                """CASE change_kind WHEN 'kept' THEN zeroifnull(value) WHEN 'restated' THEN zeroifnull(value_before)
-                   END AS value_before""",
-                "change_kind",
-            )
+        kept, restated = F.col("changed_by") != delivery, F.isnotnull("lines_before")
+        return self.table.read().select(
+            *self._KEYS,
+            "n_lines",
+            F.zeroifnull("value").alias("value"),
+            F.when(kept, F.zeroifnull("value")).when(restated, F.zeroifnull("value_before")).alias("value_before"),
+            F.when(kept, "kept").when(restated, "restated").otherwise("new").alias("change_kind"),
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketwave.analyses import audits
 from basketwave.operators.periods import Calendar, available_periods
+from basketwave.operators.weights import weight_waves
 from basketwave.plans.kpi_run import continuous_weights
 from basketwave.queries.defaults import DURATIONS, MAIN_PANEL, QUARTER_ENDS
 from basketwave.sources.warehouse import Warehouse
@@ -44,6 +45,12 @@ def axis_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.axis_problems(tables["axis_movement"], tables["movements"], tables["axis_data"])
 
 
+def panel_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population and effective sample size of every stratum, for each panel and period of the batch."""
+    tables, calendar = Warehouse.from_folder(spark, data_dir), Calendar.rolling(QUARTER_ENDS, DURATIONS)
+    return audits.stratum_sizes(weight_waves(tables["weights_monthly"], tables["panels"], calendar))
+
+
 def panel_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel's monthly size, with the households that joined, returned or fell silent."""
     return audits.turnover(Warehouse.from_folder(spark, data_dir)["weights_monthly"])

@@ -1,6 +1,8 @@
 """The results of :mod:`basketwave.queries.audits` in DuckDB SQL."""
 
-from basketwave.queries.common_sql import periods
+from basketwave.queries.common_sql import periods, weights
+
+_BATCH_PERIODS = periods("2021-03-01", "2024-09-01", [1, 3, 6, 12], step=3)
 
 REPORT_PERIODS = """
     WITH months AS (
@@ -25,7 +27,7 @@ CONTINUOUS_SAMPLE_CHECK = f"""
     found AS (
         SELECT p.id_panel, month_end, duration, hhkey, count(hhkey) AS n_rows,
                max(continuo) FILTER (continuo <> 0) * max(projectc) / 1000 AS weight
-        FROM ({periods("2021-03-01", "2024-09-01", [1, 3, 6, 12], step=3)}) JOIN panels p ON true
+        FROM ({_BATCH_PERIODS}) JOIN panels p ON true
         LEFT JOIN sources s ON s.id_panel = p.id_panel AND monthly = (duration = 1)
              AND dt_start = month_end - to_months(duration - 1) AND dt_end = last_day(month_end)
         GROUP BY ALL)
@@ -63,7 +65,8 @@ ARTICLE_VERSION_AUDIT = """
     FROM counted WHERE covering <> 1 GROUP BY ALL"""
 
 PURCHASE_DROPOUT_AUDIT = """
-    WITH w AS (SELECT * FROM weights_monthly WHERE id_panel = 1), p AS (SELECT * FROM movement_panel WHERE id_panel = 1),
+    WITH w AS (SELECT * FROM weights_monthly WHERE id_panel = 1),
+    p AS (SELECT * FROM movement_panel WHERE id_panel = 1),
     judged AS (
         SELECT *, CASE
             WHEN NOT EXISTS (FROM w WHERE w.hhkey = m.hhkey) THEN 'not_in_panel'
@@ -76,13 +79,14 @@ PURCHASE_DROPOUT_AUDIT = """
                 THEN 'null_compensation'
             ELSE 'weighted' END AS outcome
         FROM movements m)
-    SELECT date_trunc('month', movedate)::DATE AS month_start, outcome, count(*) AS purchases, count(recordau) AS audited,
-           count(DISTINCT hhkey) AS households, coalesce(sum(valuetot), 0) AS raw_value
+    SELECT date_trunc('month', movedate)::DATE AS month_start, outcome, count(*) AS purchases,
+           count(recordau) AS audited, count(DISTINCT hhkey) AS households, coalesce(sum(valuetot), 0) AS raw_value
     FROM judged GROUP BY ALL"""
 
 AXIS_AUDIT = """
     WITH positions AS (
-        SELECT id_axis, position_number, count(*) AS n_rows, count(*) - count(DISTINCT (id_rec, movedate)) AS surplus_rows,
+        SELECT id_axis, position_number, count(*) AS n_rows,
+               count(*) - count(DISTINCT (id_rec, movedate)) AS surplus_rows,
                count(*) - count(bought) AS orphan_rows, count(DISTINCT [autolabel]) AS autolabels
         FROM axis_movement
         LEFT JOIN (SELECT DISTINCT id_rec, movedate, true AS bought FROM movements) USING (id_rec, movedate)
@@ -91,6 +95,11 @@ AXIS_AUDIT = """
                      ELSE 'hidden' END AS registry
     FROM positions p LEFT JOIN axis_data d ON d.id_axis = p.id_axis AND d.position_number = p.position_number"""
 
+PANEL_POPULATION = f"""{weights(_BATCH_PERIODS, panels="true")}
+    SELECT id_panel, month_end, duration, rwbasis, count(*) AS households, sum(projected) AS population,
+           sum(projected) ^ 2 / nullif(sum(projected ^ 2), 0) AS effective_households
+    FROM waves GROUP BY ALL"""
+
 PANEL_TURNOVER = """
     WITH reports AS (SELECT DISTINCT id_panel, hhkey, date_trunc('month', dt_start) AS month FROM weights_monthly),
     months AS (
@@ -101,6 +110,7 @@ PANEL_TURNOVER = """
                bool_or(month = month_start - INTERVAL 1 MONTH) AS last_month, bool_or(month < month_start) AS ever
         FROM months JOIN reports USING (id_panel) GROUP BY id_panel, month_start, hhkey)
     SELECT id_panel, month_start, count(*) FILTER (now) AS reporting, count(*) FILTER (now AND NOT ever) AS joined,
-           count(*) FILTER (now AND last_month) AS stayed, count(*) FILTER (now AND ever AND NOT last_month) AS returned,
+           count(*) FILTER (now AND last_month) AS stayed,
+           count(*) FILTER (now AND ever AND NOT last_month) AS returned,
            count(*) FILTER (last_month AND NOT now) AS fell_silent
     FROM states GROUP BY ALL"""

@@ -65,4 +65,5 @@ def trip_basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def shopper_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a retailer's shoppers buy a position there, and how much of their spend goes elsewhere."""
     tables = Warehouse.from_folder(spark, data_dir)
-    return shopping.conversion(tables["movements"], *purchases_and_sample(tables), tables["axis_members"])
+    sample = buyers.yearly_sample(tables, MAIN_PANEL)
+    return shopping.conversion(tables["movements"], tables["axis_movement"], tables["axis_members"], sample)

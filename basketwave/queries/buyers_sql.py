@@ -57,7 +57,8 @@ HEAVY_LIGHT_BUYERS = f"""{YEARLY_BUYERS},
                   / sum(weight) OVER (PARTITION BY {_CELL}) AS above
         FROM (SELECT *, round(spend, 2) AS outlay FROM buyers)),
     classes AS (
-        SELECT {_CELL}, CASE WHEN above < 0.2 THEN 'heavy' WHEN above < 0.5 THEN 'medium' ELSE 'light' END AS buyer_class,
+        SELECT {_CELL},
+               CASE WHEN above < 0.2 THEN 'heavy' WHEN above < 0.5 THEN 'medium' ELSE 'light' END AS buyer_class,
                count(*) AS buyers_raw, sum(weight) AS buyers, sum(weight * outlay) AS spend
         FROM ranked GROUP BY ALL)
     SELECT *, 100 * spend / nullif(sum(spend) OVER (PARTITION BY {_CELL}), 0) AS spend_share FROM classes"""

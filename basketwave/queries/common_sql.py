@@ -184,7 +184,8 @@ RULE_MATCHES = f"""
         SELECT * FROM numbered UNPIVOT (answer FOR attr IN (COLUMNS(* EXCLUDE (row_no, hhkey, dt_record))))),
     rules AS (
         SELECT * FROM (
-            SELECT * REPLACE (list_transform(list_filter(vals, lambda v: v IS NOT NULL), lambda v: trim(v, ' ')) AS vals)
+            SELECT * REPLACE (
+                list_transform(list_filter(vals, lambda v: v IS NOT NULL), lambda v: trim(v, ' ')) AS vals)
             FROM filter_requests)
         WHERE len(attrs) > 0
           AND request_id NOT IN (
@@ -218,7 +219,8 @@ LINES = """
 BOUGHT = """
     bought AS (
         SELECT *, year(movedate)::INT AS report_year FROM (SELECT DISTINCT * FROM movements)
-        JOIN (SELECT DISTINCT id_axis, position_number, id_rec, movedate FROM axis_movement) USING (id_rec, movedate))"""
+        JOIN (SELECT DISTINCT id_axis, position_number, id_rec, movedate FROM axis_movement)
+          USING (id_rec, movedate))"""
 
 # The households that reported throughout a calendar year, with their projected weight.
 STEADY = """

@@ -7,7 +7,7 @@ from basketwave.operators.lines import projected_lines
 from basketwave.operators.periods import Calendar
 from basketwave.plans.kpi_run import position_kpis
 from basketwave.plans.monthly_tables import HouseholdMonths, MonthlyTotals
-from basketwave.queries.defaults import MAIN_PANEL, YEAR
+from basketwave.queries.defaults import MAIN_PANEL, QUARTER_ENDS, YEAR
 from basketwave.sources.folders import work_folder
 from basketwave.sources.warehouse import Warehouse
 
@@ -18,11 +18,20 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return projected_lines(Warehouse.from_folder(spark, data_dir), MAIN_PANEL)
 
 
-def household_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each household's weighted purchases per month and position, and read them back."""
+def _stored_months(spark: SparkSession, data_dir: str) -> HouseholdMonths:
     months = HouseholdMonths(Warehouse.from_folder(spark, data_dir), work_folder(spark, "household-months"), MAIN_PANEL)
     months.refresh()
-    return months.table.read()
+    return months
+
+
+def household_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each household's weighted purchases per month and position, and read them back."""
+    return _stored_months(spark, data_dir).read()
+
+
+def kpi_from_stored_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly and moving annual KPIs from the stored household months, without reading the purchases again."""
+    return _stored_months(spark, data_dir).kpis(Calendar.rolling(QUARTER_ENDS, [3, 12])).table.drop("id_panel")
 
 
 def late_purchase_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

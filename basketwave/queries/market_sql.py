@@ -1,6 +1,17 @@
 """The results of :mod:`basketwave.queries.market` in DuckDB SQL."""
 
-from basketwave.queries.common_sql import AXIS, LINES, calendar_periods, kpis, listed, ratios, same, weights
+from basketwave.queries.common_sql import (
+    AXIS,
+    LINES,
+    MEASURES,
+    calendar_periods,
+    kpis,
+    listed,
+    periods,
+    ratios,
+    same,
+    weights,
+)
 from basketwave.queries.positions_sql import HOUSEHOLD_CUT, position_facts
 
 HOUSEHOLD_MONTH_ROLLUP = f"""WITH {LINES},
@@ -13,6 +24,10 @@ HOUSEHOLD_MONTH_ROLLUP = f"""WITH {LINES},
            sum(volume_pack) AS volume_pack, count(*) AS trips_raw, sum(fullmass) AS trips_fullmass
     FROM trips GROUP BY ALL"""
 
+KPI_FROM_STORED_MONTHS = f"""{weights(periods("2021-03-01", "2024-09-01", [3, 12], step=3))},
+    {position_facts()}, {kpis(AXIS)}
+    SELECT month_end, duration, {listed(AXIS)}, {MEASURES} FROM kpis"""
+
 LATE_PURCHASE_RESTATEMENT = f"""WITH {LINES}
     SELECT month_start, id_axis, position_number, count(*) AS n_lines, sum(amount) AS value,
            sum(amount) FILTER (early) AS value_before,
@@ -45,8 +60,8 @@ POSITION_VALUE_SHARE = f"""WITH {LINES},
         FROM lines l JOIN axis_members s USING (id_shop) GROUP BY ALL)
     SELECT c.*, 100 * c.value / nullif(t.value, 0) AS value_share,
            100 * c.volume_gl / nullif(t.volume_gl, 0) AS volume_share
-    FROM cells c LEFT JOIN cells t
-      ON t.position_number = 1 AND {same("c", "t", ["quarter_start", "id_axis_shop", "position_number_shop", "id_axis"])}"""
+    FROM cells c LEFT JOIN cells t ON t.position_number = 1
+     AND {same("c", "t", ["quarter_start", "id_axis_shop", "position_number_shop", "id_axis"])}"""
 
 TOP_ARTICLES_BY_POSITION = f"""WITH {LINES},
     sales AS (
@@ -69,8 +84,8 @@ MATCHED_PRICE_INDEX = f"""WITH {LINES},
     links AS (
         SELECT n.month_start, n.id_axis, n.position_number, count(b.article) AS matched_articles,
                sum(n.price * b.packs) / sum(b.price * b.packs) AS link
-        FROM prices n LEFT JOIN prices b
-          ON b.month_start = n.month_start - INTERVAL 1 MONTH AND {same("n", "b", ["id_axis", "position_number", "article"])}
+        FROM prices n LEFT JOIN prices b ON b.month_start = n.month_start - INTERVAL 1 MONTH
+         AND {same("n", "b", ["id_axis", "position_number", "article"])}
         GROUP BY ALL)
     SELECT *, 100 * coalesce(product(link) OVER (PARTITION BY id_axis, position_number ORDER BY month_start), 1)
               AS price_index

@@ -4,18 +4,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwave.models.clusters import shopper_types, spend_profiles
+from basketwave.models.clusters import as_household_axis, shopper_types, spend_profiles
 from basketwave.models.elasticity import price_elasticities
 from basketwave.models.income import impute_income
 from basketwave.models.lifetime import project_buyers
 from basketwave.models.penetration import bootstrap_error, half_year_forecast
 from basketwave.models.propensity import repeat_propensity
 from basketwave.models.raking import rake, raking_frame
+from basketwave.operators.weights import PANEL_PERIOD
+from basketwave.plans.kpi_run import position_kpis
 from basketwave.queries.buyers import purchases_and_sample
-from basketwave.queries.defaults import MAIN_PANEL, REPORT_YEAR
+from basketwave.queries.defaults import MAIN_PANEL, REPORT_YEAR, YEAR
 from basketwave.sources.folders import work_folder
 from basketwave.sources.warehouse import Warehouse
 
+SHOPPER_TYPE_AXIS = 42
+
 
 def penetration_bootstrap_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampling error of each position's yearly penetration."""
@@ -40,6 +44,13 @@ def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopper_types(profiles, work_folder(spark, "shopper-types"), clusters=5).households
 
 
+def kpi_by_shopper_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's KPIs for each product position and shopper type of :func:`household_clusters`."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    axis = as_household_axis(household_clusters(spark, data_dir), tables["weights_monthly"], SHOPPER_TYPE_AXIS)
+    return position_kpis(tables, YEAR, panel=MAIN_PANEL, household_axis=axis).table.drop(*PANEL_PERIOD)
+
+
 def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each of the year's buyers of a position is to buy it again by next June."""
     tables = Warehouse.from_folder(spark, data_dir)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from basketwave.operators import kpi
 from basketwave.operators.articles import UnitFactors
 from basketwave.operators.axes import AXIS_KEYS
-from basketwave.operators.facts import FACT_COLUMNS, weighted_facts
 from basketwave.operators.filters import condition_members, rule_members
 from basketwave.operators.households import HouseholdCut
-from basketwave.operators.joins import shuffled
+from basketwave.operators.joins import uncounted
 from basketwave.operators.labels import in_registry_layout, with_labels
 from basketwave.operators.periods import Calendar, Period, month_range
-from basketwave.operators.purchases import PURCHASE
 from basketwave.operators.weights import PANEL_PERIOD, snapshot_dates, weight_waves
+from basketwave.plans.facts import position_facts
 from basketwave.plans.kpi_run import KpiRun, position_kpis
 from basketwave.plans.report_batch import BatchResult, run_report_batch
 from basketwave.queries.defaults import MAIN_PANEL, MONTH, QUARTER_ENDS, REPORT_YEAR, REPORTED_POSITIONS, URBAN, YEAR
@@ -46,21 +45,12 @@ def household_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reporting household's demographic positions as of its last weighted month of the year."""
     tables = Warehouse.from_folder(spark, data_dir)
     households = snapshot_dates(tables.of_panel("weights_monthly", MAIN_PANEL), YEAR).drop(*PANEL_PERIOD)
-    return HouseholdCut.by_axis(YEAR.clip(tables["axis_household"], "dt_record")).assign(households)
+    return uncounted(HouseholdCut.by_axis(tables["axis_household"]).during(YEAR).assign(households), "hhkey")
 
 
 def axis_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's weighted purchases, item by item, in each of their product positions."""
-    tables = Warehouse.from_folder(spark, data_dir)
-    facts = weighted_facts(
-        tables["movements"],
-        tables.of_panel("movement_panel", MAIN_PANEL),
-        tables.of_panel("weights_monthly", MAIN_PANEL),
-        tables["panels"],
-        REPORT_YEAR,
-    )
-    axis = YEAR.clip(tables["axis_movement"], "movedate")
-    return facts.join(shuffled(axis), PURCHASE).select(*AXIS_KEYS, *FACT_COLUMNS)
+    return position_facts(Warehouse.from_folder(spark, data_dir), REPORT_YEAR, MAIN_PANEL)
 
 
 def stratum_counts(spark: SparkSession, data_dir: str) -> DataFrame:

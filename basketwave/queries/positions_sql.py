@@ -30,18 +30,22 @@ def _renamed(table: str, names: Sequence[str]) -> str:
     return listed([f"{table}.{old} AS {new}" for old, new in zip(AXIS, names, strict=True)])
 
 
+def _version_of(table: str) -> str:
+    return f"{table}.article = p.article AND p.movedate BETWEEN {table}.reporting_from AND {table}.to_date"
+
+
 def position_facts(where: str = "true", *, articles: bool = False, shops: bool = False, units: bool = False) -> str:
     """``facts``: the weighted purchases in their product positions and, if asked for, on further axes."""
     columns = [listed(AXIS, "a."), "p.*"]
     joins = ["JOIN axis_movement a ON a.id_rec = p.id_rec AND a.movedate = p.movedate"]
     if units:
         columns.append(f"CASE WHEN u.article IS NOT NULL THEN coalesce({number('u.pgsufac1')}, 1) END AS unit")
-        joins.append("LEFT JOIN articles u ON u.article = p.article AND p.movedate BETWEEN u.reporting_from AND u.to_date")
+        joins.append(f"LEFT JOIN articles u ON {_version_of('u')}")
     else:
         columns.append("0.001::DOUBLE AS unit")
     if articles:
         columns.append(_renamed("x", _ART))
-        joins.append("JOIN axis_members x ON x.article = p.article AND p.movedate BETWEEN x.reporting_from AND x.to_date")
+        joins.append(f"JOIN axis_members x ON {_version_of('x')}")
     if shops:
         columns.append(_renamed("s", _SHOP))
         joins.append("JOIN axis_members s ON s.id_shop = p.id_shop")
@@ -123,7 +127,8 @@ KPI_ALL_FILTERS = f"""{_YEAR_FACTS}, {RULE_MATCHES},
     {cut_kpis(AXIS, ["request_id"])}
     SELECT request_id, {listed(AXIS)}, {MEASURES} FROM cut_kpis"""
 
-KPI_STANDARD_UNITS = f"{weights(YEAR)}, {position_facts(units=True)}, {kpis(AXIS)} SELECT {listed(AXIS)}, {MEASURES} FROM kpis"
+KPI_STANDARD_UNITS = f"""{weights(YEAR)}, {position_facts(units=True)}, {kpis(AXIS)}
+    SELECT {listed(AXIS)}, {MEASURES} FROM kpis"""
 
 _ALL_KEYS = AXIS + _ART + _SHOP + _HH
 
@@ -152,8 +157,9 @@ KPI_ROLLING_PERIODS = f"""{weights(_ROLLING)}, {position_facts()}, {kpis(AXIS)}
 KPI_ALL_PANELS = f"""{weights(calendar_periods("year", 12), panels="true")}, {position_facts()}, {kpis(AXIS)}
     SELECT id_panel, year(month_end)::INT AS report_year, {listed(AXIS)}, {MEASURES} FROM kpis"""
 
-KPI_BATCH_REPORT = f"""{weights(periods("2021-03-01", "2024-09-01", [12], step=3))}, {position_facts(_REPORTED, shops=True)},
-    {_household_groups()}, {cut_kpis(AXIS + _SHOP, _HH)}, {_repeats("cut_facts", AXIS + _SHOP + _HH)}
+KPI_BATCH_REPORT = f"""{weights(periods("2021-03-01", "2024-09-01", [12], step=3))},
+    {position_facts(_REPORTED, shops=True)}, {_household_groups()},
+    {cut_kpis(AXIS + _SHOP, _HH)}, {_repeats("cut_facts", AXIS + _SHOP + _HH)}
     SELECT k.month_end, k.duration, {label("d")}, {label("h", "_hh")}, {label("s", "_shop")}, {ratios()}, repeat_rate_cs
     FROM cut_kpis k
     LEFT JOIN repeats r ON {same("k", "r", RUN + AXIS + _SHOP + _HH)}

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from basketwave.functions.arithmetic import percent
 from basketwave.operators.articles import UnitFactors, article_universe, unit_factors, with_versions
-from basketwave.operators.facts import FACT_COLUMNS, weighted_facts
 from basketwave.operators.periods import PERIOD, Calendar, month_range
-from basketwave.operators.purchases import PURCHASE, unaudited
+from basketwave.operators.purchases import PURCHASE
 from basketwave.operators.weights import PANEL_PERIOD
+from basketwave.plans.facts import market_facts
 from basketwave.plans.kpi_run import market_kpis
 from basketwave.plans.market_exports import digest_exports, retailer_report, write_filter_exports
 from basketwave.queries.defaults import MAIN_PANEL, MONTH, PACKED, PRODUCT_GROUPS, REPORT_YEAR, RURAL, URBAN, YEAR
@@ -23,15 +23,7 @@ _MARKET = {"panel": MAIN_PANEL, "packing_codes": PACKED, "product_groups": PRODU
 def universe_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's weighted purchases of the standard market, item by item."""
     tables = Warehouse.from_folder(spark, data_dir)
-    universe = article_universe(tables["articles"], PACKED, PRODUCT_GROUPS)
-    facts = weighted_facts(
-        with_versions(unaudited(tables["movements"]), universe),
-        tables.of_panel("movement_panel", MAIN_PANEL),
-        tables.of_panel("weights_monthly", MAIN_PANEL),
-        tables["panels"],
-        REPORT_YEAR,
-    )
-    return facts.select("product_group", *FACT_COLUMNS)
+    return market_facts(tables, REPORT_YEAR, MAIN_PANEL, article_universe(tables["articles"], PACKED, PRODUCT_GROUPS))
 
 
 def universe_kpi_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +73,10 @@ def kpi_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_su_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase's factors to standard units, with a factor for both volume and packs, or for just one."""
     tables = Warehouse.from_folder(spark, data_dir)
-    choices = [UnitFactors("dwl_washload_num", "suinstan"), UnitFactors(packs="custfac1"), UnitFactors(volume="custfac2")]
+    choices = [
+        UnitFactors(volume="dwl_washload_num", packs="suinstan"),
+        UnitFactors(packs="custfac1"),
+        UnitFactors(volume="custfac2"),
+    ]
     purchases = with_versions(tables["movements"], unit_factors(tables["articles"], *choices))
     return purchases.select("su_volume", "su_packs", *PURCHASE, "hhkey", "su_factor_vol", "su_factor_volpacks")

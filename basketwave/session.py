@@ -10,7 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    # A KPI plan generates more classes than the default cache holds, and streams run it batch after batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

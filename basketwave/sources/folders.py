@@ -108,7 +108,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every machine of the cluster can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="basketwave-"))
         shared = context.getCheckpointDir()

@@ -2,12 +2,15 @@
 
 Spark's own partition overwrite is not atomic and keeps no record of what it applied, so a merge
 that is cut short, or run twice, loses or doubles rows. Here an update writes its partitions to a
-new folder and then adds one small index file that says which folders make up the table and which
-deliveries are in it. Until that file is there, readers and retries see the table as it was.
+new folder under ``data`` and then adds one small file under ``index``, which says what delivery it
+was and which folders now make up the table. Until that file is there, readers and retries see the
+table as it was. Earlier deliveries each have a receipt under ``receipts``.
 """
 
 import json
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +20,17 @@ from basketwave.sources.folders import Location, no_rows, unique_name
 
 _PART = "part"
 
+# A partition that appends have spread over this many folders is rewritten as one.
+_CROWDED = 16
+
+
+@dataclass(frozen=True)
+class _Index:
+    version: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    delivery: str | None = None
+    update: str | None = None
+
 
 class StoredTable:
     """The table at ``path`` as it was when opened, plus this object's own updates.
@@ -31,52 +45,64 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema)
         self._partition = partition
         versions = [name for name in (self._root / "index").names() if name.endswith(".json")]
-        index = json.loads((self._root / "index" / versions[-1]).read_text()) if versions else {}
-        self._version: int = index.get("version", 0)
-        self._folders: dict[str, list[str]] = index.get("folders", {})
-        self._deliveries: dict[str, str] = index.get("deliveries", {})
+        self._index = _Index(**json.loads((self._root / "index" / versions[-1]).read_text())) if versions else _Index()
 
     @property
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
-        return sorted(self._folders)
-
-    def has(self, delivery: str) -> bool:
-        """Whether an update under this name has been applied."""
-        return delivery in self._deliveries
+        return sorted(self._index.folders)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The whole table or some of its partitions. Later updates do not change the result."""
-        names = self._folders if partitions is None else dict.fromkeys(map(str, partitions))
-        return self._scan([folder for name in names for folder in self._folders.get(name, [])])
+        names = self.partitions if partitions is None else sorted(set(map(str, partitions)))
+        return self._scan([folder for name in names for folder in self._index.folders.get(name, [])])
+
+    def has(self, delivery: str) -> bool:
+        """Whether an update under this name has been applied."""
+        return delivery == self._index.delivery or self._receipt(delivery).exists()
 
     def partitions_of(self, delivery: str) -> list[str]:
-        """The partitions that a delivery wrote to."""
-        return list(self._written(self._deliveries[delivery]))
+        """The partitions that an applied delivery wrote to."""
+        return list(self._written_by(delivery))
 
     def rows_of(self, delivery: str) -> DataFrame:
-        """The rows that a delivery wrote."""
-        return self._scan(list(self._written(self._deliveries[delivery]).values()))
+        """The rows that an applied delivery wrote."""
+        return self._scan(list(self._written_by(delivery).values()))
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Add rows, unless ``delivery`` has been applied before."""
-        self._update(rows, delivery, self._folders, replacing=False)
+        if delivery is not None and self.has(delivery):
+            return
+        if crowded := [name for name, folders in self._index.folders.items() if len(folders) >= _CROWDED]:
+            self.replace(self.read(crowded))
+        update, folders = self._write(rows), self._index.folders
+        extended = {name: [*folders.get(name, []), folder] for name, folder in self._written(update).items()}
+        self._commit(folders | extended, delivery, update)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), delivery: str | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, unless ``delivery`` has been applied before.
 
         Those named in ``partitions`` are replaced even if no row falls in them.
         """
-        emptied = set(map(str, partitions))
-        kept = {name: folders for name, folders in self._folders.items() if name not in emptied}
-        self._update(rows, delivery, kept, replacing=True)
+        if delivery is not None and self.has(delivery):
+            return
+        update, emptied = self._write(rows), set(map(str, partitions))
+        kept = {name: folders for name, folders in self._index.folders.items() if name not in emptied}
+        self._commit(kept | {name: [folder] for name, folder in self._written(update).items()}, delivery, update)
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or abandoned data, for a retention job to clear while no job is running."""
-        used = {folder for folders in self._folders.values() for folder in folders}
+        used = {folder for folders in self._index.folders.values() for folder in folders}
         written = (self._written(f"data/{name}").values() for name in (self._root / "data").names())
         return [(self._root / folder).path for folders in written for folder in folders if folder not in used]
 
+    def _receipt(self, delivery: str) -> Location:
+        return self._root / "receipts" / f"{quote(delivery, safe='')}.txt"
+
+    def _written_by(self, delivery: str) -> dict[str, str]:
+        is_latest = delivery == self._index.delivery
+        return self._written(self._index.update if is_latest else self._receipt(delivery).read_text())
+
     def _written(self, update: str) -> dict[str, str]:
         return {value: f"{update}/{name}" for value, name in (self._root / update).partitions(_PART).items()}
 
@@ -86,25 +112,27 @@ class StoredTable:
         root = self._root.path
         return self._spark.read.schema(self._schema).parquet(*(f"{root}/{folder}" for folder in folders))
 
-    def _update(self, rows: DataFrame, delivery: str | None, kept: dict[str, list[str]], replacing: bool) -> None:
-        if delivery in self._deliveries:
-            return
+    def _write(self, rows: DataFrame) -> str:
         update = f"data/{unique_name('update')}"
         placed = rows.selectExpr(
             *(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema),
             f"{self._partition} AS {_PART}",
         )
         placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet((self._root / update).path)
+        return update
 
-        folders = dict(kept)
-        for name, folder in self._written(update).items():
-            folders[name] = [folder] if replacing else [*kept.get(name, []), folder]
-        deliveries = self._deliveries if delivery is None else {**self._deliveries, delivery: update}
-        if (folders, deliveries) == (self._folders, self._deliveries):
+    def _commit(self, folders: dict[str, list[str]], delivery: str | None, update: str) -> None:
+        previous = self._index
+        if delivery is None and folders == previous.folders:
             return
-
-        version = self._version + 1
-        draft = self._root / "index" / unique_name("_draft")
-        draft.write_text(json.dumps({"version": version, "folders": folders, "deliveries": deliveries}))
-        draft.move_to(self._root / "index" / f"{version:012d}.json")
-        self._version, self._folders, self._deliveries = version, folders, deliveries
+        if previous.delivery is not None and not self._receipt(previous.delivery).exists():
+            self._publish(previous.update, self._receipt(previous.delivery))
+        index = _Index(previous.version + 1, folders, delivery, update)
+        self._publish(json.dumps(asdict(index)), self._root / "index" / f"{index.version:012d}.json")
+        self._index = index
+
+    def _publish(self, text: str, target: Location) -> None:
+        """Create a file that is never seen half written."""
+        draft = self._root / unique_name("_draft")
+        draft.write_text(text)
+        draft.move_to(target)

@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from basketwave.functions.arithmetic import sums
 from basketwave.operators.axes import POSITION, position_purchases
-from basketwave.operators.joins import join_on, shuffled
+from basketwave.operators.joins import counted, join_counted, shuffled, uncounted
 from basketwave.operators.periods import Calendar, months_of
-from basketwave.operators.purchases import PURCHASE, TRIP, distinct_purchases
+from basketwave.operators.purchases import PURCHASE, TRIP
 from basketwave.streaming.job import StreamJob
 
 _MONTH = "trunc(movedate, 'month')"
 
 
+def _unseen(rows: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key that is not in ``seen``. Rows with equal keys must be copies."""
+    both = rows.unionByName(seen.selectExpr(*keys, "true AS seen"), allowMissingColumns=True)
+    others = (F.expr(f"max({name}) AS {name}") for name in both.columns if name not in keys)
+    return both.groupBy(*keys).agg(*others).where("seen IS NULL").drop("seen")
+
+
 class Trips(StreamJob):
     """Shopping trips from a stream of movements. An item sent twice counts once, and a late one updates its trip."""
 
@@ -24,10 +31,8 @@ class Trips(StreamJob):
         self._trips = self._table("trips", f"{trip}, n_items bigint, {amounts}", _MONTH)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        items = distinct_purchases(batch).withColumnsRenamed(
-            {"valuetot": "raw_value", "number": "packs", "loaded_at": "last_loaded_at"}
-        )
-        self._items.append(items.join(shuffled(self._items.read(months_of(batch))), PURCHASE, "left_anti"), delivery)
+        items = batch.withColumnsRenamed({"valuetot": "raw_value", "number": "packs", "loaded_at": "last_loaded_at"})
+        self._items.append(_unseen(items, self._items.read(months_of(batch)), PURCHASE), delivery)
 
         new_items = self._items.rows_of(delivery).drop("id_rec").withColumn("n_items", F.lit(1))
         trips = (
@@ -60,9 +65,8 @@ class RepeatBuyers(StreamJob):
             return
         trip = [*TRIP, *POSITION]
         axis = Calendar.rolling(months, [1]).clip(self._axis, "movedate")
-        trips = position_purchases(batch, axis).select(*trip).distinct()
-        unseen = join_on(trips, shuffled(self._trips.read(months)), trip, "left_anti", null_safe=True)
-        self._trips.append(unseen, delivery)
+        trips = position_purchases(batch, axis).select(*trip)
+        self._trips.append(_unseen(trips, self._trips.read(months), trip), delivery)
         self._buyers.replace(_with_trips(self._buyers.read(), self._trips.rows_of(delivery)), delivery=delivery)
 
     def result(self) -> DataFrame:
@@ -70,13 +74,15 @@ class RepeatBuyers(StreamJob):
 
 
 def _with_trips(buyers: DataFrame, new_trips: DataFrame) -> DataFrame:
-    """The buyers updated by trips that they do not hold yet. Only the two earliest dates of either side matter."""
+    """The buyers updated by trips that they do not hold yet; a buyer's list has at most two entries per day."""
     days = new_trips.groupBy("hhkey", *POSITION, "movedate").agg(F.count("*").alias("n_trips"))
     parts = days.selectExpr(
         "hhkey", *POSITION, "n_trips", "array_repeat(movedate, if(n_trips > 1, 2, 1)) AS dates", "movedate AS last_date"
     ).union(buyers.selectExpr("hhkey", *POSITION, "n_trips", "array(first_date, repeat_date)", "last_date"))
     merged = parts.groupBy("hhkey", *POSITION).agg(
-        *sums("n_trips"), F.expr("array_sort(flatten(collect_list(dates))) AS dates"), F.max("last_date").alias("last_date")
+        *sums("n_trips"),
+        F.expr("array_sort(flatten(collect_list(dates))) AS dates"),
+        F.max("last_date").alias("last_date"),
     )
     return merged.selectExpr(
         *POSITION, "hhkey", "n_trips", "dates[0] AS first_date", "get(dates, 1) AS repeat_date", "last_date"
@@ -96,16 +102,18 @@ class CompensatedPurchases(StreamJob):
     def both(movements: DataFrame, movement_panel: DataFrame, panel: int) -> DataFrame:
         """The job's input: the two streams as one, so that a single checkpoint tracks both."""
         purchases = movements.selectExpr(*PURCHASE, "hhkey", "valuetot", "true AS is_purchase")
-        weights = movement_panel.where(F.col("id_panel") == panel).selectExpr(*PURCHASE, "rwcompen", "false AS is_purchase")
+        panel_rows = movement_panel.where(F.col("id_panel") == panel)
+        weights = panel_rows.selectExpr(*PURCHASE, "rwcompen", "false AS is_purchase")
         return purchases.unionByName(weights, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         self._arrived.append(batch, delivery)
         months = self._arrived.read(self._arrived.partitions_of(delivery))
-        weights = months.where("NOT is_purchase").selectExpr(*PURCHASE, "rwcompen", "true AS matched")
-        pairs = months.where("is_purchase").drop("rwcompen").join(shuffled(weights), PURCHASE, "left")
-        pairs = pairs.withColumns({"compensated_value": F.expr("valuetot * rwcompen"), "matched": F.isnotnull("matched")})
-        self._pairs.replace(pairs, delivery=delivery)
+        purchases = counted(months.where("is_purchase"), *PURCHASE, "hhkey", "valuetot")
+        weights = counted(months.where("NOT is_purchase"), *PURCHASE, "rwcompen").withColumn("matched", F.lit(True))
+        pairs = uncounted(join_counted(purchases, shuffled(weights), PURCHASE, "left"), *PURCHASE)
+        derived = {"compensated_value": F.expr("valuetot * rwcompen"), "matched": F.isnotnull("matched")}
+        self._pairs.replace(pairs.withColumns(derived), delivery=delivery)
 
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -16,6 +16,7 @@ MONTHS = month_range(date(2021, 11, 1), date(2024, 8, 1))
 HOUSEHOLDS = range(1, 41)
 ARTICLES = range(1, 25)
 SHOPS = range(1, 7)
+FACTOR_TEXTS = [None, "", "N/A", "0", "1,5", "2.5e-1", " 0.75 ", "3", "Infinity"]
 
 
 class _Dice(random.Random):
@@ -95,12 +96,13 @@ def _continuous_weights(dice):
 
 
 def _snapshot(dice, hhkey, month):
+    home = ["village", "capital", "town"][hhkey % 3]
     return {
         "hhkey": hhkey,
         "dt_record": month + timedelta(days=dice.rarely(0, 14, chance=0.05)),
-        "community_size": dice.rarely(["village", "capital", "town"][hhkey % 3], None, "Village", "village ", "village"),
+        "community_size": dice.rarely(home, None, "Village", "village ", "village"),
         "federal_okrug": dice.rarely("North", "O'Hara \\ ${x}", chance=0.3),
-        "age_of_baby": dice.choice(["N/A", "07 monthes", "7 monthes", "007 monthes", "12 monthes", "100 monthes", None]),
+        "age_of_baby": dice.choice(["N/A", *(f"{age} monthes" for age in ("07", "7", "007", "12", "100")), None]),
         "maternity": dice.choice(["first child, infant", "NA", None]),
         "age_2": dice.choice(["N/A", " 3", "02", "2.5", "41", "", "NaN", "3d", None]),
         "age_3": dice.choice(["N/A", "1", "4", "unknown"]),
@@ -144,7 +146,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     movements = _movements(dice)
     keys = [{"id_rec": row["id_rec"], "movedate": row["movedate"]} for row in movements]
     keys += [{"id_rec": 5000, "movedate": month} for month in MONTHS]
-    snapshots = [(hhkey, month) for hhkey in HOUSEHOLDS for month in MONTHS for _ in range(dice.rarely(1, 0, 2, chance=0.2))]
+    snapshots = [
+        (hhkey, month) for hhkey in HOUSEHOLDS for month in MONTHS for _ in range(dice.rarely(1, 0, 2, chance=0.2))
+    ]
 
     def positions(id_axis, others):
         chosen = dice.rarely([1, dice.choice(others)], [], [dice.choice(others)], chance=0.2)
@@ -156,7 +160,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             **dice.interval(),
             "product_group": dice.rarely(["dairy", "snacks", "laundry"][article % 3], None, "Dairy", "soft drinks"),
             "imputati": dice.rarely(1 + article % 3, 0, None),
-            **{name: dice.choice([None, "", "N/A", "0", "1,5", "2.5e-1", " 0.75 ", "3", "Infinity"]) for name in UNIT_FACTORS},
+            **{name: dice.choice(FACTOR_TEXTS) for name in UNIT_FACTORS},
         }
 
     growing = {

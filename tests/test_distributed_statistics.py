@@ -53,7 +53,11 @@ def test_the_cross_table_equals_listing_all_pairs(spark):
         return [{name: h, "amount": float(dice.randint(-2, 5))} for h in dice.sample(headings, dice.randint(0, 3))]
 
     rows = [
-        {"key": dice.choice([1, 2, None]), "down": vector("a", ["x", "y", "", None]), "across": vector("b", [1, 2, 3, 4])}
+        {
+            "key": dice.choice([1, 2, None]),
+            "down": vector("a", ["x", "y", "", None]),
+            "across": vector("b", [1, 2, 3, 4]),
+        }
         for _ in range(300)
     ] + [{"key": 3, "down": None, "across": []}]
     together, amounts = Counter(), Counter()

@@ -16,7 +16,8 @@ from tests.tables import rows_of
 def test_rolling_buyers_of_a_small_panel_are_exact(spark, awkward_folder):
     exact = f"""WITH {BOUGHT}
         SELECT month_end, id_axis, position_number, count(DISTINCT hhkey) AS buyers_raw
-        FROM (SELECT *, (date_trunc('month', movedate) + to_months(unnest(range(12))::INT))::DATE AS month_end FROM bought)
+        FROM (SELECT *, (date_trunc('month', movedate) + to_months(unnest(range(12))::INT))::DATE AS month_end
+              FROM bought)
         WHERE month_end <= (SELECT max(movedate) FROM movements) GROUP BY ALL"""
     assert_same_rows(estimates.approx_rolling_buyers(spark, awkward_folder), run_sql(exact, awkward_folder))
 
@@ -42,7 +43,8 @@ def test_trip_spend_quantiles_are_within_their_rank_error(spark, awkward_folder,
     folder = data_folder("sf0.1") if generated else awkward_folder
     exact = """
         SELECT year(movedate) AS report_year, id_axis, position_number, list(spend ORDER BY spend) AS spends
-        FROM (SELECT hhkey, movedate, id_shop, sum(valuetot) AS spend FROM (SELECT DISTINCT * FROM movements) GROUP BY ALL)
+        FROM (SELECT hhkey, movedate, id_shop, sum(valuetot) AS spend
+              FROM (SELECT DISTINCT * FROM movements) GROUP BY ALL)
         JOIN (SELECT DISTINCT id_shop, id_axis, position_number FROM axis_members) USING (id_shop)
         WHERE spend IS NOT NULL GROUP BY ALL"""
     cells = {tuple(row.values())[:3]: row["spends"] for row in run_sql(exact, folder).to_pylist()}
@@ -57,8 +59,8 @@ def test_trip_spend_quantiles_are_within_their_rank_error(spark, awkward_folder,
 
 
 def test_the_similarity_of_small_filters_is_exact(spark, awkward_folder):
-    lists = run_sql(f"WITH {RULE_MATCHES} SELECT request_id, list(hhkey) AS members FROM matches GROUP BY ALL", awkward_folder)
-    sets = {row["request_id"]: set(row["members"]) for row in lists.to_pylist()}
+    lists = f"WITH {RULE_MATCHES} SELECT request_id, list(hhkey) AS members FROM matches GROUP BY ALL"
+    sets = {row["request_id"]: set(row["members"]) for row in run_sql(lists, awkward_folder).to_pylist()}
     exact = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
     assert rows_of(estimates.approx_filter_overlap(spark, awkward_folder)) == exact
 

@@ -22,7 +22,7 @@ def folder_of(root, files):
 def exports(spark, tmp_path):
     files = {
         "kpi__1__all.csv": "month_end,id_shop,value\n2023-03-01,1,2.5\n2023-06-01,,\n",
-        "kpi__1__Land + Küste 5%.csv": '﻿value,"a, note",month_end\r\n4,"say ""hi"" ",2023-03-01\r\n',
+        "kpi__1__Land + Küste 5%.csv": '\ufeffvalue,"a, note",month_end\r\n4,"say ""hi"" ",2023-03-01\r\n',
         "kpi__1__header.csv": "month_end,id_shop,value\n",
         "kpi__1__nothing.csv": "",
         "old/kpi__1__all.csv": "month_end,id_shop,value\n2020-01-01,9,9\n",
@@ -60,15 +60,26 @@ def test_an_unreadable_number_is_an_error(spark, tmp_path):
 
 
 def test_the_pivot_averages_rows_of_equal_name(spark, tmp_path):
-    lines = ["position_number,position_name,month_end,value,buyers", "1,Total,2023-03-01,1,", "1,Total,2023-03-01,3,8", "2,,2023-06-01,5,6"]
-    digest = digest_exports(spark, folder_of(tmp_path / "in", {"kpi__urban.csv": "\n".join(lines)}), str(tmp_path / "out"))
+    lines = [
+        "position_number,position_name,month_end,value,buyers",
+        "1,Total,2023-03-01,1,",
+        "1,Total,2023-03-01,3,8",
+        "2,,2023-06-01,5,6",
+    ]
+    folder = folder_of(tmp_path / "in", {"kpi__urban.csv": "\n".join(lines)})
+    digest = digest_exports(spark, folder, str(tmp_path / "out"))
     assert digest.pivot.columns[3:] == ["value_2023_03", "value_2023_06", "buyers_2023_03", "buyers_2023_06"]
-    assert rows_of(digest.pivot) == [(1, "Total", "urban.csv", 2, None, 8, None), (2, None, "urban.csv", None, 5, None, 6)]
+    assert rows_of(digest.pivot) == [
+        (1, "Total", "urban.csv", 2, None, 8, None),
+        (2, None, "urban.csv", None, 5, None, 6),
+    ]
     assert spark.read.parquet(str(tmp_path / "out" / "data")).count() == 3
 
 
 def test_named_files_make_a_round_trip_and_are_never_replaced(spark, tmp_path):
-    rows = spark.sql(f"""VALUES ('a b.csv', ' "x", \\\\y\\n', 0.1D), ('ü=1.csv', NULL, 1e-300D) AS t({FILE}, name, value)""")
+    rows = spark.sql(
+        f"""VALUES ('a b.csv', ' "x", \\\\y\\n', 0.1D), ('ü=1.csv', NULL, 1e-300D) AS t({FILE}, name, value)"""
+    )
     assert write_named_files(rows, str(tmp_path)) == ["a b.csv", "ü=1.csv"]
     assert write_named_files(rows.union(rows), str(tmp_path)) == []
     assert_same_rows(stack_by_header(spark, str(tmp_path), {"value": "double"}, multiline=True), rows)
@@ -76,8 +87,8 @@ def test_named_files_make_a_round_trip_and_are_never_replaced(spark, tmp_path):
 
 
 def test_household_lists_are_stacked_whatever_their_header(spark, tmp_path):
-    folder = folder_of(tmp_path, {"a.csv": "hhkey\n1\n1\n", "b.csv": "Household No\n1\n2\n", "c.csv": "7\n", "d.txt": "0\n3"})
-    assert rows_of(stack_household_lists(spark, folder), "hh", "file") == [
+    files = {"a.csv": "hhkey\n1\n1\n", "b.csv": "Household No\n1\n2\n", "c.csv": "7\n", "d.txt": "0\n3"}
+    assert rows_of(stack_household_lists(spark, folder_of(tmp_path, files)), "hh", "file") == [
         (1, "a.csv"),
         (1, "a.csv"),
         (1, "b.csv"),
@@ -87,7 +98,8 @@ def test_household_lists_are_stacked_whatever_their_header(spark, tmp_path):
 
 
 def test_a_household_list_with_two_columns_is_rejected(spark, tmp_path):
+    files = {"a.csv": "hhkey\n1\n", "wide one.csv": "hhkey,age\n"}
     with pytest.raises(ValueError, match="wide one.csv"):
-        stack_household_lists(spark, folder_of(tmp_path / "header", {"a.csv": "hhkey\n1\n", "wide one.csv": "hhkey,age\n"}))
+        stack_household_lists(spark, folder_of(tmp_path / "header", files))
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
         stack_household_lists(spark, folder_of(tmp_path / "line", {"a.csv": "hhkey\n1,44\n"})).collect()

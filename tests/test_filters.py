@@ -57,7 +57,8 @@ def test_registering_again_finds_the_same_ids_and_adds_nothing(spark, open_store
 def test_publishing_replaces_one_list_and_leaves_the_others(spark, open_store, households):
     first = requests(spark, {"flt_label": "Target"}, {"flt_label": "Rural"})
     for _ in range(2):
-        assert rows_of(open_store().publish(first, households), "status", "id_flt") == [("published", 1), ("published", 2)]
+        outcomes = open_store().publish(first, households)
+        assert rows_of(outcomes, "status", "id_flt") == [("published", 1), ("published", 2)]
     rural_files = open_store().members("shop", "Rural").inputFiles()
 
     later = requests(
@@ -84,7 +85,8 @@ def test_publishing_replaces_one_list_and_leaves_the_others(spark, open_store, h
 
 def test_a_stored_list_that_differs_from_its_check_is_reported(spark, open_store, households, monkeypatch):
     store = open_store()
-    monkeypatch.setattr(store.lists, "replace", lambda rows: None)
+    replace = store.lists.replace
+    monkeypatch.setattr(store.lists, "replace", lambda rows, delivery: replace(rows.limit(0), delivery=delivery))
     assert rows_of(store.publish(requests(spark, {"flt_label": "Lost"}), households), "status") == [("mismatch",)]
 
 

@@ -29,7 +29,8 @@ def test_a_baby_age_must_be_spelt_exactly(spark):
 
 
 def test_filter_names_keep_only_ascii_letters_and_digits(spark):
-    expected = {"Town & city": "flth_town_city", " Babies 12-18!": "flth__babies_12_18_", "Север": "flth__", "": "flth_"}
+    expected = {"Town & city": "flth_town_city", " Babies 12-18!": "flth__babies_12_18_"}
+    expected |= {"Север": "flth__", "": "flth_"}
     assert evaluate(spark, filter_name, list(expected)) == expected
 
 
@@ -77,6 +78,6 @@ def test_each_rule_of_the_buyer_correction(spark):
     }
     names = ("b", "tw", "tf", "n")
     strata = spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, case, strict=True)) for case in expected]))
-    corrected = strata.withColumn("branch", correction_branch(*names)).withColumn("rp", corrected_buyers("branch", *names))
-    for row in corrected.collect():
+    branches = strata.withColumn("branch", correction_branch(*names))
+    for row in branches.withColumn("corrected", corrected_buyers("branch", *names)).collect():
         assert row[4:] == pytest.approx(expected[row[:4]])

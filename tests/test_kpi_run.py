@@ -48,8 +48,9 @@ def test_a_basket_is_one_trip_and_non_buyers_are_population(spark):
 
 def test_a_purchase_without_a_panel_row_counts_only_in_raw_figures(spark):
     tables = warehouse(spark, weights_monthly=[weight(1, JANUARY)], **purchases(item(1, 5)) | {"movement_panel": []})
-    result = position_kpis(tables, MONTH, panel=1).table
-    assert rows_of(result, "value", "trips_raw", "trips_fullmass", "buyers_raw", "buyers_rp") == [(None, 1, None, 1, None)]
+    (row,) = position_kpis(tables, MONTH, panel=1).table.collect()
+    assert (row.trips_raw, row.buyers_raw) == (1, 1)
+    assert (row.value, row.trips_fullmass, row.buyers_rp) == (None, None, None)
 
 
 def test_a_period_ignores_weights_that_began_before_it(spark):
@@ -84,7 +85,8 @@ def test_household_groups_share_the_panels_corrected_buyers(spark):
 
 def test_the_repeat_rate_needs_two_trips_and_a_continuous_weight(spark, caplog):
     items = purchases(item(1, 3), item(1, 3, id_shop=2), item(2, 3), item(2, 3), item(3, 3), item(3, 4))
-    steady = [weight(hhkey, JANUARY, continuo, dt_end=date(2023, 3, 31)) for hhkey, continuo in ((1, 1.0), (2, 3.0), (3, 0.0))]
+    continuo = {1: 1.0, 2: 3.0, 3: 0.0}
+    steady = [weight(hhkey, JANUARY, continuo[hhkey], dt_end=date(2023, 3, 31)) for hhkey in continuo]
     monthly = [weight(hhkey, JANUARY) for hhkey in (1, 2, 3)]
     tables = warehouse(spark, weights_monthly=monthly, weights_continuous=steady, **items)
     with caplog.at_level(logging.INFO, "basketwave"):

@@ -1,4 +1,4 @@
-"""Learned models are judged by their accuracy on data they did not see, and by what must not sway them."""
+"""Learned models are tested by their accuracy on data they did not see, and by what must not sway them."""
 
 from datetime import date
 
@@ -16,6 +16,7 @@ from basketwave.operators.periods import month_range
 from basketwave.queries import models
 from basketwave.queries.buyers_sql import YEARLY_BUYERS
 from basketwave.queries.common_sql import BOUGHT
+from basketwave.queries.positions_sql import KPI_BY_POSITION
 from tests.compare import assert_same_rows, data_folder, run_sql
 from tests.tables import purchases, rows_of, warehouse, weight
 
@@ -80,7 +81,8 @@ def test_shopper_types_are_a_good_and_repeatable_k_means_solution(tables, folder
     assert list(found.index) == list(shares.index)
     assert list(means.index) == [1, 2, 3, 4, 5]
     np.testing.assert_allclose(found.distance, distances[np.arange(len(found)), found.cluster_no - 1], atol=1e-12)
-    np.testing.assert_allclose(types.means.toPandas().pivot(index="cluster_no", columns="product_group"), means, atol=1e-12)
+    stored = types.means.toPandas().pivot(index="cluster_no", columns="product_group")
+    np.testing.assert_allclose(stored, means, atol=1e-12)
     assert (distances.argmin(axis=1) + 1 == found.cluster_no).mean() > 0.98
     random = np.random.default_rng(1)
     assert found.distance.sum() < 1.15 * min(lloyd_cost(shares.to_numpy(), random) for _ in range(20))
@@ -94,6 +96,14 @@ def test_fewer_profiles_than_clusters_each_get_their_own(spark, tmp_path):
     assert one[2] == two[2] == three[2] == 0
 
 
+def test_shopper_types_split_the_kpis_without_loss(spark, awkward_folder):
+    by_type = models.kpi_by_shopper_type(spark, awkward_folder).toPandas()
+    assert set(by_type.position_number_hh.dropna()) <= {1, 2, 3, 4, 5}
+    keys, measures = ["id_axis", "position_number", "autolabel"], ["value", "trips_raw", "buyers_rp"]
+    uncut = run_sql(KPI_BY_POSITION, awkward_folder).to_pandas()
+    np.testing.assert_allclose(*(rows.groupby(keys, dropna=False)[measures].sum() for rows in (by_type, uncut)))
+
+
 def area_under_roc(score, outcome):
     positives, negatives = outcome.sum(), (~outcome).sum()
     return (score.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -101,7 +111,8 @@ def area_under_roc(score, outcome):
 
 def test_repeat_propensity_beats_simple_rules_without_seeing_the_future(spark, tables, folder):
     known = f"""WITH {BOUGHT}
-        SELECT id_axis, position_number, hhkey, count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS n_trips,
+        SELECT id_axis, position_number, hhkey,
+               count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS n_trips,
                bool_or(movedate BETWEEN DATE '2024-01-01' AND DATE '2024-06-30') AS bought_again
         FROM bought GROUP BY ALL HAVING n_trips > 0"""
     result = models.repeat_purchase_propensity(spark, folder)
@@ -149,8 +160,7 @@ def test_income_is_predicted_from_other_households_only(spark, tables, folder):
 
 
 def test_with_nothing_to_learn_from_income_is_the_middle_band(spark):
-    snapshots = [{"hhkey": hhkey, "dt_record": date(2023, 1, 1), "net_income": band} for hhkey, band in ((1, "band 9"),)]
-    tables = warehouse(spark, households=snapshots)
+    tables = warehouse(spark, households=[{"hhkey": 1, "dt_record": date(2023, 1, 1), "net_income": "band 9"}])
     assert rows_of(impute_income(tables["households"], tables["movements"], tables["articles"])) == [(1, 9, 5)]
 
 
@@ -170,13 +180,15 @@ def test_elasticity_is_recovered_unless_the_price_only_follows_the_trend(spark):
 
 def test_projected_trips_beat_last_years_in_a_held_out_year(tables, folder):
     outcomes = f"""WITH {BOUGHT}
-        SELECT id_axis, position_number, hhkey, count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS before,
+        SELECT id_axis, position_number, hhkey,
+               count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS before,
                count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2024) AS after,
                coalesce(sum(valuetot) FILTER (report_year = 2024), 0) AS spend
         FROM bought
         WHERE hhkey IN (SELECT hhkey FROM weights_continuous WHERE dt_start = '2024-01-01' AND dt_end = '2024-12-31')
         GROUP BY ALL"""
-    projected = project_buyers(tables["movements"], tables["axis_movement"], tables["weights_monthly"], until=date(2023, 12, 31))
+    inputs = tables["movements"], tables["axis_movement"], tables["weights_monthly"]
+    projected = project_buyers(*inputs, until=date(2023, 12, 31))
     both = projected.toPandas().merge(run_sql(outcomes, folder).to_pandas(), on=BUYER)
     assert len(both) > 1000
     assert ((both.expected_trips - both.after) ** 2).mean() < ((both.before - both.after) ** 2).mean()
@@ -188,10 +200,11 @@ def test_silence_means_leaving_only_while_the_household_reports(spark):
     months = month_range(date(2022, 1, 1), date(2023, 12, 1))
     bought = {"loyal": months, "lapsed": months[:12], "left the panel": months[:12]}
     reported = {**bought, "lapsed": months}
+    items = [{"hhkey": hhkey, "movedate": month} for hhkey, own in enumerate(bought.values()) for month in own]
     tables = warehouse(
         spark,
         weights_monthly=[weight(hhkey, month) for hhkey, own in enumerate(reported.values()) for month in own],
-        **purchases(*({"hhkey": hhkey, "movedate": month} for hhkey, own in enumerate(bought.values()) for month in own)),
+        **purchases(*items),
     )
     projected = project_buyers(tables["movements"], tables["axis_movement"], tables["weights_monthly"])
     loyal, lapsed, left_the_panel = projected.orderBy("hhkey").collect()

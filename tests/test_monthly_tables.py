@@ -39,8 +39,9 @@ def test_a_delivery_restates_only_months_with_new_lines_and_only_once(tables, tm
 
 def test_single_household_months_can_be_replaced_or_emptied(tables, tmp_path):
     HouseholdMonths(tables, str(tmp_path), panel=1).refresh()
-    corrected = HouseholdMonths(tables.replacing(movements=tables["movements"].where("id_rec = 3")), str(tmp_path), panel=1)
+    fewer = tables.replacing(movements=tables["movements"].where("id_rec = 3"))
+    corrected = HouseholdMonths(fewer, str(tmp_path), panel=1)
     corrected.refresh([FEBRUARY])
-    assert rows_of(corrected.table.read(), "month_start", "value") == [(JANUARY, 10), (FEBRUARY, 5)]
+    assert rows_of(corrected.read(), "month_start", "value") == [(JANUARY, 10), (FEBRUARY, 5)]
     corrected.refresh([JANUARY])
-    assert rows_of(corrected.table.read(), "month_start", "value") == [(FEBRUARY, 5)]
+    assert rows_of(corrected.read(), "month_start", "value") == [(FEBRUARY, 5)]

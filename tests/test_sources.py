@@ -18,7 +18,8 @@ def test_a_table_without_a_needed_column_is_rejected(spark, tmp_path):
 
 def test_catalog_tables_get_their_declared_types(spark):
     spark.sql("SELECT 'x' AS note, 2.5 AS projectc, 1 AS id_panel").createOrReplaceGlobalTempView("panels")
-    assert Warehouse.from_catalog(spark, "global_temp")["panels"].dtypes == [("id_panel", "bigint"), ("projectc", "double")]
+    panels = Warehouse.from_catalog(spark, "global_temp")["panels"]
+    assert panels.dtypes == [("id_panel", "bigint"), ("projectc", "double")]
 
 
 def test_households_keep_answers_beyond_the_standard_ones(spark, tmp_path):
@@ -68,9 +69,18 @@ def test_a_delivery_is_applied_once(open_table, rows):
     for delivery, values in (("monday", "('a', 1)"), ("tuesday", "('a', 2)"), ("monday", "('a', 1)")):
         open_table().append(rows(values), delivery)
     assert rows_of(open_table().read()) == [("a", 1), ("a", 2)]
+    assert rows_of(open_table().rows_of("monday")) == [("a", 1)]
     assert rows_of(open_table().rows_of("tuesday")) == [("a", 2)]
 
 
+def test_many_small_appends_are_compacted(open_table, rows, monkeypatch):
+    monkeypatch.setattr("basketwave.sources.stored_table._CROWDED", 3)
+    for amount in [*range(4), 0, 2]:
+        open_table().append(rows(f"('a', {amount})"), f"day/{amount}")
+    assert rows_of(open_table().read(), "amount") == [(0,), (1,), (2,), (3,)]
+    assert len(open_table().read().inputFiles()) == 2
+
+
 def test_an_update_that_is_cut_short_is_invisible(open_table, rows, monkeypatch):
     def stop(*_):
         raise OSError("stopped")

@@ -58,7 +58,8 @@ def stop_and_resume(monkeypatch):
 
     def move_and_stop(source, target):
         move_to(source, target)
-        raise OSError("stopped")
+        if "/index/" in target.path:
+            raise OSError("stopped")
 
     def run(new_job, stream):
         with monkeypatch.context() as patch:
@@ -126,7 +127,8 @@ def test_only_the_latest_snapshots_make_a_member(spark, folder, replay):
 
     first = snapshots((1, JANUARY, "village"), (2, MAY, "capital"), (3, JANUARY, "village"), (4, MAY, "village"))
     second = snapshots((1, MAY, "capital"), (2, JANUARY, "village"), (3, MAY, "village"), (4, MAY, "capital"))
-    _, members = replay(lambda: FilterMembers(table(spark, "filter_requests", [rule]), folder), "households", first, second)
+    requests = table(spark, "filter_requests", [rule])
+    _, members = replay(lambda: FilterMembers(requests, folder), "households", first, second)
     assert rows_of(members) == [(7, 3, MAY), (7, 4, MAY)]
 
 
