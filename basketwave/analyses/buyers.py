@@ -74,16 +74,16 @@ def trip_frequencies(bought: DataFrame, sample: DataFrame) -> DataFrame:
 def penetration_build_up(bought: DataFrame, sample: DataFrame) -> DataFrame:
     """A position's first-time buyers in each month of the year, and its penetration so far."""
     households = yearly(bought).groupBy(*BUYER).agg(F.month(F.min("movedate")).alias("first_month"))
-    months = weighted(households, sample).groupBy(*POSITION_YEAR, "first_month").agg(*sums("weight"))
-    return (
-        with_population(months, sample)
-        .withColumn("month_no", F.expr("explode(sequence(1, 12))"))
-        .groupBy(*POSITION_YEAR, "month_no", "population")
+    cohorts = weighted(households, sample).groupBy(*POSITION_YEAR, "first_month").agg(*sums("weight"))
+    months = (
+        cohorts.withColumn("month_no", F.expr("explode(sequence(1, 12))"))
+        .groupBy(*POSITION_YEAR, "month_no")
         .agg(F.expr("sum(if(first_month = month_no, weight, 0)) AS new_buyers"))
         .withColumn("buyers", F.sum("new_buyers").over(Window.partitionBy(*POSITION_YEAR).orderBy("month_no")))
-        .withColumn("penetration", percent(F.least("buyers", "population"), "population"))
-        .drop("population")
     )
+    # Summed in another order, all households can come to a hair more than the population.
+    penetration = percent(F.least("buyers", "population"), "population")
+    return with_population(months, sample).withColumn("penetration", penetration).drop("population")
 
 
 def _year_on_year(bought: DataFrame, sample: DataFrame) -> DataFrame:

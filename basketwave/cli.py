@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwave.operators.articles import NO_FACTOR, UnitFactors
-from basketwave.operators.periods import Calendar, latest_month, month_range
+from basketwave.operators.periods import PERIOD, Calendar, latest_month, month_range
 from basketwave.plans.data_audit import audit_tables
 from basketwave.plans.filter_store import FilterStore
 from basketwave.plans.market_exports import digest_exports, write_filter_exports
@@ -64,8 +64,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         household_filter=members,
         units=UnitFactors(volume=options.unit_factor),
         repeat_rate=options.repeat_rate,
+        periods_per_job=options.periods_per_job,
     )
-    log.info("wrote %d reports and kept %d", len(batch.written), len(batch.skipped))
+    _show(batch.summary().orderBy(*PERIOD))
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,7 +101,7 @@ def _pivot(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stack_lists(spark: SparkSession, options: argparse.Namespace) -> None:
-    save(stack_household_lists(spark, options.folder), options.output)
+    stack_household_lists(spark, options.folder, options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -134,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--filter", nargs=3, metavar=("STORE", "CLIENT", "LABEL"), help="a published household filter")
     report.add_argument("--unit-factor", choices=UNIT_FACTORS, default=NO_FACTOR)
     report.add_argument("--repeat-rate", action="store_true")
+    report.add_argument("--periods-per-job", type=int, help="write this many periods at a time (default: all)")
 
     export = add_job("export", _export, periods, "write a market's retailer report per filter and period as CSV")
     export.add_argument("--packing-codes", type=int, nargs="+", required=True)

@@ -35,13 +35,25 @@ def with_counted_versions(
 
 
 def with_product_group(purchases: DataFrame, articles: DataFrame) -> DataFrame:
-    """Give each purchase one ``product_group``, the greatest if its versions disagree; those without drop out."""
+    """Give each purchase one ``product_group``, the greatest if its versions disagree; those without drop out.
+
+    Overlaps are settled in the catalogue, by cutting each article's history wherever a version
+    begins or ends. A purchase then matches at most one piece, and needs no aggregation afterwards.
+    """
     require_columns(articles, ["product_group"], "the article catalogue")
-    version = F.struct("product_group", *VERSION[1:])
-    histories = articles.dropna(subset="product_group").groupBy("article").agg(F.collect_set(version).alias("versions"))
-    greatest = "array_max(filter(versions, v -> movedate >= v.reporting_from AND movedate <= v.to_date)).product_group"
-    grouped = purchases.join(histories, "article").withColumn("product_group", F.expr(greatest))
-    return grouped.drop("versions").dropna(subset="product_group")
+    histories = (
+        articles.where("reporting_from <= to_date")
+        .groupBy("article")
+        .agg(F.expr("collect_set(struct(product_group, reporting_from AS since, to_date + 1 AS until)) AS versions"))
+        .withColumn("cuts", F.expr("array_sort(array_union(versions.since, versions.until))"))
+    )
+    pieces = histories.selectExpr("*", "posexplode(cuts) AS (place, cut)").selectExpr(
+        "article",
+        "cut AS reporting_from",
+        "get(cuts, place + 1) - 1 AS to_date",
+        "array_max(filter(versions, v -> v.since <= cut AND cut < v.until).product_group) AS product_group",
+    )
+    return with_versions(purchases, pieces.dropna(subset="product_group"))
 
 
 def article_universe(

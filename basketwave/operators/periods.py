@@ -27,6 +27,11 @@ def month_range(first: date, last: date, step: int = 1) -> list[date]:
     return [_month(number) for number in range(_number(first), _number(last) + 1, step)]
 
 
+def _with_periods(rows: DataFrame, *bounds: str) -> DataFrame:
+    periods = ", ".join(f"({period})" for period in bounds)
+    return rows.selectExpr("*", f"inline(array({periods})) AS (month_end, duration, period_start, period_last_day)")
+
+
 @dataclass(frozen=True, order=True)
 class Period:
     """``duration`` whole months; ``month_end`` is the first day of the last of them."""
@@ -112,10 +117,8 @@ class Calendar:
         """Repeat each row for every listed period, adding the period's columns as :meth:`attach` does."""
         if not self.listed:
             raise ValueError("only a calendar of listed periods can be repeated over")
-        periods = ", ".join(
-            f"(DATE'{p.month_end}', {p.duration}, DATE'{p.start}', DATE'{p.last_day}')" for p in self.listed
-        )
-        return rows.selectExpr("*", f"inline(array({periods})) AS (month_end, duration, period_start, period_last_day)")
+        bounds = (f"DATE'{p.month_end}', {p.duration}, DATE'{p.start}', DATE'{p.last_day}'" for p in self.listed)
+        return _with_periods(rows, *bounds)
 
     def attach(self, rows: DataFrame, day: str) -> DataFrame:
         """Repeat each row for every period that holds its date, without a join.
@@ -126,13 +129,8 @@ class Calendar:
             return self.repeat(rows).where(f"{day} >= period_start AND {day} <= period_last_day")
         (months,) = self.durations
         month_end = f"add_months(trunc({day}, 'month'), pmod(-month({day}), {months}))"
-        return rows.selectExpr(
-            "*",
-            f"{month_end} AS month_end",
-            f"{months} AS duration",
-            f"add_months({month_end}, {1 - months}) AS period_start",
-            f"last_day({month_end}) AS period_last_day",
-        ).where("month_end IS NOT NULL")
+        bounds = f"{month_end}, {months}, add_months({month_end}, {1 - months}), last_day({month_end})"
+        return _with_periods(rows, bounds).where("month_end IS NOT NULL")
 
     def match(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
         """Keep rows whose two dates are exactly a period's bounds, adding that period's columns."""

@@ -52,8 +52,8 @@ def cut_offs(
     higher_values = Window.partitionBy(*keys, "band").orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     values = (
         banded.join(decisive, [*keys, "band"])
-        .groupBy(*keys, "band", "above", "total", value)
-        .agg(F.sum("mass").alias("mass"))
+        .groupBy(*keys, "band", value)
+        .agg(F.sum("mass").alias("mass"), F.max("above").alias("above"), F.max("total").alias("total"))
         .withColumn("share", ratio(F.col("above") + F.zeroifnull(F.sum("mass").over(higher_values)), "total"))
     )
     lowest = (F.min(F.when(test(F.col("share")), F.col(value))).alias(name) for name, test in tests.items())

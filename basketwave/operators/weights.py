@@ -24,7 +24,9 @@ def with_projection(rows: DataFrame, panels: DataFrame) -> DataFrame:
 
 
 def _starting_in(weights: DataFrame, calendar: Calendar) -> DataFrame:
-    return calendar.attach(calendar.clip(weights, "dt_start"), "dt_start")
+    # A join on the household would add this null test to one use of the result only, and so
+    # keep Spark from sharing the work with its other uses.
+    return calendar.attach(calendar.clip(weights.where("hhkey IS NOT NULL"), "dt_start"), "dt_start")
 
 
 def snapshot_dates(weights: DataFrame, calendar: Calendar) -> DataFrame:
@@ -38,7 +40,7 @@ def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> D
     ``weight_wave`` averages these weights over all months of the period, so a household that
     reported for half of it counts half; ``projected`` is the same in thousands of real households.
     ``rwbasis`` is the stratum of the latest of them, the greatest on a tie. ``snapshot_date`` is as
-    in :func:`snapshot_dates`.
+    in :func:`snapshot_dates`. The result is partitioned by ``hhkey``, ready for a join on it.
     """
     # Grouping by stratum first leaves only numbers to aggregate on the many rows, which Spark hashes;
     # the maximum of a text needs a sort, and gets only about one row per household.
@@ -46,12 +48,13 @@ def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> D
         _starting_in(weights, calendar)
         .groupBy(*HOUSEHOLD_PERIOD, "rwbasis")
         .agg(
-            F.expr("sum(continuo) FILTER (WHERE dt_end <= period_last_day) AS continuo"),
-            F.expr("max(dt_start) FILTER (WHERE dt_end <= period_last_day) AS last_inside"),
+            F.expr("sum(if(dt_end <= period_last_day, continuo, NULL)) AS continuo"),
+            F.expr("max(if(dt_end <= period_last_day, dt_start, NULL)) AS last_inside"),
             F.max("dt_start").alias("snapshot_date"),
         )
     )
-    households = strata.groupBy(*HOUSEHOLD_PERIOD).agg(
+    by_household = strata.repartition("hhkey")
+    households = by_household.groupBy(*HOUSEHOLD_PERIOD).agg(
         F.expr("sum(continuo) / duration AS weight_wave"),
         F.expr("max(struct(last_inside, rwbasis)) AS latest"),
         F.max("snapshot_date").alias("snapshot_date"),
@@ -113,8 +116,10 @@ def weight_cover(weights: DataFrame, panels: DataFrame) -> DataFrame:
             "dt_end": F.least("dt_end", F.last_day("month_start")),
         }
     )
+    # Not by month: the join with trips then reads a plain shuffle, which adaptive execution can split.
     stretches = (
-        spans.withColumn("alone", F.count("*").over(Window.partitionBy(*HOUSEHOLD_MONTH)) == 1)
+        spans.repartition("hhkey")
+        .withColumn("alone", F.count("*").over(Window.partitionBy(*HOUSEHOLD_MONTH)) == 1)
         .withColumn("first_day", F.expr("explode(if(alone, array(dt_start), sequence(dt_start, dt_end)))"))
         .withColumn("last_day", F.expr("if(alone, dt_end, first_day)"))
     )

@@ -79,6 +79,13 @@ def read_exports(
     return stack.select(export_filter(FILE).alias("hh_filter"), "*", *blanks).drop(FILE)
 
 
+def stack_exports(
+    spark: SparkSession, folder: str, output: str, *, expected: Iterable[str] = (), multiline: bool = False
+) -> DataFrame:
+    """Store what :func:`read_exports` reads as the table ``output``, and return that table."""
+    return save(read_exports(spark, folder, expected=expected, multiline=multiline), output)
+
+
 @dataclass(frozen=True)
 class ExportDigest:
     """A folder of exports stacked (``data``), pivoted by period, and checked for missing periods."""
@@ -90,6 +97,6 @@ class ExportDigest:
 
 def digest_exports(spark: SparkSession, folder: str, output: str) -> ExportDigest:
     """Stack the exports into the table ``<output>/data`` and pivot them into ``<output>/pivot``."""
-    exports = read_exports(spark, folder, expected=("month_end", "position_number", "position_name"), multiline=True)
-    data = save(exports, f"{output}/data")
+    expected = ("month_end", "position_number", "position_name")
+    data = stack_exports(spark, folder, f"{output}/data", expected=expected, multiline=True)
     return ExportDigest(data, save(pivot_by_period(data), f"{output}/pivot"), coverage(data))

@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even if the step after it must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A KPI plan generates more classes than the default cache holds, and streams run it batch after batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.functions.text import quoted
-from basketwave.sources.folders import Location, no_rows
+from basketwave.sources.folders import Location, no_rows, save
 
 FILE = "source_file"
 
@@ -86,14 +86,14 @@ def stack_by_header(
     return reduce(lambda stack, part: stack.unionByName(part, allowMissingColumns=True), parts, start)
 
 
-def stack_household_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """One row (``hh``, ``file``) per line of the folder's one-column lists, whatever their headers say."""
+def stack_household_lists(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Store the folder's one-column lists, whatever their headers say, as the table ``output`` (``hh``, ``file``)."""
     layouts = file_headers(spark, folder)
     wide = sorted(unquote(name) for header, names in layouts.items() if len(header) > 1 for name in names)
     if wide:
         raise ValueError(f"a household list has one column, but these have more: {', '.join(wide)}")
     parts = (_read(spark, folder, names, {header: "bigint"}) for (header,), names in layouts.items())
-    return reduce(DataFrame.union, parts, no_rows(spark, "hh bigint, file string"))
+    return save(reduce(DataFrame.union, parts, no_rows(spark, "hh bigint, file string")), output)
 
 
 def write_named_files(rows: DataFrame, folder: str) -> list[str]:

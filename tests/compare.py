@@ -25,6 +25,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if the result has been computed."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _ordered(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns, then by the others cut to single precision, which hides summing noise."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]

@@ -88,7 +88,8 @@ def test_named_files_make_a_round_trip_and_are_never_replaced(spark, tmp_path):
 
 def test_household_lists_are_stacked_whatever_their_header(spark, tmp_path):
     files = {"a.csv": "hhkey\n1\n1\n", "b.csv": "Household No\n1\n2\n", "c.csv": "7\n", "d.txt": "0\n3"}
-    assert rows_of(stack_household_lists(spark, folder_of(tmp_path, files)), "hh", "file") == [
+    stack_household_lists(spark, folder_of(tmp_path, files), str(tmp_path / "out"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "hh", "file") == [
         (1, "a.csv"),
         (1, "a.csv"),
         (1, "b.csv"),
@@ -100,6 +101,6 @@ def test_household_lists_are_stacked_whatever_their_header(spark, tmp_path):
 def test_a_household_list_with_two_columns_is_rejected(spark, tmp_path):
     files = {"a.csv": "hhkey\n1\n", "wide one.csv": "hhkey,age\n"}
     with pytest.raises(ValueError, match="wide one.csv"):
-        stack_household_lists(spark, folder_of(tmp_path / "header", files))
+        stack_household_lists(spark, folder_of(tmp_path / "header", files), str(tmp_path / "out"))
     with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
-        stack_household_lists(spark, folder_of(tmp_path / "line", {"a.csv": "hhkey\n1,44\n"})).collect()
+        stack_household_lists(spark, folder_of(tmp_path / "line", {"a.csv": "hhkey\n1,44\n"}), str(tmp_path / "out"))

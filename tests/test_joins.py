@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from basketwave.operators.joins import counted, join_counted, join_in_place, uncounted
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 
 
 def test_a_counted_join_equals_the_row_by_row_join(spark):
@@ -21,10 +21,9 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     assert max(sizes) < 30_000
 
 
-def test_a_join_in_place_matches_all_keys_but_shuffles_by_one(spark, capsys):
+def test_a_join_in_place_matches_all_keys_but_shuffles_by_one(spark):
     left = spark.range(40).selectExpr("id % 5 AS key", "id % 3 AS period", "id").repartition("key")
     right = spark.range(10).selectExpr("id % 4 AS key", "nullif(id % 3, 2) AS period", "id AS other")
     joined = join_in_place(left, right, "key", also_equal=["period"])
-    joined.explain()
-    assert capsys.readouterr().out.count("Exchange") == 2
+    assert plan_of(joined).count("Exchange") == 2
     assert_same_rows(joined, left.join(right, ["key", "period"]))

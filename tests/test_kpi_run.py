@@ -4,12 +4,13 @@ import logging
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketwave import Calendar, Period, UnitFactors, Warehouse, market_kpis, position_kpis, with_ratios
 from basketwave.operators.articles import article_universe
 from basketwave.operators.weights import weight_waves
 from basketwave.sources.schemas import MissingColumnsError
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.tables import purchases, rows_of, table, warehouse, weight
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 1) for month in (1, 2, 3))
@@ -69,6 +70,22 @@ def test_copies_multiply_without_being_joined_row_by_row(spark):
     assert (row.value, row.trips_raw, row.trips_fullmass) == pytest.approx((1e21, 1, 1))
 
 
+def test_the_trips_of_one_huge_household_are_split_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tables = warehouse(session, weights_monthly=[weight(1, JANUARY)], **purchases(item(1, 5)))
+    many = {
+        name: tables[name].withColumn("id_rec", F.expr("explode(sequence(1, 50000))"))
+        for name in ("movements", "movement_panel", "axis_movement")
+    }
+    many["movements"] = many["movements"].withColumn("id_shop", F.col("id_rec"))
+    result = position_kpis(tables.replacing(**many), MONTH, panel=1).table
+    assert [(row.value, row.trips_raw, row.buyers_raw) for row in result.collect()] == [(500_000, 50_000, 1)]
+    assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 def test_household_groups_share_the_panels_corrected_buyers(spark):
     positions = [
         {"id_axis": 41, "position_number": 2, "autolabel": "", "hhkey": 1, "dt_record": JANUARY},

@@ -18,7 +18,7 @@ from basketwave.queries import (
     universe,
     universe_sql,
 )
-from tests.compare import assert_same_rows, data_folder, run_sql
+from tests.compare import assert_same_rows, data_folder, plan_of, run_sql
 
 REPORTS = {
     name: (report, getattr(statements, name.upper()))
@@ -45,7 +45,7 @@ def test_report_matches_its_sql_on_dirty_data(spark, awkward_folder, name):
     result, expected = report(spark, awkward_folder), run_sql(sql, awkward_folder)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [step for step in UNSCALABLE if step in plan]
 
 
