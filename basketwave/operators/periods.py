@@ -138,11 +138,6 @@ class Calendar:
         return inside.where(f"{first_day} = period_start AND {last_day} = period_last_day")
 
 
-def months_of(movements: DataFrame) -> list[date]:
-    """The first days of the months in which the purchases fall."""
-    return sorted(month for (month,) in movements.select(month_of("movedate")).distinct().collect())
-
-
 def latest_month(movements: DataFrame) -> date | None:
     """The first day of the last month with a purchase: the ``month_end`` of the newest possible report."""
     return movements.agg(month_of(F.max("movedate"))).first()[0]

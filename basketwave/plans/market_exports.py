@@ -17,6 +17,9 @@ from basketwave.sources.csv_folder import FILE, stack_by_header, write_named_fil
 from basketwave.sources.folders import materialize, save
 from basketwave.sources.warehouse import Warehouse
 
+# Duration, last month and household filter.
+_EXPORT_NAME = "kpi_%d_%s__%s.csv"
+
 EXPORT_TYPES = {
     "month_end": "date",
     "duration": "int",
@@ -50,13 +53,14 @@ def write_filter_exports(
     reports = retailer_report(tables, calendar, household_filter=members, **report)
     name = F.lit(list(filters))[F.col("id_flt").cast("int")]
     reports = reports.select(
-        F.concat(F.lit("kpi_"), "duration", F.lit("_"), "month_end", F.lit("__"), name, F.lit(".csv")).alias(FILE),
+        F.format_string(_EXPORT_NAME, "duration", F.col("month_end").cast("string"), name).alias(FILE),
         name.alias("hh_filter"),
         "month_end",
         *reports.drop("id_flt", "month_end", "duration").columns,
     )
     reports = materialize(reports, "exports")
-    write_named_files(reports.drop("hh_filter"), folder)
+    expected = (_EXPORT_NAME % (p.duration, p.month_end, hh_filter) for p in calendar.listed for hh_filter in filters)
+    write_named_files(reports.drop("hh_filter"), folder, expected)
     return reports.drop(FILE)
 
 

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwave.operators.arrivals import Arrivals
 from basketwave.operators.axes import AXIS_KEYS, POSITION
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.lines import projected_lines
-from basketwave.operators.periods import Calendar, months_of
+from basketwave.operators.periods import Calendar
 from basketwave.operators.rollup import household_months, weighted_trips
 from basketwave.operators.weights import HOUSEHOLD_MONTH, weight_cover
 from basketwave.plans.kpi_run import KpiRun, kpis_from_months, position_trips
@@ -88,9 +89,13 @@ class MonthlyTotals:
 
         Only months that gain a line are written. A ``delivery`` that has been merged is ignored.
         """
-        months = [] if self.table.has(delivery) else months_of(movements)
-        if not months:
+        if self.table.has(delivery):
             return
+        arrivals = Arrivals.of(movements)
+        if not arrivals.size:
+            return
+        weights = arrivals.calendar.overlapping(self._tables["weights_monthly"], "dt_start", "dt_end")
+        tables = arrivals.within(self._tables).replacing(weights_monthly=weights)
         measures = {
             "n_lines": "bigint(n_lines)",
             "value": "valuetot * factor",
@@ -98,7 +103,7 @@ class MonthlyTotals:
             "volume_pack": "number * factor",
         }
         added = (
-            projected_lines(self._tables_for(movements, months), self._panel)
+            projected_lines(tables, self._panel)
             .groupBy(*self._KEYS)
             .agg(*(F.expr(f"sum({amount}) AS added_{name}") for name, amount in measures.items()))
         )
@@ -110,22 +115,13 @@ class MonthlyTotals:
             "value_before": F.when(changed, F.col("value")).otherwise(F.col("value_before")),
         }
         changed_months = (
-            self.table.read(months)
+            self.table.read(arrivals.months)
             .join(added, list(self._KEYS), "full")
             .withColumn("month_changed", F.bool_or(changed).over(Window.partitionBy("month_start")))
             .where("month_changed")
         )
         self.table.replace(changed_months.withColumns(merged), delivery=delivery)
 
-    def _tables_for(self, movements: DataFrame, months: list[date]) -> Warehouse:
-        calendar = Calendar.rolling(months, [1])
-        return self._tables.replacing(
-            movements=movements,
-            movement_panel=calendar.clip(self._tables["movement_panel"], "movedate"),
-            axis_movement=calendar.clip(self._tables["axis_movement"], "movedate"),
-            weights_monthly=calendar.overlapping(self._tables["weights_monthly"], "dt_start", "dt_end"),
-        )
-
     def read(self) -> DataFrame:
         """The current totals; a sum is null if no line had the amount."""
         return self.table.read().drop("changed_by", "lines_before", "value_before")

@@ -4,7 +4,8 @@ Sub-folders are left alone, as are names that start with '_' or '.', which Spark
 """
 
 import csv
-from collections.abc import Collection, Mapping
+import io
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from urllib.parse import unquote
 
@@ -96,22 +97,33 @@ def stack_household_lists(spark: SparkSession, folder: str, output: str) -> Data
     return save(reduce(DataFrame.union, parts, no_rows(spark, "hh bigint, file string")), output)
 
 
-def write_named_files(rows: DataFrame, folder: str) -> list[str]:
+def write_named_files(rows: DataFrame, folder: str, expected: Iterable[str] = ()) -> list[str]:
     """Write each row to the CSV file that its ``source_file`` names, and return the new files' names.
 
-    A file appears whole or not at all, and one that exists already is kept. Each is written by one
-    task, so this is for reports and lists that people open, not for bulk data.
+    An ``expected`` file without rows gets just the header. A file appears whole or not at all, and
+    one that exists already is kept. Each is written by one task, so this is for reports and lists
+    that people open, not for bulk data.
     """
     spark = rows.sparkSession
     target = Location.at(spark, folder)
-    written = []
     with target.staging() as staging:
         by_file = rows.repartition(spark.sparkContext.defaultParallelism, FILE)
         by_file.write.partitionBy(FILE).options(**_DIALECT, maxRecordsPerFile=0).csv(staging.path)
+        staged = {}
         for name, partition in staging.partitions(FILE).items():
-            staged, final = staging / partition, target / name
-            if not final.exists():
-                (part,) = staged.names()
-                (staged / part).move_to(final)
-                written.append(name)
-    return written
+            (part,) = (staging / partition).names()
+            staged[name] = staging / partition / part
+        for name in set(expected) - set(staged):
+            staged[name] = staging / name
+            staged[name].write_text(_header_line(rows.drop(FILE).columns))
+
+        new = sorted(set(staged) - set(target.names()))
+        for name in new:
+            staged[name].move_to(target / name)
+    return new
+
+
+def _header_line(columns: list[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(columns)
+    return line.getvalue()

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.functions.arithmetic import sums
+from basketwave.operators.arrivals import Arrivals
 from basketwave.operators.axes import POSITION, position_purchases
 from basketwave.operators.joins import counted, join_counted, shuffled, uncounted
-from basketwave.operators.periods import Calendar, months_of
 from basketwave.operators.purchases import PURCHASE, TRIP
 from basketwave.streaming.job import StreamJob
 
@@ -31,8 +31,9 @@ class Trips(StreamJob):
         self._trips = self._table("trips", f"{trip}, n_items bigint, {amounts}", _MONTH)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
+        arrivals = Arrivals.of(batch)
         items = batch.withColumnsRenamed({"valuetot": "raw_value", "number": "packs", "loaded_at": "last_loaded_at"})
-        self._items.append(_unseen(items, self._items.read(months_of(batch)), PURCHASE), delivery)
+        self._items.append(_unseen(items, arrivals.narrow(self._items.read(arrivals.months)), PURCHASE), delivery)
 
         new_items = self._items.rows_of(delivery).drop("id_rec").withColumn("n_items", F.lit(1))
         trips = (
@@ -60,14 +61,12 @@ class RepeatBuyers(StreamJob):
         )
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        months = months_of(batch)
-        if not months:
-            return
+        arrivals = Arrivals.of(batch)
         trip = [*TRIP, *POSITION]
-        axis = Calendar.rolling(months, [1]).clip(self._axis, "movedate")
-        trips = position_purchases(batch, axis).select(*trip)
-        self._trips.append(_unseen(trips, self._trips.read(months), trip), delivery)
-        self._buyers.replace(_with_trips(self._buyers.read(), self._trips.rows_of(delivery)), delivery=delivery)
+        trips = position_purchases(batch, arrivals.narrow(self._axis)).select(*trip)
+        self._trips.append(_unseen(trips, self._trips.read(arrivals.months), trip), delivery)
+        if self._trips.partitions_of(delivery):
+            self._buyers.replace(_with_trips(self._buyers.read(), self._trips.rows_of(delivery)), delivery=delivery)
 
     def result(self) -> DataFrame:
         return self._buyers.read()

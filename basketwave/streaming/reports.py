@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from basketwave.functions.arithmetic import sums
+from basketwave.operators.arrivals import Arrivals
 from basketwave.operators.axes import AXIS_KEYS
 from basketwave.operators.kpi import MEASURES
-from basketwave.operators.periods import Calendar, months_of
+from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import TRIP
 from basketwave.operators.rollup import TRIP_SUMS
 from basketwave.plans.kpi_run import kpis_from_trips, position_trips
@@ -50,12 +51,12 @@ class QuarterlyKpis(StreamJob):
         self.reports = self._table("reports", f"month_end date, {position}, {_doubles(MEASURES)}", "month_end")
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        month_ends = {date(month.year, (month.month + 2) // 3 * 3, 1) for month in months_of(batch)}
+        arrivals = Arrivals.of(batch)
+        month_ends = {date(month.year, (month.month + 2) // 3 * 3, 1) for month in arrivals.months}
         if not month_ends:
             return
         quarters = Calendar.rolling(month_ends, [3])
-        arrived = self._tables.replacing(movements=batch)
-        self._trip_parts.append(position_trips(arrived, quarters, panel=self._panel), delivery)
+        self._trip_parts.append(position_trips(arrivals.within(self._tables), quarters, panel=self._panel), delivery)
 
         trips = self._trip_parts.read(month_ends).groupBy(*TRIP, *AXIS_KEYS).agg(*sums(*TRIP_SUMS))
         run = kpis_from_trips(self._tables, trips, AXIS_KEYS, quarters, panel=self._panel)

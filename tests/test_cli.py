@@ -22,10 +22,10 @@ def test_a_published_filter_feeds_the_report_for_the_latest_month(spark, run, tm
 def test_exports_feed_the_pivot(spark, run, tmp_path):
     run(
         "export {tables} --output {out}/exports --first 2023-03 --last 2023-06 --packing-codes 1 2 "
-        """--product-groups dairy --filter all true --filter rural "community_size = 'village'" """
+        """--product-groups dairy --filter nobody false --filter rural "community_size = 'village'" """
     )
     assert sorted(path.name for path in (tmp_path / "exports").glob("*.csv")) == [
-        f"kpi_12_2023-{month}-01__{name}.csv" for month in ("03", "06") for name in ("all", "rural")
+        f"kpi_12_2023-{month}-01__{name}.csv" for month in ("03", "06") for name in ("nobody", "rural")
     ]
     run("pivot {out}/exports --output {out}/digest")
     assert "penetration_2023_06" in spark.read.parquet(str(tmp_path / "digest" / "pivot")).columns

@@ -164,3 +164,14 @@ def test_period_and_panel_reach_the_scans_and_unused_columns_do_not(spark, awkwa
         assert "GreaterThanOrEqual(movedate,2023-01-01)" in scan
         assert not [column for column in ("recordau", "loaded_at", "article") if column in scan]
     assert all("EqualTo(id_panel,1)" in scan for scan in scans if "id_panel" in scan)
+
+
+def test_purchase_tables_that_are_bucketed_alike_are_joined_without_a_shuffle(spark, awkward_folder):
+    tables = Warehouse.from_folder(spark, awkward_folder)
+    names = ("movements", "movement_panel", "axis_movement")
+    for name in names:
+        tables[name].write.bucketBy(8, "id_rec", "movedate").saveAsTable(f"bucketed_{name}")
+    bucketed = tables.replacing(**{name: spark.table(f"bucketed_{name}") for name in names})
+    result = position_kpis(bucketed, QUARTER, panel=1).table
+    assert not [step for step in plan_of(result).splitlines() if "Exchange" in step and "id_rec" in step]
+    assert_same_rows(result, position_kpis(tables, QUARTER, panel=1).table)

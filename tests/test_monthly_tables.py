@@ -21,7 +21,9 @@ def tables(spark):
     return warehouse(spark, weights_monthly=[weight(1, JANUARY), weight(1, FEBRUARY)], **items)
 
 
-def test_a_delivery_restates_only_months_with_new_lines_and_only_once(tables, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["large deliveries", "small deliveries"])
+def test_a_delivery_restates_only_months_with_new_lines_and_only_once(tables, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("basketwave.operators.arrivals.MAX_BROADCAST_KEYS", broadcast_keys)
     totals = MonthlyTotals(tables, str(tmp_path), panel=1)
     totals.merge(tables["movements"].where("id_rec < 3"), "first")
     january_files = totals.table.read([JANUARY]).inputFiles()
