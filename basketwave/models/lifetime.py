@@ -8,7 +8,8 @@ maximisation.
 
 A household's clock runs only in months in which it reported, so leaving the panel is not mistaken
 for leaving a brand. Buyers with the same number of trips, last month and tenure are alike to the
-model, so a position is fitted on the counts of these histories, whose number the calendar bounds.
+model, so a position is fitted on the counts of these histories, whose number does not grow with
+the panel.
 """
 
 from datetime import date
@@ -27,9 +28,13 @@ from basketwave.sources.folders import materialize
 
 _HISTORY = ["repeat_trips", "last_month", "months_observed"]
 
-_RATES = np.geomspace(0.005, 60, 24)
-_LEAVING = np.geomspace(0.001, 0.6, 8)
+_RATES = np.geomspace(0.005, 60, 36)
+_LEAVING = np.geomspace(0.001, 0.6, 6)
 _FITTING_STEPS = 60
+_CHUNK = 4096
+
+# Trips enter the fit in steps of 7 %: exact up to 18, and finer than the grid of rates beyond.
+_TRIP_STEP = 1.07
 
 # A buyer's spend per trip is pulled towards the position's as if it had made this many more average trips.
 _PRIOR_TRIPS = 3
@@ -52,6 +57,7 @@ def buyer_histories(movements: DataFrame, axis: DataFrame, weights: DataFrame) -
     months = trips.groupBy("hhkey", month_of("movedate").alias("month_start"), *POSITION).agg(
         F.count("*").alias("n_trips"), F.count("spend").alias("priced_trips"), *sums("spend")
     )
+    stepped = f"zeroifnull(rint(pow({_TRIP_STEP}, rint(log({_TRIP_STEP}, repeat_trips)))))"
     return (
         months.join(shuffled(_household_clock(movements, weights)), ["hhkey", "month_start"])
         .groupBy("hhkey", *POSITION)
@@ -61,6 +67,7 @@ def buyer_histories(movements: DataFrame, axis: DataFrame, weights: DataFrame) -
             F.expr("max(tick) - min(tick) AS last_month"),
             F.expr("max(ticks) - min(tick) AS months_observed"),
         )
+        .withColumn("repeat_trips", F.expr(stepped))
     )
 
 
@@ -69,30 +76,35 @@ def _posteriors(histories: DataFrame, horizon: int) -> DataFrame:
     rate, leaving = (grid.ravel() for grid in np.meshgrid(_RATES, _LEAVING))
     log_quiet = np.log1p(-leaving) - rate
     months_ahead = (1 - leaving) * -np.expm1(horizon * np.log1p(-leaving)) / leaving
-    columns, steps = list(_HISTORY), _FITTING_STEPS
 
-    def fit(cells: pa.Table) -> pa.Table:
-        trips, last, observed = (cells[name].to_numpy()[:, None] for name in columns)
+    def likelihoods(cells: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """By history and grid point: the relative likelihood, and the chance that the buyer is still there."""
+        trips, last, observed = (cells[name].to_numpy()[:, None] for name in _HISTORY)
         # The months since the last purchase were quiet either by chance or because the buyer had left.
         by_chance = np.exp((observed - last) * log_quiet)
         quiet = by_chance + leaving * (1 - by_chance) / -np.expm1(log_quiet)
         log_likelihood = trips * np.log(rate) + last * log_quiet + np.log(quiet)
-        likelihood = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
+        return np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True)), by_chance / quiet
 
-        buyers = cells["count"].to_numpy()
-        prior = np.full(len(rate), 1 / len(rate))
-        for _ in range(steps):
-            # One imaginary buyer, spread over the grid, keeps every point possible.
-            prior = (prior * (buyers / (likelihood @ prior) @ likelihood) + 1 / len(rate)) / (buyers.sum() + 1)
+    def scored(cells: pa.RecordBatch, prior: np.ndarray) -> pa.RecordBatch:
+        likelihood, still_there = likelihoods(cells)
         posterior = likelihood * prior / (likelihood @ prior)[:, None]
-        staying = posterior * by_chance / quiet
         return (
             cells.drop_columns("count")
             .append_column("trip_rate", pa.array(posterior @ rate))
-            .append_column("p_left", pa.array(np.clip(1 - staying.sum(axis=1), 0, 1)))
-            .append_column("expected_trips", pa.array(staying @ (rate * months_ahead)))
+            .append_column("p_left", pa.array((posterior * (1 - still_there)).sum(axis=1).clip(max=1)))
+            .append_column("expected_trips", pa.array((posterior * still_there) @ (rate * months_ahead)))
         )
 
+    def fit(cells: pa.Table) -> pa.Table:
+        chunks, buyers = cells.to_batches(_CHUNK), cells["count"].to_numpy()
+        likelihood = np.vstack([likelihoods(chunk)[0] for chunk in chunks])
+        prior = np.full(len(rate), 1 / len(rate))
+        for _ in range(_FITTING_STEPS):
+            # One imaginary buyer, spread over the grid, keeps every point possible.
+            prior = (prior * (buyers / (likelihood @ prior) @ likelihood) + 1 / len(rate)) / (buyers.sum() + 1)
+        return pa.Table.from_batches(scored(chunk, prior) for chunk in chunks)
+
     cells = histories.groupBy(*POSITION, *_HISTORY).count()
     schema = f"{cells.drop('count').schema.toDDL()}, trip_rate double, p_left double, expected_trips double"
     return cells.groupBy(*POSITION).applyInArrow(fit, schema)

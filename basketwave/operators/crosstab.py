@@ -5,7 +5,7 @@ product, so each task multiplies the households it holds, a batch at a time, and
 cells of the cross-table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,11 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from basketwave.functions.arithmetic import sums
 
+Batches = Iterator[pa.RecordBatch]
+
+# A batch is halved until none of its matrices has more entries than this, which bounds a task's memory.
+MAX_MATRIX_ENTRIES = 2_000_000
+
 
 def crosstab(vectors: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per ``keys``, the sum of the outer products of the array columns ``down`` and ``across``.
@@ -25,7 +30,6 @@ def crosstab(vectors: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
     The result has a row per two headings that some vector has together: ``together`` counts those
     vectors, and each measure sums the products of its two sides.
     """
-    keys, measures = list(keys), list(measures)
     cell = [vectors.schema[key] for key in keys] + [
         field
         for side in ("down", "across")
@@ -36,9 +40,14 @@ def crosstab(vectors: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
         [StructField(field.name, field.dataType) for field in cell]
         + [StructField("together", LongType()), *(StructField(name, DoubleType()) for name in measures)]
     )
-    names = schema.fieldNames()
+    multiply = _multiplier(list(keys), list(measures), schema.fieldNames())
+    cells = vectors.select(*keys, "down", "across").mapInArrow(multiply, schema)
+    return cells.groupBy(*(field.name for field in cell)).agg(*sums("together", *measures))
+
+
+def _multiplier(keys: list[str], measures: list[str], names: list[str]) -> Callable[[Batches], Batches]:
+    """What each task runs. Its helpers are local and travel with it, so executors need not have this package."""
 
-    # The helpers are local so that they travel with the task, and executors need not have this package.
     def numbered(columns: list[pa.Array], length: int) -> tuple[np.ndarray, np.ndarray]:
         """The place of each distinct row's first occurrence, and each row's number among the distinct ones."""
         first, number = np.arange(min(length, 1)), np.zeros(length, dtype=np.int64)
@@ -48,30 +57,40 @@ def crosstab(vectors: DataFrame, keys: Sequence[str], measures: Sequence[str]) -
             _, first, number = np.unique(combined, return_index=True, return_inverse=True)
         return first, number
 
-    def matrices(arrays: pa.ListArray) -> tuple[list[pa.Array], np.ndarray]:
-        """The headings in use, and a vector-by-heading matrix of ones and of each measure."""
-        entries = arrays.flatten()
-        heading = [entries.field(field.name) for field in entries.type if field.name not in measures]
-        first, column = numbered(heading, len(entries))
-        row = np.repeat(np.arange(len(arrays)), arrays.value_lengths().fill_null(0))
-        layers = np.zeros((1 + len(measures), len(arrays), len(first)))
-        layers[0, row, column] = 1
+    def headings(arrays: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The headings in use, and the number of each entry's heading."""
+        entries = pa.RecordBatch.from_struct_array(arrays.flatten()).drop_columns(measures)
+        first, number = numbered(entries.columns, len(entries))
+        return entries.take(first), number
+
+    def matrices(arrays: pa.ListArray, heading: np.ndarray, width: int) -> np.ndarray:
+        """A vector-by-heading matrix of ones, and one of each measure."""
+        vector = np.repeat(np.arange(len(arrays)), arrays.value_lengths().fill_null(0))
+        layers = np.zeros((1 + len(measures), len(arrays), width))
+        layers[0, vector, heading] = 1
         for layer, name in zip(layers[1:], measures, strict=True):
-            layer[row, column] = entries.field(name).fill_null(0)
-        return [part.take(first) for part in heading], layers
+            layer[vector, heading] = arrays.flatten().field(name).fill_null(0)
+        return layers
+
+    def cells(rows: pa.RecordBatch) -> Batches:
+        """The cross-table of vectors that share their keys."""
+        (down, in_row), (across, in_column) = headings(rows["down"]), headings(rows["across"])
+        _, second_longest, longest = sorted((len(rows), len(down), len(across)))
+        if len(rows) > 1 and longest * second_longest > MAX_MATRIX_ENTRIES:
+            yield from cells(rows[: len(rows) // 2])
+            yield from cells(rows[len(rows) // 2 :])
+            return
+        left, right = matrices(rows["down"], in_row, len(down)), matrices(rows["across"], in_column, len(across))
+        products = left.transpose(0, 2, 1) @ right
+        i, j = products[0].nonzero()
+        together, *totals = products[:, i, j]
+        labels = [*(pa.repeat(rows[key][0], len(i)) for key in keys), *down.take(i).columns, *across.take(j).columns]
+        yield pa.record_batch([*labels, together.astype(np.int64), *totals], names=names)
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def multiply(batches: Batches) -> Batches:
         for batch in batches:
             first, group = numbered([batch[key] for key in keys], len(batch))
             for number in range(len(first)):
-                rows = batch.filter(group == number)
-                (down, left), (across, right) = matrices(rows["down"]), matrices(rows["across"])
-                products = left.transpose(0, 2, 1) @ right
-                i, j = products[0].nonzero()
-                columns = [pa.repeat(rows[key][0], len(i)) for key in keys]
-                columns += [part.take(i) for part in down] + [part.take(j) for part in across]
-                columns += [products[0, i, j].astype(np.int64), *(layer[i, j] for layer in products[1:])]
-                yield pa.record_batch(columns, names=names)
+                yield from cells(batch.filter(group == number))
 
-    cells = vectors.select(*keys, "down", "across").mapInArrow(multiply, schema)
-    return cells.groupBy(*(field.name for field in cell)).agg(*sums("together", *measures))
+    return multiply

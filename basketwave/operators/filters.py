@@ -65,7 +65,7 @@ def member_counts(members: DataFrame, *keys: str) -> DataFrame:
 def is_valid_condition(households: DataFrame, text: str) -> bool:
     """Whether the text is a true-or-false test of a single snapshot. No data is read."""
     try:
-        households.where(text)
+        condition_members(households.where(text), {0: text})
     except AnalysisException:
         return False
     return True

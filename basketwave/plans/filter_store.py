@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,9 +122,12 @@ def _count_conditions(households: DataFrame, conditions: Mapping[int, str]) -> d
     """Households and snapshots per condition, in one scan unless a condition fails on the data."""
     try:
         found = member_counts(condition_members(households, conditions), "id_flt").collect()
-    except _DATA_ERRORS as error:
+    except (*_DATA_ERRORS, Py4JJavaError) as error:
+        # A broken regular expression has no error class of its own. Other raw failures are the cluster's.
+        if isinstance(error, Py4JJavaError) and "PatternSyntaxException" not in str(error):
+            raise
         if len(conditions) == 1:
-            log.warning("condition %s fails on the data: %s", dict(conditions), error.getCondition())
+            log.warning("condition %s fails on the data", dict(conditions), exc_info=error)
             return {}
         one_by_one = (_count_conditions(households, {number: text}) for number, text in conditions.items())
         return {number: count for counts in one_by_one for number, count in counts.items()}

@@ -85,6 +85,7 @@ def position_kpis(
             of each ``id_flt``. With a household axis, non-members lose their household positions.
         units: the article factors that convert volume to standard units.
         repeat_rate: adds the share of steadily reporting buyers who made more than one trip.
+            Each period's continuous weights are counted and logged at once, before the run itself.
     """
     trips = position_trips(tables, calendar, panel=panel, positions=positions, article_axis=article_axis, units=units)
     keys = AXIS_KEYS + (axis_keys(ARTICLE) if article_axis is not None else [])
@@ -239,12 +240,11 @@ def continuous_weights(tables: Warehouse, calendar: Calendar, panel: int | None)
     return reduce(DataFrame.unionByName, parts)
 
 
-def report_continuous_weights(steady: DataFrame, calendar: Calendar) -> dict[Period, int]:
-    """Log and return each period's number of continuous weight rows; a period without any is a warning."""
+def report_continuous_weights(steady: DataFrame, calendar: Calendar) -> None:
+    """Log each period's number of continuous weight rows; a period without any is a warning."""
     counts = dict.fromkeys(calendar.listed, 0)
     for month_end, duration, rows in steady.groupBy(*PERIOD).count().collect():
         counts[Period(month_end, duration)] = rows
     for period, rows in sorted(counts.items()):
         level = logging.INFO if rows else logging.WARNING
         log.log(level, "%s to %s has %d continuous weight rows", period.start, period.last_day, rows)
-    return counts

@@ -51,3 +51,37 @@ PRICE_ELASTICITY = f"""WITH {BOUGHT},
     SELECT id_axis, position_number, count(*) AS n_months, regr_intercept(y - slope * x, t) AS intercept,
            max(slope) AS elasticity, regr_slope(y - slope * x, t) AS trend
     FROM sloped GROUP BY ALL"""
+
+# What follows are not the models' results, but the facts that they are measured against.
+
+PENETRATION_STANDARD_ERRORS = f"""{YEARLY_BUYERS},
+    cells AS (
+        SELECT report_year, id_axis, position_number, count(*) AS n, sum(weight) / max(everyone) AS p,
+               sum(weight * weight) AS squares
+        FROM buyers JOIN population USING (report_year) GROUP BY ALL)
+    SELECT *, 100 * sqrt(greatest(squares * (1 - p) ^ 2 + (all_squares - squares) * p ^ 2, 0)) / everyone AS error
+    FROM cells JOIN population USING (report_year)
+    JOIN (SELECT report_year, count(*) AS size, sum(weight * weight) AS all_squares FROM steady GROUP BY ALL)
+      USING (report_year)"""
+
+SPEND_BY_PRODUCT_GROUP = """
+    SELECT hhkey, valuetot, (SELECT max(product_group) FROM articles a
+                             WHERE a.article = m.article AND movedate BETWEEN reporting_from AND to_date) AS kind
+    FROM (SELECT DISTINCT * FROM movements) m WHERE valuetot > 0"""
+
+REPEAT_OUTCOMES = f"""WITH {BOUGHT}
+    SELECT id_axis, position_number, hhkey, count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS n_trips,
+           bool_or(movedate BETWEEN DATE '2024-01-01' AND DATE '2024-06-30') AS bought_again
+    FROM bought GROUP BY ALL HAVING n_trips > 0"""
+
+KNOWN_INCOME_BANDS = """
+    SELECT hhkey, max(list_position(['band ' || n FOR n IN range(1, 10)], net_income)) AS known_band
+    FROM (SELECT * FROM households QUALIFY dt_record = max(dt_record) OVER (PARTITION BY hhkey)) GROUP BY ALL"""
+
+STEADY_BUYERS_LAST_TWO_YEARS = f"""WITH {BOUGHT}
+    SELECT id_axis, position_number, hhkey, count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS before,
+           count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2024) AS after,
+           coalesce(sum(valuetot) FILTER (report_year = 2024), 0) AS spend
+    FROM bought
+    WHERE hhkey IN (SELECT hhkey FROM weights_continuous WHERE dt_start = '2024-01-01' AND dt_end = '2024-12-31')
+    GROUP BY ALL"""

@@ -26,6 +26,7 @@ _CROWDED = 16
 
 @dataclass(frozen=True)
 class _Index:
+    partition: str
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     delivery: str | None = None
@@ -43,15 +44,21 @@ class StoredTable:
         self._spark = spark
         self._root = Location.at(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._partition = partition
-        versions = [name for name in (self._root / "index").names() if name.endswith(".json")]
-        self._index = _Index(**json.loads((self._root / "index" / versions[-1]).read_text())) if versions else _Index()
+        self._index = _Index(partition)
+        if versions := [name for name in (self._root / "index").names() if name.endswith(".json")]:
+            self._index = _Index(**json.loads((self._root / "index" / versions[-1]).read_text()))
+        if self._index.partition != partition:
+            raise ValueError(f"{path} is partitioned by {self._index.partition}, not by {partition}")
 
     @property
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
         return sorted(self._index.folders)
 
+    def partitions_for(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows fall in."""
+        return [name for (name,) in rows.selectExpr(f"string({self._index.partition})").distinct().collect()]
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The whole table or some of its partitions. Later updates do not change the result."""
         names = self.partitions if partitions is None else sorted(set(map(str, partitions)))
@@ -116,7 +123,7 @@ class StoredTable:
         update = f"data/{unique_name('update')}"
         placed = rows.selectExpr(
             *(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema),
-            f"{self._partition} AS {_PART}",
+            f"{self._index.partition} AS {_PART}",
         )
         placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet((self._root / update).path)
         return update
@@ -127,7 +134,7 @@ class StoredTable:
             return
         if previous.delivery is not None and not self._receipt(previous.delivery).exists():
             self._publish(previous.update, self._receipt(previous.delivery))
-        index = _Index(previous.version + 1, folders, delivery, update)
+        index = _Index(previous.partition, previous.version + 1, folders, delivery, update)
         self._publish(json.dumps(asdict(index)), self._root / "index" / f"{index.version:012d}.json")
         self._index = index
 

@@ -2,5 +2,5 @@
 
 Panel data can be months late and must still count, so no watermark could ever release streaming
 state. These jobs keep their state in stored tables instead, partitioned so that a batch reads and
-rewrites only the months it touches.
+rewrites only the months or households it touches.
 """

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwave.operators.filters import rule_members
-from basketwave.streaming.job import StreamJob
+from basketwave.streaming.job import HOUSEHOLD_BUCKETS, StreamJob, household_bucket
 
 
 class FilterMembers(StreamJob):
@@ -14,23 +14,24 @@ class FilterMembers(StreamJob):
     the latest date of one that meets no rule, so that an older snapshot cannot bring it back in.
     """
 
-    def __init__(self, requests: DataFrame, folder: str) -> None:
+    def __init__(self, requests: DataFrame, folder: str, buckets: int = HOUSEHOLD_BUCKETS) -> None:
         super().__init__(requests.sparkSession, folder)
         self._requests = requests
-        self._members = self._table("members", "request_id bigint, hhkey bigint, dt_record date", "isnull(request_id)")
+        schema = "request_id bigint, hhkey bigint, dt_record date"
+        self._members = self._table("members", schema, household_bucket(buckets))
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         matches = rule_members(batch, self._requests).withColumnRenamed("dt_year", "dt_record")
         seen = batch.selectExpr("bigint(NULL) AS request_id", "hhkey", "dt_record")
         last_met = (
-            self._members.read()
+            self._members.read(self._members.partitions_for(seen))
             .unionByName(matches)
             .unionByName(seen)
             .groupBy("hhkey", "request_id")
             .agg(F.max("dt_record").alias("dt_record"))
         )
         current = last_met.withColumn("last_seen", F.max("dt_record").over(Window.partitionBy("hhkey")))
-        self._members.replace(current.where("dt_record = last_seen"), self._members.partitions, delivery)
+        self._members.replace(current.where("dt_record = last_seen"), delivery=delivery)
 
     def result(self) -> DataFrame:
         return self._members.read().where("request_id IS NOT NULL")

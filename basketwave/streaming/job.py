@@ -11,6 +11,16 @@ from basketwave.sources.stored_table import StoredTable
 # By default Spark passes over files that are a week older than the newest, as a late copy may well be.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
+HOUSEHOLD_BUCKETS = 16
+
+
+def household_bucket(buckets: int) -> str:
+    """The partition of a table with rows per household; a batch rewrites only the buckets it has households in.
+
+    The number is fixed when the table is first written. A large panel wants thousands.
+    """
+    return f"pmod(xxhash64(hhkey), {buckets})"
+
 
 def table_stream(spark: SparkSession, name: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a panel table as they land in ``inbox`` or its sub-folders."""

@@ -8,7 +8,7 @@ from basketwave.operators.arrivals import Arrivals
 from basketwave.operators.axes import POSITION, position_purchases
 from basketwave.operators.joins import counted, join_counted, shuffled, uncounted
 from basketwave.operators.purchases import PURCHASE, TRIP
-from basketwave.streaming.job import StreamJob
+from basketwave.streaming.job import HOUSEHOLD_BUCKETS, StreamJob, household_bucket
 
 _MONTH = "trunc(movedate, 'month')"
 
@@ -51,22 +51,23 @@ class Trips(StreamJob):
 class RepeatBuyers(StreamJob):
     """Per position and household, its trips and the dates of its first, second and last, from a stream of movements."""
 
-    def __init__(self, axis: DataFrame, folder: str) -> None:
+    def __init__(self, axis: DataFrame, folder: str, buckets: int = HOUSEHOLD_BUCKETS) -> None:
         super().__init__(axis.sparkSession, folder)
         self._axis = axis
         buyer = "id_axis bigint, position_number bigint, hhkey bigint"
         self._trips = self._table("trips", f"{buyer}, movedate date, id_shop bigint", _MONTH)
-        self._buyers = self._table(
-            "buyers", f"{buyer}, n_trips bigint, first_date date, repeat_date date, last_date date", "id_axis"
-        )
+        history = "n_trips bigint, first_date date, repeat_date date, last_date date"
+        self._buyers = self._table("buyers", f"{buyer}, {history}", household_bucket(buckets))
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         arrivals = Arrivals.of(batch)
         trip = [*TRIP, *POSITION]
         trips = position_purchases(batch, arrivals.narrow(self._axis)).select(*trip)
         self._trips.append(_unseen(trips, self._trips.read(arrivals.months), trip), delivery)
-        if self._trips.partitions_of(delivery):
-            self._buyers.replace(_with_trips(self._buyers.read(), self._trips.rows_of(delivery)), delivery=delivery)
+
+        new_trips = self._trips.rows_of(delivery)
+        buyers = self._buyers.read(self._buyers.partitions_for(new_trips))
+        self._buyers.replace(_with_trips(buyers, new_trips), delivery=delivery)
 
     def result(self) -> DataFrame:
         return self._buyers.read()

@@ -46,7 +46,9 @@ def test_weighted_cut_offs_are_exact(spark, groups):
     assert dict(map(tuple, found.collect())) == dict(enumerate(map(lowest_in_top_quarter, weighted)))
 
 
-def test_the_cross_table_equals_listing_all_pairs(spark):
+@pytest.mark.parametrize("matrix_entries", [5, 1_000_000], ids=["split batches", "whole batches"])
+def test_the_cross_table_equals_listing_all_pairs(spark, monkeypatch, matrix_entries):
+    monkeypatch.setattr("basketwave.operators.crosstab.MAX_MATRIX_ENTRIES", matrix_entries)
     dice = random.Random(5)
 
     def vector(name, headings):

@@ -2,24 +2,19 @@
 
 import math
 from datetime import date
-from itertools import combinations
 
 import pytest
 
 from basketwave.analyses.estimates import BuyerSketches, filter_similarity
 from basketwave.queries import estimates
-from basketwave.queries.common_sql import BOUGHT, RULE_MATCHES
+from basketwave.queries.estimates_sql import EXACT_FILTER_OVERLAP, EXACT_ROLLING_BUYERS, SORTED_TRIP_SPENDS
 from tests.compare import assert_same_rows, data_folder, run_sql
 from tests.tables import rows_of
 
 
 def test_rolling_buyers_of_a_small_panel_are_exact(spark, awkward_folder):
-    exact = f"""WITH {BOUGHT}
-        SELECT month_end, id_axis, position_number, count(DISTINCT hhkey) AS buyers_raw
-        FROM (SELECT *, (date_trunc('month', movedate) + to_months(unnest(range(12))::INT))::DATE AS month_end
-              FROM bought)
-        WHERE month_end <= (SELECT max(movedate) FROM movements) GROUP BY ALL"""
-    assert_same_rows(estimates.approx_rolling_buyers(spark, awkward_folder), run_sql(exact, awkward_folder))
+    exact = run_sql(EXACT_ROLLING_BUYERS, awkward_folder)
+    assert_same_rows(estimates.approx_rolling_buyers(spark, awkward_folder), exact)
 
 
 def test_rolling_buyers_of_a_large_panel_count_each_household_once(spark, tmp_path):
@@ -41,13 +36,7 @@ def test_rolling_buyers_of_a_large_panel_count_each_household_once(spark, tmp_pa
 @pytest.mark.parametrize("generated", [False, True])
 def test_trip_spend_quantiles_are_within_their_rank_error(spark, awkward_folder, generated):
     folder = data_folder("sf0.1") if generated else awkward_folder
-    exact = """
-        SELECT year(movedate) AS report_year, id_axis, position_number, list(spend ORDER BY spend) AS spends
-        FROM (SELECT hhkey, movedate, id_shop, sum(valuetot) AS spend
-              FROM (SELECT DISTINCT * FROM movements) GROUP BY ALL)
-        JOIN (SELECT DISTINCT id_shop, id_axis, position_number FROM axis_members) USING (id_shop)
-        WHERE spend IS NOT NULL GROUP BY ALL"""
-    cells = {tuple(row.values())[:3]: row["spends"] for row in run_sql(exact, folder).to_pylist()}
+    cells = {tuple(row.values())[:3]: row["spends"] for row in run_sql(SORTED_TRIP_SPENDS, folder).to_pylist()}
     rows = estimates.approx_trip_spend_quantiles(spark, folder).collect()
     assert {row[:3]: row.n_trips for row in rows} == {cell: len(spends) for cell, spends in cells.items()}
     for row in rows:
@@ -59,10 +48,8 @@ def test_trip_spend_quantiles_are_within_their_rank_error(spark, awkward_folder,
 
 
 def test_the_similarity_of_small_filters_is_exact(spark, awkward_folder):
-    lists = f"WITH {RULE_MATCHES} SELECT request_id, list(hhkey) AS members FROM matches GROUP BY ALL"
-    sets = {row["request_id"]: set(row["members"]) for row in run_sql(lists, awkward_folder).to_pylist()}
-    exact = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
-    assert rows_of(estimates.approx_filter_overlap(spark, awkward_folder)) == exact
+    exact = run_sql(EXACT_FILTER_OVERLAP, awkward_folder)
+    assert_same_rows(estimates.approx_filter_overlap(spark, awkward_folder), exact)
 
 
 def test_large_filters_are_exactly_alike_or_apart_when_they_are(spark):

@@ -1,3 +1,5 @@
+"""CSV folders. The files are made up for the tests, and some are malformed on purpose."""
+
 from datetime import date
 
 import pytest

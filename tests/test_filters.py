@@ -5,6 +5,7 @@ import pytest
 from basketwave import FilterStore, Warehouse
 from basketwave.operators.filters import rule_members
 from basketwave.plans.filter_store import check_conditions
+from basketwave.sources.folders import save
 from tests.compare import assert_same_rows
 from tests.tables import rows_of, table
 
@@ -91,6 +92,7 @@ def test_a_stored_list_that_differs_from_its_check_is_reported(spark, open_store
 
 
 def test_a_broken_condition_stops_no_other(spark, households, tmp_path):
+    # Made up for the test: conditions 3 to 10 are broken on purpose.
     conditions = {
         1: "community_size = 'village'",
         2: "community_size = 'nowhere'",
@@ -98,9 +100,14 @@ def test_a_broken_condition_stops_no_other(spark, households, tmp_path):
         4: "count(*) > 1",
         5: "hhkey",
         6: "age_2 > 10",
-        7: "try_cast(age_2 AS int) > 10 -- adults",
+        7: "NULL",
+        8: "community_size RLIKE '('",
+        9: "hhkey / 0 > 1",
+        10: "",
+        11: "try_cast(age_2 AS int) > 10 -- adults",
     }
-    outcomes = check_conditions(households, conditions, str(tmp_path / "members"))
-    invalid = [(number, "invalid", None, None) for number in (3, 4, 5, 6)]
-    assert rows_of(outcomes) == [(1, "ok", 1, 2), (2, "empty", 0, 0), *invalid, (7, "ok", 1, 1)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "members"))) == [(1, 1, DAY), (1, 1, DAY), (7, 3, DAY)]
+    stored = save(households, str(tmp_path / "households"))
+    outcomes = check_conditions(stored, conditions, str(tmp_path / "members"))
+    invalid = [(number, "invalid", None, None) for number in range(3, 11)]
+    assert rows_of(outcomes) == [(1, "ok", 1, 2), (2, "empty", 0, 0), *invalid, (11, "ok", 1, 1)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "members"))) == [(1, 1, DAY), (1, 1, DAY), (11, 3, DAY)]

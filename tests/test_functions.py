@@ -1,3 +1,5 @@
+"""Column expressions. The misspelt and unreadable texts are made up for the tests."""
+
 import math
 from datetime import date
 from itertools import product

@@ -13,9 +13,7 @@ from basketwave.models.income import impute_income
 from basketwave.models.lifetime import project_buyers
 from basketwave.models.propensity import repeat_propensity
 from basketwave.operators.periods import month_range
-from basketwave.queries import models
-from basketwave.queries.buyers_sql import YEARLY_BUYERS
-from basketwave.queries.common_sql import BOUGHT
+from basketwave.queries import models, models_sql
 from basketwave.queries.positions_sql import KPI_BY_POSITION
 from tests.compare import assert_same_rows, data_folder, run_sql
 from tests.tables import purchases, rows_of, warehouse, weight
@@ -34,16 +32,8 @@ def tables(spark, folder):
 
 
 def test_the_bootstrap_agrees_with_the_formula_and_with_itself(spark, folder):
-    formula = f"""{YEARLY_BUYERS},
-        cells AS (
-            SELECT report_year, id_axis, position_number, count(*) AS n, sum(weight) / max(everyone) AS p,
-                   sum(weight * weight) AS squares
-            FROM buyers JOIN population USING (report_year) GROUP BY ALL)
-        SELECT *, 100 * sqrt(greatest(squares * (1 - p) ^ 2 + (all_squares - squares) * p ^ 2, 0)) / everyone AS error
-        FROM cells JOIN population USING (report_year)
-        JOIN (SELECT report_year, count(*) AS size, sum(weight * weight) AS all_squares FROM steady GROUP BY ALL)
-          USING (report_year)"""
-    result, exact = models.penetration_bootstrap_error(spark, folder).toArrow(), run_sql(formula, folder).to_pandas()
+    result = models.penetration_bootstrap_error(spark, folder).toArrow()
+    exact = run_sql(models_sql.PENETRATION_STANDARD_ERRORS, folder).to_pandas()
     both = result.to_pandas().merge(exact)
     assert len(both) == len(exact) == len(result)
     assert (both.buyers_raw == both.n).all()
@@ -66,11 +56,8 @@ def lloyd_cost(points, random):
 @pytest.mark.parametrize("seed_profiles", [30, 4096])
 def test_shopper_types_are_a_good_and_repeatable_k_means_solution(tables, folder, tmp_path, monkeypatch, seed_profiles):
     monkeypatch.setattr("basketwave.models.clusters._SEED_PROFILES", seed_profiles)
-    spend = """
-        SELECT hhkey, valuetot, (SELECT max(product_group) FROM articles a
-                                 WHERE a.article = m.article AND movedate BETWEEN reporting_from AND to_date) AS kind
-        FROM (SELECT DISTINCT * FROM movements) m WHERE valuetot > 0"""
-    totals = run_sql(spend, folder).to_pandas().pivot_table("valuetot", "hhkey", "kind", "sum", fill_value=0)
+    spend = run_sql(models_sql.SPEND_BY_PRODUCT_GROUP, folder).to_pandas()
+    totals = spend.pivot_table("valuetot", "hhkey", "kind", "sum", fill_value=0)
     shares = totals.div(totals.sum(axis=1), axis=0)
 
     profiles = spend_profiles(tables["movements"], tables["articles"])
@@ -110,13 +97,8 @@ def area_under_roc(score, outcome):
 
 
 def test_repeat_propensity_beats_simple_rules_without_seeing_the_future(spark, tables, folder):
-    known = f"""WITH {BOUGHT}
-        SELECT id_axis, position_number, hhkey,
-               count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS n_trips,
-               bool_or(movedate BETWEEN DATE '2024-01-01' AND DATE '2024-06-30') AS bought_again
-        FROM bought GROUP BY ALL HAVING n_trips > 0"""
     result = models.repeat_purchase_propensity(spark, folder)
-    assert_same_rows(result.drop("probability"), run_sql(known, folder))
+    assert_same_rows(result.drop("probability"), run_sql(models_sql.REPEAT_OUTCOMES, folder))
 
     scored = result.toPandas()
     outcome = scored.bought_again
@@ -141,11 +123,8 @@ def test_repeat_propensity_copes_with_little_or_no_history(spark, history):
 
 
 def test_income_is_predicted_from_other_households_only(spark, tables, folder):
-    known = """
-        SELECT hhkey, max(list_position(['band ' || n FOR n IN range(1, 10)], net_income)) AS known_band
-        FROM (SELECT * FROM households QUALIFY dt_record = max(dt_record) OVER (PARTITION BY hhkey)) GROUP BY ALL"""
     result = models.income_imputation(spark, folder)
-    assert_same_rows(result.drop("predicted_band"), run_sql(known, folder))
+    assert_same_rows(result.drop("predicted_band"), run_sql(models_sql.KNOWN_INCOME_BANDS, folder))
 
     everyone = result.toPandas()
     assert everyone.predicted_band.between(1, 9).all()
@@ -179,17 +158,9 @@ def test_elasticity_is_recovered_unless_the_price_only_follows_the_trend(spark):
 
 
 def test_projected_trips_beat_last_years_in_a_held_out_year(tables, folder):
-    outcomes = f"""WITH {BOUGHT}
-        SELECT id_axis, position_number, hhkey,
-               count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2023) AS before,
-               count(DISTINCT (movedate, id_shop)) FILTER (report_year = 2024) AS after,
-               coalesce(sum(valuetot) FILTER (report_year = 2024), 0) AS spend
-        FROM bought
-        WHERE hhkey IN (SELECT hhkey FROM weights_continuous WHERE dt_start = '2024-01-01' AND dt_end = '2024-12-31')
-        GROUP BY ALL"""
     inputs = tables["movements"], tables["axis_movement"], tables["weights_monthly"]
     projected = project_buyers(*inputs, until=date(2023, 12, 31))
-    both = projected.toPandas().merge(run_sql(outcomes, folder).to_pandas(), on=BUYER)
+    both = projected.toPandas().merge(run_sql(models_sql.STEADY_BUYERS_LAST_TWO_YEARS, folder).to_pandas(), on=BUYER)
     assert len(both) > 1000
     assert ((both.expected_trips - both.after) ** 2).mean() < ((both.before - both.after) ** 2).mean()
     assert both.expected_trips.sum() == pytest.approx(both.after.sum(), rel=0.15)

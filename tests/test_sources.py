@@ -94,6 +94,12 @@ def test_an_update_that_is_cut_short_is_invisible(open_table, rows, monkeypatch)
     assert rows_of(open_table().read()) == [("a", 1)]
 
 
+def test_a_table_cannot_be_opened_under_another_partitioning(spark, open_table, rows, tmp_path):
+    open_table().append(rows("('a', 1)"))
+    with pytest.raises(ValueError, match="partitioned by key"):
+        StoredTable(spark, str(tmp_path), "key string, amount int", "amount")
+
+
 def test_the_slower_of_two_writers_fails(open_table, rows):
     first, second = open_table(), open_table()
     first.append(rows("('a', 1)"))
