@@ -13,16 +13,30 @@ from basketwave.plans.data_audit import audit_tables
 from basketwave.plans.filter_store import FilterStore
 from basketwave.plans.market_exports import digest_exports, write_filter_exports
 from basketwave.plans.report_batch import run_report_batch
+from basketwave.queries.directory import STANDARD_REPORTS
 from basketwave.session import build_session
 from basketwave.sources.csv_folder import stack_household_lists
 from basketwave.sources.folders import save
 from basketwave.sources.schemas import UNIT_FACTORS
 from basketwave.sources.warehouse import Warehouse
+from basketwave.streaming.households import FilterMembers
+from basketwave.streaming.job import table_stream
+from basketwave.streaming.purchases import RepeatBuyers, Trips
+from basketwave.streaming.reports import MonthlyVolumes, QuarterlyKpis
 
 log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 200
 
+# For each streaming job: the table that streams in, and how to make the job from tables, folder and panel.
+_STREAMS = {
+    "monthly-volumes": ("movements", MonthlyVolumes),
+    "quarterly-kpis": ("movements", QuarterlyKpis),
+    "trips": ("movements", lambda tables, folder, _: Trips(tables.spark, folder)),
+    "repeat-buyers": ("movements", lambda tables, folder, _: RepeatBuyers(tables["axis_movement"], folder)),
+    "filter-members": ("households", lambda tables, folder, _: FilterMembers(tables["filter_requests"], folder)),
+}
+
 
 def _month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
@@ -104,6 +118,16 @@ def _stack_lists(spark: SparkSession, options: argparse.Namespace) -> None:
     stack_household_lists(spark, options.folder, options.output)
 
 
+def _standard(spark: SparkSession, options: argparse.Namespace) -> None:
+    save(STANDARD_REPORTS[options.name](spark, options.tables), options.output)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    table, new_job = _STREAMS[options.name]
+    job = new_job(_tables(spark, options), options.output, options.panel)
+    job.start(table_stream(spark, table, options.inbox), options.every).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     source = tables.add_mutually_exclusive_group(required=True)
@@ -123,8 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="basketwave", description="Household-panel jobs on Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def add_job(name: str, run, inputs: argparse.ArgumentParser, purpose: str) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, parents=[inputs], help=purpose, description=purpose)
+    def add_job(name: str, run, inputs: argparse.ArgumentParser | None, purpose: str) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, parents=[inputs] if inputs else [], help=purpose, description=purpose)
         job.add_argument("--output", required=True, help="folder to write to")
         job.set_defaults(run=run)
         return job
@@ -148,6 +172,16 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = add_job("publish-filters", _publish_filters, tables, "check, register and store the requested filters")
     publish.add_argument("--clients", nargs="+", required=True, help="the clients that may own filters")
+
+    stream = add_job("stream", _stream, tables, "take in newly arrived files and update a stored result")
+    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder in which the Parquet files arrive")
+    stream.add_argument("--panel", type=int, default=1)
+    stream.add_argument("--every", help="keep running, at an interval such as '1 hour' (default: stop when caught up)")
+
+    standard = add_job("standard", _standard, None, "store one of the standard reports as a Parquet table")
+    standard.add_argument("name", choices=STANDARD_REPORTS, metavar="name", help="one of %(choices)s")
+    standard.add_argument("--tables", required=True, help="folder that holds <table>.parquet")
     return parser
 
 

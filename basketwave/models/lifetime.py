@@ -47,7 +47,11 @@ def _household_clock(movements: DataFrame, weights: DataFrame) -> DataFrame:
     )
     household = Window.partitionBy("hhkey")
     return months.distinct().withColumns(
-        {"tick": F.row_number().over(household.orderBy("month_start")), "ticks": F.count("*").over(household)}
+        {
+            "tick": F.row_number().over(household.orderBy("month_start")),
+            "ticks": F.count("*").over(household),
+            "last_reported": F.max("month_start").over(household),
+        }
     )
 
 
@@ -66,6 +70,7 @@ def buyer_histories(movements: DataFrame, axis: DataFrame, weights: DataFrame) -
             F.expr("sum(n_trips) - min_by(n_trips, tick) AS repeat_trips"),
             F.expr("max(tick) - min(tick) AS last_month"),
             F.expr("max(ticks) - min(tick) AS months_observed"),
+            F.max("last_reported").alias("last_reported"),
         )
         .withColumn("repeat_trips", F.expr(stepped))
     )
@@ -116,8 +121,8 @@ def project_buyers(
     """One row per position and buyer, from the data up to and including ``until``.
 
     ``trip_rate`` is its trips per month while it stays, and ``p_left`` the chance that it had left
-    the position when last heard from. ``expected_trips`` and ``expected_spend`` are for its next
-    ``horizon`` reported months.
+    the position by the month in which it ``last_reported``. ``expected_trips`` and ``expected_spend``
+    are for the ``horizon`` months after that one, whether or not it is still in the panel.
     """
     if until is not None:
         movements = movements.where(F.col("movedate") <= until)
@@ -130,6 +135,7 @@ def project_buyers(
         "hhkey",
         "n_trips",
         "months_observed",
+        "last_reported",
         "trip_rate",
         "p_left",
         "expected_trips",

@@ -12,8 +12,8 @@ from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import PURCHASE
 from basketwave.sources.warehouse import Warehouse
 
-# The keys of this many purchases make a broadcast of well under 100 MB.
-MAX_BROADCAST_KEYS = 1_000_000
+# The keys of this many purchases make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)

@@ -100,7 +100,12 @@ class ExportDigest:
 
 
 def digest_exports(spark: SparkSession, folder: str, output: str) -> ExportDigest:
-    """Stack the exports into the table ``<output>/data`` and pivot them into ``<output>/pivot``."""
+    """Stack the exports into the table ``<output>/data`` and pivot them into ``<output>/pivot``.
+
+    The pivot is also written as ``<output>/pivot.csv``, to be opened in a spreadsheet.
+    """
     expected = ("month_end", "position_number", "position_name")
     data = stack_exports(spark, folder, f"{output}/data", expected=expected, multiline=True)
-    return ExportDigest(data, save(pivot_by_period(data), f"{output}/pivot"), coverage(data))
+    pivot = save(pivot_by_period(data), f"{output}/pivot")
+    write_named_files(pivot.withColumn(FILE, F.lit("pivot.csv")), output)
+    return ExportDigest(data, pivot, coverage(data))

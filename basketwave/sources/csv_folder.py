@@ -17,6 +17,9 @@ from basketwave.sources.folders import Location, no_rows, save
 
 FILE = "source_file"
 
+# Reports lead with their keys, so the lines of a written file are ordered by its first few columns.
+_SORTED_COLUMNS = 3
+
 # A quote inside a quoted field is doubled, as spreadsheets write it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -106,8 +109,10 @@ def write_named_files(rows: DataFrame, folder: str, expected: Iterable[str] = ()
     """
     spark = rows.sparkSession
     target = Location.at(spark, folder)
+    columns = rows.drop(FILE).columns
+    order = [quoted(name) for name in columns[:_SORTED_COLUMNS]]
     with target.staging() as staging:
-        by_file = rows.repartition(spark.sparkContext.defaultParallelism, FILE)
+        by_file = rows.repartition(spark.sparkContext.defaultParallelism, FILE).sortWithinPartitions(FILE, *order)
         by_file.write.partitionBy(FILE).options(**_DIALECT, maxRecordsPerFile=0).csv(staging.path)
         staged = {}
         for name, partition in staging.partitions(FILE).items():
@@ -115,7 +120,7 @@ def write_named_files(rows: DataFrame, folder: str, expected: Iterable[str] = ()
             staged[name] = staging / partition / part
         for name in set(expected) - set(staged):
             staged[name] = staging / name
-            staged[name].write_text(_header_line(rows.drop(FILE).columns))
+            staged[name].write_text(_header_line(columns))
 
         new = sorted(set(staged) - set(target.names()))
         for name in new:

@@ -1,9 +1,11 @@
 import shlex
+from datetime import date
 
 import pytest
 
 from basketwave.cli import main
-from tests.tables import rows_of
+from basketwave.streaming.purchases import Trips
+from tests.tables import purchases, rows_of, table
 
 
 @pytest.fixture
@@ -46,3 +48,16 @@ def test_household_lists_are_stacked(spark, run, tmp_path):
     (tmp_path / "a.csv").write_text("HH\n5\n")
     run("stack-lists {out} --output {out}/stack")
     assert rows_of(spark.read.parquet(str(tmp_path / "stack"))) == [(5, "a.csv")]
+
+
+def test_a_standard_report_is_stored(spark, run, tmp_path):
+    run("standard panel_turnover {tables} --output {out}/turnover")
+    assert "fell_silent" in spark.read.parquet(str(tmp_path / "turnover")).columns
+
+
+def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
+    items = purchases({"hhkey": 1, "movedate": date(2023, 1, 1)})
+    table(spark, "movements", items["movements"]).write.parquet(str(tmp_path / "inbox"))
+    for _ in range(2):
+        run("stream trips {tables} --inbox {out}/inbox --output {out}/trips")
+    assert rows_of(Trips(spark, str(tmp_path / "trips")).result(), "hhkey", "n_items") == [(1, 1)]

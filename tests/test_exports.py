@@ -76,6 +76,10 @@ def test_the_pivot_averages_rows_of_equal_name(spark, tmp_path):
         (2, None, "urban.csv", None, 5, None, 6),
     ]
     assert spark.read.parquet(str(tmp_path / "out" / "data")).count() == 3
+    assert (tmp_path / "out" / "pivot.csv").read_text().splitlines()[1:] == [
+        "1,Total,urban.csv,2.0,,8.0,",
+        "2,,urban.csv,,5.0,,6.0",
+    ]
 
 
 def test_named_files_make_a_round_trip_and_are_never_replaced(spark, tmp_path):

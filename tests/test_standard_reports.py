@@ -1,38 +1,16 @@
 """Every standard report that SQL can state gives the same rows as that SQL."""
 
+from importlib import import_module
+
 import pytest
 
-from basketwave.queries import (
-    audits,
-    audits_sql,
-    buyers,
-    buyers_sql,
-    filters,
-    filters_sql,
-    market,
-    market_sql,
-    models,
-    models_sql,
-    positions,
-    positions_sql,
-    universe,
-    universe_sql,
-)
+from basketwave.queries.directory import STANDARD_REPORTS
 from tests.compare import assert_same_rows, data_folder, plan_of, run_sql
 
 REPORTS = {
-    name: (report, getattr(statements, name.upper()))
-    for reports, statements in (
-        (positions, positions_sql),
-        (universe, universe_sql),
-        (filters, filters_sql),
-        (audits, audits_sql),
-        (market, market_sql),
-        (buyers, buyers_sql),
-        (models, models_sql),
-    )
-    for name, report in vars(reports).items()
-    if getattr(report, "__module__", None) == reports.__name__ and hasattr(statements, name.upper()) and name[0] != "_"
+    name: (report, sql)
+    for name, report in STANDARD_REPORTS.items()
+    if (sql := getattr(import_module(f"{report.__module__}_sql"), name.upper(), None))
 }
 
 # What a plan must not hold: row-at-a-time Python, or a join that compares every row with every other.
