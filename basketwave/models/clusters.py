@@ -98,9 +98,10 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _starting_centres(points: DataFrame, clusters: int, starts: int) -> np.ndarray:
-    """Centres by start, cluster and product group, from k-means++ on the distinct profiles with the lowest hashes."""
-    distinct = points.select(F.transform("point", lambda share: F.round(share, 12)).alias("point")).distinct()
-    seeds = np.array([point for (point,) in distinct.orderBy(F.xxhash64("point")).take(_SEED_PROFILES)])
+    """Centres by start, cluster and product group, from k-means++ on distinct profiles picked by household hash."""
+    profile = F.transform("point", lambda share: F.round(share, 12)).alias("profile")
+    distinct = points.groupBy(profile).agg(F.min(F.xxhash64("hhkey")).alias("draw"))
+    seeds = np.array([row.profile for row in distinct.orderBy("draw").take(_SEED_PROFILES)])
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
@@ -139,7 +140,9 @@ def _converge(
         if np.allclose(*best, rtol=0, atol=1e-9):
             break
         centres = means
-    return best
+    # Starts that end alike may differ in the order of their clusters.
+    order = np.lexsort(best[1].T)
+    return best[0][order], best[1][order]
 
 
 def _cluster_totals(points: DataFrame, centres: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from basketwave.functions.text import quoted
+from basketwave.functions.text import quoted, sql_text
 from basketwave.sources.folders import Location, no_rows, save
 
 FILE = "source_file"
@@ -26,15 +26,16 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 def lies_directly_in(folder: Location) -> Column:
     """True for rows whose file is in the folder itself. Spark applies it to the listing, before any read."""
-    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    return F.expr(f"regexp_count({path}, '/') = {folder.depth + 1}")
+    path = "_metadata.file_path"
+    slashes = f"octet_length({path}) - octet_length(replace({path}, '/'))"
+    return F.expr(f"{slashes} - if(contains({path}, '://'), 2, 0) = {folder.depth + 1}")
 
 
 def _scan(reader: DataFrameReader, folder: Location, files: Collection[str] | None) -> DataFrame:
     rows = reader.option("recursiveFileLookup", True).load(folder.path).where(lies_directly_in(folder))
     if files is None:
         return rows
-    return rows.where(F.array_contains(F.split(F.lit("/".join(files)), "/"), F.col("_metadata.file_name")))
+    return rows.where(f"_metadata.file_name IN ({', '.join(map(sql_text, files))})" if files else "false")
 
 
 def file_headers(
