@@ -52,7 +52,6 @@ def _purchase_levels(movements: DataFrame, articles: DataFrame) -> DataFrame:
     market = ["product_group", "month_start"]
     baskets = (
         purchases.withColumn("month_start", month_of("movedate"))
-        .where("hhkey IS NOT NULL")
         .groupBy("hhkey", *market)
         .agg(F.expr("avg(ln(valuetot / volumeto)) AS price"), F.expr("ln(sum(valuetot)) AS spend"))
     )
