@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwave.analyses.buyers import HOUSEHOLD_YEAR, weighted, yearly
-from basketwave.functions.arithmetic import percent, sum_or_zero
+from basketwave.functions.arithmetic import percent, sum_or_zero, sums
 from basketwave.operators.articles import VERSION, with_versions
 from basketwave.operators.axes import POSITION, SHOP, SHOP_POSITION, position_purchases, suffixed
 from basketwave.operators.crosstab import crosstab
@@ -50,14 +50,20 @@ def conversion(movements: DataFrame, axis: DataFrame, shop_axis: DataFrame, samp
     cell = ["report_year", *SHOP_POSITION, *POSITION]
     # A null product position is a purchase on no axis, and a null shop position stands for anywhere.
     shops = suffixed(shop_axis, SHOP).groupBy("id_shop").agg(F.collect_set(F.struct(*SHOP_POSITION)).alias("places"))
-    spend = (
+    by_shop = (
         yearly(position_purchases(movements, axis, "left"))
+        .groupBy(*HOUSEHOLD_YEAR, "id_shop", *POSITION)
+        .agg(sum_or_zero("valuetot").alias("spend"))
+    )
+    # Shops fan out into their positions only after the last shuffle, and only for the sample's households.
+    by_place = (
+        weighted(by_shop, sample)
         .join(shops, "id_shop", "left")
         .selectExpr("*", "inline(concat(coalesce(places, array()), array(NULL)))")
-        .groupBy("hhkey", *cell)
-        .agg(sum_or_zero("valuetot").alias("spend"))
+        .groupBy("hhkey", "weight", *cell)
+        .agg(*sums("spend"))
     )
-    households = materialize(weighted(spend, sample), "shopper-spend")
+    households = materialize(by_place, "shopper-spend")
 
     here = households.groupBy(*cell).agg(
         F.sum("weight").alias("buyers_here"), F.expr("sum(weight * spend) AS spend_here")

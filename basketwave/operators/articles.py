@@ -29,7 +29,7 @@ def with_versions(purchases: DataFrame, versions: DataFrame, how: str = "inner")
 def with_counted_versions(
     purchases: DataFrame, versions: DataFrame, columns: Iterable[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """:func:`with_versions` for purchases that have ``copies``, adding just ``columns``."""
+    """:func:`with_versions` with repeated versions counted in ``copies``, adding just ``columns``."""
     distinct = counted(versions, *VERSION, *columns)
     return join_counted(purchases, distinct, ["article"], how, condition=_valid_when_bought()).drop(*VERSION[1:])
 

@@ -46,6 +46,11 @@ def with_product_axis(purchases: DataFrame, axis: DataFrame, keys: Iterable[str]
     return join_counted(purchases, shuffled(counted(axis, *PURCHASE, *keys)), PURCHASE)
 
 
+def on_product_axis(purchases: DataFrame, axis: DataFrame) -> DataFrame:
+    """The purchases that are in at least one product position."""
+    return purchases.join(shuffled(axis.select(*PURCHASE).distinct()), PURCHASE)
+
+
 def with_article_axis(purchases: DataFrame, axis: DataFrame) -> DataFrame:
     """Repeat each counted purchase for the positions its article was in on the day it was bought."""
     require_columns(axis, [*AXIS_KEYS, *VERSION], "the article axis")

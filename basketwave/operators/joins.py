@@ -21,6 +21,11 @@ def counted(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("double(count(*)) AS copies"))
 
 
+def copies_of(rows: DataFrame) -> str:
+    """SQL for how many rows each row stands for: its ``copies``, or one if it has not been counted."""
+    return "copies" if "copies" in rows.columns else "1D"
+
+
 def uncounted(rows: DataFrame, *keys: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` say. ``keys`` are columns that tell most rows apart.
 
@@ -59,9 +64,9 @@ def join_on(
 def join_counted(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *, condition: Column | None = None
 ) -> DataFrame:
-    """Join two sides that have ``copies``; a result row stands for the product of the two."""
+    """Join a counted right side; a result row's ``copies`` are the product of those of its two rows."""
     joined = join_on(left, right.withColumnRenamed("copies", "matches"), keys, how, condition=condition)
-    return joined.withColumn("copies", F.expr("copies * coalesce(matches, 1)")).drop("matches")
+    return joined.withColumn("copies", F.expr(f"{copies_of(left)} * coalesce(matches, 1)")).drop("matches")
 
 
 def join_in_place(left: DataFrame, right: DataFrame, key: str, also_equal: Sequence[str]) -> DataFrame:

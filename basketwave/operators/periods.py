@@ -113,6 +113,11 @@ class Calendar:
         last = max(period.last_day for period in self.listed)
         return rows.where(f"{first_day} <= DATE'{last}' AND {last_day} >= DATE'{first}'")
 
+    def cut_short(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
+        """End each interval where the periods that it can start in end, so that an open end costs nothing."""
+        end = f"DATE'{self.listed[-1].last_day}'" if self.listed else f"last_day({self._month_end_of(first_day)})"
+        return rows.withColumn(last_day, F.expr(f"if({last_day} > {end}, {end}, {last_day})"))
+
     def repeat(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every listed period, adding the period's columns as :meth:`attach` does."""
         if not self.listed:
@@ -127,8 +132,7 @@ class Calendar:
         """
         if self.listed:
             return self.repeat(rows).where(f"{day} >= period_start AND {day} <= period_last_day")
-        (months,) = self.durations
-        month_end = f"add_months(trunc({day}, 'month'), pmod(-month({day}), {months}))"
+        (months,), month_end = self.durations, self._month_end_of(day)
         bounds = f"{month_end}, {months}, add_months({month_end}, {1 - months}), last_day({month_end})"
         return _with_periods(rows, bounds).where("month_end IS NOT NULL")
 
@@ -137,6 +141,10 @@ class Calendar:
         inside = self.attach(self.clip(self.clip(rows, first_day), last_day), first_day)
         return inside.where(f"{first_day} = period_start AND {last_day} = period_last_day")
 
+    def _month_end_of(self, day: str) -> str:
+        """SQL for the last month of the back-to-back period that holds the day."""
+        return f"add_months(trunc({day}, 'month'), pmod(-month({day}), {self.durations[0]}))"
+
 
 def latest_month(movements: DataFrame) -> date | None:
     """The first day of the last month with a purchase: the ``month_end`` of the newest possible report."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of
-from basketwave.operators.joins import shuffled
+from basketwave.operators.joins import copies_of, shuffled
 from basketwave.operators.weights import HOUSEHOLD_MONTH, by_month
 from basketwave.sources.schemas import require_columns
 
@@ -26,7 +26,7 @@ def unaudited(movements: DataFrame) -> DataFrame:
 def counted_purchases(movements: DataFrame) -> DataFrame:
     """One row per purchase, with its number of ``copies``."""
     details = (F.expr(f"max({name}) AS {name}") for name in DETAILS)
-    return movements.groupBy(*PURCHASE).agg(*details, F.expr("double(count(*)) AS copies"))
+    return movements.groupBy(*PURCHASE).agg(*details, F.expr(f"sum({copies_of(movements)}) AS copies"))
 
 
 def for_each_panel(movements: DataFrame, weights: DataFrame) -> DataFrame:
@@ -56,8 +56,7 @@ def compensated_purchases(movements: DataFrame, movement_panel: DataFrame, detai
     takes the place of a join.
     """
     keys = [*PURCHASE, *panel_key(movements)]
-    copies = "copies" if "copies" in movements.columns else "1D AS copies"
-    rows = movements.selectExpr(*keys, *details, copies).unionByName(
+    rows = movements.selectExpr(*keys, *details, f"{copies_of(movements)} AS copies").unionByName(
         movement_panel.selectExpr(*keys, "rwcompen"), allowMissingColumns=True
     )
     summed = [

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of
-from basketwave.operators.articles import VERSION, with_counted_versions
+from basketwave.operators.articles import VERSION, with_counted_versions, with_versions
 from basketwave.operators.axes import AXIS_KEYS, with_product_axis
 from basketwave.operators.joins import counted, join_counted, shuffled, uncounted
 from basketwave.operators.periods import Calendar, Period
@@ -34,7 +34,8 @@ def market_facts(tables: Warehouse, period: Period, panel: int, universe: DataFr
     require_columns(universe, VERSION, "the article universe")
     calendar = Calendar.of(period)
     traits = [name for name in universe.columns if name not in VERSION]
-    purchases = counted_purchases(unaudited(calendar.clip(tables["movements"], "movedate")))
+    movements = unaudited(calendar.clip(tables["movements"], "movedate"))
+    purchases = counted_purchases(with_versions(movements, universe.select(*VERSION), "left_semi"))
     in_market = with_counted_versions(purchases, universe, traits)
     return _weighted(in_market, tables, calendar, panel).select(*traits, *_FACT)
 
@@ -42,7 +43,8 @@ def market_facts(tables: Warehouse, period: Period, panel: int, universe: DataFr
 def _weighted(purchases: DataFrame, tables: Warehouse, calendar: Calendar, panel: int) -> DataFrame:
     weights = calendar.clip(tables.of_panel("weights_monthly", panel), "dt_start")
     waves = weight_waves(weights, tables["panels"], calendar).select("hhkey", "rwbasis", "weight_wave")
-    spans = with_projection(counted(weights, "hhkey", "id_panel", "dt_start", "dt_end", "continuo"), tables["panels"])
+    inside = calendar.cut_short(weights, "dt_start", "dt_end")
+    spans = with_projection(counted(inside, "hhkey", "id_panel", "dt_start", "dt_end", "continuo"), tables["panels"])
     monthly = by_month(spans.withColumnRenamed("continuo", "fullmasw").join(shuffled(waves), "hhkey"))
 
     panel_rows = counted(calendar.clip(tables.of_panel("movement_panel", panel), "movedate"), *PURCHASE, "rwcompen")

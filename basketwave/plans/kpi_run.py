@@ -17,6 +17,7 @@ from basketwave.operators.axes import (
     AXIS_KEYS,
     SHOP,
     axis_keys,
+    on_product_axis,
     only_positions,
     with_article_axis,
     with_product_axis,
@@ -24,7 +25,7 @@ from basketwave.operators.axes import (
 )
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.periods import PERIOD, Calendar, Period
-from basketwave.operators.purchases import compensated_purchases, for_each_panel, unaudited
+from basketwave.operators.purchases import compensated_purchases, counted_purchases, for_each_panel, unaudited
 from basketwave.operators.rollup import household_months, period_buyers, trip_totals, weighted_trips
 from basketwave.operators.weights import PANEL_PERIOD, continuous_sample, weight_cover, weight_waves
 from basketwave.sources.schemas import require_columns
@@ -129,9 +130,10 @@ def market_kpis(
             raise ValueError("a market needs packing codes and product groups, or a universe of articles")
         universe = article_universe(tables["articles"], packing_codes, product_groups)
     require_columns(universe, VERSION, "the article universe")
-    purchases = _compensated(tables, unaudited(tables["movements"]), calendar, panel)
+    # Articles come first, so that purchases outside the market are dropped before any shuffle by purchase.
+    in_market = with_counted_versions(unaudited(tables["movements"]), _current(universe, calendar))
     keys = ["article"] if by_article else []
-    trips = trip_totals(with_counted_versions(purchases, _current(universe, calendar)), keys)
+    trips = trip_totals(_compensated(tables, in_market, calendar, panel), keys)
     cut = None if household_filter is None else HouseholdCut.by_filter(household_filter, "year", standalone=True)
     run = kpis_from_trips(tables, trips, keys, calendar, panel=panel, shop_axis=shop_axis, shop_suffix="", cut=cut)
     return replace(run, measures=[name for name in run.measures if name != "volume_su"])
@@ -141,10 +143,16 @@ def _current(versions: DataFrame, calendar: Calendar) -> DataFrame:
     return calendar.overlapping(versions, "reporting_from", "to_date")
 
 
+def _daily_weights(tables: Warehouse, calendar: Calendar, panel: int | None) -> DataFrame:
+    """The monthly weights that can cover a purchase in one of the periods."""
+    weights = calendar.clip(tables.of_panel("weights_monthly", panel), "dt_start")
+    return calendar.cut_short(weights, "dt_start", "dt_end")
+
+
 def _compensated(tables: Warehouse, movements: DataFrame, calendar: Calendar, panel: int | None) -> DataFrame:
     movements = calendar.clip(movements, "movedate")
     if panel is None:
-        movements = for_each_panel(movements, calendar.clip(tables["weights_monthly"], "dt_start"))
+        movements = for_each_panel(movements, _daily_weights(tables, calendar, panel))
     movement_panel = calendar.clip(tables.of_panel("movement_panel", panel), "movedate")
     return compensated_purchases(movements, movement_panel)
 
@@ -160,7 +168,11 @@ def position_trips(
 ) -> DataFrame:
     """The first part of :func:`position_kpis`: compensated amounts per trip and position."""
     axis = only_positions(calendar.clip(tables["axis_movement"], "movedate"), positions)
-    purchases = with_product_axis(_compensated(tables, tables["movements"], calendar, panel), axis)
+    movements = tables["movements"]
+    if panel is None:
+        # Dealing purchases out to their panels takes further shuffles, which those on no axis are spared.
+        movements = on_product_axis(counted_purchases(movements), axis)
+    purchases = with_product_axis(_compensated(tables, movements, calendar, panel), axis)
     keys = list(AXIS_KEYS)
     if units is not None and units.columns:
         factors = unit_factors(_current(tables["articles"], calendar), units)
@@ -185,8 +197,7 @@ def kpis_from_trips(
     repeat_rate: bool = False,
 ) -> KpiRun:
     """Weigh trip totals by ``keys``, cut them by shop, and go on as :func:`kpis_from_months`."""
-    weights = calendar.clip(tables.of_panel("weights_monthly", panel), "dt_start")
-    trips = weighted_trips(trips, weight_cover(weights, tables["panels"]))
+    trips = weighted_trips(trips, weight_cover(_daily_weights(tables, calendar, panel), tables["panels"]))
     if shop_axis is not None:
         trips = with_shop_axis(trips, shop_axis, shop_suffix)
         keys = [*keys, *axis_keys(shop_suffix)]

@@ -38,6 +38,8 @@ class HouseholdMonths:
         """Compute the given months afresh and leave the others as they are; by default, compute all."""
         calendar = Calendar.every(1) if months is None else Calendar.rolling(months, [1])
         weights = calendar.overlapping(self._tables.of_panel("weights_monthly", self._panel), "dt_start", "dt_end")
+        if calendar.listed:
+            weights = calendar.cut_short(weights, "dt_start", "dt_end")
         cover = _one_total_per_month(weight_cover(weights, self._tables["panels"]))
         trips = weighted_trips(position_trips(self._tables, calendar, panel=self._panel), cover)
         replaced = [period.month_end for period in calendar.listed] or self.table.partitions
@@ -95,6 +97,7 @@ class MonthlyTotals:
         if not arrivals.size:
             return
         weights = arrivals.calendar.overlapping(self._tables["weights_monthly"], "dt_start", "dt_end")
+        weights = arrivals.calendar.cut_short(weights, "dt_start", "dt_end")
         tables = arrivals.within(self._tables).replacing(weights_monthly=weights)
         measures = {
             "n_lines": "bigint(n_lines)",

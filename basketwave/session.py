@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A KPI plan generates more classes than the default cache holds, and streams run it batch after batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Most aggregations here have millions of groups, which only ever miss the small first-level hash map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -90,13 +90,16 @@ def _with_trips(buyers: DataFrame, new_trips: DataFrame) -> DataFrame:
 
 
 class CompensatedPurchases(StreamJob):
-    """Purchases paired with their panel rows, whichever arrives first; until then a purchase is not ``matched``."""
+    """Purchases paired with their panel rows, whichever arrives first; until then a purchase is not ``matched``.
+
+    The stored pairs are also the job's state: each says how often its purchase and its panel row
+    have arrived, and a side that is still missing is null.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        columns = "id_rec bigint, movedate date, hhkey bigint, valuetot double, rwcompen double"
-        self._arrived = self._table("arrived", f"{columns}, is_purchase boolean", _MONTH)
-        self._pairs = self._table("pairs", f"{columns}, compensated_value double, matched boolean", _MONTH)
+        purchase = "id_rec bigint, movedate date, hhkey bigint, valuetot double, purchase_rows bigint"
+        self._pairs = self._table("pairs", f"{purchase}, rwcompen double, panel_rows bigint", _MONTH)
 
     @staticmethod
     def both(movements: DataFrame, movement_panel: DataFrame, panel: int) -> DataFrame:
@@ -107,13 +110,33 @@ class CompensatedPurchases(StreamJob):
         return purchases.unionByName(weights, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        self._arrived.append(batch, delivery)
-        months = self._arrived.read(self._arrived.partitions_of(delivery))
-        purchases = counted(months.where("is_purchase"), *PURCHASE, "hhkey", "valuetot")
-        weights = counted(months.where("NOT is_purchase"), *PURCHASE, "rwcompen").withColumn("matched", F.lit(True))
-        pairs = uncounted(join_counted(purchases, shuffled(weights), PURCHASE, "left"), *PURCHASE)
-        derived = {"compensated_value": F.expr("valuetot * rwcompen"), "matched": F.isnotnull("matched")}
-        self._pairs.replace(pairs.withColumns(derived), delivery=delivery)
+        stored = self._pairs.read(self._pairs.partitions_for(batch))
+        rows = stored.unionByName(batch, allowMissingColumns=True)
+        purchases = (
+            rows.where("is_purchase OR purchase_rows > 0")
+            .groupBy(*PURCHASE)
+            .agg(
+                F.max("hhkey").alias("hhkey"),
+                F.max("valuetot").alias("valuetot"),
+                F.expr("zeroifnull(max(purchase_rows)) + count(is_purchase) AS purchase_rows"),
+            )
+        )
+        weights = (
+            rows.where("NOT is_purchase OR panel_rows > 0")
+            .groupBy(*PURCHASE, "rwcompen")
+            .agg(F.expr("zeroifnull(max(panel_rows)) + count(is_purchase) AS panel_rows"))
+        )
+        self._pairs.replace(purchases.join(shuffled(weights), PURCHASE, "full"), delivery=delivery)
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        pairs = self._pairs.read().selectExpr(
+            *PURCHASE,
+            "hhkey",
+            "valuetot",
+            "rwcompen",
+            "valuetot * rwcompen AS compensated_value",
+            "panel_rows IS NOT NULL AS matched",
+            "double(purchase_rows) * coalesce(panel_rows, 1) AS copies",
+        )
+        # Only the repeated pairs need the shuffle that deals out their copies.
+        return pairs.where("copies = 1").drop("copies").union(uncounted(pairs.where("copies > 1"), *PURCHASE))

@@ -61,6 +61,22 @@ def test_a_period_ignores_weights_that_began_before_it(spark):
     assert rows_of(result, "duration", "value", "trips_raw", "trips_fullmass") == [(1, 10, 1, 1), (2, 60, 1, 3)]
 
 
+def test_an_open_ended_weight_covers_purchases_but_is_no_part_of_the_population(spark):
+    weights = [weight(1, JANUARY, 5.0, dt_end=date.max), weight(1, FEBRUARY, 3.0)]
+    tables = warehouse(spark, weights_monthly=weights, **purchases({"hhkey": 1, "movedate": date(2023, 3, 31)}))
+    for calendar in (QUARTER, Calendar.every(3)):
+        assert rows_of(position_kpis(tables, calendar, panel=1).table, "value", "population") == [(50, 1)]
+
+
+def test_repeated_articles_multiply_a_market_in_every_panel(spark):
+    panels = [{"id_panel": panel, "projectc": 1000.0} for panel in (1, 2)]
+    weights = [weight(1, JANUARY), weight(1, JANUARY, id_panel=2)]
+    tables = warehouse(spark, panels=panels, weights_monthly=weights, **purchases(item(1, 5), item(1, 6, article=2)))
+    universe = table(spark, "articles", [{"article": 1, **ALWAYS}] * 3)
+    result = market_kpis(tables, MONTH, panel=None, universe=universe).table
+    assert rows_of(result, "id_panel", "value", "trips_raw") == [(1, 30, 1), (2, None, 1)]
+
+
 def test_copies_multiply_without_being_joined_row_by_row(spark):
     # Joined row by row, these 100,000 copies in each of four tables would make 10**20 facts.
     tables = warehouse(spark, weights_monthly=[weight(1, JANUARY)], **purchases(item(1, 5)))

@@ -52,6 +52,13 @@ def test_dates_between_distant_periods_are_not_read(spark):
     assert rows_of(clipped, "movedate") == [(date(2021, 12, 31),), (date(2023, 1, 1),)]
 
 
+def test_an_interval_is_cut_short_where_its_periods_end(spark):
+    ends = (date(2023, 2, 28), date.max)
+    rows = table(spark, "weights_monthly", [{"dt_start": date(2023, 2, 1), "dt_end": end} for end in ends])
+    for calendar, end in ((Calendar.of(Period.year(2023)), date(2023, 12, 31)), (Calendar.every(3), date(2023, 3, 31))):
+        assert rows_of(calendar.cut_short(rows, "dt_start", "dt_end"), "dt_end") == [(ends[0],), (end,)]
+
+
 def test_available_periods_include_months_without_purchases(spark):
     rows = bought_on(spark, date(2023, 1, 5), date(2023, 3, 9), date(2023, 3, 9))
     assert latest_month(rows) == date(2023, 3, 1)

@@ -150,6 +150,16 @@ def test_purchases_and_panel_rows_pair_up_whichever_comes_first(spark, tmp_path,
     ]
 
 
+def test_repeats_multiply_pairs_even_if_they_arrive_in_different_batches(spark, folder):
+    item = ITEMS["movements"][0]
+    batches = (([item], [item, {**item, "rwcompen": 2.0}]), ([item, item], []), ([], [item]))
+    job = CompensatedPurchases(spark, folder)
+    for number, (movements, panel_rows) in enumerate(batches):
+        batch = job.both(table(spark, "movements", movements), table(spark, "movement_panel", panel_rows), panel=1)
+        job.apply(batch, str(number))
+    assert rows_of(job.result(), "compensated_value") == [(10,)] * 6 + [(20,)] * 3
+
+
 def test_each_export_file_is_stacked_once_by_its_own_header(spark, tmp_path, folder, stop_and_resume):
     inbox = tmp_path / "inbox"
     (inbox / "old").mkdir(parents=True)
