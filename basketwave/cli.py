@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketwave.operators.articles import NO_FACTOR, UnitFactors
+from basketwave.operators.exports import METRICS
+from basketwave.operators.labels import LABEL
 from basketwave.operators.periods import PERIOD, Calendar, latest_month, month_range
 from basketwave.plans.data_audit import audit_tables
 from basketwave.plans.filter_store import FilterStore
@@ -19,15 +22,20 @@ from basketwave.sources.csv_folder import stack_household_lists
 from basketwave.sources.folders import save
 from basketwave.sources.schemas import UNIT_FACTORS
 from basketwave.sources.warehouse import Warehouse
+from basketwave.streaming.exports import StackedExports
 from basketwave.streaming.households import FilterMembers
 from basketwave.streaming.job import table_stream
-from basketwave.streaming.purchases import RepeatBuyers, Trips
+from basketwave.streaming.purchases import CompensatedPurchases, RepeatBuyers, Trips
 from basketwave.streaming.reports import MonthlyVolumes, QuarterlyKpis
 
 log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 200
 
+# The table that holds each kind of axis.
+_CUTS = {"article": "axis_members", "shop": "axis_members", "household": "axis_household"}
+_AXES = {"product": "axis_movement", **_CUTS}
+
 # For each streaming job: the table that streams in, and how to make the job from tables, folder and panel.
 _STREAMS = {
     "monthly-volumes": ("movements", MonthlyVolumes),
@@ -59,25 +67,30 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=60)
 
 
+def _axis(tables: Warehouse, options: argparse.Namespace, kind: str) -> DataFrame:
+    rows, chosen = tables[_AXES[kind]], getattr(options, f"{kind}_axes")
+    return rows.where(F.col("id_axis").isin(chosen)) if chosen else rows
+
+
+def _published(spark: SparkSession, store: str, client: str, label: str) -> DataFrame:
+    return FilterStore(spark, store, [client]).members(client, label)
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = _tables(spark, options)
-    members = None
-    if options.filter:
-        store, client, label = options.filter
-        members = FilterStore(spark, store, [client]).members(client, label)
+    cuts = [kind for kind in _CUTS if kind in options.by or getattr(options, f"{kind}_axes")]
     batch = run_report_batch(
-        tables,
+        tables.replacing(axis_movement=_axis(tables, options, "product")),
         options.output,
         panel=options.panel,
         month_ends=_month_ends(tables, options),
         durations=options.durations,
         positions=options.positions and range(options.positions[0], options.positions[1] + 1),
-        article_axis=tables["axis_members"] if "article" in options.by else None,
-        shop_axis=tables["axis_members"] if "shop" in options.by else None,
-        household_axis=tables["axis_household"] if "household" in options.by else None,
-        household_filter=members,
+        **{f"{kind}_axis": _axis(tables, options, kind) for kind in cuts},
+        household_filter=_published(spark, *options.filter) if options.filter else None,
         units=UnitFactors(volume=options.unit_factor),
         repeat_rate=options.repeat_rate,
+        show_empty=options.show_empty,
         periods_per_job=options.periods_per_job,
     )
     _show(batch.summary().orderBy(*PERIOD))
@@ -89,9 +102,9 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
         tables,
         options.output,
         Calendar.rolling(_month_ends(tables, options), options.durations),
-        dict(options.filter),
+        dict(options.filter) | {name: _published(spark, *where) for name, *where in options.published},
         panel=options.panel,
-        shop_axis=tables["axis_members"],
+        shop_axis=_axis(tables, options, "shop"),
         packing_codes=options.packing_codes,
         product_groups=options.product_groups,
     )
@@ -110,6 +123,14 @@ def _publish_filters(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(store.publish(tables["filter_requests"], tables["households"]).orderBy("request_id"))
 
 
+def _publish_condition(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, households = FilterStore(spark, options.output, options.clients), _tables(spark, options)["households"]
+    outcome = store.publish_condition(options.client, options.label, options.condition, households).first()
+    if outcome.status != "published":
+        raise SystemExit(f"{outcome.flt_name}: {outcome.status}")
+    log.info("%s has id %d and %d households", outcome.flt_name, outcome.id_flt, outcome.households)
+
+
 def _pivot(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(digest_exports(spark, options.folder, options.output).coverage)
 
@@ -128,6 +149,23 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job.start(table_stream(spark, table, options.inbox), options.every).awaitTermination()
 
 
+def _pair_purchases(spark: SparkSession, options: argparse.Namespace) -> None:
+    purchases = table_stream(spark, "movements", options.purchases)
+    panel_rows = table_stream(spark, "movement_panel", options.panel_rows)
+    stream = CompensatedPurchases.both(purchases, panel_rows, options.panel)
+    CompensatedPurchases(spark, options.output).start(stream, options.every).awaitTermination()
+
+
+def _watch_exports(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = StackedExports(spark, options.folder, options.output, options.columns)
+    job.start(job.arrivals(), options.every).awaitTermination()
+
+
+def _add_axes(job: argparse.ArgumentParser, *kinds: str) -> None:
+    for kind in kinds:
+        job.add_argument(f"--{kind}-axes", type=int, nargs="+", metavar="ID", help=f"report by just these {kind} axes")
+
+
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     source = tables.add_mutually_exclusive_group(required=True)
@@ -155,29 +193,48 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add_job("report", _report, periods, "write a labelled KPI report per period, skipping finished ones")
     report.add_argument("--positions", type=int, nargs=2, metavar=("FROM", "TO"))
-    report.add_argument("--by", nargs="+", choices=("article", "shop", "household"), default=[])
+    report.add_argument("--by", nargs="+", choices=_CUTS, default=[], help="report by all axes of these kinds")
+    _add_axes(report, *_AXES)
     report.add_argument("--filter", nargs=3, metavar=("STORE", "CLIENT", "LABEL"), help="a published household filter")
     report.add_argument("--unit-factor", choices=UNIT_FACTORS, default=NO_FACTOR)
     report.add_argument("--repeat-rate", action="store_true")
+    report.add_argument("--show-empty", action="store_true", help="list every visible product position, bought or not")
     report.add_argument("--periods-per-job", type=int, help="write this many periods at a time (default: all)")
 
     export = add_job("export", _export, periods, "write a market's retailer report per filter and period as CSV")
     export.add_argument("--packing-codes", type=int, nargs="+", required=True)
     export.add_argument("--product-groups", nargs="+", required=True)
-    export.add_argument("--filter", nargs=2, action="append", required=True, metavar=("NAME", "CONDITION"))
+    export.add_argument("--filter", nargs=2, action="append", default=[], metavar=("NAME", "CONDITION"))
+    published = ("NAME", "STORE", "CLIENT", "LABEL")
+    export.add_argument("--published", nargs=4, action="append", default=[], metavar=published, help="a stored filter")
+    _add_axes(export, "shop")
 
     add_job("pivot", _pivot, folder, "stack a folder of exports and pivot them by period")
     add_job("stack-lists", _stack_lists, folder, "stack a folder of household lists into one table")
     add_job("audit", _audit, periods, "check the loaded data before a batch")
 
     publish = add_job("publish-filters", _publish_filters, tables, "check, register and store the requested filters")
-    publish.add_argument("--clients", nargs="+", required=True, help="the clients that may own filters")
+    condition = add_job("publish-condition", _publish_condition, tables, "check, register and store a SQL condition")
+    for argument in ("client", "label", "condition"):
+        condition.add_argument(argument)
+    for job in (publish, condition):
+        job.add_argument("--clients", nargs="+", required=True, help="the clients that may own filters")
 
     stream = add_job("stream", _stream, tables, "take in newly arrived files and update a stored result")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the Parquet files arrive")
     stream.add_argument("--panel", type=int, default=1)
-    stream.add_argument("--every", help="keep running, at an interval such as '1 hour' (default: stop when caught up)")
+
+    pair = add_job("pair-purchases", _pair_purchases, None, "pair arriving purchases with their arriving panel rows")
+    pair.add_argument("--purchases", required=True, help="folder in which the movements arrive")
+    pair.add_argument("--panel-rows", required=True, help="folder in which the movement_panel rows arrive")
+    pair.add_argument("--panel", type=int, default=1)
+
+    watch = add_job("watch-exports", _watch_exports, folder, "add newly arrived exports to a stacked table")
+    watch.add_argument("--columns", nargs="+", default=["month_end", *LABEL, *METRICS], help="default: as in export")
+
+    for job in (stream, pair, watch):
+        job.add_argument("--every", help="keep running, at an interval such as '1 hour' (default: stop when caught up)")
 
     standard = add_job("standard", _standard, None, "store one of the standard reports as a Parquet table")
     standard.add_argument("name", choices=STANDARD_REPORTS, metavar="name", help="one of %(choices)s")

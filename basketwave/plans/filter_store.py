@@ -75,8 +75,28 @@ class FilterStore:
             .join(member_counts(members, "request_id"), "request_id", "left")
             .selectExpr("request_id", "zeroifnull(households) AS households")
         )
+        return self._store(requests.join(sizes, "request_id", "left"), members)
+
+    def publish_condition(self, client: str, label: str, condition: str, households: DataFrame) -> DataFrame:
+        """:meth:`publish` for one filter that is written as a SQL condition, which may combine any answers.
+
+        The text runs with the session's rights, so take it only from people who may run SQL.
+        """
+        counts = _count_conditions(households, {0: condition}) if is_valid_condition(households, condition) else {}
+        request = self._spark.range(1).select(
+            F.col("id").alias("request_id"),
+            F.lit(None).cast("bigint").alias("id_flth"),
+            F.lit(client).alias("client_schema"),
+            F.lit(label).alias("flt_label"),
+            F.lit(counts[0][0] if counts else None).cast("bigint").alias("households"),
+        )
+        members = condition_members(households, dict.fromkeys(counts, condition))
+        return self._store(request, members.withColumnRenamed("id_flt", "request_id")).drop("request_id")
+
+    def _store(self, requests: DataFrame, members: DataFrame) -> DataFrame:
+        """Register, store and recount requests whose ``households`` have been counted; null marks an invalid one."""
         failure = "CASE WHEN households IS NULL THEN 'invalid_rule' WHEN households = 0 THEN 'empty' END"
-        registered = self.register(requests.join(sizes, "request_id", "left").withColumn("status", F.expr(failure)))
+        registered = self.register(requests.withColumn("status", F.expr(failure)))
 
         latest = F.expr("max(if(id_flt IS NULL, NULL, request_id))").over(Window.partitionBy(*NAME))
         status = "CASE WHEN id_flt IS NULL THEN status WHEN request_id = latest THEN 'published' ELSE 'replaced' END"

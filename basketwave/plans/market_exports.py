@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +39,31 @@ def retailer_report(tables: Warehouse, calendar: Calendar, *, panel: int, shop_a
     return with_labels(with_ratios(kpis), tables["axis_data"], name_hidden=True)
 
 
+def _numbered_members(tables: Warehouse, filters: Iterable[str | DataFrame]) -> DataFrame:
+    """Conditions and member lists as one list, in which ``id_flt`` is each filter's place."""
+    parts, conditions = [], {}
+    for place, hh_filter in enumerate(filters):
+        if isinstance(hh_filter, str):
+            conditions[place] = hh_filter
+        else:
+            parts.append(hh_filter.selectExpr(f"{place}L AS id_flt", "hhkey", "dt_year"))
+    if conditions:
+        parts.append(condition_members(tables["households"], conditions))
+    return reduce(DataFrame.union, parts)
+
+
 def write_filter_exports(
-    tables: Warehouse, folder: str, calendar: Calendar, filters: Mapping[str, str], **report
+    tables: Warehouse, folder: str, calendar: Calendar, filters: Mapping[str, str | DataFrame], **report
 ) -> DataFrame:
     """Write a :func:`retailer_report` per filter and period as ``kpi_<duration>_<month_end>__<filter>.csv``.
 
-    ``filters`` maps names to SQL conditions on the households. All reports come from one pass over
-    the purchases; their rows are returned with the filter's name as ``hh_filter``.
+    ``filters`` maps names to SQL conditions on the households, or to published member lists. All reports
+    come from one pass over the purchases; their rows are returned with the filter's name as ``hh_filter``.
     """
     unfit = [name for name in filters if not name or "__" in name or "/" in name]
     if unfit or not filters:
         raise ValueError(f"exports need filters whose names are not empty and hold neither '__' nor '/': {unfit}")
-    members = condition_members(tables["households"], dict(enumerate(filters.values())))
+    members = _numbered_members(tables, filters.values())
     reports = retailer_report(tables, calendar, household_filter=members, **report)
     name = F.lit(list(filters))[F.col("id_flt").cast("int")]
     reports = reports.select(

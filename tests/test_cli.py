@@ -4,7 +4,10 @@ from datetime import date
 import pytest
 
 from basketwave.cli import main
-from basketwave.streaming.purchases import Trips
+from basketwave.plans.market_exports import read_exports
+from basketwave.streaming.exports import StackedExports
+from basketwave.streaming.purchases import CompensatedPurchases, Trips
+from tests.compare import assert_same_rows
 from tests.tables import purchases, rows_of, table
 
 
@@ -21,6 +24,27 @@ def test_a_published_filter_feeds_the_report_for_the_latest_month(spark, run, tm
     assert rows_of(reports.distinct()) == [("2024-08-01", 7, 1), ("2024-08-01", 7, 2)]
 
 
+def test_a_report_is_cut_by_just_the_chosen_axes(spark, run, tmp_path):
+    run("report {tables} --output {out} --last 2023-12 --product-axes 11 --shop-axes 31")
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("id_axis", "id_axis_shop").distinct()) == [(11, 31)]
+
+
+def test_a_published_condition_gives_the_same_export_as_its_text(spark, run, tmp_path):
+    rural = "\"community_size = 'village'\""
+    store = "{tables} --output {out}/filters --clients acct_food"
+    with pytest.raises(SystemExit, match="flth_rural: empty"):
+        run(f"publish-condition acct_food Rural false {store}")
+    run(f"publish-condition acct_food Rural {rural} {store}")
+    run(
+        "export {tables} --output {out}/exports --last 2023-12 --packing-codes 1 2 --product-groups dairy "
+        "--published stored {out}/filters acct_food Rural --filter typed " + rural
+    )
+    exports = read_exports(spark, str(tmp_path / "exports"))
+    stored, typed = (exports.where(f"hh_filter = '{name}.csv'").drop("hh_filter") for name in ("stored", "typed"))
+    assert stored.count() > 0
+    assert_same_rows(stored, typed)
+
+
 def test_exports_feed_the_pivot(spark, run, tmp_path):
     run(
         "export {tables} --output {out}/exports --first 2023-03 --last 2023-06 --packing-codes 1 2 "
@@ -61,3 +85,20 @@ def test_a_stream_catches_up_and_stops(spark, run, tmp_path):
     for _ in range(2):
         run("stream trips {tables} --inbox {out}/inbox --output {out}/trips")
     assert rows_of(Trips(spark, str(tmp_path / "trips")).result(), "hhkey", "n_items") == [(1, 1)]
+
+
+def test_two_inboxes_are_paired(spark, run, tmp_path):
+    items = purchases({"hhkey": 1, "movedate": date(2023, 1, 1), "rwcompen": 2.0})
+    for name in ("movements", "movement_panel"):
+        table(spark, name, items[name]).write.parquet(str(tmp_path / name))
+    run("pair-purchases --purchases {out}/movements --panel-rows {out}/movement_panel --output {out}/pairs")
+    assert rows_of(CompensatedPurchases(spark, str(tmp_path / "pairs")).result(), "compensated_value") == [(20,)]
+
+
+def test_an_export_folder_is_watched(spark, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "kpi__rural.csv").write_text("value,month_end\n2,2023-03-01\n")
+    run("watch-exports {out}/inbox --output {out}/stack")
+    stack = StackedExports(spark, str(inbox), str(tmp_path / "stack"), ["month_end", "value", "buyers"]).result()
+    assert rows_of(stack) == [("rural.csv", date(2023, 3, 1), 2, None)]

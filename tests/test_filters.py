@@ -84,6 +84,23 @@ def test_publishing_replaces_one_list_and_leaves_the_others(spark, open_store, h
         store.members("shop", "Other")
 
 
+def test_a_condition_replaces_the_list_of_its_name_and_keeps_the_id(spark, open_store, households):
+    open_store().publish(requests(spark, {"flt_label": "Target", "id_flth": 8}), households)
+    outcome = open_store().publish_condition("shop", "TARGET", "community_size = 'capital' OR age_2 = '40'", households)
+    assert rows_of(outcome) == [("shop", "flth_target", "published", 8, 2)]
+    assert rows_of(open_store().members("shop", "Target")) == [(8, 2, DAY), (8, 3, DAY)]
+
+
+@pytest.mark.parametrize(
+    ("client", "condition", "status"),
+    [("shop", "garden = 'large'", "invalid_rule"), ("shop", "hhkey < 0", "empty"), ("stranger", "true", "bad_client")],
+)
+def test_a_refused_condition_leaves_no_trace(open_store, households, client, condition, status):
+    outcome = open_store().publish_condition(client, "Target", condition, households)
+    assert rows_of(outcome, "status", "id_flt") == [(status, None)]
+    assert open_store().catalogue.partitions == open_store().lists.partitions == []
+
+
 def test_a_stored_list_that_differs_from_its_check_is_reported(spark, open_store, households, monkeypatch):
     store = open_store()
     replace = store.lists.replace
