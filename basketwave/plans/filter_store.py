@@ -17,10 +17,11 @@ from basketwave.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-_LIST_SCHEMA = "client_schema string, flt_name string, id_flt bigint, hhkey bigint, dt_year date"
+_LIST_SCHEMA = "list_key bigint, id_flt bigint, hhkey bigint, dt_year date"
 
-# A list's folder is named after its client and name; a name too long for a folder is replaced by its digest.
-_LIST_FOLDER = "concat(client_schema, '.', if(length(flt_name) > 128, sha2(flt_name, 256), flt_name))"
+# A list is stored under a 60-bit digest of its client and name. Names can be long, and every member
+# would otherwise carry one through the sort that comes before writing.
+_LIST_KEY = "bigint(conv(left(sha2(concat(client_schema, '.', flt_name), 256), 15), 16, 10))"
 
 # How a well-formed condition fails on the data, say by comparing 'N/A' with a number.
 _DATA_ERRORS = (
@@ -39,15 +40,15 @@ class FilterStore:
         self._spark = spark
         self._clients = tuple(clients)
         self.catalogue = StoredTable(spark, f"{path}/catalogue", CATALOGUE_SCHEMA, "'all'")
-        self.lists = StoredTable(spark, f"{path}/lists", _LIST_SCHEMA, _LIST_FOLDER)
+        self.lists = StoredTable(spark, f"{path}/lists", _LIST_SCHEMA, "list_key", rebalance=False)
 
     def members(self, client: str, label: str) -> DataFrame:
         """A published filter's member list, as the KPI runs take it."""
         name = {"client_schema": F.lit(client), "flt_name": filter_name(F.lit(label))}
-        (folder,) = self._spark.range(1).withColumns(name).selectExpr(_LIST_FOLDER).first()
-        if folder not in self.lists.partitions:
+        (key,) = self._spark.range(1).withColumns(name).selectExpr(_LIST_KEY).first()
+        if str(key) not in self.lists.partitions:
             raise KeyError(f"client {client!r} has no published filter {label!r}")
-        return self.lists.read([folder]).select("id_flt", "hhkey", "dt_year")
+        return self.lists.read([key]).select("id_flt", "hhkey", "dt_year")
 
     def register(self, requests: DataFrame) -> DataFrame:
         """Get or create an id for each request; see :func:`~basketwave.operators.catalogue.resolve_ids`.
@@ -100,14 +101,16 @@ class FilterStore:
 
         latest = F.expr("max(if(id_flt IS NULL, NULL, request_id))").over(Window.partitionBy(*NAME))
         status = "CASE WHEN id_flt IS NULL THEN status WHEN request_id = latest THEN 'published' ELSE 'replaced' END"
-        outcomes = registered.withColumn("latest", latest).withColumn("status", F.expr(status))
+        outcomes = registered.withColumn("latest", latest).withColumns(
+            {"status": F.expr(status), "list_key": F.expr(_LIST_KEY)}
+        )
 
         publication = unique_name("publication")
-        published = outcomes.where("status = 'published'").select("request_id", *NAME, "id_flt")
+        published = outcomes.where("status = 'published'").select("request_id", "list_key", "id_flt")
         self.lists.replace(members.join(published, "request_id"), delivery=publication)
 
-        stored = member_counts(self.lists.rows_of(publication), *NAME).selectExpr(*NAME, "households AS stored")
-        return outcomes.join(stored, NAME, "left").selectExpr(
+        recount = member_counts(self.lists.rows_of(publication), "list_key")
+        return outcomes.join(recount.selectExpr("list_key", "households AS stored"), "list_key", "left").selectExpr(
             "request_id",
             *NAME,
             "if(status = 'published' AND stored IS DISTINCT FROM households, 'mismatch', status) AS status",

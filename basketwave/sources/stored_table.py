@@ -37,11 +37,13 @@ class StoredTable:
     """The table at ``path`` as it was when opened, plus this object's own updates.
 
     ``partition`` is a SQL expression over the table's columns; a partition is named by its value as
-    text. An update fails if another writer got in first.
+    text. An update fails if another writer got in first. Rows are shuffled into files of even size
+    unless ``rebalance`` is off, which suits tasks that each have plenty of rows for every partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, *, rebalance: bool = True) -> None:
         self._spark = spark
+        self._rebalance = rebalance
         self._root = Location.at(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._index = _Index(partition)
@@ -125,7 +127,9 @@ class StoredTable:
             *(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema),
             f"{self._index.partition} AS {_PART}",
         )
-        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet((self._root / update).path)
+        if self._rebalance:
+            placed = placed.hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet((self._root / update).path)
         return update
 
     def _commit(self, folders: dict[str, list[str]], delivery: str | None, update: str) -> None:
