@@ -4,8 +4,10 @@ For ``bought`` and ``sample`` see :mod:`basketwave.analyses.buyers`.
 """
 
 import math
-from itertools import accumulate
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,16 @@ from basketwave.analyses.buyers import (
     with_population,
     yearly,
 )
-from basketwave.functions.arithmetic import percent
+from basketwave.functions.arithmetic import percent, sums
 from basketwave.functions.nbd import extrapolate_penetration
-from basketwave.operators.axes import POSITION
-from basketwave.operators.crosstab import crosstab
 from basketwave.operators.joins import shuffled
 
-_HASH_RANGE = 2**32
+# The chances that a Poisson count with mean 1 is at most 0, 1, 2 and so on.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
+
+# The SplitMix64 generator (Steele, Lea and Flood, 2014): its increment, then its shifts and multipliers.
+_INCREMENT = 0x9E3779B97F4A7C15
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 def half_year_forecast(bought: DataFrame, sample: DataFrame) -> DataFrame:
@@ -53,11 +58,38 @@ def half_year_forecast(bought: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def _poisson_draw(seed: str) -> str:
-    """SQL that turns a uniform 32-bit ``seed`` into a Poisson count with mean 1."""
-    below = accumulate(math.exp(-1) / math.factorial(count) for count in range(12))
-    steps = " ".join(f"WHEN {seed} < {round(share * _HASH_RANGE)} THEN {count}" for count, share in enumerate(below))
-    return f"CASE {steps} ELSE 12 END"
+def _resampled_weights(households: DataFrame, resamples: int) -> DataFrame:
+    """Per year, position and ``resample``, the ``weight`` of the buyers drawn; resample 0 is the sample itself.
+
+    A household has a ``seed``, a ``weight`` and the array of positions it ``bought``. Tasks add up a
+    batch of households at a time, so a household's draws never become rows.
+    """
+
+    def draws(seeds: np.ndarray) -> np.ndarray:
+        state = seeds.astype(np.uint64)[:, None] + np.arange(resamples + 1, dtype=np.uint64) * np.uint64(_INCREMENT)
+        for shift, multiplier in _MIXING_STEPS:
+            state = (state ^ (state >> np.uint64(shift))) * np.uint64(multiplier)
+        counts = np.searchsorted(_POISSON_STEPS, state / 2.0**64)
+        counts[:, 0] = 1
+        return counts
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weights = draws(batch["seed"].to_numpy()) * batch["weight"].to_numpy()[:, None]
+            entries = pa.Table.from_struct_array(batch["bought"].flatten())
+            placed = entries.append_column("row", batch["bought"].value_parent_indices())
+            cells = placed.group_by(entries.column_names, use_threads=False).aggregate([("row", "list")])
+            buyers = [rows.values.to_numpy() for rows in cells["row_list"]]
+            totals = {"buyers_raw": list(map(len, buyers)), "weights": [weights[rows].sum(axis=0) for rows in buyers]}
+            yield from pa.table({name: cells[name] for name in entries.column_names} | totals).to_batches()
+
+    schema = "report_year int, id_axis bigint, position_number bigint, buyers_raw bigint, weights array<double>"
+    return (
+        households.mapInArrow(add_up, schema)
+        .selectExpr(*POSITION_YEAR, "buyers_raw", "posexplode(weights) AS (resample, weight)")
+        .groupBy(*POSITION_YEAR, "resample")
+        .agg(*sums("buyers_raw", "weight"))
+    )
 
 
 def bootstrap_error(bought: DataFrame, sample: DataFrame, resamples: int = 300) -> DataFrame:
@@ -66,24 +98,22 @@ def bootstrap_error(bought: DataFrame, sample: DataFrame, resamples: int = 300)
     This is the Poisson bootstrap (Chamandy et al., 2012): how often a household is drawn into a
     resample comes from a hash of the two. Tasks need not coordinate, and reruns draw the same.
     """
-    repertoires = yearly(bought).groupBy(*HOUSEHOLD_YEAR).agg(F.collect_set(F.struct(*POSITION)).alias("bought"))
-    seeds = f"transform(sequence(0, {resamples}), r -> pmod(xxhash64(hhkey, report_year, r), {_HASH_RANGE}))"
-    draw = _poisson_draw("seed")
-    # Every household also "buys" a null position, the population. Resample 0 is the sample itself.
-    vectors = sample.join(shuffled(repertoires), HOUSEHOLD_YEAR, "left").selectExpr(
-        "report_year",
-        """transform(concat(coalesce(bought, array()), array(NULL)),
-                     p -> struct(p.id_axis AS id_axis, p.position_number AS position_number, weight)) AS down""",
-        f"transform({seeds}, (seed, r) -> struct(r AS resample, if(r = 0, 1, {draw}) AS weight)) AS across",
+    repertoires = yearly(bought).groupBy(*HOUSEHOLD_YEAR).agg(F.collect_set(F.struct(*POSITION_YEAR)).alias("bought"))
+    # Every household also "buys" a null position, the population.
+    everyone = "struct(report_year, bigint(NULL) AS id_axis, bigint(NULL) AS position_number)"
+    households = sample.join(shuffled(repertoires), HOUSEHOLD_YEAR, "left").selectExpr(
+        "xxhash64(hhkey, report_year) AS seed",
+        "weight",
+        f"concat(coalesce(bought, array()), array({everyone})) AS bought",
     )
     population = F.expr("max(if(id_axis IS NULL, weight, NULL))").over(Window.partitionBy("report_year", "resample"))
     return (
-        crosstab(vectors, ["report_year"], ["weight"])
+        _resampled_weights(households, resamples)
         .withColumn("share", percent("weight", population))
         .where("id_axis IS NOT NULL")
         .groupBy(*POSITION_YEAR)
         .agg(
-            F.max("together").alias("buyers_raw"),
+            F.max("buyers_raw").alias("buyers_raw"),
             F.expr("max(share) FILTER (WHERE resample = 0) AS penetration"),
             F.expr("zeroifnull(stddev(share) FILTER (WHERE resample > 0)) AS std_error"),
         )

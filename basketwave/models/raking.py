@@ -15,7 +15,8 @@ from basketwave.plans.kpi_run import continuous_weights
 from basketwave.sources.folders import materialize
 from basketwave.sources.warehouse import Warehouse
 
-MAX_CELLS = 1_000_000
+# Up to this many cells are swept in memory; more are swept by Spark, at the cost of a job per sweep.
+MAX_LOCAL_CELLS = 100_000
 
 
 def raking_frame(tables: Warehouse, period: Period, panel: int) -> DataFrame:
@@ -39,7 +40,7 @@ def raking_frame(tables: Warehouse, period: Period, panel: int) -> DataFrame:
     )
 
 
-def rake(households: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
+def rake(households: DataFrame, traits: Sequence[str], sweeps: int, local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
     """The sampled households of a :func:`raking_frame` with their ``raked_weight``.
 
     A sweep scales the weights within each class of each trait in turn, so that they add up to the
@@ -50,24 +51,35 @@ def rake(households: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame
     summed = households.groupBy(*traits).agg(
         sum_or_zero("projected").alias("target"), sum_or_zero("start_weight").alias("start")
     )
-    cells = summed.limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"the traits {', '.join(traits)} make more than {MAX_CELLS} cells; rake on coarser classes")
-
-    classes = [cells[trait].to_pandas().factorize(use_na_sentinel=False)[0] for trait in traits]
-    factors = _scaling_factors(cells["start"].to_numpy(), cells["target"].to_numpy(), classes, sweeps)
-    scaling = households.sparkSession.createDataFrame(cells.select(traits).append_column("factor", pa.array(factors)))
+    few = summed.limit(local_cells + 1).toArrow()
+    if len(few) > local_cells:
+        scaling = _sweep_by_joins(summed, traits, sweeps)
+    else:
+        scaling = households.sparkSession.createDataFrame(_sweep_in_memory(few, traits, sweeps))
     raked = join_on(households.where("start_weight IS NOT NULL"), scaling, traits, null_safe=True)
     return raked.selectExpr("hhkey", *traits, "start_weight", "start_weight * factor AS raked_weight")
 
 
-def _scaling_factors(start: np.ndarray, target: np.ndarray, classes: list[np.ndarray], sweeps: int) -> np.ndarray:
-    """Iterative proportional fitting; ``classes`` numbers each cell's class, trait by trait."""
-    factors = np.ones(len(start))
+def _sweep_in_memory(cells: pa.Table, traits: Sequence[str], sweeps: int) -> pa.Table:
+    """Iterative proportional fitting: each cell's traits and scaling ``factor``."""
+    start, target, factors = cells["start"].to_numpy(), cells["target"].to_numpy(), np.ones(len(cells))
+    classes = [cells[trait].to_pandas().factorize(use_na_sentinel=False)[0] for trait in traits]
     for _ in range(sweeps):
         for of_cell in classes:
             wanted = np.bincount(of_cell, target)[of_cell]
             reached = np.bincount(of_cell, start * factors)[of_cell]
             scalable = (wanted > 0) & (reached != 0)
             factors[scalable] *= wanted[scalable] / reached[scalable]
-    return factors
+    return cells.select(traits).append_column("factor", pa.array(factors))
+
+
+def _sweep_by_joins(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
+    """:func:`_sweep_in_memory` for any number of cells."""
+    scale = F.expr("if(sum(target) > 0, try_divide(sum(target), sum(start * factor)), NULL) AS scale")
+    cells = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(sweeps):
+        for trait in traits:
+            scaled = join_on(cells, cells.groupBy(trait).agg(scale), [trait], null_safe=True)
+            cells = scaled.withColumn("factor", F.expr("factor * coalesce(scale, 1)")).drop("scale")
+        cells = materialize(cells, "raking-sweep")
+    return cells.select(*traits, "factor")

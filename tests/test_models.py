@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketwave import Warehouse
+from basketwave import Period, Warehouse
 from basketwave.models.clusters import shopper_types, spend_profiles
 from basketwave.models.elasticity import price_elasticities
 from basketwave.models.income import impute_income
 from basketwave.models.lifetime import project_buyers
 from basketwave.models.propensity import repeat_propensity
+from basketwave.models.raking import rake, raking_frame
 from basketwave.operators.periods import month_range
 from basketwave.queries import models, models_sql
 from basketwave.queries.positions_sql import KPI_BY_POSITION
@@ -183,3 +184,9 @@ def test_silence_means_leaving_only_while_the_household_reports(spark):
     assert (loyal.p_left, left_the_panel.p_left) == pytest.approx((0, 0), abs=1e-9)
     assert loyal.trip_rate == pytest.approx(1, rel=0.2)
     assert loyal.expected_spend == pytest.approx(10 * loyal.expected_trips)
+
+
+def test_many_cells_are_raked_by_joins_with_the_same_result(spark, awkward_folder):
+    households = raking_frame(Warehouse.from_folder(spark, awkward_folder), Period.year(2023), panel=1)
+    traits = ["rwbasis", "age_band"]
+    assert_same_rows(rake(households, traits, sweeps=2, local_cells=1), rake(households, traits, sweeps=2))
