@@ -71,6 +71,7 @@ def filter_similarity(members: DataFrame) -> DataFrame:
     comparisons = (
         sketches.agg(F.sort_array(F.collect_list("request_id")).alias("ids"))
         .selectExpr("ids", "posexplode(ids) AS (place, request_id)")
+        .repartition(members.sparkSession.sparkContext.defaultParallelism, "request_id")
         .selectExpr("request_id", "explode(slice(ids, place + 2, size(ids))) AS other_request_id")
     )
     others = sketches.selectExpr("request_id AS other_request_id", "sketch AS other")

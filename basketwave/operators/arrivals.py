@@ -1,5 +1,6 @@
 """Newly arrived purchases, and the small part of the standing tables that they can match."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -33,18 +34,18 @@ class Arrivals:
     def calendar(self) -> Calendar:
         return Calendar.rolling(self.months, [1])
 
-    def narrow(self, by_purchase: DataFrame) -> DataFrame:
-        """Drop rows of a table keyed by purchase that cannot belong to these purchases.
+    def narrow(self, rows: DataFrame, keys: Sequence[str] = tuple(PURCHASE)) -> DataFrame:
+        """Drop rows of a table that cannot match these purchases in ``keys``, which include ``movedate``.
 
         A few late items must not cause whole months of that table to be shuffled, so the keys of a
         small delivery are sent to its scan. A large delivery only limits the scan to its months.
         """
         if not self.size:
-            return by_purchase.where("false")
-        in_months = self.calendar.clip(by_purchase, "movedate")
+            return rows.where("false")
+        in_months = self.calendar.clip(rows, "movedate")
         if self.size > MAX_BROADCAST_KEYS:
             return in_months
-        return in_months.join(F.broadcast(self.movements.select(*PURCHASE)), PURCHASE, "left_semi")
+        return in_months.join(F.broadcast(self.movements.select(*keys)), list(keys), "left_semi")
 
     def within(self, tables: Warehouse) -> Warehouse:
         """The tables with just these purchases, and their panel and axis rows narrowed to them."""

@@ -31,10 +31,12 @@ def uncounted(rows: DataFrame, *keys: str) -> DataFrame:
 
     A row with very many copies is first cut into runs, and these are dealt out among the tasks.
     """
+    # Runs take up next to no space, so adaptive execution would merge their partitions unless given a number.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     run = f"greatest({_SHORTEST_RUN}, ceil(sqrt(copies)))"
     return (
         rows.selectExpr("*", f"explode(sequence(0, bigint(copies) - 1, {run})) AS run_start")
-        .repartition(*keys, "run_start")
+        .repartition(tasks, *keys, "run_start")
         .selectExpr("*", f"explode(array_repeat(true, int(least({run}, copies - run_start)))) AS copy")
         .drop("copies", "run_start", "copy")
     )

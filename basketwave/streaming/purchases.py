@@ -1,6 +1,6 @@
 """Streams of purchase items, assembled into trips, buyer histories and weighted purchases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketwave.functions.arithmetic import sums
@@ -63,7 +63,8 @@ class RepeatBuyers(StreamJob):
         arrivals = Arrivals.of(batch)
         trip = [*TRIP, *POSITION]
         trips = position_purchases(batch, arrivals.narrow(self._axis)).select(*trip)
-        self._trips.append(_unseen(trips, self._trips.read(arrivals.months), trip), delivery)
+        seen = arrivals.narrow(self._trips.read(arrivals.months), ["hhkey", "movedate"])
+        self._trips.append(_unseen(trips, seen, trip), delivery)
 
         new_trips = self._trips.rows_of(delivery)
         buyers = self._buyers.read(self._buyers.partitions_for(new_trips))
@@ -74,18 +75,25 @@ class RepeatBuyers(StreamJob):
 
 
 def _with_trips(buyers: DataFrame, new_trips: DataFrame) -> DataFrame:
-    """The buyers updated by trips that they do not hold yet; a buyer's list has at most two entries per day."""
-    days = new_trips.groupBy("hhkey", *POSITION, "movedate").agg(F.count("*").alias("n_trips"))
-    parts = days.selectExpr(
-        "hhkey", *POSITION, "n_trips", "array_repeat(movedate, if(n_trips > 1, 2, 1)) AS dates", "movedate AS last_date"
-    ).union(buyers.selectExpr("hhkey", *POSITION, "n_trips", "array(first_date, repeat_date)", "last_date"))
-    merged = parts.groupBy("hhkey", *POSITION).agg(
-        *sums("n_trips"),
-        F.expr("array_sort(flatten(collect_list(dates))) AS dates"),
-        F.max("last_date").alias("last_date"),
+    """The buyers updated by trips that they do not hold yet.
+
+    Each day of new trips becomes a small history of its own, so a buyer's rows are bounded by the
+    calendar. Its second trip is the earliest history's second or another one's first.
+    """
+    buyer = ["hhkey", *POSITION]
+    days = new_trips.groupBy(*buyer, F.col("movedate").alias("first_date")).agg(F.count("*").alias("n_trips"))
+    histories = buyers.unionByName(
+        days.selectExpr("*", "if(n_trips > 1, first_date, NULL) AS repeat_date", "first_date AS last_date")
     )
-    return merged.selectExpr(
-        *POSITION, "hhkey", "n_trips", "dates[0] AS first_date", "get(dates, 1) AS repeat_date", "last_date"
+    return (
+        histories.withColumn("place", F.row_number().over(Window.partitionBy(*buyer).orderBy("first_date")))
+        .groupBy(*buyer)
+        .agg(
+            *sums("n_trips"),
+            F.min("first_date").alias("first_date"),
+            F.expr("min(if(place = 1, repeat_date, first_date)) AS repeat_date"),
+            F.max("last_date").alias("last_date"),
+        )
     )
 
 

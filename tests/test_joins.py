@@ -13,9 +13,7 @@ def test_a_counted_join_equals_the_row_by_row_join(spark):
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = uncounted(session.sql("SELECT 1 AS key, 100001D AS copies"), "key")
+    rows = uncounted(spark.sql("SELECT 1 AS key, 100001D AS copies"), "key")
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100_001
     assert max(sizes) < 30_000
