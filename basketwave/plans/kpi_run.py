@@ -228,7 +228,8 @@ def kpis_from_months(
     group_keys = cut.keys if cut else []
     shares_out = cut is not None and not cut.standalone
 
-    strata = kpi.correct_buyers(kpi.stratum_counts(period_buyers(months, calendar, keys), households, keys, group_keys))
+    buyers = period_buyers(months, calendar, keys)
+    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, calendar, keys, group_keys))
     if shares_out:
         strata = kpi.share_out_buyers(strata, keys)
     return KpiRun([*keys, *group_keys], measures, strata, shares_out)
