@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.operators.articles import NO_FACTOR, UnitFactors
-from basketwave.operators.exports import METRICS
-from basketwave.operators.labels import LABEL
 from basketwave.operators.periods import PERIOD, Calendar, latest_month, month_range
 from basketwave.plans.data_audit import audit_tables
 from basketwave.plans.filter_store import FilterStore
-from basketwave.plans.market_exports import digest_exports, write_filter_exports
+from basketwave.plans.market_exports import EXPORT_COLUMNS, digest_exports, write_filter_exports
 from basketwave.plans.report_batch import run_report_batch
 from basketwave.queries.directory import STANDARD_REPORTS
 from basketwave.session import build_session
@@ -231,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     pair.add_argument("--panel", type=int, default=1)
 
     watch = add_job("watch-exports", _watch_exports, folder, "add newly arrived exports to a stacked table")
-    watch.add_argument("--columns", nargs="+", default=["month_end", *LABEL, *METRICS], help="default: as in export")
+    watch.add_argument("--columns", nargs="+", default=EXPORT_COLUMNS, help="default: those that export writes")
 
     for job in (stream, pair, watch):
         job.add_argument("--every", help="keep running, at an interval such as '1 hour' (default: stop when caught up)")

@@ -11,7 +11,7 @@ from basketwave.functions.text import export_filter
 from basketwave.operators.exports import METRICS, coverage, pivot_by_period
 from basketwave.operators.filters import condition_members
 from basketwave.operators.kpi import with_ratios
-from basketwave.operators.labels import with_labels
+from basketwave.operators.labels import LABEL, with_labels
 from basketwave.operators.periods import Calendar
 from basketwave.plans.kpi_run import market_kpis
 from basketwave.sources.csv_folder import FILE, stack_by_header, write_named_files
@@ -21,6 +21,9 @@ from basketwave.sources.warehouse import Warehouse
 # Duration, last month and household filter.
 _EXPORT_NAME = "kpi_%d_%s__%s.csv"
 
+# The columns of an exported retailer report.
+EXPORT_COLUMNS = ("month_end", *LABEL, *METRICS)
+
 EXPORT_TYPES = {
     "month_end": "date",
     "duration": "int",

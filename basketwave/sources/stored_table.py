@@ -27,6 +27,7 @@ _CROWDED = 16
 @dataclass(frozen=True)
 class _Index:
     partition: str
+    columns: list[str]
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     delivery: str | None = None
@@ -46,11 +47,13 @@ class StoredTable:
         self._rebalance = rebalance
         self._root = Location.at(spark, path)
         self._schema = StructType.fromDDL(schema)
-        self._index = _Index(partition)
+        self._index = _Index(partition, self._schema.fieldNames())
         if versions := [name for name in (self._root / "index").names() if name.endswith(".json")]:
             self._index = _Index(**json.loads((self._root / "index" / versions[-1]).read_text()))
         if self._index.partition != partition:
             raise ValueError(f"{path} is partitioned by {self._index.partition}, not by {partition}")
+        if self._index.columns != self._schema.fieldNames():
+            raise ValueError(f"{path} was written with other columns: {', '.join(self._index.columns)}")
 
     @property
     def partitions(self) -> list[str]:
@@ -138,7 +141,7 @@ class StoredTable:
             return
         if previous.delivery is not None and not self._receipt(previous.delivery).exists():
             self._publish(previous.update, self._receipt(previous.delivery))
-        index = _Index(previous.partition, previous.version + 1, folders, delivery, update)
+        index = _Index(previous.partition, previous.columns, previous.version + 1, folders, delivery, update)
         self._publish(json.dumps(asdict(index)), self._root / "index" / f"{index.version:012d}.json")
         self._index = index
 

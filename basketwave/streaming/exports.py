@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwave.functions.text import quoted
-from basketwave.plans.market_exports import EXPORT_TYPES, read_exports
+from basketwave.plans.market_exports import EXPORT_COLUMNS, EXPORT_TYPES, read_exports
 from basketwave.sources.csv_folder import lies_directly_in
 from basketwave.sources.folders import Location
 from basketwave.streaming.job import KEEP_OLD_FILES, StreamJob
@@ -18,7 +18,7 @@ class StackedExports(StreamJob):
     columns. So the stream only announces files, and each batch of them is read by header.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, folder: str, columns: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, folder: str, columns: Sequence[str] = EXPORT_COLUMNS) -> None:
         super().__init__(spark, folder)
         self._inbox = inbox
         self._columns = list(columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from basketwave.functions.arithmetic import sums
 from basketwave.operators.arrivals import Arrivals
 from basketwave.operators.axes import POSITION, position_purchases
-from basketwave.operators.joins import counted, join_counted, shuffled, uncounted
+from basketwave.operators.joins import shuffled, uncounted
 from basketwave.operators.purchases import PURCHASE, TRIP
 from basketwave.streaming.job import HOUSEHOLD_BUCKETS, StreamJob, household_bucket
 

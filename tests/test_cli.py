@@ -100,5 +100,5 @@ def test_an_export_folder_is_watched(spark, run, tmp_path):
     inbox.mkdir()
     (inbox / "kpi__rural.csv").write_text("value,month_end\n2,2023-03-01\n")
     run("watch-exports {out}/inbox --output {out}/stack")
-    stack = StackedExports(spark, str(inbox), str(tmp_path / "stack"), ["month_end", "value", "buyers"]).result()
-    assert rows_of(stack) == [("rural.csv", date(2023, 3, 1), 2, None)]
+    stack = StackedExports(spark, str(inbox), str(tmp_path / "stack")).result()
+    assert rows_of(stack, "hh_filter", "month_end", "value", "buyers") == [("rural.csv", date(2023, 3, 1), 2, None)]

@@ -100,6 +100,12 @@ def test_a_table_cannot_be_opened_under_another_partitioning(spark, open_table,
         StoredTable(spark, str(tmp_path), "key string, amount int", "amount")
 
 
+def test_a_table_cannot_be_opened_with_other_columns(spark, open_table, rows, tmp_path):
+    open_table().append(rows("('a', 1)"))
+    with pytest.raises(ValueError, match="other columns: key, amount"):
+        StoredTable(spark, str(tmp_path), "key string, total int", "key")
+
+
 def test_the_slower_of_two_writers_fails(open_table, rows):
     first, second = open_table(), open_table()
     first.append(rows("('a', 1)"))
