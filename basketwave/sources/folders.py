@@ -70,10 +70,14 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
+        """Create a small text file; fails if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -115,15 +119,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{unique_name(purpose)}"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it; fails if the path exists."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive lost executors."""
-    return save(rows, work_folder(rows.sparkSession, purpose))
+    return save(rows, work_folder(rows.sparkSession, purpose), compression)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
