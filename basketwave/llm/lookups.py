@@ -10,7 +10,7 @@ from basketwave.llm.ordering import task_count
 from basketwave.operators.joins import join_on, shuffled
 from basketwave.sources.folders import unique_name
 
-# Rows of at most two bigints, so about 50 MB.
+# Rows of at most three bigints, so about 64 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -26,14 +26,15 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: C
     return join_on(salted, shuffled(answers), [*keys, "_salt"], "left", null_safe=True).drop("_salt")
 
 
-def match_keys(rows: DataFrame, own: Sequence[Column], keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of wide ``rows`` with a table of bigint ``keys``, where null matches null.
+def counted_side(keys: DataFrame) -> DataFrame:
+    """A stored table of bigints as a join side: broadcast if a count finds it small, so that wide rows stay put."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else shuffled(keys.distinct())
 
-    The keys are counted first. If they are few enough to broadcast, the wide rows are not shuffled.
-    """
+
+def match_keys(rows: DataFrame, own: Sequence[Column], keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of wide ``rows`` with a table of bigint ``keys``, where null matches null."""
     names = [unique_name("key").replace("-", "_") for _ in own]
-    side = keys.toDF(*names)
-    side = F.broadcast(side) if keys.count() <= MAX_BROADCAST_KEYS else shuffled(side.distinct())
+    side = counted_side(keys.toDF(*names))
     return rows.join(side, [mine.eqNullSafe(F.col(name)) for mine, name in zip(own, names)], how)
 
 

@@ -1,11 +1,20 @@
 """The corpus operators with their production settings, each over a whole table of a folder."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwave.llm import exact_dedup, mixing, quality
+from basketwave.llm import exact_dedup, jaccard_join, language, main_text, mixing, packing, pseudonyms, quality, warc
+from basketwave.llm.token_store import TokenStore
+from basketwave.llm.tokenizing import tokenizer_file
+from basketwave.sources.folders import work_folder
 
 MIX = {"weights": (5, 2, 1), "volume": 1.5, "max_epochs": 2}
+PACKING_VOCABULARY = "word_bpe_49k.json"
+STORE_VOCABULARY = "byte_bpe_50k.json"
+# Spark hides settings with "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.basketwave.pseudonyms.secret"
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -13,11 +22,38 @@ def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def read_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The folder's web pages: page_id, url, html."""
+    return spark.read.parquet(f"{sf_dir}/pages.parquet")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, from a model that has not seen the quarter of them that is ``held_out``."""
+    docs = read_documents(spark, sf_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it passes the base rules and its peers' fences."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.judge_quality(read_documents(spark, sf_dir))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return quality.judge_quality(read_documents(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", reasons)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(read_documents(spark, sf_dir), tokenizer_file(PACKING_VOCABULARY))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under the key in ``spark.basketwave.pseudonyms.secret``."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if not key:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anybody can undo these pseudonyms", stacklevel=2)
+    return pseudonyms.pseudonymize(read_documents(spark, sf_dir), key or "a public key for trial runs")
 
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,7 +61,33 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, sf_dir)).drop("text_hash")
 
 
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder, and describe each page as it is read back."""
+    folder = work_folder(spark, "warc")
+    warc.write_archives(read_pages(spark, sf_dir), folder)
+    digests = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
+    records = warc.read_archives(spark, folder).withColumns(digests).drop("payload", "url", "date")
+    return warc.resolve_revisits(records, *digests).select("page_id", *digests, "record_type", "refers_to", "problem")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return main_text.extract_main_text(read_pages(spark, sf_dir))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that each document gives to a mix of one and a half times the corpus, in at most two epochs."""
     plan = mixing.plan_mix(read_documents(spark, sf_dir), **MIX)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all documents to a token store in the shared folder, and describe each as it is read back."""
+    store = TokenStore(spark, work_folder(spark, "tokens"))
+    store.write(read_documents(spark, sf_dir), tokenizer_file(STORE_VOCABULARY))
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component and number of links, at 85 % similarity of four-word shingles."""
+    return jaccard_join.similar_documents(read_documents(spark, sf_dir), shingle_words=4, percent=85).drop("text_hash")
