@@ -19,9 +19,8 @@ from basketwave.operators.joins import shuffled
 from basketwave.operators.purchases import distinct_purchases
 from basketwave.sources.folders import materialize, save
 
-# The starts are drawn from this many profiles. Clusters and their means always come from all households.
-_SEED_PROFILES = 1024
-_SEED_STEPS = 50
+# Profiles with a smaller squared distance differ only by the order of summing.
+_SAME_PROFILE = 1e-22
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ def spend_profiles(movements: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def shopper_types(
-    profiles: DataFrame, output: str, clusters: int, *, starts: int = 8, max_steps: int = 50, tolerance: float = 1e-4
+    profiles: DataFrame, output: str, clusters: int, *, starts: int = 8, tolerance: float = 1e-4
 ) -> ShopperTypes:
     """Group the :func:`spend_profiles` and store the clusters' mean profiles as the table ``output``.
 
@@ -57,7 +56,7 @@ def shopper_types(
 
     centres = means = np.zeros((0, 0))
     if groups:
-        centres, means = _converge(points, _starting_centres(points, clusters, starts), max_steps, tolerance)
+        centres, means = _converge(points, _starting_centres(points, clusters, starts), tolerance)
 
     own_mean = F.element_at(_literal(means), F.col("cluster_no"))
     households = (
@@ -98,37 +97,31 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _starting_centres(points: DataFrame, clusters: int, starts: int) -> np.ndarray:
-    """Centres by start, cluster and product group, from k-means++ on distinct profiles picked by household hash."""
-    profile = F.transform("point", lambda share: F.round(share, 12)).alias("profile")
-    distinct = points.groupBy(profile).agg(F.min(F.xxhash64("hhkey")).alias("draw"))
-    seeds = np.array([row.profile for row in distinct.orderBy("draw").take(_SEED_PROFILES)])
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((seeds[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        centres = seeds[[random.integers(len(seeds))]]
-        while len(centres) < min(clusters, len(seeds)):
-            remoteness = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(seeds, p=remoteness / remoteness.sum())])
-        for _ in range(_SEED_STEPS):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)]
-            moved = members.T @ seeds / members.sum(axis=0)[:, None]
-            if np.array_equal(moved, centres) or len(set(distances(moved).argmin(axis=1))) < len(centres):
-                break
-            centres = moved
-        return centres
-
-    return np.array([one_start() for _ in range(starts)])
-
-
-def _converge(
-    points: DataFrame, centres: np.ndarray, max_steps: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
+    """Centres by start, cluster and product group, from k-means++ over all households.
+
+    One pass adds a centre to every start: the household that wins a race in which its time is
+    exponential, by hash, and its speed is its squared distance to the start's nearest centre.
+    """
+    centres: list[list[list[float]]] = [[] for _ in range(starts)]
+
+    def draw(start: int) -> Column:
+        chosen = centres[start]
+        uniform = F.expr(f"(shiftrightunsigned(xxhash64(hhkey, {start}, {len(chosen)}), 12) + 0.5D) / {1 << 52}")
+        speed = F.array_min(F.transform(_literal(np.array(chosen)), _squared_distance)) if chosen else F.lit(1.0)
+        return F.min_by("point", F.when(speed > _SAME_PROFILE, -F.log(uniform) / speed))
+
+    for _ in range(clusters):
+        drawn = points.agg(F.array(*map(draw, range(starts)))).first()[0]
+        if None in drawn:
+            break
+        centres = [[*chosen, point] for chosen, point in zip(centres, drawn, strict=True)]
+    return np.array(centres)
+
+
+def _converge(points: DataFrame, centres: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """The best start's last centres, and the mean profiles of the households nearest to each."""
     best, lowest_cost = (centres[0], centres[0]), np.inf
-    for _ in range(max_steps):
+    while True:
         totals = _cluster_totals(points, centres)
         sizes, costs = totals[..., -2:-1], totals[..., -1].sum(axis=1)
         means = np.where(sizes > 0, totals[..., :-2] / np.maximum(sizes, 1), centres)

@@ -3,8 +3,8 @@
 This is a discrete-time relative of the Pareto/NBD model (Schmittlein, Morrison and Colombo, 1987).
 After the month of its first purchase, a buyer leaves the position at the start of each month with
 its own probability, and until then makes a Poisson number of trips at its own rate. How rates and
-probabilities are spread among a position's buyers is learned on a fixed grid, by expectation
-maximisation.
+probabilities are spread among a position's buyers is learned by expectation maximisation, on a
+grid that reaches from the slowest to the fastest buying that the position's data could show.
 
 A household's clock runs only in months in which it reported, so leaving the panel is not mistaken
 for leaving a brand. Buyers with the same number of trips, last month and tenure are alike to the
@@ -24,18 +24,17 @@ from basketwave.functions.dates import month_of
 from basketwave.operators.axes import POSITION, position_purchases
 from basketwave.operators.joins import shuffled
 from basketwave.operators.purchases import TRIP
+from basketwave.sources.executors import ship_library
 from basketwave.sources.folders import materialize
 
 _HISTORY = ["repeat_trips", "last_month", "months_observed"]
 
-_RATES = np.geomspace(0.005, 60, 36)
-_LEAVING = np.geomspace(0.001, 0.6, 6)
-_FITTING_STEPS = 60
+_RATE_STEP = 1.1
+_LEAVING_LEVELS = 8
+# The fit ends once a step gains less log-likelihood than this per buyer.
+_TOLERANCE = 1e-5
 _CHUNK = 4096
 
-# Trips enter the fit in steps of 7 %: exact up to 18, and finer than the grid of rates beyond.
-_TRIP_STEP = 1.07
-
 # A buyer's spend per trip is pulled towards the position's as if it had made this many more average trips.
 _PRIOR_TRIPS = 3
 
@@ -61,7 +60,6 @@ def buyer_histories(movements: DataFrame, axis: DataFrame, weights: DataFrame) -
     months = trips.groupBy("hhkey", month_of("movedate").alias("month_start"), *POSITION).agg(
         F.count("*").alias("n_trips"), F.count("spend").alias("priced_trips"), *sums("spend")
     )
-    stepped = f"zeroifnull(rint(pow({_TRIP_STEP}, rint(log({_TRIP_STEP}, repeat_trips)))))"
     return (
         months.join(shuffled(_household_clock(movements, weights)), ["hhkey", "month_start"])
         .groupBy("hhkey", *POSITION)
@@ -72,47 +70,67 @@ def buyer_histories(movements: DataFrame, axis: DataFrame, weights: DataFrame) -
             F.expr("max(ticks) - min(tick) AS months_observed"),
             F.max("last_reported").alias("last_reported"),
         )
-        .withColumn("repeat_trips", F.expr(stepped))
     )
 
 
-def _posteriors(histories: DataFrame, horizon: int) -> DataFrame:
-    """Fit each position, and give each distinct history its expected rate, state and future trips."""
-    rate, leaving = (grid.ravel() for grid in np.meshgrid(_RATES, _LEAVING))
+def _grid(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a rate and a chance of leaving. The odds of leaving run from next to never to its inverse."""
+    trips, last, observed = (cells[name].to_numpy() for name in _HISTORY)
+    rarest = 0.05 / max(observed.max(), 1)
+    fastest = ((trips + 3 * np.sqrt(trips) + 3) / np.maximum(last, 1)).max()
+    rates = np.geomspace(rarest, fastest, int(np.log(fastest / rarest) / np.log(_RATE_STEP)) + 2)
+    odds = np.append(np.geomspace(rarest, 2, _LEAVING_LEVELS - 1), 1 / rarest)
+    return np.tile(rates, len(odds)), np.repeat(odds / (1 + odds), len(rates))
+
+
+def _likelihoods(cells: pa.RecordBatch, rate: np.ndarray, leaving: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By history and grid point: the relative likelihood, and the chance that the buyer is still there."""
+    trips, last, observed = (cells[name].to_numpy()[:, None] for name in _HISTORY)
     log_quiet = np.log1p(-leaving) - rate
+    # The months since the last purchase were quiet either by chance or because the buyer had left.
+    by_chance = np.exp((observed - last) * log_quiet)
+    quiet = by_chance + leaving * (1 - by_chance) / -np.expm1(log_quiet)
+    log_likelihood = trips * np.log(rate) + last * log_quiet + np.log(quiet)
+    return np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True)), by_chance / quiet
+
+
+def _fitted_prior(likelihood: np.ndarray, buyers: np.ndarray) -> np.ndarray:
+    prior = even = np.full(likelihood.shape[1], 1 / likelihood.shape[1])
+    reached = -np.inf
+    while True:
+        evidence = likelihood @ prior
+        # One imaginary buyer, spread over the grid, keeps every point possible.
+        fit = (buyers @ np.log(evidence) + even @ np.log(prior)) / (buyers.sum() + 1)
+        if not fit > reached + _TOLERANCE:
+            return prior
+        prior, reached = (prior * (buyers / evidence @ likelihood) + even) / (buyers.sum() + 1), fit
+
+
+def _fit_position(cells: pa.Table, horizon: int) -> pa.Table:
+    (rate, leaving), chunks = _grid(cells), cells.to_batches(_CHUNK)
     months_ahead = (1 - leaving) * -np.expm1(horizon * np.log1p(-leaving)) / leaving
+    likelihoods = np.vstack([_likelihoods(chunk, rate, leaving)[0] for chunk in chunks])
+    prior = _fitted_prior(likelihoods, cells["count"].to_numpy())
 
-    def likelihoods(cells: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """By history and grid point: the relative likelihood, and the chance that the buyer is still there."""
-        trips, last, observed = (cells[name].to_numpy()[:, None] for name in _HISTORY)
-        # The months since the last purchase were quiet either by chance or because the buyer had left.
-        by_chance = np.exp((observed - last) * log_quiet)
-        quiet = by_chance + leaving * (1 - by_chance) / -np.expm1(log_quiet)
-        log_likelihood = trips * np.log(rate) + last * log_quiet + np.log(quiet)
-        return np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True)), by_chance / quiet
-
-    def scored(cells: pa.RecordBatch, prior: np.ndarray) -> pa.RecordBatch:
-        likelihood, still_there = likelihoods(cells)
+    def scored(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        likelihood, still_there = _likelihoods(chunk, rate, leaving)
         posterior = likelihood * prior / (likelihood @ prior)[:, None]
         return (
-            cells.drop_columns("count")
+            chunk.drop_columns("count")
             .append_column("trip_rate", pa.array(posterior @ rate))
             .append_column("p_left", pa.array((posterior * (1 - still_there)).sum(axis=1).clip(max=1)))
             .append_column("expected_trips", pa.array((posterior * still_there) @ (rate * months_ahead)))
         )
 
-    def fit(cells: pa.Table) -> pa.Table:
-        chunks, buyers = cells.to_batches(_CHUNK), cells["count"].to_numpy()
-        likelihood = np.vstack([likelihoods(chunk)[0] for chunk in chunks])
-        prior = np.full(len(rate), 1 / len(rate))
-        for _ in range(_FITTING_STEPS):
-            # One imaginary buyer, spread over the grid, keeps every point possible.
-            prior = (prior * (buyers / (likelihood @ prior) @ likelihood) + 1 / len(rate)) / (buyers.sum() + 1)
-        return pa.Table.from_batches(scored(chunk, prior) for chunk in chunks)
+    return pa.Table.from_batches(map(scored, chunks))
+
 
+def _posteriors(histories: DataFrame, horizon: int) -> DataFrame:
+    """Fit each position, and give each distinct history its expected rate, state and future trips."""
+    ship_library(histories.sparkSession)
     cells = histories.groupBy(*POSITION, *_HISTORY).count()
     schema = f"{cells.drop('count').schema.toDDL()}, trip_rate double, p_left double, expected_trips double"
-    return cells.groupBy(*POSITION).applyInArrow(fit, schema)
+    return cells.groupBy(*POSITION).applyInArrow(lambda position: _fit_position(position, horizon), schema)
 
 
 def project_buyers(

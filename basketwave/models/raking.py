@@ -12,12 +12,10 @@ from basketwave.operators.joins import join_on, shuffled
 from basketwave.operators.periods import Calendar, Period
 from basketwave.operators.weights import continuous_sample, weight_waves
 from basketwave.plans.kpi_run import continuous_weights
+from basketwave.sources.executors import ship_library
 from basketwave.sources.folders import materialize
 from basketwave.sources.warehouse import Warehouse
 
-# Up to this many cells are swept in memory; more are swept by Spark, at the cost of a job per sweep.
-MAX_LOCAL_CELLS = 100_000
-
 
 def raking_frame(tables: Warehouse, period: Period, panel: int) -> DataFrame:
     """The period's households with their stratum, latest ``age_band`` and ``projected`` weight.
@@ -40,27 +38,26 @@ def raking_frame(tables: Warehouse, period: Period, panel: int) -> DataFrame:
     )
 
 
-def rake(households: DataFrame, traits: Sequence[str], sweeps: int, local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def rake(households: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
     """The sampled households of a :func:`raking_frame` with their ``raked_weight``.
 
     A sweep scales the weights within each class of each trait in turn, so that they add up to the
     class's ``projected`` households. Households that agree in all traits are scaled alike, so the
-    sweeps run on the table of those cells and the households are read only twice.
+    sweeps run on the table of those cells, whose size the traits fix, and the households are read twice.
     """
     households = materialize(households, "raking")
     summed = households.groupBy(*traits).agg(
         sum_or_zero("projected").alias("target"), sum_or_zero("start_weight").alias("start")
     )
-    few = summed.limit(local_cells + 1).toArrow()
-    if len(few) > local_cells:
-        scaling = _sweep_by_joins(summed, traits, sweeps)
-    else:
-        scaling = households.sparkSession.createDataFrame(_sweep_in_memory(few, traits, sweeps))
-    raked = join_on(households.where("start_weight IS NOT NULL"), scaling, traits, null_safe=True)
+    ship_library(households.sparkSession)
+    schema = f"{summed.select(*traits).schema.toDDL()}, factor double"
+    scaling = summed.groupBy().applyInArrow(lambda cells: _sweep(cells, traits, sweeps), schema)
+    sampled = households.where("start_weight IS NOT NULL")
+    raked = join_on(sampled, materialize(scaling, "factors"), traits, null_safe=True)
     return raked.selectExpr("hhkey", *traits, "start_weight", "start_weight * factor AS raked_weight")
 
 
-def _sweep_in_memory(cells: pa.Table, traits: Sequence[str], sweeps: int) -> pa.Table:
+def _sweep(cells: pa.Table, traits: Sequence[str], sweeps: int) -> pa.Table:
     """Iterative proportional fitting: each cell's traits and scaling ``factor``."""
     start, target, factors = cells["start"].to_numpy(), cells["target"].to_numpy(), np.ones(len(cells))
     classes = [cells[trait].to_pandas().factorize(use_na_sentinel=False)[0] for trait in traits]
@@ -71,15 +68,3 @@ def _sweep_in_memory(cells: pa.Table, traits: Sequence[str], sweeps: int) -> pa.
             scalable = (wanted > 0) & (reached != 0)
             factors[scalable] *= wanted[scalable] / reached[scalable]
     return cells.select(traits).append_column("factor", pa.array(factors))
-
-
-def _sweep_by_joins(cells: DataFrame, traits: Sequence[str], sweeps: int) -> DataFrame:
-    """:func:`_sweep_in_memory` for any number of cells."""
-    scale = F.expr("if(sum(target) > 0, try_divide(sum(target), sum(start * factor)), NULL) AS scale")
-    cells = cells.withColumn("factor", F.lit(1.0))
-    for _ in range(sweeps):
-        for trait in traits:
-            scaled = join_on(cells, cells.groupBy(trait).agg(scale), [trait], null_safe=True)
-            cells = scaled.withColumn("factor", F.expr("factor * coalesce(scale, 1)")).drop("scale")
-        cells = materialize(cells, "raking-sweep")
-    return cells.select(*traits, "factor")

@@ -6,13 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketwave import Period, Warehouse
+from basketwave import Warehouse
 from basketwave.models.clusters import shopper_types, spend_profiles
 from basketwave.models.elasticity import price_elasticities
 from basketwave.models.income import impute_income
 from basketwave.models.lifetime import project_buyers
 from basketwave.models.propensity import repeat_propensity
-from basketwave.models.raking import rake, raking_frame
+from basketwave.models.raking import rake
 from basketwave.operators.periods import month_range
 from basketwave.queries import models, models_sql
 from basketwave.queries.positions_sql import KPI_BY_POSITION
@@ -54,9 +54,7 @@ def lloyd_cost(points, random):
     return distances.min(axis=1).sum()
 
 
-@pytest.mark.parametrize("seed_profiles", [30, 4096])
-def test_shopper_types_are_a_good_and_repeatable_k_means_solution(tables, folder, tmp_path, monkeypatch, seed_profiles):
-    monkeypatch.setattr("basketwave.models.clusters._SEED_PROFILES", seed_profiles)
+def test_shopper_types_are_a_good_and_repeatable_k_means_solution(tables, folder, tmp_path):
     spend = run_sql(models_sql.SPEND_BY_PRODUCT_GROUP, folder).to_pandas()
     totals = spend.pivot_table("valuetot", "hhkey", "kind", "sum", fill_value=0)
     shares = totals.div(totals.sum(axis=1), axis=0)
@@ -77,6 +75,14 @@ def test_shopper_types_are_a_good_and_repeatable_k_means_solution(tables, folder
     assert_same_rows(shopper_types(profiles.repartition(5), str(tmp_path / "again"), 5).households, types.households)
 
 
+def test_a_small_distinct_group_among_many_profiles_gets_its_own_type(spark, tmp_path):
+    noise = "id * 1e-9"
+    usual = f"map(string(id % 4), 1 - {noise}, 'other', {noise})"
+    profiles = spark.range(100_000).selectExpr("id AS hhkey", f"if(id < 3, map('rare', 1D), {usual}) AS shares")
+    types = shopper_types(profiles, str(tmp_path / "means"), 5).households
+    assert rows_of(types.groupBy("cluster_no").agg(F.count("*").alias("n"), F.max("hhkey")).drop("cluster_no"))[0] == (3, 2)
+
+
 def test_fewer_profiles_than_clusters_each_get_their_own(spark, tmp_path):
     profiles = spark.sql("VALUES (1L, map('a', 1D)), (2L, map('a', 1D)), (3L, map('b', 1D)) AS t(hhkey, shares)")
     one, two, three = rows_of(shopper_types(profiles, str(tmp_path / "means"), 5).households)
@@ -186,7 +192,19 @@ def test_silence_means_leaving_only_while_the_household_reports(spark):
     assert loyal.expected_spend == pytest.approx(10 * loyal.expected_trips)
 
 
-def test_many_cells_are_raked_by_joins_with_the_same_result(spark, awkward_folder):
-    households = raking_frame(Warehouse.from_folder(spark, awkward_folder), Period.year(2023), panel=1)
-    traits = ["rwbasis", "age_band"]
-    assert_same_rows(rake(households, traits, sweeps=2, local_cells=1), rake(households, traits, sweeps=2))
+def test_a_very_heavy_buyer_is_projected_at_its_own_rate(spark):
+    months = month_range(date(2022, 1, 1), date(2023, 12, 1))
+    items = [{"hhkey": n, "movedate": month, "id_shop": shop} for n in (1, 200) for month in months for shop in range(n)]
+    tables = warehouse(spark, **purchases(*items))
+    projected = project_buyers(tables["movements"], tables["axis_movement"], tables["weights_monthly"])
+    heavy = projected.where("hhkey = 200").first()
+    assert heavy.trip_rate == pytest.approx(200, rel=0.05)
+    assert heavy.expected_trips == pytest.approx(2400, rel=0.12)
+
+
+def test_raking_meets_the_targets_with_very_many_cells(spark):
+    traits = "id % 400 AS a", "id div 400 AS b"
+    households = spark.range(120_000).selectExpr("id AS hhkey", *traits, "2D AS projected", "1D + id % 7 AS start_weight")
+    raked = rake(households, ["a", "b"], sweeps=10)
+    for trait, target in (("a", 600), ("b", 800)):
+        np.testing.assert_allclose([total for _, total in raked.groupBy(trait).sum("raked_weight").collect()], target)
