@@ -3,13 +3,14 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.operators.articles import NO_FACTOR, UnitFactors
 from basketwave.operators.periods import PERIOD, Calendar, latest_month, month_range
+from basketwave.plans.category_axes import build_category_axes
 from basketwave.plans.data_audit import audit_tables
 from basketwave.plans.filter_store import FilterStore
 from basketwave.plans.market_exports import EXPORT_COLUMNS, digest_exports, write_filter_exports
@@ -17,12 +18,12 @@ from basketwave.plans.report_batch import run_report_batch
 from basketwave.queries.directory import STANDARD_REPORTS
 from basketwave.session import build_session
 from basketwave.sources.csv_folder import stack_household_lists
-from basketwave.sources.folders import save
+from basketwave.sources.folders import save, unique_name
 from basketwave.sources.schemas import UNIT_FACTORS
 from basketwave.sources.warehouse import Warehouse
 from basketwave.streaming.exports import StackedExports
 from basketwave.streaming.households import FilterMembers
-from basketwave.streaming.job import table_stream
+from basketwave.streaming.job import HOUSEHOLD_BUCKETS, table_stream
 from basketwave.streaming.purchases import CompensatedPurchases, RepeatBuyers, Trips
 from basketwave.streaming.reports import MonthlyVolumes, QuarterlyKpis
 
@@ -34,13 +35,13 @@ _ROWS_SHOWN = 200
 _CUTS = {"article": "axis_members", "shop": "axis_members", "household": "axis_household"}
 _AXES = {"product": "axis_movement", **_CUTS}
 
-# For each streaming job: the table that streams in, and how to make the job from tables, folder and panel.
+# For each streaming job: the table that streams in, and how to make the job from the tables t and options o.
 _STREAMS = {
-    "monthly-volumes": ("movements", MonthlyVolumes),
-    "quarterly-kpis": ("movements", QuarterlyKpis),
-    "trips": ("movements", lambda tables, folder, _: Trips(tables.spark, folder)),
-    "repeat-buyers": ("movements", lambda tables, folder, _: RepeatBuyers(tables["axis_movement"], folder)),
-    "filter-members": ("households", lambda tables, folder, _: FilterMembers(tables["filter_requests"], folder)),
+    "monthly-volumes": ("movements", lambda t, o: MonthlyVolumes(t, o.output, o.panel)),
+    "quarterly-kpis": ("movements", lambda t, o: QuarterlyKpis(t, o.output, o.panel)),
+    "trips": ("movements", lambda t, o: Trips(t.spark, o.output)),
+    "repeat-buyers": ("movements", lambda t, o: RepeatBuyers(t["axis_movement"], o.output, o.buckets)),
+    "filter-members": ("households", lambda t, o: FilterMembers(t["filter_requests"], o.output, o.buckets)),
 }
 
 
@@ -76,7 +77,11 @@ def _published(spark: SparkSession, store: str, client: str, label: str) -> Data
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = _tables(spark, options)
-    cuts = [kind for kind in _CUTS if kind in options.by or getattr(options, f"{kind}_axes")]
+    if options.built_axes:
+        built = Warehouse.from_folder(spark, options.built_axes)
+        tables = tables.replacing(axis_movement=built["axis_movement"], axis_data=built["axis_data"])
+    chosen = {kind: sorted(getattr(options, f"{kind}_axes") or []) for kind in _AXES}
+    cuts = [kind for kind in _CUTS if kind in options.by or chosen[kind]]
     batch = run_report_batch(
         tables.replacing(axis_movement=_axis(tables, options, "product")),
         options.output,
@@ -88,8 +93,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         household_filter=_published(spark, *options.filter) if options.filter else None,
         units=UnitFactors(volume=options.unit_factor),
         repeat_rate=options.repeat_rate,
-        show_empty=options.show_empty,
+        full_axis=options.show_empty,
         periods_per_job=options.periods_per_job,
+        variant=chosen | {"built_axes": options.built_axes},
     )
     _show(batch.summary().orderBy(*PERIOD))
 
@@ -115,10 +121,33 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
         log.info("%s: %d rows", name, save(findings, f"{options.output}/{name}").count())
 
 
+def _account_for(outcomes: DataFrame, store: str, fault: str) -> None:
+    """Store all outcomes of a run beside the filters, show a summary, and fail if any has the status ``fault``."""
+    path = f"{store}/outcomes/{unique_name(f'{datetime.now(UTC):%Y%m%dT%H%M%S}')}"
+    totals = save(outcomes, path).groupBy("status").count()
+    log.info("all outcomes are in %s", path)
+    _show(totals.orderBy("status"))
+    if faults := dict(totals.collect()).get(fault):
+        raise SystemExit(f"{faults} filter(s) have the status {fault}; see {path}")
+
+
 def _publish_filters(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = _tables(spark, options)
-    store = FilterStore(spark, options.output, options.clients)
-    _show(store.publish(tables["filter_requests"], tables["households"]).orderBy("request_id"))
+    tables, store = _tables(spark, options), FilterStore(spark, options.output, options.clients)
+    if options.conditions:
+        store.adopt(tables["filter_requests"])
+        outcomes = store.publish_conditions(tables["filter_conditions"], tables["households"])
+    else:
+        outcomes = store.publish(tables["filter_requests"], tables["households"])
+    _account_for(outcomes, options.output, "mismatch")
+
+
+def _refresh_filters(spark: SparkSession, options: argparse.Namespace) -> None:
+    outcomes = FilterStore(spark, options.output, []).refresh(_tables(spark, options)["households"])
+    _account_for(outcomes, options.output, "failed")
+
+
+def _build_axes(spark: SparkSession, options: argparse.Namespace) -> None:
+    build_category_axes(_tables(spark, options), options.output)
 
 
 def _publish_condition(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,13 +172,13 @@ def _standard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     table, new_job = _STREAMS[options.name]
-    job = new_job(_tables(spark, options), options.output, options.panel)
-    job.start(table_stream(spark, table, options.inbox), options.every).awaitTermination()
+    job = new_job(_tables(spark, options), options)
+    job.start(table_stream(spark, table, options.inbox, options.files_per_batch), options.every).awaitTermination()
 
 
 def _pair_purchases(spark: SparkSession, options: argparse.Namespace) -> None:
-    purchases = table_stream(spark, "movements", options.purchases)
-    panel_rows = table_stream(spark, "movement_panel", options.panel_rows)
+    purchases = table_stream(spark, "movements", options.purchases, options.files_per_batch)
+    panel_rows = table_stream(spark, "movement_panel", options.panel_rows, options.files_per_batch)
     stream = CompensatedPurchases.both(purchases, panel_rows, options.panel)
     CompensatedPurchases(spark, options.output).start(stream, options.every).awaitTermination()
 
@@ -196,7 +225,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--filter", nargs=3, metavar=("STORE", "CLIENT", "LABEL"), help="a published household filter")
     report.add_argument("--unit-factor", choices=UNIT_FACTORS, default=NO_FACTOR)
     report.add_argument("--repeat-rate", action="store_true")
-    report.add_argument("--show-empty", action="store_true", help="list every visible product position, bought or not")
+    report.add_argument("--show-empty", nargs="?", const="product", choices=_AXES, help="list this axis in full")
+    report.add_argument("--built-axes", metavar="FOLDER", help="report on the product axes that build-axes wrote")
     report.add_argument("--periods-per-job", type=int, help="write this many periods at a time (default: all)")
 
     export = add_job("export", _export, periods, "write a market's retailer report per filter and period as CSV")
@@ -210,8 +240,11 @@ def _parser() -> argparse.ArgumentParser:
     add_job("pivot", _pivot, folder, "stack a folder of exports and pivot them by period")
     add_job("stack-lists", _stack_lists, folder, "stack a folder of household lists into one table")
     add_job("audit", _audit, periods, "check the loaded data before a batch")
+    add_job("build-axes", _build_axes, tables, "build and register a product axis for every product group")
+    add_job("refresh-filters", _refresh_filters, tables, "bring the stored member lists up to date")
 
     publish = add_job("publish-filters", _publish_filters, tables, "check, register and store the requested filters")
+    publish.add_argument("--conditions", action="store_true", help="take filter_conditions, not filter_requests")
     condition = add_job("publish-condition", _publish_condition, tables, "check, register and store a SQL condition")
     for argument in ("client", "label", "condition"):
         condition.add_argument(argument)
@@ -221,15 +254,17 @@ def _parser() -> argparse.ArgumentParser:
     stream = add_job("stream", _stream, tables, "take in newly arrived files and update a stored result")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the Parquet files arrive")
-    stream.add_argument("--panel", type=int, default=1)
+    stream.add_argument("--buckets", type=int, default=HOUSEHOLD_BUCKETS, help="partitions of a new household table")
 
     pair = add_job("pair-purchases", _pair_purchases, None, "pair arriving purchases with their arriving panel rows")
     pair.add_argument("--purchases", required=True, help="folder in which the movements arrive")
     pair.add_argument("--panel-rows", required=True, help="folder in which the movement_panel rows arrive")
-    pair.add_argument("--panel", type=int, default=1)
+    for job in (stream, pair):
+        job.add_argument("--panel", type=int, default=1)
+        job.add_argument("--files-per-batch", type=int, default=1000, help="a backlog is taken in batches of this size")
 
     watch = add_job("watch-exports", _watch_exports, folder, "add newly arrived exports to a stacked table")
-    watch.add_argument("--columns", nargs="+", default=EXPORT_COLUMNS, help="default: those that export writes")
+    watch.add_argument("--columns", nargs="+", default=EXPORT_COLUMNS, help="the leading columns; others are kept too")
 
     for job in (stream, pair, watch):
         job.add_argument("--every", help="keep running, at an interval such as '1 hour' (default: stop when caught up)")

@@ -42,10 +42,13 @@ class Arrivals:
         """
         if not self.size:
             return rows.where("false")
-        in_months = self.calendar.clip(rows, "movedate")
+        return self.sharing(self.calendar.clip(rows, "movedate"), keys)
+
+    def sharing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop rows whose ``keys`` none of these purchases has, if the delivery is small enough to broadcast."""
         if self.size > MAX_BROADCAST_KEYS:
-            return in_months
-        return in_months.join(F.broadcast(self.movements.select(*keys)), list(keys), "left_semi")
+            return rows
+        return rows.join(F.broadcast(self.movements.select(*keys)), list(keys), "left_semi")
 
     def within(self, tables: Warehouse) -> Warehouse:
         """The tables with just these purchases, and their panel and axis rows narrowed to them."""

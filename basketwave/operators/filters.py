@@ -14,17 +14,14 @@ range     reads as a number from ``lo`` to ``hi``
 Entries of ``vals`` are trimmed, as people type them; answers are compared exactly.
 """
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketwave.functions.text import age_in_months, as_number, quoted, sql_text
 
-# Up to this many rules become one expression over the households; more are joined to them instead.
-MAX_INLINE_RULES = 2000
-
 _NUMBER_READERS = {"months": age_in_months, "range": as_number}
 
 
@@ -62,30 +59,14 @@ def member_counts(members: DataFrame, *keys: str) -> DataFrame:
     return households.groupBy(*keys).agg(F.count("*").alias("households"), F.sum("count").alias("snapshots"))
 
 
-def is_valid_condition(households: DataFrame, text: str) -> bool:
-    """Whether the text is a true-or-false test of a single snapshot. No data is read."""
-    try:
-        condition_members(households.where(text), {0: text})
-    except AnalysisException:
-        return False
-    return True
-
-
-def rule_members(households: DataFrame, requests: DataFrame, max_inline_rules: int = MAX_INLINE_RULES) -> DataFrame:
-    """One row (``request_id``, ``hhkey``, ``dt_year``) per valid request and snapshot that meets its rule."""
-    rules = valid_rules(requests, households)
-    few = rules.limit(max_inline_rules + 1).collect()
-    if len(few) > max_inline_rules:
-        return _joined_members(households, rules)
-    return _inlined_members(households, few)
-
+def rule_members(households: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row (``request_id``, ``hhkey``, ``dt_year``) per valid request and snapshot that meets its rule.
 
-def _inlined_members(households: DataFrame, rules: list[Row]) -> DataFrame:
-    """Look up the rules that each answer passes, in one scan and without a shuffle.
-
-    The rules are literal tables in the lookups rather than one test each, which keeps the generated
-    code small enough for the JVM to compile however many there are.
+    Each answer looks up the rules that it passes, in one scan and without a shuffle. The rules, which
+    people write and which do not grow with the panel, are constant tables of the plan rather than
+    one test each, so the generated code stays small however many there are.
     """
+    rules = valid_rules(requests, households).collect()
     lookups, numbers = ["array()"], {}
     for answer in sorted({answer for rule in rules for answer in rule.attrs}):
         own = [rule for rule in rules if answer in rule.attrs]
@@ -105,38 +86,25 @@ def _inlined_members(households: DataFrame, rules: list[Row]) -> DataFrame:
     )
 
 
-def _passed_lists(answer: str, rules: list[Row]) -> str:
-    """SQL for the ids of the 'in' and 'not_in' rules that the answer passes."""
+def _ids(rules: Iterable[Row]) -> str:
+    return f"CAST(array({', '.join(f'{rule.request_id}L' for rule in rules)}) AS array<bigint>)"
 
-    def passed_by(value: str | None) -> str:
-        ids = (f"{rule.request_id}L" for rule in rules if (value in rule.vals) == (rule.rule_kind == "in"))
-        return f"array({', '.join(ids)})"
 
-    values = sorted({value for rule in rules for value in rule.vals})
-    by_value = ", ".join(f"{sql_text(value)}, {passed_by(value)}" for value in values)
-    return f"if({answer} IS NULL, array(), coalesce(try_element_at(map({by_value}), {answer}), {passed_by(None)}))"
+def _passed_lists(answer: str, rules: list[Row]) -> str:
+    """SQL for the ids of the 'in' and 'not_in' rules that the answer passes."""
+    passed = []
+    for kind in sorted({rule.rule_kind for rule in rules}):
+        own, by_value = [rule for rule in rules if rule.rule_kind == kind], defaultdict(list)
+        for rule in own:
+            for value in rule.vals:
+                by_value[value].append(rule)
+        entries = ", ".join(f"{sql_text(value)}, {_ids(listing)}" for value, listing in by_value.items())
+        listed = f"coalesce(try_element_at(map({entries}), {answer}), array())"
+        passed.append(listed if kind == "in" else f"array_except({_ids(own)}, {listed})")
+    return f"if({answer} IS NULL, array(), concat({', '.join(passed)}))"
 
 
 def _passed_ranges(number: str, rules: list[Row]) -> str:
     """SQL for the ids of the rules whose bounds hold the number."""
     ranges = ", ".join(f"struct({rule.request_id}L AS id, {rule.lo}D AS lo, {rule.hi}D AS hi)" for rule in rules)
     return f"if({number} IS NULL, array(), filter(array({ranges}), r -> r.lo <= {number} AND {number} <= r.hi).id)"
-
-
-def _joined_members(households: DataFrame, rules: DataFrame) -> DataFrame:
-    """Test each distinct answer against the rules by a join, which takes any number of them."""
-    answers = _answers(households)
-    snapshot = ["hhkey", "dt_record", "answers"]
-    rows = households.select("hhkey", "dt_record", F.array(*map(quoted, answers)).alias("answers"))
-    given = rows.distinct().select("*", F.explode(F.map_from_arrays(F.lit(answers), "answers")).alias("attr", "answer"))
-
-    kind, answer = F.col("rule_kind"), F.col("answer")
-    listed = F.array_contains("vals", answer)
-    passes = F.when(kind == "in", listed).when(kind == "not_in", ~listed)
-    for name, read in _NUMBER_READERS.items():
-        passes = passes.when(kind == name, read(answer).between(F.col("lo"), F.col("hi")))
-    vocabulary = given.select("attr", "answer").distinct()
-    passing = vocabulary.join(rules.withColumn("attr", F.explode("attrs")), "attr").where(passes)
-
-    matches = given.join(passing, ["attr", "answer"]).select("request_id", *snapshot).distinct()
-    return rows.join(matches, snapshot).selectExpr("request_id", "hhkey", "dt_record AS dt_year")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketwave.operators.axes import AXIS_KEYS, HOUSEHOLD, axis_keys, suffixed
 from basketwave.operators.joins import counted, join_on, shuffled
-from basketwave.operators.periods import Calendar
+from basketwave.operators.periods import Calendar, latest_month
 from basketwave.sources.schemas import require_columns
 
 Grain = Literal["month", "year"]
@@ -29,6 +29,29 @@ def record_date(grain: Grain) -> Column:
     return F.trunc("snapshot_date", "year") if grain == "year" else F.col("snapshot_date")
 
 
+class StaleFilterError(ValueError):
+    """A published member list was made before the snapshots that a run needs had arrived."""
+
+
+def as_published(members: DataFrame, identity: str, as_of: date | None) -> DataFrame:
+    """Let a member list carry what defines it, and the date of the latest snapshot that it was made from."""
+    return members.withMetadata("id_flt", {"identity": identity, "as_of": str(as_of or date.min)})
+
+
+def filter_identity(members: DataFrame) -> str:
+    """What tells a filter from others: its definition if it is published, and else a digest of its members."""
+    published = _snapshots(members).schema["id_flt"].metadata.get("identity")
+    return published or str(_snapshots(members).distinct().agg(F.bit_xor(F.xxhash64("*"))).first()[0])
+
+
+def require_current(members: DataFrame, calendar: Calendar, movements: DataFrame) -> None:
+    """Refuse a published list for a run whose last month it does not reach, where it would lose its members."""
+    if as_of := _snapshots(members).schema["id_flt"].metadata.get("as_of"):
+        last_month = calendar.listed[-1].month_end if calendar.listed else latest_month(movements)
+        if last_month and last_month > date.fromisoformat(as_of):
+            raise StaleFilterError(f"the filter knows snapshots up to {as_of}; refresh it to report on {last_month}")
+
+
 def _snapshots(members: DataFrame) -> DataFrame:
     require_columns(members, ["id_flt", "hhkey", "dt_year"], "the household filter")
     return members.selectExpr("hhkey", "dt_year AS dt_record", "id_flt")

@@ -71,15 +71,16 @@ def join_counted(
     return joined.withColumn("copies", F.expr(f"{copies_of(left)} * coalesce(matches, 1)")).drop("matches")
 
 
-def join_in_place(left: DataFrame, right: DataFrame, key: str, also_equal: Sequence[str]) -> DataFrame:
-    """Inner join that does not move a left side which is already partitioned by ``key``.
+def join_by_lookup(left: DataFrame, right: DataFrame, key: str, slot: Column, columns: Sequence[str]) -> DataFrame:
+    """Inner join on ``key`` and a number ``slot`` that does not move a left side already partitioned by ``key``.
 
-    Spark shuffles by all of a join's equalities, so the others are written as closed ranges. Each
-    value of ``key`` must have only a bounded number of rows on the right.
+    Spark shuffles by all of a join's equalities. So the right side's ``columns`` are gathered into one
+    map per key, in which each left row looks its slot up. A key must have a bounded number of right rows.
     """
-    theirs = {name: f"their_{name}" for name in also_equal}
-    same = " AND ".join(f"{name} >= {other} AND {name} <= {other}" for name, other in theirs.items())
-    return left.join(shuffled(right.withColumnsRenamed(theirs)), key).where(same).drop(*theirs.values())
+    slots = right.where(slot.isNotNull()).repartition(key).groupBy(key, slot.alias("slot"))
+    maps = slots.agg(F.collect_list(F.struct(*columns)).alias("entries")).groupBy(key)
+    lookup = maps.agg(F.map_from_entries(F.collect_list(F.struct("slot", "entries"))).alias("lookup"))
+    return left.join(shuffled(lookup), key).select("*", F.inline(F.col("lookup")[slot])).drop("lookup")
 
 
 def shuffled(rows: DataFrame) -> DataFrame:

@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 from basketwave.functions.arithmetic import percent, ratio, sums
 from basketwave.functions.nbd import corrected_buyers, correction_branch
 from basketwave.operators.households import HouseholdCut
-from basketwave.operators.joins import join_in_place, join_on, shuffled
-from basketwave.operators.periods import Calendar
+from basketwave.operators.joins import join_by_lookup, join_on, shuffled
 from basketwave.operators.rollup import VOLUMES
 from basketwave.operators.weights import HOUSEHOLD_PERIOD, PANEL_PERIOD, REPORTING_UNIT
 
 MEASURES = [*VOLUMES, "trips_raw", "trips_fullmass", "buyers_rp", "buyers_raw", "population"]
 REPEAT_BUYERS = ["buyers_total_cs", "buyers_repeat_cs"]
 
-# Joining in place saves shuffling the buyers, but tests each against all its household's periods.
-# That work grows with the square of their number, so longer calendars take the shuffle.
-MAX_PERIODS_IN_PLACE = 100
-
 
 def roster(waves: DataFrame, cut: HouseholdCut | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Who counts in which household group: one row per period, household and group.
@@ -45,7 +40,7 @@ def stratum_population(households: DataFrame, group_keys: Sequence[str] = ()) ->
 
 
 def stratum_counts(
-    buyers: DataFrame, households: DataFrame, calendar: Calendar, keys: Sequence[str], group_keys: Sequence[str] = ()
+    buyers: DataFrame, households: DataFrame, keys: Sequence[str], group_keys: Sequence[str] = ()
 ) -> DataFrame:
     """Volumes, trips, buyers and population per period, ``keys``, group of the :func:`roster` and stratum.
 
@@ -61,17 +56,17 @@ def stratum_counts(
         "count(*) AS buyers_raw",
         "sum(projected) AS buyers_wave",
     ]
+    traits = ["own_panel", "is_base", *group_keys, "rwbasis", "projected", "copies"]
     if "continuous_weight" in households.columns:
+        traits.append("continuous_weight")
         measures += [
             f"sum(continuous_weight) * {REPORTING_UNIT} AS buyers_total_cs",
             f"sum(continuous_weight * int(trips_raw > 1)) * {REPORTING_UNIT} AS buyers_repeat_cs",
         ]
     stratum = [*PANEL_PERIOD, "is_base", *group_keys, "rwbasis"]
-    if len(calendar.listed) <= MAX_PERIODS_IN_PLACE:
-        rows = join_in_place(buyers, households, "hhkey", also_equal=PANEL_PERIOD)
-    else:
-        rows = buyers.join(shuffled(households), HOUSEHOLD_PERIOD)
-    counts = rows.groupBy(*stratum, *keys).agg(*map(F.expr, measures))
+    period = F.expr("shiftleft(bigint(unix_date(month_end)), 32) + duration")
+    rows = join_by_lookup(buyers, households.withColumnRenamed("id_panel", "own_panel"), "hhkey", period, traits)
+    counts = rows.where("id_panel = own_panel").groupBy(*stratum, *keys).agg(*map(F.expr, measures))
     return join_on(counts, stratum_population(households, group_keys), stratum, null_safe=True)
 
 

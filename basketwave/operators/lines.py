@@ -1,7 +1,7 @@
 """Projected purchase lines, for figures that simply add up and so need no reporting period.
 
 A line is a purchase in one product position, with one panel row and one household weight that
-covers its date. A purchase that lacks any of these has no line.
+covers its date. A purchase that lacks any of these has no line, unless those without a panel row are asked for.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +15,19 @@ from basketwave.operators.weights import weight_spans
 from basketwave.sources.warehouse import Warehouse
 
 
-def projected_lines(tables: Warehouse, panel: int) -> DataFrame:
+def projected_lines(tables: Warehouse, panel: int, *, uncompensated: bool = False) -> DataFrame:
     """The panel's lines, with those of one purchase, position and weight span folded into a row.
 
     ``n_lines`` is their number and ``factor`` the sum of their projection factors, so an amount
     times ``factor`` is its projected total. ``positive_factor`` sums just the positive factors.
+    With ``uncompensated``, a purchase without a panel row keeps its lines, with a null factor.
     """
     purchases = compensated_purchases(tables["movements"], tables.of_panel("movement_panel", panel))
-    spans = weight_spans(tables.of_panel("weights_monthly", panel), tables["panels"])
+    spans = weight_spans(tables.of_panel("weights_monthly", panel), tables["panels"], tables["movements"])
+    if not uncompensated:
+        purchases = purchases.where("panel_rows > 0")
     lines = (
-        with_product_axis(purchases.where("panel_rows > 0"), tables["axis_movement"], POSITION)
+        with_product_axis(purchases, tables["axis_movement"], POSITION)
         .withColumn("month_start", month_of("movedate"))
         .join(shuffled(spans), ["hhkey", "month_start"])
         .where("movedate BETWEEN dt_start AND dt_end")
@@ -38,7 +41,7 @@ def projected_lines(tables: Warehouse, panel: int) -> DataFrame:
         "valuetot",
         "volumeto",
         "number",
-        "copies * panel_rows * weight_rows AS n_lines",
+        "copies * greatest(panel_rows, 1) * weight_rows AS n_lines",
         "copies * compensation * weight AS factor",
         "copies * (compensation * weight + absolute_compensation * absolute_weight) / 2 AS positive_factor",
     )

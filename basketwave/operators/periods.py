@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def month_range(first: date, last: date, step: int = 1) -> list[date]:
     return [_month(number) for number in range(_number(first), _number(last) + 1, step)]
 
 
+def _constants(values: Iterable[object], kind: str) -> str:
+    """SQL for an array that is one node of the plan, however long it is."""
+    return f"CAST(split('{','.join(map(str, values))}', ',') AS array<{kind}>)"
+
+
 def _with_periods(rows: DataFrame, *bounds: str) -> DataFrame:
     periods = ", ".join(f"({period})" for period in bounds)
     return rows.selectExpr("*", f"inline(array({periods})) AS (month_end, duration, period_start, period_last_day)")
@@ -131,7 +137,7 @@ class Calendar:
         Adds ``month_end`` and ``duration``, and the bounds ``period_start`` and ``period_last_day``.
         """
         if self.listed:
-            return self.repeat(rows).where(f"{day} >= period_start AND {day} <= period_last_day")
+            return self._attach_listed(rows, day)
         (months,), month_end = self.durations, self._month_end_of(day)
         bounds = f"{month_end}, {months}, add_months({month_end}, {1 - months}), last_day({month_end})"
         return _with_periods(rows, bounds).where("month_end IS NOT NULL")
@@ -141,6 +147,21 @@ class Calendar:
         inside = self.attach(self.clip(self.clip(rows, first_day), last_day), first_day)
         return inside.where(f"{first_day} = period_start AND {last_day} = period_last_day")
 
+    def _attach_listed(self, rows: DataFrame, day: str) -> DataFrame:
+        """Look the periods up by month, so that no row is made for one that does not hold the date."""
+        first = min(_number(period.start) for period in self.listed)
+        by_month: list[list[int]] = [[] for _ in range(first, _number(self.listed[-1].month_end) + 1)]
+        for place, period in enumerate(self.listed):
+            for month in range(_number(period.start), _number(period.month_end) + 1):
+                by_month[month - first].append(place)
+        month, sizes = f"year({day}) * 12 + month({day}) - {first + 1}", list(map(len, by_month))
+        start, size = (f"get({_constants(each, 'int')}, {month})" for each in (accumulate(sizes, initial=1), sizes))
+        places = rows.selectExpr("*", f"explode(slice({_constants(chain(*by_month), 'int')}, {start}, {size})) AS nth")
+        fields = {"month_end": "date", "duration": "int", "period_start": "date", "period_last_day": "date"}
+        values = zip(*((p.month_end, p.duration, p.start, p.last_day) for p in self.listed))
+        looked_up = (f"{_constants(each, kind)}[nth] AS {name}" for (name, kind), each in zip(fields.items(), values))
+        return places.selectExpr("* EXCEPT (nth)", *looked_up)
+
     def _month_end_of(self, day: str) -> str:
         """SQL for the last month of the back-to-back period that holds the day."""
         return f"add_months(trunc({day}, 'month'), pmod(-month({day}), {self.durations[0]}))"

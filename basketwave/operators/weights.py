@@ -64,22 +64,30 @@ def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> D
     )
 
 
-def by_month(weights: DataFrame) -> DataFrame:
+def by_month(weights: DataFrame, movements: DataFrame | None = None) -> DataFrame:
     """Repeat each weight for every month it touches, adding ``month_start``.
 
     With the month in the join key, a purchase is tested against its own month's weights only
-    rather than against the household's whole history.
+    rather than against the household's whole history. Weights that no period has cut short need the
+    ``movements``: months before the first and after the last of these are left out, so an open end is free.
     """
-    later_months = "(year(dt_end) - year(dt_start)) * 12 + month(dt_end) - month(dt_start)"
-    return (
-        weights.where("dt_start <= dt_end")
-        .selectExpr("*", f"explode(sequence(0, {later_months})) AS months_on")
-        .selectExpr("* EXCEPT (months_on)", "add_months(trunc(dt_start, 'month'), months_on) AS month_start")
+
+    def months_until(day: str) -> str:
+        return f"(year({day}) - year(dt_start)) * 12 + month({day}) - month(dt_start)"
+
+    rows, months = weights.where("dt_start <= dt_end"), f"0, {months_until('dt_end')}"
+    if movements is not None:
+        first, last = movements.agg(F.min("movedate"), F.max("movedate")).first()
+        first, last = (f"DATE'{day}'" if day else "date(NULL)" for day in (first, last))
+        rows = rows.where(f"dt_start <= {last} AND dt_end >= {first}")
+        months = f"{months_until(f'greatest(dt_start, {first})')}, {months_until(f'least(dt_end, {last})')}"
+    return rows.selectExpr("*", f"explode(sequence({months})) AS months_on").selectExpr(
+        "* EXCEPT (months_on)", "add_months(trunc(dt_start, 'month'), months_on) AS month_start"
     )
 
 
-def weight_spans(weights: DataFrame, panels: DataFrame) -> DataFrame:
-    """Weights with equal bounds added up, by month.
+def weight_spans(weights: DataFrame, panels: DataFrame, movements: DataFrame | None = None) -> DataFrame:
+    """Weights with equal bounds added up, then repeated as in :func:`by_month`.
 
     ``weight`` is their projected sum and ``absolute_weight`` that of their absolute values.
     ``weight_rows`` is their number and ``known_weights`` the number that are not null.
@@ -95,33 +103,37 @@ def weight_spans(weights: DataFrame, panels: DataFrame) -> DataFrame:
         "continuo * projection AS weight",
         "absolute * abs(projection) AS absolute_weight",
     )
-    return by_month(projected)
+    return by_month(projected, movements)
 
 
-def weight_cover(weights: DataFrame, panels: DataFrame) -> DataFrame:
+def weight_cover(weights: DataFrame, panels: DataFrame, movements: DataFrame | None = None) -> DataFrame:
     """The sum (``weight``) and mean (``mean_weight``) of the projected weights that cover each day.
 
-    A row holds from ``first_day`` to ``last_day`` of one month: a whole span where the month has
-    only one, as nearly all do, and a single day where it has several.
+    A row holds from ``first_day`` to ``last_day`` of one month, which is cut wherever one of its
+    weights begins or ends. For ``movements`` see :func:`by_month`.
 
     A period ignores weights that began before it, so a day covered from different months has one
     row for each. That row sums the weights begun in month ``opened`` or later, and applies to the
     periods that start after ``opened_before`` but not after ``opened``. The row whose
     ``opened_before`` is null has all of the day's weights.
     """
-    spans = weight_spans(weights, panels).withColumns(
+    spans = weight_spans(weights, panels, movements).withColumns(
         {
             "opened": month_of("dt_start"),
             "dt_start": F.greatest("dt_start", "month_start"),
             "dt_end": F.least("dt_end", F.last_day("month_start")),
         }
     )
+    # Bit n of ``cuts`` says that a stretch begins on day n.
+    own_cuts = "shiftleft(1L, day(dt_start)) | shiftleft(2L, day(dt_end))"
+    inner_cuts = "filter(sequence(dt_start, dt_end), d -> getbit(cuts, day(d)) = 1)"
     # Not by month: the join with trips then reads a plain shuffle, which adaptive execution can split.
     stretches = (
         spans.repartition("hhkey")
-        .withColumn("alone", F.count("*").over(Window.partitionBy(*HOUSEHOLD_MONTH)) == 1)
-        .withColumn("first_day", F.expr("explode(if(alone, array(dt_start), sequence(dt_start, dt_end)))"))
-        .withColumn("last_day", F.expr("if(alone, dt_end, first_day)"))
+        .withColumn("cuts", F.expr(f"bit_or({own_cuts})").over(Window.partitionBy(*HOUSEHOLD_MONTH)))
+        .withColumn("first_day", F.expr(f"explode(if(cuts = ({own_cuts}), array(dt_start), {inner_cuts}))"))
+        .withColumn("later", F.expr("shiftright(cuts, day(first_day) + 1)"))
+        .withColumn("last_day", F.expr("first_day + bit_count((later & -later) - 1)"))
     )
     latest_first = Window.partitionBy(*HOUSEHOLD_MONTH, "first_day").orderBy(F.desc("opened"))
     weight = F.sum("weight").over(latest_first)

@@ -23,7 +23,7 @@ from basketwave.operators.axes import (
     with_product_axis,
     with_shop_axis,
 )
-from basketwave.operators.households import HouseholdCut
+from basketwave.operators.households import HouseholdCut, require_current
 from basketwave.operators.periods import PERIOD, Calendar, Period
 from basketwave.operators.purchases import compensated_purchases, counted_purchases, for_each_panel, unaudited
 from basketwave.operators.rollup import household_months, period_buyers, trip_totals, weighted_trips
@@ -84,10 +84,13 @@ def position_kpis(
         household_axis: cuts each position by household group.
         household_filter: member lists (``id_flt``, ``hhkey``, ``dt_year``). Alone, it gives the KPIs
             of each ``id_flt``. With a household axis, non-members lose their household positions.
+            A published list that does not reach the last month is refused.
         units: the article factors that convert volume to standard units.
         repeat_rate: adds the share of steadily reporting buyers who made more than one trip.
             Each period's continuous weights are counted and logged at once, before the run itself.
     """
+    if household_filter is not None:
+        require_current(household_filter, calendar, tables["movements"])
     trips = position_trips(tables, calendar, panel=panel, positions=positions, article_axis=article_axis, units=units)
     keys = AXIS_KEYS + (axis_keys(ARTICLE) if article_axis is not None else [])
     if household_axis is not None:
@@ -125,6 +128,8 @@ def market_kpis(
             Each ``id_flt`` is measured as a panel of its own.
         by_article: gives a row for every single article.
     """
+    if household_filter is not None:
+        require_current(household_filter, calendar, tables["movements"])
     if universe is None:
         if packing_codes is None or product_groups is None:
             raise ValueError("a market needs packing codes and product groups, or a universe of articles")
@@ -229,7 +234,7 @@ def kpis_from_months(
     shares_out = cut is not None and not cut.standalone
 
     buyers = period_buyers(months, calendar, keys)
-    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, calendar, keys, group_keys))
+    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, keys, group_keys))
     if shares_out:
         strata = kpi.share_out_buyers(strata, keys)
     return KpiRun([*keys, *group_keys], measures, strata, shares_out)

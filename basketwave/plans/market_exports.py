@@ -1,6 +1,7 @@
 """Retailer reports as CSV exports, and the job that gathers a folder of exports into one pivot."""
 
-from collections.abc import Collection, Iterable, Mapping
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.functions.text import export_filter
+from basketwave.operators.conditions import is_valid_condition
 from basketwave.operators.exports import METRICS, coverage, pivot_by_period
 from basketwave.operators.filters import condition_members
+from basketwave.operators.households import require_current
 from basketwave.operators.kpi import with_ratios
 from basketwave.operators.labels import LABEL, with_labels
-from basketwave.operators.periods import Calendar
+from basketwave.operators.periods import Calendar, Period
 from basketwave.plans.kpi_run import market_kpis
-from basketwave.sources.csv_folder import FILE, stack_by_header, write_named_files
-from basketwave.sources.folders import materialize, save
+from basketwave.sources.csv_folder import FILE, file_table, stack_by_header, write_named_files
+from basketwave.sources.folders import Location, materialize, save
 from basketwave.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Duration, last month and household filter.
 _EXPORT_NAME = "kpi_%d_%s__%s.csv"
 
@@ -42,13 +47,16 @@ def retailer_report(tables: Warehouse, calendar: Calendar, *, panel: int, shop_a
     return with_labels(with_ratios(kpis), tables["axis_data"], name_hidden=True)
 
 
-def _numbered_members(tables: Warehouse, filters: Iterable[str | DataFrame]) -> DataFrame:
+def _numbered_members(tables: Warehouse, calendar: Calendar, filters: Iterable[str | DataFrame]) -> DataFrame:
     """Conditions and member lists as one list, in which ``id_flt`` is each filter's place."""
     parts, conditions = [], {}
     for place, hh_filter in enumerate(filters):
         if isinstance(hh_filter, str):
+            if not is_valid_condition(tables["households"], hh_filter):
+                raise ValueError(f"not a valid household filter: {hh_filter}")
             conditions[place] = hh_filter
         else:
+            require_current(hh_filter, calendar, tables["movements"])
             parts.append(hh_filter.selectExpr(f"{place}L AS id_flt", "hhkey", "dt_year"))
     if conditions:
         parts.append(condition_members(tables["households"], conditions))
@@ -62,11 +70,27 @@ def write_filter_exports(
 
     ``filters`` maps names to SQL conditions on the households, or to published member lists. All reports
     come from one pass over the purchases; their rows are returned with the filter's name as ``hh_filter``.
+    A file that exists is kept and logged, and its own rows are returned, so the result is what the files hold.
     """
     unfit = [name for name in filters if not name or "__" in name or "/" in name]
     if unfit or not filters:
         raise ValueError(f"exports need filters whose names are not empty and hold neither '__' nor '/': {unfit}")
-    members = _numbered_members(tables, filters.values())
+    wanted = {_EXPORT_NAME % (p.duration, p.month_end, name): p for p in calendar.listed for name in filters}
+    kept = sorted(wanted.keys() & set(Location.at(tables.spark, folder).names()))
+    new = {name: period for name, period in wanted.items() if name not in kept}
+    parts = [_export(tables, folder, new, filters, report)] if new else []
+    if kept:
+        log.warning("%s: %d exports exist and are not computed again: %s", folder, len(kept), ", ".join(kept))
+        stored = read_exports(tables.spark, folder, files=file_table(tables.spark, kept))
+        parts.append(stored.withColumn("hh_filter", F.regexp_replace("hh_filter", r"\.csv\z", "")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _export(
+    tables: Warehouse, folder: str, files: Mapping[str, Period], filters: Mapping[str, str | DataFrame], report: dict
+) -> DataFrame:
+    calendar = Calendar.of(*files.values())
+    members = _numbered_members(tables, calendar, filters.values())
     reports = retailer_report(tables, calendar, household_filter=members, **report)
     name = F.lit(list(filters))[F.col("id_flt").cast("int")]
     reports = reports.select(
@@ -75,36 +99,28 @@ def write_filter_exports(
         "month_end",
         *reports.drop("id_flt", "month_end", "duration").columns,
     )
-    reports = materialize(reports, "exports")
-    expected = (_EXPORT_NAME % (p.duration, p.month_end, hh_filter) for p in calendar.listed for hh_filter in filters)
-    write_named_files(reports.drop("hh_filter"), folder, expected)
+    reports = materialize(reports, "exports").where(F.col(FILE).isin(list(files)))
+    write_named_files(reports.drop("hh_filter"), folder, files)
     return reports.drop(FILE)
 
 
 def read_exports(
-    spark: SparkSession,
-    folder: str,
-    *,
-    expected: Iterable[str] = (),
-    files: Collection[str] | None = None,
-    multiline: bool = False,
+    spark: SparkSession, folder: str, *, expected: Iterable[str] = (), files: DataFrame | None = None
 ) -> DataFrame:
     """A folder's exports as one table; ``hh_filter`` is the end of each row's file name.
 
-    The ``expected`` columns are there even if no file has them. For ``files`` and ``multiline`` see
+    The ``expected`` columns are there even if no file has them. For ``files`` see
     :func:`~basketwave.sources.csv_folder.stack_by_header`.
     """
-    stack = stack_by_header(spark, folder, EXPORT_TYPES, files=files, multiline=multiline).drop("hh_filter")
+    stack = stack_by_header(spark, folder, EXPORT_TYPES, files=files).drop("hh_filter")
     absent = [name for name in expected if name not in stack.columns]
     blanks = [F.lit(None).cast(EXPORT_TYPES.get(name, "string")).alias(name) for name in absent]
     return stack.select(export_filter(FILE).alias("hh_filter"), "*", *blanks).drop(FILE)
 
 
-def stack_exports(
-    spark: SparkSession, folder: str, output: str, *, expected: Iterable[str] = (), multiline: bool = False
-) -> DataFrame:
+def stack_exports(spark: SparkSession, folder: str, output: str, *, expected: Iterable[str] = ()) -> DataFrame:
     """Store what :func:`read_exports` reads as the table ``output``, and return that table."""
-    return save(read_exports(spark, folder, expected=expected, multiline=multiline), output)
+    return save(read_exports(spark, folder, expected=expected), output)
 
 
 @dataclass(frozen=True)
@@ -122,7 +138,7 @@ def digest_exports(spark: SparkSession, folder: str, output: str) -> ExportDiges
     The pivot is also written as ``<output>/pivot.csv``, to be opened in a spreadsheet.
     """
     expected = ("month_end", "position_number", "position_name")
-    data = stack_exports(spark, folder, f"{output}/data", expected=expected, multiline=True)
+    data = stack_exports(spark, folder, f"{output}/data", expected=expected)
     pivot = save(pivot_by_period(data), f"{output}/pivot")
     write_named_files(pivot.withColumn(FILE, F.lit("pivot.csv")), output)
     return ExportDigest(data, pivot, coverage(data))

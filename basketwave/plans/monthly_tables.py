@@ -38,9 +38,8 @@ class HouseholdMonths:
         """Compute the given months afresh and leave the others as they are; by default, compute all."""
         calendar = Calendar.every(1) if months is None else Calendar.rolling(months, [1])
         weights = calendar.overlapping(self._tables.of_panel("weights_monthly", self._panel), "dt_start", "dt_end")
-        if calendar.listed:
-            weights = calendar.cut_short(weights, "dt_start", "dt_end")
-        cover = _one_total_per_month(weight_cover(weights, self._tables["panels"]))
+        movements = calendar.clip(self._tables["movements"], "movedate")
+        cover = _one_total_per_month(weight_cover(weights, self._tables["panels"], movements))
         trips = weighted_trips(position_trips(self._tables, calendar, panel=self._panel), cover)
         replaced = [period.month_end for period in calendar.listed] or self.table.partitions
         self.table.replace(household_months(trips, AXIS_KEYS), replaced)
@@ -74,14 +73,18 @@ def _one_total_per_month(cover: DataFrame) -> DataFrame:
 
 
 class MonthlyTotals:
-    """Projected value and volumes per month and product position, built up from deliveries of purchases."""
+    """Projected value and volumes per month and product position, built up from deliveries of purchases.
+
+    With ``uncompensated``, purchases without a panel row count as lines, although they add no amounts.
+    """
 
     _KEYS = ("month_start", *POSITION)
     _SCHEMA = """month_start date, id_axis bigint, position_number bigint,
         n_lines bigint, value double, volume_gl double, volume_pack double,
         changed_by string, lines_before bigint, value_before double"""
 
-    def __init__(self, tables: Warehouse, path: str, panel: int) -> None:
+    def __init__(self, tables: Warehouse, path: str, panel: int, *, uncompensated: bool = False) -> None:
+        self._uncompensated = uncompensated
         self._tables = tables
         self._panel = panel
         self.table = StoredTable(tables.spark, path, self._SCHEMA, "month_start")
@@ -97,8 +100,7 @@ class MonthlyTotals:
         if not arrivals.size:
             return
         weights = arrivals.calendar.overlapping(self._tables["weights_monthly"], "dt_start", "dt_end")
-        weights = arrivals.calendar.cut_short(weights, "dt_start", "dt_end")
-        tables = arrivals.within(self._tables).replacing(weights_monthly=weights)
+        tables = arrivals.within(self._tables).replacing(weights_monthly=arrivals.sharing(weights, ["hhkey"]))
         measures = {
             "n_lines": "bigint(n_lines)",
             "value": "valuetot * factor",
@@ -106,7 +108,7 @@ class MonthlyTotals:
             "volume_pack": "number * factor",
         }
         added = (
-            projected_lines(tables, self._panel)
+            projected_lines(tables, self._panel, uncompensated=self._uncompensated)
             .groupBy(*self._KEYS)
             .agg(*(F.expr(f"sum({amount}) AS added_{name}") for name, amount in measures.items()))
         )

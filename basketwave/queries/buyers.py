@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwave.analyses import buyers, shopping
+from basketwave.analyses import assortment, buyers, shopping
 from basketwave.operators.axes import position_purchases
 from basketwave.queries.defaults import MAIN_PANEL
 from basketwave.sources.warehouse import Warehouse
@@ -67,3 +67,8 @@ def shopper_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Warehouse.from_folder(spark, data_dir)
     sample = buyers.yearly_sample(tables, MAIN_PANEL)
     return shopping.conversion(tables["movements"], tables["axis_movement"], tables["axis_members"], sample)
+
+
+def assortment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten articles of each position that, one after another, add the most buyers not yet reached."""
+    return assortment.greedy_reach(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)), picks=10)

@@ -1,16 +1,23 @@
 """Household filters: their members, their catalogue and their publication."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwave.operators.axes import AXIS_KEYS
 from basketwave.operators.catalogue import NAME
 from basketwave.operators.filters import rule_members, valid_rules
 from basketwave.operators.households import filter_sizes
+from basketwave.operators.kpi import MEASURES
 from basketwave.operators.weights import weight_waves
 from basketwave.plans.filter_store import FilterStore, check_conditions
-from basketwave.queries.defaults import CLIENTS, MAIN_PANEL, YEAR
+from basketwave.plans.kpi_run import market_kpis, position_kpis
+from basketwave.queries.defaults import CLIENTS, MAIN_PANEL, PACKED, PRODUCT_GROUPS, YEAR
 from basketwave.sources.folders import work_folder
 from basketwave.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Conditions as analysts type them: two that work, one that nobody meets, an unknown column and a slip of the keys.
 ANALYST_CONDITIONS = {
     1: "community_size <> 'village' AND net_income IN ('band 8', 'band 9')",
@@ -53,3 +60,37 @@ def filter_free_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, count and store filters that are written as SQL text."""
     households = Warehouse.from_folder(spark, data_dir)["households"]
     return check_conditions(households, ANALYST_CONDITIONS, work_folder(spark, "condition-members"))
+
+
+def filter_publish_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, register and store every filter that is requested as a SQL condition."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    store = FilterStore(spark, work_folder(spark, "filters"), CLIENTS)
+    store.adopt(tables["filter_requests"])
+    return store.publish_conditions(tables["filter_conditions"], tables["households"])
+
+
+def filter_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all filters as of the end of 2023, refresh them from all snapshots, and read the lists back."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    store = FilterStore(spark, work_folder(spark, "filters"), CLIENTS)
+    early = tables["households"].where("dt_record < DATE'2024-01-01'")
+    store.publish(tables["filter_requests"], early)
+    store.publish_conditions(tables["filter_conditions"], early)
+    for failed in store.refresh(tables["households"]).where("status = 'failed'").collect():
+        log.warning("%s of %s could not be refreshed and keeps its list", failed.flt_name, failed.client_schema)
+    return store.all_members()
+
+
+def kpi_published_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the requested filters, then run the year's position and market reports on each stored list."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    store = FilterStore(spark, work_folder(spark, "filters"), CLIENTS)
+    store.publish(tables["filter_requests"], tables["households"])
+    names = store.names()
+    run = {"panel": MAIN_PANEL, "household_filter": store.members_of(names.select(*NAME).collect(), "list_key")}
+    by_position = position_kpis(tables, YEAR, **run).table.selectExpr("*", "'position' AS report")
+    market = market_kpis(tables, YEAR, packing_codes=PACKED, product_groups=PRODUCT_GROUPS, **run).table
+    reports = by_position.unionByName(market.selectExpr("*", "'market' AS report"), allowMissingColumns=True)
+    named = reports.withColumnRenamed("id_flt", "list_key").join(names, "list_key")
+    return named.select(*NAME, "id_flt", "report", *AXIS_KEYS, *MEASURES)

@@ -1,6 +1,8 @@
 """The results of :mod:`basketwave.queries.filters` in DuckDB SQL."""
 
-from basketwave.queries.common_sql import RULE_MATCHES, YEAR, weights
+from basketwave.queries.common_sql import AXIS, MEASURES, RULE_MATCHES, RUN, YEAR, cut_kpis, kpis, listed, weights
+from basketwave.queries.positions_sql import position_facts
+from basketwave.queries.universe_sql import market_facts
 
 FILTER_MEMBERS = f"WITH {RULE_MATCHES} SELECT request_id, hhkey, dt_year FROM matches"
 
@@ -60,3 +62,24 @@ FILTER_FREE_CONDITION = """
         WHERE maternity LIKE '%infant' OR NOT (age_of_housewife <> '20 to 29')
         UNION ALL SELECT 3, count(DISTINCT hhkey), count(*) FROM households WHERE federal_okrug = 'Nowhere')
     UNION ALL SELECT unnest([4, 5]), 'invalid', NULL, NULL"""
+
+_FILTER = ["client_schema", "flt_name", "id_flt"]
+
+
+def _published_members(day: str) -> str:
+    return f"""{weights(YEAR)}, {RULE_MATCHES},
+    members AS (
+        SELECT DISTINCT s.*, {listed(_FILTER)}
+        FROM snapshots s JOIN matches m ON m.hhkey = s.hhkey AND m.dt_year = {day}
+        JOIN ({FILTER_PUBLISH}) USING (request_id) WHERE status = 'published')"""
+
+
+KPI_PUBLISHED_FILTERS = f"""
+    ({_published_members("snapshot_date")}, {position_facts()}, {cut_kpis(AXIS, _FILTER)}
+     SELECT {listed(_FILTER)}, 'position' AS report, {listed(AXIS)}, {MEASURES} FROM cut_kpis)
+    UNION ALL BY NAME
+    ({_published_members("date_trunc('year', snapshot_date)")},
+     member_waves AS (SELECT * FROM waves JOIN members USING ({listed(RUN)}, hhkey)),
+     facts AS (SELECT * FROM {market_facts()} JOIN members USING ({listed(RUN)}, hhkey)),
+     {kpis(_FILTER, "member_waves", _FILTER)}
+     SELECT * EXCLUDE ({listed(RUN)}, volume_su), 'market' AS report FROM kpis)"""

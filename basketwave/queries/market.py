@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwave.analyses import market
+from basketwave.analyses import market, promotions
 from basketwave.operators.lines import projected_lines
 from basketwave.operators.periods import Calendar
 from basketwave.plans.kpi_run import position_kpis
@@ -37,7 +37,7 @@ def kpi_from_stored_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_purchase_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly totals of what had arrived by mid-2024, merge in the rest, and show what that changed."""
     tables = Warehouse.from_folder(spark, data_dir)
-    totals = MonthlyTotals(tables, work_folder(spark, "monthly-totals"), MAIN_PANEL)
+    totals = MonthlyTotals(tables, work_folder(spark, "monthly-totals"), MAIN_PANEL, uncompensated=True)
     totals.merge(tables["movements"].where(_FIRST_DELIVERY), "first")
     totals.merge(tables["movements"].where(f"NOT ({_FIRST_DELIVERY})"), "second")
     return totals.restatements("second")
@@ -75,3 +75,8 @@ def matched_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def extreme_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households behind KPI spikes: those worth over ten times a position's median buyer in a quarter."""
     return market.outsized_buyers(_lines(spark, data_dir), times_median=10)
+
+
+def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each position's monthly value is sold on deal, and what the discounts gave away."""
+    return promotions.deal_sales(Warehouse.from_folder(spark, data_dir), MAIN_PANEL)

@@ -32,7 +32,7 @@ LATE_PURCHASE_RESTATEMENT = f"""WITH {LINES}
     SELECT month_start, id_axis, position_number, count(*) AS n_lines, sum(amount) AS value,
            sum(amount) FILTER (early) AS value_before,
            CASE WHEN bool_and(early) THEN 'kept' WHEN bool_or(early) THEN 'restated' ELSE 'new' END AS change_kind
-    FROM (SELECT *, coalesce(valuetot * factor, 0) AS amount, loaded_at < TIMESTAMP '2024-07-01' AS early FROM lines)
+    FROM (SELECT *, coalesce(valuetot * factor, 0) AS amount, loaded_at < TIMESTAMP '2024-07-01' AS early FROM weighted)
     GROUP BY ALL"""
 
 _GROWTH_FIGURES = ("value", "population", "penetration", "frequency", "spend_per_trip")
@@ -100,3 +100,17 @@ EXTREME_BUYERS = f"""WITH {LINES},
            100 * value / sum(value) OVER cell AS value_share
     FROM buyers WINDOW cell AS (PARTITION BY quarter_start, id_axis, position_number)
     QUALIFY times_median > 10"""
+
+PROMOTION_SALES = f"""{weights(calendar_periods("year", 12))}, {position_facts()},
+    regular AS (
+        SELECT article, year(movedate) AS price_year, median(valuetot / number) AS regular_price
+        FROM (SELECT DISTINCT * FROM movements) WHERE valuetot > 0 AND number > 0 GROUP BY ALL),
+    deals AS (
+        SELECT *, valuetot > 0 AND number > 0 AND round(valuetot / number / regular_price, 6) < 0.9 AS on_deal
+        FROM facts f LEFT JOIN regular r ON r.article = f.article AND price_year = year(movedate))
+    SELECT date_trunc('month', movedate)::DATE AS month_start, id_axis, position_number,
+           coalesce(sum(valuetot * factor), 0) AS value,
+           coalesce(sum(valuetot * factor) FILTER (on_deal), 0) AS deal_value,
+           coalesce(sum((regular_price * number - valuetot) * factor) FILTER (on_deal), 0) AS giveaway,
+           100 * deal_value / nullif(value, 0) AS deal_share
+    FROM deals GROUP BY month_start, id_axis, position_number"""

@@ -1,22 +1,24 @@
 """KPIs by product position, and the steps that lead to them."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.operators import kpi
 from basketwave.operators.articles import UnitFactors
-from basketwave.operators.axes import AXIS_KEYS
+from basketwave.operators.axes import AXIS_KEYS, POSITION
 from basketwave.operators.filters import condition_members, rule_members
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.joins import uncounted
 from basketwave.operators.labels import in_registry_layout, with_labels
 from basketwave.operators.periods import Calendar, Period, month_range
 from basketwave.operators.weights import PANEL_PERIOD, snapshot_dates, weight_waves
+from basketwave.plans.category_axes import build_category_axes
 from basketwave.plans.facts import position_facts
 from basketwave.plans.kpi_run import KpiRun, position_kpis
-from basketwave.plans.report_batch import BatchResult, run_report_batch
+from basketwave.plans.report_batch import BatchResult, run_report_batch, run_report_layouts
 from basketwave.queries.defaults import MAIN_PANEL, MONTH, QUARTER_ENDS, REPORT_YEAR, REPORTED_POSITIONS, URBAN, YEAR
 from basketwave.sources.folders import materialize, work_folder
 from basketwave.sources.warehouse import Warehouse
@@ -165,21 +167,37 @@ def kpi_all_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table.select("id_panel", F.year("month_end").alias("report_year"), *run.keys, *run.measures)
 
 
+def _delivery(tables: Warehouse) -> dict[str, object]:
+    return {
+        "panel": MAIN_PANEL,
+        "durations": [12],
+        "positions": REPORTED_POSITIONS,
+        "shop_axis": tables["axis_members"],
+        "household_axis": tables["axis_household"],
+        "repeat_rate": True,
+    }
+
+
 def standard_batch(tables: Warehouse, output: str, month_ends: list[date] = QUARTER_ENDS) -> BatchResult:
     """The quarterly delivery: moving annual reports by product, shop and household position."""
-    return run_report_batch(
-        tables,
-        output,
-        panel=MAIN_PANEL,
-        month_ends=month_ends,
-        durations=[12],
-        positions=REPORTED_POSITIONS,
-        shop_axis=tables["axis_members"],
-        household_axis=tables["axis_household"],
-        repeat_rate=True,
-    )
+    return run_report_batch(tables, output, month_ends=month_ends, **_delivery(tables))
 
 
 def kpi_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`standard_batch` into a new folder and read its fifteen reports back."""
     return standard_batch(Warehouse.from_folder(spark, data_dir), work_folder(spark, "reports")).reports
+
+
+def kpi_batch_show_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarterly delivery in three fixed layouts, which list every product, shop or household position."""
+    tables, folder = Warehouse.from_folder(spark, data_dir), work_folder(spark, "layouts")
+    outputs = {kind: f"{folder}/full_axis={kind}" for kind in ("product", "shop", "household")}
+    batches = run_report_layouts(tables, outputs, month_ends=QUARTER_ENDS, **_delivery(tables))
+    tagged = (batch.reports.select(F.lit(kind).alias("full_axis"), "*") for kind, batch in batches.items())
+    return reduce(DataFrame.union, tagged)
+
+
+def category_axis_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and register a product axis for every product group, and read its rows back with their names."""
+    built = build_category_axes(Warehouse.from_folder(spark, data_dir), work_folder(spark, "category-axes"))
+    return built.axis.join(built.registry.drop("hide_concat"), POSITION)

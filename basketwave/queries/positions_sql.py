@@ -157,12 +157,53 @@ KPI_ROLLING_PERIODS = f"""{weights(_ROLLING)}, {position_facts()}, {kpis(AXIS)}
 KPI_ALL_PANELS = f"""{weights(calendar_periods("year", 12), panels="true")}, {position_facts()}, {kpis(AXIS)}
     SELECT id_panel, year(month_end)::INT AS report_year, {listed(AXIS)}, {MEASURES} FROM kpis"""
 
-KPI_BATCH_REPORT = f"""{weights(periods("2021-03-01", "2024-09-01", [12], step=3))},
+_BATCH = f"""{weights(periods("2021-03-01", "2024-09-01", [12], step=3))},
     {position_facts(_REPORTED, shops=True)}, {_household_groups()},
-    {cut_kpis(AXIS + _SHOP, _HH)}, {_repeats("cut_facts", AXIS + _SHOP + _HH)}
-    SELECT k.month_end, k.duration, {label("d")}, {label("h", "_hh")}, {label("s", "_shop")}, {ratios()}, repeat_rate_cs
-    FROM cut_kpis k
-    LEFT JOIN repeats r ON {same("k", "r", RUN + AXIS + _SHOP + _HH)}
-    LEFT JOIN {_VISIBLE} d ON d.id_axis = k.id_axis AND d.position_number = k.position_number
-    LEFT JOIN {_VISIBLE} h ON h.id_axis = k.id_axis_hh AND h.position_number = k.position_number_hh
-    LEFT JOIN {_VISIBLE} s ON s.id_axis = k.id_axis_shop AND s.position_number = k.position_number_shop"""
+    {cut_kpis(AXIS + _SHOP, _HH)}, {_repeats("cut_facts", AXIS + _SHOP + _HH)},
+    cells AS MATERIALIZED (
+        SELECT k.month_end, k.duration, {listed(AXIS + _SHOP + _HH, "k.")}, {ratios()}, repeat_rate_cs
+        FROM cut_kpis k LEFT JOIN repeats r ON {same("k", "r", RUN + AXIS + _SHOP + _HH)})"""
+_FIGURES = "COLUMNS('^(value$|volume|trips|buyers|population|penetration|frequency|spend|avg|repeat)')"
+_SUFFIXES = {"product": "", "household": "_hh", "shop": "_shop"}
+
+
+def _labelled_cells(full_axis: str | None = None) -> str:
+    """Select list and sources: the batch's ``cells`` with their labels, and with every position of one axis."""
+    labels, source, joins = [], "cells k", []
+    for kind, s in _SUFFIXES.items():
+        on = f"d{s}.id_axis = k.id_axis{s} AND d{s}.position_number = k.position_number{s}"
+        if kind == full_axis:
+            shown = listed([f"d{s}.{name} AS {name}{s}" for name in (*AXIS[:2], "level", "hide_concat")])
+            labels.append(f"{shown}, coalesce(nullif(k.autolabel{s}, ''), d{s}.value_group_name) AS position_name{s}")
+            source = f"""(
+                SELECT * FROM (SELECT DISTINCT month_end, duration, id_axis{s} AS id_axis FROM cells)
+                JOIN {_VISIBLE} a USING (id_axis) WHERE {"true" if s else _REPORTED}
+            ) d{s} LEFT JOIN cells k ON k.month_end = d{s}.month_end AND {on}"""
+        else:
+            labels.append(label(f"d{s}", s))
+            joins.append(f"LEFT JOIN {_VISIBLE} d{s} ON {on}")
+    period, figures = (f"d{_SUFFIXES[full_axis]}", f"coalesce({_FIGURES}, 0)") if full_axis else ("k", _FIGURES)
+    return f"{period}.month_end, {period}.duration, {listed(labels)}, {figures} FROM {source} {' '.join(joins)}"
+
+
+KPI_BATCH_REPORT = f"{_BATCH} SELECT {_labelled_cells()}"
+
+KPI_BATCH_SHOW_EMPTY = _BATCH + " UNION ALL ".join(
+    f" SELECT '{kind}' AS full_axis, {_labelled_cells(kind)}" for kind in _SUFFIXES
+)
+
+CATEGORY_AXIS_BUILD = """
+    WITH axes AS (
+        SELECT product_group,
+               (SELECT coalesce(max(id_axis), 0) FROM axis_data) + row_number() OVER (ORDER BY product_group) AS id_axis
+        FROM articles WHERE product_group IS NOT NULL GROUP BY product_group),
+    codes AS (
+        SELECT product_group, id_pg, 1 + row_number() OVER (PARTITION BY product_group ORDER BY id_pg) AS code_no
+        FROM articles WHERE id_pg IS NOT NULL GROUP BY product_group, id_pg),
+    placed AS (
+        SELECT * FROM movements JOIN articles USING (article) JOIN axes USING (product_group)
+        WHERE movedate BETWEEN reporting_from AND to_date)
+    SELECT id_axis, 1 AS position_number, '' AS autolabel, id_rec, movedate, 0 AS level,
+           product_group AS value_group_name
+    FROM placed
+    UNION SELECT id_axis, code_no, '', id_rec, movedate, 1, id_pg FROM placed JOIN codes USING (product_group, id_pg)"""

@@ -22,7 +22,7 @@ _SHOPS = f"(SELECT id_shop, {listed(AXIS)} FROM axis_members)"
 _RETAILERS = f"{label('d')}, {ratios(['g', 'pack'])} FROM kpis k LEFT JOIN axis_data d USING (id_axis, position_number)"
 
 
-def _market(articles: str = _PACKED_FOOD) -> str:
+def market_facts(articles: str = _PACKED_FOOD) -> str:
     return f"""(
         SELECT p.*, product_group, 0 AS unit FROM purchases p
         JOIN articles a ON a.article = p.article AND movedate BETWEEN reporting_from AND to_date
@@ -32,18 +32,18 @@ def _market(articles: str = _PACKED_FOOD) -> str:
 UNIVERSE_FACTS = f"""{weights(YEAR)}
     SELECT product_group, id_rec, movedate, hhkey, article, id_shop, valuetot, volumeto, number, rwcompen, fullmasw,
            rwbasis, weight_wave, factor
-    FROM {_market()}"""
+    FROM {market_facts()}"""
 
-UNIVERSE_KPI_TOTAL = f"{weights(MONTH)}, facts AS {_market()}, {kpis([])} SELECT {_MEASURES} FROM kpis"
+UNIVERSE_KPI_TOTAL = f"{weights(MONTH)}, facts AS {market_facts()}, {kpis([])} SELECT {_MEASURES} FROM kpis"
 
 UNIVERSE_KPI_BY_SHOP = f"""{weights(YEAR)},
-    facts AS (SELECT * FROM {_market()} JOIN {_SHOPS} USING (id_shop)), {kpis(AXIS)}
+    facts AS (SELECT * FROM {market_facts()} JOIN {_SHOPS} USING (id_shop)), {kpis(AXIS)}
     SELECT {_RETAILERS}"""
 
-UNIVERSE_KPI_CUSTOM_ARTICLES = f"""{weights(YEAR)}, facts AS {_market("dwl_washload_num IS NOT NULL")}, {kpis([])}
+UNIVERSE_KPI_CUSTOM_ARTICLES = f"""{weights(YEAR)}, facts AS {market_facts("dwl_washload_num IS NOT NULL")}, {kpis([])}
     SELECT {_MEASURES} FROM kpis"""
 
-ARTICLE_PENETRATION = f"""{weights(YEAR)}, facts AS {_market()}, {corrected(["article"])}
+ARTICLE_PENETRATION = f"""{weights(YEAR)}, facts AS {market_facts()}, {corrected(["article"])}
     SELECT article, sum(buyers_raw)::BIGINT AS buyers_raw, sum(buyers_wave) AS buyers_wave, sum(buyers_rp) AS buyers_rp,
            100 * sum(buyers_rp) / (SELECT nullif(sum(projected), 0) FROM waves) AS penetration
     FROM corrected GROUP BY article"""
@@ -54,7 +54,7 @@ UNIVERSE_KPI_FILTER_EXPORTS = f"""{weights(periods("2023-03-01", "2023-12-01", [
         FROM snapshots s JOIN households h ON h.hhkey = s.hhkey AND h.dt_record = date_trunc('year', snapshot_date)
         WHERE community_size IS NOT NULL),
     member_waves AS (SELECT * FROM waves JOIN members USING ({listed(RUN)}, hhkey)),
-    facts AS (SELECT * FROM {_market()} JOIN {_SHOPS} USING (id_shop) JOIN members USING ({listed(RUN)}, hhkey)),
+    facts AS (SELECT * FROM {market_facts()} JOIN {_SHOPS} USING (id_shop) JOIN members USING ({listed(RUN)}, hhkey)),
     {kpis(["hh_filter", *AXIS], "member_waves", ["hh_filter"])}
     SELECT hh_filter, month_end, {_RETAILERS}"""
 

@@ -1,19 +1,26 @@
 """Folders of CSV files with headers, as they are exchanged with clients and other tools.
 
-Sub-folders are left alone, as are names that start with '_' or '.', which Spark keeps for bookkeeping.
+Every regular file counts except Hadoop's bookkeeping, and sub-folders are left alone. Spark's own
+reader hides names that start with '_' or '.' and reads all files by position, so tasks stream the
+files through Arrow instead, each by its own header. Quoted fields may hold line breaks.
 """
 
 import csv
 import io
-from collections.abc import Collection, Iterable, Mapping
-from functools import reduce
-from urllib.parse import unquote
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from basketwave.functions.text import quoted, sql_text
-from basketwave.sources.folders import Location, no_rows, save
+from basketwave.functions.text import quoted
+from basketwave.sources.executors import file_system, ship_library
+from basketwave.sources.folders import Location, save
 
 FILE = "source_file"
 
@@ -23,82 +30,105 @@ _SORTED_COLUMNS = 3
 # A quote inside a quoted field is doubled, as spreadsheets write it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A finished job's mark, checksums, and uploads in progress.
+_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
 
-def lies_directly_in(folder: Location) -> Column:
-    """True for rows whose file is in the folder itself. Spark applies it to the listing, before any read."""
-    path = "_metadata.file_path"
-    slashes = f"octet_length({path}) - octet_length(replace({path}, '/'))"
-    return F.expr(f"{slashes} - if(contains({path}, '://'), 2, 0) = {folder.depth + 1}")
 
+def is_bookkeeping(name: str) -> bool:
+    """Whether a file is Hadoop's own rather than data."""
+    return bool(_BOOKKEEPING.fullmatch(name))
 
-def _scan(reader: DataFrameReader, folder: Location, files: Collection[str] | None) -> DataFrame:
-    rows = reader.option("recursiveFileLookup", True).load(folder.path).where(lies_directly_in(folder))
-    if files is None:
-        return rows
-    return rows.where(f"_metadata.file_name IN ({', '.join(map(sql_text, files))})" if files else "false")
 
+def file_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """File names as the column ``source_file``."""
+    return spark.createDataFrame(pa.table({FILE: pa.array(list(names), pa.string())}))
 
-def file_headers(
-    spark: SparkSession, folder: str, files: Collection[str] | None = None
-) -> dict[tuple[str, ...], list[str]]:
-    """The folder's files grouped by their column names; empty files are left out.
 
-    File names, here and in ``files``, are percent-encoded as in Spark's ``_metadata.file_name``.
-    """
-    lines = _scan(spark.read.format("text"), Location.at(spark, folder), files)
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .selectExpr("_metadata.file_name", "value", "monotonically_increasing_id() AS line_no")
-        .groupBy("file_name")
-        .agg(F.min_by("value", "line_no"))
-    )
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for name, line in sorted(first_lines.collect()):
-        header = tuple(column or f"_c{place}" for place, column in enumerate(next(csv.reader([line]))))
-        layouts.setdefault(header, []).append(name)
-    return layouts
-
-
-def _read(
-    spark: SparkSession, folder: str, files: Collection[str], columns: Mapping[str, str], multiline: bool = False
-) -> DataFrame:
-    """Files of one layout, with their plain name as ``source_file``. A line that does not fit is an error."""
-    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
-    reader = spark.read.format("csv").schema(schema).options(**_DIALECT, mode="FAILFAST", multiLine=multiline)
-    rows = _scan(reader, Location.at(spark, folder), files)
-    return rows.selectExpr("*", f"url_decode(replace(_metadata.file_name, '+', '%2B')) AS {FILE}")
+def _data_files(spark: SparkSession, folder: Location) -> DataFrame:
+    return file_table(spark, (name for name in folder.file_names() if not is_bookkeeping(name)))
+
+
+@contextmanager
+def _opened(folder: str, name: str) -> Iterator[tuple[list[str], io.BufferedReader]]:
+    """A file's header, empty for an empty file, and the stream of the lines after it."""
+    files, root = file_system(folder)
+    with io.BufferedReader(files.open_input_stream(f"{root}/{name}")) as stream:
+        try:
+            records = csv.reader(line.decode("utf-8-sig") for line in stream)
+            header = next((fields for fields in records if len(fields) > 1 or "".join(fields).strip()), [])
+            yield [column or f"_c{place}" for place, column in enumerate(header)], stream
+        except (ValueError, csv.Error) as error:
+            raise ValueError(f"{name} is malformed: {error}") from error
+
+
+def _layouts(folder: str, files: DataFrame) -> list[tuple[str, list[str]]]:
+    """Each distinct header, after the first file that has it. Nothing but the headers is read."""
+
+    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch[FILE].to_pylist()):
+            with _opened(folder, name) as (header, _):
+                yield pa.record_batch({FILE: [name], "header": pa.array([header], pa.list_(pa.string()))})
+
+    ship_library(files.sparkSession)
+    found = _dealt(files).mapInArrow(headers, f"{FILE} string, header array<string>")
+    return sorted((name, header) for header, name in found.groupBy("header").agg(F.min(FILE)).collect())
+
+
+def _read(folder: str, files: DataFrame, types: Mapping[str, str], targets: Mapping[str, str]) -> DataFrame:
+    """The files' lines under the columns of ``types``; ``targets`` says which of them each header name fills."""
+    schema = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in {FILE: "string", **types}.items()))
+    layout = to_arrow_schema(schema)
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+        converting = arrow_csv.ConvertOptions(
+            column_types=layout,
+            null_values=[""],
+            strings_can_be_null=True,
+            include_columns=layout.names,
+            include_missing_columns=True,
+        )
+        for name in (name for batch in batches for name in batch[FILE].to_pylist()):
+            with _opened(folder, name) as (header, stream):
+                reading = arrow_csv.ReadOptions(column_names=[targets[column] for column in header], use_threads=False)
+                for block in arrow_csv.open_csv(stream, reading, parsing, converting) if stream.peek(1) else ():
+                    yield pa.record_batch([pa.repeat(name, len(block)), *block.columns[1:]], schema=layout)
+
+    return _dealt(files).mapInArrow(lines, schema)
+
+
+def _dealt(files: DataFrame) -> DataFrame:
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, FILE)
 
 
 def stack_by_header(
-    spark: SparkSession,
-    folder: str,
-    types: Mapping[str, str],
-    *,
-    files: Collection[str] | None = None,
-    multiline: bool = False,
+    spark: SparkSession, folder: str, types: Mapping[str, str], *, files: DataFrame | None = None
 ) -> DataFrame:
-    """All data lines of the folder, or of some of its ``files``, with columns matched by name.
+    """All data lines of the folder, or of the ``files`` in a :func:`file_table`, with columns matched by name.
 
-    A column that a file lacks is null, and one that ``types`` lacks is text. Files that share a
-    header are read in one scan. ``multiline`` allows line breaks inside fields, at the price that
-    a large file can no longer be split among tasks.
+    ``source_file`` names each line's file. A column that a file lacks is null, as is an empty field,
+    and one that ``types`` lacks is text. A line that does not fit is an error.
     """
-    parts = (
-        _read(spark, folder, names, {column: types.get(column, "string") for column in header}, multiline)
-        for header, names in file_headers(spark, folder, files).items()
-    )
-    start = no_rows(spark, f"{FILE} string")
-    return reduce(lambda stack, part: stack.unionByName(part, allowMissingColumns=True), parts, start)
+    location = Location.at(spark, folder)
+    files = _data_files(spark, location) if files is None else files
+    # As everywhere in Spark, names that differ only in case are one column.
+    spellings, targets = {name.lower(): name for name in types}, {}
+    for file, header in _layouts(location.path, files):
+        if len({FILE, *map(str.lower, header)}) <= len(header):
+            raise ValueError(f"{file} has a column twice, or one named {FILE}")
+        targets |= {column: spellings.setdefault(column.lower(), column) for column in header}
+    return _read(location.path, files, {name: types.get(name, "string") for name in targets.values()}, targets)
 
 
 def stack_household_lists(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Store the folder's one-column lists, whatever their headers say, as the table ``output`` (``hh``, ``file``)."""
-    layouts = file_headers(spark, folder)
-    wide = sorted(unquote(name) for header, names in layouts.items() if len(header) > 1 for name in names)
-    if wide:
-        raise ValueError(f"a household list has one column, but these have more: {', '.join(wide)}")
-    parts = (_read(spark, folder, names, {header: "bigint"}) for (header,), names in layouts.items())
-    return save(reduce(DataFrame.union, parts, no_rows(spark, "hh bigint, file string")), output)
+    location = Location.at(spark, folder)
+    files = _data_files(spark, location)
+    layouts = _layouts(location.path, files)
+    if wide := [name for name, header in layouts if len(header) > 1]:
+        raise ValueError(f"a household list has one column, but some have more, such as {', '.join(wide)}")
+    lists = _read(location.path, files, {"hh": "bigint"}, {column: "hh" for _, header in layouts for column in header})
+    return save(lists.select("hh", F.col(FILE).alias("file")), output)
 
 
 def write_named_files(rows: DataFrame, folder: str, expected: Iterable[str] = ()) -> list[str]:

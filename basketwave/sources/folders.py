@@ -39,11 +39,6 @@ class Location:
     def path(self) -> str:
         return self._path.toString()
 
-    @property
-    def depth(self) -> int:
-        """How many names lead here from the root."""
-        return self._path.depth()
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -52,6 +47,14 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def file_names(self) -> list[str]:
+        """The folder's regular files, in order; fails if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path) if entry.isFile())
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def partitions(self, column: str) -> dict[str, str]:
         """The names of the ``<column>=<value>`` folders that Spark wrote here, by value."""
         prefix = f"{column}="

@@ -1,0 +1,40 @@
+"""A stored table in which an update writes only the keys that it changes."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from basketwave.operators.arrivals import MAX_BROADCAST_KEYS
+from basketwave.operators.joins import join_on, shuffled
+from basketwave.sources.stored_table import StoredTable
+
+
+class KeyedTable:
+    """Rows are appended with a rising version, and a key's rows are those of its latest version.
+
+    All rows of a key must lie in one partition. Superseded rows go when their folders are merged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self.log = StoredTable(spark, path, f"{schema}, version bigint", partition, on_merge=self._latest)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._latest(self.log.read()).drop("version")
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``rows``. Few keys are sent to the scan, so the table is not shuffled."""
+        sizes, keys = self.log.partition_sizes(rows), rows.select(*self._keys)
+        wanted = F.broadcast(keys) if sum(sizes.values()) <= MAX_BROADCAST_KEYS else shuffled(keys.distinct())
+        stored = join_on(self.log.read(sizes), wanted, self._keys, "left_semi", null_safe=True)
+        return self._latest(stored).drop("version")
+
+    def update(self, rows: DataFrame, delivery: str) -> None:
+        """Let ``rows`` take the place of all stored rows with their keys, unless ``delivery`` has been applied."""
+        self.log.append(rows.withColumn("version", F.lit(self.log.version + 1)), delivery)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("version")))
+        return rows.withColumn("age", age).where("age = 1").drop("age")

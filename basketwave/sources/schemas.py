@@ -113,4 +113,7 @@ TABLES = {
             "hi": "int",
         }
     ),
+    "filter_conditions": TableSchema(
+        {"request_id": "bigint", "client_schema": "string", "flt_label": "string", "condition": "string"}
+    ),
 }

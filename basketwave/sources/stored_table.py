@@ -8,11 +8,12 @@ table as it was. Earlier deliveries each have a receipt under ``receipts``.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketwave.functions.text import quoted
@@ -20,7 +21,7 @@ from basketwave.sources.folders import Location, no_rows, unique_name
 
 _PART = "part"
 
-# A partition that appends have spread over this many folders is rewritten as one.
+# A partition that appends have spread over this many folders has its newer ones merged.
 _CROWDED = 16
 
 
@@ -38,13 +39,21 @@ class StoredTable:
     """The table at ``path`` as it was when opened, plus this object's own updates.
 
     ``partition`` is a SQL expression over the table's columns; a partition is named by its value as
-    text. An update fails if another writer got in first. Rows are shuffled into files of even size
-    unless ``rebalance`` is off, which suits tasks that each have plenty of rows for every partition.
+    text. There must be one writer at a time: a second one is noticed only where the file system
+    renames atomically. ``on_merge`` may thin out the rows of folders that are being merged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, *, rebalance: bool = True) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        *,
+        on_merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self._spark = spark
-        self._rebalance = rebalance
+        self._on_merge = on_merge
         self._root = Location.at(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._index = _Index(partition, self._schema.fieldNames())
@@ -60,9 +69,14 @@ class StoredTable:
         """The partitions that hold rows."""
         return sorted(self._index.folders)
 
-    def partitions_for(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows fall in."""
-        return [name for (name,) in rows.selectExpr(f"string({self._index.partition})").distinct().collect()]
+    @property
+    def version(self) -> int:
+        """A number that rises with every update."""
+        return self._index.version
+
+    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
+        """How many of these rows fall in each partition."""
+        return dict(rows.groupBy(F.expr(f"string({self._index.partition})")).count().collect())
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The whole table or some of its partitions. Later updates do not change the result."""
@@ -85,11 +99,9 @@ class StoredTable:
         """Add rows, unless ``delivery`` has been applied before."""
         if delivery is not None and self.has(delivery):
             return
-        if crowded := [name for name, folders in self._index.folders.items() if len(folders) >= _CROWDED]:
-            self.replace(self.read(crowded))
-        update, folders = self._write(rows), self._index.folders
-        extended = {name: [*folders.get(name, []), folder] for name, folder in self._written(update).items()}
-        self._commit(folders | extended, delivery, update)
+        self._merge_crowded()
+        update = self._write(rows)
+        self._commit(self._extended(self._index.folders, update), delivery, update)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), delivery: str | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, unless ``delivery`` has been applied before.
@@ -108,6 +120,22 @@ class StoredTable:
         written = (self._written(f"data/{name}").values() for name in (self._root / "data").names())
         return [(self._root / folder).path for folders in written for folder in folders if folder not in used]
 
+    def _merge_crowded(self) -> None:
+        """Old folders stay while they outweigh all newer ones, so small appends never rewrite a large table."""
+        folders, merged = dict(self._index.folders), []
+        for name, own in self._index.folders.items():
+            if len(own) >= _CROWDED:
+                sizes = [(self._root / folder).size() for folder in own]
+                stay = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(own) - 2)
+                folders[name] = own[:stay]
+                merged += own[stay:]
+        if merged:
+            update = self._write(self._on_merge(self._scan(merged)))
+            self._commit(self._extended(folders, update), None, update)
+
+    def _extended(self, folders: dict[str, list[str]], update: str) -> dict[str, list[str]]:
+        return folders | {name: [*folders.get(name, []), folder] for name, folder in self._written(update).items()}
+
     def _receipt(self, delivery: str) -> Location:
         return self._root / "receipts" / f"{quote(delivery, safe='')}.txt"
 
@@ -130,9 +158,7 @@ class StoredTable:
             *(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema),
             f"{self._index.partition} AS {_PART}",
         )
-        if self._rebalance:
-            placed = placed.hint("rebalance", _PART)
-        placed.write.partitionBy(_PART).parquet((self._root / update).path)
+        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet((self._root / update).path)
         return update
 
     def _commit(self, folders: dict[str, list[str]], delivery: str | None, update: str) -> None:

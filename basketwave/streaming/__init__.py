@@ -1,6 +1,6 @@
 """Results kept up to date by Structured Streaming as data arrives.
 
 Panel data can be months late and must still count, so no watermark could ever release streaming
-state. These jobs keep their state in stored tables instead, partitioned so that a batch reads and
-rewrites only the months or households it touches.
+state. These jobs keep their state in stored tables instead, in which a batch scans the months or
+household buckets that it touches and writes only the rows that it changes.
 """

@@ -1,44 +1,81 @@
 """The stacked export table, extended as new export files land in a folder."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from basketwave.functions.text import quoted
 from basketwave.plans.market_exports import EXPORT_COLUMNS, EXPORT_TYPES, read_exports
-from basketwave.sources.csv_folder import lies_directly_in
+from basketwave.sources.csv_folder import FILE, is_bookkeeping
+from basketwave.sources.executors import file_system, ship_library
 from basketwave.sources.folders import Location
-from basketwave.streaming.job import KEEP_OLD_FILES, StreamJob
+from basketwave.streaming.job import StreamJob
+
+
+class FolderListing(DataSource):
+    """A stream that lists a folder's files whenever they change, also those whose names Spark's file source hides."""
+
+    def schema(self) -> str:
+        return f"{FILE} string"
+
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _ListingReader(self.options["path"])
+
+
+class _ListingReader(DataSourceStreamReader):
+    def __init__(self, folder: str) -> None:
+        self._folder = folder
+
+    def initialOffset(self) -> dict:
+        return {"listing": ""}
+
+    def latestOffset(self) -> dict:
+        return {"listing": hashlib.sha256(repr(sorted(self.read(None))).encode()).hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(0)]
+
+    def read(self, partition: InputPartition | None) -> Iterator[tuple[str]]:
+        files, root = file_system(self._folder)
+        entries = files.get_file_info(FileSelector(root))
+        return ((entry.base_name,) for entry in entries if entry.is_file and not is_bookkeeping(entry.base_name))
 
 
 class StackedExports(StreamJob):
-    """Appends the ``columns`` of every CSV file that lands in ``inbox``, tagged with its ``hh_filter``.
+    """Appends the rows of every CSV file that lands in ``inbox``, tagged with its ``hh_filter``.
 
     A CSV stream would read all files by position under one schema, but exports differ in their
-    columns. So the stream only announces files, and each batch of them is read by header.
+    columns. So the stream only announces files, and those not seen before are read by header. The
+    result always has the ``columns``, and after them any others that a file has brought.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, columns: Sequence[str] = EXPORT_COLUMNS) -> None:
         super().__init__(spark, folder)
-        self._inbox = inbox
-        self._columns = list(columns)
-        schema = ", ".join(f"{quoted(name)} {EXPORT_TYPES.get(name, 'string')}" for name in ["hh_filter", *columns])
-        self._stack = self._table("stack", schema, "hh_filter")
-
-    def arrivals(self, max_files_per_batch: int = 1000) -> DataFrame:
-        """The job's input: the names of new files. Their content is not read here."""
-        files = (
-            self._spark.readStream.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(**KEEP_OLD_FILES, maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
-            .load(self._inbox)
-        )
-        return files.where(lies_directly_in(Location.at(self._spark, self._inbox))).select("_metadata.file_name")
+        self._inbox = Location.at(spark, inbox).path
+        self._columns = ["hh_filter", *columns]
+        schema = ", ".join(f"{quoted(name)} {EXPORT_TYPES.get(name, 'string')}" for name in self._columns)
+        self._files = self._table("files", f"{FILE} string", "'all'")
+        self._stack = self._table("stack", f"{schema}, other_columns map<string, string>", "hh_filter")
+
+    def arrivals(self) -> DataFrame:
+        """The job's input: names of files. Their content is not read here."""
+        ship_library(self._spark)
+        self._spark.dataSource.register(FolderListing)
+        return self._spark.readStream.format(FolderListing.name()).load(self._inbox)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        files = [name for (name,) in batch.collect()]
-        exports = read_exports(self._spark, self._inbox, expected=self._columns, files=files)
-        self._stack.append(exports, delivery)
+        self._files.append(batch.join(self._files.read(), FILE, "left_anti"), delivery)
+        exports = read_exports(self._spark, self._inbox, expected=self._columns[1:], files=self._files.rows_of(delivery))
+        others = ((F.lit(name), F.col(quoted(name)).cast("string")) for name in exports.drop(*self._columns).columns)
+        other_columns = F.create_map(*(part for entry in others for part in entry))
+        self._stack.append(exports.withColumn("other_columns", other_columns), delivery)
 
     def result(self) -> DataFrame:
-        return self._stack.read()
+        stack = self._stack.read()
+        names = sorted(name for (name,) in stack.select(F.explode(F.map_keys("other_columns"))).distinct().collect())
+        others = (F.col("other_columns")[name].cast(EXPORT_TYPES.get(name, "string")).alias(name) for name in names)
+        return stack.select(*map(quoted, self._columns), *others)

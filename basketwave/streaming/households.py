@@ -10,28 +10,28 @@ from basketwave.streaming.job import HOUSEHOLD_BUCKETS, StreamJob, household_buc
 class FilterMembers(StreamJob):
     """Who meets each valid request on their latest snapshot date, whatever order the snapshots come in.
 
-    Beside its memberships, the table holds a row with a null request for every household. It keeps
-    the latest date of one that meets no rule, so that an older snapshot cannot bring it back in.
+    Beside its memberships, the table holds a row with a null request for every household. It
+    deletes the memberships of one that no longer meets a rule, and keeps an older snapshot from reviving them.
     """
 
     def __init__(self, requests: DataFrame, folder: str, buckets: int = HOUSEHOLD_BUCKETS) -> None:
         super().__init__(requests.sparkSession, folder)
         self._requests = requests
         schema = "request_id bigint, hhkey bigint, dt_record date"
-        self._members = self._table("members", schema, household_bucket(buckets))
+        self._members = self._keyed_table("members", schema, household_bucket(buckets), ["hhkey"])
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         matches = rule_members(batch, self._requests).withColumnRenamed("dt_year", "dt_record")
         seen = batch.selectExpr("bigint(NULL) AS request_id", "hhkey", "dt_record")
         last_met = (
-            self._members.read(self._members.partitions_for(seen))
+            self._members.matching(seen)
             .unionByName(matches)
             .unionByName(seen)
             .groupBy("hhkey", "request_id")
             .agg(F.max("dt_record").alias("dt_record"))
         )
         current = last_met.withColumn("last_seen", F.max("dt_record").over(Window.partitionBy("hhkey")))
-        self._members.replace(current.where("dt_record = last_seen"), delivery=delivery)
+        self._members.update(current.where("dt_record = last_seen"), delivery)
 
     def result(self) -> DataFrame:
         return self._members.read().where("request_id IS NOT NULL")

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketwave.sources.keyed_table import KeyedTable
 from basketwave.sources.schemas import TABLES
 from basketwave.sources.stored_table import StoredTable
 
@@ -15,7 +16,7 @@ HOUSEHOLD_BUCKETS = 16
 
 
 def household_bucket(buckets: int) -> str:
-    """The partition of a table with rows per household; a batch rewrites only the buckets it has households in.
+    """The partition of a table with rows per household; a batch scans only the buckets it has households in.
 
     The number is fixed when the table is first written. A large panel wants thousands.
     """
@@ -45,6 +46,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, partition: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/{name}", schema, partition)
 
+    def _keyed_table(self, name: str, schema: str, partition: str, keys: list[str]) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, partition, keys)
+
     @abstractmethod
     def apply(self, batch: DataFrame, delivery: str) -> None:
         """Take in one batch of rows; a ``delivery`` that has been applied before changes nothing."""

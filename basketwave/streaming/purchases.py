@@ -11,6 +11,7 @@ from basketwave.operators.purchases import PURCHASE, TRIP
 from basketwave.streaming.job import HOUSEHOLD_BUCKETS, StreamJob, household_bucket
 
 _MONTH = "trunc(movedate, 'month')"
+_BUYER = ["hhkey", *POSITION]
 
 
 def _unseen(rows: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,7 +29,7 @@ class Trips(StreamJob):
         trip = "hhkey bigint, movedate date, id_shop bigint"
         amounts = "raw_value double, packs double, last_loaded_at timestamp_ntz"
         self._items = self._table("items", f"id_rec bigint, {trip}, {amounts}", _MONTH)
-        self._trips = self._table("trips", f"{trip}, n_items bigint, {amounts}", _MONTH)
+        self._trips = self._keyed_table("trips", f"{trip}, n_items bigint, {amounts}", _MONTH, TRIP)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         arrivals = Arrivals.of(batch)
@@ -37,12 +38,12 @@ class Trips(StreamJob):
 
         new_items = self._items.rows_of(delivery).drop("id_rec").withColumn("n_items", F.lit(1))
         trips = (
-            self._trips.read(self._items.partitions_of(delivery))
+            self._trips.matching(new_items)
             .unionByName(new_items)
             .groupBy(*TRIP)
             .agg(*sums("n_items", "raw_value", "packs"), F.max("last_loaded_at").alias("last_loaded_at"))
         )
-        self._trips.replace(trips, delivery=delivery)
+        self._trips.update(trips, delivery)
 
     def result(self) -> DataFrame:
         return self._trips.read()
@@ -57,7 +58,7 @@ class RepeatBuyers(StreamJob):
         buyer = "id_axis bigint, position_number bigint, hhkey bigint"
         self._trips = self._table("trips", f"{buyer}, movedate date, id_shop bigint", _MONTH)
         history = "n_trips bigint, first_date date, repeat_date date, last_date date"
-        self._buyers = self._table("buyers", f"{buyer}, {history}", household_bucket(buckets))
+        self._buyers = self._keyed_table("buyers", f"{buyer}, {history}", household_bucket(buckets), _BUYER)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         arrivals = Arrivals.of(batch)
@@ -67,8 +68,7 @@ class RepeatBuyers(StreamJob):
         self._trips.append(_unseen(trips, seen, trip), delivery)
 
         new_trips = self._trips.rows_of(delivery)
-        buyers = self._buyers.read(self._buyers.partitions_for(new_trips))
-        self._buyers.replace(_with_trips(buyers, new_trips), delivery=delivery)
+        self._buyers.update(_with_trips(self._buyers.matching(new_trips), new_trips), delivery)
 
     def result(self) -> DataFrame:
         return self._buyers.read()
@@ -80,14 +80,13 @@ def _with_trips(buyers: DataFrame, new_trips: DataFrame) -> DataFrame:
     Each day of new trips becomes a small history of its own, so a buyer's rows are bounded by the
     calendar. Its second trip is the earliest history's second or another one's first.
     """
-    buyer = ["hhkey", *POSITION]
-    days = new_trips.groupBy(*buyer, F.col("movedate").alias("first_date")).agg(F.count("*").alias("n_trips"))
+    days = new_trips.groupBy(*_BUYER, F.col("movedate").alias("first_date")).agg(F.count("*").alias("n_trips"))
     histories = buyers.unionByName(
         days.selectExpr("*", "if(n_trips > 1, first_date, NULL) AS repeat_date", "first_date AS last_date")
     )
     return (
-        histories.withColumn("place", F.row_number().over(Window.partitionBy(*buyer).orderBy("first_date")))
-        .groupBy(*buyer)
+        histories.withColumn("place", F.row_number().over(Window.partitionBy(*_BUYER).orderBy("first_date")))
+        .groupBy(*_BUYER)
         .agg(
             *sums("n_trips"),
             F.min("first_date").alias("first_date"),
@@ -107,7 +106,7 @@ class CompensatedPurchases(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         purchase = "id_rec bigint, movedate date, hhkey bigint, valuetot double, purchase_rows bigint"
-        self._pairs = self._table("pairs", f"{purchase}, rwcompen double, panel_rows bigint", _MONTH)
+        self._pairs = self._keyed_table("pairs", f"{purchase}, rwcompen double, panel_rows bigint", _MONTH, PURCHASE)
 
     @staticmethod
     def both(movements: DataFrame, movement_panel: DataFrame, panel: int) -> DataFrame:
@@ -118,8 +117,7 @@ class CompensatedPurchases(StreamJob):
         return purchases.unionByName(weights, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
-        stored = self._pairs.read(self._pairs.partitions_for(batch))
-        rows = stored.unionByName(batch, allowMissingColumns=True)
+        rows = self._pairs.matching(batch).unionByName(batch, allowMissingColumns=True)
         purchases = (
             rows.where("is_purchase OR purchase_rows > 0")
             .groupBy(*PURCHASE)
@@ -134,7 +132,7 @@ class CompensatedPurchases(StreamJob):
             .groupBy(*PURCHASE, "rwcompen")
             .agg(F.expr("zeroifnull(max(panel_rows)) + count(is_purchase) AS panel_rows"))
         )
-        self._pairs.replace(purchases.join(shuffled(weights), PURCHASE, "full"), delivery=delivery)
+        self._pairs.update(purchases.join(shuffled(weights), PURCHASE, "full"), delivery)
 
     def result(self) -> DataFrame:
         pairs = self._pairs.read().selectExpr(

@@ -140,6 +140,14 @@ def _filter_requests():
     return [{**usual, **request, "request_id": 100 + place} for place, request in enumerate(requests)]
 
 
+def _filter_conditions():
+    conditions = {"Villages": "lower(Community_Size) = 'village'", "Old": "int(age_2) > 9", "Blank": None, "All": "1 = 1"}
+    return [
+        {"request_id": place, "client_schema": "acct_food", "flt_label": label, "condition": condition}
+        for place, (label, condition) in enumerate(conditions.items())
+    ]
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every table."""
     dice = _Dice(seed)
@@ -158,6 +166,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         return {
             "article": article,
             **dice.interval(),
+            "id_pg": [None, "a", "B", "é", ""][article % 5],
             "product_group": dice.rarely(["dairy", "snacks", "laundry"][article % 3], None, "Dairy", "soft drinks"),
             "imputati": dice.rarely(1 + article % 3, 0, None),
             **{name: dice.choice(FACTOR_TEXTS) for name in UNIT_FACTORS},
@@ -199,6 +208,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "axis_data": registry,
         "panels": [{"id_panel": id_panel, "projectc": 1000.5 * id_panel} for id_panel in (1, 2, 4)],
         "filter_requests": _filter_requests(),
+        "filter_conditions": _filter_conditions(),
     }
 
 

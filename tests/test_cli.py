@@ -5,6 +5,7 @@ import pytest
 
 from basketwave.cli import main
 from basketwave.plans.market_exports import read_exports
+from basketwave.sources.stored_table import StoredTable
 from basketwave.streaming.exports import StackedExports
 from basketwave.streaming.purchases import CompensatedPurchases, Trips
 from tests.compare import assert_same_rows
@@ -24,6 +25,23 @@ def test_a_published_filter_feeds_the_report_for_the_latest_month(spark, run, tm
     assert rows_of(reports.distinct()) == [("2024-08-01", 7, 1), ("2024-08-01", 7, 2)]
 
 
+def test_all_outcomes_are_stored_and_a_mismatch_fails_the_job(spark, run, tmp_path, monkeypatch):
+    monkeypatch.setattr(StoredTable, "rows_of", lambda stored, delivery: stored.read([]))
+    with pytest.raises(SystemExit, match="2 filter.* mismatch"):
+        run("publish-filters {tables} --conditions --output {out} --clients acct_food")
+    (outcomes,) = (tmp_path / "outcomes").iterdir()
+    assert rows_of(spark.read.parquet(str(outcomes)), "status") == [("invalid_rule",)] * 2 + [("mismatch",)] * 2
+    run("refresh-filters {tables} --output {out}")
+    assert len(list((tmp_path / "outcomes").iterdir())) == 2
+
+
+def test_built_axes_feed_a_report(spark, run, tmp_path):
+    run("build-axes {tables} --output {out}/axes")
+    run("report {tables} --output {out}/reports --built-axes {out}/axes --positions 1 1")
+    names = spark.read.parquet(f"{tmp_path}/reports").select("id_axis", "position_name")
+    assert rows_of(names) == [(42, "dairy"), (43, "laundry"), (44, "snacks"), (45, "soft drinks")]
+
+
 def test_a_report_is_cut_by_just_the_chosen_axes(spark, run, tmp_path):
     run("report {tables} --output {out} --last 2023-12 --product-axes 11 --shop-axes 31")
     assert rows_of(spark.read.parquet(str(tmp_path)).select("id_axis", "id_axis_shop").distinct()) == [(11, 31)]

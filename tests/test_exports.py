@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from basketwave import Calendar, Warehouse
 from basketwave.operators.exports import coverage, dimensions
-from basketwave.plans.market_exports import digest_exports, read_exports
+from basketwave.plans.market_exports import digest_exports, read_exports, write_filter_exports
 from basketwave.sources.csv_folder import FILE, stack_by_header, stack_household_lists, write_named_files
 from tests.compare import assert_same_rows
 from tests.tables import rows_of
@@ -57,7 +58,7 @@ def test_an_empty_folder_gives_the_expected_columns(spark, tmp_path):
 
 
 def test_an_unreadable_number_is_an_error(spark, tmp_path):
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+    with pytest.raises(Exception, match="a__b.csv is malformed.*much"):
         read_exports(spark, folder_of(tmp_path, {"a__b.csv": "value\nmuch\n"})).collect()
 
 
@@ -88,7 +89,7 @@ def test_named_files_make_a_round_trip_and_are_never_replaced(spark, tmp_path):
     )
     assert write_named_files(rows, str(tmp_path)) == ["a b.csv", "ü=1.csv"]
     assert write_named_files(rows.union(rows), str(tmp_path)) == []
-    assert_same_rows(stack_by_header(spark, str(tmp_path), {"value": "double"}, multiline=True), rows)
+    assert_same_rows(stack_by_header(spark, str(tmp_path), {"value": "double"}), rows)
     assert not [path for path in tmp_path.iterdir() if path.is_dir()]
 
 
@@ -108,5 +109,29 @@ def test_a_household_list_with_two_columns_is_rejected(spark, tmp_path):
     files = {"a.csv": "hhkey\n1\n", "wide one.csv": "hhkey,age\n"}
     with pytest.raises(ValueError, match="wide one.csv"):
         stack_household_lists(spark, folder_of(tmp_path / "header", files), str(tmp_path / "out"))
-    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+    with pytest.raises(Exception, match="a.csv is malformed.*1,44"):
         stack_household_lists(spark, folder_of(tmp_path / "line", {"a.csv": "hhkey\n1,44\n"}), str(tmp_path / "out"))
+
+
+def test_hidden_names_are_read_and_bookkeeping_is_not(spark, tmp_path):
+    files = {"_a__x.csv": 'value,"two\nlines"\n1,"a\nb"\n', ".b__y.csv": "\nVALUE\n2\n", "_SUCCESS": "{\n}", ".c.crc": "x\ny"}
+    exports = read_exports(spark, folder_of(tmp_path / "exports", files))
+    assert rows_of(exports, "hh_filter", "value", "`two\nlines`") == [("x.csv", 1, "a\nb"), ("y.csv", 2, None)]
+    lists = folder_of(tmp_path / "lists", {"_x.csv": "hh\n1\n", "[y].csv": "hh\n2\n"})
+    assert rows_of(stack_household_lists(spark, lists, str(tmp_path / "out"))) == [(1, "_x.csv"), (2, "[y].csv")]
+    with pytest.raises(ValueError, match="_wide.csv"):
+        stack_household_lists(spark, folder_of(tmp_path / "lists", {"_wide.csv": "a,b\n1,2\n"}), str(tmp_path / "no"))
+
+
+def test_exporting_again_returns_what_the_files_hold(spark, awkward_folder, tmp_path, caplog):
+    def export(tables, *months):
+        market = {"panel": 1, "shop_axis": tables["axis_members"], "packing_codes": [1], "product_groups": ["dairy"]}
+        return write_filter_exports(tables, str(tmp_path), Calendar.rolling(months, [12]), {"all": "true"}, **market)
+
+    tables, columns = Warehouse.from_folder(spark, awkward_folder), ("month_end", "position_number", "value")
+    first = rows_of(export(tables.replacing(movements=tables["movements"].where("hhkey > 9")), MARCH), *columns)
+    again = export(tables, MARCH, JUNE)
+    assert rows_of(again, *columns) == rows_of(read_exports(spark, str(tmp_path)), *columns)
+    assert rows_of(again, *columns)[: len(first)] == first and again.count() > len(first) > 0
+    assert rows_of(again.select("hh_filter").distinct()) == [("all",)]
+    assert "kpi_12_2023-03-01__all.csv" in caplog.text

@@ -2,12 +2,15 @@ from datetime import date
 
 import pytest
 
-from basketwave import FilterStore, Warehouse
+from basketwave import Calendar, FilterStore, market_kpis, position_kpis
+from basketwave.operators.conditions import is_valid_condition
 from basketwave.operators.filters import rule_members
+from basketwave.operators.households import StaleFilterError
 from basketwave.plans.filter_store import check_conditions
+from basketwave.queries.filters import filter_publish_condition, filter_refresh
 from basketwave.sources.folders import save
-from tests.compare import assert_same_rows
-from tests.tables import rows_of, table
+from tests.compare import data_folder, plan_of, run_sql
+from tests.tables import purchases, rows_of, table, warehouse, weight
 
 DAY = date(2023, 1, 1)
 
@@ -29,10 +32,14 @@ def requests(spark, *rows):
     return table(spark, "filter_requests", [{"request_id": place, **usual, **row} for place, row in enumerate(rows)])
 
 
-def test_many_rules_are_joined_with_the_same_result(spark, awkward_folder):
-    tables = Warehouse.from_folder(spark, awkward_folder)
-    inputs = tables["households"], tables["filter_requests"]
-    assert_same_rows(rule_members(*inputs, max_inline_rules=2), rule_members(*inputs))
+def test_thousands_of_rules_are_applied_in_one_scan(spark, households):
+    kinds = [{}, {"rule_kind": "not_in", "vals": ["village"]}, {"rule_kind": "range", "attrs": ["age_2"], "hi": 99}]
+    asked = [kinds[n % 3] | {"vals": ["village", f"town {n}"], "lo": n % 50} for n in range(2400)]
+    members = rule_members(households, requests(spark, *asked))
+    ages = [(1, 3), (1, 3), (3, 40)]
+    expected = [[[1, 1], [2], [hhkey for hhkey, age in ages if age >= n % 50]][n % 3] for n in range(2400)]
+    assert rows_of(members, "request_id", "hhkey") == [(n, hhkey) for n, own in enumerate(expected) for hhkey in own]
+    assert "Exchange" not in plan_of(members)
 
 
 def test_no_valid_rule_gives_no_members(spark, households):
@@ -128,3 +135,88 @@ def test_a_broken_condition_stops_no_other(spark, households, tmp_path):
     invalid = [(number, "invalid", None, None) for number in range(3, 11)]
     assert rows_of(outcomes) == [(1, "ok", 1, 2), (2, "empty", 0, 0), *invalid, (11, "ok", 1, 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "members"))) == [(1, 1, DAY), (1, 1, DAY), (11, 3, DAY)]
+
+
+# Made up for the test: conditions that must be refused without being run.
+@pytest.mark.parametrize(
+    "text",
+    [
+        None,
+        "rand() < 0.5",
+        "uuid() > 'a'",
+        "reflect('java.lang.Math', 'abs', -1) = '1'",
+        "`java_method`('java.lang.Math', 'abs', -1) = '1'",
+        "try_reflect('java.lang.Math', 'abs', -1) = '1'",
+        "IDENTIFIER('ref' || 'lect')('java.lang.Math', 'abs', -1) = '1'",
+        "dt_record < current_date",
+        "dt_record < now()",
+        "unix_timestamp() > 0",
+        "dt_record < DATE 'today'",
+        "dt_record < CAST('now' AS timestamp)",
+        "current_user() = 'a'",
+        "hhkey IN (SELECT 1)",
+        "EXISTS (SELECT * FROM parquet.`/nowhere`)",
+        "rank() OVER (ORDER BY hhkey) = 1",
+        "max(hhkey) = 1",
+        "hhkey = 1; SELECT 1",
+        "hhkey = 1 AS name",
+        "hhkey = 1) OR (true",
+        "_metadata.file_size > 0",
+    ],
+)
+def test_a_condition_may_depend_on_its_snapshot_only(households, text):
+    assert not is_valid_condition(households, text)
+
+
+def test_words_in_values_and_comments_are_harmless(households):
+    text = "Community_Size IN ('rand()', 'today', 'select;') OR exists(array(age_2), a -> a = '3') /* reflect() */ -- now()"
+    assert is_valid_condition(households, text)
+
+
+def test_a_refresh_follows_new_corrected_and_withdrawn_snapshots(spark, open_store):
+    def snapshots(*rows):
+        return table(spark, "households", [dict(zip(("hhkey", "dt_record", "community_size", "age_2"), row)) for row in rows])
+
+    june = date(2023, 6, 1)
+    early = snapshots((1, DAY, "village", "3"), (2, DAY, "village", "4"), (3, DAY, "capital", "40"))
+    late = snapshots((1, DAY, "village", "3"), (2, DAY, "town", "4"), (4, june, "village", "N/A"))
+    open_store().publish(requests(spark, {"flt_label": "Rural"}), early)
+    conditions = {"Capital": "community_size = 'capital'", "Adults": "int(age_2) > 17", "First": "hhkey = 1", "New": "hhkey = 4"}
+    for label, condition in conditions.items():
+        open_store().publish_condition("shop", label, condition, early)
+
+    tables = warehouse(spark, weights_monthly=[weight(4, june)], **purchases({"hhkey": 4, "movedate": june}))
+
+    def report(run, label, **options):
+        members = open_store().members("shop", label)
+        return run(tables, Calendar.rolling([june], [1]), panel=1, household_filter=members, **options).table
+
+    with pytest.raises(StaleFilterError, match="2023-01-01"):
+        report(position_kpis, "Rural")
+    statuses = rows_of(open_store().refresh(late), "id_flt", "status")
+    assert statuses == [(1, "refreshed"), (2, "refreshed"), (3, "failed"), (4, "unchanged")]
+    lists = open_store().all_members()
+    assert rows_of(lists, "id_flt", "hhkey", "dt_year") == [(1, 1, DAY), (1, 4, june), (3, 3, DAY), (4, 1, DAY)]
+    assert rows_of(report(position_kpis, "Rural"), "value") == [(10,)]
+    assert open_store().members("shop", "Capital").count() == 0
+    with pytest.raises(StaleFilterError):
+        report(market_kpis, "Adults", universe=tables["articles"])
+
+    files = open_store().lists.read().inputFiles()
+    assert {row.status for row in open_store().refresh(late).collect()} == {"unchanged", "failed"}
+    assert open_store().lists.read().inputFiles() == files
+
+
+def test_published_and_refreshed_conditions_match_what_another_engine_selects(spark):
+    folder = data_folder("sf0.01")
+    conditions = {row["request_id"]: row["condition"] for row in run_sql("FROM filter_conditions", folder).to_pylist()}
+    outcomes = filter_publish_condition(spark, folder).collect()
+    refreshed = {row[:2]: row[2] for row in filter_refresh(spark, folder).groupBy("client_schema", "flt_name").count().collect()}
+    assert len(outcomes) == len(conditions) and sum(row.status == "published" for row in outcomes) > 10
+    for row in outcomes:
+        if row.status != "invalid_rule":
+            sql = f"SELECT count(DISTINCT hhkey), count(*), min(year(dt_record)) FROM households WHERE {conditions[row.request_id]}"
+            found, snapshots, since = run_sql(sql, folder).to_pylist()[0].values()
+            assert (row.households, row.snapshots) == (found, snapshots)
+        if row.status == "published":
+            assert refreshed.get((row.client_schema, row.flt_name)) == (snapshots if since < 2024 else None)

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from basketwave.operators.joins import counted, join_counted, join_in_place, uncounted
+from basketwave.operators.joins import counted, join_by_lookup, join_counted, uncounted
 from tests.compare import assert_same_rows, plan_of
 
 
@@ -19,9 +19,9 @@ def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
     assert max(sizes) < 30_000
 
 
-def test_a_join_in_place_matches_all_keys_but_shuffles_by_one(spark):
+def test_a_join_by_lookup_matches_all_keys_but_shuffles_by_one(spark):
     left = spark.range(40).selectExpr("id % 5 AS key", "id % 3 AS period", "id").repartition("key")
     right = spark.range(10).selectExpr("id % 4 AS key", "nullif(id % 3, 2) AS period", "id AS other")
-    joined = join_in_place(left, right, "key", also_equal=["period"])
+    joined = join_by_lookup(left, right, "key", F.col("period"), ["other"])
     assert plan_of(joined).count("Exchange") == 2
     assert_same_rows(joined, left.join(right, ["key", "period"]))

@@ -5,6 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from basketwave.operators.periods import Calendar, Period, available_periods, latest_month
+from tests.compare import plan_of
 from tests.tables import rows_of, table
 
 
@@ -38,6 +39,16 @@ def test_a_date_gets_every_period_that_holds_it(spark):
     ]
 
 
+def test_a_row_is_made_only_for_the_periods_that_hold_it(spark):
+    calendar = Calendar.of(*(Period(date(year, 6, 1), months) for year in range(1900, 2100) for months in (1, 3)))
+    days = [date(1900, 3, 31), date(1900, 4, 1), date(2000, 1, 1), date(2099, 6, 30), date(2099, 7, 1), None]
+    rows = calendar.attach(bought_on(spark, *days), "movedate")
+    assert rows_of(rows, "movedate", "period_start", "period_last_day") == sorted(
+        (day, p.start, p.last_day) for day in days for p in calendar.listed if day and p.start <= day <= p.last_day
+    )
+    assert "Filter" not in plan_of(rows)
+
+
 def test_calendar_quarters_follow_the_data(spark):
     rows = Calendar.every(3).attach(bought_on(spark, date(1999, 12, 31), date(2040, 1, 1)), "movedate")
     assert rows_of(rows, "period_start", "month_end", "period_last_day") == [

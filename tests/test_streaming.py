@@ -1,6 +1,7 @@
 """Each job gets its input out of order, is stopped between its table updates, and must still end up right."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from basketwave import Calendar, position_kpis
 from basketwave.sources.folders import Location
+from basketwave.sources.keyed_table import KeyedTable
 from basketwave.streaming.exports import StackedExports
 from basketwave.streaming.households import FilterMembers
 from basketwave.streaming.job import table_stream
@@ -171,4 +173,54 @@ def test_each_export_file_is_stacked_once_by_its_own_header(spark, tmp_path, fol
     new_job().catch_up(new_job().arrivals())
     (inbox / "b__clean.csv").write_text("value,note\n3,x\n")
     (inbox / "old" / "a__all shops.csv").write_text("id_shop,value\n9,9\n")
-    assert rows_of(stop_and_resume(new_job, new_job().arrivals())) == [("all shops.csv", 1, 2), ("clean.csv", None, 3)]
+    (inbox / "_a__x.csv").write_text('value,note\n4,"two\nlines"\n')
+    stack = stop_and_resume(new_job, new_job().arrivals())
+    assert stack.columns == ["hh_filter", "id_shop", "value", "note"]
+    expected = [("all shops.csv", 1, 2, None), ("clean.csv", None, 3, "x"), ("x.csv", None, 4, "two\nlines")]
+    assert rows_of(stack) == expected
+
+    (inbox / ".b__y.csv").write_text("value\n5\n")
+    for _ in range(2):
+        new_job().catch_up(new_job().arrivals())
+    assert rows_of(new_job().result()) == [*expected, ("y.csv", None, 5, None)]
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("kind", ["trips", "repeat buyers", "pairs", "members"])
+def test_a_small_batch_writes_few_rows_to_a_large_table(spark, folder, kind):
+    items = purchases(*({"hhkey": n % 2000, "movedate": JANUARY, "id_shop": n // 2001} for n in range(2003)))
+    rows = table(spark, "movements", items["movements"])
+    rule = {"request_id": 7, "rule_kind": "in", "attrs": ["home"], "vals": ["village"]}
+    job, rows = {
+        "trips": lambda: (Trips(spark, folder), rows),
+        "repeat buyers": lambda: (RepeatBuyers(table(spark, "axis_movement", items["axis_movement"]), folder), rows),
+        "pairs": lambda: (
+            CompensatedPurchases(spark, folder),
+            CompensatedPurchases.both(rows, table(spark, "movement_panel", items["movement_panel"]), panel=1),
+        ),
+        "members": lambda: (
+            FilterMembers(table(spark, "filter_requests", [rule]), folder),
+            rows.selectExpr("id_rec", "hhkey", "movedate + int(id_rec) AS dt_record", "'village' AS home"),
+        ),
+    }[kind]()
+    job.apply(rows.where("id_rec < 2000"), "large")
+    before = stored_rows(folder)
+    job.apply(rows.where("id_rec >= 2000"), "small")
+    assert before >= 2000 and 3 <= stored_rows(folder) - before <= 6
+
+
+def test_merging_folders_drops_superseded_rows_and_spares_the_large_one(spark, folder):
+    def keyed():
+        return KeyedTable(spark, folder, "id bigint, value int", "'all'", ["id"])
+
+    keyed().update(spark.range(50_000).selectExpr("id", "0 AS value"), "large")
+    large = set(keyed().read().inputFiles())
+    for number in range(1, 19):
+        keyed().update(spark.range(2).selectExpr("nullif(id, 1) AS id", f"{number} AS value"), str(number))
+    assert rows_of(keyed().read().where("value > 0")) == [(None, 18), (0, 18)]
+    assert keyed().read().count() == 50_001
+    assert large < set(keyed().read().inputFiles()) and len(keyed().read().inputFiles()) <= 6
+    assert stored_rows(folder) < 50_100
