@@ -54,7 +54,7 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
 
     ranges = task_count(docs)
     keyed = rows.withColumn("key", F.concat(place, _sortable(F.col("doc_id"))))
-    range_of_key = range_number(keyed, F.col("key"), ranges, ["doc_id"])
+    range_of_key = range_number(keyed, F.col("key"), ranges, ["doc_id", "text_hash"])
     for name, suffix in (("lowest", F.lit("")), ("highest", F.lit("~")), ("range", _sortable(F.col("doc_id")))):
         rows = rows.withColumn("key", F.concat(place, suffix)).withColumn(name, range_of_key)
     rows = rows.withColumn("cut", F.col("lowest") != F.col("highest")).drop("key", "lowest", "highest")

@@ -28,9 +28,11 @@ def range_number(rows: DataFrame, key: Column, ranges: int, sample_by: Sequence[
     splitters come from about 24 keys per range, drawn by the hash of ``sample_by``. They decide only
     the balance, and being constants of the plan they stay put when a lost task is run again.
     """
-    share = min(1.0, ranges * _SAMPLES_PER_RANGE / max(rows.count(), 1))
-    drawn = rows.where(hash_below(share, *sample_by)).select(key.alias("key"))
-    sample = sorted(row.key for row in drawn.distinct().collect() if row.key is not None)
+    wanted = ranges * _SAMPLES_PER_RANGE
+    drawn = rows.where(hash_below(min(1.0, wanted / max(rows.count(), 1)), *sample_by)).select(key.alias("key"))
+    # Very many rows can share a drawn hash, as null ids do.
+    bounded = drawn.distinct().orderBy(F.xxhash64("key")).take(2 * wanted)
+    sample = sorted(row.key for row in bounded if row.key is not None)
     splitters = sorted({sample[len(sample) * cut // ranges] for cut in range(1, ranges)}) if sample else []
     if not splitters:
         return F.lit(0)

@@ -1,28 +1,23 @@
 """Running Python inside Spark tasks: bounded Arrow batches, parcels of arrays, and files in shared storage."""
 
-import io
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketwave.sources.folders import Location, work_folder
+from basketwave.sources.executors import file_system, ship_library
+from basketwave.sources.folders import Location
 
 Columns = Sequence[Sequence]
 
 SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 8192
-_ARCHIVE = "basketwave-tasks.zip"
 
 
 def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
@@ -91,11 +86,6 @@ def new_folder(spark: SparkSession, path: str) -> Location:
     return folder
 
 
-def file_system(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a qualified Hadoop path, and the path within it."""
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 @contextmanager
 def published(path: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only once it is complete. A task that runs twice must write the same bytes."""
@@ -117,13 +107,5 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Send this library to the executors, once per application, and translate a result's schema."""
-    if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        package, content = Path(__file__).parents[1], io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        copy = Location.at(spark, work_folder(spark, "library")) / _ARCHIVE
-        copy.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(copy.path)
+    ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))

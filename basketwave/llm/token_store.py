@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from basketwave.llm import words
 from basketwave.llm.addressable_codes import ShardReader, write_shard
 from basketwave.llm.ordering import range_number, task_count, with_total_before
-from basketwave.llm.tasks import file_system, map_batches, map_rows, new_folder, published, run_starts
+from basketwave.llm.tasks import map_batches, map_rows, new_folder, published, run_starts
 from basketwave.llm.tokenizing import ID_TYPE, encoder
+from basketwave.sources.executors import file_system
 from basketwave.sources.folders import Location, materialize
 
 _READ_TOKENS = 1 << 20

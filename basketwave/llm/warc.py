@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.llm.lookups import look_up
-from basketwave.llm.tasks import file_system, map_rows, new_folder, published
+from basketwave.llm.tasks import map_rows, new_folder, published
 from basketwave.llm.warc_format import http_payload, http_response, parse_records, record_bytes
 from basketwave.operators.joins import join_on, shuffled
+from basketwave.sources.executors import file_system
 from basketwave.sources.folders import materialize
 
 # The profile that the standard names for revisits of an identical payload.
