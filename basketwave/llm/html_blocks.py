@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
 
+_ANCESTORS = 4
+
 # Elements that do not end a block of text, and elements that have no content.
 _INLINE = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt ruby "
@@ -37,21 +39,26 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """``setting`` names the enclosing element and its parent, whose number in the page is ``container``."""
+    """``tag`` is the enclosing element's, and ``setting`` is the name of the block's container.
+
+    That is the outermost article around it, or else the element's parent. ``lineage`` has the
+    numbers of the container and its nearest ancestors, innermost first.
+    """
 
     text: bytes
+    tag: bytes
     setting: bytes
-    container: int
+    lineage: tuple[int, ...]
     region: int
     mostly_links: bool
 
 
 class _Element(NamedTuple):
+    """``place`` is the tag, setting and lineage of the element's own text; ``inner`` is the last two for its children."""
+
     tag: str
-    name: str
-    setting: bytes
-    number: int
-    container: int
+    place: tuple
+    inner: tuple
     region: int
     linked: bool
 
@@ -78,7 +85,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._path = [_Element("", "", b"< <", 0, 0, PLAIN, False)]
+        self._path = [_Element("", (b"", b"", (0,)), (b"", (0,)), PLAIN, False)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -99,7 +106,7 @@ class _Page:
         if self._pieces:
             text, home = b" ".join("".join(self._pieces).encode().split()), self._home
             if text:
-                self.blocks.append(Block(text, home.setting, home.container, home.region, 2 * self._linked > len(text)))
+                self.blocks.append(Block(text, *home.place, home.region, 2 * self._linked > len(text)))
             self._pieces, self._linked = [], 0
 
     def open(self, tag: str, attributes: str, number: int) -> None:
@@ -111,10 +118,12 @@ class _Page:
             return
         parent = self._path[-1]
         name, region = _describe(tag, attributes, parent.region)
-        if tag in _INLINE:
-            self._path.append(_Element(tag, *parent[1:5], region, parent.linked or tag == "a"))
-        else:
-            self._path.append(_Element(tag, name, f"<{parent.name} <{name}".encode(), number, parent.number, region, parent.linked))
+        place, inner = parent.place, parent.inner
+        if tag not in _INLINE:
+            if parent.region != ARTICLE:
+                inner = name, (number, *inner[1][:_ANCESTORS])
+            place = tag.encode(), *(inner if region != parent.region else parent.inner)
+        self._path.append(_Element(tag, place, inner, region, parent.linked or tag == "a"))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -126,14 +135,15 @@ class _Page:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str, around: int) -> tuple[str, int]:
+def _describe(tag: str, attributes: str, around: int) -> tuple[bytes, int]:
     """An element's name without blanks, and the region that it opens inside the region ``around`` it."""
     values = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     said = {word for label in labels if not label.startswith(_DESCRIPTIVE) for word in re.findall("[a-z]+", label)}
-    name = ".".join([tag, *sorted(said)])
+    # Long numbers name a page or a post rather than a kind of element.
+    name = re.sub("[0-9]{3,}", "", ".".join([tag, *(values.get("class", "").split() or sorted(said))])).encode()
     if tag in ("html", "body"):
-        return tag, PLAIN
+        return tag.encode(), PLAIN
     if tag == "main" or values.get("role") == "main":
         return name, ARTICLE if around == ARTICLE else MAIN
     signs = said & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS

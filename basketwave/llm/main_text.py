@@ -13,6 +13,7 @@ on all pages (Savasere, Omiecinski and Navathe, 1995). The result does not depen
 import marshal
 import math
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from basketwave.llm.html_blocks import FURNITURE, PLAIN, Block, page_blocks
+from basketwave.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, page_blocks
 from basketwave.llm.lookups import counted_side
 from basketwave.llm.shingles import window_hashes, word_hashes
 from basketwave.llm.suffix_array import pages_per_run
@@ -97,7 +98,7 @@ class _Shard:
         self.host, self.shards = table["host"][0].as_py(), table["shards"][0].as_py()
         self.host_pages = table["host_pages"][0].as_py() or len(table)
         blocks = [block for page in self.pages for block in page]
-        self.tokens = word_hashes(b" ".join(b"%b %b </> </>" % (block.setting, block.text) for block in blocks))
+        self.tokens = word_hashes(b" ".join(b"<%b <%b %b </> </>" % (b.setting, b.tag, b.text) for b in blocks))
         self._sizes = np.array([block.text.count(b" ") + 1 + _MARKUP_TOKENS for block in blocks], np.int64)
         self.page_of_token = np.repeat(np.repeat(np.arange(len(table)), list(map(len, self.pages))), self._sizes)
 
@@ -172,34 +173,48 @@ def _listed(table: pa.Table, column: str) -> np.ndarray:
 
 def _main_text(blocks: list[Block], repeated: list[bool], template: list[bool]) -> tuple[bytes, int, int]:
     """A page's text, and how many blocks went for being repeated and for their markup."""
-    region, article = _article(blocks, repeated, template)
-    size = sum(len(blocks[at].text) for at in article)
-    is_copy = sum(len(blocks[at].text) for at in article if template[at]) >= _MOSTLY * size
-    boilerplate = [template[at] and not is_copy if at in article else repeated[at] for at in range(len(blocks))]
-    unique = [block for block, goes in zip(blocks, boilerplate) if not goes]
-    kept = [block.text for block in unique if block.region == region and (region != PLAIN or not block.mostly_links)]
+    region, body, extent = _article(blocks, repeated, template)
+    own = [at for at in body if blocks[at].region == region]
+    is_copy = _size(blocks, (at for at in own if template[at])) >= _MOSTLY * _size(blocks, own)
+    unique = [at for at in range(len(blocks)) if not (template[at] and not is_copy if at in body else repeated[at])]
+
+    def belongs(block: Block) -> bool:
+        return block.region == region and (region == ARTICLE or block.tag in (b"p", b"h1") or not block.mostly_links)
+
+    kept = [blocks[at].text for at in unique if at in extent and belongs(blocks[at])]
     return b"\n".join(kept), len(blocks) - len(unique), len(unique) - len(kept)
 
 
-def _article(blocks: list[Block], repeated: list[bool], template: list[bool]) -> tuple[int, set[int]]:
-    """The region that holds the page's own text, and the places of the article's blocks.
+def _article(blocks: list[Block], repeated: list[bool], template: list[bool]) -> tuple[int, range, range]:
+    """The region that holds the page's own text, and the places of the article's body and of its whole extent.
 
-    That is the most specific region with a fair part of the unique text. Where the markup names none,
-    the article is the element whose children have the most, without its repeated ends.
+    The region is the most specific one with a fair part of the unique text. The body is the container
+    in it that has the most, without its repeated ends unless the markup calls it an article. The
+    extent takes in containers of the same name and a title above them, but not what follows in others.
     """
-    by_region, by_container = Counter(), Counter()
+    weights, by_region = Counter(), Counter()
     for block, is_repeated, is_template in zip(blocks, repeated, template):
         if block.region != FURNITURE:
-            discounted = block.mostly_links or (block.region == PLAIN and is_repeated)
+            discounted = block.region != ARTICLE and (is_repeated or block.mostly_links)
             weight = len(block.text) * (1 if not discounted else 0.01 if is_template else 0.2)
+            weights[block.region, block.lineage[0], block.setting] += weight
             by_region[block.region] += weight
-            by_container[block.container] += weight * (block.region == PLAIN)
-    region = max((each for each, weight in by_region.items() if 10 * weight >= by_region.total()), default=PLAIN)
-    if region != PLAIN:
-        return region, {at for at, block in enumerate(blocks) if block.region == region}
-    container = max(by_container, key=by_container.get, default=None)
-    children = [at for at, block in enumerate(blocks) if block.container == container and block.region == PLAIN]
-    own = [at for at in children if not repeated[at]]
-    if 2 * sum(len(blocks[at].text) for at in own) <= sum(len(blocks[at].text) for at in children if not template[at]):
-        own = children
-    return PLAIN, set(range(own[0], own[-1] + 1)) if own else set()
+    if not weights:
+        return PLAIN, range(0), range(0)
+    region = max(each for each, weight in by_region.items() if 10 * weight >= by_region.total())
+    _, container, setting = max((key for key in weights if key[0] == region), key=weights.get)
+
+    present = [at for at, block in enumerate(blocks) if block.region == region]
+    body = [at for at in present if container in blocks[at].lineage]
+    unique = [at for at in body if not repeated[at]]
+    if region != ARTICLE and 2 * _size(blocks, unique) > _size(blocks, (at for at in body if not template[at])):
+        body = unique
+    alike = {block.lineage[0] for block in blocks if block.setting == setting}
+    parts = body + [at for at in present if not repeated[at] and not alike.isdisjoint(blocks[at].lineage)]
+    first, last = min(parts), max(parts)
+    first = max((at for at in present if at <= first and blocks[at].tag == b"h1" and not template[at]), default=first)
+    return region, range(body[0], body[-1] + 1), range(first, last + 1)
+
+
+def _size(blocks: list[Block], places: Iterable[int]) -> int:
+    return sum(len(blocks[at].text) for at in places)

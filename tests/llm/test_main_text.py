@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, PAGES, by_id, data_folder, prose, split,
 
 
 def article(seed):
-    return [prose((seed, part).__hash__(), words) for part, words in enumerate([5, 40, 2, 60])]
+    return [prose(f"{seed} {part}", words) for part, words in enumerate([5, 40, 2, 60])]
 
 
 def unmarked_page(paragraphs, advert):
@@ -82,6 +82,23 @@ def test_copied_articles_stay_and_unique_comments_go(spark):
     assert all((row.text, row.n_chars) == (expected[row.page_id], len(row.text)) for row in found)
 
 
+def test_an_article_in_sections_is_whole_without_comments_that_only_their_place_gives_away(spark):
+    def texts(n):
+        return [prose(f"{n} {part}", words) for part, words in enumerate([6, 20, 70, 50, 4])]
+
+    def page(n):
+        title, lead, first, second, item = texts(n)
+        comments = "".join(f"<div class=c7><p>{prose(f'{n} reader {reader}', 45)}</div>" for reader in range(6))
+        return (
+            f"<h1>The made-up news</h1><div class=c1>{prose(f'teaser {n}', 12)}</div><div class=c2><h1>{title}</h1><p>{lead}</div>"
+            f"<div class=c3><p>{first}</div><div class=c4>{prose('advert', 12)}</div>"
+            f"<div class=c3><p>{second}<ul><li>{item}</ul></div><div class=c6>{comments}</div>"
+        )
+
+    found = by_id(extract_main_text(table(spark, [(n, "//a.example", page(n)) for n in range(4)], PAGES)), "page_id")
+    assert [found[n].text.split("\n") for n in range(4)] == list(map(texts, range(4)))
+
+
 def test_generated_pages_give_their_articles(spark):
     found = by_id(queries.page_texts(spark, data_folder()), "page_id")
     for page in queries.read_pages(spark, data_folder()).collect():
