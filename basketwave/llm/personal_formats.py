@@ -86,8 +86,12 @@ def _address(found: re.Match, permutation: Permutation) -> str | None:
 
 
 def _american_phone(found: re.Match, permutation: Permutation) -> str | None:
+    """A number with its country code is a phone number even if the plan does not have its area or exchange."""
     number = _digits_of(found[0])
-    new = _permuted_fields([number[-10:-7], number[-7:-4], number[-4:]], _PHONE_FIELDS, permutation, "phone1")
+    fields, domains = [number[-10:-7], number[-7:-4], number[-4:]], _PHONE_FIELDS
+    if found[0].startswith("+"):
+        domains = [domain if int(field) in domain else range(domain.start) for field, domain in zip(fields, domains)]
+    new = _permuted_fields(fields, domains, permutation, "phone1")
     return new and _with_digits(found[0], number[:-10] + new)
 
 

@@ -22,10 +22,14 @@ VALUES = [
     ("iban", "DE89370400440532013000"),
     ("ssn", "078-05-1120"),
     ("phone", "+44 20 7946 0958"),
+    ("phone", "+1 (017) 555-0147"),
     ("ipv4", "192.0.2.17"),
     ("email", "Jo.Doe_7@mail.example.com"),
 ]
-LOOKALIKES = "4111111111111112 DE88370400440532013000 666-05-1120 1983-02-29 256.1.1.1 1.2.3.4.5 3.4111111111111111 x2125550147 12.5 @a"
+LOOKALIKES = (
+    "4111111111111112 DE88370400440532013000 666-05-1120 1983-02-29 256.1.1.1 1.2.3.4.5 3.4111111111111111 "
+    "x2125550147 017-555-0147 12.5 @a"
+)
 
 
 def shape(text):
@@ -66,10 +70,11 @@ def test_named_months_shift_later_spans_and_long_texts_are_searched_to_the_end(s
     assert reveal(hidden, "key").first().text == text
 
 
-def test_other_texts_are_left_alone(spark):
-    texts = [*ODD_TEXTS, LOOKALIKES, "9" * 100_000, "a." * 50_000 + "@", "+1 (212) 555-0147"]
-    found = by_id(pseudonymize(table(spark, enumerate(texts)), "key", kinds={"card", "iban", "ssn", "date", "ipv4", "email"}))
+def test_other_texts_and_other_kinds_are_left_alone(spark):
+    texts = [*ODD_TEXTS, LOOKALIKES, "9" * 100_000, "a." * 50_000 + "@"]
+    found = by_id(pseudonymize(table(spark, enumerate(texts)), "key"))
     assert [(found[n].text, found[n].n_pii) for n in range(len(texts))] == [(text, 0) for text in texts]
+    assert pseudonymize(table(spark, [(1, "192.0.2.17 1984-02-29")]), "key", kinds=["date"]).first().n_pii == 1
 
 
 def test_no_documents_and_wrong_settings(spark):
