@@ -10,8 +10,9 @@ decides by merging the short lists and probing the long ones. Spark arranges the
    shingles. By the prefix filter (Chaudhuri, Ganti and Kaushik, 2006) no partner is anywhere else.
 5. A block counts all links, but passes on only those that connect something new.
 
-Shingles are compared by 64-bit fingerprints. A group of different texts that all resemble each other
-costs searches quadratic in its size; they are spread over its blocks, and no pairs are listed.
+Shingles are compared by 64-bit fingerprints. Counting the links in a group of different texts that
+all resemble each other takes searches quadratic in its size; they are spread over its blocks, and no
+pairs are listed. Where only components are wanted, such a group is connected in linear time.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -40,12 +41,15 @@ _SHINGLES_PER_TASK = 2_000_000
 _SET_OVERHEAD = 200
 
 
-def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = 150_000) -> DataFrame:
+def similar_documents(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, block_shingles: int = 150_000, count_links: bool = True
+) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id, n_links, kept and text_hash.
 
     Two documents link if 100 times their common shingles are at least ``percent`` times all their
-    shingles, so a tie links. ``n_links`` counts a document's partners, copies included. The component
-    is named by the smallest id that links lead to, null being the largest, and one row of it is kept.
+    shingles, so a tie links. ``n_links`` counts a document's partners, copies included, and is left
+    out without ``count_links``. The component is named by the smallest id that links lead to, null
+    being the largest, and one row of it is kept.
 
     A to Z are lower-cased, and texts of any length are read whole. A text with too few words is one
     shingle; a null text or one without words has none and links with nothing. Repeated rows are
@@ -63,7 +67,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     classes = materialize(members.where("n_shingles > 0").groupBy("node").agg(*figures), "set-classes")
 
     sets = _sets_worth_searching(texts, members, classes, join)
-    found = materialize(_search(sets, join, block_shingles), "set-links")
+    placed = _placed(sets, join, block_shingles)
+    if count_links:
+        found = _search(sets, placed, _visits(placed.withColumn("party", F.col("block"))), join)
+    else:
+        found = _search_to_connect(sets, placed, join, block_shingles)
     roots = component_roots(found.select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = classes.join(shuffled(roots), "node", "left").join(shuffled(links), "node", "left")
@@ -72,7 +80,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     led = look_up(rooted, rooted.groupBy("root").agg(F.min("first").alias("leader")), ["root"], "node")
 
     leader = F.coalesce("leader", "rank")
-    return look_up(members, led.select("node", "n_links", "leader"), ["node"], "rank").select(
+    result = look_up(members, led.select("node", "n_links", "leader"), ["node"], "rank").select(
         "doc_id",
         "n_shingles",
         leader["doc_id"].alias("component_id"),
@@ -80,11 +88,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
         (leader["row"] == F.col("rank.row")).alias("kept"),
         "text_hash",
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, of each component that ``similar_documents`` finds under the same ``options``."""
-    return retain(docs, materialize(similar_documents(docs, **options).select("doc_id", "text_hash", "kept"), "verdicts"))
+    verdicts = similar_documents(docs, count_links=False, **options).select("doc_id", "text_hash", "kept")
+    return retain(docs, materialize(verdicts, "verdicts"))
 
 
 @dataclass(frozen=True)
@@ -213,23 +223,51 @@ def _sets_worth_searching(texts: DataFrame, members: DataFrame, classes: DataFra
     return materialize(one_each.join(shuffled(left.select(key, "node", "copies", "size")), "key").drop("key"), "open-sets", "zstd")
 
 
-def _search(sets: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
-    """Rows of node, other and links: edges that span every component, and parts of each node's number of links."""
-    placed = _placed(sets, join, block_shingles)
-    holders = placed.select(F.explode("prefix").alias("shingle"), "block", "node").groupBy("shingle", "block")
-    lists = holders.agg(F.collect_list("node").alias("nodes"))
-    hosts = lists.select("shingle", F.col("block").alias("host"))
-    calls = lists.join(shuffled(hosts), "shingle").where("host < block")
-    visits = calls.select(F.col("host").alias("block"), F.lit(True).alias("visiting"), F.explode("nodes").alias("node"))
-    stays = placed.select("block", F.lit(False).alias("visiting"), "node")
+def _search(sets: DataFrame, residents: DataFrame, visits: DataFrame, join: _Join) -> DataFrame:
+    """Rows of node, other and links: edges that span what was found, and parts of each node's number of links."""
+    stays = residents.selectExpr("block", "false AS visiting", "node")
+    entries = stays.union(visits.selectExpr("block", "true", "node")).join(shuffled(sets), "node")
+    dealt = entries.select(*stays.columns, "copies", "text").repartitionById(task_count(sets), "block")
+    found = map_rows(dealt.sortWithinPartitions(*stays.columns), join.search, "node binary, other binary, links long")
+    return materialize(found, "set-links")
+
+
+def _search_to_connect(sets: DataFrame, placed: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
+    """Search neighbouring blocks first. The large components that this finds need not be searched within again."""
+    lists = _prefix_lists(placed).withColumn("host", F.lag("block").over(Window.partitionBy("shingle").orderBy("block")))
+    nearby = _search(sets, placed, _visitors(lists), join)
+    roots = component_roots(nearby.select("node", "other"))
+
+    rooted = placed.join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    filled = rooted.groupBy("root").agg((F.sum("space") > block_shingles).alias("large"))
+    # Large components sort first, so that others visit them rather than they the others.
+    party = "struct(if(large, -1, block) AS block, if(large, root, NULL) AS root) AS party"
+    parties = look_up(rooted, filled.where("large"), ["root"], "node").selectExpr("node", "block", "prefix", party)
+    visits = materialize(_visits(parties), "visits")
+    hosts = placed.join(shuffled(visits.select("block").distinct()), "block")
+    return roots.selectExpr("node", "root AS other", "0L AS links").union(_search(sets, hosts, visits, join))
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """Each set goes to the blocks in which an earlier ``party`` has one of its prefix shingles."""
+    lists = _prefix_lists(placed, "party")
+    hosts = lists.selectExpr("shingle", "block AS host", "party AS host_party")
+    later = lists.withColumn("first", F.min("party").over(Window.partitionBy("shingle"))).where("party > first")
+    return _visitors(later.join(shuffled(hosts), "shingle").where("host_party < party"))
+
+
+def _prefix_lists(placed: DataFrame, *keys: str) -> DataFrame:
+    """The inverted lists of the prefixes, in pieces no longer than a block."""
+    postings = placed.select(F.explode("prefix").alias("shingle"), "block", "node", *keys)
+    return postings.groupBy("shingle", "block", *keys).agg(F.collect_list("node").alias("nodes"))
+
 
-    entries = stays.union(visits.distinct()).join(shuffled(sets), "node").select("block", "visiting", "node", "copies", "text")
-    ordered = entries.repartitionById(task_count(sets), "block").sortWithinPartitions("block", "visiting", "node")
-    return map_rows(ordered, join.search, "node binary, other binary, links long")
+def _visitors(calls: DataFrame) -> DataFrame:
+    return calls.where("host != block").selectExpr("host AS block", "explode(nodes) AS node").distinct()
 
 
 def _placed(sets: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
-    """Each set's node, block and prefix. The prefix follows one order for all sets: shortest list first."""
+    """Each set's node, block, space in it and prefix. Prefixes follow one order for all sets: shortest list first."""
     parts = _parts(sets, "size")
     groups = _dealt(sets.select(F.pmod(F.hash("node"), F.lit(parts)).alias("part"), "node", "size", "text"), parts)
 
@@ -246,9 +284,10 @@ def _placed(sets: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
     prefixes = map_groups(groups, join.prefixes, "node binary, size long, place long, prefix array<long>", _dealt(answers, parts))
     # Random low bits let ranges part the sets of one place.
     place = F.shiftleft(F.shiftright("place", 20), 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20))
-    prefixes = materialize(prefixes.withColumn("place", place), "prefixes")
-    lined_up = with_total_before(prefixes, "before", F.col("size") + _SET_OVERHEAD, ["place", "node"])
-    return materialize(lined_up.selectExpr("node", f"int(before div {block_shingles}) AS block", "prefix"), "blocks")
+    prefixes = materialize(prefixes.withColumns({"place": place, "space": F.col("size") + _SET_OVERHEAD}), "prefixes")
+    lined_up = with_total_before(prefixes, "before", F.col("space"), ["place", "node"])
+    block = f"int(before div {block_shingles}) AS block"
+    return materialize(lined_up.selectExpr("node", block, "space", "prefix"), "blocks")
 
 
 def _parts(rows: DataFrame, shingles: str) -> int:

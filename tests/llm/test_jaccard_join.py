@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from basketwave.llm import jaccard_join, lookups
 from basketwave.llm.components import component_roots
 from basketwave.llm.divide_skip import InvertedIndex
 from basketwave.llm.jaccard_join import drop_near_duplicates, similar_documents
@@ -62,11 +63,30 @@ def test_the_join_equals_comparing_all_pairs(spark, width, percent, block_shingl
     texts += [f"{shared} {prose(n, n % 30)}" for n in range(60)]
     texts += [edited(prose(n // 2, 90), n, n % 4) for n in range(80)]
     texts = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
-    found = by_id(similar_documents(table(spark, texts.items()), width, percent, block_shingles))
-    assert {doc_id: row[1:4] for doc_id, row in found.items()} == brute_force(texts, width, percent)
+    docs, expected = table(spark, texts.items()), brute_force(texts, width, percent)
+    found = by_id(similar_documents(docs, width, percent, block_shingles))
+    assert {doc_id: row[1:4] for doc_id, row in found.items()} == expected
+    connected = by_id(similar_documents(docs, width, percent, block_shingles, count_links=False))
+    assert {doc_id: row[1:3] for doc_id, row in connected.items()} == {n: row[:2] for n, row in expected.items()}
 
 
-def test_one_row_of_each_component_stays_among_repeated_and_null_ids(spark):
+def test_a_huge_group_of_near_copies_is_connected_by_linearly_many_searches(spark, monkeypatch):
+    search, visits = jaccard_join._search, []
+
+    def counting_search(sets, residents, visitors, join):
+        visits.append(visitors.count())
+        return search(sets, residents, visitors, join)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting_search)
+    rows = [(n, f"{prose(0, 100)} {n}") for n in range(3000)] + [(5000, f"{prose(0, 100)} {prose(1, 25)}")]
+    kept = drop_near_duplicates(table(spark, rows), block_shingles=9000)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 5000]
+    assert sum(visits) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_one_row_of_each_component_stays_among_repeated_and_null_ids(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", broadcast_keys)
     one, other, third = (prose(seed, 200) for seed in range(3))
     rows = [(1, one), (1, one), (1, other), (None, edited(one, 1, 1)), (None, third), (5, edited(other, 2, 1)), (6, None), (7, None)]
     docs = table(spark, rows)
