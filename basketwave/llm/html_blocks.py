@@ -1,5 +1,7 @@
 """A page's visible text as blocks, with what the markup says about each. Any string is accepted."""
 
+from __future__ import annotations
+
 import re
 from collections import Counter
 from functools import lru_cache
@@ -9,11 +11,12 @@ from typing import NamedTuple
 PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
 
 _ANCESTORS = 4
+_SHORTEST_PAGE = 500
 
 # Elements that do not end a block of text, and elements that have no content.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt ruby "
-    "s samp select small source span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr picture q rp "
+    "rt ruby s samp select small source span strike strong sub sup svg time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = frozenset("p li dd dt td th tr option".split())
@@ -21,8 +24,9 @@ _CLOSED_BY_NEXT = frozenset("p li dd dt td th tr option".split())
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 # Classes such as has-sidebar and tag-social describe a wrapper or an article, and do not name its role.
 _DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
@@ -35,6 +39,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_CASE = re.compile("(?<=[a-z])(?=[A-Z])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -54,18 +59,32 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """``place`` is the tag, setting and lineage of the element's own text; ``inner`` is the last two for its children."""
+    """An open element: the tag, setting and lineage of its own text as ``place``, and those of its children's.
+
+    ``furnished_by`` is the number of the element that made this region furniture, or else 0.
+    """
 
     tag: str
     place: tuple
     inner: tuple
     region: int
     linked: bool
+    furnished_by: int
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The blocks in page order as UTF-8, with references decoded and white space collapsed and trimmed."""
-    page, done = _Page(), 0
+    """The blocks in page order as UTF-8, with references decoded and white space collapsed and trimmed.
+
+    What looks like furniture but holds a title and most of the text, as a form around a whole page does, is a wrapper.
+    """
+    wrappers: set[int] = set()
+    while (wrapper := (page := _read(html, wrappers)).wrapper()) and len(wrappers) < _ANCESTORS:
+        wrappers.add(wrapper)
+    return page.blocks
+
+
+def _read(html: str, wrappers: set[int]) -> _Page:
+    page, done = _Page(wrappers), 0
     for found in _MARKUP.finditer(html):
         if found.start() > done:
             page.add_text(html[done : found.start()])
@@ -77,20 +96,30 @@ def page_blocks(html: str) -> list[Block]:
             page.open(tag.lower(), attributes, done)
     page.add_text(html[done:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
     """The open elements and the unfinished block of a page being read."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: set[int]) -> None:
         self.blocks: list[Block] = []
-        self._path = [_Element("", (b"", b"", (0,)), (b"", (0,)), PLAIN, False)]
+        self._wrappers = wrappers
+        self._furnished_by: list[int] = []
+        self._path = [_Element("", (b"", b"", (0,)), (b"", (0,)), PLAIN, False, 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._home = self._path[0]
 
+    def wrapper(self) -> int:
+        """The number of the piece of furniture that holds a title and most of the text, or else 0."""
+        titled = {number for number, block in zip(self._furnished_by, self.blocks) if number and block.tag == b"h1"}
+        sizes = Counter()
+        for number, block in zip(self._furnished_by, self.blocks) if titled else ():
+            sizes[number] += 0 if block.mostly_links else len(block.text)
+        return next((number for number in titled if 2 * sizes[number] > max(sizes.total(), _SHORTEST_PAGE)), 0)
+
     def add_text(self, text: str) -> None:
         element = self._path[-1]
         if self._pieces and element.region != self._home.region:
@@ -107,6 +136,7 @@ class _Page:
             text, home = b" ".join("".join(self._pieces).encode().split()), self._home
             if text:
                 self.blocks.append(Block(text, *home.place, home.region, 2 * self._linked > len(text)))
+                self._furnished_by.append(home.furnished_by)
             self._pieces, self._linked = [], 0
 
     def open(self, tag: str, attributes: str, number: int) -> None:
@@ -118,12 +148,15 @@ class _Page:
             return
         parent = self._path[-1]
         name, region = _describe(tag, attributes, parent.region)
+        if number in self._wrappers:
+            region = ARTICLE if tag == "article" else parent.region
+        furnished_by = (parent.furnished_by or number) if region == FURNITURE else 0
         place, inner = parent.place, parent.inner
         if tag not in _INLINE:
             if parent.region != ARTICLE:
                 inner = name, (number, *inner[1][:_ANCESTORS])
             place = tag.encode(), *(inner if region != parent.region else parent.inner)
-        self._path.append(_Element(tag, place, inner, region, parent.linked or tag == "a"))
+        self._path.append(_Element(tag, place, inner, region, parent.linked or tag == "a", furnished_by))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -137,7 +170,8 @@ class _Page:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str, around: int) -> tuple[bytes, int]:
     """An element's name without blanks, and the region that it opens inside the region ``around`` it."""
-    values = {name.lower(): value.strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
+    spelt_out = _CAMEL_CASE.sub("-", attributes).lower()
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(spelt_out)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     said = {word for label in labels if not label.startswith(_DESCRIPTIVE) for word in re.findall("[a-z]+", label)}
     # Long numbers name a page or a post rather than a kind of element.
@@ -152,4 +186,4 @@ def _describe(tag: str, attributes: str, around: int) -> tuple[bytes, int]:
         signs -= {"header"}
     if signs or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return name, FURNITURE
-    return name, max(around, ARTICLE if tag == "article" or values.get("itemprop") == "articlebody" else PLAIN)
+    return name, max(around, ARTICLE if tag == "article" or values.get("itemprop") == "article-body" else PLAIN)

@@ -46,13 +46,14 @@ def test_the_suffix_array_counts_pages_as_a_plain_count_does(pages, length):
         ("<p>a &amp;amp; &#233;&copy;\n\t b<b>c</b> <i>d<p>e<br>f", ["a &amp; é© bc d", "e", "f"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><a title="a>b">1 < 2</a>', ["1 < 2"]),
         ("<nav><ul><li>a<li>b</nav><p>one <button>no</button>two</p></div><p hidden>no<p>three", ["one two", "three"]),
-        ("<body class=sidebar><div class='has-sidebar shadow'>a<div id=cookieNotice class=cookie-bar>no</div>b", ["a", "b"]),
+        ("<body class=sidebar><div class='has-sidebar shadow'>a<div id=cookieNotice>no</div>b", ["a", "b"]),
         ("<header>no</header><article><header><h1>Title</h1></header><footer>no</footer>", ["Title"]),
+        (f"<form><nav>no</nav><div class=left-sidebar><h1>Title</h1>{'x' * 300}</div></form>", ["Title", "x" * 300]),
         ("a<script>never closed", ["a"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<div>" * 50_000 + "deep" + "</x>" * 50_000 + '<a b="' * 50_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks(markup, expected):
     assert [block.text.decode() for block in page_blocks(markup) if block.region != FURNITURE] == expected
