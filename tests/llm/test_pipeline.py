@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from basketwave.llm import queries, queries_sql
+from basketwave.llm.__main__ import main
 from basketwave.sources.folders import materialize
 from tests.llm.corpus import DOCUMENTS, data_folder, edited, prose, table
 
@@ -44,3 +45,9 @@ def test_query_equals_its_sql(spark, query, sql):
         for name in ("documents", "pages"):
             database.read_parquet(f"{data_folder()}/{name}.parquet").create_view(name)
         assert Counter(map(tuple, query(spark, data_folder()).collect())) == Counter(database.sql(sql).fetchall())
+
+
+@pytest.mark.parametrize(("job", "files"), [("warc", "*.warc.gz"), ("tokens", "shards/*.dac"), ("mix", "*.parquet")])
+def test_the_command_line_writes_each_kind_of_output(spark, tmp_path, job, files):
+    main([job, data_folder("sf0.001"), str(tmp_path / job)])
+    assert list((tmp_path / job).glob(files))
