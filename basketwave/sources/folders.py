@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -117,11 +118,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every machine of the cluster can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="basketwave-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/{unique_name(purpose)}"
 
 
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='basketwave-')}"
+
+
 def save(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it; fails if the path exists."""
     rows.write.parquet(path, compression=compression)
