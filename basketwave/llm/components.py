@@ -40,5 +40,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """True if each node that points to a root has no other link."""
-    ends = links.selectExpr("inline(array(struct(node AS node, true AS points), struct(root AS node, false AS points)))")
+    ends = links.selectExpr(
+        "inline(array(struct(node AS node, true AS points), struct(root AS node, false AS points)))"
+    )
     return ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1").alias("open")).where("open").count() == 0

@@ -89,4 +89,5 @@ class InvertedIndex:
                 return candidates
             now, lists = np.split(lists, [max(8, _PROBED_AT_ONCE // len(candidates))])
             wanted = now[:, None] * len(self._sizes) + candidates
-            lacking = lacking - (self._keys.take(np.searchsorted(self._keys, wanted), mode="clip") == wanted).sum(axis=0)
+            present = self._keys.take(np.searchsorted(self._keys, wanted), mode="clip") == wanted
+            lacking = lacking - present.sum(axis=0)

@@ -61,7 +61,9 @@ def similar_documents(
     texts = docs.select(words.doc_id(), words.text_hash(), words.text().cast("binary").alias("text"))
     described = map_rows(texts, join.describe, "doc_id long, text_hash long, n_shingles long, node binary")
     # Null ids sort last, and the row number parts repeated rows.
-    rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash", F.monotonically_increasing_id().alias("row"))
+    rank = F.struct(
+        F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash", F.monotonically_increasing_id().alias("row")
+    )
     members = materialize(described.withColumn("rank", rank), "shingle-sets")
     figures = F.min("rank").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")
     classes = materialize(members.where("n_shingles > 0").groupBy("node").agg(*figures), "set-classes")
@@ -141,7 +143,7 @@ class _Join:
             order = np.argsort(length, kind="stable")
             rarest = order[: len(order) - least_overlap(len(order), self.percent) + 1]
             prefixes.append(shingles[rarest[length[rarest] > 1]].view(np.int64))
-            # The smallest of its typical shingles, which near copies agree on far more often than on the smallest of all.
+            # Near copies agree on the smallest of their typical shingles far more often than on the smallest of all.
             places.append(shingles[2 * length > length[order[len(order) // 2]]].view(np.int64).min())
         return group["node"], group["size"], places, prefixes
 
@@ -149,7 +151,9 @@ class _Join:
         """Rows come by block, its residents first. Visitors stream past, so only a block is ever in memory."""
         for _, arrivals in groupby(rows, itemgetter(0)):
             for visiting, entries in groupby(arrivals, itemgetter(1)):
-                entries = ((node, copies, shingle_set(text, self.shingle_words)) for _, _, node, copies, text in entries)
+                entries = (
+                    (node, copies, shingle_set(text, self.shingle_words)) for _, _, node, copies, text in entries
+                )
                 if not visiting:
                     block = _Block(list(entries), self.percent)
                     continue
@@ -220,7 +224,8 @@ def _sets_worth_searching(texts: DataFrame, members: DataFrame, classes: DataFra
     chosen = match_keys(texts, [F.col(name) for name in identity], left.select(*identity), "left_semi")
     key = F.struct(*identity).alias("key")
     one_each = chosen.select(key, "text").dropDuplicates(["key"])
-    return materialize(one_each.join(shuffled(left.select(key, "node", "copies", "size")), "key").drop("key"), "open-sets", "zstd")
+    sets = one_each.join(shuffled(left.select(key, "node", "copies", "size")), "key").drop("key")
+    return materialize(sets, "open-sets", "zstd")
 
 
 def _search(sets: DataFrame, residents: DataFrame, visits: DataFrame, join: _Join) -> DataFrame:
@@ -234,8 +239,8 @@ def _search(sets: DataFrame, residents: DataFrame, visits: DataFrame, join: _Joi
 
 def _search_to_connect(sets: DataFrame, placed: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
     """Search neighbouring blocks first. The large components that this finds need not be searched within again."""
-    lists = _prefix_lists(placed).withColumn("host", F.lag("block").over(Window.partitionBy("shingle").orderBy("block")))
-    nearby = _search(sets, placed, _visitors(lists), join)
+    previous = F.lag("block").over(Window.partitionBy("shingle").orderBy("block"))
+    nearby = _search(sets, placed, _visitors(_prefix_lists(placed).withColumn("host", previous)), join)
     roots = component_roots(nearby.select("node", "other"))
 
     rooted = placed.join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -281,7 +286,8 @@ def _placed(sets: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
     schema = "part int, shingles binary, counts binary, senders binary"
     asked = map_groups(groups, lambda group: join.ask_lengths(group, parts), schema)
     answers = map_groups(_dealt(asked, parts), answer, "part int, shingles binary, lengths binary")
-    prefixes = map_groups(groups, join.prefixes, "node binary, size long, place long, prefix array<long>", _dealt(answers, parts))
+    schema = "node binary, size long, place long, prefix array<long>"
+    prefixes = map_groups(groups, join.prefixes, schema, beside=_dealt(answers, parts))
     # Random low bits let ranges part the sets of one place.
     place = F.shiftleft(F.shiftright("place", 20), 20) + F.pmod(F.xxhash64("node"), F.lit(1 << 20))
     prefixes = materialize(prefixes.withColumns({"place": place, "space": F.col("size") + _SET_OVERHEAD}), "prefixes")

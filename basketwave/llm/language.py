@@ -40,7 +40,7 @@ _PASSAGES = (12, 24, 48, 96)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` of +1 and -1 and their bits' ``reliability`` have a row per language; ``weights`` one per feature."""
+    """``codewords`` (+1 or -1) and their ``reliability`` have a row per language; ``weights`` one per feature."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -82,9 +82,9 @@ def fit_languages(labelled: DataFrame, sample_size: int = 8000) -> LanguageModel
     quota = max(1, sample_size // len(languages))
     label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
     share = F.lit([min(1.0, (1.5 * quota + 20) / counts[name]) for name in languages])[F.col("label")]
-    drawn = rows.withColumn("label", label).where(hash_below(share, "doc_id", "text")).select("label", "text").distinct()
+    drawn = rows.withColumn("label", label).where(hash_below(share, "doc_id", "text")).select("label", "text")
     turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
-    sample = materialize(drawn.withColumn("turn", turn).where(F.col("turn") <= quota), "language-sample")
+    sample = materialize(drawn.distinct().withColumn("turn", turn).where(F.col("turn") <= quota), "language-sample")
 
     held_back = F.col("turn") % _CHECKED_EVERY == 0
     parts = sample.where(~held_back).withColumn("learner", F.expr(f"turn div {_CHECKED_EVERY} % {_LEARNERS}"))

@@ -81,7 +81,9 @@ def plan_mix(
     drawn = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = F.when(F.col("size") > 0, epochs + drawn.cast("long")).otherwise(0)
     taken = (copies * F.col("size")).alias("taken")
-    return planned.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken, "text_hash")
+    return planned.select(
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken, "text_hash"
+    )
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:

@@ -88,7 +88,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length take their slots in
     the order of a hash of id and piece number, so reruns agree. No rows give no rows.
     """
-    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("it")), "pieces", "zstd")
+    numbered = pieces.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("it"))
+    stored = materialize(numbered, "pieces", "zstd")
     lengths = stored.select("row", "it.length", F.xxhash64("it.doc_id", "it.piece").alias("turn"))
     plan = plan_slots(dict(lengths.groupBy("length").count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
@@ -112,6 +113,5 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return sequences.select(
-        "sequence_id", "length", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
-    )
+    places = F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")
+    return sequences.select("sequence_id", "length", ids.alias("ids"), *places)

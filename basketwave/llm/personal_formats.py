@@ -107,13 +107,15 @@ def _email(found: re.Match, permutation: Permutation) -> str:
     characters = re.findall("[a-z0-9]", name.lower())
     alphabets = [digits if character in digits else ascii_lowercase for character in characters]
     new = iter(permutation.of_fields(characters, alphabets, "email"))
-    return re.sub("[A-Za-z0-9]", lambda old: next(new).upper() if old[0].isupper() else next(new), name) + "." + top_level
+    name = re.sub("[A-Za-z0-9]", lambda old: next(new).upper() if old[0].isupper() else next(new), name)
+    return f"{name}.{top_level}"
 
 
 def _date(found: re.Match, permutation: Permutation, lowest_day: int = 1) -> str | None:
     named = found["month"] in _MONTHS
+    month_number = _MONTHS.index(found["month"]) + 1 if named else int(found["month"])
     try:
-        day = date(int(found["year"]), _MONTHS.index(found["month"]) + 1 if named else int(found["month"]), int(found["day"]))
+        day = date(int(found["year"]), month_number, int(found["day"]))
     except ValueError:
         return None
     if day.toordinal() not in _DAYS or day.day < lowest_day:

@@ -46,7 +46,8 @@ def _rewritten(docs: DataFrame, permutation: Permutation, kinds: Collection[str]
 
     def rewrite(rows):
         for doc_id, text in rows:
-            yield (doc_id, *_replace(text, formats, permutation)) if text and _ANY_HINT.search(text) else (doc_id, text, [])
+            suspect = text and _ANY_HINT.search(text)
+            yield doc_id, *(_replace(text, formats, permutation) if suspect else (text, []))
 
     texts = docs.select(words.doc_id(), F.col("text").cast("string").alias("text"))
     rewritten = map_rows(texts, rewrite, f"doc_id long, text string, spans array<{_SPAN}>")

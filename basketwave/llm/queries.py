@@ -39,7 +39,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it passes the base rules and its peers' fences."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
-    return quality.judge_quality(read_documents(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", reasons)
+    judged = quality.judge_quality(read_documents(spark, sf_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

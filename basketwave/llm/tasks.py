@@ -20,8 +20,10 @@ SLICE_BYTES = 4 << 20
 _SLICE_ROWS = 8192
 
 
-def map_batches(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
-    """Run ``work`` over each partition's batches, none over ``SLICE_BYTES`` plus one row; it yields lists of columns."""
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Run ``work`` over each partition's batches, none over ``SLICE_BYTES`` plus one row; it yields columns."""
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches):
@@ -48,12 +50,16 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
     return map_batches(rows, run, schema)
 
 
-def map_groups(groups: GroupedData, work: Callable[..., Columns], schema: str, beside: GroupedData | None = None) -> DataFrame:
+def map_groups(
+    groups: GroupedData, work: Callable[..., Columns], schema: str, beside: GroupedData | None = None
+) -> DataFrame:
     """Run ``work`` on each group's Arrow table, and its match ``beside`` it if given. The caller bounds the groups."""
     layout = _prepare(groups.session, schema)
     if beside is None:
         return groups.applyInArrow(lambda table: pa.table(list(work(table)), schema=layout), schema)
-    return groups.cogroup(beside).applyInArrow(lambda one, other: pa.table(list(work(one, other)), schema=layout), schema)
+    return groups.cogroup(beside).applyInArrow(
+        lambda one, other: pa.table(list(work(one, other)), schema=layout), schema
+    )
 
 
 def parcels(addresses: np.ndarray, *arrays: np.ndarray) -> Columns:

@@ -57,7 +57,8 @@ class TokenStore:
         rows, ranges = docs.select(words.doc_id(), words.text()), task_count(docs)
         ranged = rows.withColumn("range", range_number(rows, F.col("doc_id"), ranges, ["doc_id"]))
         ordered = ranged.repartitionById(ranges, "range").sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "text")
-        shards = materialize(map_batches(ordered, write_range, "shard long, file string, n_tokens long"), "token-shards")
+        written = map_batches(ordered, write_range, "shard long, file string, n_tokens long")
+        shards = materialize(written, "token-shards")
         with_total_before(shards, "start", F.col("n_tokens"), ["shard"]).write.parquet(f"{self.folder}/index")
         return self
 

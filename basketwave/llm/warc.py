@@ -117,7 +117,8 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     records = materialize(records, "records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     facts = F.struct(F.col("page_id").alias("refers_to"), *columns)
-    originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to_record")).agg(F.max(facts).alias("facts"))
+    by_record = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to_record"))
+    originals = by_record.agg(F.max(facts).alias("facts"))
     revisits = look_up(records.where(is_revisit), originals.dropna(), ["refers_to_record"], "record_id")
     resolved = revisits.withColumns({name: F.col("facts")[name] for name in ("refers_to", *columns)}).drop("facts")
     return resolved.unionByName(records.where(~is_revisit), allowMissingColumns=True)
@@ -175,7 +176,8 @@ def _read_segments(paths: Iterator[tuple[str]]) -> Iterator[tuple]:
         if "warc-segment-number" in fields:
             origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
             number = _integer(fields["warc-segment-number"])
-            yield origin, number, _integer(fields.get("warc-segment-total-length")), fields if number == 1 else None, block
+            total_length = _integer(fields.get("warc-segment-total-length"))
+            yield origin, number, total_length, fields if number == 1 else None, block
 
 
 def _reassembled(segments: DataFrame) -> DataFrame:

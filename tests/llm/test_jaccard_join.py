@@ -39,7 +39,9 @@ def brute_force(texts, width, percent):
 @given(st.integers(0, 10**6), st.integers(1, 100), st.sampled_from([0.3, 0.9]))
 def test_divide_skip_finds_what_comparing_all_finds(seed, percent, density):
     draw = random.Random(seed)
-    sets = [{n for n in range(30) if draw.random() < density} | {draw.randrange(60)} for _ in range(draw.randint(2, 400))]
+    sets = [
+        {n for n in range(30) if draw.random() < density} | {draw.randrange(60)} for _ in range(draw.randint(2, 400))
+    ]
     index = InvertedIndex([np.array(sorted(each), np.uint64) for each in sets[1:]])
     among = draw.randrange(len(sets))
     found = index.similar(np.array(sorted(sets[0]), np.uint64), percent, among)
@@ -55,7 +57,9 @@ def test_components_of_a_long_path_and_a_star(spark):
 
 @pytest.mark.parametrize(("width", "percent", "block_shingles"), [(4, 85, 150_000), (4, 85, 1500), (5, 80, 1)])
 def test_the_join_equals_comparing_all_pairs(spark, width, percent, block_shingles):
-    draw, story, shared, long = random.Random(0), prose("story", 400).split(), prose("shared", 70), prose("long", 60_000)
+    draw, story, shared, long = random.Random(0), prose("story", 400).split(), prose("shared", 70), prose(
+        "long", 60_000
+    )
     texts = [*ODD_TEXTS * 2, "A b", "a  B", "a b c", "É", "é", long, edited(long, 0, 500)]
     texts += [" ".join(story[:size]) for size in (19, 20, 23, 24)]
     texts += [" ".join(story[at : at + 100]) for at in range(100, 220, 6)]
@@ -88,13 +92,25 @@ def test_a_huge_group_of_near_copies_is_connected_by_linearly_many_searches(spar
 def test_one_row_of_each_component_stays_among_repeated_and_null_ids(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", broadcast_keys)
     one, other, third = (prose(seed, 200) for seed in range(3))
-    rows = [(1, one), (1, one), (1, other), (None, edited(one, 1, 1)), (None, third), (5, edited(other, 2, 1)), (6, None), (7, None)]
+    rows = [
+        (1, one),
+        (1, one),
+        (1, other),
+        (None, edited(one, 1, 1)),
+        (None, third),
+        (5, edited(other, 2, 1)),
+        (6, None),
+        (7, None),
+    ]
     docs = table(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[:2] for row in kept.collect()) == Counter([(1, one), (1, other), (None, third), (6, None), (7, None)])
+    assert Counter(row[:2] for row in kept.collect()) == Counter(
+        [(1, one), (1, other), (None, third), (6, None), (7, None)]
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "alone")]])
 def test_nothing_to_join(spark, rows):
-    assert sorted(row[:3] for row in similar_documents(table(spark, rows)).collect()) == [(n, n - 1, n) for n, _ in rows]
+    actual = sorted(row[:3] for row in similar_documents(table(spark, rows)).collect())
+    assert actual == [(n, n - 1, n) for n, _ in rows]

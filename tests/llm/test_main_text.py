@@ -62,7 +62,8 @@ def test_blocks(markup, expected):
 @pytest.mark.parametrize("shard_bytes", [1 << 21, 20_000, 3000])
 def test_repetition_alone_finds_boilerplate_however_the_host_is_sharded(spark, shard_bytes):
     articles = [article(max(n, 3)) for n in range(120)]
-    rows = [(n, f"https://{'WWW.' * (n % 2)}example.com/{n}", unmarked_page(texts, n % 20)) for n, texts in enumerate(articles)]
+    hosts = ["example.com", "WWW.example.com"]
+    rows = [(n, f"https://{hosts[n % 2]}/{n}", unmarked_page(texts, n % 20)) for n, texts in enumerate(articles)]
     rows.append((500, "https://other.example.com/", unmarked_page(article(500), 0)))
     found = by_id(extract_main_text(table(spark, rows, PAGES), repeat_share=0.05, shard_bytes=shard_bytes), "page_id")
     assert [found[n].text for n in range(120)] == ["\n".join(texts) for texts in articles]
@@ -72,13 +73,16 @@ def test_repetition_alone_finds_boilerplate_however_the_host_is_sharded(spark, s
 
 def test_copied_articles_stay_and_unique_comments_go(spark):
     def page(text, n):
-        return f"<div>{prose(n, 9)}</div><article><p>{text}</p><div class=comments><article>{prose(-n, 300)}</article></div></article>"
+        comments = f"<div class=comments><article>{prose(f'reader {n}', 300)}</article></div>"
+        return f"<div>{prose(n, 9)}</div><article><p>{text}</p>{comments}</article>"
 
     copied, long = prose("copied", 50), prose("long", 400_000)
     rows = [(n, "http://a.example/", page(copied, n)) for n in (1, 2, 3, 4, 4)] + [(None, None, page(long, 0))]
     rows += [(100 + n, None if n % 2 else "not a url", text) for n, text in enumerate(ODD_TEXTS)]
     found = extract_main_text(table(spark, rows, PAGES)).collect()
-    expected = dict.fromkeys((1, 2, 3, 4), copied) | {None: long} | {100 + n: " ".join(split(text)) for n, text in enumerate(ODD_TEXTS)}
+    expected = dict.fromkeys((1, 2, 3, 4), copied) | {None: long} | {
+        100 + n: " ".join(split(text)) for n, text in enumerate(ODD_TEXTS)
+    }
     assert len(found) == len(rows)
     assert all((row.text, row.n_chars) == (expected[row.page_id], len(row.text)) for row in found)
 
@@ -91,7 +95,8 @@ def test_an_article_in_sections_is_whole_without_comments_that_only_their_place_
         title, lead, first, second, item = texts(n)
         comments = "".join(f"<div class=c7><p>{prose(f'{n} reader {reader}', 45)}</div>" for reader in range(6))
         return (
-            f"<h1>The made-up news</h1><div class=c1>{prose(f'teaser {n}', 12)}</div><div class=c2><h1>{title}</h1><p>{lead}</div>"
+            f"<h1>The made-up news</h1><div class=c1>{prose(f'teaser {n}', 12)}</div>"
+            f"<div class=c2><h1>{title}</h1><p>{lead}</div>"
             f"<div class=c3><p>{first}</div><div class=c4>{prose('advert', 12)}</div>"
             f"<div class=c3><p>{second}<ul><li>{item}</ul></div><div class=c6>{comments}</div>"
         )
@@ -104,7 +109,9 @@ def test_generated_pages_give_their_articles(spark):
     found = by_id(queries.page_texts(spark, data_folder()), "page_id")
     for page in queries.read_pages(spark, data_folder()).collect():
         lines = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
-        assert found[page.page_id].text == "\n".join(" ".join(split(html.unescape(line))) for line in lines if split(line))
+        assert found[page.page_id].text == "\n".join(
+            " ".join(split(html.unescape(line))) for line in lines if split(line)
+        )
 
 
 def test_no_pages(spark):

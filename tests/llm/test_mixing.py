@@ -27,13 +27,17 @@ def reshared(sizes, volume=1.5, max_epochs=2):
 def test_targets_equal_resharing_step_by_step(spark, volume):
     draw = random.Random(volume)
     sizes = {name: int(draw.lognormvariate(7, 1.5)) for name in [*"abcdefgZé", "￿", "😀", "", None]} | {"b0": 0}
-    found = source_targets(spark.createDataFrame(sizes.items(), "source string, source_size long"), (5, 2, 1), volume, 2)
+    found = source_targets(
+        spark.createDataFrame(sizes.items(), "source string, source_size long"), (5, 2, 1), volume, 2
+    )
     assert {row.source: row.target for row in found.collect()} == pytest.approx(reshared(sizes, volume))
 
 
 def test_sources_meet_their_targets_with_complete_epochs_first(spark):
     draw = random.Random(0)
-    rows = [(n, prose(n, draw.randint(1, 60)), None, draw.choice(["a", "b", "b", "c", "c", "c", None])) for n in range(900)]
+    rows = [
+        (n, prose(n, draw.randint(1, 60)), None, draw.choice(["a", "b", "b", "c", "c", "c", None])) for n in range(900)
+    ]
     rows += [(-1 - n, text, None, "b") for n, text in enumerate(ODD_TEXTS)] + [(5000, None, None, "void")]
     docs = table(spark, rows)
     plan = plan_mix(docs, (5, 2, 1), volume=1.2)
@@ -60,7 +64,13 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 def test_the_mix_repeats_rows_as_planned(spark):
     long = prose(0, 100_000)
-    rows = [(1, "a b", "en", "x"), (1, "a b", "en", "x"), (None, long, None, None), (3, "c", "en", "unwanted"), (4, None, "en", "x")]
+    rows = [
+        (1, "a b", "en", "x"),
+        (1, "a b", "en", "x"),
+        (None, long, None, None),
+        (3, "c", "en", "unwanted"),
+        (4, None, "en", "x"),
+    ]
     docs = table(spark, rows)
     mixed = mix_sources(docs, {"x": 1, None: 1}, volume=5)
     assert mixed.columns == docs.columns

@@ -26,7 +26,8 @@ def test_every_stage_takes_effect(spark):
     assert good == Counter([*range(60), 1, 200, 300])
     assert distinct == Counter([*range(60), 300])
     assert dissimilar == Counter(range(60))
-    assert [sum(times for doc_id, times in mixed.items() if doc_id % 3 == source) for source in range(3)] == [40, 33, 17]
+    actual = [sum(times for doc_id, times in mixed.items() if doc_id % 3 == source) for source in range(3)]
+    assert actual == [40, 33, 17]
     assert packed == mixed
 
 
@@ -37,7 +38,10 @@ def test_an_empty_corpus(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.exact_duplicate_groups, queries_sql.EXACT_DUPLICATE_GROUPS), (queries.archived_pages, queries_sql.ARCHIVED_PAGES)],
+    [
+        (queries.exact_duplicate_groups, queries_sql.EXACT_DUPLICATE_GROUPS),
+        (queries.archived_pages, queries_sql.ARCHIVED_PAGES),
+    ],
     ids=["exact duplicates", "archived pages"],
 )
 def test_query_equals_its_sql(spark, query, sql):

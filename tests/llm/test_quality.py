@@ -32,7 +32,9 @@ def test_counts_equal_a_plain_count(spark):
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 2, 3000), np.zeros(1000))
-    rows = spark.createDataFrame([("all", n % 7, float(value)) for n, value in enumerate(values)], "g string, p int, v double")
+    rows = spark.createDataFrame(
+        [("all", n % 7, float(value)) for n, value in enumerate(values)], "g string, p int, v double"
+    )
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["g", "p"], F.col("v")), ["g"])
     wanted = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = quantile_sketch.quantiles(merged, ["g"], wanted).first()
@@ -66,7 +68,14 @@ def test_the_same_text_is_judged_by_its_own_peers(spark):
 
 def test_base_rules_at_their_edges_and_repeated_rows(spark):
     half = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
-    rows = [(1, prose(0, 49)), (2, prose(0, 50)), (2, prose(0, 50)), (3, None), (4, half), (5, half.replace(prose(2, 2), "x"))]
+    rows = [
+        (1, prose(0, 49)),
+        (2, prose(0, 50)),
+        (2, prose(0, 50)),
+        (3, None),
+        (4, half),
+        (5, half.replace(prose(2, 2), "x")),
+    ]
     docs = table(spark, [*rows, (None, prose(3, 60))])
     failed = {row.doc_id for row in judge_quality(docs).collect() if row.base_failed}
     assert failed == {1, 3, 5}

@@ -37,7 +37,8 @@ def ids_of(content):
 @given(texts=st.lists(st.lists(st.sampled_from(PARTS), max_size=14).map("".join), min_size=1, max_size=5))
 def test_cutting_texts_into_words_never_changes_their_ids(path, texts):
     ids, bounds = CACHED[path].encode(pa.array(["skipped", *texts])[1:], 0)
-    assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == [plain_ids(path, text) for text in texts]
+    actual = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert actual == [plain_ids(path, text) for text in texts]
 
 
 @given(st.lists(st.integers(1, 24), max_size=150))
@@ -94,7 +95,9 @@ class CountingFile:
         return self.content[at : at + size]
 
 
-@given(st.lists(st.integers(0, 3) | st.integers(0, 300) | st.integers(0, 2**32 - 1), min_size=1, max_size=200), st.data())
+@given(
+    st.lists(st.integers(0, 3) | st.integers(0, 300) | st.integers(0, 2**32 - 1), min_size=1, max_size=200), st.data()
+)
 def test_any_stretch_of_a_shard_reads_back(ids, data):
     ids = ids * 9
     start = data.draw(st.integers(0, len(ids) - 1))
@@ -127,7 +130,9 @@ def test_the_store_gives_back_the_stream_in_id_order(spark, tmp_path):
         ids = plain_ids(BYTES, text)
         expected.append((doc_id, len(stream), len(ids), zlib.crc32(np.array(ids, "<u4"))))
         stream += ids
-    assert [tuple(row) for row in store.documents().selectExpr("* EXCEPT (ids)", "crc32(ids)").orderBy("start").collect()] == expected
+    assert [
+        tuple(row) for row in store.documents().selectExpr("* EXCEPT (ids)", "crc32(ids)").orderBy("start").collect()
+    ] == expected
 
     inside = [0, len(stream) - 1, *(start for _, start, _, _ in expected), *range(5, len(stream), 50_021)]
     asked = spark.createDataFrame([(place,) for place in [*inside, -1, len(stream), None]], "position long")

@@ -10,17 +10,27 @@ from basketwave.llm.warc_format import http_payload, http_response, record_bytes
 from tests.llm.corpus import ODD_TEXTS, PAGES, by_id, prose, table
 
 # A made-up response with a chunk extension and a trailer.
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;x=1\r\nhello\r\nA\r\n, \r\n0\r\n\r\nw\r\n0\r\nExpires: 0\r\n\r\n"
+MESSAGE = (
+    b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
+    b"5;x=1\r\nhello\r\nA\r\n, \r\n0\r\n\r\nw\r\n0\r\nExpires: 0\r\n\r\n"
+)
 PAYLOAD = b"hello, \r\n0\r\n\r\nw"
 
 
 def segments(name, message=MESSAGE, total=None, **extra):
-    first = {"WARC-Type": "response", "WARC-Record-ID": name, "Content-Type": "application/http", "WARC-Segment-Number": 1}
+    first = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": name,
+        "Content-Type": "application/http",
+        "WARC-Segment-Number": 1,
+    }
     later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
     return [
         record_bytes(first | extra, message[:50]),
         record_bytes(later | {"WARC-Segment-Number": 2}, message[50:63]),
-        record_bytes(later | {"WARC-Segment-Number": 3, "WARC-Segment-Total-Length": total or len(message)}, message[63:]),
+        record_bytes(
+            later | {"WARC-Segment-Number": 3, "WARC-Segment-Total-Length": total or len(message)}, message[63:]
+        ),
     ]
 
 
@@ -36,9 +46,13 @@ def test_pages_come_back_from_segments_in_many_archives(spark, tmp_path):
     big, mimic = prose(0, 60_000), "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n" * 9
     htmls = [*ODD_TEXTS, None, big, mimic, big, "x" * 99, "x" * 99, "é" * 50, "é" * 50, *[prose(1, 50)] * 200]
     rows = [(1000 - n, f"https://example.com/{n}", html) for n, html in enumerate(htmls)]
-    files = write_archives(table(spark, rows, PAGES), str(tmp_path), segment_bytes=301, chunk_bytes=64, archive_bytes=50_000)
+    files = write_archives(
+        table(spark, rows, PAGES), str(tmp_path), segment_bytes=301, chunk_bytes=64, archive_bytes=50_000
+    )
     assert files.count() > 4
-    assert all(gzip.decompress((tmp_path / row.file).read_bytes()).startswith(b"WARC/1.1\r\n") for row in files.collect())
+    assert all(
+        gzip.decompress((tmp_path / row.file).read_bytes()).startswith(b"WARC/1.1\r\n") for row in files.collect()
+    )
 
     found = by_id(resolve_revisits(read_archives(spark, str(tmp_path)), "payload"), "page_id")
     assert len(found) == len(rows)
