@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CategoryAxes:
-    """The stored ``axis`` and ``registry``, to replace ``axis_movement`` and ``axis_data``, and the purchases left out."""
+    """Stored tables to replace ``axis_movement`` and ``axis_data``, and the number of purchases left out."""
 
     axis: DataFrame
     registry: DataFrame

@@ -87,10 +87,6 @@ class StoredTable:
         """Whether an update under this name has been applied."""
         return delivery == self._index.delivery or self._receipt(delivery).exists()
 
-    def partitions_of(self, delivery: str) -> list[str]:
-        """The partitions that an applied delivery wrote to."""
-        return list(self._written_by(delivery))
-
     def rows_of(self, delivery: str) -> DataFrame:
         """The rows that an applied delivery wrote."""
         return self._scan(list(self._written_by(delivery).values()))

@@ -141,7 +141,12 @@ def _filter_requests():
 
 
 def _filter_conditions():
-    conditions = {"Villages": "lower(Community_Size) = 'village'", "Old": "int(age_2) > 9", "Blank": None, "All": "1 = 1"}
+    conditions = {
+        "Villages": "lower(Community_Size) = 'village'",
+        "Old": "int(age_2) > 9",
+        "Blank": None,
+        "All": "1 = 1",
+    }
     return [
         {"request_id": place, "client_schema": "acct_food", "flt_label": label, "condition": condition}
         for place, (label, condition) in enumerate(conditions.items())

@@ -46,7 +46,9 @@ def brands(spark, folder_of):
     folder = folder_of(
         **items,
         weights_monthly=[weight(n, month, n) for n in (1, 2, 3, 4) for month in (JANUARY, FEBRUARY, MARCH)],
-        weights_continuous=[weight(n, date(y, 1, 1), n, dt_end=date(y, 12, 31)) for n in (1, 2, 3, 4) for y in (2022, 2023)],
+        weights_continuous=[
+            weight(n, date(y, 1, 1), n, dt_end=date(y, 12, 31)) for n in (1, 2, 3, 4) for y in (2022, 2023)
+        ],
         axis_data=[{"id_axis": 11, "position_number": brand, "level": 2} for brand in (A, B)],
         axis_members=[{"id_axis": 32, "position_number": shop, "id_shop": shop} for shop in (1, 2)],
         articles=[{"article": A, "product_group": "tea", **ALWAYS}, {"article": B, "product_group": "milk", **ALWAYS}],
@@ -70,7 +72,9 @@ def test_penetration_builds_up(brands):
 
 
 def test_buyer_flows(brands):
-    found = brands(buyers.buyer_flows, "position_number > 1", "position_number", "flow", "buyers", "spend", "spend_before")
+    found = brands(
+        buyers.buyer_flows, "position_number > 1", "position_number", "flow", "buyers", "spend", "spend_before"
+    )
     assert found == [(A, "new", 2, 40, 0), (A, "retained", 1, 10, 30), (B, "lost", 3, 0, 21), (B, "new", 1, 30, 0)]
 
 
@@ -79,7 +83,9 @@ def test_only_what_a_brand_lost_counts_as_switched(brands):
 
 
 def test_buyer_overlap(brands):
-    found = brands(buyers.buyer_overlap, "least(position_number, other_position) > 1", "position_number", "duplication", "affinity")
+    found = brands(
+        buyers.buyer_overlap, "least(position_number, other_position) > 1", "position_number", "duplication", "affinity"
+    )
     assert found == close_to((A, 100 / 3, 10 / 3), (B, 100, 10 / 3))
 
 
@@ -94,12 +100,16 @@ def test_spend_classes(brands):
 
 
 def test_trial_and_repeat(brands):
-    found = brands(buyers.trial_and_repeat, f"position_number = {B}", "trial_month", "repeat_30", "repeat_90", "median_gap")
+    found = brands(
+        buyers.trial_and_repeat, f"position_number = {B}", "trial_month", "repeat_30", "repeat_90", "median_gap"
+    )
     assert found == [(LAST_YEAR, 0, 0, None), (JANUARY, 0, 1, 59)]
 
 
 def test_basket_affinity(brands):
-    found = brands(buyers.trip_basket_affinity, "product_group = 'tea'", "other_group", "trips_both", "confidence", "lift")
+    found = brands(
+        buyers.trip_basket_affinity, "product_group = 'tea'", "other_group", "trips_both", "confidence", "lift"
+    )
     assert found == close_to(("milk", 1, 1 / 3, 5 / 9))
 
 
@@ -109,7 +119,9 @@ def test_shopper_conversion(brands):
 
 
 def test_value_shares(brands):
-    found = brands(market.position_value_share, f"position_number = {A}", "position_number_shop", "value_share", "volume_share")
+    found = brands(
+        market.position_value_share, f"position_number = {A}", "position_number_shop", "value_share", "volume_share"
+    )
     assert found == close_to((1, 100 * 10 / 15, 50), (2, 100 * 40 / 65, 200 / 3))
 
 
@@ -171,24 +183,30 @@ def test_a_reclassified_article_counts_in_each_category_for_its_dates(spark, tmp
         ],
     )
     built = build_category_axes(tables, str(tmp_path))
-    assert rows_of(built.axis, "id_axis", "position_number", "movedate") == [(1, 1, MARCH), (2, 1, JANUARY), (2, 3, JANUARY)]
+    actual = rows_of(built.axis, "id_axis", "position_number", "movedate")
+    assert actual == [(1, 1, MARCH), (2, 1, JANUARY), (2, 3, JANUARY)]
     assert [name for *_, name in rows_of(built.registry)] == ["milk", "tea", "S", "T"]
     assert built.unplaced_purchases == 1
 
 
 def test_overlapping_open_ended_weights_cost_only_the_months_with_purchases(spark, folder_of):
-    weights = [weight(1, date(1900, 1, 1), 1, dt_end=date.max), weight(1, JANUARY, 2, dt_start=date(2023, 1, 10), dt_end=date.max)]
+    weights = [
+        weight(1, date(1900, 1, 1), 1, dt_end=date.max),
+        weight(1, JANUARY, 2, dt_start=date(2023, 1, 10), dt_end=date.max),
+    ]
     items = purchases(*({"hhkey": 1, "movedate": day} for day in (date(2023, 1, 9), date(2023, 1, 10), MARCH)))
     folder, tables = folder_of(**items, weights_monthly=weights), warehouse(spark, **items, weights_monthly=weights)
     assert weight_cover(tables["weights_monthly"], tables["panels"], tables["movements"]).count() == 7
     months = market.household_month_rollup(spark, folder)
     assert rows_of(months, "month_start", "value", "trips_fullmass") == [(JANUARY, 40, 2.5), (MARCH, 30, 1.5)]
-    assert rows_of(audits.purchase_dropout_audit(spark, folder), "outcome", "purchases") == [("weighted", 1), ("weighted", 2)]
+    actual = rows_of(audits.purchase_dropout_audit(spark, folder), "outcome", "purchases")
+    assert actual == [("weighted", 1), ("weighted", 2)]
 
 
 def test_each_dropped_purchase_gets_its_first_reason(spark, folder_of):
     days = [(9, JANUARY), (1, MARCH), (1, FEBRUARY), (1, JANUARY), (1, JANUARY), (1, JANUARY)]
-    rows = purchases(*({"hhkey": hhkey, "movedate": day, "valuetot": n} for n, (hhkey, day) in enumerate(days)))["movements"]
+    items = purchases(*({"hhkey": hhkey, "movedate": day, "valuetot": n} for n, (hhkey, day) in enumerate(days)))
+    rows = items["movements"]
     folder = folder_of(
         movements=rows,
         movement_panel=[rows[4] | {"rwcompen": None}, rows[5]],
@@ -208,14 +226,19 @@ def test_weight_problems_and_turnover(spark, folder_of):
         (3, FEBRUARY, "not_one_month"),
         (3, MARCH, "overlap"),
     ]
-    turnover = rows_of(audits.panel_turnover(spark, folder), "month_start", "joined", "stayed", "returned", "fell_silent")
+    turnover = rows_of(
+        audits.panel_turnover(spark, folder), "month_start", "joined", "stayed", "returned", "fell_silent"
+    )
     assert turnover == [(JANUARY, 2, 0, 0, 0), (FEBRUARY, 1, 0, 0, 2), (MARCH, 0, 1, 1, 0)]
 
 
 def test_version_and_axis_problems(spark, folder_of):
-    rows = purchases(*({"hhkey": 1, "movedate": MARCH, "article": article} for article in (None, 1, 2, 3, 4)))["movements"]
-    versions = [{"article": article, **ALWAYS} for article in (1, 2, 2)] + [{"article": 3, **ALWAYS, "to_date": JANUARY}]
+    items = purchases(*({"hhkey": 1, "movedate": MARCH, "article": article} for article in (None, 1, 2, 3, 4)))
+    rows = items["movements"]
+    versions = [{"article": article, **ALWAYS} for article in (1, 2, 2)]
+    versions.append({"article": 3, **ALWAYS, "to_date": JANUARY})
     folder = folder_of(movements=rows, articles=versions, axis_movement=[*rows, rows[0], rows[0] | {"id_rec": 99}])
     problems = [(None, "no_article"), (2, "several_versions"), (3, "no_version"), (4, "unknown_article")]
     assert rows_of(audits.article_version_audit(spark, folder), "article", "problem") == problems
-    assert rows_of(audits.axis_audit(spark, folder), "n_rows", "surplus_rows", "orphan_rows", "registry") == [(7, 1, 1, "missing")]
+    actual = rows_of(audits.axis_audit(spark, folder), "n_rows", "surplus_rows", "orphan_rows", "registry")
+    assert actual == [(7, 1, 1, "missing")]

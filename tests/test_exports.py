@@ -114,7 +114,12 @@ def test_a_household_list_with_two_columns_is_rejected(spark, tmp_path):
 
 
 def test_hidden_names_are_read_and_bookkeeping_is_not(spark, tmp_path):
-    files = {"_a__x.csv": 'value,"two\nlines"\n1,"a\nb"\n', ".b__y.csv": "\nVALUE\n2\n", "_SUCCESS": "{\n}", ".c.crc": "x\ny"}
+    files = {
+        "_a__x.csv": 'value,"two\nlines"\n1,"a\nb"\n',
+        ".b__y.csv": "\nVALUE\n2\n",
+        "_SUCCESS": "{\n}",
+        ".c.crc": "x\ny",
+    }
     exports = read_exports(spark, folder_of(tmp_path / "exports", files))
     assert rows_of(exports, "hh_filter", "value", "`two\nlines`") == [("x.csv", 1, "a\nb"), ("y.csv", 2, None)]
     lists = folder_of(tmp_path / "lists", {"_x.csv": "hh\n1\n", "[y].csv": "hh\n2\n"})

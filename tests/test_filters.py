@@ -169,19 +169,26 @@ def test_a_condition_may_depend_on_its_snapshot_only(households, text):
 
 
 def test_words_in_values_and_comments_are_harmless(households):
-    text = "Community_Size IN ('rand()', 'today', 'select;') OR exists(array(age_2), a -> a = '3') /* reflect() */ -- now()"
-    assert is_valid_condition(households, text)
+    text = "Community_Size IN ('rand()', 'today', 'select;') OR exists(array(age_2), a -> a = '3')"
+    assert is_valid_condition(households, f"{text} /* reflect() */ -- now()")
 
 
 def test_a_refresh_follows_new_corrected_and_withdrawn_snapshots(spark, open_store):
     def snapshots(*rows):
-        return table(spark, "households", [dict(zip(("hhkey", "dt_record", "community_size", "age_2"), row)) for row in rows])
+        return table(
+            spark, "households", [dict(zip(("hhkey", "dt_record", "community_size", "age_2"), row)) for row in rows]
+        )
 
     june = date(2023, 6, 1)
     early = snapshots((1, DAY, "village", "3"), (2, DAY, "village", "4"), (3, DAY, "capital", "40"))
     late = snapshots((1, DAY, "village", "3"), (2, DAY, "town", "4"), (4, june, "village", "N/A"))
     open_store().publish(requests(spark, {"flt_label": "Rural"}), early)
-    conditions = {"Capital": "community_size = 'capital'", "Adults": "int(age_2) > 17", "First": "hhkey = 1", "New": "hhkey = 4"}
+    conditions = {
+        "Capital": "community_size = 'capital'",
+        "Adults": "int(age_2) > 17",
+        "First": "hhkey = 1",
+        "New": "hhkey = 4",
+    }
     for label, condition in conditions.items():
         open_store().publish_condition("shop", label, condition, early)
 
@@ -211,11 +218,14 @@ def test_published_and_refreshed_conditions_match_what_another_engine_selects(sp
     folder = data_folder("sf0.01")
     conditions = {row["request_id"]: row["condition"] for row in run_sql("FROM filter_conditions", folder).to_pylist()}
     outcomes = filter_publish_condition(spark, folder).collect()
-    refreshed = {row[:2]: row[2] for row in filter_refresh(spark, folder).groupBy("client_schema", "flt_name").count().collect()}
+    refreshed = {
+        row[:2]: row[2] for row in filter_refresh(spark, folder).groupBy("client_schema", "flt_name").count().collect()
+    }
     assert len(outcomes) == len(conditions) and sum(row.status == "published" for row in outcomes) > 10
     for row in outcomes:
         if row.status != "invalid_rule":
-            sql = f"SELECT count(DISTINCT hhkey), count(*), min(year(dt_record)) FROM households WHERE {conditions[row.request_id]}"
+            matching = f"FROM households WHERE {conditions[row.request_id]}"
+            sql = f"SELECT count(DISTINCT hhkey), count(*), min(year(dt_record)) {matching}"
             found, snapshots, since = run_sql(sql, folder).to_pylist()[0].values()
             assert (row.households, row.snapshots) == (found, snapshots)
         if row.status == "published":

@@ -80,7 +80,8 @@ def test_a_small_distinct_group_among_many_profiles_gets_its_own_type(spark, tmp
     usual = f"map(string(id % 4), 1 - {noise}, 'other', {noise})"
     profiles = spark.range(100_000).selectExpr("id AS hhkey", f"if(id < 3, map('rare', 1D), {usual}) AS shares")
     types = shopper_types(profiles, str(tmp_path / "means"), 5).households
-    assert rows_of(types.groupBy("cluster_no").agg(F.count("*").alias("n"), F.max("hhkey")).drop("cluster_no"))[0] == (3, 2)
+    actual = rows_of(types.groupBy("cluster_no").agg(F.count("*").alias("n"), F.max("hhkey")).drop("cluster_no"))
+    assert actual[0] == (3, 2)
 
 
 def test_fewer_profiles_than_clusters_each_get_their_own(spark, tmp_path):
@@ -194,7 +195,9 @@ def test_silence_means_leaving_only_while_the_household_reports(spark):
 
 def test_a_very_heavy_buyer_is_projected_at_its_own_rate(spark):
     months = month_range(date(2022, 1, 1), date(2023, 12, 1))
-    items = [{"hhkey": n, "movedate": month, "id_shop": shop} for n in (1, 200) for month in months for shop in range(n)]
+    items = [
+        {"hhkey": n, "movedate": month, "id_shop": shop} for n in (1, 200) for month in months for shop in range(n)
+    ]
     tables = warehouse(spark, **purchases(*items))
     projected = project_buyers(tables["movements"], tables["axis_movement"], tables["weights_monthly"])
     heavy = projected.where("hhkey = 200").first()
@@ -204,7 +207,9 @@ def test_a_very_heavy_buyer_is_projected_at_its_own_rate(spark):
 
 def test_raking_meets_the_targets_with_very_many_cells(spark):
     traits = "id % 400 AS a", "id div 400 AS b"
-    households = spark.range(120_000).selectExpr("id AS hhkey", *traits, "2D AS projected", "1D + id % 7 AS start_weight")
+    households = spark.range(120_000).selectExpr(
+        "id AS hhkey", *traits, "2D AS projected", "1D + id % 7 AS start_weight"
+    )
     raked = rake(households, ["a", "b"], sweeps=10)
     for trait, target in (("a", 600), ("b", 800)):
         np.testing.assert_allclose([total for _, total in raked.groupBy(trait).sum("raked_weight").collect()], target)
