@@ -1,7 +1,9 @@
 """Token ids for batches of texts, with each distinct word encoded only once per worker."""
 
 import os
+from array import array
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,8 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED = 64
+_CACHED_WORDS = 1_200_000
+_CACHED_IDS = 8 * _CACHED_WORDS
 _PROBE = "A probe, it's 12.5 words.  Two  spaces,\nnew line.\n\n Déjà vu, 東京 ...\t(end). "
 
 
@@ -42,7 +44,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        # Each known piece's number, under which its ids lie between two bounds of one flat array.
+        self._numbers: dict[str, int] = {}
+        self._ids, self._bounds = array("I"), array("q", [0])
         self._by_word = True
         probed, _ = self.encode(pa.array([_PROBE]), 0)
         self._by_word = probed[:-1].tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
@@ -55,7 +59,9 @@ class Encoder:
         cuts[bounds[1:] - 1] = False
         cuts[bounds] = True
         edges = np.flatnonzero(cuts)
-        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(content)])
+        pieces = pa.Array.from_buffers(
+            pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(content)]
+        )
         distinct = pieces.dictionary_encode()
         packed, packed_bounds = _flat(self._look_up(distinct.dictionary).take(distinct.indices))
         id_bounds = packed_bounds[np.searchsorted(edges, bounds)] // ID_TYPE.itemsize
@@ -63,20 +69,29 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         """Each piece's ids as bytes."""
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        # Common words come early, so the latest entries make room.
-        while self._known and len(self._known) + len(missing) > _CACHED_WORDS:
-            self._known.popitem()
-        for start in range(0, len(missing), 1024):
-            some = missing[start : start + 1024]
-            encodings = self._tokenizer.encode_batch_fast([pieces[at] for at in some], add_special_tokens=False)
-            for at, encoding in zip(some, encodings):
-                found[at] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(pieces[at]) <= _LONGEST_CACHED:
-                    self._known[pieces[at]] = found[at]
-        return pa.array(found, pa.large_binary())
+        self._make_room()
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new, fresh = pieces[numbers < 0].tolist(), range(len(self._numbers), len(self._numbers) + (numbers < 0).sum())
+        # The cache changes only once all have been encoded, since a failed task leaves its worker to the next.
+        ids, bounds = array("I"), array("q")
+        for start in range(0, len(new), 256):
+            for encoding in self._tokenizer.encode_batch_fast(new[start : start + 256], add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(self._bounds[-1] + len(ids) * ID_TYPE.itemsize)
+        self._ids += ids
+        self._bounds += bounds
+        self._numbers.update(zip(new, fresh))
+        numbers[numbers < 0] = fresh
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._numbers), buffers).take(numbers)
+
+    def _make_room(self) -> None:
+        """Common words come early, so the latest entries go."""
+        while len(self._numbers) > _CACHED_WORDS or self._bounds[-1] > _CACHED_IDS * ID_TYPE.itemsize:
+            self._numbers.popitem()
+            self._bounds.pop()
+        del self._ids[self._bounds[-1] // ID_TYPE.itemsize :]
 
 
 @lru_cache(maxsize=1)
