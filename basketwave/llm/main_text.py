@@ -31,6 +31,7 @@ from basketwave.sources.folders import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _PAGE_OVERHEAD = 256
+_SIGHTINGS_PER_SHARD = 2.5
 _MARKUP_TOKENS = 4
 _MOSTLY = 0.8
 
@@ -40,7 +41,7 @@ def extract_main_text(
     min_run: int = 6,
     repeat_share: float = 0.01,
     template_share: float = 0.6,
-    shard_bytes: int = 1 << 21,
+    shard_bytes: int = 1 << 23,
 ) -> DataFrame:
     """One row per row of ``pages``: page_id, url, text, n_chars, n_repeated_blocks and n_marked_blocks.
 
@@ -56,14 +57,19 @@ def extract_main_text(
     rules = _Rules(min_run, repeat_share, template_share)
     url, html = F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit(""))
     host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), _HOST, 1))
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), host.alias("host"), html.alias("html"))
+    rows = pages.select(
+        F.col("page_id").cast("long").alias("page_id"), url.alias("url"), host.alias("host"), html.alias("html")
+    )
 
     size = F.sum(F.octet_length("html").cast("long") + _PAGE_OVERHEAD)
-    hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), F.ceil(size / shard_bytes).alias("shards"))
+    # Shards are as small as they can be while a repeated run is still expected on several pages of each.
+    shard_count = F.greatest(F.ceil(size / shard_bytes), F.floor(F.count("*") * repeat_share / _SIGHTINGS_PER_SHARD))
+    hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), shard_count.alias("shards"))
     large = counted_side(materialize(hosts.where("shards > 1"), "large-hosts"))
     parsed = map_rows(rows, _parse, "page_id long, url string, host long, blocks binary")
     dealt = parsed.join(large, "host", "left").fillna({"shards": 1})
-    shards = dealt.withColumn("shard", F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards")).groupBy("host", "shard")
+    shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards")
+    shards = dealt.withColumn("shard", shard).groupBy("host", "shard")
 
     nominated = map_groups(shards, rules.nominate, "host long, shards long, lacking long, run long, surplus long")
     hopes = nominated.groupBy("host", "shards", "lacking", "run").agg(F.sum("surplus").alias("pages"))
@@ -83,7 +89,7 @@ def _parse(rows):
 
 
 def _to_shards(runs: DataFrame) -> GroupedData:
-    """Give each shard its host's runs. Being frequent, they are at most a fixed multiple of an average page's tokens."""
+    """Give each shard its host's runs. Being frequent, they are at most a fixed multiple of a page's tokens."""
     listed = runs.groupBy("host", "shards").agg(F.sort_array(F.collect_list(F.struct("run", "pages"))).alias("runs"))
     each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     return listed.select("host", each, "runs.run", "runs.pages").groupBy("host", "shard")
