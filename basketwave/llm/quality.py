@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from basketwave.llm import quantile_sketch, words
 from basketwave.llm.lookups import look_up, retain
-from basketwave.llm.words import let
 from basketwave.operators.joins import join_on
 from basketwave.sources.folders import materialize
 
@@ -60,12 +59,13 @@ def text_signals(docs: DataFrame) -> DataFrame:
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(words.WORD)),
         }
     )
+    parts = _with_twin_windows(parts)
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": words.matches(text, words.SYMBOL),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("sorted"), F.col("twins")),
         "n_lines": F.size("lines"),
         "n_non_letters": words.matches(text, r"[^\p{L}\p{M}\x20\x09-\x0D]"),
         "n_capitals": words.matches(text, r"\p{Lu}"),
@@ -83,7 +83,9 @@ def signal_sketches(signals: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     return quantile_sketch.sketch(values, [*PEERS, "rule"], F.col("signal"))
 
 
-def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_peers: int = 50) -> DataFrame:
+def thresholds(
+    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_peers: int = 50
+) -> DataFrame:
     """Per language and source, ``fences``: a map from each rule to the ``low`` and ``high`` end of what passes.
 
     Fences lie ``reach`` interquartile ranges outside the quartiles. A group of fewer than
@@ -137,21 +139,23 @@ def _base_failed() -> Column:
     return (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """How many words lie in a three-word window that occurs more than once; n log n in the text's length."""
+def _with_twin_windows(parts: DataFrame) -> DataFrame:
+    """Add the three-word windows ``sorted`` with their places, and the ``twins`` that equal the one before them.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", tokens[start], tokens[start + 1], tokens[start + 2])
-
-    def covered_by_twins(ordered: Column) -> Column:
-        twins = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: ordered[i].gram == ordered[i - 1].gram)
-        starts = F.array_union(F.transform(twins, lambda i: ordered[i].at), F.transform(twins, lambda i: ordered[i - 1].at))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    Lambdas are interpreted, so all that can be is done by whole-array functions, in steps of their own.
+    """
+    count = F.greatest(F.size("words") - 2, F.lit(0))
+    windows = F.arrays_zip(*(F.slice("words", first, count) for first in (1, 2, 3))).cast("array<string>")
+    placed = F.arrays_zip("windows", F.sequence(F.lit(1), F.size("windows")).alias("at"))
+    ordered, places = F.col("sorted"), F.sequence(F.lit(1), F.array_size("sorted") - 1)
+    return (
+        parts.withColumn("windows", windows)
+        .withColumn("sorted", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.sort_array(placed)))
+        .withColumn("twins", F.filter(places, lambda i: ordered[i].windows == ordered[i - 1].windows))
+    )
 
-    def covered(grams: Column) -> Column:
-        placed = F.transform(grams, lambda gram, at: F.struct(gram.alias("gram"), at.alias("at")))
-        all_differ = F.size(F.array_distinct(grams)) == F.size(grams)
-        return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered_by_twins))
 
-    grams = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), window)
-    return F.when(F.size(tokens) > 3, let(grams, covered)).otherwise(0)
+def _repeated_words(ordered: Column, twins: Column) -> Column:
+    """How many words lie in a window that occurs more than once."""
+    covered = F.transform(twins, lambda i: F.array(*(ordered[i - back].at + on for back in (0, 1) for on in range(3))))
+    return F.zeroifnull(F.array_size(F.array_distinct(F.flatten(covered))))

@@ -1,7 +1,5 @@
 """What all operators mean by a document and its words, as column expressions."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,8 +31,3 @@ def single_spaced(value: Column) -> Column:
 def matches(value: Column, pattern: str) -> Column:
     """How often ``pattern`` occurs, as a bigint."""
     return F.regexp_count(value, F.lit(pattern)).cast("long")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for ``body``; an expression inside a lambda is otherwise computed for every element."""
-    return F.transform(F.array(value), body)[0]
