@@ -6,6 +6,9 @@ from xxhash import xxh3_64_intdigest
 from basketwave.llm.tasks import run_starts
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+# For a word of so many bytes: which bits of its first, and of its second, eight bytes are its own.
+_HEAD = np.array([(1 << 8 * min(size, 8)) - 1 for size in range(17)], np.uint64)
+_TAIL = np.array([(1 << 8 * max(size - 8, 0)) - 1 for size in range(17)], np.uint64)
 
 
 def scattered(numbers: np.ndarray) -> np.ndarray:
@@ -14,9 +17,27 @@ def scattered(numbers: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """One fingerprint per word; words are parted by ASCII white space."""
-    tokens = text.split()
-    return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+    """One fingerprint per word; words are parted by ASCII white space. All short words are hashed at once."""
+    padded = b" " + text + b" " * 16
+    codes = np.frombuffer(padded, np.uint8)
+    blank = (codes == 32) | (codes - np.uint8(9) < 5)
+    edges = (blank[1:] != blank[:-1]).nonzero()[0]
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    hashes = _mixed((eight_bytes_at[starts] & _HEAD.take(sizes, mode="clip")) + sizes.view(np.uint64) * _ODD)
+    hashes = _mixed(hashes ^ eight_bytes_at[starts + 8] & _TAIL.take(sizes, mode="clip"))
+    long = (sizes >= len(_HEAD)).nonzero()[0]
+    spans = zip(starts[long].tolist(), sizes[long].tolist())
+    hashes[long] = np.array([xxh3_64_intdigest(padded[start : start + size]) for start, size in spans], np.uint64)
+    return hashes
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Scramble in place, one to one."""
+    numbers ^= numbers >> 32
+    numbers *= _ODD
+    numbers ^= numbers >> 29
+    return numbers
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -24,9 +45,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(0, len(hashes) - width + 1)
     state = hashes[:count].copy()
     for skip in range(1, width):
-        state ^= state >> 29
-        state *= _ODD
-        state += hashes[skip : skip + count]
+        state = _mixed(state) + hashes[skip : skip + count]
     return state
 
 

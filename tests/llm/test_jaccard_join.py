@@ -10,6 +10,7 @@ from basketwave.llm import jaccard_join, lookups
 from basketwave.llm.components import component_roots
 from basketwave.llm.divide_skip import InvertedIndex
 from basketwave.llm.jaccard_join import drop_near_duplicates, similar_documents
+from basketwave.llm.shingles import word_hashes
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose, split, table
 
 
@@ -35,6 +36,13 @@ def brute_force(texts, width, percent):
     return {doc_id: (len(sets[doc_id]), component[doc_id], len(links[doc_id])) for doc_id in sets}
 
 
+@given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"a" * 7, b" ", b"\t", b"\r", b"\x0e"]), max_size=60))
+def test_words_have_equal_fingerprints_just_if_they_are_equal(parts):
+    text = b"".join(parts)
+    tokens, hashes = text.split(), word_hashes(text).tolist()
+    assert list(map(hashes.index, hashes)) == list(map(tokens.index, tokens))
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.integers(0, 10**6), st.integers(1, 100), st.sampled_from([0.3, 0.9]))
 def test_divide_skip_finds_what_comparing_all_finds(seed, percent, density):
