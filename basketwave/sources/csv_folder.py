@@ -31,12 +31,7 @@ _SORTED_COLUMNS = 3
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A finished job's mark, checksums, and uploads in progress.
-_BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
-
-
-def is_bookkeeping(name: str) -> bool:
-    """Whether a file is Hadoop's own rather than data."""
-    return bool(_BOOKKEEPING.fullmatch(name))
+BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
 
 
 def file_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
@@ -45,7 +40,7 @@ def file_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
 
 
 def _data_files(spark: SparkSession, folder: Location) -> DataFrame:
-    return file_table(spark, (name for name in folder.file_names() if not is_bookkeeping(name)))
+    return file_table(spark, (name for name in folder.file_names() if not BOOKKEEPING.fullmatch(name)))
 
 
 @contextmanager

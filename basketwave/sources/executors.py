@@ -26,6 +26,11 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(copy.path)
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified Hadoop path as Arrow spells it."""
+    return quote(path.replace("s3a://", "s3://", 1), safe=":/@")
+
+
 def file_system(path: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a qualified Hadoop path, and the path within it."""
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    return FileSystem.from_uri(arrow_uri(path))

@@ -3,46 +3,51 @@
 import hashlib
 from collections.abc import Iterator, Sequence
 
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from basketwave.functions.text import quoted
 from basketwave.plans.market_exports import EXPORT_COLUMNS, EXPORT_TYPES, read_exports
-from basketwave.sources.csv_folder import FILE, is_bookkeeping
-from basketwave.sources.executors import file_system, ship_library
+from basketwave.sources.csv_folder import BOOKKEEPING, FILE
+from basketwave.sources.executors import arrow_uri
 from basketwave.sources.folders import Location
 from basketwave.streaming.job import StreamJob
 
 
-class FolderListing(DataSource):
-    """A stream that lists a folder's files whenever they change, also those whose names Spark's file source hides."""
+def _folder_listing() -> type[DataSource]:
+    """A stream that lists a folder's files whenever they change, also those whose names Spark's file source hides.
 
-    def schema(self) -> str:
-        return f"{FILE} string"
+    The process that polls a stream cannot import shipped libraries, so these classes are local and travel by value.
+    """
+
+    class ListingReader(DataSourceStreamReader):
+        def __init__(self, folder: str) -> None:
+            self._folder = folder
 
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ListingReader(self.options["path"])
+        def initialOffset(self) -> dict:
+            return {"listing": ""}
 
+        def latestOffset(self) -> dict:
+            return {"listing": hashlib.sha256(repr(sorted(self.read(None))).encode()).hexdigest()}
 
-class _ListingReader(DataSourceStreamReader):
-    def __init__(self, folder: str) -> None:
-        self._folder = folder
+        def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+            return [InputPartition(0)]
 
-    def initialOffset(self) -> dict:
-        return {"listing": ""}
+        def read(self, partition: InputPartition | None) -> Iterator[tuple[str]]:
+            files, root = FileSystem.from_uri(self._folder)
+            names = (entry.base_name for entry in files.get_file_info(FileSelector(root)) if entry.is_file)
+            return ((name,) for name in names if not BOOKKEEPING.fullmatch(name))
 
-    def latestOffset(self) -> dict:
-        return {"listing": hashlib.sha256(repr(sorted(self.read(None))).encode()).hexdigest()}
+    class FolderListing(DataSource):
+        def schema(self) -> str:
+            return f"{FILE} string"
 
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(0)]
+        def streamReader(self, schema) -> DataSourceStreamReader:
+            return ListingReader(self.options["path"])
 
-    def read(self, partition: InputPartition | None) -> Iterator[tuple[str]]:
-        files, root = file_system(self._folder)
-        entries = files.get_file_info(FileSelector(root))
-        return ((entry.base_name,) for entry in entries if entry.is_file and not is_bookkeeping(entry.base_name))
+    return FolderListing
 
 
 class StackedExports(StreamJob):
@@ -63,9 +68,9 @@ class StackedExports(StreamJob):
 
     def arrivals(self) -> DataFrame:
         """The job's input: names of files. Their content is not read here."""
-        ship_library(self._spark)
-        self._spark.dataSource.register(FolderListing)
-        return self._spark.readStream.format(FolderListing.name()).load(self._inbox)
+        source = _folder_listing()
+        self._spark.dataSource.register(source)
+        return self._spark.readStream.format(source.name()).load(arrow_uri(self._inbox))
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         self._files.append(batch.join(self._files.read(), FILE, "left_anti"), delivery)

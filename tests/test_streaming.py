@@ -1,16 +1,19 @@
 """Each job gets its input out of order, is stopped between its table updates, and must still end up right."""
 
+import subprocess
+import sys
 from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 
 from basketwave import Calendar, position_kpis
 from basketwave.sources.folders import Location
 from basketwave.sources.keyed_table import KeyedTable
-from basketwave.streaming.exports import StackedExports
+from basketwave.streaming.exports import StackedExports, _folder_listing
 from basketwave.streaming.households import FilterMembers
 from basketwave.streaming.job import table_stream
 from basketwave.streaming.purchases import CompensatedPurchases, RepeatBuyers, Trips
@@ -185,6 +188,11 @@ def test_each_export_file_is_stacked_once_by_its_own_header(spark, tmp_path, fol
     assert rows_of(new_job().result()) == [*expected, ("y.csv", None, 5, None)]
 
 
+def test_the_export_listing_loads_where_the_library_is_not_installed():
+    script = "import pickle, sys; sys.modules['basketwave'] = None; pickle.loads(sys.stdin.buffer.read())"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(_folder_listing()), check=True)
+
+
 def stored_rows(folder):
     return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
 
