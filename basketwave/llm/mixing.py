@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketwave.llm import words
 from basketwave.llm.lookups import look_up
 from basketwave.llm.ordering import with_total_before
-from basketwave.operators.joins import join_on, shuffled
+from basketwave.operators.joins import shuffled
 from basketwave.sources.folders import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -91,9 +91,10 @@ def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
     plan = plan_mix(docs, weights, **options)
     copies = plan.groupBy(*_IDENTITY).agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     rows = docs.select(*_identity(), F.struct("*").alias("row"))
-    # Joining on one struct, in which null equals null, lets the window below reuse the join's partitions.
-    rows, copies = (side.withColumn("identity", F.struct(*_IDENTITY)).drop(*_IDENTITY) for side in (rows, copies))
-    taken = join_on(rows, shuffled(copies.where("copies > 0")), ["identity"])
+    # Joining on one text, which is never null, lets the window below reuse the join's partitions.
+    identity = F.to_json(F.struct(*_IDENTITY))
+    rows, copies = (side.withColumn("identity", identity).drop(*_IDENTITY) for side in (rows, copies))
+    taken = rows.join(shuffled(copies.where("copies > 0")), "identity")
     turn = F.row_number().over(Window.partitionBy("identity").orderBy("rows"))
     shared_out = taken.select("row", F.floor((F.col("copies") + F.col("rows") - turn) / F.col("rows")).alias("times"))
     return shared_out.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("row.*")
