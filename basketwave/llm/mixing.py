@@ -5,6 +5,7 @@ documents are ordered by exponential keys divided by their quality, which is a w
 replacement, and taken until the running total of their sizes reaches the budget.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,19 +33,13 @@ def prose_quality() -> Column:
 def source_targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: float) -> DataFrame:
     """Add ``target`` to rows of source and source_size: each source's part of ``volume`` times all words.
 
-    No target exceeds ``max_epochs`` times its source; the excess is shared out again by weight. Taken
-    in the order in which they fill up, the sources each imply a number of words per unit of weight,
-    and the largest of these is where the resharing ends. This step sees one row per source.
+    No target exceeds ``max_epochs`` times its source; the excess is shared out again by weight until
+    none does. Sources may be as many as hosts on the web: no step brings them all into one task.
     """
-    weighted = sizes.withColumns({"weight": _weight(weights), "cap": F.col("source_size") * float(max_epochs)})
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
-    full = F.sum("cap").over(filling) - F.col("cap")
-    everything = Window.partitionBy()
-    open_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    left = F.sum("source_size").over(everything) * float(volume) - full
-    levels = weighted.withColumn("level", F.when(F.col("weight") > 0, left / open_weight))
-    share = F.col("weight") * F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levels.select("source", "source_size", F.least("cap", share).alias("target"))
+    weighted = materialize(_with_weight(sizes, weights), "source-weights")
+    share = F.col("weight") * _words_per_weight(weighted, volume, max_epochs)
+    target = F.least(F.col("source_size") * float(max_epochs), share)
+    return weighted.select("source", "source_size", target.alias("target"))
 
 
 def plan_mix(
@@ -104,12 +99,28 @@ def _identity() -> list[Column]:
     return [words.doc_id(), words.text_hash(), F.col("source").cast("string").alias("source")]
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weight(sizes: DataFrame, weights: Weights) -> DataFrame:
     values = [float(weight) for weight in (weights.values() if isinstance(weights, Mapping) else weights)]
-    if not values or min(values) < 0:
-        raise ValueError("give at least one weight, and none below zero")
+    if not values or not all(0 <= weight < math.inf for weight in values):
+        raise ValueError("give at least one weight, each finite and none below zero")
     if isinstance(weights, Mapping):
         named = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in zip(weights, values)]
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit(values)[place % len(values)]
+        return sizes.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    # UTF-8 in hexadecimal sorts as the code points do, and is a text that ranges can be cut by.
+    spelt = materialize(sizes.withColumn("spelling", F.hex("source")), "source-sizes")
+    placed = with_total_before(spelt, "place", F.lit(1), ["spelling"])
+    return placed.select(*sizes.columns, F.lit(values)[(F.col("place") % len(values)).cast("int")].alias("weight"))
+
+
+def _words_per_weight(weighted: DataFrame, volume: float, max_epochs: float) -> float:
+    """Where the resharing ends. A pass fetches whole-number totals, two rows per distinct weight, so reruns agree."""
+    level, totals = 0.0, (F.count("*").alias("sources"), F.sum("source_size").alias("size"))
+    while True:
+        full = F.col("source_size") * float(max_epochs) < F.col("weight") * level
+        groups = weighted.groupBy("weight", full.alias("full")).agg(*totals).collect()
+        given = math.fsum(max_epochs * group.size for group in groups if group.full)
+        left = volume * sum(group.size for group in groups) - given
+        open_weight = math.fsum(group.weight * group.sources for group in groups if not group.full)
+        if not (open_weight and left / open_weight > level):
+            return level
+        level = left / open_weight

@@ -33,6 +33,19 @@ def test_targets_equal_resharing_step_by_step(spark, volume):
     assert {row.source: row.target for row in found.collect()} == pytest.approx(reshared(sizes, volume))
 
 
+def test_very_many_sources_get_their_weights_in_code_point_order(spark):
+    draw = random.Random(0)
+    sizes = {f"{draw.choice('a,é😀')}{n}.example": int(draw.lognormvariate(7, 3)) for n in range(20_000)}
+    found = source_targets(spark.createDataFrame(sizes.items(), "source string, source_size long"), (5, 2, 1), 1.5, 2)
+    assert {row.source: row.target for row in found.collect()} == pytest.approx(reshared(sizes))
+
+
+@pytest.mark.parametrize("weights", [(), (1, -1), (1, float("nan")), {"a": float("inf")}])
+def test_senseless_weights_are_refused(spark, weights):
+    with pytest.raises(ValueError, match="weight"):
+        source_targets(spark.sql("SELECT 'a' AS source, 1L AS source_size"), weights, 1, 2)
+
+
 def test_sources_meet_their_targets_with_complete_epochs_first(spark):
     draw = random.Random(0)
     rows = [
