@@ -12,27 +12,33 @@ from basketwave.operators.joins import join_on, shuffled
 from basketwave.sources.folders import unique_name
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, outline: DataFrame | None = None
+) -> DataFrame:
     """Null-safe left join to a ``table`` with one row per key, in which a hot key is salted over all tasks.
 
     A table row is repeated only for the salts that occur with its key, so rare keys cost nothing
-    extra. ``spread_by`` should differ between the rows of a key. ``rows`` is read twice.
+    extra. ``spread_by`` should differ between the rows of a key. ``rows`` is read twice, unless a
+    cheaper ``outline`` has the same keys and values of ``spread_by``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * task_count(rows))))
-    wanted = salted.select(*keys, "_salt").distinct()
-    answers = join_on(wanted, shuffled(table), keys, null_safe=True)
-    return join_on(salted, shuffled(answers), [*keys, "_salt"], "left", null_safe=True).drop("_salt")
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(4 * task_count(rows)))
+    wanted = (rows if outline is None else outline).select(*keys, salt.alias("_salt")).distinct()
+    answers = shuffled(join_on(wanted, shuffled(table), keys, null_safe=True))
+    return join_on(rows.withColumn("_salt", salt), answers, [*keys, "_salt"], "left", null_safe=True).drop("_salt")
 
 
-def counted_side(keys: DataFrame) -> DataFrame:
-    """A stored table of bigints as a join side: broadcast if a count finds it small, so that wide rows stay put."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else shuffled(keys.distinct())
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a count finds a stored table of a few bigints small enough to send to every executor."""
+    return keys.count() <= MAX_BROADCAST_KEYS
 
 
 def match_keys(rows: DataFrame, own: Sequence[Column], keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join of wide ``rows`` with a table of bigint ``keys``, where null matches null."""
+    """Semi or anti join of wide ``rows`` with a stored table of bigint ``keys``, where null matches null.
+
+    Few keys are broadcast, so that the rows stay put.
+    """
     names = [unique_name("key").replace("-", "_") for _ in own]
-    side = counted_side(keys.toDF(*names))
+    side = F.broadcast(keys.toDF(*names)) if fits_broadcast(keys) else shuffled(keys.toDF(*names).distinct())
     return rows.join(side, [mine.eqNullSafe(F.col(name)) for mine, name in zip(own, names)], how)
 
 

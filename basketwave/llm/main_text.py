@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketwave.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, page_blocks
-from basketwave.llm.lookups import counted_side
+from basketwave.llm.lookups import fits_broadcast, look_up
 from basketwave.llm.shingles import window_hashes, word_hashes
 from basketwave.llm.suffix_array import pages_per_run
 from basketwave.llm.tasks import Columns, map_groups, map_rows, run_starts
@@ -65,11 +65,14 @@ def extract_main_text(
     # Shards are as small as they can be while a repeated run is still expected on several pages of each.
     shard_count = F.greatest(F.ceil(size / shard_bytes), F.floor(F.count("*") * repeat_share / _SIGHTINGS_PER_SHARD))
     hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), shard_count.alias("shards"))
-    large = counted_side(materialize(hosts.where("shards > 1"), "large-hosts"))
+    large = materialize(hosts.where("shards > 1"), "large-hosts")
     parsed = map_rows(rows, _parse, "page_id long, url string, host long, blocks binary")
-    dealt = parsed.join(large, "host", "left").fillna({"shards": 1})
+    if fits_broadcast(large):
+        dealt = parsed.join(F.broadcast(large), "host", "left")
+    else:
+        dealt = look_up(parsed, large, ["host"], F.struct("page_id", "url"), outline=rows)
     shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards")
-    shards = dealt.withColumn("shard", shard).groupBy("host", "shard")
+    shards = dealt.fillna({"shards": 1}).withColumn("shard", shard).groupBy("host", "shard")
 
     nominated = map_groups(shards, rules.nominate, "host long, shards long, lacking long, run long, surplus long")
     hopes = nominated.groupBy("host", "shards", "lacking", "run").agg(F.sum("surplus").alias("pages"))

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from basketwave.llm import queries
+from basketwave.llm import lookups, queries
 from basketwave.llm.html_blocks import FURNITURE, page_blocks
 from basketwave.llm.main_text import extract_main_text
 from basketwave.llm.suffix_array import pages_per_run
@@ -71,6 +71,15 @@ def test_repetition_alone_finds_boilerplate_however_the_host_is_sharded(spark, s
     assert prose("menu", 12) in found[500].text
 
 
+def test_hosts_too_many_to_broadcast_give_the_same_texts(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 0)
+    rows = [(n or None, None, unmarked_page(article(n), n % 5)) for n in range(60)]
+    rows.append((500, "https://small.example/", "<p>alone"))
+    found = by_id(extract_main_text(table(spark, rows, PAGES), repeat_share=0.05, shard_bytes=9000), "page_id")
+    expected = {n or None: "\n".join(article(n)) for n in range(60)} | {500: "alone"}
+    assert {page_id: row.text for page_id, row in found.items()} == expected
+
+
 def test_copied_articles_stay_and_unique_comments_go(spark):
     def page(text, n):
         comments = f"<div class=comments><article>{prose(f'reader {n}', 300)}</article></div>"
