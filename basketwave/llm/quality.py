@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from basketwave.llm import quantile_sketch, words
 from basketwave.llm.lookups import look_up, retain
-from basketwave.operators.joins import join_on
 from basketwave.sources.folders import materialize
 
 MIN_WORDS = 50
@@ -96,9 +95,10 @@ def thresholds(
         found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, keys), keys, {"q1": 0.25, "q3": 0.75})
         return found.select(*keys, F.struct("count", "q1", "q3").alias(name))
 
-    levels = quartiles([*PEERS, "rule"], "own")
-    for keys, name in ((["lang", "rule"], "language"), (["rule"], "corpus")):
-        levels = join_on(levels, quartiles(keys, name), keys, null_safe=True)
+    language = ["lang", "rule"]
+    levels = look_up(quartiles([*PEERS, "rule"], "own"), quartiles(language, "language"), language, "source")
+    # The corpus has one row per rule.
+    levels = levels.join(F.broadcast(quartiles(["rule"], "corpus")), "rule")
     enough = [F.when(F.col(f"{level}.count") >= min_peers, F.col(level)) for level in ("own", "language")]
     peers = F.coalesce(*enough, "corpus")
     margin = F.create_map(*(F.lit(part) for rule in rules for part in (rule.name, float(rule.margin))))[F.col("rule")]
