@@ -239,8 +239,7 @@ def _search(sets: DataFrame, residents: DataFrame, visits: DataFrame, join: _Joi
 
 def _search_to_connect(sets: DataFrame, placed: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
     """Search neighbouring blocks first. The large components that this finds need not be searched within again."""
-    previous = F.lag("block").over(Window.partitionBy("shingle").orderBy("block"))
-    nearby = _search(sets, placed, _visitors(_prefix_lists(placed).withColumn("host", previous)), join)
+    nearby = _search(sets, placed, _neighbour_visits(placed), join)
     roots = component_roots(nearby.select("node", "other"))
 
     rooted = placed.join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -253,12 +252,30 @@ def _search_to_connect(sets: DataFrame, placed: DataFrame, join: _Join, block_sh
     return roots.selectExpr("node", "root AS other", "0L AS links").union(_search(sets, hosts, visits, join))
 
 
+def _neighbour_visits(placed: DataFrame) -> DataFrame:
+    """Each set goes, for each of its prefix shingles, to the last earlier block that has it.
+
+    Only block numbers are put in order, so the pieces of a long list stay spread over the tasks.
+    """
+    lists, piece = _prefix_lists(placed), ["shingle", "block"]
+    previous = F.lag("block").over(Window.partitionBy("shingle").orderBy("block"))
+    return _visitors(lists.join(shuffled(lists.select(*piece, previous.alias("host"))), piece))
+
+
 def _visits(placed: DataFrame) -> DataFrame:
-    """Each set goes to the blocks in which an earlier ``party`` has one of its prefix shingles."""
-    lists = _prefix_lists(placed, "party")
+    """Each set goes to the blocks in which an earlier ``party`` has one of its prefix shingles.
+
+    The pieces of a list are salted by their block, and a host is offered only to the salts that need it.
+    """
+    lists, cell = _prefix_lists(placed, "party"), ["shingle", "salt"]
     hosts = lists.selectExpr("shingle", "block AS host", "party AS host_party")
-    later = lists.withColumn("first", F.min("party").over(Window.partitionBy("shingle"))).where("party > first")
-    return _visitors(later.join(shuffled(hosts), "shingle").where("host_party < party"))
+    salted = lists.withColumn("salt", F.col("block") % task_count(placed))
+    spans = salted.groupBy(*cell).agg(F.min("party").alias("first"), F.max("party").alias("last"))
+    spans = spans.withColumn("first", F.min("first").over(Window.partitionBy("shingle")))
+    callers = materialize(spans.where("first < last"), "callers")
+    later = salted.join(shuffled(callers), cell).where("party > first")
+    offers = hosts.join(shuffled(callers), "shingle").where("host_party < last").drop("first", "last")
+    return _visitors(later.join(shuffled(offers), cell).where("host_party < party"))
 
 
 def _prefix_lists(placed: DataFrame, *keys: str) -> DataFrame:

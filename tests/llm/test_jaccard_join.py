@@ -82,6 +82,20 @@ def test_the_join_equals_comparing_all_pairs(spark, width, percent, block_shingl
     assert {doc_id: row[1:3] for doc_id, row in connected.items()} == {n: row[:2] for n, row in expected.items()}
 
 
+def test_sets_visit_just_the_blocks_that_share_a_prefix_shingle(spark):
+    draw = random.Random(0)
+    sets = [(n, draw.randrange(30), draw.randrange(4), draw.sample(range(n + 3), n % 3)) for n in range(300)]
+    placed = spark.createDataFrame(sets, "node long, block int, party int, prefix array<long>")
+    postings = [(shingle, node, block, party) for node, block, party, prefix in sets for shingle in prefix]
+    earlier_parties, neighbours = set(), set()
+    for shingle, node, block, party in postings:
+        others = [(host, rank) for same, _, host, rank in postings if same == shingle and host != block]
+        earlier_parties |= {(host, node) for host, rank in others if rank < party}
+        neighbours |= {(host, node) for host in sorted(host for host, _ in others if host < block)[-1:]}
+    assert sorted(jaccard_join._visits(placed).collect()) == sorted(earlier_parties)
+    assert sorted(jaccard_join._neighbour_visits(placed).collect()) == sorted(neighbours)
+
+
 def test_a_huge_group_of_near_copies_is_connected_by_linearly_many_searches(spark, monkeypatch):
     search, visits = jaccard_join._search, []
 
