@@ -1,13 +1,15 @@
 """The main text of web pages, by removing what the pages of a host repeat.
 
 A host's pages become one stream of words and markup tokens, and a suffix array over it finds the runs
-that many of its pages share. Blocks that such runs cover are boilerplate, and unique runs stay.
+that its pages share. Blocks that such runs cover are boilerplate, and unique runs stay.
 The markup is consulted for what repetition cannot show: reader comments and one-off adverts are
 unique, while an article may well be quoted or published twice.
 
-A large host is dealt into shards of bounded size. A run that is frequent in the host is frequent in
-some shard, so the shards' suffix arrays nominate every such run, and a second pass counts the nominees
-on all pages (Savasere, Omiecinski and Navathe, 1995). The result does not depend on the sharding.
+A large host is dealt into shards of bounded size, whose page counts are summed by run and sent back to
+the shards that hold the run. Only counts that cannot change a text are spared the trip: the shards first
+ask for every run of a block that the markup leaves in doubt, and for every run that is frequent in them,
+which takes in all that are frequent in the host (Savasere, Omiecinski and Navathe, 1995). These are
+counted on all blocks of all pages, so the result does not depend on the sharding.
 """
 
 import marshal
@@ -24,14 +26,15 @@ from pyspark.sql import functions as F
 
 from basketwave.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, page_blocks
 from basketwave.llm.lookups import fits_broadcast, look_up
-from basketwave.llm.shingles import window_hashes, word_hashes
+from basketwave.llm.shingles import scattered, window_hashes, word_hashes
 from basketwave.llm.suffix_array import pages_per_run
-from basketwave.llm.tasks import Columns, map_groups, map_rows, run_starts
+from basketwave.llm.tasks import Columns, map_groups, map_rows, parcels, run_starts, unpack
 from basketwave.sources.folders import materialize
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _PAGE_OVERHEAD = 256
-_SIGHTINGS_PER_SHARD = 2.5
+_PAGES_PER_SHARD = 250
+_SIEVE_BITS = 1 << 20
 _MARKUP_TOKENS = 4
 _MOSTLY = 0.8
 
@@ -39,16 +42,17 @@ _MOSTLY = 0.8
 def extract_main_text(
     pages: DataFrame,
     min_run: int = 6,
-    repeat_share: float = 0.01,
+    repeat_share: float = 0.0,
     template_share: float = 0.6,
     shard_bytes: int = 1 << 23,
 ) -> DataFrame:
     """One row per row of ``pages``: page_id, url, text, n_chars, n_repeated_blocks and n_marked_blocks.
 
-    A run of at least ``min_run`` tokens is repeated if two pages and ``repeat_share`` of the host have
-    it, and is template if significantly more than ``template_share`` do. Around the article, blocks go
-    that are mostly repeated; inside it, only those that are mostly template, and not if that is nearly
-    the whole article, which is then a copy. The counts say how many blocks went so, and by markup.
+    A run of at least ``min_run`` tokens is repeated if two pages have it, however large the host, unless
+    a ``repeat_share`` of the host is asked for as well. It is template if significantly more than
+    ``template_share`` have it. Around the article, blocks go that are mostly repeated; inside it, only
+    those that are mostly template, and not if that is nearly the whole article, which is then a copy.
+    The counts say how many blocks went so, and by markup.
 
     Blocks are joined in page order by line breaks, and pages of any length are read whole. Null, empty
     or textless html gives an empty text. Pages without a url count as one host. Repeated rows are pages
@@ -62,8 +66,7 @@ def extract_main_text(
     )
 
     size = F.sum(F.octet_length("html").cast("long") + _PAGE_OVERHEAD)
-    # Shards are as small as they can be while a repeated run is still expected on several pages of each.
-    shard_count = F.greatest(F.ceil(size / shard_bytes), F.floor(F.count("*") * repeat_share / _SIGHTINGS_PER_SHARD))
+    shard_count = F.greatest(F.ceil(size / shard_bytes), F.floor(F.count("*") / _PAGES_PER_SHARD))
     hosts = rows.groupBy("host").agg(F.count("*").alias("host_pages"), shard_count.alias("shards"))
     large = materialize(hosts.where("shards > 1"), "large-hosts")
     parsed = map_rows(rows, _parse, "page_id long, url string, host long, blocks binary")
@@ -74,13 +77,12 @@ def extract_main_text(
     shard = F.pmod(F.xxhash64("page_id", "url", "blocks"), "shards")
     shards = dealt.fillna({"shards": 1}).withColumn("shard", shard).groupBy("host", "shard")
 
-    nominated = map_groups(shards, rules.nominate, "host long, shards long, lacking long, run long, surplus long")
-    hopes = nominated.groupBy("host", "shards", "lacking", "run").agg(F.sum("surplus").alias("pages"))
-    nominees = _to_shards(hopes.where("pages >= lacking"))
-    counted = map_groups(shards, rules.count, "host long, shards long, run long, pages long", nominees)
-    totals = _to_shards(counted.groupBy("host", "shards", "run").agg(F.sum("pages").alias("pages")))
+    asked = map_groups(shards, rules.ask, "host long, shards long, word long, bits long")
+    counts = "runs binary, pages binary"
+    counted = map_groups(shards, rules.count, f"host long, shard long, bucket long, {counts}", _sieves(asked))
+    totals = map_groups(counted.groupBy("host", "bucket"), _add_up, f"host long, shard long, {counts}")
     schema = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
-    cleaned = map_groups(shards, rules.clean, schema, totals)
+    cleaned = map_groups(shards, rules.clean, schema, totals.groupBy("host", "shard"))
     return cleaned.select(*cleaned.columns[:3], F.length("text").cast("long").alias("n_chars"), *cleaned.columns[3:])
 
 
@@ -91,11 +93,23 @@ def _parse(rows):
         yield page_id, url, host, compressor.compress(marshal.dumps(list(map(tuple, page_blocks(html))), 2))
 
 
-def _to_shards(runs: DataFrame) -> GroupedData:
-    """Give each shard its host's runs. Being frequent, they are at most a fixed multiple of a page's tokens."""
-    listed = runs.groupBy("host", "shards").agg(F.sort_array(F.collect_list(F.struct("run", "pages"))).alias("runs"))
+def _sieves(asked: DataFrame) -> GroupedData:
+    """Give each shard a bit set of the runs that its host asks for. A crowded one only lets more runs be counted."""
+    words = asked.groupBy("host", "shards", "word").agg(F.bit_or("bits").alias("bits"))
+    listed = words.groupBy("host", "shards").agg(F.collect_list(F.struct("word", "bits")).alias("sieve"))
     each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    return listed.select("host", each, "runs.run", "runs.pages").groupBy("host", "shard")
+    return listed.select("host", each, "sieve.word", "sieve.bits").groupBy("host", "shard")
+
+
+def _add_up(counts: pa.Table) -> Columns:
+    """Sum one bucket of a host's runs over the shards, and address the shared ones to the shards that hold them."""
+    runs = unpack(counts["runs"], np.int64)
+    sizes = [len(parcel) // runs.itemsize for parcel in counts["runs"].to_pylist()]
+    holders = np.repeat(counts["shard"].to_numpy(), sizes)
+    which = np.unique(runs, return_inverse=True)[1]
+    pages = np.bincount(which, unpack(counts["pages"], np.uint32)).astype(np.int64)[which]
+    shards, *packed = parcels(holders[pages > 1], runs[pages > 1], pages[pages > 1])
+    return np.full(len(shards), counts["host"][0].as_py()), shards, *packed
 
 
 class _Shard:
@@ -111,6 +125,17 @@ class _Shard:
         self._sizes = np.array([block.text.count(b" ") + 1 + _MARKUP_TOKENS for block in blocks], np.int64)
         self.page_of_token = np.repeat(np.repeat(np.arange(len(table)), list(map(len, self.pages))), self._sizes)
 
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct runs, and on how many of the shard's pages each is."""
+        places, pages = pages_per_run(self.tokens, self.page_of_token, length)
+        return window_hashes(self.tokens, length)[places].view(np.int64), pages
+
+    def runs_in_doubt(self, length: int) -> np.ndarray:
+        """The runs that reach into a block which the markup leaves in doubt."""
+        doubts = np.array([doubt for page in self.pages for doubt in _in_doubt(page)], bool)
+        before = np.append(0, np.cumsum(np.repeat(doubts, self._sizes)))
+        return window_hashes(self.tokens, length)[before[length:] > before[:-length]].view(np.int64)
+
     def find(self, runs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Where any of some sorted runs begins inside a page, and which of them it is."""
         windows = window_hashes(self.tokens, length).view(np.int64)
@@ -142,31 +167,47 @@ class _Rules:
     repeat_share: float
     template_share: float
 
-    def nominate(self, table: pa.Table) -> Columns:
-        """Runs on more pages of this shard than ``quiet``, which every shard may hold without saying so."""
-        shard = _Shard(table)
-        needed = min(self._levels(shard))
-        quiet = (needed - 1) // (2 * shard.shards - 1)
-        places, pages = pages_per_run(shard.tokens, shard.page_of_token, self.min_run)
-        runs = window_hashes(shard.tokens, self.min_run)[places[pages > quiet]].view(np.int64)
-        about = (np.full(len(runs), value) for value in (shard.host, shard.shards, needed - quiet * shard.shards))
-        return *about, runs, pages[pages > quiet] - quiet
-
-    def count(self, table: pa.Table, nominees: pa.Table) -> Columns:
-        if not len(table) or not len(nominees):
+    def ask(self, table: pa.Table) -> Columns:
+        """The runs whose count in the whole host may matter, as the words of a bit set over their low bits."""
+        if table["shards"][0].as_py() == 1:
             return [], [], [], []
-        shard, runs = _Shard(table), _listed(nominees, "run")
+        shard = _Shard(table)
+        runs, pages = shard.runs(self.min_run)
+        frequent = runs[pages * shard.host_pages >= min(self._levels(shard)[1:]) * len(table)]
+        sieve = np.zeros(_SIEVE_BITS, bool)
+        sieve[np.append(frequent, shard.runs_in_doubt(self.min_run)) & _SIEVE_BITS - 1] = True
+        bits = np.packbits(sieve).view("<i8")
+        words = np.flatnonzero(bits)
+        return np.full(len(words), shard.host), np.full(len(words), shard.shards), words, bits[words]
+
+    def count(self, table: pa.Table, asked: pa.Table) -> Columns:
+        """On how many of this shard's pages the runs asked for are, dealt into as many buckets as there are shards."""
+        if not len(table) or not len(asked):
+            return [], [], [], [], []
+        shard, bits = _Shard(table), np.zeros(_SIEVE_BITS // 64, "<i8")
+        bits[_listed(asked, "word")] = _listed(asked, "bits")
+        sieve = np.unpackbits(bits.view(np.uint8)).view(bool)
+        windows = window_hashes(shard.tokens, self.min_run).view(np.int64)
+        windows = np.sort(windows[sieve[windows & _SIEVE_BITS - 1]])
+        runs = windows[run_starts(windows)]
         places, which = shard.find(runs, self.min_run)
         sightings = np.sort(which * len(table) + shard.page_of_token[places])
         seen, pages = np.unique(sightings[run_starts(sightings)] // len(table), return_counts=True)
-        return np.full(len(seen), shard.host), np.full(len(seen), shard.shards), runs[seen], pages
+        buckets, *packed = parcels(scattered(runs[seen]) % shard.shards, runs[seen], pages.astype(np.uint32))
+        return np.full(len(buckets), shard.host), np.full(len(buckets), table["shard"][0].as_py()), buckets, *packed
 
     def clean(self, table: pa.Table, totals: pa.Table) -> Columns:
         if not len(table):
             return [], [], [], [], []
         shard = _Shard(table)
-        places, which = shard.find(_listed(totals, "run"), self.min_run)
-        pages = _listed(totals, "pages")[which]
+        if shard.shards == 1:
+            runs, pages = shard.runs(self.min_run)
+            runs, pages = runs[pages > 1], pages[pages > 1]
+        else:
+            runs, pages = unpack(totals["runs"], np.int64), unpack(totals["pages"], np.int64)
+        order = np.argsort(runs)
+        places, which = shard.find(runs[order], self.min_run)
+        pages = pages[order][which]
         repeated, template = (shard.covered(places[pages >= level], self.min_run) for level in self._levels(shard))
         return table["page_id"], table["url"], *zip(*map(_main_text, shard.pages, repeated, template))
 
@@ -177,11 +218,18 @@ class _Rules:
 
 
 def _listed(table: pa.Table, column: str) -> np.ndarray:
-    return table[column][0].values.to_numpy() if len(table) else np.empty(0, np.int64)
+    return table[column][0].values.to_numpy()
+
+
+def _in_doubt(blocks: list[Block]) -> list[bool]:
+    """Whether a rare repeat can decide about each block: not if it is furniture, or in the page's only article."""
+    articles = {block.lineage[0] for block in blocks if block.region == ARTICLE}
+    return [block.region != FURNITURE and (block.region != ARTICLE or len(articles) > 1) for block in blocks]
 
 
 def _main_text(blocks: list[Block], repeated: list[bool], template: list[bool]) -> tuple[bytes, int, int]:
     """A page's text, and how many blocks went for being repeated and for their markup."""
+    repeated = [is_repeated and doubt for is_repeated, doubt in zip(repeated, _in_doubt(blocks))]
     region, body, extent = _article(blocks, repeated, template)
     own = [at for at in body if blocks[at].region == region]
     is_copy = _size(blocks, (at for at in own if template[at])) >= _MOSTLY * _size(blocks, own)

@@ -125,3 +125,29 @@ def test_generated_pages_give_their_articles(spark):
 
 def test_no_pages(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
+
+
+@pytest.mark.parametrize("host_pages", [20, 1200])
+def test_a_notice_on_two_pages_goes_however_large_the_host(spark, host_pages):
+    def page(n):
+        return f"<div><p>{prose(n, 60)}</p><p>{prose(f'notice {n // 2}', 12)}</p></div>"
+
+    rows = [(n, "//a.example", page(n)) for n in range(host_pages)]
+    found = by_id(extract_main_text(table(spark, rows, PAGES)), "page_id")
+    assert [n for n in range(host_pages) if found[n].text != prose(n, 60)] == []
+
+
+def test_shards_agree_with_one_suffix_array_over_the_whole_host(spark):
+    def page(n):
+        own, quoted = prose(n, 60), prose(n - 1, 15)
+        return [
+            f"<nav>{prose('menu', 9)}</nav><article><p>{own}</article>",
+            f"<article><p>{own}</article><article><p>{quoted}</article>",
+            f"<div><p>{own}<p>{quoted}</div><aside>{prose(f'aside {n}', 15)}</aside>",
+            f"<main><p>{own}<p>{prose(f'aside {n - 1}', 15)} {n}</main>",
+        ][n % 4]
+
+    pages = table(spark, [(n, "//a.example", page(n)) for n in range(400)], PAGES)
+    whole, sharded = (by_id(extract_main_text(pages, shard_bytes=size), "page_id") for size in (1 << 23, 20_000))
+    assert [n for n in range(400) if whole[n].text != prose(n, 60)] == []
+    assert sharded == whole
