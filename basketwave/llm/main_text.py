@@ -37,6 +37,7 @@ _PAGES_PER_SHARD = 250
 _SIEVE_BITS = 1 << 20
 _MARKUP_TOKENS = 4
 _MOSTLY = 0.8
+_HEADINGS = frozenset(b"h1 h2 h3 h4 h5 h6".split())
 
 
 def extract_main_text(
@@ -52,7 +53,8 @@ def extract_main_text(
     a ``repeat_share`` of the host is asked for as well. It is template if significantly more than
     ``template_share`` have it. Around the article, blocks go that are mostly repeated; inside it, only
     those that are mostly template, and not if that is nearly the whole article, which is then a copy.
-    The counts say how many blocks went so, and by markup.
+    Between unique blocks of a mostly unique article, three pages and over a third of the host suffice,
+    except for headings. The counts say how many blocks only repetition removed, and how many markup did.
 
     Blocks are joined in page order by line breaks, and pages of any length are read whole. Null, empty
     or textless html gives an empty text. Pages without a url count as one host. Repeated rows are pages
@@ -208,13 +210,14 @@ class _Rules:
         order = np.argsort(runs)
         places, which = shard.find(runs[order], self.min_run)
         pages = pages[order][which]
-        repeated, template = (shard.covered(places[pages >= level], self.min_run) for level in self._levels(shard))
-        return table["page_id"], table["url"], *zip(*map(_main_text, shard.pages, repeated, template))
+        verdicts = (shard.covered(places[pages >= level], self.min_run) for level in self._levels(shard))
+        return table["page_id"], table["url"], *zip(*map(_main_text, shard.pages, *verdicts))
 
-    def _levels(self, shard: _Shard) -> tuple[int, int]:
-        """On how many pages a run is repeated, and on how many it is template: two standard errors above the share."""
+    def _levels(self, shard: _Shard) -> tuple[int, int, int]:
+        """On how many pages a run is repeated, too common for a quote, and template (by two standard errors)."""
         pages = shard.host_pages
-        return max(2, math.ceil(self.repeat_share * pages)), math.ceil(self.template_share * pages + math.sqrt(pages))
+        template = math.ceil(self.template_share * pages + math.sqrt(pages))
+        return max(2, math.ceil(self.repeat_share * pages)), max(3, pages // 3 + 1), template
 
 
 def _listed(table: pa.Table, column: str) -> np.ndarray:
@@ -227,19 +230,37 @@ def _in_doubt(blocks: list[Block]) -> list[bool]:
     return [block.region != FURNITURE and (block.region != ARTICLE or len(articles) > 1) for block in blocks]
 
 
-def _main_text(blocks: list[Block], repeated: list[bool], template: list[bool]) -> tuple[bytes, int, int]:
-    """A page's text, and how many blocks went for being repeated and for their markup."""
+def _main_text(
+    blocks: list[Block], repeated: list[bool], common: list[bool], template: list[bool]
+) -> tuple[bytes, int, int]:
+    """A page's text, how many blocks went that the markup alone would keep, and how many others went."""
     repeated = [is_repeated and doubt for is_repeated, doubt in zip(repeated, _in_doubt(blocks))]
+    kept, never = _kept(blocks, repeated, common, template), [False] * len(blocks)
+    by_repetition = len(set(_kept(blocks, never, never, never)).difference(kept))
+    return b"\n".join(blocks[at].text for at in kept), by_repetition, len(blocks) - len(kept) - by_repetition
+
+
+def _kept(blocks: list[Block], repeated: list[bool], common: list[bool], template: list[bool]) -> list[int]:
+    """The places of the blocks that make up a page's text."""
     region, body, extent = _article(blocks, repeated, template)
     own = [at for at in body if blocks[at].region == region]
     is_copy = _size(blocks, (at for at in own if template[at])) >= _MOSTLY * _size(blocks, own)
-    unique = [at for at in range(len(blocks)) if not (template[at] and not is_copy if at in body else repeated[at])]
+    gone = set() if is_copy else {at for at in own if template[at]}
+    gone |= _insets(blocks, [at for at in own if at not in gone], common)
+    unique = [at for at in range(len(blocks)) if not (at in gone if at in body else repeated[at])]
 
     def belongs(block: Block) -> bool:
         return block.region == region and (region == ARTICLE or block.tag in (b"p", b"h1") or not block.mostly_links)
 
-    kept = [blocks[at].text for at in unique if at in extent and belongs(blocks[at])]
-    return b"\n".join(kept), len(blocks) - len(unique), len(unique) - len(kept)
+    return [at for at in unique if at in extent and belongs(blocks[at])]
+
+
+def _insets(blocks: list[Block], body: list[int], common: list[bool]) -> set[int]:
+    """The common blocks between a body's unique ones, unless they outweigh these, as they do in a near copy."""
+    unique = [at for at in body if not common[at]]
+    if 2 * _size(blocks, unique) <= _size(blocks, body):
+        return set()
+    return {at for at in body if common[at] and unique[0] < at < unique[-1] and blocks[at].tag not in _HEADINGS}
 
 
 def _article(blocks: list[Block], repeated: list[bool], template: list[bool]) -> tuple[int, range, range]:

@@ -151,3 +151,51 @@ def test_shards_agree_with_one_suffix_array_over_the_whole_host(spark):
     whole, sharded = (by_id(extract_main_text(pages, shard_bytes=size), "page_id") for size in (1 << 23, 20_000))
     assert [n for n in range(400) if whole[n].text != prose(n, 60)] == []
     assert sharded == whole
+
+
+def texts_of_hosts(spark, hosts):
+    """The lines of each page's text, by host."""
+    pages = [(host, page) for host, own in hosts.items() for page in own]
+    rows = [(n, f"//{host}.example", page) for n, (host, page) in enumerate(pages)]
+    found, texts = by_id(extract_main_text(table(spark, rows, PAGES)), "page_id"), defaultdict(list)
+    for n, (host, _) in enumerate(pages):
+        texts[host].append(found[n].text.split("\n"))
+    return texts
+
+
+def test_a_notice_between_unique_paragraphs_goes_on_small_and_large_hosts(spark):
+    def page(tag, n, has_notice):
+        lines = [*article(n)[:2], *[prose("notice", 12), "Tell your friends"] * has_notice, *article(n)[2:]]
+        return f"<{tag}><p>{'<p>'.join(lines)}</{tag}>"
+
+    hosts = {
+        f"{tag}-{size}": [page(tag, n, n < sharing) for n in range(size)]
+        for tag in ("article", "div")
+        for sharing, size in [(3, 3), (3, 6), (20, 40), (201, 600)]
+    }
+    assert texts_of_hosts(spark, hosts) == {host: list(map(article, range(len(own)))) for host, own in hosts.items()}
+
+
+def test_quotations_subheadings_and_near_copies_stay_between_unique_paragraphs(spark):
+    cases = {
+        "pair": ("p", prose("quote", 12), 2, 4),
+        "minority": ("p", prose("quote", 12), 5, 24),
+        "heading": ("h2", "What you need", 5, 10),
+        "copies": ("p", prose("copied", 200), 3, 6),
+    }
+    hosts, expected = defaultdict(list), defaultdict(list)
+    for host, (tag, shared, sharing, size) in cases.items():
+        for n in range(size):
+            first, middle, last = prose(n, 40), shared if n < sharing else prose(f"own {n}", 9), prose(f"end {n}", 40)
+            hosts[host].append(f"<article><p>{first}<{tag}>{middle}</{tag}><p>{last}</article>")
+            expected[host].append([first, middle, last])
+    assert texts_of_hosts(spark, hosts) == expected
+
+
+def test_repetition_is_credited_only_with_blocks_that_markup_would_keep(spark):
+    def page(n):
+        body = f"<p>{prose(n, 40)}<p>{prose('notice', 12)}<p>{prose(f'end {n}', 40)}"
+        return f"<nav>{prose('menu', 9)}</nav><div>{prose('advert', 9)}</div><article>{body}</article>"
+
+    found = extract_main_text(table(spark, [(n, "//a.example", page(n)) for n in range(20)], PAGES)).collect()
+    assert {(row.n_repeated_blocks, row.n_marked_blocks) for row in found} == {(1, 2)}
