@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
 
-_ANCESTORS = 4
+_MAX_WRAPPERS = 4
 _SHORTEST_PAGE = 500
 
 # Elements that do not end a block of text, and elements that have no content.
@@ -46,25 +46,27 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Block(NamedTuple):
     """``tag`` is the enclosing element's, and ``setting`` is the name of the block's container.
 
-    That is the outermost article around it, or else the element's parent. ``lineage`` has the
-    numbers of the container and its nearest ancestors, innermost first.
+    That is the outermost article around it, or else the element's parent. ``span`` has the positions
+    at which the container opens and closes, so it takes in the openings of all containers inside it.
     """
 
     text: bytes
     tag: bytes
     setting: bytes
-    lineage: tuple[int, ...]
+    span: list[int]
     region: int
     mostly_links: bool
 
 
 class _Element(NamedTuple):
-    """An open element: the tag, setting and lineage of its own text as ``place``, and those of its children's.
+    """An open element: the tag, setting and span of its own text as ``place``, and those of its children's.
 
     ``furnished_by`` is the number of the element that made this region furniture, or else 0.
+    Its own ``span`` is shared with the blocks that it contains, and gets its end when the element closes.
     """
 
     tag: str
+    span: list[int]
     place: tuple
     inner: tuple
     region: int
@@ -78,20 +80,20 @@ def page_blocks(html: str) -> list[Block]:
     What looks like furniture but holds a title and most of the text, as a form around a whole page does, is a wrapper.
     """
     wrappers: set[int] = set()
-    while (wrapper := (page := _read(html, wrappers)).wrapper()) and len(wrappers) < _ANCESTORS:
+    while (wrapper := (page := _read(html, wrappers)).wrapper()) and len(wrappers) < _MAX_WRAPPERS:
         wrappers.add(wrapper)
     return page.blocks
 
 
 def _read(html: str, wrappers: set[int]) -> _Page:
-    page, done = _Page(wrappers), 0
+    page, done = _Page(wrappers, len(html)), 0
     for found in _MARKUP.finditer(html):
         if found.start() > done:
             page.add_text(html[done : found.start()])
         done = found.end()
         _, closing, tag, attributes = found.groups()
         if closing:
-            page.close(tag.lower())
+            page.close(tag.lower(), done)
         elif tag:
             page.open(tag.lower(), attributes, done)
     page.add_text(html[done:])
@@ -102,11 +104,13 @@ def _read(html: str, wrappers: set[int]) -> _Page:
 class _Page:
     """The open elements and the unfinished block of a page being read."""
 
-    def __init__(self, wrappers: set[int]) -> None:
+    def __init__(self, wrappers: set[int], length: int) -> None:
         self.blocks: list[Block] = []
         self._wrappers = wrappers
         self._furnished_by: list[int] = []
-        self._path = [_Element("", (b"", b"", (0,)), (b"", (0,)), PLAIN, False, 0)]
+        self._end = length + 1
+        whole = [0, self._end]
+        self._path = [_Element("", whole, (b"", b"", whole), (b"", whole), PLAIN, False, 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -141,9 +145,9 @@ class _Page:
 
     def open(self, tag: str, attributes: str, number: int) -> None:
         if tag not in _INLINE:
-            self.close("p")
+            self.close("p", number)
             if tag in _CLOSED_BY_NEXT and self._path[-1].tag == tag:
-                self.close(tag)
+                self.close(tag, number)
         if tag in _VOID or attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
             return
         parent = self._path[-1]
@@ -151,20 +155,22 @@ class _Page:
         if number in self._wrappers:
             region = ARTICLE if tag == "article" else parent.region
         furnished_by = (parent.furnished_by or number) if region == FURNITURE else 0
-        place, inner = parent.place, parent.inner
+        span, place, inner = [number, self._end], parent.place, parent.inner
         if tag not in _INLINE:
             if parent.region != ARTICLE:
-                inner = name, (number, *inner[1][:_ANCESTORS])
+                inner = name, span
             place = tag.encode(), *(inner if region != parent.region else parent.inner)
-        self._path.append(_Element(tag, place, inner, region, parent.linked or tag == "a", furnished_by))
+        self._path.append(_Element(tag, span, place, inner, region, parent.linked or tag == "a", furnished_by))
         self._open[tag] += 1
 
-    def close(self, tag: str) -> None:
+    def close(self, tag: str, position: int) -> None:
         if tag not in _INLINE:
             self.end_block()
         remaining = self._open[tag] - 1
         while self._open[tag] > max(remaining, 0):
-            self._open[self._path.pop().tag] -= 1
+            element = self._path.pop()
+            element.span[1] = position
+            self._open[element.tag] -= 1
 
 
 @lru_cache(maxsize=4096)

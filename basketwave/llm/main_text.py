@@ -14,6 +14,7 @@ counted on all blocks of all pages, so the result does not depend on the shardin
 
 import marshal
 import math
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -226,7 +227,7 @@ def _listed(table: pa.Table, column: str) -> np.ndarray:
 
 def _in_doubt(blocks: list[Block]) -> list[bool]:
     """Whether a rare repeat can decide about each block: not if it is furniture, or in the page's only article."""
-    articles = {block.lineage[0] for block in blocks if block.region == ARTICLE}
+    articles = {block.span[0] for block in blocks if block.region == ARTICLE}
     return [block.region != FURNITURE and (block.region != ARTICLE or len(articles) > 1) for block in blocks]
 
 
@@ -275,7 +276,7 @@ def _article(blocks: list[Block], repeated: list[bool], template: list[bool]) ->
         if block.region != FURNITURE:
             discounted = block.region != ARTICLE and (is_repeated or block.mostly_links)
             weight = len(block.text) * (1 if not discounted else 0.01 if is_template else 0.2)
-            weights[block.region, block.lineage[0], block.setting] += weight
+            weights[block.region, tuple(block.span), block.setting] += weight
             by_region[block.region] += weight
     if not weights:
         return PLAIN, range(0), range(0)
@@ -283,16 +284,22 @@ def _article(blocks: list[Block], repeated: list[bool], template: list[bool]) ->
     _, container, setting = max((key for key in weights if key[0] == region), key=weights.get)
 
     present = [at for at, block in enumerate(blocks) if block.region == region]
-    body = [at for at in present if container in blocks[at].lineage]
+    body = _inside(blocks, present, [container])
     unique = [at for at in body if not repeated[at]]
     if region != ARTICLE and 2 * _size(blocks, unique) > _size(blocks, (at for at in body if not template[at])):
         body = unique
-    alike = {block.lineage[0] for block in blocks if block.setting == setting}
-    parts = body + [at for at in present if not repeated[at] and not alike.isdisjoint(blocks[at].lineage)]
+    alike = {tuple(block.span) for block in blocks if block.setting == setting}
+    parts = body + [at for at in _inside(blocks, present, alike) if not repeated[at]]
     first, last = min(parts), max(parts)
     first = max((at for at in present if at <= first and blocks[at].tag == b"h1" and not template[at]), default=first)
     return region, range(body[0], body[-1] + 1), range(first, last + 1)
 
 
+def _inside(blocks: list[Block], places: list[int], spans: Iterable[tuple[int, int]]) -> list[int]:
+    """Those of the places whose block lies in any of the spans: more of these have opened by then than closed."""
+    opens, closes = map(sorted, zip(*spans))
+    return [at for at in places if bisect(opens, blocks[at].span[0]) > bisect(closes, blocks[at].span[0])]
+
+
 def _size(blocks: list[Block], places: Iterable[int]) -> int:
     return sum(len(blocks[at].text) for at in places)

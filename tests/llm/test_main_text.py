@@ -199,3 +199,20 @@ def test_repetition_is_credited_only_with_blocks_that_markup_would_keep(spark):
 
     found = extract_main_text(table(spark, [(n, "//a.example", page(n)) for n in range(20)], PAGES)).collect()
     assert {(row.n_repeated_blocks, row.n_marked_blocks) for row in found} == {(1, 2)}
+
+
+def test_an_unmarked_article_keeps_its_ending_at_any_depth(spark):
+    endings = {
+        "list": "<ul><li>" * 3 + "{}" + "</li></ul>" * 3,
+        "table": "<div><table><tbody><tr><td><p>{}</table></div>",
+        "deep": "<div>" * 5000 + "<p>{}" + "</div>" * 5000,
+        "section": "</div><div class=c1><p>Continued</p>" + "<div>" * 9 + "<p>{}" + "</div>" * 9,
+    }
+    opening, ending, comment = prose("opening", 80), prose("ending", 8), prose("reader", 20)
+    hosts = {
+        host: [f"<div class=c1><p>{opening}</p>{markup.format(ending)}</div><div class=c2><p>{comment}</div>"]
+        for host, markup in endings.items()
+    }
+    hosts["unclosed"] = [f"<div><p>{opening}</p>{'<section>' * 9}<p>{ending}"]
+    expected = dict.fromkeys(hosts, [[opening, ending]]) | {"section": [[opening, "Continued", ending]]}
+    assert texts_of_hosts(spark, hosts) == expected
