@@ -18,6 +18,9 @@ JOBS = {
     "near-duplicates": queries.near_duplicate_components,
     "main-text": queries.page_texts,
     "mix": queries.source_mix,
+    "manifest": queries.document_proofs,
+    "vector-codes": queries.compressed_vectors,
+    "secrets": queries.secret_spans,
 }
 
 
@@ -25,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="basketwave.llm", description="Corpus jobs on Spark.")
     parser.add_argument("job", choices=[*JOBS, "warc", "tokens"])
-    parser.add_argument("tables", help="folder that holds documents.parquet or pages.parquet")
+    parser.add_argument("tables", help="folder that holds documents.parquet, pages.parquet or embeddings.parquet")
     parser.add_argument("output", help="new folder for the archives, the token store or else a Parquet table")
     options = parser.parse_args(arguments)
     spark = build_session()

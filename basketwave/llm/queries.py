@@ -1,11 +1,25 @@
 """The corpus operators with their production settings, each over a whole table of a folder."""
 
+import hashlib
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwave.llm import exact_dedup, jaccard_join, language, main_text, mixing, packing, pseudonyms, quality, warc
+from basketwave.llm import (
+    exact_dedup,
+    jaccard_join,
+    language,
+    main_text,
+    manifest,
+    mixing,
+    packing,
+    pseudonyms,
+    quality,
+    secret_scan,
+    vector_codes,
+    warc,
+)
 from basketwave.llm.token_store import TokenStore
 from basketwave.llm.tokenizing import tokenizer_file
 from basketwave.sources.folders import work_folder
@@ -27,6 +41,11 @@ def read_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/pages.parquet")
 
 
+def read_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The folder's vectors: vec_id, embedding, label."""
+    return spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the quarter of them that is ``held_out``."""
     docs = read_documents(spark, sf_dir)
@@ -92,3 +111,30 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component and number of links, at 85 % similarity of four-word shingles."""
     return jaccard_join.similar_documents(read_documents(spark, sf_dir), shingle_words=4, percent=85).drop("text_hash")
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's leaf in the manifest of the corpus, with its proof, its source's subroot and the root."""
+    return manifest.build_manifest(read_documents(spark, sf_dir)).proofs()
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's code of 16 parts with 64 entries each, its error and its label's, and a digest of the codebooks."""
+    vectors = read_embeddings(spark, sf_dir)
+    books = vector_codes.train_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    codes = vector_codes.with_label_errors(vector_codes.encode_vectors(vectors, books, keep=("label",)))
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return codes.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's strong matches, counted by kind and as a digest, and all its spans, linked weak ones included."""
+    found = secret_scan.find_secrets(read_documents(spark, sf_dir))
+    kinds = (rule.kind for rule in secret_scan.RULES if rule.strong)
+    return found.select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
+        F.sha2(secret_scan.span_list(F.filter("spans", lambda span: span.strong)), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("spans")).alias("spans"),
+    )
