@@ -1,38 +1,132 @@
-"""Whether SQL text may serve as a household filter. No data is read, and nothing in the text is run."""
+"""Whether SQL text may serve as a household filter.
+
+Spark parses and resolves the text, and the verdict rests on the expression that comes out, so comments,
+escapes and the spelling of a call make no difference. No data is read. The only parts ever evaluated
+are constants that get cast to a date, and only once the expression is known to call no outside code.
+"""
 
-import json
 import re
+from collections.abc import Callable, Iterator
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from basketwave.sources.folders import no_rows
 
-# Kinds of expression that look beyond the snapshot: at other rows, the clock, the session or outside code.
-_BEYOND_THE_ROW = re.compile(
-    r"Subquery|\.Exists$|ListQuery|Window|Alias$|\.Current|\.Now$|LocalTimestamp|VariableReference"
-    r"|Reflect|UDF|SQL(Scalar)?Function|ApplyFunction"
-)
+CLOCK = "it reads the clock"
+CHANCE = "it calls on chance"
+SESSION = "it reads the session or its environment"
+OUTSIDE_CODE = "it calls outside code"
+OTHER_ROWS = "it looks at other rows"
+MALFORMED = "it is not one true-or-false test of the household columns"
+
+# Spark's expression classes that look beyond a snapshot, by what they look at.
+_BEYOND_THE_ROW = {
+    OTHER_ROWS: re.compile("Subquery|^Exists$|ListQuery|Window"),
+    OUTSIDE_CODE: re.compile("Reflect|UDF|SQL(Scalar)?Function|ApplyFunction"),
+    CLOCK: re.compile("^(Current(Date|Time|Timestamp)|Now|LocalTimestamp)$"),
+    SESSION: re.compile("^Current|VariableReference"),
+    CHANCE: re.compile("AesEncrypt"),
+    MALFORMED: re.compile("Alias$"),
+}
 
-# Spark reads these words as dates, by the clock.
-_DAY_WORD = r"""['"]\s*(now|today|tomorrow|yesterday)\b[^'"]*['"]"""
-_CLOCK_TEXT = re.compile(rf"(date|timestamp\w*)[\s(]*{_DAY_WORD}|{_DAY_WORD}\s*(as\s|::)\s*(date|timestamp)", re.I)
+# Texts that Spark completes from the clock when it casts them: names of days, and a time without a day.
+_DAY_WORD = re.compile(r"[\x00-\x20]*(now|today|tomorrow|yesterday)\b", re.IGNORECASE)
+_BARE_TIME = re.compile(r"[\x00-\x20]*(T[0-9]|[0-9]{1,2}:)")
+_TYPE_WORD = re.compile(r"(date|timestamp(_[ln]tz)?)\b", re.IGNORECASE)
 
 
 def is_valid_condition(households: DataFrame, text: str | None) -> bool:
     """Whether the text is one true-or-false test that depends on nothing but a single snapshot's columns."""
-    if text is None or _CLOCK_TEXT.search(text):
-        return False
-    spark = households.sparkSession
+    return objection(households, text) is None
+
+
+def objection(households: DataFrame, text: str | None) -> str | None:
+    """Why the text cannot be a filter on these snapshots, or ``None`` if it can."""
+    if text is None:
+        return MALFORMED
     try:
-        # Subqueries are refused as parsed, since resolving one would already open its tables.
-        if _looks_beyond(spark._jsparkSession.sessionState().sqlParser().parseExpression(text)):
-            return False
-        plan = no_rows(spark, households.schema).where(text)._jdf.queryExecution().analyzed()
-    except PySparkException:
+        return next(_objections(households, text), None)
+    except (PySparkException, Py4JJavaError):
+        return MALFORMED
+
+
+def enclosed(text: str) -> str:
+    """A valid condition in brackets, which a comment at its end cannot swallow."""
+    return f"({text} \n)"
+
+
+def _objections(households: DataFrame, text: str) -> Iterator[str]:
+    """Each step is safe only if those before it found nothing: resolving a subquery would open its tables."""
+    spark = households.sparkSession
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseExpression(text)
+    yield from _forbidden(parsed)
+    as_written = _parse(spark, text)
+    yield from (CLOCK for kind, value in _typed_literals(spark, as_written, text) if _needs_clock(value, kind))
+    # The session's parser fills in references such as ${env:HOME}, even inside quotes.
+    if "${" in text and not parsed.equals(as_written):
+        yield SESSION
+
+    plan = no_rows(spark, households.schema).where(text)._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "Filter":
+        yield MALFORMED
+    yield from _forbidden(plan.condition())
+    if not plan.condition().deterministic():
+        yield CHANCE
+    spelt_out = _catalyst(spark, "optimizer.ReplaceExpressions").apply(plan).condition()
+    yield from (CLOCK for name, node in _walk(spelt_out) if name == "Cast" and _casts_by_clock(node))
+
+
+def _forbidden(expression: JavaObject) -> Iterator[str]:
+    names = {name for name, _ in _walk(expression)}
+    return (reason for reason, pattern in _BEYOND_THE_ROW.items() if any(map(pattern.search, names)))
+
+
+def _typed_literals(spark: SparkSession, parsed: JavaObject, text: str) -> Iterator[tuple[str, str]]:
+    """The type and the text of each literal such as DATE 'today', of which the parser keeps only value and place."""
+    for name, node in _walk(parsed):
+        if name == "Literal" and _TYPE_WORD.match(kind := node.dataType().simpleString()):
+            start, stop = node.origin().startIndex().get(), node.origin().stopIndex().get()
+            yield kind, _parse(spark, text[_TYPE_WORD.match(text, start).end() : stop + 1]).toString()
+
+
+def _casts_by_clock(cast: JavaObject) -> bool:
+    """Whether a cast, be it written or one that Spark added to compare a date with a text, depends on the day."""
+    kind = cast.dataType().simpleString()
+    if not _TYPE_WORD.search(kind):
         return False
-    return plan.nodeName() == "Filter" and plan.condition().deterministic() and not _looks_beyond(plan.condition())
+    source = cast.child()
+    if _is_constant_text(source):
+        return _needs_clock(str(source.eval(None)), kind)
+    # Names of days count in constants only, but a bare time is completed row by row as well.
+    parts = (node for _, node in _walk(source, _is_constant_text) if _is_constant_text(node))
+    return "timestamp" in kind and any(_BARE_TIME.match(str(part.eval(None))) for part in parts)
+
+
+def _needs_clock(value: str, kind: str) -> bool:
+    return bool(_DAY_WORD.match(value) or (kind == "timestamp" and _BARE_TIME.match(value)))
+
+
+def _is_constant_text(node: JavaObject) -> bool:
+    return node.foldable() and node.dataType().typeName().startswith("string")
+
+
+def _walk(root: JavaObject, stop: Callable[[JavaObject], bool] = lambda _: False) -> Iterator[tuple[str, JavaObject]]:
+    """Every node of an expression with the name of its class, but none below a node that meets ``stop``."""
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        yield node.getClass().getSimpleName(), node
+        if not stop(node):
+            children = node.children()
+            waiting.extend(children.apply(place) for place in range(children.size()))
+
+
+def _parse(spark: SparkSession, text: str) -> JavaObject:
+    return _catalyst(spark, "parser.CatalystSqlParser")().parseExpression(text)
 
 
-def _looks_beyond(expression) -> bool:
-    return any(_BEYOND_THE_ROW.search(node["class"]) for node in json.loads(expression.toJSON()))
+def _catalyst(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.spark.sql.catalyst.{name}")
