@@ -59,18 +59,21 @@ def with_product_group(purchases: DataFrame, articles: DataFrame) -> DataFrame:
 def article_universe(
     articles: DataFrame,
     packing_codes: Iterable[int],
-    product_groups: Iterable[str],
+    product_groups: Iterable[str] | None,
     group_names: DataFrame | None = None,
 ) -> DataFrame:
-    """The article versions that make up a market.
+    """The article versions that make up a market; without ``product_groups``, those of every group.
 
     ``group_names`` (``id_pg``, ``product_group``) is for catalogues that hold only group codes.
     """
     if group_names is not None:
+        require_columns(articles, ["id_pg"], "the article catalogue")
+        require_columns(group_names, ["id_pg", "product_group"], "the lookup of product groups")
         articles = articles.drop("product_group").join(group_names.select("id_pg", "product_group"), "id_pg")
     require_columns(articles, ["imputati", "product_group"], "the article catalogue")
-    chosen = F.col("imputati").isin(list(packing_codes)) & F.col("product_group").isin(list(product_groups))
-    return articles.where(chosen).select(*VERSION, "product_group")
+    group = F.col("product_group")
+    chosen = group.isNotNull() if product_groups is None else group.isin(list(product_groups))
+    return articles.where(F.col("imputati").isin(list(packing_codes)) & chosen).select(*VERSION, "product_group")
 
 
 @dataclass(frozen=True)

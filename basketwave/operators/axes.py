@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.operators.articles import VERSION, with_counted_versions
+from basketwave.operators.bloom import BloomFilter
 from basketwave.operators.joins import counted, join_counted, shuffled
 from basketwave.operators.purchases import PURCHASE, distinct_purchases
 from basketwave.sources.schemas import require_columns
+from basketwave.sources.warehouse import Warehouse
 
 POSITION = ["id_axis", "position_number"]
 AXIS_KEYS = [*POSITION, "autolabel"]
@@ -41,6 +43,15 @@ def only_positions(axis: DataFrame, positions: Iterable[int] | None) -> DataFram
     return axis.where(number.isin(list(positions)))
 
 
+def near_axis(tables: Warehouse, axis: DataFrame) -> Warehouse:
+    """The tables without most of the purchases and panel rows that are not on the axis, dropped as they are read.
+
+    An axis with over 130 million rows would fill the largest Bloom filter, and leaves the tables as they are.
+    """
+    listed = BloomFilter.of(axis, PURCHASE)
+    return tables.replacing(**{name: listed.sift(tables[name]) for name in ("movements", "movement_panel")})
+
+
 def with_product_axis(purchases: DataFrame, axis: DataFrame, keys: Iterable[str] = tuple(AXIS_KEYS)) -> DataFrame:
     """Repeat each counted purchase for its product positions; purchases on no axis drop out."""
     return join_counted(purchases, shuffled(counted(axis, *PURCHASE, *keys)), PURCHASE)

@@ -75,12 +75,22 @@ def join_by_lookup(left: DataFrame, right: DataFrame, key: str, slot: Column, co
     """Inner join on ``key`` and a number ``slot`` that does not move a left side already partitioned by ``key``.
 
     Spark shuffles by all of a join's equalities. So the right side's ``columns`` are gathered into one
-    map per key, in which each left row looks its slot up. A key must have a bounded number of right rows.
+    array per key, in the order of their slots, beside an array that says where each slot ``starts``.
+    A left row reads its entries by position, without a search. A key must have a bounded number of
+    right rows, and its slots must lie close together.
     """
-    slots = right.where(slot.isNotNull()).repartition(key).groupBy(key, slot.alias("slot"))
-    maps = slots.agg(F.collect_list(F.struct(*columns)).alias("entries")).groupBy(key)
-    lookup = maps.agg(F.map_from_entries(F.collect_list(F.struct("slot", "entries"))).alias("lookup"))
-    return left.join(shuffled(lookup), key).select("*", F.inline(F.col("lookup")[slot])).drop("lookup")
+    # A filter on the slot would be pushed into the right side, which could then share no work with its other uses.
+    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", *columns))))
+    gathered = right.withColumn("slot", slot.cast("int")).repartition(key).groupBy(key).agg(entries.alias("entries"))
+    # An entry is the start of its own slot and of the empty ones just before it.
+    opened = "(entry, at) -> array_repeat(at + 1, if(at = 0, 1, entry.slot - entries[at - 1].slot))"
+    starts = f"array_append(flatten(transform(entries, {opened})), size(entries) + 1) AS starts"
+    lookup = gathered.selectExpr("*", "get(entries, 0).slot AS first_slot", starts)
+    joined = left.join(shuffled(lookup), key).withColumn("place", slot.cast("int") - F.col("first_slot"))
+    own = "slice(entries, get(starts, place), get(starts, place + 1) - get(starts, place)) AS own"
+    # An inner explode would make Spark repeat the lookup in the join's condition.
+    found = joined.selectExpr(*left.columns, own).selectExpr(*left.columns, "inline_outer(own)")
+    return found.where("slot IS NOT NULL").drop("slot")
 
 
 def shuffled(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from basketwave.functions.arithmetic import percent, ratio, sums
 from basketwave.functions.nbd import corrected_buyers, correction_branch
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.joins import join_by_lookup, join_on, shuffled
+from basketwave.operators.periods import Calendar
 from basketwave.operators.rollup import VOLUMES
 from basketwave.operators.weights import HOUSEHOLD_PERIOD, PANEL_PERIOD, REPORTING_UNIT
 
@@ -40,7 +41,7 @@ def stratum_population(households: DataFrame, group_keys: Sequence[str] = ()) ->
 
 
 def stratum_counts(
-    buyers: DataFrame, households: DataFrame, keys: Sequence[str], group_keys: Sequence[str] = ()
+    buyers: DataFrame, households: DataFrame, calendar: Calendar, keys: Sequence[str], group_keys: Sequence[str] = ()
 ) -> DataFrame:
     """Volumes, trips, buyers and population per period, ``keys``, group of the :func:`roster` and stratum.
 
@@ -64,8 +65,8 @@ def stratum_counts(
             f"sum(continuous_weight * int(trips_raw > 1)) * {REPORTING_UNIT} AS buyers_repeat_cs",
         ]
     stratum = [*PANEL_PERIOD, "is_base", *group_keys, "rwbasis"]
-    period = F.expr("shiftleft(bigint(unix_date(month_end)), 32) + duration")
-    rows = join_by_lookup(buyers, households.withColumnRenamed("id_panel", "own_panel"), "hhkey", period, traits)
+    members = households.withColumnRenamed("id_panel", "own_panel")
+    rows = join_by_lookup(buyers, members, "hhkey", calendar.period_number(), traits)
     counts = rows.where("id_panel = own_panel").groupBy(*stratum, *keys).agg(*map(F.expr, measures))
     return join_on(counts, stratum_population(households, group_keys), stratum, null_safe=True)
 

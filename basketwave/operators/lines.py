@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of
 from basketwave.operators.axes import POSITION, with_product_axis
-from basketwave.operators.joins import shuffled
-from basketwave.operators.purchases import compensated_purchases
+from basketwave.operators.purchases import PURCHASE, compensated_purchases, hot_months
 from basketwave.operators.weights import weight_spans
 from basketwave.sources.warehouse import Warehouse
 
@@ -26,12 +25,9 @@ def projected_lines(tables: Warehouse, panel: int, *, uncompensated: bool = Fals
     spans = weight_spans(tables.of_panel("weights_monthly", panel), tables["panels"], tables["movements"])
     if not uncompensated:
         purchases = purchases.where("panel_rows > 0")
-    lines = (
-        with_product_axis(purchases, tables["axis_movement"], POSITION)
-        .withColumn("month_start", month_of("movedate"))
-        .join(shuffled(spans), ["hhkey", "month_start"])
-        .where("movedate BETWEEN dt_start AND dt_end")
-    )
+    placed = with_product_axis(purchases, tables["axis_movement"], POSITION)
+    dated = placed.withColumn("month_start", month_of("movedate"))
+    lines = hot_months(tables["movements"]).join(dated, spans, PURCHASE).where("movedate BETWEEN dt_start AND dt_end")
     return lines.selectExpr(
         *POSITION,
         "month_start",

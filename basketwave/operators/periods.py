@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of, months_spanned
+from basketwave.sources.schemas import month_column
 
 PERIOD = ["month_end", "duration"]
 
@@ -100,7 +101,10 @@ class Calendar:
         return cls((months,))
 
     def clip(self, rows: DataFrame, day: str) -> DataFrame:
-        """Drop rows dated outside all periods, by a filter that reaches the scan."""
+        """Drop rows dated outside all periods, by a filter that reaches the scan.
+
+        If the table is stored by the month of that date, the other months' files are not opened.
+        """
         if not self.listed:
             return rows
         stretches: list[list[date]] = []
@@ -109,7 +113,10 @@ class Calendar:
                 stretches[-1][1] = max(stretches[-1][1], period.last_day)
             else:
                 stretches.append([period.start, period.last_day])
-        return rows.where(" OR ".join(f"{day} BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in stretches))
+        for column in (day, month_column(day)) if month_column(day) in rows.columns else (day,):
+            inside = (f"{column} BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in stretches)
+            rows = rows.where(" OR ".join(inside))
+        return rows
 
     def overlapping(self, rows: DataFrame, first_day: str, last_day: str) -> DataFrame:
         """Drop rows whose interval ends before the first period or begins after the last."""
@@ -147,6 +154,18 @@ class Calendar:
         inside = self.attach(self.clip(self.clip(rows, first_day), last_day), first_day)
         return inside.where(f"{first_day} = period_start AND {last_day} = period_last_day")
 
+    def period_number(self) -> Column:
+        """The place of the row's period in the calendar, such that neighbouring periods differ by one."""
+        month = "year(month_end) * 12 + month(month_end) - 1"
+        if not self.listed:
+            return F.expr(f"int(({month}) DIV {self.durations[0]})")
+        first, last = _number(self.listed[0].month_end), _number(self.listed[-1].month_end)
+        places = {period: place for place, period in enumerate(self.listed)}
+        grid = (places.get(Period(_month(end), n), -1) for end in range(first, last + 1) for n in self.durations)
+        columns = {duration: column for column, duration in enumerate(self.durations)}
+        column = _constants((columns.get(duration, 0) for duration in range(max(columns) + 1)), "int")
+        return F.expr(f"get({_constants(grid, 'int')}, ({month} - {first}) * {len(columns)} + get({column}, duration))")
+
     def _attach_listed(self, rows: DataFrame, day: str) -> DataFrame:
         """Look the periods up by month, so that no row is made for one that does not hold the date."""
         first = min(_number(period.start) for period in self.listed)

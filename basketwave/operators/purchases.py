@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of
-from basketwave.operators.joins import copies_of, shuffled
+from basketwave.operators.hot_keys import HotKeys
+from basketwave.operators.joins import copies_of
 from basketwave.operators.weights import HOUSEHOLD_MONTH, by_month
 from basketwave.sources.schemas import require_columns
 
@@ -29,11 +30,16 @@ def counted_purchases(movements: DataFrame) -> DataFrame:
     return movements.groupBy(*PURCHASE).agg(*details, F.expr(f"sum({copies_of(movements)}) AS copies"))
 
 
-def for_each_panel(movements: DataFrame, weights: DataFrame) -> DataFrame:
+def hot_months(movements: DataFrame) -> HotKeys:
+    """The household months with so many purchases that one task should not join them all with their weights."""
+    return HotKeys.among(movements.withColumn("month_start", month_of("movedate")), ["hhkey", "month_start"])
+
+
+def for_each_panel(movements: DataFrame, weights: DataFrame, hot: HotKeys) -> DataFrame:
     """Each counted purchase for every panel in which its household has a weight that month, adding ``id_panel``."""
     reporting = by_month(weights).select(*HOUSEHOLD_MONTH).distinct()
     purchases = counted_purchases(movements).withColumn("month_start", month_of("movedate"))
-    return purchases.join(shuffled(reporting), ["hhkey", "month_start"])
+    return hot.join(purchases, reporting, PURCHASE)
 
 
 def panel_key(rows: DataFrame) -> list[str]:

@@ -1,9 +1,9 @@
 """From purchases to buyers: trips, then household months, then households per period.
 
 Every step adds up before it shuffles. However many items one household has, it reaches the join
-with its weights as one row per trip and report cell, spread over its months, and the step after
-that as one row per month and report cell. Periods come in last, so overlapping periods share all
-the work on purchases.
+with its weights as one row per trip and report cell, spread over its months and, where a month is
+hot, over salts. It reaches the step after that as one row per month and report cell. Periods come in
+last, so overlapping periods share all the work on purchases.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketwave.functions.arithmetic import sums
 from basketwave.functions.dates import month_of
 from basketwave.operators.articles import VOLUME_UNIT
-from basketwave.operators.joins import shuffled
+from basketwave.operators.hot_keys import HotKeys
 from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import TRIP, panel_key
 from basketwave.operators.weights import HOUSEHOLD_MONTH, HOUSEHOLD_PERIOD
@@ -43,18 +43,15 @@ def trip_totals(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def weighted_trips(trips: DataFrame, cover: DataFrame) -> DataFrame:
+def weighted_trips(trips: DataFrame, cover: DataFrame, hot: HotKeys) -> DataFrame:
     """Project each trip by its household's weight on the day; trips without a weight drop out.
 
     Amounts are multiplied by the sum of the weights. The trip itself counts with the mean weight
     times the mean compensation of its items, so a large basket is still one trip.
     """
-    covered = (
-        trips.withColumn("month_start", month_of("movedate"))
-        .join(shuffled(cover), ["hhkey", "month_start", *panel_key(trips)])
-        .where("movedate BETWEEN first_day AND last_day")
-    )
-    return covered.withColumns(
+    cell = [name for name in trips.columns if name not in TRIP_SUMS]
+    paired = hot.join(trips.withColumn("month_start", month_of("movedate")), cover, cell, panel_key(trips))
+    return paired.where("movedate BETWEEN first_day AND last_day").withColumns(
         {
             **{name: F.expr(f"{name} * weight") for name in VOLUMES},
             "trips_fullmass": F.expr("try_divide(compensation, known_compensations) * mean_weight"),

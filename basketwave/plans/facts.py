@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of
 from basketwave.operators.articles import VERSION, with_counted_versions, with_versions
-from basketwave.operators.axes import AXIS_KEYS, with_product_axis
+from basketwave.operators.axes import AXIS_KEYS, near_axis, with_product_axis
 from basketwave.operators.joins import counted, join_counted, shuffled, uncounted
 from basketwave.operators.periods import Calendar, Period
-from basketwave.operators.purchases import DETAILS, PURCHASE, counted_purchases, unaudited
+from basketwave.operators.purchases import DETAILS, PURCHASE, counted_purchases, hot_months, unaudited
 from basketwave.operators.weights import by_month, weight_waves, with_projection
 from basketwave.sources.schemas import require_columns
 from basketwave.sources.warehouse import Warehouse
@@ -24,8 +24,10 @@ _FACT = [*PURCHASE, *DETAILS, "rwcompen", "fullmasw", "rwbasis", "weight_wave",
 def position_facts(tables: Warehouse, period: Period, panel: int) -> DataFrame:
     """The period's weighted purchases in each of their product positions."""
     calendar = Calendar.of(period)
-    purchases = counted_purchases(calendar.clip(tables["movements"], "movedate"))
-    placed = with_product_axis(purchases, calendar.clip(tables["axis_movement"], "movedate"))
+    axis = calendar.clip(tables["axis_movement"], "movedate")
+    sifted = near_axis(tables, axis)
+    placed = with_product_axis(counted_purchases(calendar.clip(sifted["movements"], "movedate")), axis)
+    tables = tables.replacing(movement_panel=sifted["movement_panel"])
     return _weighted(placed, tables, calendar, panel).selectExpr(*AXIS_KEYS, *_FACT)
 
 
@@ -49,10 +51,7 @@ def _weighted(purchases: DataFrame, tables: Warehouse, calendar: Calendar, panel
 
     panel_rows = counted(calendar.clip(tables.of_panel("movement_panel", panel), "movedate"), *PURCHASE, "rwcompen")
     compensated = join_counted(purchases, shuffled(panel_rows), PURCHASE, "left")
-    facts = join_counted(
-        compensated.withColumn("month_start", month_of("movedate")),
-        shuffled(monthly),
-        ["hhkey", "month_start"],
-        condition=F.expr("movedate BETWEEN dt_start AND dt_end"),
-    )
+    hot = hot_months(calendar.clip(tables["movements"], "movedate"))
+    dated = compensated.withColumn("month_start", month_of("movedate"))
+    facts = hot.join(dated, monthly, PURCHASE, using=join_counted).where("movedate BETWEEN dt_start AND dt_end")
     return uncounted(facts, *PURCHASE).withColumn("factor", F.expr("rwcompen * fullmasw * projection"))

@@ -1,6 +1,7 @@
 """The two KPI runs: by product position, and for a whole market defined by its articles.
 
-Both return a :class:`KpiRun`, a lazy plan over all periods of a calendar at once.
+Both return a :class:`KpiRun`, a lazy plan over all periods of a calendar at once. Only what shapes that
+plan is computed beforehand, from key columns: the hot household months and the size of the product axis.
 """
 
 import logging
@@ -11,12 +12,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from basketwave.operators import kpi
-from basketwave.operators.articles import VERSION, UnitFactors, article_universe, unit_factors, with_counted_versions
+from basketwave.operators.articles import (
+    VERSION,
+    UnitFactors,
+    article_universe,
+    unit_factors,
+    with_counted_versions,
+    with_versions,
+)
 from basketwave.operators.axes import (
     ARTICLE,
     AXIS_KEYS,
     SHOP,
     axis_keys,
+    near_axis,
     on_product_axis,
     only_positions,
     with_article_axis,
@@ -24,8 +33,15 @@ from basketwave.operators.axes import (
     with_shop_axis,
 )
 from basketwave.operators.households import HouseholdCut, require_current
+from basketwave.operators.hot_keys import HotKeys
 from basketwave.operators.periods import PERIOD, Calendar, Period
-from basketwave.operators.purchases import compensated_purchases, counted_purchases, for_each_panel, unaudited
+from basketwave.operators.purchases import (
+    compensated_purchases,
+    counted_purchases,
+    for_each_panel,
+    hot_months,
+    unaudited,
+)
 from basketwave.operators.rollup import household_months, period_buyers, trip_totals, weighted_trips
 from basketwave.operators.weights import PANEL_PERIOD, continuous_sample, weight_cover, weight_waves
 from basketwave.sources.schemas import require_columns
@@ -91,14 +107,18 @@ def position_kpis(
     """
     if household_filter is not None:
         require_current(household_filter, calendar, tables["movements"])
-    trips = position_trips(tables, calendar, panel=panel, positions=positions, article_axis=article_axis, units=units)
+    hot = hot_months(calendar.clip(tables["movements"], "movedate"))
+    trips = position_trips(
+        tables, calendar, hot, panel=panel, positions=positions, article_axis=article_axis, units=units
+    )
     keys = AXIS_KEYS + (axis_keys(ARTICLE) if article_axis is not None else [])
     if household_axis is not None:
-        cut = HouseholdCut.by_axis(household_axis, within=household_filter)
+        require_columns(household_axis, ["dt_record"], "the household axis")
+        cut = HouseholdCut.by_axis(calendar.clip(household_axis, "dt_record"), within=household_filter)
     else:
         cut = None if household_filter is None else HouseholdCut.by_filter(household_filter)
     return kpis_from_trips(
-        tables, trips, keys, calendar, panel=panel, shop_axis=shop_axis, cut=cut, repeat_rate=repeat_rate
+        tables, trips, keys, calendar, hot, panel=panel, shop_axis=shop_axis, cut=cut, repeat_rate=repeat_rate
     )
 
 
@@ -109,10 +129,12 @@ def market_kpis(
     panel: int | None,
     packing_codes: Iterable[int] | None = None,
     product_groups: Iterable[str] | None = None,
+    group_names: DataFrame | None = None,
     universe: DataFrame | None = None,
     shop_axis: DataFrame | None = None,
     household_filter: DataFrame | None = None,
     by_article: bool = False,
+    by_group: bool = False,
 ) -> KpiRun:
     """The KPIs of a whole market, leaving out purchases with an audit mark.
 
@@ -121,26 +143,36 @@ def market_kpis(
         calendar: the periods to report on.
         panel: whose weights to use, or ``None`` for every panel side by side.
         packing_codes: with ``product_groups``, selects the market's articles from the catalogue.
-        product_groups: see ``packing_codes``.
-        universe: the market's articles (``article``, ``reporting_from``, ``to_date``), in place of these two.
+        product_groups: see ``packing_codes``. With ``by_group`` they may be left out, to take all.
+        group_names: a lookup (``id_pg``, ``product_group``) that gives the articles their groups, whatever
+            the catalogue says. A code with several groups counts in each, and an unlisted one in none.
+        universe: the market's articles (``article``, ``reporting_from``, ``to_date``), in place of these three.
         shop_axis: cuts the market by shop. As it is the only axis, its keys get no suffix.
         household_filter: member lists (``id_flt``, ``hhkey``, ``dt_year``), read as of 1 January.
             Each ``id_flt`` is measured as a panel of its own.
         by_article: gives a row for every single article.
+        by_group: gives a row for every product group, measured as a market of its own.
     """
     if household_filter is not None:
         require_current(household_filter, calendar, tables["movements"])
     if universe is None:
-        if packing_codes is None or product_groups is None:
+        if packing_codes is None or (product_groups is None and not by_group):
             raise ValueError("a market needs packing codes and product groups, or a universe of articles")
-        universe = article_universe(tables["articles"], packing_codes, product_groups)
-    require_columns(universe, VERSION, "the article universe")
+        universe = article_universe(tables["articles"], packing_codes, product_groups, group_names)
+    group = ["product_group"] if by_group else []
+    require_columns(universe, [*VERSION, *group], "the article universe")
+    movements, universe = unaudited(tables["movements"]), _current(universe, calendar)
+    hot = hot_months(calendar.clip(tables["movements"], "movedate"))
     # Articles come first, so that purchases outside the market are dropped before any shuffle by purchase.
-    in_market = with_counted_versions(unaudited(tables["movements"]), _current(universe, calendar))
-    keys = ["article"] if by_article else []
-    trips = trip_totals(_compensated(tables, in_market, calendar, panel), keys)
+    if by_group:
+        in_market = with_versions(movements, universe.select(*VERSION), "left_semi")
+        purchases = with_counted_versions(_compensated(tables, in_market, calendar, hot, panel), universe, group)
+    else:
+        purchases = _compensated(tables, with_counted_versions(movements, universe), calendar, hot, panel)
+    keys = [*group, "article"] if by_article else group
+    trips = trip_totals(purchases, keys)
     cut = None if household_filter is None else HouseholdCut.by_filter(household_filter, "year", standalone=True)
-    run = kpis_from_trips(tables, trips, keys, calendar, panel=panel, shop_axis=shop_axis, shop_suffix="", cut=cut)
+    run = kpis_from_trips(tables, trips, keys, calendar, hot, panel=panel, shop_axis=shop_axis, shop_suffix="", cut=cut)
     return replace(run, measures=[name for name in run.measures if name != "volume_su"])
 
 
@@ -154,10 +186,12 @@ def _daily_weights(tables: Warehouse, calendar: Calendar, panel: int | None) ->
     return calendar.cut_short(weights, "dt_start", "dt_end")
 
 
-def _compensated(tables: Warehouse, movements: DataFrame, calendar: Calendar, panel: int | None) -> DataFrame:
+def _compensated(
+    tables: Warehouse, movements: DataFrame, calendar: Calendar, hot: HotKeys, panel: int | None
+) -> DataFrame:
     movements = calendar.clip(movements, "movedate")
     if panel is None:
-        movements = for_each_panel(movements, _daily_weights(tables, calendar, panel))
+        movements = for_each_panel(movements, _daily_weights(tables, calendar, panel), hot)
     movement_panel = calendar.clip(tables.of_panel("movement_panel", panel), "movedate")
     return compensated_purchases(movements, movement_panel)
 
@@ -165,6 +199,7 @@ def _compensated(tables: Warehouse, movements: DataFrame, calendar: Calendar, pa
 def position_trips(
     tables: Warehouse,
     calendar: Calendar,
+    hot: HotKeys,
     *,
     panel: int | None,
     positions: Iterable[int] | None = None,
@@ -173,11 +208,12 @@ def position_trips(
 ) -> DataFrame:
     """The first part of :func:`position_kpis`: compensated amounts per trip and position."""
     axis = only_positions(calendar.clip(tables["axis_movement"], "movedate"), positions)
+    tables = near_axis(tables, axis)
     movements = tables["movements"]
     if panel is None:
         # Dealing purchases out to their panels takes further shuffles, which those on no axis are spared.
         movements = on_product_axis(counted_purchases(movements), axis)
-    purchases = with_product_axis(_compensated(tables, movements, calendar, panel), axis)
+    purchases = with_product_axis(_compensated(tables, movements, calendar, hot, panel), axis)
     keys = list(AXIS_KEYS)
     if units is not None and units.columns:
         factors = unit_factors(_current(tables["articles"], calendar), units)
@@ -194,6 +230,7 @@ def kpis_from_trips(
     trips: DataFrame,
     keys: Sequence[str],
     calendar: Calendar,
+    hot: HotKeys,
     *,
     panel: int | None,
     shop_axis: DataFrame | None = None,
@@ -202,7 +239,7 @@ def kpis_from_trips(
     repeat_rate: bool = False,
 ) -> KpiRun:
     """Weigh trip totals by ``keys``, cut them by shop, and go on as :func:`kpis_from_months`."""
-    trips = weighted_trips(trips, weight_cover(_daily_weights(tables, calendar, panel), tables["panels"]))
+    trips = weighted_trips(trips, weight_cover(_daily_weights(tables, calendar, panel), tables["panels"]), hot)
     if shop_axis is not None:
         trips = with_shop_axis(trips, shop_axis, shop_suffix)
         keys = [*keys, *axis_keys(shop_suffix)]
@@ -234,7 +271,7 @@ def kpis_from_months(
     shares_out = cut is not None and not cut.standalone
 
     buyers = period_buyers(months, calendar, keys)
-    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, keys, group_keys))
+    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, calendar, keys, group_keys))
     if shares_out:
         strata = kpi.share_out_buyers(strata, keys)
     return KpiRun([*keys, *group_keys], measures, strata, shares_out)

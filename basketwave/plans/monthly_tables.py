@@ -11,6 +11,7 @@ from basketwave.operators.axes import AXIS_KEYS, POSITION
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.lines import projected_lines
 from basketwave.operators.periods import Calendar
+from basketwave.operators.purchases import hot_months
 from basketwave.operators.rollup import household_months, weighted_trips
 from basketwave.operators.weights import HOUSEHOLD_MONTH, weight_cover
 from basketwave.plans.kpi_run import KpiRun, kpis_from_months, position_trips
@@ -40,7 +41,8 @@ class HouseholdMonths:
         weights = calendar.overlapping(self._tables.of_panel("weights_monthly", self._panel), "dt_start", "dt_end")
         movements = calendar.clip(self._tables["movements"], "movedate")
         cover = _one_total_per_month(weight_cover(weights, self._tables["panels"], movements))
-        trips = weighted_trips(position_trips(self._tables, calendar, panel=self._panel), cover)
+        hot = hot_months(movements)
+        trips = weighted_trips(position_trips(self._tables, calendar, hot, panel=self._panel), cover, hot)
         replaced = [period.month_end for period in calendar.listed] or self.table.partitions
         self.table.replace(household_months(trips, AXIS_KEYS), replaced)
 

@@ -20,13 +20,22 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
         raise MissingColumnsError(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
+def month_column(day: str) -> str:
+    """The partition column of a table that is stored by the month of ``day``. It holds the month's first day."""
+    return f"{day}_month_start"
+
+
 @dataclass(frozen=True)
 class TableSchema:
-    """Column types by name. Only some jobs read the ``optional`` ones."""
+    """Column types by name. Only some jobs read the ``optional`` ones.
+
+    A table that is ``dated_by`` a column may also have that column's :func:`month_column`.
+    """
 
     required: Mapping[str, str]
     optional: Mapping[str, str] = field(default_factory=dict)
     keeps_other_columns: bool = False
+    dated_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -39,7 +48,7 @@ class TableSchema:
     def conform(self, rows: DataFrame, what: str) -> DataFrame:
         """``rows`` with the declared columns in their declared types."""
         require_columns(rows, self.required, what)
-        present, types = rows.columns, self.types
+        present, types = rows.columns, self.types | ({month_column(self.dated_by): "date"} if self.dated_by else {})
         declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items() if name in present]
         others = [quoted(name) for name in present if name not in types] if self.keeps_other_columns else []
         return rows.selectExpr(*declared, *others)
@@ -77,17 +86,21 @@ TABLES = {
             "number": "double",
         },
         optional={"recordau": "string", "loaded_at": "timestamp_ntz"},
+        dated_by="movedate",
     ),
-    "movement_panel": TableSchema({"id_panel": "bigint", **_PURCHASE, "rwcompen": "double"}),
-    "weights_monthly": TableSchema({**_WEIGHT, "rwbasis": "string"}),
-    "weights_continuous": TableSchema(_WEIGHT),
+    "movement_panel": TableSchema({"id_panel": "bigint", **_PURCHASE, "rwcompen": "double"}, dated_by="movedate"),
+    "weights_monthly": TableSchema({**_WEIGHT, "rwbasis": "string"}, dated_by="dt_start"),
+    "weights_continuous": TableSchema(_WEIGHT, dated_by="dt_start"),
     "households": TableSchema(
         {"hhkey": "bigint", "dt_record": "date"},
         optional=dict.fromkeys(HOUSEHOLD_ANSWERS, "string"),
         keeps_other_columns=True,
+        dated_by="dt_record",
+    ),
+    "axis_movement": TableSchema({**_POSITION, "autolabel": "string", **_PURCHASE}, dated_by="movedate"),
+    "axis_household": TableSchema(
+        {**_POSITION, "autolabel": "string", "hhkey": "bigint", "dt_record": "date"}, dated_by="dt_record"
     ),
-    "axis_movement": TableSchema({**_POSITION, "autolabel": "string", **_PURCHASE}),
-    "axis_household": TableSchema({**_POSITION, "autolabel": "string", "hhkey": "bigint", "dt_record": "date"}),
     "axis_members": TableSchema({**_POSITION, "autolabel": "string", **_VERSION, "id_shop": "bigint"}),
     "axis_data": TableSchema({**_POSITION, "level": "int", "hide_concat": "string", "value_group_name": "string"}),
     "articles": TableSchema(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]) -> None:
         self.spark = spark
-        self._load = load
+        self._load = cache(load)
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -37,7 +38,11 @@ class Warehouse:
         unknown = sorted(set(tables) - set(TABLES))
         if unknown:
             raise ValueError(f"unknown table(s): {', '.join(unknown)}")
-        return Warehouse(self.spark, lambda name: tables[name] if name in tables else self[name])
+        return Warehouse(self.spark, lambda name: tables[name] if name in tables else self.as_delivered(name))
+
+    def as_delivered(self, name: str) -> DataFrame:
+        """A table unchecked, with all its columns in their own types."""
+        return self._load(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -9,7 +9,7 @@ from basketwave.operators.arrivals import Arrivals
 from basketwave.operators.axes import AXIS_KEYS
 from basketwave.operators.kpi import MEASURES
 from basketwave.operators.periods import Calendar
-from basketwave.operators.purchases import TRIP
+from basketwave.operators.purchases import TRIP, hot_months
 from basketwave.operators.rollup import TRIP_SUMS
 from basketwave.plans.kpi_run import kpis_from_trips, position_trips
 from basketwave.plans.monthly_tables import MonthlyTotals
@@ -56,10 +56,12 @@ class QuarterlyKpis(StreamJob):
         if not month_ends:
             return
         quarters = Calendar.rolling(month_ends, [3])
-        self._trip_parts.append(position_trips(arrivals.within(self._tables), quarters, panel=self._panel), delivery)
+        new_parts = position_trips(arrivals.within(self._tables), quarters, hot_months(batch), panel=self._panel)
+        self._trip_parts.append(new_parts, delivery)
 
-        trips = self._trip_parts.read(month_ends).groupBy(*TRIP, *AXIS_KEYS).agg(*sums(*TRIP_SUMS))
-        run = kpis_from_trips(self._tables, trips, AXIS_KEYS, quarters, panel=self._panel)
+        parts = self._trip_parts.read(month_ends)
+        trips = parts.groupBy(*TRIP, *AXIS_KEYS).agg(*sums(*TRIP_SUMS))
+        run = kpis_from_trips(self._tables, trips, AXIS_KEYS, quarters, hot_months(parts), panel=self._panel)
         self.reports.replace(run.table, month_ends, delivery)
 
     def result(self) -> DataFrame:

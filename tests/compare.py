@@ -1,6 +1,7 @@
 """Comparing a Spark result with what DuckDB makes of the same tables."""
 
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -30,6 +31,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(result: DataFrame) -> list[tuple[list[str], list[int]]]:
+    """The keys, and the bytes sent to each partition, of every shuffle that computing the result took."""
+    found, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName() == "ShuffleQueryStage" and step.mapStats().isDefined():
+            keys = re.findall(r"(\w+)#", step.outputPartitioning().toString())
+            found.append((keys, list(step.mapStats().get().bytesByPartitionId())))
+        if step.nodeName().endswith("QueryStage"):
+            waiting.append(step.plan())
+        waiting.extend(step.children().apply(place) for place in range(step.children().size()))
+    return found
+
+
 def _ordered(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns, then by the others cut to single precision, which hides summing noise."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]

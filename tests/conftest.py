@@ -24,3 +24,17 @@ def awkward_folder(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_panel(folder)
     return str(folder)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))

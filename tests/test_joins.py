@@ -25,3 +25,12 @@ def test_a_join_by_lookup_matches_all_keys_but_shuffles_by_one(spark):
     joined = join_by_lookup(left, right, "key", F.col("period"), ["other"])
     assert plan_of(joined).count("Exchange") == 2
     assert_same_rows(joined, left.join(right, ["key", "period"]))
+
+
+def test_a_lookup_reads_by_position_across_gaps_and_beyond_both_ends(spark):
+    left = spark.range(-6, 30).selectExpr("explode(array(1, 2, 3)) AS key", "nullif(id, 29) AS period")
+    slots = "(1, -3, 'a'), (1, 4, 'b'), (1, 4, NULL), (1, 4, 'b'), (1, 5, 'c'), (1, 20, 'd')"
+    right = spark.sql(f"VALUES {slots}, (2, 7, 'e'), (3, NULL, 'f'), (NULL, 7, 'g') AS t(key, period, name)")
+    joined = join_by_lookup(left, right, "key", F.col("period"), ["name"])
+    assert "map" not in plan_of(joined).lower()
+    assert_same_rows(joined, left.join(right, ["key", "period"]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketwave import Calendar, Period, UnitFactors, Warehouse, market_kpis, position_kpis, with_ratios
 from basketwave.operators.articles import article_universe
 from basketwave.operators.weights import weight_waves
+from basketwave.plans.group_report import group_overview
 from basketwave.sources.schemas import MissingColumnsError
 from tests.compare import assert_same_rows, plan_of
 from tests.tables import purchases, rows_of, table, warehouse, weight
@@ -164,6 +165,18 @@ def test_product_groups_can_come_from_a_lookup_table(spark):
     assert rows_of(article_universe(articles, [1], ["dairy"], names), "article") == [(1,)]
 
 
+def test_a_trip_counts_once_in_each_group_that_the_lookup_gives_its_articles(spark):
+    codes = {1: "milk", 2: "milk", 3: "shake", 4: "unlisted", 5: None}
+    articles = [{"article": article, "id_pg": code, "imputati": 1, **ALWAYS} for article, code in codes.items()]
+    basket = purchases(*(item(1, 5, article=article) for article in codes))
+    tables = warehouse(spark, weights_monthly=[weight(1, JANUARY), weight(2, JANUARY)], **basket)
+    tables = tables.replacing(articles=table(spark, "articles", articles).drop("product_group"))
+    lookup = spark.sql("VALUES ('milk', 'dairy'), ('shake', 'dairy'), ('shake', 'drinks') AS t(id_pg, product_group)")
+    report = group_overview(tables, MONTH, panel=1, packing_codes=[1], group_names=lookup)
+    columns = "product_group", "value", "trips_raw", "population", "value_share"
+    assert rows_of(report, *columns) == [("dairy", 30, 1, 2, 75), ("drinks", 10, 1, 2, 25)]
+
+
 def test_a_market_needs_a_complete_definition(spark):
     tables = warehouse(spark)
     with pytest.raises(ValueError, match="packing codes and product groups"):
@@ -175,10 +188,11 @@ def test_a_market_needs_a_complete_definition(spark):
 def test_period_and_panel_reach_the_scans_and_unused_columns_do_not(spark, awkward_folder, capsys):
     position_kpis(Warehouse.from_folder(spark, awkward_folder), QUARTER, panel=1).table.explain("formatted")
     scans = [step for step in capsys.readouterr().out.split("\n\n") if "ReadSchema" in step]
-    for name in ("movements", "movement_panel", "axis_movement"):
-        (scan,) = (step for step in scans if f"/{name}.parquet" in step)
-        assert "GreaterThanOrEqual(movedate,2023-01-01)" in scan
-        assert not [column for column in ("recordau", "loaded_at", "article") if column in scan]
+    # The axis is read a second time for its Bloom filter, which the plan lists under both tables that it sifts.
+    for name, count in {"movements": 1, "movement_panel": 1, "axis_movement": 3}.items():
+        own = [step for step in scans if f"/{name}.parquet" in step]
+        assert len(own) == count and all("GreaterThanOrEqual(movedate,2023-01-01)" in scan for scan in own)
+        assert not [column for column in ("recordau", "loaded_at", "article") if column in "".join(own)]
     assert all("EqualTo(id_panel,1)" in scan for scan in scans if "id_panel" in scan)
 
 

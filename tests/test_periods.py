@@ -78,3 +78,18 @@ def test_available_periods_include_months_without_purchases(spark):
         (date(2023, 2, 1), True, False, 1),
         (date(2023, 3, 1), True, True, 2),
     ]
+
+
+@pytest.mark.parametrize(
+    "calendar",
+    [
+        Calendar.every(3),
+        Calendar.every(12),
+        Calendar.of(Period.year(2021), Period(date(2021, 12, 1), 1), Period(date(2023, 2, 1), 5), Period.year(2024)),
+    ],
+)
+def test_periods_are_numbered_in_order_and_without_gaps(spark, calendar):
+    days = spark.range(60).selectExpr("add_months(DATE'2020-01-15', int(id)) AS day")
+    numbered = calendar.attach(days, "day").select("month_end", "duration", calendar.period_number()).distinct()
+    numbers = [number for *_, number in sorted(numbered.collect())]
+    assert len(numbers) > 3 and numbers == list(range(numbers[0], numbers[0] + len(numbers)))
