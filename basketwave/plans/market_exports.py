@@ -17,7 +17,7 @@ from basketwave.operators.kpi import with_ratios
 from basketwave.operators.labels import LABEL, with_labels
 from basketwave.operators.periods import Calendar, Period
 from basketwave.plans.kpi_run import market_kpis
-from basketwave.sources.csv_folder import FILE, file_table, stack_by_header, write_named_files
+from basketwave.sources.csv_folder import FILE, stack_by_header, write_named_files
 from basketwave.sources.folders import Location, materialize, save
 from basketwave.sources.warehouse import Warehouse
 
@@ -81,7 +81,7 @@ def write_filter_exports(
     parts = [_export(tables, folder, new, filters, report)] if new else []
     if kept:
         log.warning("%s: %d exports exist and are not computed again: %s", folder, len(kept), ", ".join(kept))
-        stored = read_exports(tables.spark, folder, files=file_table(tables.spark, kept))
+        stored = read_exports(tables.spark, folder, files=kept)
         parts.append(stored.withColumn("hh_filter", F.regexp_replace("hh_filter", r"\.csv\z", "")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -105,7 +105,7 @@ def _export(
 
 
 def read_exports(
-    spark: SparkSession, folder: str, *, expected: Iterable[str] = (), files: DataFrame | None = None
+    spark: SparkSession, folder: str, *, expected: Iterable[str] = (), files: Iterable[str] | None = None
 ) -> DataFrame:
     """A folder's exports as one table; ``hh_filter`` is the end of each row's file name.
 

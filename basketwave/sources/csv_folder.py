@@ -2,13 +2,16 @@
 
 Every regular file counts except Hadoop's bookkeeping, and sub-folders are left alone. Spark's own
 reader hides names that start with '_' or '.' and reads all files by position, so tasks stream the
-files through Arrow instead, each by its own header. Quoted fields may hold line breaks.
+files through Arrow instead, each by its own header. Quoted fields may hold line breaks. Large files
+are cut between records and small ones put together, so that tasks read about equally much, up to
+``spark.sql.files.maxPartitionBytes``.
 """
 
 import csv
 import io
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -19,6 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketwave.functions.text import quoted
+from basketwave.sources import csv_splits
+from basketwave.sources.csv_splits import Stretch
 from basketwave.sources.executors import file_system, ship_library
 from basketwave.sources.folders import Location, save
 
@@ -30,99 +35,159 @@ _SORTED_COLUMNS = 3
 # A quote inside a quoted field is doubled, as spreadsheets write it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Starting a task is not worth it for fewer bytes than this.
+_LEAST_TASK_BYTES = 1 << 22
+
+_SURVEY = "name string, start long, header array<string>, outcomes array<struct<first_record long, inside boolean>>"
+
 # A finished job's mark, checksums, and uploads in progress.
 BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
 
 
-def file_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
-    """File names as the column ``source_file``."""
-    return spark.createDataFrame(pa.table({FILE: pa.array(list(names), pa.string())}))
+class CsvFiles:
+    """The data files of a folder, or those ``named``, ready to be read in pieces.
 
+    One job reads the headers and surveys the files that are too large for a task. ``layouts`` has each
+    distinct header after the first file that has it, and ``pieces`` the byte ranges of whole records.
+    """
 
-def _data_files(spark: SparkSession, folder: Location) -> DataFrame:
-    return file_table(spark, (name for name in folder.file_names() if not BOOKKEEPING.fullmatch(name)))
+    def __init__(self, spark: SparkSession, folder: str, named: Iterable[str] | None = None) -> None:
+        location = Location.at(spark, folder)
+        sizes = location.file_sizes() if named is None else {name: (location / name).size() for name in named}
+        self._spark, self._folder = spark, location.path
+        self._sizes = {name: size for name, size in sizes.items() if not BOOKKEEPING.fullmatch(name)}
+        cores, most = spark.sparkContext.defaultParallelism, spark._jconf.filesMaxPartitionBytes()
+        self._task_bytes = csv_splits.task_bytes(self._sizes.values(), cores, _LEAST_TASK_BYTES, most)
+
+        ship_library(spark)
+        rough = [each for file in self._sizes.items() for each in csv_splits.stretches(*file, self._task_bytes)]
+        first_files, surveys = {}, defaultdict(list)
+        for name, _, header, outcomes in sorted(self._map(rough, _survey, _SURVEY).collect()):
+            if header is not None:
+                first_files.setdefault(tuple(header), name)
+            if outcomes is not None:
+                surveys[name].append(outcomes)
+        self.layouts = {name: list(header) for header, name in first_files.items()}
+        self.pieces = [
+            piece for name, size in self._sizes.items() for piece in csv_splits.whole_records(name, size, surveys[name])
+        ]
+
+    def read(self, types: Mapping[str, str], targets: Mapping[str, str]) -> DataFrame:
+        """All lines under the columns of ``types``; ``targets`` says which of them each header name fills."""
+        columns = {FILE: "string", **types}
+        schema = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
+        layout = to_arrow_schema(schema)
+        return self._map(self.pieces, lambda folder, pieces: _lines(folder, pieces, layout, targets), schema)
+
+    def _map(self, pieces: list[Stretch], work: Callable, schema: StructType | str) -> DataFrame:
+        """Deal the pieces out by size. Each task does the ``work`` on its own, which map to whether they are whole."""
+        folder, dealt = self._folder, list(csv_splits.deal(pieces, self._task_bytes))
+        rows = [{"task": task, **piece._asdict(), "size": self._sizes[piece.name]} for task, piece in dealt]
+        columns = {"task": pa.int32(), "name": pa.string(), **dict.fromkeys(("start", "end", "size"), pa.int64())}
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+            return work(folder, {Stretch(name, start, end): end - start == size for _, name, start, end, size in own})
+
+        plan = self._spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(columns)))
+        return plan.repartitionById(dealt[-1][0] + 1 if dealt else 1, "task").mapInArrow(run, schema)
 
 
 @contextmanager
-def _opened(folder: str, name: str) -> Iterator[tuple[list[str], io.BufferedReader]]:
-    """A file's header, empty for an empty file, and the stream of the lines after it."""
+def _opened(folder: str, name: str) -> Iterator[tuple[list[str], int, io.BufferedReader]]:
+    """A file's header, which is empty if it has none, the bytes up to its end, and the stream of the lines after it."""
     files, root = file_system(folder)
+    lengths = []
+
+    def decoded(line: bytes) -> str:
+        lengths.append(len(line))
+        return line.decode("utf-8-sig")
+
     with io.BufferedReader(files.open_input_stream(f"{root}/{name}")) as stream:
         try:
-            records = csv.reader(line.decode("utf-8-sig") for line in stream)
+            records = csv.reader(map(decoded, stream))
             header = next((fields for fields in records if len(fields) > 1 or "".join(fields).strip()), [])
-            yield [column or f"_c{place}" for place, column in enumerate(header)], stream
+            yield [column or f"_c{place}" for place, column in enumerate(header)], sum(lengths), stream
         except (ValueError, csv.Error) as error:
             raise ValueError(f"{name} is malformed: {error}") from error
 
 
-def _layouts(folder: str, files: DataFrame) -> list[tuple[str, list[str]]]:
-    """Each distinct header, after the first file that has it. Nothing but the headers is read."""
-
-    def headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (name for batch in batches for name in batch[FILE].to_pylist()):
-            with _opened(folder, name) as (header, _):
-                yield pa.record_batch({FILE: [name], "header": pa.array([header], pa.list_(pa.string()))})
-
-    ship_library(files.sparkSession)
-    found = _dealt(files).mapInArrow(headers, f"{FILE} string, header array<string>")
-    return sorted((name, header) for header, name in found.groupBy("header").agg(F.min(FILE)).collect())
-
-
-def _read(folder: str, files: DataFrame, types: Mapping[str, str], targets: Mapping[str, str]) -> DataFrame:
-    """The files' lines under the columns of ``types``; ``targets`` says which of them each header name fills."""
-    schema = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in {FILE: "string", **types}.items()))
-    layout = to_arrow_schema(schema)
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsing = arrow_csv.ParseOptions(newlines_in_values=True)
-        converting = arrow_csv.ConvertOptions(
-            column_types=layout,
-            null_values=[""],
-            strings_can_be_null=True,
-            include_columns=layout.names,
-            include_missing_columns=True,
-        )
-        for name in (name for batch in batches for name in batch[FILE].to_pylist()):
-            with _opened(folder, name) as (header, stream):
-                reading = arrow_csv.ReadOptions(column_names=[targets[column] for column in header], use_threads=False)
-                for block in arrow_csv.open_csv(stream, reading, parsing, converting) if stream.peek(1) else ():
-                    yield pa.record_batch([pa.repeat(name, len(block)), *block.columns[1:]], schema=layout)
-
-    return _dealt(files).mapInArrow(lines, schema)
-
-
-def _dealt(files: DataFrame) -> DataFrame:
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, FILE)
+def _seekable(folder: str, name: str) -> pa.NativeFile:
+    files, root = file_system(folder)
+    return files.open_input_file(f"{root}/{name}")
+
+
+def _survey(folder: str, stretches: Mapping[Stretch, bool]) -> Iterator[pa.RecordBatch]:
+    """A row for each header that is new to this task, and for each stretch that is not a whole file."""
+    outcome = pa.struct({"first_record": pa.int64(), "inside": pa.bool_()})
+    schema = pa.schema(
+        {"name": pa.string(), "start": pa.int64(), "header": pa.list_(pa.string()), "outcomes": pa.list_(outcome)}
+    )
+    seen = set()
+    for stretch, is_whole in stretches.items():
+        found = {}
+        if stretch.start == 0:
+            with _opened(folder, stretch.name) as (header, _, _):
+                if tuple(header) not in seen:
+                    found["header"] = header
+                seen.add(tuple(header))
+        if not is_whole:
+            with io.BufferedReader(_seekable(folder, stretch.name)) as file:
+                found["outcomes"] = list(map(tuple, csv_splits.survey(file, stretch)))
+        if found:
+            yield pa.RecordBatch.from_pylist([stretch._asdict() | found], schema)
+
+
+def _lines(
+    folder: str, pieces: Mapping[Stretch, bool], layout: pa.Schema, targets: Mapping[str, str]
+) -> Iterator[pa.RecordBatch]:
+    parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+    converting = arrow_csv.ConvertOptions(
+        column_types=layout,
+        null_values=[""],
+        strings_can_be_null=True,
+        include_columns=layout.names,
+        include_missing_columns=True,
+    )
+
+    def parsed(name: str, header: list[str], records: io.IOBase) -> Iterator[pa.RecordBatch]:
+        reading = arrow_csv.ReadOptions(column_names=[targets[column] for column in header], use_threads=False)
+        for block in arrow_csv.open_csv(records, reading, parsing, converting):
+            yield pa.record_batch([pa.repeat(name, len(block)), *block.columns[1:]], schema=layout)
+
+    for (name, start, end), is_whole in pieces.items():
+        with _opened(folder, name) as (header, header_end, stream):
+            if is_whole and stream.peek(1):
+                yield from parsed(name, header, stream)
+            elif not is_whole and (start := max(start, header_end)) < end:
+                with _seekable(folder, name) as file:
+                    yield from parsed(name, header, file.get_stream(start, end - start))
 
 
 def stack_by_header(
-    spark: SparkSession, folder: str, types: Mapping[str, str], *, files: DataFrame | None = None
+    spark: SparkSession, folder: str, types: Mapping[str, str], *, files: Iterable[str] | None = None
 ) -> DataFrame:
-    """All data lines of the folder, or of the ``files`` in a :func:`file_table`, with columns matched by name.
+    """All data lines of the folder, or of the ``files`` named, with columns matched by name.
 
     ``source_file`` names each line's file. A column that a file lacks is null, as is an empty field,
     and one that ``types`` lacks is text. A line that does not fit is an error.
     """
-    location = Location.at(spark, folder)
-    files = _data_files(spark, location) if files is None else files
+    found = CsvFiles(spark, folder, files)
     # As everywhere in Spark, names that differ only in case are one column.
     spellings, targets = {name.lower(): name for name in types}, {}
-    for file, header in _layouts(location.path, files):
+    for file, header in found.layouts.items():
         if len({FILE, *map(str.lower, header)}) <= len(header):
             raise ValueError(f"{file} has a column twice, or one named {FILE}")
         targets |= {column: spellings.setdefault(column.lower(), column) for column in header}
-    return _read(location.path, files, {name: types.get(name, "string") for name in targets.values()}, targets)
+    return found.read({name: types.get(name, "string") for name in targets.values()}, targets)
 
 
 def stack_household_lists(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Store the folder's one-column lists, whatever their headers say, as the table ``output`` (``hh``, ``file``)."""
-    location = Location.at(spark, folder)
-    files = _data_files(spark, location)
-    layouts = _layouts(location.path, files)
-    if wide := [name for name, header in layouts if len(header) > 1]:
+    found = CsvFiles(spark, folder)
+    if wide := [name for name, header in found.layouts.items() if len(header) > 1]:
         raise ValueError(f"a household list has one column, but some have more, such as {', '.join(wide)}")
-    lists = _read(location.path, files, {"hh": "bigint"}, {column: "hh" for _, header in layouts for column in header})
+    lists = found.read({"hh": "bigint"}, {column: "hh" for header in found.layouts.values() for column in header})
     return save(lists.select("hh", F.col(FILE).alias("file")), output)
 
 

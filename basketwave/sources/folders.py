@@ -48,9 +48,10 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def file_names(self) -> list[str]:
-        """The folder's regular files, in order; fails if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path) if entry.isFile())
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each of the folder's regular files, by name; fails if it does not exist."""
+        entries = self._files.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
 
     def size(self) -> int:
         """The bytes of this file, or of all files in this folder."""
@@ -85,6 +86,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create a small text file that is never seen half written."""
+        with Location(self._files, self._path.getParent()).staging() as staging:
+            (staging / "draft").write_text(text)
+            (staging / "draft").move_to(self)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path)

@@ -74,7 +74,7 @@ class StackedExports(StreamJob):
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         self._files.append(batch.join(self._files.read(), FILE, "left_anti"), delivery)
-        new_files = self._files.rows_of(delivery)
+        new_files = [name for (name,) in self._files.rows_of(delivery).collect()]
         exports = read_exports(self._spark, self._inbox, expected=self._columns[1:], files=new_files)
         others = ((F.lit(name), F.col(quoted(name)).cast("string")) for name in exports.drop(*self._columns).columns)
         other_columns = F.create_map(*(part for entry in others for part in entry))
