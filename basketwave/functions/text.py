@@ -15,9 +15,15 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def age_in_months(text: Column) -> Column:
-    """The 7 of '07 monthes'; null for any other spelling."""
-    return F.when(text.rlike(_AGE_IN_MONTHS), F.substring_index(text, " ", 1).try_cast("double"))
+def number_sql(column: str) -> str:
+    """:func:`as_number` as SQL text, for views."""
+    return f"if({column} RLIKE {sql_text(_DECIMAL)}, try_cast({column} AS double), NULL)"
+
+
+def age_in_months_sql(column: str) -> str:
+    """SQL for the 7 of '07 monthes'; null for any other spelling."""
+    number = f"try_cast(substring_index({column}, ' ', 1) AS double)"
+    return f"if({column} RLIKE {sql_text(_AGE_IN_MONTHS)}, {number}, NULL)"
 
 
 def filter_name(label: Column | str) -> Column:

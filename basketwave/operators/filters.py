@@ -15,14 +15,15 @@ Entries of ``vals`` are trimmed, as people type them; answers are compared exact
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from basketwave.functions.text import age_in_months, as_number, quoted, sql_text
+from basketwave.functions.text import age_in_months_sql, number_sql, quoted, sql_text
+from basketwave.operators.rule_index import RuleIndex
 
-_NUMBER_READERS = {"months": age_in_months, "range": as_number}
+_NUMBER_READERS = {"months": age_in_months_sql, "range": number_sql}
 
 
 def _answers(households: DataFrame) -> list[str]:
@@ -60,51 +61,57 @@ def member_counts(members: DataFrame, *keys: str) -> DataFrame:
 
 
 def rule_members(households: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row (``request_id``, ``hhkey``, ``dt_year``) per valid request and snapshot that meets its rule.
+    """One row (``request_id``, ``hhkey``, ``dt_year``) per valid request and snapshot that meets its rule."""
+    return as_members(rules_met(households, requests))
 
-    Each answer looks up the rules that it passes, in one scan and without a shuffle. The rules, which
-    people write and which do not grow with the panel, are constant tables of the plan rather than
-    one test each, so the generated code stays small however many there are.
+
+def as_members(snapshots: DataFrame) -> DataFrame:
+    """The result of :func:`rules_met` as that of :func:`rule_members`."""
+    members = snapshots.selectExpr("explode_outer(met) AS request_id", "hhkey", "dt_record AS dt_year")
+    return members.where("request_id IS NOT NULL")
+
+
+def rules_met(households: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each snapshot's ``hhkey`` and ``dt_record``, and the ids of the valid requests that it has ``met``.
+
+    Each answer looks up the rules that it passes in a :class:`~basketwave.operators.rule_index.RuleIndex`,
+    in one scan and without a shuffle. The rules, which people write and which do not grow with the
+    panel, are constants of the plan, and those that a snapshot does not meet cost it next to nothing.
     """
-    rules = valid_rules(requests, households).collect()
-    lookups, numbers = ["array()"], {}
-    for answer in sorted({answer for rule in rules for answer in rule.attrs}):
-        own = [rule for rule in rules if answer in rule.attrs]
-        if lists := [rule for rule in own if rule.rule_kind not in _NUMBER_READERS]:
-            lookups.append(_passed_lists(quoted(answer), lists))
-        for kind, read in _NUMBER_READERS.items():
-            if ranges := [rule for rule in own if rule.rule_kind == kind]:
-                number = f"{answer} as {kind}"
-                numbers[number] = read(F.col(quoted(answer)))
-                lookups.append(_passed_ranges(quoted(number), ranges))
-    met = F.expr(f"array_distinct(concat({', '.join(lookups)}))").cast("array<bigint>")
+    by_reading = defaultdict(list)
+    for rule in valid_rules(requests, households).collect():
+        for reading in _readings(rule):
+            by_reading[reading].append(rule)
+    readings, leaves, found = [], [], ["CAST(array() AS array<bigint>)"]
+    for number, (reading, rules) in enumerate(sorted(by_reading.items())):
+        index = _index(rules)
+        readings.append(f"{reading} AS value_{number}")
+        leaves.append(f"{index.leaf_of(f'value_{number}')} AS leaf_{number}")
+        found.append(index.rules_above(f"leaf_{number}"))
     return (
-        households.withColumns(numbers)
-        .select(met.alias("met"), "hhkey", "dt_record")
-        .selectExpr("explode_outer(met) AS request_id", "hhkey", "dt_record AS dt_year")
-        .where("request_id IS NOT NULL")
+        households.selectExpr("hhkey", "dt_record", *readings)
+        .selectExpr("hhkey", "dt_record", *leaves)
+        .selectExpr("hhkey", "dt_record", f"array_distinct(concat({', '.join(found)})) AS met")
     )
 
 
-def _ids(rules: Iterable[Row]) -> str:
-    return f"CAST(array({', '.join(f'{rule.request_id}L' for rule in rules)}) AS array<bigint>)"
+def rule_condition(rule: Row) -> str:
+    """A row of :func:`valid_rules` as a SQL condition on a snapshot."""
+    if rule.rule_kind in _NUMBER_READERS:
+        test = f"BETWEEN {rule.lo} AND {rule.hi}"
+    else:
+        test = f"{'IN' if rule.rule_kind == 'in' else 'NOT IN'} ({', '.join(map(sql_text, rule.vals))})"
+    return " OR ".join(f"{reading} {test}" for reading in _readings(rule))
 
 
-def _passed_lists(answer: str, rules: list[Row]) -> str:
-    """SQL for the ids of the 'in' and 'not_in' rules that the answer passes."""
-    passed = []
-    for kind in sorted({rule.rule_kind for rule in rules}):
-        own, by_value = [rule for rule in rules if rule.rule_kind == kind], defaultdict(list)
-        for rule in own:
-            for value in rule.vals:
-                by_value[value].append(rule)
-        entries = ", ".join(f"{sql_text(value)}, {_ids(listing)}" for value, listing in by_value.items())
-        listed = f"coalesce(try_element_at(map({entries}), {answer}), array())"
-        passed.append(listed if kind == "in" else f"array_except({_ids(own)}, {listed})")
-    return f"if({answer} IS NULL, array(), concat({', '.join(passed)}))"
+def _readings(rule: Row) -> list[str]:
+    """SQL for each value that the rule tests: an answer as it is, or read as a number."""
+    read = _NUMBER_READERS.get(rule.rule_kind, str)
+    return [read(quoted(answer)) for answer in dict.fromkeys(rule.attrs)]
 
 
-def _passed_ranges(number: str, rules: list[Row]) -> str:
-    """SQL for the ids of the rules whose bounds hold the number."""
-    ranges = ", ".join(f"struct({rule.request_id}L AS id, {rule.lo}D AS lo, {rule.hi}D AS hi)" for rule in rules)
-    return f"if({number} IS NULL, array(), filter(array({ranges}), r -> r.lo <= {number} AND {number} <= r.hi).id)"
+def _index(rules: list[Row]) -> RuleIndex:
+    """The index of rules that test the same reading."""
+    if rules[0].rule_kind in _NUMBER_READERS:
+        return RuleIndex.of_ranges([(rule.request_id, rule.lo, rule.hi) for rule in rules])
+    return RuleIndex.of_lists([(rule.request_id, rule.vals, rule.rule_kind == "not_in") for rule in rules])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketwave.functions.dates import months_spanned
 from basketwave.functions.nbd import corrected_buyers, correction_branch, extrapolate_penetration, fit_shape
-from basketwave.functions.text import age_in_months, as_number, export_filter, filter_name, sql_text
+from basketwave.functions.text import age_in_months_sql, as_number, export_filter, filter_name, sql_text
 
 
 def evaluate(spark, function, texts):
@@ -27,7 +27,7 @@ def test_only_decimal_text_is_a_number(spark):
 def test_a_baby_age_must_be_spelt_exactly(spark):
     expected = {"07 monthes": 7, "00 monthes": 0, "120 monthes": 120}
     expected |= dict.fromkeys(["7 monthes", "007 monthes", "07 months", "07 monthes ", "N/A", None])
-    assert evaluate(spark, age_in_months, list(expected)) == expected
+    assert evaluate(spark, lambda _: F.expr(age_in_months_sql("text")), list(expected)) == expected
 
 
 def test_filter_names_keep_only_ascii_letters_and_digits(spark):
