@@ -1,143 +1,44 @@
-"""Checking household filters, registering their names, and storing and refreshing their member lists."""
+"""Household filters as stored member lists, which are cheap to read and stay as they are until refreshed."""
 
-import hashlib
-import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from datetime import date
 
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark import errors
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from basketwave.functions.text import filter_name
-from basketwave.operators.catalogue import CATALOGUE_SCHEMA, NAME, catalogue_entries, resolve_ids
-from basketwave.operators.conditions import is_valid_condition
+from basketwave.operators.catalogue import NAME
 from basketwave.operators.filters import condition_members, member_counts, rule_members, valid_rules
-from basketwave.operators.households import as_published
-from basketwave.sources.folders import materialize, unique_name
+from basketwave.plans.filter_checks import checked_conditions, checked_rules, condition_request, count_valid
+from basketwave.plans.filter_registry import FilterRegistry, latest_snapshot
+from basketwave.sources.folders import unique_name
 from basketwave.sources.stored_table import StoredTable
 
-log = logging.getLogger(__name__)
-
 _LIST_SCHEMA = "list_key bigint, id_flt bigint, hhkey bigint, dt_year date"
-_DEFINITION_SCHEMA = """list_key bigint, client_schema string, flt_name string, id_flt bigint, as_of date,
-    rule_kind string, attrs array<string>, vals array<string>, lo int, hi int, condition string"""
-_RULE = ["rule_kind", "attrs", "vals", "lo", "hi"]
-
-# A list is stored under a 60-bit digest of its client and name. Names can be long, and every member
-# would otherwise carry one through the sort that comes before writing.
-_LIST_KEY = "bigint(conv(left(sha2(concat(client_schema, '.', flt_name), 256), 15), 16, 10))"
 
-# How a well-formed condition fails on the data, say by comparing 'N/A' with a number.
-_DATA_ERRORS = (
-    errors.ArithmeticException,
-    errors.ArrayIndexOutOfBoundsException,
-    errors.DateTimeException,
-    errors.IllegalArgumentException,
-    errors.SparkRuntimeException,
-)
 
-
-class FilterStore:
-    """A folder with the filter catalogue and, per client and filter name, a definition and its member list."""
+class FilterStore(FilterRegistry):
+    """A :class:`~basketwave.plans.filter_registry.FilterRegistry` that keeps a member list beside each definition."""
 
     def __init__(self, spark: SparkSession, path: str, clients: Iterable[str]) -> None:
-        self._spark = spark
-        self._clients = tuple(clients)
-        self.catalogue = StoredTable(spark, f"{path}/catalogue", CATALOGUE_SCHEMA, "'all'")
-        self.definitions = StoredTable(spark, f"{path}/definitions", _DEFINITION_SCHEMA, "'all'")
+        super().__init__(spark, path, clients)
         self.lists = StoredTable(spark, f"{path}/lists", _LIST_SCHEMA, "list_key")
 
-    def members(self, client: str, label: str) -> DataFrame:
-        """A published filter's member list, as the KPI runs take it."""
-        (name,) = self._spark.range(1).select(filter_name(F.lit(label))).first()
-        try:
-            return self.members_of([(client, name)])
-        except KeyError:
-            raise KeyError(f"client {client!r} has no published filter {label!r}") from None
-
-    def members_of(self, names: Iterable[tuple[str, str]], numbered_by: str = "id_flt") -> DataFrame:
-        """The member lists for pairs of client and catalogue name, which one KPI run can take together.
-
-        An adopted catalogue may give several names one id; lists ``numbered_by`` 'list_key' stay apart even then.
-        """
-        stored = {(row.client_schema, row.flt_name): row.asDict() for row in self.definitions.read().collect()}
-        wanted = sorted(set(map(tuple, names)))
-        if unknown := [name for name in wanted if name not in stored]:
-            raise KeyError(f"these filters are not published: {unknown}")
-        definitions = [stored[name] for name in wanted]
-        as_of = min((definition.pop("as_of") or date.min for definition in definitions), default=date.max)
-        members = self.lists.read(definition["list_key"] for definition in definitions)
-        members = members.select(F.col(numbered_by).alias("id_flt"), "hhkey", "dt_year")
-        return as_published(members, hashlib.sha256(repr(definitions).encode()).hexdigest(), as_of)
-
-    def names(self) -> DataFrame:
-        """The client, name, id and ``list_key`` of every published filter."""
-        return self.definitions.read().select(*NAME, "id_flt", "list_key")
-
     def all_members(self) -> DataFrame:
         """Every stored list, each row with its client and name."""
         return self.names().join(self.lists.read().drop("id_flt"), "list_key").drop("list_key")
 
-    def adopt(self, requests: DataFrame) -> None:
-        """Enter the ids that requests bring along (``id_flth``) into the catalogue."""
-        brought = catalogue_entries(requests, "id_flth")
-        self.catalogue.append(brought.join(self.catalogue.read(), ["id_flth", *NAME], "left_anti"))
-
-    def register(self, requests: DataFrame) -> DataFrame:
-        """Get or create an id for each request; see :func:`~basketwave.operators.catalogue.resolve_ids`.
-
-        Ids that requests bring along (``id_flth``) enter the catalogue first. Existing ids never
-        change, so registering the same requests again adds nothing.
-        """
-        if "id_flth" in requests.columns:
-            self.adopt(requests)
-        resolved = materialize(resolve_ids(requests, self.catalogue.read(), self._clients), "filter-ids")
-        self.catalogue.append(catalogue_entries(resolved.where("status = 'created'"), "id_flt"))
-        return resolved
-
     def publish(self, requests: DataFrame, households: DataFrame) -> DataFrame:
-        """Turn requests into stored member lists, and tell for each what became of it.
-
-        A request that is an 'invalid_rule', 'empty', from a 'bad_client' or 'ambiguous' writes
-        nothing. Of the others with one client and name, the latest is 'published' and replaces any
-        stored list of that name; the earlier ones are 'replaced'. The stored list is counted again,
-        and the status is 'mismatch' if it does not have the ``households`` that the check found.
-        """
-        members = rule_members(households, requests)
-        sizes = (
-            valid_rules(requests, households)
-            .join(member_counts(members, "request_id"), "request_id", "left")
-            .selectExpr("request_id", "zeroifnull(households) AS households")
-        )
-        counted = requests.join(sizes, "request_id", "left").withColumn("condition", F.lit(None).cast("string"))
-        return self._store(counted, members, households)
+        """Turn requests into stored member lists, and tell for each what became of it."""
+        return self._publish(checked_rules(requests, households, keep_members=True))
 
     def publish_conditions(self, requests: DataFrame, households: DataFrame) -> DataFrame:
-        """:meth:`publish` for filters that are written as a SQL ``condition``, also counting their ``snapshots``.
-
-        A condition is an 'invalid_rule' unless it is one test of a single snapshot that runs on all
-        of them; see :func:`~basketwave.operators.conditions.is_valid_condition`.
-        """
-        conditions = dict(requests.select("request_id", "condition").collect())
-        counts = _count_valid(households, conditions)
-        rows = [{"request_id": number, "households": n, "snapshots": m} for number, (n, m) in counts.items()]
-        schema = pa.schema(dict.fromkeys(("request_id", "households", "snapshots"), pa.int64()))
-        sizes = self._spark.createDataFrame(pa.Table.from_pylist(rows, schema))
-
-        no_rule = self.definitions.read([]).select(*_RULE)
-        counted = requests.unionByName(no_rule, allowMissingColumns=True).join(sizes, "request_id", "left")
-        members = condition_members(households, {number: conditions[number] for number in counts})
-        outcomes = self._store(counted, members.withColumnRenamed("id_flt", "request_id"), households)
-        return outcomes.join(sizes.drop("households"), "request_id", "left")
+        """:meth:`publish` for filters that are written as a SQL ``condition``, also counting their ``snapshots``."""
+        return self._publish(checked_conditions(requests, households))
 
     def publish_condition(self, client: str, label: str, condition: str, households: DataFrame) -> DataFrame:
         """:meth:`publish_conditions` for a single filter."""
-        request = {"request_id": [0], "client_schema": [client], "flt_label": [label], "condition": [condition]}
-        outcome = self.publish_conditions(self._spark.createDataFrame(pa.table(request)), households)
-        return outcome.drop("request_id", "snapshots")
+        request = condition_request(self._spark, client, label, condition)
+        return self.publish_conditions(request, households).drop("request_id", "snapshots")
 
     def refresh(self, households: DataFrame) -> DataFrame:
         """Bring every list into line with its stored definition and these snapshots, be they new, corrected or gone.
@@ -148,7 +49,7 @@ class FilterStore:
         definitions = self.definitions.read()
         requests = definitions.withColumnRenamed("list_key", "request_id")
         conditions = dict(requests.where("condition IS NOT NULL").select("request_id", "condition").collect())
-        conditions = {key: conditions[key] for key in _count_valid(households, conditions)}
+        conditions = {key: conditions[key] for key in count_valid(households, conditions)}
         working = [*conditions, *(rule.request_id for rule in valid_rules(requests, households).collect())]
         members = rule_members(households, requests).union(condition_members(households, conditions))
         members = members.withColumnRenamed("request_id", "list_key")
@@ -159,87 +60,22 @@ class FilterStore:
         if changed:
             ids = definitions.where(changes).select("list_key", "id_flt")
             self.lists.replace(members.join(ids, "list_key"), changed)
-        as_of = F.when(works, _latest_snapshot(households)).otherwise(F.col("as_of"))
+        as_of = F.when(works, latest_snapshot(households)).otherwise(F.col("as_of"))
         self.definitions.replace(definitions.withColumn("as_of", as_of))
         status = F.when(changes, "refreshed").when(works, "unchanged").otherwise("failed")
         return definitions.select(*NAME, "id_flt", status.alias("status"))
 
-    def _store(self, requests: DataFrame, members: DataFrame, households: DataFrame) -> DataFrame:
-        """Register, store and recount requests whose ``households`` have been counted; null marks an invalid one."""
-        failure = "CASE WHEN households IS NULL THEN 'invalid_rule' WHEN households = 0 THEN 'empty' END"
-        registered = self.register(requests.withColumn("status", F.expr(failure)))
-
-        latest = F.expr("max(if(id_flt IS NULL, NULL, request_id))").over(Window.partitionBy(*NAME))
-        status = "CASE WHEN id_flt IS NULL THEN status WHEN request_id = latest THEN 'published' ELSE 'replaced' END"
-        outcomes = registered.withColumn("latest", latest).withColumns(
-            {"status": F.expr(status), "list_key": F.expr(_LIST_KEY)}
-        )
+    def _read(self, definitions: list[Row]) -> tuple[DataFrame, date]:
+        as_of = min((definition.as_of or date.min for definition in definitions), default=date.max)
+        return self.lists.read(definition.list_key for definition in definitions), as_of
 
+    def _provide(self, published: DataFrame, members: DataFrame) -> DataFrame:
         publication = unique_name("publication")
-        published = outcomes.where("status = 'published'")
         keys = published.select("request_id", "list_key", "id_flt")
         self.lists.replace(members.join(keys, "request_id"), delivery=publication)
-        others = self.definitions.read().join(keys, "list_key", "left_anti")
-        dated = published.withColumn("as_of", _latest_snapshot(households))
-        self.definitions.replace(others.union(dated.select(*others.columns)))
-
-        recount = member_counts(self.lists.rows_of(publication), "list_key")
-        return outcomes.join(recount.selectExpr("list_key", "households AS stored"), "list_key", "left").selectExpr(
-            "request_id",
-            *NAME,
-            "if(status = 'published' AND stored IS DISTINCT FROM households, 'mismatch', status) AS status",
-            "id_flt",
-            "households",
-        )
-
-
-def check_conditions(households: DataFrame, conditions: Mapping[int, str], output: str) -> DataFrame:
-    """Count the households that meet each SQL condition, and store their snapshots as the table ``output``.
-
-    A condition is 'ok', 'empty', or 'invalid' as in :meth:`FilterStore.publish_conditions`; that
-    never stops the others.
-    """
-    counts = _count_valid(households, conditions)
-    matching = {number: conditions[number] for number, (found, _) in counts.items() if found}
-    members = condition_members(households, matching)
-    members.selectExpr("int(id_flt) AS condition_no", "hhkey", "dt_year").write.parquet(output)
-
-    def outcome(number: int) -> dict[str, object]:
-        found, snapshots = counts.get(number, (None, None))
-        status = "invalid" if found is None else "ok" if found else "empty"
-        return {"condition_no": number, "status": status, "households": found, "snapshots": snapshots}
-
-    types = {"condition_no": pa.int32(), "status": pa.string(), "households": pa.int64(), "snapshots": pa.int64()}
-    outcomes = pa.Table.from_pylist([outcome(number) for number in conditions], pa.schema(types))
-    return households.sparkSession.createDataFrame(outcomes)
-
-
-def _latest_snapshot(households: DataFrame) -> Column:
-    return households.agg(F.max("dt_record")).scalar()
+        return member_counts(self.lists.rows_of(publication), "list_key")
 
 
 def _digests(members: DataFrame) -> dict[int, object]:
     """Per list, a sum of its rows' hashes, which no order of rows affects."""
     return dict(members.groupBy("list_key").agg(F.sum(F.xxhash64("hhkey", "dt_year").cast("decimal(28)"))).collect())
-
-
-def _count_valid(households: DataFrame, conditions: Mapping[int, str | None]) -> dict[int, tuple[int, int]]:
-    """Households and snapshots of those conditions that are valid and run on all rows."""
-    valid = {number: text for number, text in conditions.items() if is_valid_condition(households, text)}
-    return _count_conditions(households, valid)
-
-
-def _count_conditions(households: DataFrame, conditions: Mapping[int, str]) -> dict[int, tuple[int, int]]:
-    """Households and snapshots per condition, in one scan; those that fail on the data are found by halving."""
-    try:
-        found = member_counts(condition_members(households, conditions), "id_flt").collect()
-    except (*_DATA_ERRORS, Py4JJavaError) as error:
-        # A broken regular expression has no error class of its own. Other raw failures are the cluster's.
-        if isinstance(error, Py4JJavaError) and "PatternSyntaxException" not in str(error):
-            raise
-        if len(conditions) == 1:
-            log.warning("condition %s fails on the data", dict(conditions), exc_info=error)
-            return {}
-        first, second = (dict(list(conditions.items())[half::2]) for half in (0, 1))
-        return _count_conditions(households, first) | _count_conditions(households, second)
-    return dict.fromkeys(conditions, (0, 0)) | {row.id_flt: (row.households, row.snapshots) for row in found}

@@ -10,7 +10,8 @@ from basketwave.operators.filters import rule_members, valid_rules
 from basketwave.operators.households import filter_sizes
 from basketwave.operators.kpi import MEASURES
 from basketwave.operators.weights import weight_waves
-from basketwave.plans.filter_store import FilterStore, check_conditions
+from basketwave.plans.filter_checks import check_conditions
+from basketwave.plans.filter_store import FilterStore
 from basketwave.plans.kpi_run import market_kpis, position_kpis
 from basketwave.queries.defaults import CLIENTS, MAIN_PANEL, PACKED, PRODUCT_GROUPS, YEAR
 from basketwave.sources.folders import work_folder

@@ -6,7 +6,7 @@ from basketwave import Calendar, FilterStore, market_kpis, position_kpis
 from basketwave.operators.conditions import is_valid_condition
 from basketwave.operators.filters import rule_members
 from basketwave.operators.households import StaleFilterError
-from basketwave.plans.filter_store import check_conditions
+from basketwave.plans.filter_checks import check_conditions
 from basketwave.queries.filters import filter_publish_condition, filter_refresh
 from basketwave.sources.folders import save
 from tests.compare import data_folder, plan_of, run_sql
