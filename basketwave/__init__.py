@@ -5,7 +5,9 @@ from basketwave.operators.kpi import with_ratios
 from basketwave.operators.labels import in_registry_layout, with_labels
 from basketwave.operators.periods import Calendar, Period
 from basketwave.plans.filter_store import FilterStore
+from basketwave.plans.filter_views import FilterViews
 from basketwave.plans.kpi_run import KpiRun, market_kpis, position_kpis
+from basketwave.plans.month_store import MonthStore
 from basketwave.plans.report_batch import run_report_batch
 from basketwave.session import build_session
 from basketwave.sources.warehouse import Warehouse
@@ -13,7 +15,9 @@ from basketwave.sources.warehouse import Warehouse
 __all__ = [
     "Calendar",
     "FilterStore",
+    "FilterViews",
     "KpiRun",
+    "MonthStore",
     "Period",
     "UnitFactors",
     "Warehouse",

@@ -13,7 +13,10 @@ from basketwave.operators.periods import PERIOD, Calendar, latest_month, month_r
 from basketwave.plans.category_axes import build_category_axes
 from basketwave.plans.data_audit import audit_tables
 from basketwave.plans.filter_store import FilterStore
+from basketwave.plans.filter_views import FilterViews
+from basketwave.plans.group_report import group_overview
 from basketwave.plans.market_exports import EXPORT_COLUMNS, digest_exports, write_filter_exports
+from basketwave.plans.month_store import DATED_TABLES, MonthStore
 from basketwave.plans.report_batch import run_report_batch
 from basketwave.queries.directory import STANDARD_REPORTS
 from basketwave.session import build_session
@@ -23,7 +26,7 @@ from basketwave.sources.schemas import UNIT_FACTORS
 from basketwave.sources.warehouse import Warehouse
 from basketwave.streaming.exports import StackedExports
 from basketwave.streaming.households import FilterMembers
-from basketwave.streaming.job import HOUSEHOLD_BUCKETS, table_stream
+from basketwave.streaming.job import table_stream
 from basketwave.streaming.purchases import CompensatedPurchases, RepeatBuyers, Trips
 from basketwave.streaming.reports import MonthlyVolumes, QuarterlyKpis
 
@@ -40,8 +43,8 @@ _STREAMS = {
     "monthly-volumes": ("movements", lambda t, o: MonthlyVolumes(t, o.output, o.panel)),
     "quarterly-kpis": ("movements", lambda t, o: QuarterlyKpis(t, o.output, o.panel)),
     "trips": ("movements", lambda t, o: Trips(t.spark, o.output)),
-    "repeat-buyers": ("movements", lambda t, o: RepeatBuyers(t["axis_movement"], o.output, o.buckets)),
-    "filter-members": ("households", lambda t, o: FilterMembers(t["filter_requests"], o.output, o.buckets)),
+    "repeat-buyers": ("movements", lambda t, o: RepeatBuyers(t["axis_movement"], o.output)),
+    "filter-members": ("households", lambda t, o: FilterMembers(t["filter_requests"], o.output)),
 }
 
 
@@ -51,8 +54,10 @@ def _month(text: str) -> date:
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.database:
-        return Warehouse.from_catalog(spark, options.database)
-    return Warehouse.from_folder(spark, options.tables)
+        tables = Warehouse.from_catalog(spark, options.database)
+    else:
+        tables = Warehouse.from_folder(spark, options.tables)
+    return MonthStore(spark, options.store).tables(tables) if options.store else tables
 
 
 def _month_ends(tables: Warehouse, options: argparse.Namespace) -> list[date]:
@@ -75,6 +80,15 @@ def _published(spark: SparkSession, store: str, client: str, label: str) -> Data
     return FilterStore(spark, store, [client]).members(client, label)
 
 
+def _household_filter(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    if options.view:
+        folder, households, client, label = options.view
+        views = FilterViews(spark, folder, [client], households)
+        views.restore()
+        return views.members(client, label)
+    return _published(spark, *options.filter) if options.filter else None
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     tables = _tables(spark, options)
     if options.built_axes:
@@ -90,7 +104,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         durations=options.durations,
         positions=options.positions and range(options.positions[0], options.positions[1] + 1),
         **{f"{kind}_axis": _axis(tables, options, kind) for kind in cuts},
-        household_filter=_published(spark, *options.filter) if options.filter else None,
+        household_filter=_household_filter(spark, options),
         units=UnitFactors(volume=options.unit_factor),
         repeat_rate=options.repeat_rate,
         full_axis=options.show_empty,
@@ -121,9 +135,32 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
         log.info("%s: %d rows", name, save(findings, f"{options.output}/{name}").count())
 
 
+def _group_report(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables = _tables(spark, options)
+    report = group_overview(
+        tables,
+        Calendar.rolling(_month_ends(tables, options), options.durations),
+        panel=options.panel,
+        packing_codes=options.packing_codes,
+        group_names=spark.read.parquet(options.lookup) if options.lookup else None,
+    )
+    _show(save(report, options.output).orderBy(*PERIOD, F.desc("value")))
+
+
+def _load_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = MonthStore(spark, options.output)
+    store.load(_tables(spark, options), options.months, options.only)
+    sheet = save(store.control_sheet(options.months, options.only), _run_folder(options.output, "control_sheets"))
+    _show(sheet.orderBy(F.desc("month_start"), "table_name"))
+
+
+def _run_folder(store: str, kind: str) -> str:
+    return f"{store}/{kind}/{unique_name(f'{datetime.now(UTC):%Y%m%dT%H%M%S}')}"
+
+
 def _account_for(outcomes: DataFrame, store: str, fault: str) -> None:
     """Store all outcomes of a run beside the filters, show a summary, and fail if any has the status ``fault``."""
-    path = f"{store}/outcomes/{unique_name(f'{datetime.now(UTC):%Y%m%dT%H%M%S}')}"
+    path = _run_folder(store, "outcomes")
     totals = save(outcomes, path).groupBy("status").count()
     log.info("all outcomes are in %s", path)
     _show(totals.orderBy("status"))
@@ -141,6 +178,23 @@ def _publish_filters(spark: SparkSession, options: argparse.Namespace) -> None:
     _account_for(outcomes, options.output, "mismatch")
 
 
+def _publish_views(spark: SparkSession, options: argparse.Namespace) -> None:
+    tables, views = _tables(spark, options), FilterViews(spark, options.output, options.clients, options.households)
+    if options.conditions:
+        views.adopt(tables["filter_requests"])
+        outcomes = views.publish_conditions(tables["filter_conditions"])
+    else:
+        outcomes = views.publish(tables["filter_requests"])
+    _account_for(outcomes, options.output, "mismatch")
+
+
+def _restore_views(spark: SparkSession, options: argparse.Namespace) -> None:
+    views = FilterViews(spark, options.output, [], options.households)
+    views.restore()
+    status = F.when(F.isnull("snapshots"), "failed").otherwise("readable")
+    _account_for(views.sizes().withColumn("status", status), options.output, "failed")
+
+
 def _refresh_filters(spark: SparkSession, options: argparse.Namespace) -> None:
     outcomes = FilterStore(spark, options.output, []).refresh(_tables(spark, options)["households"])
     _account_for(outcomes, options.output, "failed")
@@ -198,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     source = tables.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder that holds <table>.parquet")
     source.add_argument("--database", help="catalog database that holds the tables")
+    tables.add_argument("--store", help="take the dated tables from this folder, which load-store wrote")
 
     periods = argparse.ArgumentParser(add_help=False, parents=[tables])
     periods.add_argument("--panel", type=int, default=1)
@@ -222,7 +277,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--positions", type=int, nargs=2, metavar=("FROM", "TO"))
     report.add_argument("--by", nargs="+", choices=_CUTS, default=[], help="report by all axes of these kinds")
     _add_axes(report, *_AXES)
-    report.add_argument("--filter", nargs=3, metavar=("STORE", "CLIENT", "LABEL"), help="a published household filter")
+    within = report.add_mutually_exclusive_group()
+    within.add_argument("--filter", nargs=3, metavar=("STORE", "CLIENT", "LABEL"), help="a published household filter")
+    within.add_argument("--view", nargs=4, metavar=("FOLDER", "HOUSEHOLDS", "CLIENT", "LABEL"), help="a filter's view")
     report.add_argument("--unit-factor", choices=UNIT_FACTORS, default=NO_FACTOR)
     report.add_argument("--repeat-rate", action="store_true")
     report.add_argument("--show-empty", nargs="?", const="product", choices=_AXES, help="list this axis in full")
@@ -237,6 +294,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--published", nargs=4, action="append", default=[], metavar=published, help="a stored filter")
     _add_axes(export, "shop")
 
+    groups = add_job("group-report", _group_report, periods, "store the KPIs and value share of every product group")
+    groups.add_argument("--packing-codes", type=int, nargs="+", required=True)
+    groups.add_argument("--lookup", help="Parquet table of id_pg and product_group (default: the catalogue's groups)")
+
+    load = add_job("load-store", _load_store, tables, "load the dated tables into a store that is kept by month")
+    load.add_argument("--months", type=_month, nargs="+", metavar="YYYY-MM", help="default: all that have rows")
+    load.add_argument("--only", nargs="+", choices=DATED_TABLES, default=DATED_TABLES, help="load just these tables")
+
     add_job("pivot", _pivot, folder, "stack a folder of exports and pivot them by period")
     add_job("stack-lists", _stack_lists, folder, "stack a folder of household lists into one table")
     add_job("audit", _audit, periods, "check the loaded data before a batch")
@@ -244,17 +309,21 @@ def _parser() -> argparse.ArgumentParser:
     add_job("refresh-filters", _refresh_filters, tables, "bring the stored member lists up to date")
 
     publish = add_job("publish-filters", _publish_filters, tables, "check, register and store the requested filters")
-    publish.add_argument("--conditions", action="store_true", help="take filter_conditions, not filter_requests")
+    views = add_job("publish-views", _publish_views, tables, "check and register the requested filters as live views")
+    restore = add_job("restore-views", _restore_views, None, "make the filters' views again, and count through them")
+    for job in (publish, views):
+        job.add_argument("--conditions", action="store_true", help="take filter_conditions, not filter_requests")
+    for job in (views, restore):
+        job.add_argument("--households", required=True, metavar="TABLE", help="the catalog table that the views read")
     condition = add_job("publish-condition", _publish_condition, tables, "check, register and store a SQL condition")
     for argument in ("client", "label", "condition"):
         condition.add_argument(argument)
-    for job in (publish, condition):
+    for job in (publish, views, condition):
         job.add_argument("--clients", nargs="+", required=True, help="the clients that may own filters")
 
     stream = add_job("stream", _stream, tables, "take in newly arrived files and update a stored result")
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the Parquet files arrive")
-    stream.add_argument("--buckets", type=int, default=HOUSEHOLD_BUCKETS, help="partitions of a new household table")
 
     pair = add_job("pair-purchases", _pair_purchases, None, "pair arriving purchases with their arriving panel rows")
     pair.add_argument("--purchases", required=True, help="folder in which the movements arrive")

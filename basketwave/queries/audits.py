@@ -6,7 +6,9 @@ from basketwave.analyses import audits
 from basketwave.operators.periods import Calendar, available_periods
 from basketwave.operators.weights import weight_waves
 from basketwave.plans.kpi_run import continuous_weights
+from basketwave.plans.month_store import MonthStore
 from basketwave.queries.defaults import DURATIONS, MAIN_PANEL, QUARTER_ENDS
+from basketwave.sources.folders import work_folder
 from basketwave.sources.warehouse import Warehouse
 
 
@@ -54,3 +56,10 @@ def panel_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel's monthly size, with the households that joined, returned or fell silent."""
     return audits.turnover(Warehouse.from_folder(spark, data_dir)["weights_monthly"])
+
+
+def panel_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dated tables into a store that is kept by month, and return its control totals."""
+    store = MonthStore(spark, work_folder(spark, "month-store"))
+    store.load(Warehouse.from_folder(spark, data_dir))
+    return store.control_sheet()

@@ -114,3 +114,18 @@ PANEL_TURNOVER = """
            count(*) FILTER (now AND ever AND NOT last_month) AS returned,
            count(*) FILTER (last_month AND NOT now) AS fell_silent
     FROM states GROUP BY ALL"""
+
+PANEL_STORE_LOAD = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, date_trunc('month', {day})::DATE AS month_start, count(*) AS n_rows,
+               count(DISTINCT {key}) AS n_keys, sum({amount}::DOUBLE) AS control_sum
+        FROM {table} GROUP BY month_start"""
+    for table, day, key, amount in (
+        ("movements", "movedate", "(id_rec, movedate)", "valuetot"),
+        ("movement_panel", "movedate", "(id_rec, movedate)", "rwcompen"),
+        ("axis_movement", "movedate", "(id_rec, movedate)", "NULL"),
+        ("weights_monthly", "dt_start", "hhkey", "continuo"),
+        ("weights_continuous", "dt_start", "hhkey", "continuo"),
+        ("households", "dt_record", "hhkey", "NULL"),
+        ("axis_household", "dt_record", "hhkey", "NULL"),
+    )
+)

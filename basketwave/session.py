@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Most aggregations here have millions of groups, which only ever miss the small first-level hash map.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Streams remember every purchase, which outgrows the heap. RocksDB keeps it on disk and saves only what changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

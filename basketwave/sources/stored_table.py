@@ -8,12 +8,11 @@ table as it was. Earlier deliveries each have a receipt under ``receipts``.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketwave.functions.text import quoted
@@ -21,9 +20,6 @@ from basketwave.sources.folders import Location, no_rows, unique_name
 
 _PART = "part"
 
-# A partition that appends have spread over this many folders has its newer ones merged.
-_CROWDED = 16
-
 
 @dataclass(frozen=True)
 class _Index:
@@ -40,20 +36,11 @@ class StoredTable:
 
     ``partition`` is a SQL expression over the table's columns; a partition is named by its value as
     text. There must be one writer at a time: a second one is noticed only where the file system
-    renames atomically. ``on_merge`` may thin out the rows of folders that are being merged.
+    renames atomically.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition: str,
-        *,
-        on_merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str) -> None:
         self._spark = spark
-        self._on_merge = on_merge
         self._root = Location.at(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._index = _Index(partition, self._schema.fieldNames())
@@ -69,20 +56,19 @@ class StoredTable:
         """The partitions that hold rows."""
         return sorted(self._index.folders)
 
-    @property
-    def version(self) -> int:
-        """A number that rises with every update."""
-        return self._index.version
-
-    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """How many of these rows fall in each partition."""
-        return dict(rows.groupBy(F.expr(f"string({self._index.partition})")).count().collect())
-
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The whole table or some of its partitions. Later updates do not change the result."""
         names = self.partitions if partitions is None else sorted(set(map(str, partitions)))
         return self._scan([folder for name in names for folder in self._index.folders.get(name, [])])
 
+    def read_partitioned(self, column: str, kind: str) -> DataFrame:
+        """The whole table with its partition as a ``column`` of a SQL type. A filter on that skips whole folders."""
+        schema = StructType([*self._schema, *StructType.fromDDL(f"{_PART} {kind}")])
+        rows = no_rows(self._spark, schema)
+        if paths := [(self._root / folder).path for folders in self._index.folders.values() for folder in folders]:
+            rows = self._spark.read.schema(schema).option("basePath", (self._root / "data").path).parquet(*paths)
+        return rows.selectExpr(*map(quoted, self._index.columns), f"{_PART} AS {column}")
+
     def has(self, delivery: str) -> bool:
         """Whether an update under this name has been applied."""
         return delivery == self._index.delivery or self._receipt(delivery).exists()
@@ -95,9 +81,9 @@ class StoredTable:
         """Add rows, unless ``delivery`` has been applied before."""
         if delivery is not None and self.has(delivery):
             return
-        self._merge_crowded()
-        update = self._write(rows)
-        self._commit(self._extended(self._index.folders, update), delivery, update)
+        update, folders = self._write(rows), self._index.folders
+        extended = {name: [*folders.get(name, []), folder] for name, folder in self._written(update).items()}
+        self._commit(folders | extended, delivery, update)
 
     def replace(self, rows: DataFrame, partitions: Iterable[object] = (), delivery: str | None = None) -> None:
         """Replace the partitions that ``rows`` fall in, unless ``delivery`` has been applied before.
@@ -116,22 +102,6 @@ class StoredTable:
         written = (self._written(f"data/{name}").values() for name in (self._root / "data").names())
         return [(self._root / folder).path for folders in written for folder in folders if folder not in used]
 
-    def _merge_crowded(self) -> None:
-        """Old folders stay while they outweigh all newer ones, so small appends never rewrite a large table."""
-        folders, merged = dict(self._index.folders), []
-        for name, own in self._index.folders.items():
-            if len(own) >= _CROWDED:
-                sizes = [(self._root / folder).size() for folder in own]
-                stay = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(own) - 2)
-                folders[name] = own[:stay]
-                merged += own[stay:]
-        if merged:
-            update = self._write(self._on_merge(self._scan(merged)))
-            self._commit(self._extended(folders, update), None, update)
-
-    def _extended(self, folders: dict[str, list[str]], update: str) -> dict[str, list[str]]:
-        return folders | {name: [*folders.get(name, []), folder] for name, folder in self._written(update).items()}
-
     def _receipt(self, delivery: str) -> Location:
         return self._root / "receipts" / f"{quote(delivery, safe='')}.txt"
 
@@ -149,7 +119,7 @@ class StoredTable:
         return self._spark.read.schema(self._schema).parquet(*(f"{root}/{folder}" for folder in folders))
 
     def _write(self, rows: DataFrame) -> str:
-        update = f"data/{unique_name('update')}"
+        update = f"data/written_by={unique_name('update')}"
         placed = rows.selectExpr(
             *(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self._schema),
             f"{self._index.partition} AS {_PART}",
@@ -162,13 +132,7 @@ class StoredTable:
         if delivery is None and folders == previous.folders:
             return
         if previous.delivery is not None and not self._receipt(previous.delivery).exists():
-            self._publish(previous.update, self._receipt(previous.delivery))
+            self._receipt(previous.delivery).publish_text(previous.update)
         index = _Index(previous.partition, previous.columns, previous.version + 1, folders, delivery, update)
-        self._publish(json.dumps(asdict(index)), self._root / "index" / f"{index.version:012d}.json")
+        (self._root / "index" / f"{index.version:012d}.json").publish_text(json.dumps(asdict(index)))
         self._index = index
-
-    def _publish(self, text: str, target: Location) -> None:
-        """Create a file that is never seen half written."""
-        draft = self._root / unique_name("_draft")
-        draft.write_text(text)
-        draft.move_to(target)

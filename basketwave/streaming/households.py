@@ -3,35 +3,30 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwave.operators.filters import rule_members
-from basketwave.streaming.job import HOUSEHOLD_BUCKETS, StreamJob, household_bucket
+from basketwave.operators.filters import rules_met
+from basketwave.streaming.job import StatefulJob
 
 
-class FilterMembers(StreamJob):
+class FilterMembers(StatefulJob):
     """Who meets each valid request on their latest snapshot date, whatever order the snapshots come in.
 
-    Beside its memberships, the table holds a row with a null request for every household. It
-    deletes the memberships of one that no longer meets a rule, and keeps an older snapshot from reviving them.
+    The state is the last date on which a household met each rule, and under a null request the last on
+    which it was seen at all. That row deletes the memberships of a household that no longer meets a
+    rule, and keeps an older snapshot from reviving them. The requests are read when the job starts.
     """
 
-    def __init__(self, requests: DataFrame, folder: str, buckets: int = HOUSEHOLD_BUCKETS) -> None:
+    KEYS = ["request_id", "hhkey"]
+    SCHEMA = "request_id bigint, hhkey bigint, dt_record date"
+
+    def __init__(self, requests: DataFrame, folder: str) -> None:
         super().__init__(requests.sparkSession, folder)
         self._requests = requests
-        schema = "request_id bigint, hhkey bigint, dt_record date"
-        self._members = self._keyed_table("members", schema, household_bucket(buckets), ["hhkey"])
-
-    def apply(self, batch: DataFrame, delivery: str) -> None:
-        matches = rule_members(batch, self._requests).withColumnRenamed("dt_year", "dt_record")
-        seen = batch.selectExpr("bigint(NULL) AS request_id", "hhkey", "dt_record")
-        last_met = (
-            self._members.matching(seen)
-            .unionByName(matches)
-            .unionByName(seen)
-            .groupBy("hhkey", "request_id")
-            .agg(F.max("dt_record").alias("dt_record"))
-        )
-        current = last_met.withColumn("last_seen", F.max("dt_record").over(Window.partitionBy("hhkey")))
-        self._members.update(current.where("dt_record = last_seen"), delivery)
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        met = rules_met(stream, self._requests).selectExpr("*", "explode(concat(met, array(NULL))) AS request_id")
+        return met.groupBy(*self.KEYS).agg(F.max("dt_record").alias("dt_record"))
 
     def result(self) -> DataFrame:
-        return self._members.read().where("request_id IS NOT NULL")
+        # Dates only ever rise, so the rows with a household's greatest date are current whichever batch wrote them.
+        dated = self.changes().withColumn("last_seen", F.max("dt_record").over(Window.partitionBy("hhkey")))
+        return dated.where("dt_record = last_seen AND request_id IS NOT NULL").drop("batch", "last_seen").distinct()

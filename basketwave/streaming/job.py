@@ -2,26 +2,17 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketwave.sources.keyed_table import KeyedTable
+from basketwave.sources.folders import Location, no_rows
 from basketwave.sources.schemas import TABLES
 from basketwave.sources.stored_table import StoredTable
 
 # By default Spark passes over files that are a week older than the newest, as a late copy may well be.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
-HOUSEHOLD_BUCKETS = 16
-
-
-def household_bucket(buckets: int) -> str:
-    """The partition of a table with rows per household; a batch scans only the buckets it has households in.
-
-    The number is fixed when the table is first written. A large panel wants thousands.
-    """
-    return f"pmod(xxhash64(hhkey), {buckets})"
-
 
 def table_stream(spark: SparkSession, name: str, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a panel table as they land in ``inbox`` or its sub-folders."""
@@ -46,9 +37,6 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, partition: str) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/{name}", schema, partition)
 
-    def _keyed_table(self, name: str, schema: str, partition: str, keys: list[str]) -> KeyedTable:
-        return KeyedTable(self._spark, f"{self._folder}/{name}", schema, partition, keys)
-
     @abstractmethod
     def apply(self, batch: DataFrame, delivery: str) -> None:
         """Take in one batch of rows; a ``delivery`` that has been applied before changes nothing."""
@@ -59,10 +47,55 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on where the last run stopped: at an interval such as '10 minutes', or else until caught up."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self._folder}/checkpoint")
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self._folder}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.foreachBatch(lambda batch, number: self.apply(batch, f"batch-{number}")).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in all that has arrived, then stop."""
         self.start(stream).awaitTermination()
+
+
+class StatefulJob(StreamJob):
+    """A job whose state lies in Spark's state store, without a watermark, so that no row is ever too late.
+
+    A batch writes the new rows of just the ``KEYS`` that it touches, as plain Parquet under
+    ``changes/batch=<number>``, and reads nothing that earlier batches wrote. Other jobs can follow
+    these folders as a feed of changes. A key's current rows are those of its latest batch.
+    """
+
+    KEYS: list[str]
+    SCHEMA: str
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._changes = Location.at(spark, folder) / "changes"
+
+    @abstractmethod
+    def updates(self, stream: DataFrame) -> DataFrame:
+        """The stateful query, which gives all rows of each key that a batch touches."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        return super().start(self.updates(stream), every)
+
+    def apply(self, batch: DataFrame, delivery: str) -> None:
+        """Store one batch of :meth:`updates`."""
+        target = self._changes / delivery.replace("-", "=")
+        if target.exists():
+            # The state store moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+            return
+        with self._changes.staging() as staging:
+            batch.write.parquet((staging / "rows").path)
+            (staging / "rows").move_to(target)
+
+    def changes(self) -> DataFrame:
+        """All rows ever written, each with the number of its ``batch``."""
+        schema = f"{self.SCHEMA}, batch bigint"
+        if not self._changes.exists():
+            return no_rows(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(self._changes.path)
+
+    def result(self) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.KEYS).orderBy(F.desc("batch")))
+        return self.changes().withColumn("age", age).where("age = 1").drop("age", "batch")

@@ -1,112 +1,73 @@
 """Streams of purchase items, assembled into trips, buyer histories and weighted purchases."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwave.functions.arithmetic import sums
-from basketwave.operators.arrivals import Arrivals
-from basketwave.operators.axes import POSITION, position_purchases
-from basketwave.operators.joins import shuffled, uncounted
-from basketwave.operators.purchases import PURCHASE, TRIP
-from basketwave.streaming.job import HOUSEHOLD_BUCKETS, StreamJob, household_bucket
+from basketwave.operators.axes import POSITION
+from basketwave.operators.joins import uncounted
+from basketwave.operators.purchases import PURCHASE, TRIP, distinct_purchases
+from basketwave.streaming.job import StatefulJob
 
-_MONTH = "trunc(movedate, 'month')"
-_BUYER = ["hhkey", *POSITION]
+# A histogram with more bins than there can be values never merges two, so it is an exact count per value.
+_A_BIN_PER_VALUE = 2**31 - 1
 
 
-def _unseen(rows: DataFrame, seen: DataFrame, keys: list[str]) -> DataFrame:
-    """One row for each key that is not in ``seen``. Rows with equal keys must be copies."""
-    both = rows.unionByName(seen.selectExpr(*keys, "true AS seen"), allowMissingColumns=True)
-    others = (F.expr(f"max({name}) AS {name}") for name in both.columns if name not in keys)
-    return both.groupBy(*keys).agg(*others).where("seen IS NULL").drop("seen")
-
-
-class Trips(StreamJob):
+class Trips(StatefulJob):
     """Shopping trips from a stream of movements. An item sent twice counts once, and a late one updates its trip."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        trip = "hhkey bigint, movedate date, id_shop bigint"
-        amounts = "raw_value double, packs double, last_loaded_at timestamp_ntz"
-        self._items = self._table("items", f"id_rec bigint, {trip}, {amounts}", _MONTH)
-        self._trips = self._keyed_table("trips", f"{trip}, n_items bigint, {amounts}", _MONTH, TRIP)
-
-    def apply(self, batch: DataFrame, delivery: str) -> None:
-        arrivals = Arrivals.of(batch)
-        items = batch.withColumnsRenamed({"valuetot": "raw_value", "number": "packs", "loaded_at": "last_loaded_at"})
-        self._items.append(_unseen(items, arrivals.narrow(self._items.read(arrivals.months)), PURCHASE), delivery)
-
-        new_items = self._items.rows_of(delivery).drop("id_rec").withColumn("n_items", F.lit(1))
-        trips = (
-            self._trips.matching(new_items)
-            .unionByName(new_items)
-            .groupBy(*TRIP)
-            .agg(*sums("n_items", "raw_value", "packs"), F.max("last_loaded_at").alias("last_loaded_at"))
+    KEYS = TRIP
+    SCHEMA = """hhkey bigint, movedate date, id_shop bigint,
+        n_items bigint, raw_value double, packs double, last_loaded_at timestamp_ntz"""
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        items = distinct_purchases(stream.select("id_rec", *TRIP, "valuetot", "number", "loaded_at"))
+        return items.groupBy(*TRIP).agg(
+            F.count("*").alias("n_items"),
+            F.sum("valuetot").alias("raw_value"),
+            F.sum("number").alias("packs"),
+            F.max("loaded_at").alias("last_loaded_at"),
         )
-        self._trips.update(trips, delivery)
-
-    def result(self) -> DataFrame:
-        return self._trips.read()
 
 
-class RepeatBuyers(StreamJob):
-    """Per position and household, its trips and the dates of its first, second and last, from a stream of movements."""
-
-    def __init__(self, axis: DataFrame, folder: str, buckets: int = HOUSEHOLD_BUCKETS) -> None:
-        super().__init__(axis.sparkSession, folder)
-        self._axis = axis
-        buyer = "id_axis bigint, position_number bigint, hhkey bigint"
-        self._trips = self._table("trips", f"{buyer}, movedate date, id_shop bigint", _MONTH)
-        history = "n_trips bigint, first_date date, repeat_date date, last_date date"
-        self._buyers = self._keyed_table("buyers", f"{buyer}, {history}", household_bucket(buckets), _BUYER)
-
-    def apply(self, batch: DataFrame, delivery: str) -> None:
-        arrivals = Arrivals.of(batch)
-        trip = [*TRIP, *POSITION]
-        trips = position_purchases(batch, arrivals.narrow(self._axis)).select(*trip)
-        seen = arrivals.narrow(self._trips.read(arrivals.months), ["hhkey", "movedate"])
-        self._trips.append(_unseen(trips, seen, trip), delivery)
-
-        new_trips = self._trips.rows_of(delivery)
-        self._buyers.update(_with_trips(self._buyers.matching(new_trips), new_trips), delivery)
-
-    def result(self) -> DataFrame:
-        return self._buyers.read()
+class RepeatBuyers(StatefulJob):
+    """Per position and household, its trips and the dates of its first, second and last, from a stream of movements.
 
+    A buyer's state is bounded by the calendar: the days with a trip, and two of the first day's shops.
+    Every batch scans the axis, and one under Spark's broadcast threshold does so without shuffling it.
+    """
 
-def _with_trips(buyers: DataFrame, new_trips: DataFrame) -> DataFrame:
-    """The buyers updated by trips that they do not hold yet.
+    KEYS = [*POSITION, "hhkey"]
+    SCHEMA = """id_axis bigint, position_number bigint, hhkey bigint,
+        n_trips bigint, first_date date, repeat_date date, last_date date"""
 
-    Each day of new trips becomes a small history of its own, so a buyer's rows are bounded by the
-    calendar. Its second trip is the earliest history's second or another one's first.
-    """
-    days = new_trips.groupBy(*_BUYER, F.col("movedate").alias("first_date")).agg(F.count("*").alias("n_trips"))
-    histories = buyers.unionByName(
-        days.selectExpr("*", "if(n_trips > 1, first_date, NULL) AS repeat_date", "first_date AS last_date")
-    )
-    return (
-        histories.withColumn("place", F.row_number().over(Window.partitionBy(*_BUYER).orderBy("first_date")))
-        .groupBy(*_BUYER)
-        .agg(
-            *sums("n_trips"),
-            F.min("first_date").alias("first_date"),
-            F.expr("min(if(place = 1, repeat_date, first_date)) AS repeat_date"),
-            F.max("last_date").alias("last_date"),
+    def __init__(self, axis: DataFrame, folder: str) -> None:
+        super().__init__(axis.sparkSession, folder)
+        self._axis = axis.select(*PURCHASE, *POSITION)
+
+    def updates(self, stream: DataFrame) -> DataFrame:
+        placed = distinct_purchases(stream.select("id_rec", *TRIP)).join(self._axis, PURCHASE)
+        trips = placed.select(*TRIP, *POSITION).dropDuplicates()
+        histories = trips.groupBy(*self.KEYS).agg(
+            F.count("*").alias("n_trips"),
+            F.expr("sort_array(collect_set(movedate)) AS days"),
+            F.expr("min(struct(movedate, id_shop)).id_shop AS lowest_first_shop"),
+            F.expr("max(struct(-unix_date(movedate), id_shop)).id_shop AS highest_first_shop"),
         )
-    )
+        repeat_date = "get(days, int(lowest_first_shop <=> highest_first_shop)) AS repeat_date"
+        dates = "days[0] AS first_date", repeat_date, "array_max(days) AS last_date"
+        return histories.selectExpr(*self.KEYS, "n_trips", *dates)
 
 
-class CompensatedPurchases(StreamJob):
+class CompensatedPurchases(StatefulJob):
     """Purchases paired with their panel rows, whichever arrives first; until then a purchase is not ``matched``.
 
-    The stored pairs are also the job's state: each says how often its purchase and its panel row
-    have arrived, and a side that is still missing is null.
+    The state counts how often a purchase, and each of its compensation weights, has arrived. Equal pairs
+    are stored as one row with their number of ``copies``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        purchase = "id_rec bigint, movedate date, hhkey bigint, valuetot double, purchase_rows bigint"
-        self._pairs = self._keyed_table("pairs", f"{purchase}, rwcompen double, panel_rows bigint", _MONTH, PURCHASE)
+    KEYS = PURCHASE
+    SCHEMA = """id_rec bigint, movedate date, hhkey bigint, valuetot double,
+        rwcompen double, compensated_value double, matched boolean, copies double"""
 
     @staticmethod
     def both(movements: DataFrame, movement_panel: DataFrame, panel: int) -> DataFrame:
@@ -116,33 +77,22 @@ class CompensatedPurchases(StreamJob):
         weights = panel_rows.selectExpr(*PURCHASE, "rwcompen", "false AS is_purchase")
         return purchases.unionByName(weights, allowMissingColumns=True)
 
-    def apply(self, batch: DataFrame, delivery: str) -> None:
-        rows = self._pairs.matching(batch).unionByName(batch, allowMissingColumns=True)
-        purchases = (
-            rows.where("is_purchase OR purchase_rows > 0")
-            .groupBy(*PURCHASE)
-            .agg(
-                F.max("hhkey").alias("hhkey"),
-                F.max("valuetot").alias("valuetot"),
-                F.expr("zeroifnull(max(purchase_rows)) + count(is_purchase) AS purchase_rows"),
-            )
-        )
-        weights = (
-            rows.where("NOT is_purchase OR panel_rows > 0")
-            .groupBy(*PURCHASE, "rwcompen")
-            .agg(F.expr("zeroifnull(max(panel_rows)) + count(is_purchase) AS panel_rows"))
+    def updates(self, stream: DataFrame) -> DataFrame:
+        sides = stream.groupBy(*PURCHASE).agg(
+            F.max("hhkey").alias("hhkey"),
+            F.max("valuetot").alias("valuetot"),
+            F.count_if("is_purchase").alias("purchase_rows"),
+            F.expr("count_if(NOT is_purchase) > 0 AS matched"),
+            F.expr(f"histogram_numeric(rwcompen, {_A_BIN_PER_VALUE}) AS weights"),
+            F.expr("count_if(NOT is_purchase AND rwcompen IS NULL) AS null_weights"),
         )
-        self._pairs.update(purchases.join(shuffled(weights), PURCHASE, "full"), delivery)
+        # A purchase that is still alone counts as one pair without a weight.
+        weightless = "struct(double(NULL) AS x, double(if(matched, null_weights, 1)) AS y)"
+        pairs = sides.selectExpr("*", f"inline(array_append(nvl(weights, array()), {weightless})) AS (rwcompen, n)")
+        figures = "valuetot * rwcompen AS compensated_value", "matched", "purchase_rows * n AS copies"
+        return pairs.selectExpr(*PURCHASE, "hhkey", "valuetot", "rwcompen", *figures).where("copies > 0")
 
     def result(self) -> DataFrame:
-        pairs = self._pairs.read().selectExpr(
-            *PURCHASE,
-            "hhkey",
-            "valuetot",
-            "rwcompen",
-            "valuetot * rwcompen AS compensated_value",
-            "panel_rows IS NOT NULL AS matched",
-            "double(purchase_rows) * coalesce(panel_rows, 1) AS copies",
-        )
+        pairs = super().result()
         # Only the repeated pairs need the shuffle that deals out their copies.
         return pairs.where("copies = 1").drop("copies").union(uncounted(pairs.where("copies > 1"), *PURCHASE))

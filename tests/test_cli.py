@@ -120,3 +120,19 @@ def test_an_export_folder_is_watched(spark, run, tmp_path):
     run("watch-exports {out}/inbox --output {out}/stack")
     stack = StackedExports(spark, str(inbox), str(tmp_path / "stack")).result()
     assert rows_of(stack, "hh_filter", "month_end", "value", "buyers") == [("rural.csv", date(2023, 3, 1), 2, None)]
+
+
+def test_a_loaded_store_and_a_live_view_feed_the_reports(spark, run, awkward_folder, tmp_path):
+    spark.read.parquet(f"{awkward_folder}/households.parquet").write.saveAsTable("snapshots_for_jobs")
+    run("load-store {tables} --output {out}/store --months 2023-03")
+    (sheet,) = (tmp_path / "store" / "control_sheets").iterdir()
+    assert rows_of(spark.read.parquet(str(sheet)).select("month_start").distinct()) == [(date(2023, 3, 1),)]
+    run("publish-views {tables} --output {out}/views --households snapshots_for_jobs --clients acct_food")
+    run("restore-views --output {out}/views --households snapshots_for_jobs")
+
+    month = "{tables} --store {out}/store --durations 1"
+    run(f"report {month} --output {{out}}/reports --view {{out}}/views snapshots_for_jobs acct_food Villages")
+    reports = spark.read.parquet(f"{tmp_path}/reports").selectExpr("string(month_end)", "id_flt")
+    assert rows_of(reports.distinct()) == [("2023-03-01", 7)]
+    run(f"group-report {month} --output {{out}}/groups --packing-codes 1 2 3")
+    assert spark.read.parquet(f"{tmp_path}/groups").groupBy().sum("value_share").first()[0] == pytest.approx(100)

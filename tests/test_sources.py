@@ -73,12 +73,11 @@ def test_a_delivery_is_applied_once(open_table, rows):
     assert rows_of(open_table().rows_of("tuesday")) == [("a", 2)]
 
 
-def test_many_small_appends_are_compacted(open_table, rows, monkeypatch):
-    monkeypatch.setattr("basketwave.sources.stored_table._CROWDED", 3)
-    for amount in [*range(4), 0, 2]:
-        open_table().append(rows(f"('a', {amount})"), f"day/{amount}")
-    assert rows_of(open_table().read(), "amount") == [(0,), (1,), (2,), (3,)]
-    assert len(open_table().read().inputFiles()) == 2
+def test_partitions_of_several_updates_are_read_as_one_partitioned_table(open_table, rows):
+    open_table().append(rows("('a', 1), ('b', 2)"), "day/1")
+    open_table().append(rows("('a', 3)"), "day/2")
+    open_table().replace(rows("('b', 4)"))
+    assert rows_of(open_table().read_partitioned("place", "string")) == [("a", 1, "a"), ("a", 3, "a"), ("b", 4, "b")]
 
 
 def test_an_update_that_is_cut_short_is_invisible(open_table, rows, monkeypatch):

@@ -3,7 +3,6 @@
 import subprocess
 import sys
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 
 from basketwave import Calendar, position_kpis
 from basketwave.sources.folders import Location
-from basketwave.sources.keyed_table import KeyedTable
 from basketwave.streaming.exports import StackedExports, _folder_listing
 from basketwave.streaming.households import FilterMembers
 from basketwave.streaming.job import table_stream
@@ -63,7 +61,7 @@ def stop_and_resume(monkeypatch):
 
     def move_and_stop(source, target):
         move_to(source, target)
-        if "/index/" in target.path:
+        if "/index/" in target.path or "/batch=" in target.path:
             raise OSError("stopped")
 
     def run(new_job, stream):
@@ -155,13 +153,15 @@ def test_purchases_and_panel_rows_pair_up_whichever_comes_first(spark, tmp_path,
     ]
 
 
-def test_repeats_multiply_pairs_even_if_they_arrive_in_different_batches(spark, folder):
+def test_repeats_multiply_pairs_even_if_they_arrive_in_different_batches(spark, tmp_path, folder):
     item = ITEMS["movements"][0]
     batches = (([item], [item, {**item, "rwcompen": 2.0}]), ([item, item], []), ([], [item]))
+    inboxes = Inbox(spark, tmp_path, "movements"), Inbox(spark, tmp_path, "movement_panel")
     job = CompensatedPurchases(spark, folder)
-    for number, (movements, panel_rows) in enumerate(batches):
-        batch = job.both(table(spark, "movements", movements), table(spark, "movement_panel", panel_rows), panel=1)
-        job.apply(batch, str(number))
+    for batch in batches:
+        for inbox, rows in zip(inboxes, batch):
+            inbox.deliver(rows)
+        job.catch_up(job.both(*(inbox.stream for inbox in inboxes), panel=1))
     assert rows_of(job.result(), "compensated_value") == [(10,)] * 6 + [(20,)] * 3
 
 
@@ -193,42 +193,25 @@ def test_the_export_listing_loads_where_the_library_is_not_installed():
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(_folder_listing()), check=True)
 
 
-def stored_rows(folder):
-    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
-
-
 @pytest.mark.parametrize("kind", ["trips", "repeat buyers", "pairs", "members"])
-def test_a_small_batch_writes_few_rows_to_a_large_table(spark, folder, kind):
+def test_a_small_batch_writes_few_rows_to_a_large_table(spark, tmp_path, folder, kind):
     items = purchases(*({"hhkey": n % 2000, "movedate": JANUARY, "id_shop": n // 2001} for n in range(2003)))
-    rows = table(spark, "movements", items["movements"])
-    rule = {"request_id": 7, "rule_kind": "in", "attrs": ["home"], "vals": ["village"]}
-    job, rows = {
-        "trips": lambda: (Trips(spark, folder), rows),
-        "repeat buyers": lambda: (RepeatBuyers(table(spark, "axis_movement", items["axis_movement"]), folder), rows),
-        "pairs": lambda: (
-            CompensatedPurchases(spark, folder),
-            CompensatedPurchases.both(rows, table(spark, "movement_panel", items["movement_panel"]), panel=1),
-        ),
-        "members": lambda: (
-            FilterMembers(table(spark, "filter_requests", [rule]), folder),
-            rows.selectExpr("id_rec", "hhkey", "movedate + int(id_rec) AS dt_record", "'village' AS home"),
-        ),
+    rows = [row | {"dt_record": MAY if row["id_rec"] >= 2000 else JANUARY, "age_2": "3"} for row in items["movements"]]
+    rule = {"request_id": 7, "rule_kind": "in", "attrs": ["age_2"], "vals": ["3"]}
+    job = {
+        "trips": lambda: Trips(spark, folder),
+        "repeat buyers": lambda: RepeatBuyers(table(spark, "axis_movement", rows), folder),
+        "pairs": lambda: CompensatedPurchases(spark, folder),
+        "members": lambda: FilterMembers(table(spark, "filter_requests", [rule]), folder),
     }[kind]()
-    job.apply(rows.where("id_rec < 2000"), "large")
-    before = stored_rows(folder)
-    job.apply(rows.where("id_rec >= 2000"), "small")
-    assert before >= 2000 and 3 <= stored_rows(folder) - before <= 6
-
-
-def test_merging_folders_drops_superseded_rows_and_spares_the_large_one(spark, folder):
-    def keyed():
-        return KeyedTable(spark, folder, "id bigint, value int", "'all'", ["id"])
-
-    keyed().update(spark.range(50_000).selectExpr("id", "0 AS value"), "large")
-    large = set(keyed().read().inputFiles())
-    for number in range(1, 19):
-        keyed().update(spark.range(2).selectExpr("nullif(id, 1) AS id", f"{number} AS value"), str(number))
-    assert rows_of(keyed().read().where("value > 0")) == [(None, 18), (0, 18)]
-    assert keyed().read().count() == 50_001
-    assert large < set(keyed().read().inputFiles()) and len(keyed().read().inputFiles()) <= 6
-    assert stored_rows(folder) < 50_100
+    names = {"pairs": ["movements", "movement_panel"], "members": ["households"]}.get(kind, ["movements"])
+    inboxes = [Inbox(spark, tmp_path, name) for name in names]
+    streams = [inbox.stream for inbox in inboxes]
+    assert job.result().isEmpty()
+    for delivery in (rows[:2000], rows[2000:]):
+        for inbox in inboxes:
+            inbox.deliver(delivery)
+        job.catch_up(job.both(*streams, panel=1) if kind == "pairs" else streams[0])
+    written = dict(job.changes().groupBy("batch").count().collect())
+    # One of the three late items joins a known trip, which changes no buyer.
+    assert written[0] >= 2000 and written[1] == {"repeat buyers": 2, "members": 6}.get(kind, 3)
