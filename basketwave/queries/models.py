@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwave.models.clusters import as_household_axis, shopper_types, spend_profiles
+from basketwave.models.dirichlet import brand_norms
 from basketwave.models.elasticity import price_elasticities
 from basketwave.models.income import impute_income
 from basketwave.models.lifetime import project_buyers
@@ -31,6 +32,12 @@ def penetration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return half_year_forecast(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)))
 
 
+def brand_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's yearly penetration and frequency, beside those that are normal for a brand of its share."""
+    tables = Warehouse.from_folder(spark, data_dir)
+    return brand_norms(*purchases_and_sample(tables), tables["axis_data"])
+
+
 def continuous_weight_raking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's continuous sample, rebalanced to match the full panel by stratum and shopper age."""
     households = raking_frame(Warehouse.from_folder(spark, data_dir), REPORT_YEAR, MAIN_PANEL)
