@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
 PLAIN, MAIN, ARTICLE, FURNITURE = range(4)
 
-_MAX_WRAPPERS = 4
-_SHORTEST_PAGE = 500
+HEADINGS = frozenset(b"h1 h2 h3 h4 h5 h6".split())
 
 # Elements that do not end a block of text, and elements that have no content.
 _INLINE = frozenset(
@@ -28,8 +28,16 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
-# Classes such as has-sidebar and tag-social describe a wrapper or an article, and do not name its role.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+# The furniture that is unique to a page, so that only its markup can give it away.
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts sponsored".split())
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+# Words that add nothing to the meaning of a class, as in share-buttons.
+_BOX_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons container content entry form inner item items "
+    "left link links list panel post posts right section site text top wrap wrapper".split()
+)
+# Classes such as has-sidebar, tag-social and comments-open describe a wrapper or an article, and do not name its role.
+_DESCRIPTIVE = re.compile("(has|with|no|tag|category)-.*|.*-(open|closed|enabled|disabled)")
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -48,6 +56,7 @@ class Block(NamedTuple):
 
     That is the outermost article around it, or else the element's parent. ``span`` has the positions
     at which the container opens and closes, so it takes in the openings of all containers inside it.
+    A block of an article is ``suspect`` under a label that may name furniture or a topic, such as related-work.
     """
 
     text: bytes
@@ -56,12 +65,27 @@ class Block(NamedTuple):
     span: list[int]
     region: int
     mostly_links: bool
+    suspect: bool
+
+
+@dataclass(slots=True)
+class _Holder:
+    """The page or a piece of furniture, with the ``blocks`` that are in no further piece inside it."""
+
+    number: int
+    outer: _Holder | None
+    may_wrap: bool = True
+    has_article: bool = False
+    blocks: list[Block] = field(default_factory=list)
+
+    def body_size(self) -> int:
+        """The bytes of running text."""
+        return sum(len(block.text) for block in self.blocks if not block.mostly_links and block.tag not in HEADINGS)
 
 
 class _Element(NamedTuple):
     """An open element: the tag, setting and span of its own text as ``place``, and those of its children's.
 
-    ``furnished_by`` is the number of the element that made this region furniture, or else 0.
     Its own ``span`` is shared with the blocks that it contains, and gets its end when the element closes.
     """
 
@@ -71,18 +95,19 @@ class _Element(NamedTuple):
     inner: tuple
     region: int
     linked: bool
-    furnished_by: int
+    suspect: bool
+    holder: _Holder
 
 
 def page_blocks(html: str) -> list[Block]:
     """The blocks in page order as UTF-8, with references decoded and white space collapsed and trimmed.
 
-    What looks like furniture but holds a title and most of the text, as a form around a whole page does, is a wrapper.
+    What looks like furniture but holds the page's own text, as a form around a whole page does, is a wrapper.
+    One reading finds all wrappers, however many they are and however short the text is.
     """
-    wrappers: set[int] = set()
-    while (wrapper := (page := _read(html, wrappers)).wrapper()) and len(wrappers) < _MAX_WRAPPERS:
-        wrappers.add(wrapper)
-    return page.blocks
+    page = _read(html, set())
+    wrappers = page.wrappers()
+    return (_read(html, wrappers) if wrappers else page).blocks
 
 
 def _read(html: str, wrappers: set[int]) -> _Page:
@@ -107,22 +132,35 @@ class _Page:
     def __init__(self, wrappers: set[int], length: int) -> None:
         self.blocks: list[Block] = []
         self._wrappers = wrappers
-        self._furnished_by: list[int] = []
+        self._holders = [_Holder(0, None)]
         self._end = length + 1
         whole = [0, self._end]
-        self._path = [_Element("", whole, (b"", b"", whole), (b"", whole), PLAIN, False, 0)]
+        self._path = [_Element("", whole, (b"", b"", whole), (b"", whole), PLAIN, False, False, self._holders[0])]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._home = self._path[0]
 
-    def wrapper(self) -> int:
-        """The number of the piece of furniture that holds a title and most of the text, or else 0."""
-        titled = {number for number, block in zip(self._furnished_by, self.blocks) if number and block.tag == b"h1"}
-        sizes = Counter()
-        for number, block in zip(self._furnished_by, self.blocks) if titled else ():
-            sizes[number] += 0 if block.mostly_links else len(block.text)
-        return next((number for number in titled if 2 * sizes[number] > max(sizes.total(), _SHORTEST_PAGE)), 0)
+    def wrappers(self) -> set[int]:
+        """The numbers of the pieces of furniture around the page's own text, unless an article lies outside all.
+
+        That text is in the holder with the most running text: the page, or a piece that has an article,
+        the page's highest heading, or else its only paragraphs. Adverts and comments never hold it.
+        """
+        page, *pieces = self._holders
+        if page.has_article:
+            return set()
+        for piece in pieces:
+            piece.may_wrap &= piece.outer.may_wrap
+        open_to_it = [holder for holder in self._holders if holder.may_wrap and holder.body_size()]
+        tags = [{block.tag for block in holder.blocks} for holder in open_to_it]
+        title = min(HEADINGS.intersection(set().union(*tags)), default=None if page.body_size() else b"p")
+        titled = [holder for holder, own in zip(open_to_it, tags) if holder.has_article or title in own]
+        holder, numbers = max([page, *titled], key=_Holder.body_size), set()
+        while holder is not page:
+            numbers.add(holder.number)
+            holder = holder.outer
+        return numbers
 
     def add_text(self, text: str) -> None:
         element = self._path[-1]
@@ -139,8 +177,8 @@ class _Page:
         if self._pieces:
             text, home = b" ".join("".join(self._pieces).encode().split()), self._home
             if text:
-                self.blocks.append(Block(text, *home.place, home.region, 2 * self._linked > len(text)))
-                self._furnished_by.append(home.furnished_by)
+                self.blocks.append(Block(text, *home.place, home.region, 2 * self._linked > len(text), home.suspect))
+                home.holder.blocks.append(self.blocks[-1])
             self._pieces, self._linked = [], 0
 
     def open(self, tag: str, attributes: str, number: int) -> None:
@@ -151,16 +189,24 @@ class _Page:
         if tag in _VOID or attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
             return
         parent = self._path[-1]
-        name, region = _describe(tag, attributes, parent.region)
+        holder, in_code = parent.holder, self._open["pre"] or self._open["code"]
+        # The classes inside a listing name its syntax.
+        name, region, signs, suspect = _describe(tag, "" if in_code else attributes, parent.region)
         if number in self._wrappers:
             region = ARTICLE if tag == "article" else parent.region
-        furnished_by = (parent.furnished_by or number) if region == FURNITURE else 0
+        elif signs:
+            holder = _Holder(number, holder, may_wrap=not signs & {"hidden", *_ADVERT_WORDS, *_COMMENT_WORDS})
+            self._holders.append(holder)
+        elif region != FURNITURE:
+            holder = self._holders[0]
+        holder.has_article |= tag == "article"
         span, place, inner = [number, self._end], parent.place, parent.inner
         if tag not in _INLINE:
             if parent.region != ARTICLE:
                 inner = name, span
             place = tag.encode(), *(inner if region != parent.region else parent.inner)
-        self._path.append(_Element(tag, span, place, inner, region, parent.linked or tag == "a", furnished_by))
+        linked, suspect = parent.linked or tag == "a", parent.suspect or suspect
+        self._path.append(_Element(tag, span, place, inner, region, linked, suspect, holder))
         self._open[tag] += 1
 
     def close(self, tag: str, position: int) -> None:
@@ -171,25 +217,47 @@ class _Page:
             element = self._path.pop()
             element.span[1] = position
             self._open[element.tag] -= 1
+            # A menu or a footer holds the rest of a page only if its end tag is missing.
+            if element.tag == tag != "form" and tag in _FURNITURE_TAGS and element.holder.number == element.span[0]:
+                element.holder.may_wrap = False
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str, around: int) -> tuple[bytes, int]:
-    """An element's name without blanks, and the region that it opens inside the region ``around`` it."""
+def _describe(tag: str, attributes: str, around: int) -> tuple[bytes, int, frozenset[str], bool]:
+    """An element's name without blanks, the region that it opens, its signs of furniture, and if it is suspect."""
     spelt_out = _CAMEL_CASE.sub("-", attributes).lower()
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(spelt_out)}
-    labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    said = {word for label in labels if not label.startswith(_DESCRIPTIVE) for word in re.findall("[a-z]+", label)}
+    labels = [
+        (source, set(re.findall("[a-z]+", label)))
+        for source in ("class", "id", "role")
+        for label in values.get(source, "").split()
+        if not _DESCRIPTIVE.fullmatch(label)
+    ]
+    said = {word for _, words in labels for word in words}
     # Long numbers name a page or a post rather than a kind of element.
     name = re.sub("[0-9]{3,}", "", ".".join([tag, *(values.get("class", "").split() or sorted(said))])).encode()
     if tag in ("html", "body"):
-        return tag.encode(), PLAIN
+        return tag.encode(), PLAIN, frozenset(), False
     if tag == "main" or values.get("role") == "main":
-        return name, ARTICLE if around == ARTICLE else MAIN
-    signs = said & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
+        return name, ARTICLE if around == ARTICLE else MAIN, frozenset(), False
+
+    is_article = tag == "article" or values.get("itemprop") == "article-body"
+    sure = said
+    if is_article or around == ARTICLE:
+        sure = {word for source, words in labels if _is_plain_furniture(tag, source, words) for word in words}
+    signs = _FURNITURE_WORDS & sure | _FURNITURE_TAGS & {tag}
     if around == ARTICLE:
         # An article's own header holds its title.
-        signs -= {"header"}
-    if signs or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return name, FURNITURE
-    return name, max(around, ARTICLE if tag == "article" or values.get("itemprop") == "article-body" else PLAIN)
+        signs, said = signs - {"header"}, said - {"header"}
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        signs |= {"hidden"}
+    region = FURNITURE if signs else max(around, ARTICLE if is_article else PLAIN)
+    return name, region, signs, around == ARTICLE and tag not in _INLINE and bool(said & _FURNITURE_WORDS)
+
+
+def _is_plain_furniture(tag: str, source: str, words: set[str]) -> bool:
+    """Whether a label on or in an article leaves no doubt. Ids there are often made from a section's heading."""
+    if source == "id" and tag.encode() in HEADINGS:
+        return False
+    is_unique_kind = words & _ADVERT_WORDS or (words & _COMMENT_WORDS and tag not in _INLINE)
+    return bool(is_unique_kind) or ((source != "id" or tag != "section") and words <= _FURNITURE_WORDS | _BOX_WORDS)

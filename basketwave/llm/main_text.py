@@ -25,8 +25,9 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from basketwave.llm.html_blocks import ARTICLE, FURNITURE, PLAIN, Block, page_blocks
+from basketwave.llm.html_blocks import ARTICLE, FURNITURE, HEADINGS, PLAIN, Block, page_blocks
 from basketwave.llm.lookups import fits_broadcast, look_up
+from basketwave.llm.ordering import task_count
 from basketwave.llm.shingles import scattered, window_hashes, word_hashes
 from basketwave.llm.suffix_array import pages_per_run
 from basketwave.llm.tasks import Columns, map_groups, map_rows, parcels, run_starts, unpack
@@ -36,9 +37,9 @@ _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _PAGE_OVERHEAD = 256
 _PAGES_PER_SHARD = 250
 _SIEVE_BITS = 1 << 20
+_SIEVE_COPIES_PER_SLICE = 16
 _MARKUP_TOKENS = 4
 _MOSTLY = 0.8
-_HEADINGS = frozenset(b"h1 h2 h3 h4 h5 h6".split())
 
 
 def extract_main_text(
@@ -55,7 +56,9 @@ def extract_main_text(
     ``template_share`` have it. Around the article, blocks go that are mostly repeated; inside it, only
     those that are mostly template, and not if that is nearly the whole article, which is then a copy.
     Between unique blocks of a mostly unique article, three pages and over a third of the host suffice,
-    except for headings. The counts say how many blocks only repetition removed, and how many markup did.
+    except for headings. So they do for a block with a suspect label, and at the end of a container that has
+    its own title; a rarer repeat there is a quotation. The counts say how many blocks only repetition
+    removed, and how many markup did.
 
     Blocks are joined in page order by line breaks, and pages of any length are read whole. Null, empty
     or textless html gives an empty text. Pages without a url count as one host. Repeated rows are pages
@@ -97,9 +100,14 @@ def _parse(rows):
 
 
 def _sieves(asked: DataFrame) -> GroupedData:
-    """Give each shard a bit set of the runs that its host asks for. A crowded one only lets more runs be counted."""
+    """Give each shard a bit set of the runs that its host asks for. A crowded one only lets more runs be counted.
+
+    The more shards a host has, the more slices its set is cut into, and each task copies out only its own.
+    """
     words = asked.groupBy("host", "shards", "word").agg(F.bit_or("bits").alias("bits"))
-    listed = words.groupBy("host", "shards").agg(F.collect_list(F.struct("word", "bits")).alias("sieve"))
+    sliced = words.withColumn("slice", F.col("word") % F.ceil(F.col("shards") / _SIEVE_COPIES_PER_SLICE))
+    dealt = sliced.repartition(task_count(asked), "host", "slice")
+    listed = dealt.groupBy("host", "shards", "slice").agg(F.collect_list(F.struct("word", "bits")).alias("sieve"))
     each = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     return listed.select("host", each, "sieve.word", "sieve.bits").groupBy("host", "shard")
 
@@ -222,7 +230,7 @@ class _Rules:
 
 
 def _listed(table: pa.Table, column: str) -> np.ndarray:
-    return table[column][0].values.to_numpy()
+    return table[column].combine_chunks().flatten().to_numpy()
 
 
 def _in_doubt(blocks: list[Block]) -> list[bool]:
@@ -243,10 +251,11 @@ def _main_text(
 
 def _kept(blocks: list[Block], repeated: list[bool], common: list[bool], template: list[bool]) -> list[int]:
     """The places of the blocks that make up a page's text."""
-    region, body, extent = _article(blocks, repeated, template)
+    region, body, extent = _article(blocks, repeated, common, template)
     own = [at for at in body if blocks[at].region == region]
     is_copy = _size(blocks, (at for at in own if template[at])) >= _MOSTLY * _size(blocks, own)
     gone = set() if is_copy else {at for at in own if template[at]}
+    gone |= {at for at in own if blocks[at].suspect and blocks[at].mostly_links}
     gone |= _insets(blocks, [at for at in own if at not in gone], common)
     unique = [at for at in range(len(blocks)) if not (at in gone if at in body else repeated[at])]
 
@@ -257,19 +266,23 @@ def _kept(blocks: list[Block], repeated: list[bool], common: list[bool], templat
 
 
 def _insets(blocks: list[Block], body: list[int], common: list[bool]) -> set[int]:
-    """The common blocks between a body's unique ones, unless they outweigh these, as they do in a near copy."""
+    """The common blocks that are suspect or between a body's unique ones, unless the body is a near copy."""
     unique = [at for at in body if not common[at]]
     if 2 * _size(blocks, unique) <= _size(blocks, body):
         return set()
-    return {at for at in body if common[at] and unique[0] < at < unique[-1] and blocks[at].tag not in _HEADINGS}
+    between = {at for at in body if unique[0] < at < unique[-1] and blocks[at].tag not in HEADINGS}
+    return {at for at in body if common[at] and (at in between or blocks[at].suspect)}
 
 
-def _article(blocks: list[Block], repeated: list[bool], template: list[bool]) -> tuple[int, range, range]:
+def _article(
+    blocks: list[Block], repeated: list[bool], common: list[bool], template: list[bool]
+) -> tuple[int, range, range]:
     """The region that holds the page's own text, and the places of the article's body and of its whole extent.
 
     The region is the most specific one with a fair part of the unique text. The body is the container
-    in it that has the most, without its repeated ends unless the markup calls it an article. The
-    extent takes in containers of the same name and a title above them, but not what follows in others.
+    in it that has the most. Unless the markup calls it an article, it loses its repeated ends, or just
+    the common ones if it opens with a title of its own. The extent takes in containers of the same name
+    and a title above them, but not what follows in others.
     """
     weights, by_region = Counter(), Counter()
     for block, is_repeated, is_template in zip(blocks, repeated, template):
@@ -285,7 +298,8 @@ def _article(blocks: list[Block], repeated: list[bool], template: list[bool]) ->
 
     present = [at for at, block in enumerate(blocks) if block.region == region]
     body = _inside(blocks, present, [container])
-    unique = [at for at in body if not repeated[at]]
+    trimmed = common if blocks[body[0]].tag == b"h1" and not template[body[0]] and setting != b"body" else repeated
+    unique = [at for at in body if not trimmed[at]]
     if region != ARTICLE and 2 * _size(blocks, unique) > _size(blocks, (at for at in body if not template[at])):
         body = unique
     alike = {tuple(block.span) for block in blocks if block.setting == setting}

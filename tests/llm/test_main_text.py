@@ -216,3 +216,48 @@ def test_an_unmarked_article_keeps_its_ending_at_any_depth(spark):
     hosts["unclosed"] = [f"<div><p>{opening}</p>{'<section>' * 9}<p>{ending}"]
     expected = dict.fromkeys(hosts, [[opening, ending]]) | {"section": [[opening, "Continued", ending]]}
     assert texts_of_hosts(spark, hosts) == expected
+
+
+def test_no_wrapper_or_class_word_takes_an_article_away(spark):
+    text, other = prose("own", 30), prose("other", 200)
+    titled = f"<h1>Title</h1><p>{text}</p>"
+    comments = f"<div id=comments><h1>Comments</h1><article><p>{other}</article></div>"
+    pages = {
+        "form": f"<form><article>{titled}</article></form>",
+        "wrappers": "<div class=content-sidebar-wrap>" * 50 + f"<nav>{other}</nav>{titled}" + "</div>" * 50,
+        "subtitle": f"<p>Skip<form><article><h2>Title</h2><p>{text}</article>{comments}</form>",
+        "state": f"<h1>Title</h1><article class='post comments-open'><p>{text}</article>",
+        "topic": f"<article class=social-history><h1>Title</h1><section id=related-work><p>{text}</section></article>",
+        "anchor": f"<article><h2 id=comments>Title</h2><section id=cookies><p>{text}</section></article>",
+        "code": f"<article><h1>Title</h1><pre><span class=comment>{text}</span></pre></article>",
+        "syntax": f"<article><h1>Title</h1><p><span class=hljs-comment>{text}</span></article>",
+        "unclosed": f"<body><header><div>{titled}</div></body>",
+        "slogan": f"<header><h1>Site</h1><p>{other}</header><div>{titled}</div>{comments}",
+        "widget": f"<div>{titled}</div><div class=sidebar><h3>More</h3><p>{other}</div>",
+        "boxes": f"<article>{titled}<div class=share-buttons>Share</div><div class=ad-slot-3>{other}</div></article>",
+    }
+    found = texts_of_hosts(spark, {host: [page] for host, page in pages.items()})
+    assert found == dict.fromkeys(pages, [["Title", text]]) | {"state": [[text]]}
+
+
+def test_repetition_decides_about_suspect_labels_and_the_end_of_a_titled_container(spark):
+    shared = prose("shared", 12)
+    layouts = {
+        "suspect": "<article><h1>{}</h1><p>{}</p><div class=newsletter-signup><p>{}</div></article>",
+        "titled": "<div><h1>{}</h1><p>{}</p><p>{}</div>",
+    }
+    hosts, expected = defaultdict(list), defaultdict(list)
+    for name, layout in layouts.items():
+        for sharing in (2, 5):
+            for n in range(10):
+                lines = [prose(f"title {n}", 6), prose(n, 60), shared if n < sharing else prose(f"end {n}", 12)]
+                hosts[f"{name}-{sharing}"].append(layout.format(*lines))
+                expected[f"{name}-{sharing}"].append(lines[:2] if n < sharing == 5 else lines)
+    assert texts_of_hosts(spark, hosts) == expected
+
+
+def test_generated_pages_keep_their_text_without_the_article_tag(spark):
+    pages = queries.read_pages(spark, data_folder())
+    untagged = pages.selectExpr("page_id", "url", "replace(html, 'article>', 'div>') AS html")
+    marked, unmarked = (by_id(extract_main_text(rows), "page_id") for rows in (pages, untagged))
+    assert sum(unmarked[page_id].text == row.text for page_id, row in marked.items()) >= 0.99 * len(marked)
