@@ -1,8 +1,9 @@
 """Formats of personal data: how each is recognised, validated and permuted into another valid value."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from itertools import accumulate
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -10,20 +11,87 @@ from basketwave.llm.feistel import Permutation
 
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
 # Areas, groups and serial numbers that US social security numbers can have.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # Area codes, exchanges and lines of the North American numbering plan.
 _PHONE_FIELDS = (range(200, 1000), range(200, 1000), range(10_000))
 # The values of an address byte by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# The calling codes whose national numbers usually have each number of digits.
+_CALLING_CODES = {
+    8: "45 47 65 852",
+    9: "27 31 33 34 40 41 48 61 351 380 420 421",
+    10: "7 30 44 52 57 63 90 91",
+}
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_EMAIL_ALPHABETS = {character: alphabet for alphabet in (digits, ascii_lowercase, _ACCENTED) for character in alphabet}
 
 
 class Format(NamedTuple):
-    """``permute`` gives a match's pseudonym, or ``None`` if the match is not a valid value."""
+    """``permute`` gives a match's pseudonym, or ``None`` if the match is not a valid value.
+
+    A value that is written in groups may run into the words after it. ``lengths`` says where it can end.
+    """
 
     kind: str
     pattern: re.Pattern
     permute: Callable[[re.Match, Permutation], str | None]
+    lengths: Callable[[str], Iterable[int]]
+
+    def readings(self, found: re.Match) -> Iterator[re.Match]:
+        """The values that a match may begin with, the likeliest first."""
+        ends = (found.start() + length for length in self.lengths(found[0]))
+        return filter(None, (self.pattern.fullmatch(found.string, found.start(), end) for end in ends))
+
+
+def _whole(text: str) -> list[int]:
+    return [len(text)]
+
+
+def _group_ends(text: str) -> dict[int, int]:
+    """Where each group of letters or digits ends, by the number of these up to there."""
+    groups = list(re.finditer("[A-Z0-9]+", text))
+    return dict(zip(accumulate(len(group[0]) for group in groups), (group.end() for group in groups)))
+
+
+def _iban_lengths(text: str) -> list[int]:
+    """The country's length comes first, so that a longer reading cannot pass the check by luck."""
+    ends = _group_ends(text)
+    sizes = sorted(ends, key=lambda size: (text[:2] in _IBAN_COUNTRIES.get(size, ""), size), reverse=True)
+    return [ends[size] for size in sizes]
+
+
+def _phone_lengths(text: str) -> list[int]:
+    """A number ends at its country's usual length, or else at a blank after groups that are joined otherwise."""
+    ends, number = _group_ends(text), _digits_of(text)
+    for size, codes in _CALLING_CODES.items():
+        for code in codes.split():
+            if number.startswith(code) and (total := len(code) + size + ("(0)" in text)) in ends:
+                return [ends[total]]
+    joined = re.match(r".*?\d[.-]\d+(?= )", text)
+    return [joined.end(), len(text)] if joined else [len(text)]
 
 
 def _digits_of(text: str) -> str:
@@ -104,16 +172,16 @@ def _other_phone(found: re.Match, permutation: Permutation) -> str | None:
 
 def _email(found: re.Match, permutation: Permutation) -> str:
     name, _, top_level = found[0].rpartition(".")
-    characters = re.findall("[a-z0-9]", name.lower())
-    alphabets = [digits if character in digits else ascii_lowercase for character in characters]
-    new = iter(permutation.of_fields(characters, alphabets, "email"))
-    name = re.sub("[A-Za-z0-9]", lambda old: next(new).upper() if old[0].isupper() else next(new), name)
+    permuted = f"[A-Za-z0-9{_ACCENTED}{_ACCENTED.upper()}]"
+    characters = [character.lower() for character in re.findall(permuted, name)]
+    new = iter(permutation.of_fields(characters, [_EMAIL_ALPHABETS[character] for character in characters], "email"))
+    name = re.sub(permuted, lambda old: next(new).upper() if old[0].isupper() else next(new), name)
     return f"{name}.{top_level}"
 
 
 def _date(found: re.Match, permutation: Permutation, lowest_day: int = 1) -> str | None:
-    named = found["month"] in _MONTHS
-    month_number = _MONTHS.index(found["month"]) + 1 if named else int(found["month"])
+    named = next((names for names in (_MONTHS, _SHORT_MONTHS) if found["month"] in names), None)
+    month_number = named.index(found["month"]) + 1 if named else int(found["month"])
     try:
         day = date(int(found["year"]), month_number, int(found["day"]))
     except ValueError:
@@ -123,7 +191,7 @@ def _date(found: re.Match, permutation: Permutation, lowest_day: int = 1) -> str
     while (day := date.fromordinal(*permutation.of_fields([day.toordinal()], [_DAYS], "date"))).day < lowest_day:
         continue
     width = 1 if named and found["day"][0] != "0" else min(len(found["day"]), len(found["month"]))
-    month = _MONTHS[day.month - 1] if named else str(day.month).zfill(width)
+    month = named[day.month - 1] if named else str(day.month).zfill(width)
     text, parts = found[0], {"year": str(day.year), "month": month, "day": str(day.day).zfill(width)}
     for name in sorted(parts, key=found.start, reverse=True):
         text = text[: found.start(name) - found.start()] + parts[name] + text[found.end(name) - found.start() :]
@@ -131,30 +199,36 @@ def _date(found: re.Match, permutation: Permutation, lowest_day: int = 1) -> str
 
 
 def _day_first_date(found: re.Match, permutation: Permutation) -> str | None:
-    """Slashed dates are read month first if they can be, so a pseudonym of another one must have a day above 12."""
+    """Such dates are read month first if they can be, so a pseudonym of another one must have a day above 12."""
     return _date(found, permutation, lowest_day=13)
 
 
-def _format(kind: str, pattern: str, permute: Callable) -> Format:
-    return Format(kind, re.compile(rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{pattern})(?![A-Za-z0-9]|\.\d)", re.ASCII), permute)
+def _format(kind: str, pattern: str, permute: Callable, lengths: Callable = _whole) -> Format:
+    apart = re.compile(rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{pattern})(?![A-Za-z0-9]|\.\d)", re.ASCII)
+    return Format(kind, apart, permute, lengths)
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
+_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})[.]?"
+_LATIN = "A-Za-z0-9À-ÖØ-öø-ɏ"
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+_CARD = r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
 
 # Where matches overlap, the earlier format wins.
 FORMATS = (
-    _format("email", r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    _format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{0,2}\d)?)", _iban),
-    _format("phone", r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}", _other_phone),
-    _format("card", r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})", _card),
-    _format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    _format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _american_phone),
-    _format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _address),
+    _format("email", rf"[{_LATIN}][{_LATIN}_.%+-]{{0,63}}+@(?:[{_LATIN}-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
+    _format("iban", _IBAN, _iban, _iban_lengths),
+    _format("phone", r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}", _other_phone, _phone_lengths),
     _format("date", rf"{_YEAR}(?P<mark>[-/]){_MONTH}(?P=mark){_DAY}(?:T\d\d)?", _date),
     _format("date", rf"{_DAY}\.{_MONTH}\.{_YEAR}", _date),
-    _format("date", rf"{_MONTH}/{_DAY}/{_YEAR}", _date),
-    _format("date", rf"{_DAY}/{_MONTH}/{_YEAR}", _day_first_date),
+    _format("date", rf"{_MONTH}(?P<mark>[-/]){_DAY}(?P=mark){_YEAR}", _date),
+    _format("date", rf"{_DAY}(?P<mark>[-/]){_MONTH}(?P=mark){_YEAR}", _day_first_date),
     _format("date", rf"{_DAY} {_MONTH_NAME} {_YEAR}", _date),
-    _format("date", rf"{_MONTH_NAME} {_DAY}, {_YEAR}", _date),
+    _format("date", rf"{_MONTH_NAME} {_DAY},? {_YEAR}", _date),
+    # The numbers of the large card networks begin with 3 to 6, and go before a reading that begins with a year.
+    _format("card", f"(?=[3-6])(?:{_CARD})", _card),
+    _format("card", _CARD, _card),
+    _format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
+    _format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _american_phone),
+    _format("ipv4", r"\d{1,3}(?:\.\d{1,3}){3}", _address),
 )

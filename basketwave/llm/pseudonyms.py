@@ -30,6 +30,10 @@ def pseudonymize(docs: DataFrame, key: str | bytes, kinds: Collection[str] = KIN
     looks like a value, with a wrong check digit or an impossible date, is left alone. A null text
     stays null, and like an empty one has no spans. Texts of any length are searched whole, and repeated
     rows give repeated results. Other columns are ignored, and no rows give no rows.
+
+    Of valid values that overlap, the one whose format comes first in ``FORMATS`` is replaced, and within
+    a format the leftmost. An IBAN or phone number ends at its country's length. Where phone numbers have
+    no usual length, a number that follows after a blank cannot be told from a last group, and counts as one.
     """
     return _rewritten(docs, Permutation(key), kinds)
 
@@ -56,15 +60,16 @@ def _rewritten(docs: DataFrame, permutation: Permutation, kinds: Collection[str]
 
 def _replace(text: str, formats: Sequence[Format], permutation: Permutation) -> tuple[str, list[tuple]]:
     claimed, finds = bytearray(len(text)), []
-    for kind, pattern, permute in formats:
+    for known in formats:
         at = 0
-        while found := pattern.search(text, at):
-            start, end = found.span()
-            pseudonym = None if any(claimed[start:end]) else permute(found, permutation)
-            if pseudonym:
-                claimed[start:end] = b"\1" * (end - start)
-                finds.append((start, end, kind, pseudonym))
-            at = end if pseudonym else start + 1
+        while found := known.pattern.search(text, at):
+            at = found.start() + 1
+            for value in known.readings(found):
+                start, end = value.span()
+                if not any(claimed[start:end]) and (pseudonym := known.permute(value, permutation)):
+                    claimed[start:end], at = b"\1" * (end - start), end
+                    finds.append((start, end, known.kind, pseudonym))
+                    break
     pieces, spans, done, shift = [], [], 0, 0
     for start, end, kind, pseudonym in sorted(finds):
         pieces += [text[done:start], pseudonym]

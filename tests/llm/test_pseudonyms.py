@@ -1,11 +1,16 @@
 """All keys, numbers, dates and addresses here are made up for the tests."""
 
+import ipaddress
 import re
+from datetime import datetime
 
 import pytest
+from hypothesis import assume, given, settings
+from hypothesis import strategies as st
 
 from basketwave.llm.feistel import Permutation
-from basketwave.llm.pseudonyms import pseudonymize, reveal
+from basketwave.llm.personal_formats import FORMATS
+from basketwave.llm.pseudonyms import _replace, pseudonymize, reveal
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, table
 
 VALUES = [
@@ -84,3 +89,43 @@ def test_no_documents_and_wrong_settings(spark):
         pseudonymize(docs, "key", kinds=["name"])
     with pytest.raises(ValueError, match="empty"):
         pseudonymize(docs, "")
+
+
+def is_iban(text):
+    compact = text.replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+
+
+def is_card(text):
+    numbers = [int(digit) for digit in reversed(text.replace(" ", ""))]
+    return (sum(numbers[::2]) + sum(2 * number - 9 * (number > 4) for number in numbers[1::2])) % 10 == 0
+
+
+PLANTED = {
+    "BE68 5390 0754 7034": is_iban,
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": is_iban,
+    "LC55 HEMM 0001 0001 0012 0012 0002 3015": is_iban,
+    "GB82 WEST 1234 5698 7654 32": is_iban,
+    "4111 1111 1111 1111": is_card,
+    "+44 20 7946 0958": re.compile(r"\+44 2\d \d{4} \d{4}").fullmatch,
+    "+33 1 99 00 12 34": re.compile(r"\+33 1( \d\d){4}").fullmatch,
+    "+49 30-2312-5000": re.compile(r"\+49 3\d-\d{4}-\d{4}").fullmatch,
+    "müller@example.com": re.compile(r"(?!mül)[a-z][à-þ][a-z]{4}@[a-z]{7}\.com").fullmatch,
+    "192.0.2.17": ipaddress.IPv4Address,
+    "Jan 5, 1984": lambda text: datetime.strptime(text, "%b %d, %Y"),
+    "May 5 1984": lambda text: datetime.strptime(text, "%B %d %Y"),
+    "05-03-1984": lambda text: datetime.strptime(text, "%m-%d-%Y"),
+    "25-03-1984": lambda text: datetime.strptime(text, "%d-%m-%Y"),
+}
+NEIGHBOURS = st.lists(st.sampled_from(["BANK", "EUR", "people", "é", "A1"]) | st.integers(0, 2100).map(str), max_size=3)
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(NEIGHBOURS, st.sampled_from(list(PLANTED)), NEIGHBOURS)
+def test_a_value_gets_the_same_valid_pseudonym_between_any_words_and_numbers(before, value, after):
+    # Three neighbours can be a phone number of their own.
+    assume(not any(_replace(" ".join(side), FORMATS, Permutation("key"))[1] for side in (before, after)))
+    alone, _ = _replace(value, FORMATS, Permutation("key"))
+    assert alone != value and PLANTED[value](alone)
+    text, _ = _replace(" ".join([*before, value, *after]), FORMATS, Permutation("key"))
+    assert text == " ".join([*before, alone, *after])
