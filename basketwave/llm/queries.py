@@ -109,8 +109,9 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's component and number of links, at 85 % similarity of four-word shingles."""
-    return jaccard_join.similar_documents(read_documents(spark, sf_dir), shingle_words=4, percent=85).drop("text_hash")
+    """Each document's component, at 85 % similarity of four-word shingles."""
+    docs = read_documents(spark, sf_dir)
+    return jaccard_join.similar_documents(docs, shingle_words=4, percent=85, count_links=False).drop("text_hash")
 
 
 def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from basketwave.llm import jaccard_join, lookups
+from basketwave.llm import jaccard_join, lookups, queries
 from basketwave.llm.components import component_roots
 from basketwave.llm.divide_skip import InvertedIndex
 from basketwave.llm.jaccard_join import drop_near_duplicates, similar_documents
@@ -96,14 +96,27 @@ def test_sets_visit_just_the_blocks_that_share_a_prefix_shingle(spark):
     assert sorted(jaccard_join._neighbour_visits(placed).collect()) == sorted(neighbours)
 
 
-def test_a_huge_group_of_near_copies_is_connected_by_linearly_many_searches(spark, monkeypatch):
-    search, visits = jaccard_join._search, []
+@pytest.fixture
+def visits(monkeypatch):
+    """How many sets each search sends to a block other than their own."""
+    search, counts = jaccard_join._search, []
 
     def counting_search(sets, residents, visitors, join):
-        visits.append(visitors.count())
+        counts.append(visitors.count())
         return search(sets, residents, visitors, join)
 
     monkeypatch.setattr(jaccard_join, "_search", counting_search)
+    return counts
+
+
+@pytest.mark.parametrize("copies", [4000, 16_000])
+def test_the_standard_job_searches_each_near_copy_a_fixed_number_of_times(spark, tmp_path, visits, copies):
+    table(spark, [(n, f"{prose(0, 100)} {n}") for n in range(copies)]).write.parquet(f"{tmp_path}/documents.parquet")
+    components = queries.near_duplicate_components(spark, str(tmp_path)).groupBy("component_id").count()
+    assert components.collect() == [(0, copies)] and sum(visits) < 2 * copies
+
+
+def test_a_huge_group_of_near_copies_is_connected_by_linearly_many_searches(spark, visits):
     rows = [(n, f"{prose(0, 100)} {n}") for n in range(3000)] + [(5000, f"{prose(0, 100)} {prose(1, 25)}")]
     kept = drop_near_duplicates(table(spark, rows), block_shingles=9000)
     assert sorted(row.doc_id for row in kept.collect()) == [0, 5000]
