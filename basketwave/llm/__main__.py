@@ -3,11 +3,15 @@
 import argparse
 from collections.abc import Sequence
 
-from basketwave.llm import queries
+from pyspark.sql import SparkSession
+
+from basketwave.llm import queries, vector_codes
+from basketwave.llm.manifest import Manifest, build_manifest
 from basketwave.llm.token_store import TokenStore
 from basketwave.llm.tokenizing import tokenizer_file
 from basketwave.llm.warc import write_archives
 from basketwave.session import build_session
+from basketwave.sources.folders import save
 
 JOBS = {
     "languages": queries.document_languages,
@@ -18,27 +22,61 @@ JOBS = {
     "near-duplicates": queries.near_duplicate_components,
     "main-text": queries.page_texts,
     "mix": queries.source_mix,
-    "manifest": queries.document_proofs,
-    "vector-codes": queries.compressed_vectors,
+    "proofs": queries.document_proofs,
     "secrets": queries.secret_spans,
 }
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_archives(queries.read_pages(spark, options.tables), options.output)
+
+
+def _store_tokens(spark: SparkSession, options: argparse.Namespace) -> None:
+    vocabulary = tokenizer_file(queries.STORE_VOCABULARY)
+    TokenStore(spark, options.output).write(queries.read_documents(spark, options.tables), vocabulary)
+
+
+def _store_manifest(spark: SparkSession, options: argparse.Namespace) -> None:
+    build_manifest(queries.read_documents(spark, options.tables)).save(options.output)
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
+    differences = Manifest.load(spark, options.manifest).differences(queries.read_documents(spark, options.tables))
+    if count := save(differences, options.output).count():
+        raise SystemExit(f"{count} document(s) differ from the manifest; see {options.output}")
+
+
+def _store_codes(spark: SparkSession, options: argparse.Namespace) -> None:
+    vectors = queries.read_embeddings(spark, options.tables)
+    books = vector_codes.train_codebooks(vectors)
+    vector_codes.encode_vectors(vectors, books).write.parquet(f"{options.output}/codes")
+    books.save(spark, f"{options.output}/codebooks.json")
+
+
+# The jobs whose output is more than one query's rows.
+WRITERS = {
+    "warc": _archive,
+    "tokens": _store_tokens,
+    "manifest": _store_manifest,
+    "verify": _verify,
+    "vector-codes": _store_codes,
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = argparse.ArgumentParser(prog="basketwave.llm", description="Corpus jobs on Spark.")
-    parser.add_argument("job", choices=[*JOBS, "warc", "tokens"])
+    parser.add_argument("job", choices=[*JOBS, *WRITERS])
     parser.add_argument("tables", help="folder that holds documents.parquet, pages.parquet or embeddings.parquet")
-    parser.add_argument("output", help="new folder for the archives, the token store or else a Parquet table")
+    parser.add_argument("output", help="new folder for the job's files or Parquet table")
+    parser.add_argument("--manifest", help="for verify: the folder that the manifest job wrote")
     options = parser.parse_args(arguments)
-    spark = build_session()
-    if options.job == "warc":
-        write_archives(queries.read_pages(spark, options.tables), options.output)
-    elif options.job == "tokens":
-        vocabulary = tokenizer_file(queries.STORE_VOCABULARY)
-        TokenStore(spark, options.output).write(queries.read_documents(spark, options.tables), vocabulary)
+    if options.job == "verify" and not options.manifest:
+        parser.error("verify needs --manifest")
+    if options.job in WRITERS:
+        WRITERS[options.job](build_session(), options)
     else:
-        JOBS[options.job](spark, options.tables).write.parquet(options.output)
+        JOBS[options.job](build_session(), options.tables).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -5,10 +5,12 @@ subroots, are the leaves of one more tree. Every digest is a SHA-256 in lower-ca
 is that of its children's, joined as text. Texts are read once and never shuffled.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.functions.text import quoted
@@ -16,7 +18,7 @@ from basketwave.llm import words
 from basketwave.llm.ordering import with_total_before
 from basketwave.llm.time_forward import OWN_PLACE, STEP_END, Forest, Sweeps
 from basketwave.operators.joins import join_on, shuffled
-from basketwave.sources.folders import materialize
+from basketwave.sources.folders import Location, materialize
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -29,6 +31,26 @@ class Manifest:
     documents: Forest
     sources: Forest
 
+    def save(self, path: str) -> None:
+        """Keep the trees in a new folder. Its ``manifest.json``, which has the root, is written last."""
+        forests = {"documents": self.documents, "sources": self.sources}
+        for name, forest in forests.items():
+            for number, band in enumerate(forest.bands):
+                band.write.parquet(f"{path}/{name}/{number}")
+        bands = {name: len(forest.bands) for name, forest in forests.items()}
+        summary = {"root": self.root(), "fields": self.fields, "sweeps": asdict(self.documents.sweeps), "bands": bands}
+        Location.at(self.documents.bands[0].sparkSession, f"{path}/manifest.json").write_text(json.dumps(summary))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The manifest that :meth:`save` kept."""
+        summary = json.loads(Location.at(spark, f"{path}/manifest.json").read_text())
+        forests = {
+            name: Forest(Sweeps(**summary["sweeps"]), [spark.read.parquet(f"{path}/{name}/{n}") for n in range(bands)])
+            for name, bands in summary["bands"].items()
+        }
+        return cls(tuple(summary["fields"]), **forests)
+
     def root(self) -> str | None:
         """The digest of the whole corpus, or ``None`` if it is empty."""
         top = self.sources.roots().first()
@@ -63,6 +85,18 @@ class Manifest:
         checked = proofs.withColumn("folded_root", folded(F.col("shown_leaf"), F.col("proof"))).drop("shown_leaf")
         return checked.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """Each doc_id whose rows in ``docs`` are not those of the manifest, and its ``change``.
+
+        That is 'added' if it has only gained rows, as by a repeat, 'removed' if it has only lost some,
+        and else 'changed'. Null is an id like any other. Only digests are shuffled.
+        """
+        shown = docs.select(words.doc_id(), leaf_digest(self.fields), F.lit(1).alias("rows"))
+        both = shown.union(self.documents.leaves().selectExpr("bigint(name)", "digest", "-1"))
+        uneven = both.groupBy("doc_id", "leaf").agg(F.sum("rows").alias("gained")).where("gained != 0")
+        change = "CASE WHEN min(gained) > 0 THEN 'added' WHEN max(gained) < 0 THEN 'removed' ELSE 'changed' END"
+        return uneven.groupBy("doc_id").agg(F.expr(change).alias("change"))
+
     def _proofs(self, leaves: DataFrame | None = None) -> DataFrame:
         of_sources = self.sources.proofs(self.sources.roots().selectExpr("tree", "'' AS proof", "digest AS heading"))
         endings = of_sources.selectExpr("name AS tree", "proof", "concat_ws(' ', digest, heading) AS heading")

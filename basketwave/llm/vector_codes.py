@@ -5,24 +5,27 @@ them by :func:`~basketwave.llm.dual_tree.assign`, and hands on only a sum and a
 vector is shuffled. Components are integers throughout, so no partitioning or retry changes a bit.
 """
 
+import json
 import math
 import statistics
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.llm.dual_tree import Assignment, KdTree, assign
 from basketwave.llm.lookups import fits_broadcast, look_up
 from basketwave.llm.tasks import Columns, map_batches
 from basketwave.operators.joins import join_on
-from basketwave.sources.folders import materialize
+from basketwave.sources.folders import Location, materialize
 
 _BLOCK_COMPONENTS = 1 << 20
 _LEAF_SIZE = 16
+_ENTRIES = "array<array<array<double>>>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,17 @@ class Codebooks:
         """The vector that a code stands for, each component in the middle of its step."""
         return (self.entries[np.arange(len(code)), list(code)].ravel() + 0.5) / self.scale
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the codebooks in a new JSON file, without which stored codes mean nothing."""
+        content = {"scale": self.scale, "shape": self.entries.shape, "entries": self.entries.ravel().tolist()}
+        Location.at(spark, path).write_text(json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The codebooks that :meth:`save` kept."""
+        content = json.loads(Location.at(spark, path).read_text())
+        return cls(np.array(content["entries"], np.int64).reshape(content["shape"]), content["scale"])
+
 
 def train_codebooks(
     vectors: DataFrame, parts: int = 16, entries: int = 64, rounds: int = 2, scale: int = 256
@@ -98,6 +112,16 @@ def encode_vectors(vectors: DataFrame, books: Codebooks, keep: tuple[str, ...] =
     return map_batches(usable, encode, f"{rows.drop('embedding').schema.toNullable().toDDL()}, code binary, error long")
 
 
+def decode_vectors(codes: DataFrame, books: Codebooks) -> DataFrame:
+    """Add the ``embedding`` that each row's ``code`` stands for, as :meth:`Codebooks.decode` does; null for null."""
+    middles = F.from_json(F.lit(json.dumps(((books.entries + 0.5) / books.scale).tolist())), _ENTRIES)
+
+    def chosen(book: Column, part: Column) -> Column:
+        return book[F.conv(F.hex(F.substring("code", part + 1, F.lit(1))), 16, 10).cast("int")]
+
+    return codes.withColumn("embedding", F.flatten(F.transform(middles, chosen)))
+
+
 def with_label_errors(codes: DataFrame) -> DataFrame:
     """Add ``label_error``, the summed error of all codes with the row's ``label``; null is one label."""
     codes = materialize(codes, "vector-codes")
