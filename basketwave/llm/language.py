@@ -68,7 +68,7 @@ def fit_languages(labelled: DataFrame, sample_size: int = 8000) -> LanguageModel
 
     Every language gets at least one row. Rows without a language or a letter are left out, and
     repeated texts count once. Several tasks each train on a part of the sample and their weights are
-    averaged; an eighth is held back to measure the bits' reliability.
+    averaged; an eighth is held back to measure the bits' reliability. More than 1,024 languages are an error.
     """
     rows = labelled.select(words.doc_id(), words.text(), F.col("lang").cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))

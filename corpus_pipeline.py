@@ -4,6 +4,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. Its result is
 written as Parquet to the folder that ``spark.checkpoint.dir`` names, and read again by the next.
+All stages read texts of any length whole and turn no rows into no rows. All but the last pass further
+columns through, whatever their names.
 """
 
 import argparse
@@ -19,27 +21,46 @@ from basketwave.sources.folders import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules of their language and source."""
+    """The documents that pass the quality rules of their language and source.
+
+    Null and empty texts go. A null language or source is a group of its own, and a null id does no harm.
+    A signal on a fence passes, and repeated rows stay or go together.
+    """
     return quality.drop_low_quality(docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each text."""
+    """The first document of each text.
+
+    A null text equals an empty one. The smallest id stays, null being the largest, and one of repeated rows.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that is linked by 80 % similarity of five-word shingles."""
+    """The first document of each group that is linked by 80 % similarity of five-word shingles.
+
+    Exactly 80 % links. Null and empty texts link with nothing and stay. The smallest id of a group stays,
+    null being the largest, and one of repeated rows.
+    """
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sources at their target weights; a document that is taken twice has two rows."""
+    """The sources at their target weights; a document that is taken twice has two rows.
+
+    Null and empty texts are never taken, and null is a source. Documents are taken whole, ties go to the
+    smaller id, and repeated rows are documents of their own.
+    """
     return mixing.mix_sources(docs, **MIX)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece, with its sequence and offset; ``packing.assemble_sequences`` joins them up."""
+    """The token ids of every piece, with its sequence and offset; ``packing.assemble_sequences`` joins them up.
+
+    A null or empty text is just its end token, and a long one is cut into pieces of 2048. Repeated rows
+    and rows without an id each get pieces of their own. Further columns are left out.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_file(PACKING_VOCABULARY))
     packed = packing.pack_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")

@@ -1,11 +1,13 @@
+import math
+import unicodedata
 import zlib
 
 import numpy as np
 import pytest
 
-from basketwave.llm import queries
+from basketwave.llm import language, queries
 from basketwave.llm.language import LanguageModel, codewords, fit_languages, identify_languages
-from tests.llm.corpus import by_id, data_folder, prose, table
+from tests.llm.corpus import ODD_TEXTS, by_id, data_folder, prose, table
 
 # Made-up languages, told apart by their letters.
 LETTERS = {"aa": "aeinrst", "bb": "aoukmpl", "cc": "eiyzwvq", "el": "αεινοστ", "ru": "аеинорт"}
@@ -42,6 +44,43 @@ def test_new_texts_odd_texts_and_mixtures(spark):
     assert found[None].ambiguous and found[None].score < 0.5 < found[0].score <= 1
 
 
+def plain_features(text):
+    letters = [ord(each.lower()[0]) if unicodedata.category(each)[0] in "LM" else 32 for each in f" {text} "]
+    features = set()
+    for start in range(len(letters)):
+        state = 0
+        for letter in letters[start : start + 4]:
+            state = (state ^ state >> 15 ^ letter) * 0x9E3779B1 % 2**32
+            features.add(state >> 15)
+    return sorted(features)
+
+
+def test_predictions_equal_a_plain_featuriser_and_decoder(spark, monkeypatch):
+    draw, code = np.random.default_rng(0), codewords(len(LETTERS))
+    weights = draw.normal(size=(1 << 17, code.shape[1])).astype(np.float32)
+    model = LanguageModel(sorted(LETTERS), code, weights, draw.uniform(0.5, 1, code.shape))
+    texts = [*ODD_TEXTS[3:], *(prose(n, 1 + n, letters) for letters in LETTERS.values() for n in range(10))]
+    found = by_id(identify_languages(table(spark, enumerate(texts)), model))
+    monkeypatch.setattr(language, "_STRETCH", 16)
+    for n, text in enumerate(texts):
+        features = plain_features(text)
+        assert language._features(text).tolist() == features
+        margins = [sum(float(bit[feature]) for feature in features) / math.sqrt(len(features)) for bit in weights.T]
+        losses = {
+            name: sum(trust * math.exp(-bit * margin) for trust, bit, margin in zip(own, word, margins)) / sum(own)
+            for name, word, own in zip(model.languages, code, model.reliability)
+        }
+        best, second, *_ = sorted(losses, key=losses.get)
+        assert (found[n].lang_pred, found[n].runner_up) == (best, second)
+        assert found[n].score == pytest.approx(1 / losses[best] / sum(1 / loss for loss in losses.values()), rel=1e-4)
+
+
+def test_equal_losses_give_the_first_language_as_an_ambiguous_answer(spark):
+    model = LanguageModel(["de", "en"], codewords(2), np.zeros((1 << 17, 1), np.float32), np.ones((2, 1)))
+    row = identify_languages(table(spark, [(1, "word")]), model).first()
+    assert (row.lang_pred, row.score, row.ambiguous) == ("de", 0.5, True)
+
+
 def test_held_out_accuracy(spark):
     truth = dict(queries.read_documents(spark, data_folder()).select("doc_id", "lang").collect())
     found = by_id(queries.document_languages(spark, data_folder()))

@@ -1,7 +1,9 @@
+import math
 import random
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from basketwave.llm.mixing import mix_sources, plan_mix, source_targets
@@ -46,6 +48,26 @@ def test_senseless_weights_are_refused(spark, weights):
         source_targets(spark.sql("SELECT 'a' AS source, 1L AS source_size"), weights, 1, 2)
 
 
+def test_the_selection_equals_sorting_exponential_keys_and_adding_up(spark):
+    def key(doc_id):
+        of_id = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42)
+        uniform = (xxhash.xxh64_intdigest((3).to_bytes(4, "little"), of_id) % 2**52 + 0.5) / 2**52
+        return -math.log(uniform) / (1 + doc_id % 5)
+
+    draw = random.Random(1)
+    rows = [(n, prose(n, draw.randint(1, 40)), None, draw.choice(["a", "b", "b", "c", None])) for n in range(600)]
+    sizes, before, expected = Counter(), Counter(), {}
+    for _, text, _, source in rows:
+        sizes[source] += len(split(text))
+    targets = reshared(sizes)
+    for doc_id, text, _, source in sorted(rows, key=lambda row: key(row[0])):
+        epochs, rest = divmod(targets[source], sizes[source])
+        expected[doc_id] = epochs + (before[source] + len(split(text)) / 2 < rest)
+        before[source] += len(split(text))
+    plan = plan_mix(table(spark, rows), (5, 2, 1), volume=1.5, quality=1 + F.col("doc_id") % 5, seed=3)
+    assert dict(plan.select("doc_id", "copies").collect()) == expected
+
+
 def test_sources_meet_their_targets_with_complete_epochs_first(spark):
     draw = random.Random(0)
     rows = [

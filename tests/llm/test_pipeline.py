@@ -31,6 +31,19 @@ def test_every_stage_takes_effect(spark):
     assert packed == mixed
 
 
+def test_every_stage_takes_null_ids_null_texts_and_a_very_long_text(spark):
+    rows = [(n, prose(n, 150), "en", "s") for n in range(1, 5)]
+    docs = table(spark, [*rows, (None, prose(0, 150)), (7, prose(7, 100_000), "en", "s"), (8, None), (9, "")])
+    good, distinct, dissimilar, mixed, packed = (
+        Counter(doc_id for (doc_id,) in stage(spark, docs, "unused").select("doc_id").collect())
+        for _, stage in corpus_pipeline.STAGES
+    )
+    assert good == Counter([1, 2, 3, 4, None, 7])
+    assert distinct == good + Counter([8]) and dissimilar == good + Counter([8, 9])
+    assert set(mixed) == set(good) and max(mixed.values()) == 2
+    assert packed.pop(7) > 48 and packed == Counter([1, 2, 3, 4, None, 8, 9])
+
+
 def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketwave.llm import quantile_sketch, queries
-from basketwave.llm.quality import drop_low_quality, judge_quality, text_signals
+from basketwave.llm.quality import Rule, drop_low_quality, judge_quality, text_signals
 from tests.llm.corpus import ODD_TEXTS, assert_native, by_id, data_folder, prose, split, table
 
 
@@ -66,6 +66,22 @@ def test_the_same_text_is_judged_by_its_own_peers(spark):
     }
 
 
+def test_verdicts_equal_fences_from_exact_quartiles_and_a_signal_on_a_fence_passes(spark):
+    draw = random.Random(2)
+    symbols = {"wide": [int(draw.lognormvariate(2, 1.2)) for _ in range(300)], "plain": [0] * 60 + [7, 8, 9]}
+    rows, expected = [], {}
+    for source, counts in symbols.items():
+        q1, q3 = np.quantile(counts, [0.25, 0.75], method="inverted_cdf")
+        fence, doubt = q3 + max(3 * (q3 - q1), 8), 7 * q3 * quantile_sketch.RELATIVE_ERROR
+        for count in counts:
+            if abs(count - fence) >= doubt:
+                expected[len(rows)] = count <= fence
+            rows.append((len(rows), prose(len(rows), 64) + "#" * count, "en", source))
+    found = by_id(judge_quality(table(spark, rows), [Rule("symbols", "n_symbols", "n_words", margin=8 / 64)]))
+    assert len(expected) > 350 and list(expected.values()).count(False) > 5
+    assert {doc_id: found[doc_id].kept for doc_id in expected} == expected
+
+
 def test_base_rules_at_their_edges_and_repeated_rows(spark):
     half = f"{prose(1, 25)} {prose(2, 50)} {prose(1, 25)}"
     rows = [
