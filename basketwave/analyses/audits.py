@@ -11,7 +11,7 @@ from basketwave.operators.joins import counted, shuffled
 from basketwave.operators.labels import is_visible
 from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import PURCHASE, compensated_purchases
-from basketwave.operators.weights import HOUSEHOLD_PERIOD, PANEL_PERIOD, REPORTING_UNIT, by_month
+from basketwave.operators.weights import HOUSEHOLD_PERIOD, PANEL_PERIOD, REPORTING_UNIT, by_month, purchase_days
 from basketwave.sources.schemas import require_columns
 
 
@@ -83,7 +83,7 @@ def purchase_outcomes(movements: DataFrame, movement_panel: DataFrame, weights:
     # Bit n stands for day n of the month, so that a household's month needs one row however its weights overlap.
     span = """shiftleft(2L, day(least(dt_end, last_day(month_start))))
         - shiftleft(1L, day(greatest(dt_start, month_start)))"""
-    months = by_month(weights, movements).groupBy("hhkey", "month_start").agg(
+    months = by_month(weights, purchase_days(movements)).groupBy("hhkey", "month_start").agg(
         F.expr(f"bit_or({span}) AS covered"), F.expr(f"bit_or(if(continuo IS NULL, 0, {span})) AS weighted")
     )
     members = weights.selectExpr("hhkey", "true AS in_panel").distinct()

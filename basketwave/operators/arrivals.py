@@ -34,6 +34,11 @@ class Arrivals:
     def calendar(self) -> Calendar:
         return Calendar.rolling(self.months, [1])
 
+    @property
+    def days(self) -> tuple[date, date]:
+        """The first day of the first month and the last day of the last."""
+        return self.months[0], self.calendar.listed[-1].last_day
+
     def narrow(self, rows: DataFrame, keys: Sequence[str] = tuple(PURCHASE)) -> DataFrame:
         """Drop rows of a table that cannot match these purchases in ``keys``, which include ``movedate``.
 

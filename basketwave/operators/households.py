@@ -29,6 +29,15 @@ def record_date(grain: Grain) -> Column:
     return F.trunc("snapshot_date", "year") if grain == "year" else F.col("snapshot_date")
 
 
+def readable_snapshots(snapshots: DataFrame, calendar: Calendar, grain: Grain = "month") -> DataFrame:
+    """The snapshots that one of the periods can read. Of a table stored by month, no other month is opened."""
+    if grain == "month":
+        return calendar.clip(snapshots, "dt_record")
+    if new_years := {date(year, 1, 1) for p in calendar.listed for year in range(p.start.year, p.month_end.year + 1)}:
+        snapshots = Calendar.rolling(new_years, [1]).clip(snapshots, "dt_record")
+    return snapshots.where(F.dayofyear("dt_record") == 1)
+
+
 class StaleFilterError(ValueError):
     """A published member list was made before the snapshots that a run needs had arrived."""
 
@@ -95,11 +104,7 @@ class HouseholdCut:
 
     def during(self, calendar: Calendar) -> HouseholdCut:
         """The same cut without the snapshots that none of the periods can read."""
-        if self.grain == "month":
-            return replace(self, members=calendar.clip(self.members, "dt_record"))
-        new_years = {date(year, 1, 1) for p in calendar.listed for year in range(p.start.year, p.month_end.year + 1)}
-        readable = F.col("dt_record").isin(sorted(new_years)) if new_years else F.dayofyear("dt_record") == 1
-        return replace(self, members=self.members.where(readable))
+        return replace(self, members=readable_snapshots(self.members, calendar, self.grain))
 
     def assign(self, households: DataFrame, unless: Column | None = None) -> DataFrame:
         """Repeat each row (``hhkey``, ``snapshot_date``) for its groups, adding their keys and ``copies``.

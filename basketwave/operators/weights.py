@@ -4,6 +4,8 @@ A panel's ``projectc`` is the number of real households behind one unit of weigh
 figures have been multiplied by it and are stated in thousands.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ HOUSEHOLD_MONTH = ["hhkey", "month_start", "id_panel"]
 
 REPORTING_UNIT = 1000
 
+# The first and the last day on which there can be a purchase; both are ``None`` if there is none.
+Days = tuple[date | None, date | None]
+
 
 def with_projection(rows: DataFrame, panels: DataFrame) -> DataFrame:
     """Add ``projection``, the thousands of real households per unit of weight in the row's panel."""
@@ -64,21 +69,25 @@ def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> D
     )
 
 
-def by_month(weights: DataFrame, movements: DataFrame | None = None) -> DataFrame:
+def purchase_days(movements: DataFrame) -> Days:
+    """The days of the first and the last purchase."""
+    return tuple(movements.agg(F.min("movedate"), F.max("movedate")).first())
+
+
+def by_month(weights: DataFrame, days: Days | None = None) -> DataFrame:
     """Repeat each weight for every month it touches, adding ``month_start``.
 
     With the month in the join key, a purchase is tested against its own month's weights only
     rather than against the household's whole history. Weights that no period has cut short need the
-    ``movements``: months before the first and after the last of these are left out, so an open end is free.
+    ``days`` with purchases: months before the first and after the last are left out, so an open end is free.
     """
 
     def months_until(day: str) -> str:
         return f"(year({day}) - year(dt_start)) * 12 + month({day}) - month(dt_start)"
 
     rows, months = weights.where("dt_start <= dt_end"), f"0, {months_until('dt_end')}"
-    if movements is not None:
-        first, last = movements.agg(F.min("movedate"), F.max("movedate")).first()
-        first, last = (f"DATE'{day}'" if day else "date(NULL)" for day in (first, last))
+    if days is not None:
+        first, last = (f"DATE'{day}'" if day else "date(NULL)" for day in days)
         rows = rows.where(f"dt_start <= {last} AND dt_end >= {first}")
         months = f"{months_until(f'greatest(dt_start, {first})')}, {months_until(f'least(dt_end, {last})')}"
     return rows.selectExpr("*", f"explode(sequence({months})) AS months_on").selectExpr(
@@ -86,7 +95,7 @@ def by_month(weights: DataFrame, movements: DataFrame | None = None) -> DataFram
     )
 
 
-def weight_spans(weights: DataFrame, panels: DataFrame, movements: DataFrame | None = None) -> DataFrame:
+def weight_spans(weights: DataFrame, panels: DataFrame, days: Days | None = None) -> DataFrame:
     """Weights with equal bounds added up, then repeated as in :func:`by_month`.
 
     ``weight`` is their projected sum and ``absolute_weight`` that of their absolute values.
@@ -103,21 +112,21 @@ def weight_spans(weights: DataFrame, panels: DataFrame, movements: DataFrame | N
         "continuo * projection AS weight",
         "absolute * abs(projection) AS absolute_weight",
     )
-    return by_month(projected, movements)
+    return by_month(projected, days)
 
 
-def weight_cover(weights: DataFrame, panels: DataFrame, movements: DataFrame | None = None) -> DataFrame:
+def weight_cover(weights: DataFrame, panels: DataFrame, days: Days | None = None) -> DataFrame:
     """The sum (``weight``) and mean (``mean_weight``) of the projected weights that cover each day.
 
     A row holds from ``first_day`` to ``last_day`` of one month, which is cut wherever one of its
-    weights begins or ends. For ``movements`` see :func:`by_month`.
+    weights begins or ends. For ``days`` see :func:`by_month`.
 
     A period ignores weights that began before it, so a day covered from different months has one
     row for each. That row sums the weights begun in month ``opened`` or later, and applies to the
     periods that start after ``opened_before`` but not after ``opened``. The row whose
     ``opened_before`` is null has all of the day's weights.
     """
-    spans = weight_spans(weights, panels, movements).withColumns(
+    spans = weight_spans(weights, panels, days).withColumns(
         {
             "opened": month_of("dt_start"),
             "dt_start": F.greatest("dt_start", "month_start"),

@@ -13,7 +13,7 @@ from basketwave.operators.lines import projected_lines
 from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import hot_months
 from basketwave.operators.rollup import household_months, weighted_trips
-from basketwave.operators.weights import HOUSEHOLD_MONTH, weight_cover
+from basketwave.operators.weights import HOUSEHOLD_MONTH, purchase_days, weight_cover
 from basketwave.plans.kpi_run import KpiRun, kpis_from_months, position_trips
 from basketwave.sources.stored_table import StoredTable
 from basketwave.sources.warehouse import Warehouse
@@ -40,7 +40,7 @@ class HouseholdMonths:
         calendar = Calendar.every(1) if months is None else Calendar.rolling(months, [1])
         weights = calendar.overlapping(self._tables.of_panel("weights_monthly", self._panel), "dt_start", "dt_end")
         movements = calendar.clip(self._tables["movements"], "movedate")
-        cover = _one_total_per_month(weight_cover(weights, self._tables["panels"], movements))
+        cover = _one_total_per_month(weight_cover(weights, self._tables["panels"], purchase_days(movements)))
         hot = hot_months(movements)
         trips = weighted_trips(position_trips(self._tables, calendar, hot, panel=self._panel), cover, hot)
         replaced = [period.month_end for period in calendar.listed] or self.table.partitions
@@ -110,7 +110,7 @@ class MonthlyTotals:
             "volume_pack": "number * factor",
         }
         added = (
-            projected_lines(tables, self._panel, uncompensated=self._uncompensated)
+            projected_lines(tables, self._panel, uncompensated=self._uncompensated, days=arrivals.days)
             .groupBy(*self._KEYS)
             .agg(*(F.expr(f"sum({amount}) AS added_{name}") for name, amount in measures.items()))
         )

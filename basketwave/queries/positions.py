@@ -6,9 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwave.functions.text import quoted
 from basketwave.operators import kpi
 from basketwave.operators.articles import UnitFactors
 from basketwave.operators.axes import AXIS_KEYS, POSITION
+from basketwave.operators.catalogue import NAME
 from basketwave.operators.filters import condition_members, rule_members
 from basketwave.operators.households import HouseholdCut
 from basketwave.operators.joins import uncounted
@@ -17,12 +19,17 @@ from basketwave.operators.periods import Calendar, Period, month_range
 from basketwave.operators.weights import PANEL_PERIOD, snapshot_dates, weight_waves
 from basketwave.plans.category_axes import build_category_axes
 from basketwave.plans.facts import position_facts
+from basketwave.plans.filter_views import FilterViews
 from basketwave.plans.kpi_run import KpiRun, position_kpis
+from basketwave.plans.month_store import MonthStore
 from basketwave.plans.report_batch import BatchResult, run_report_batch, run_report_layouts
 from basketwave.queries.defaults import MAIN_PANEL, MONTH, QUARTER_ENDS, REPORT_YEAR, REPORTED_POSITIONS, URBAN, YEAR
 from basketwave.sources.folders import materialize, work_folder
 from basketwave.sources.warehouse import Warehouse
 
+# Standard reports publish into a schema of their own, so that they never replace a client's view.
+_OWN_SCHEMA = "basketwave_reports"
+
 
 def _year_run(tables: Warehouse, **options) -> KpiRun:
     return position_kpis(tables, YEAR, panel=MAIN_PANEL, **options)
@@ -32,6 +39,11 @@ def _year_kpis(tables: Warehouse, **options) -> DataFrame:
     return _year_run(tables, **options).table.drop(*PANEL_PERIOD)
 
 
+def _month_kpis(tables: Warehouse) -> DataFrame:
+    run = position_kpis(tables, MONTH, panel=MAIN_PANEL, positions=(1, 2, 3), repeat_rate=True)
+    return run.table.drop(*PANEL_PERIOD)
+
+
 def _urban(tables: Warehouse) -> DataFrame:
     return condition_members(tables["households"], {1: URBAN})
 
@@ -84,9 +96,14 @@ def derived_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_single_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """One month's KPIs and repeat rate for the first three positions of each product axis."""
-    tables = Warehouse.from_folder(spark, data_dir)
-    run = position_kpis(tables, MONTH, panel=MAIN_PANEL, positions=(1, 2, 3), repeat_rate=True)
-    return run.table.drop(*PANEL_PERIOD)
+    return _month_kpis(Warehouse.from_folder(spark, data_dir))
+
+
+def kpi_from_month_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single month's report from tables that are stored by month, of which it opens only that month's files."""
+    tables, store = Warehouse.from_folder(spark, data_dir), MonthStore(spark, work_folder(spark, "month-store"))
+    store.load(tables, names=["movements", "movement_panel", "axis_movement", "weights_monthly"])
+    return _month_kpis(store.tables(tables))
 
 
 def kpi_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +130,15 @@ def kpi_for_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return _year_kpis(tables, household_filter=_urban(tables)).drop("id_flt")
 
 
+def kpi_for_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's KPIs for urban households, whose filter is published as a view and read through the catalog."""
+    households = f"parquet.{quoted(f'{data_dir}/households.parquet')}"
+    views = FilterViews(spark, work_folder(spark, "filter-views"), [_OWN_SCHEMA], households)
+    views.publish_condition(_OWN_SCHEMA, "Urban", URBAN)
+    urban = views.members_of(views.names().select(*NAME).collect())
+    return _year_kpis(Warehouse.from_folder(spark, data_dir), household_filter=urban).drop("id_flt")
+
+
 def kpi_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's KPIs for every valid filter request, in one pass over the purchases."""
     tables = Warehouse.from_folder(spark, data_dir)

@@ -207,3 +207,7 @@ CATEGORY_AXIS_BUILD = """
            product_group AS value_group_name
     FROM placed
     UNION SELECT id_axis, code_no, '', id_rec, movedate, 1, id_pg FROM placed JOIN codes USING (product_group, id_pg)"""
+
+# Neither the layout of the tables nor the way a filter is published changes a report.
+KPI_FROM_MONTH_STORE = KPI_SINGLE_MONTH
+KPI_FOR_LIVE_VIEW = KPI_FOR_FILTER

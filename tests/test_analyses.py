@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from basketwave.operators.weights import weight_cover
+from basketwave.operators.weights import purchase_days, weight_cover
 from basketwave.plans.category_axes import build_category_axes
 from basketwave.queries import audits, buyers, market
 from tests.awkward_panel import awkward_tables
@@ -196,7 +196,7 @@ def test_overlapping_open_ended_weights_cost_only_the_months_with_purchases(spar
     ]
     items = purchases(*({"hhkey": 1, "movedate": day} for day in (date(2023, 1, 9), date(2023, 1, 10), MARCH)))
     folder, tables = folder_of(**items, weights_monthly=weights), warehouse(spark, **items, weights_monthly=weights)
-    assert weight_cover(tables["weights_monthly"], tables["panels"], tables["movements"]).count() == 7
+    assert weight_cover(tables["weights_monthly"], tables["panels"], purchase_days(tables["movements"])).count() == 7
     months = market.household_month_rollup(spark, folder)
     assert rows_of(months, "month_start", "value", "trips_fullmass") == [(JANUARY, 40, 2.5), (MARCH, 30, 1.5)]
     actual = rows_of(audits.purchase_dropout_audit(spark, folder), "outcome", "purchases")

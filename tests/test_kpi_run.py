@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketwave import Calendar, Period, UnitFactors, Warehouse, market_kpis, position_kpis, with_ratios
 from basketwave.operators.articles import article_universe
+from basketwave.operators.hot_keys import HotKeys
 from basketwave.operators.weights import weight_waves
 from basketwave.plans.group_report import group_overview
 from basketwave.sources.schemas import MissingColumnsError
@@ -87,7 +88,10 @@ def test_copies_multiply_without_being_joined_row_by_row(spark):
     assert (row.value, row.trips_raw, row.trips_fullmass) == pytest.approx((1e21, 1, 1))
 
 
-def test_the_trips_of_one_huge_household_are_split_among_tasks(spark):
+@pytest.mark.parametrize("detected", [True, False])
+def test_the_trips_of_one_huge_household_are_split_among_tasks(spark, monkeypatch, detected):
+    if not detected:
+        monkeypatch.setattr(HotKeys, "among", lambda rows, keys: HotKeys(tuple(keys), {}))
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -100,7 +104,7 @@ def test_the_trips_of_one_huge_household_are_split_among_tasks(spark):
     many["movements"] = many["movements"].withColumn("id_shop", F.col("id_rec"))
     result = position_kpis(tables.replacing(**many), MONTH, panel=1).table
     assert [(row.value, row.trips_raw, row.buyers_raw) for row in result.collect()] == [(500_000, 50_000, 1)]
-    assert "SortMergeJoin(skew=true)" in plan_of(result)
+    assert ("salt" if detected else "SortMergeJoin(skew=true)") in plan_of(result)
 
 
 def test_household_groups_share_the_panels_corrected_buyers(spark):
