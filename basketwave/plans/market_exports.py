@@ -12,7 +12,7 @@ from basketwave.functions.text import export_filter
 from basketwave.operators.conditions import is_valid_condition
 from basketwave.operators.exports import METRICS, coverage, pivot_by_period
 from basketwave.operators.filters import condition_members
-from basketwave.operators.households import require_current
+from basketwave.operators.households import readable_snapshots, require_current
 from basketwave.operators.kpi import with_ratios
 from basketwave.operators.labels import LABEL, with_labels
 from basketwave.operators.periods import Calendar, Period
@@ -59,7 +59,7 @@ def _numbered_members(tables: Warehouse, calendar: Calendar, filters: Iterable[s
             require_current(hh_filter, calendar, tables["movements"])
             parts.append(hh_filter.selectExpr(f"{place}L AS id_flt", "hhkey", "dt_year"))
     if conditions:
-        parts.append(condition_members(tables["households"], conditions))
+        parts.append(condition_members(readable_snapshots(tables["households"], calendar, "year"), conditions))
     return reduce(DataFrame.union, parts)
 
 

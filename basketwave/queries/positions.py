@@ -12,7 +12,7 @@ from basketwave.operators.articles import UnitFactors
 from basketwave.operators.axes import AXIS_KEYS, POSITION
 from basketwave.operators.catalogue import NAME
 from basketwave.operators.filters import condition_members, rule_members
-from basketwave.operators.households import HouseholdCut
+from basketwave.operators.households import HouseholdCut, readable_snapshots
 from basketwave.operators.joins import uncounted
 from basketwave.operators.labels import in_registry_layout, with_labels
 from basketwave.operators.periods import Calendar, Period, month_range
@@ -45,7 +45,7 @@ def _month_kpis(tables: Warehouse) -> DataFrame:
 
 
 def _urban(tables: Warehouse) -> DataFrame:
-    return condition_members(tables["households"], {1: URBAN})
+    return condition_members(readable_snapshots(tables["households"], YEAR), {1: URBAN})
 
 
 def weight_wave(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +142,8 @@ def kpi_for_live_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_all_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's KPIs for every valid filter request, in one pass over the purchases."""
     tables = Warehouse.from_folder(spark, data_dir)
-    members = rule_members(tables["households"], tables["filter_requests"]).withColumnRenamed("request_id", "id_flt")
-    kpis = _year_kpis(tables, household_filter=members)
+    members = rule_members(readable_snapshots(tables["households"], YEAR), tables["filter_requests"])
+    kpis = _year_kpis(tables, household_filter=members.withColumnRenamed("request_id", "id_flt"))
     return kpis.selectExpr("id_flt AS request_id", *AXIS_KEYS, *kpi.MEASURES)
 
 

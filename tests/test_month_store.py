@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from basketwave import Calendar, MonthStore, Period, Warehouse, position_kpis
+from basketwave.operators.filters import condition_members
+from basketwave.operators.households import readable_snapshots
 from basketwave.plans.month_store import DATED_TABLES
 from basketwave.queries.directory import STANDARD_REPORTS
 from basketwave.sources.schemas import TABLES, MissingColumnsError, month_column
@@ -43,8 +45,10 @@ def test_a_run_for_one_month_opens_no_file_of_another(spark, awkward_folder, loa
             file.write_bytes(b"not Parquet")
 
     def report(tables):
-        options = {"household_axis": tables["axis_household"], "repeat_rate": True}
-        return position_kpis(tables, Calendar.of(Period(MARCH, 1)), panel=1, **options).table
+        month = Calendar.of(Period(MARCH, 1))
+        urban = condition_members(readable_snapshots(tables["households"], month), {1: "community_size <> 'village'"})
+        options = {"household_axis": tables["axis_household"], "household_filter": urban, "repeat_rate": True}
+        return position_kpis(tables, month, panel=1, **options).table
 
     plain = Warehouse.from_folder(spark, awkward_folder)
     pruned = report(MonthStore(spark, str(copy)).tables(plain))
