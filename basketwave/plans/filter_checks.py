@@ -8,7 +8,6 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import errors
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketwave.operators.conditions import objection
 from basketwave.operators.filters import as_members, condition_members, member_counts, rules_met, valid_rules
@@ -23,6 +22,7 @@ _DATA_ERRORS = (
     errors.DateTimeException,
     errors.IllegalArgumentException,
     errors.SparkRuntimeException,
+    errors.SparkUpgradeException,
 )
 
 

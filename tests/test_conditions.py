@@ -7,6 +7,7 @@ import pytest
 from basketwave import FilterStore
 from basketwave.operators import conditions
 from basketwave.operators.conditions import enclosed, objection
+from basketwave.plans.filter_checks import count_valid
 from tests.tables import rows_of, table
 
 BY_THE_CLOCK = [
@@ -76,3 +77,14 @@ def test_conditions_that_read_the_clock_are_not_published(spark, households, tmp
     outcomes = store.publish_conditions(table(spark, "filter_conditions", rows), households)
     assert rows_of(outcomes, "request_id", "status") == [*((n, "invalid_rule") for n in range(3)), (3, "published")]
     assert rows_of(store.names(), "flt_name") == [("flth_f3",)]
+
+
+def test_conditions_whose_dates_cannot_be_read_stop_no_other(households):
+    texts = [
+        "to_date(maternity, 'YYYY-ww') < dt_record",
+        "to_date('2020-01-01 and later', 'yyyy-MM-dd') < dt_record",
+        "'today' BETWEEN dt_record AND dt_record + 1",
+        "dt_record < date(if(hhkey > 0, 'today', 'now'))",
+        "hhkey = 1",
+    ]
+    assert count_valid(households.checkpoint(), dict(enumerate(texts))) == {4: (1, 1)}
