@@ -38,7 +38,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Starting a task is not worth it for fewer bytes than this.
 _LEAST_TASK_BYTES = 1 << 22
 
-_SURVEY = "name string, start long, header array<string>, outcomes array<struct<first_record long, inside boolean>>"
+_PROBE = "name string, start long, header array<string>, outcomes array<struct<first_record long, inside boolean>>"
 
 # A finished job's mark, checksums, and uploads in progress.
 BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
@@ -47,7 +47,7 @@ BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
 class CsvFiles:
     """The data files of a folder, or those ``named``, ready to be read in pieces.
 
-    One job reads the headers and surveys the files that are too large for a task. ``layouts`` has each
+    One job reads the headers and probes the files that are too large for a task. ``layouts`` has each
     distinct header after the first file that has it, and ``pieces`` the byte ranges of whole records.
     """
 
@@ -61,15 +61,15 @@ class CsvFiles:
 
         ship_library(spark)
         rough = [each for file in self._sizes.items() for each in csv_splits.stretches(*file, self._task_bytes)]
-        first_files, surveys = {}, defaultdict(list)
-        for name, _, header, outcomes in sorted(self._map(rough, _survey, _SURVEY).collect()):
+        first_files, probes = {}, defaultdict(list)
+        for name, _, header, outcomes in sorted(self._map(rough, _probe, _PROBE).collect()):
             if header is not None:
                 first_files.setdefault(tuple(header), name)
             if outcomes is not None:
-                surveys[name].append(outcomes)
+                probes[name].append(outcomes)
         self.layouts = {name: list(header) for header, name in first_files.items()}
         self.pieces = [
-            piece for name, size in self._sizes.items() for piece in csv_splits.whole_records(name, size, surveys[name])
+            piece for name, size in self._sizes.items() for piece in csv_splits.whole_records(name, size, probes[name])
         ]
 
     def read(self, types: Mapping[str, str], targets: Mapping[str, str]) -> DataFrame:
@@ -117,7 +117,7 @@ def _seekable(folder: str, name: str) -> pa.NativeFile:
     return files.open_input_file(f"{root}/{name}")
 
 
-def _survey(folder: str, stretches: Mapping[Stretch, bool]) -> Iterator[pa.RecordBatch]:
+def _probe(folder: str, stretches: Mapping[Stretch, bool]) -> Iterator[pa.RecordBatch]:
     """A row for each header that is new to this task, and for each stretch that is not a whole file."""
     outcome = pa.struct({"first_record": pa.int64(), "inside": pa.bool_()})
     schema = pa.schema(
@@ -133,7 +133,7 @@ def _survey(folder: str, stretches: Mapping[Stretch, bool]) -> Iterator[pa.Recor
                 seen.add(tuple(header))
         if not is_whole:
             with io.BufferedReader(_seekable(folder, stretch.name)) as file:
-                found["outcomes"] = list(map(tuple, csv_splits.survey(file, stretch)))
+                found["outcomes"] = list(map(tuple, csv_splits.probe(file, stretch)))
         if found:
             yield pa.RecordBatch.from_pylist([stretch._asdict() | found], schema)
 

@@ -1,7 +1,7 @@
 """Cutting CSV files into byte ranges of whole records, so that several tasks can read a large one.
 
 A line break inside quotes ends no record, and nothing near it need show that it is inside. So tasks
-first survey the stretches of a large file under both assumptions (Ge and others, 2019): for a start
+first probe the stretches of a large file under both assumptions (Ge and others, 2019): for a start
 outside and one inside quotes, where would the first record begin, and would the stretch end inside?
 Following these few numbers from the start of the file then gives exact cuts.
 """
@@ -48,7 +48,7 @@ def stretches(name: str, size: int, most_bytes: int) -> list[Stretch]:
     return [Stretch(name, size * nth // count, size * (nth + 1) // count) for nth in range(count)]
 
 
-def survey(file: BinaryIO, stretch: Stretch) -> list[Outcome]:
+def probe(file: BinaryIO, stretch: Stretch) -> list[Outcome]:
     """The outcomes for the lines that begin in the stretch, if the first begins outside and if inside quotes."""
     if stretch.start:
         file.seek(stretch.start - 1)
@@ -78,10 +78,10 @@ def _after(outcome: Outcome, lines: bytes, offset: int) -> Outcome:
     return Outcome(first_record, _CLOSED_FIELDS.match(lines, closing.end() if inside else 0).end() < len(lines))
 
 
-def whole_records(name: str, size: int, surveys: Iterable[list[Outcome]]) -> list[Stretch]:
-    """The file cut where records begin, given the surveys of its stretches in order; without any it stays whole."""
+def whole_records(name: str, size: int, probes: Iterable[list[Outcome]]) -> list[Stretch]:
+    """The file cut where records begin, given the probes of its stretches in order; without any it stays whole."""
     cuts, inside = {0, size}, False
-    for nth, outcomes in enumerate(surveys):
+    for nth, outcomes in enumerate(probes):
         first_record, inside = outcomes[inside]
         if nth and first_record is not None:
             cuts.add(first_record)

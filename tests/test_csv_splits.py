@@ -24,7 +24,7 @@ RECORD = st.builds(lambda fields, end: ",".join(fields) + end, st.lists(QUOTED |
 
 def cut(content, most_bytes):
     rough = csv_splits.stretches("f", len(content), most_bytes)
-    return csv_splits.whole_records("f", len(content), [csv_splits.survey(io.BytesIO(content), each) for each in rough])
+    return csv_splits.whole_records("f", len(content), [csv_splits.probe(io.BytesIO(content), each) for each in rough])
 
 
 @examples(max_examples=500, deadline=None, database=None)
