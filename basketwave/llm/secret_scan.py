@@ -98,16 +98,21 @@ def span_list(spans: Column) -> Column:
 
 
 def _scan(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Each document's ``matches``: a list for each rule, and a last one for the ends of scopes."""
+    """Each document's ``matches``: a list for each rule, and a last one for the ends of scopes.
+
+    Every link has a secret at one end. So weak identifiers, weak endpoints and scopes cannot matter in
+    a text without any match for a secret, and are searched for in the other texts only.
+    """
 
     def found(rule: Rule) -> Column:
         return F.regexp_extract_all("text", F.lit(rule.pattern), 0)
 
-    names = [f"found_{number}" for number in range(len(rules))]
-    rows = docs.select(words.doc_id(), words.text_hash(), words.text()).withColumns(dict(zip(names, map(found, rules))))
-    # Scopes matter only where there are two matches to link.
-    rows = rows.withColumn("scope_ends", F.when(sum(map(F.size, names)) > 1, found(_SCOPE_END)))
-    matches = map(_measured, [*names, "scope_ends"], (*rules, _SCOPE_END))
+    named = {f"found_{number}": rule for number, rule in enumerate((*rules, _SCOPE_END))}
+    leading = {name: found(rule) for name, rule in named.items() if rule.strong or rule.role == SECRET}
+    secrets = sum((F.size(name) for name, rule in named.items() if rule.role == SECRET), F.lit(0))
+    following = {name: F.when(secrets > 0, found(rule)) for name, rule in named.items() if name not in leading}
+    rows = docs.select(words.doc_id(), words.text_hash(), words.text()).withColumns(leading).withColumns(following)
+    matches = map(_measured, named, named.values())
     return rows.select(*_DOCUMENT, F.array(*matches).alias("matches"))
 
 
