@@ -1,6 +1,8 @@
 import html
+import math
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -261,3 +263,26 @@ def test_generated_pages_keep_their_text_without_the_article_tag(spark):
     untagged = pages.selectExpr("page_id", "url", "replace(html, 'article>', 'div>') AS html")
     marked, unmarked = (by_id(extract_main_text(rows), "page_id") for rows in (pages, untagged))
     assert sum(unmarked[page_id].text == row.text for page_id, row in marked.items()) >= 0.99 * len(marked)
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 23, 20_000])
+def test_removal_equals_counting_the_pages_of_whole_paragraphs(spark, shard_bytes):
+    draw, chances = random.Random(0), [0.01, 0.03, 0.05, 0.2, 0.3, 0.36, 0.5, 0.65, 0.75, 0.95]
+    pages = []
+    for n in range(90):
+        lines = [prose(f"{n} {part}", 120) for part in range(2)]
+        lines += [prose(chance, 12) for chance in chances if draw.random() < chance]
+        pages.append(draw.sample(lines, len(lines)))
+    seen = Counter(line for lines in pages for line in lines)
+    common, template = len(pages) // 3 + 1, math.ceil(0.6 * len(pages) + math.sqrt(len(pages)))
+
+    rows, expected = [], {}
+    for n, lines in enumerate(pages):
+        title = prose(f"title {n}", 12)
+        opening, at_ends = [("<div>", 2), (f"<div><h1>{title}</h1>", common), ("<article>", template)][n % 3]
+        rare = [at for at, line in enumerate(lines) if seen[line] < min(at_ends, common)]
+        kept = [line for at, line in enumerate(lines) if seen[line] < (common if rare[0] < at < rare[-1] else at_ends)]
+        rows.append((n, "//a.example", f"{opening}<p>{'<p>'.join(lines)}"))
+        expected[n] = [title] * (title in opening) + kept
+    found = by_id(extract_main_text(table(spark, rows, PAGES), shard_bytes=shard_bytes), "page_id")
+    assert {n: row.text.split("\n") for n, row in found.items()} == expected
