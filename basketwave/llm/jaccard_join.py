@@ -8,6 +8,8 @@ decides by merging the short lists and probing the long ones. Spark arranges the
 3. The other sets are laid out in blocks of bounded size, likely partners side by side.
 4. A set searches its own block, and each earlier block with which it shares one of its rarest
    shingles. By the prefix filter (Chaudhuri, Ganti and Kaushik, 2006) no partner is anywhere else.
+   It stays away if too few shingles follow that one, in itself or in the block's sets, for their
+   sizes (the length and position filters of Xiao, Wang, Lin and Yu, 2008).
 5. A block counts all links, but passes on only those that connect something new.
 
 Shingles are compared by 64-bit fingerprints. Counting the links in a group of different texts that
@@ -22,7 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -39,6 +41,7 @@ from basketwave.sources.folders import materialize
 _SHINGLES_PER_TASK = 2_000_000
 # A set fills a block as if it had so many more shingles, which bounds the sets in a block as well.
 _SET_OVERHEAD = 200
+_AS_HOST = {"block": "host", "size": "host_size", "reach": "host_reach"}
 
 
 def similar_documents(
@@ -71,7 +74,7 @@ def similar_documents(
     sets = _sets_worth_searching(texts, members, classes, join)
     placed = _placed(sets, join, block_shingles)
     if count_links:
-        found = _search(sets, placed, _visits(placed.withColumn("party", F.col("block"))), join)
+        found = _search(sets, placed, _visits(placed.withColumn("party", F.col("block")), percent), join)
     else:
         found = _search_to_connect(sets, placed, join, block_shingles)
     roots = component_roots(found.select("node", "other"))
@@ -239,57 +242,79 @@ def _search(sets: DataFrame, residents: DataFrame, visits: DataFrame, join: _Joi
 
 def _search_to_connect(sets: DataFrame, placed: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
     """Search neighbouring blocks first. The large components that this finds need not be searched within again."""
-    nearby = _search(sets, placed, _neighbour_visits(placed), join)
+    nearby = _search(sets, placed, _neighbour_visits(placed, join.percent), join)
     roots = component_roots(nearby.select("node", "other"))
 
     rooted = placed.join(shuffled(roots), "node", "left").withColumn("root", F.coalesce("root", "node"))
     filled = rooted.groupBy("root").agg((F.sum("space") > block_shingles).alias("large"))
     # Large components sort first, so that others visit them rather than they the others.
     party = "struct(if(large, -1, block) AS block, if(large, root, NULL) AS root) AS party"
-    parties = look_up(rooted, filled.where("large"), ["root"], "node").selectExpr("node", "block", "prefix", party)
-    visits = materialize(_visits(parties), "visits")
+    parties = look_up(rooted, filled.where("large"), ["root"], "node").selectExpr(*placed.columns, party)
+    visits = materialize(_visits(parties, join.percent), "visits")
     hosts = placed.join(shuffled(visits.select("block").distinct()), "block")
     return roots.selectExpr("node", "root AS other", "0L AS links").union(_search(sets, hosts, visits, join))
 
 
-def _neighbour_visits(placed: DataFrame) -> DataFrame:
-    """Each set goes, for each of its prefix shingles, to the last earlier block that has it.
+def _neighbour_visits(placed: DataFrame, percent: int) -> DataFrame:
+    """Each set goes, for each of its prefix shingles, to the last earlier block that has it, if that is in reach.
 
-    Only block numbers are put in order, so the pieces of a long list stay spread over the tasks.
+    Only a narrow row per block is put in order, so the pieces of a long list stay spread over the tasks.
     """
-    lists, piece = _prefix_lists(placed), ["shingle", "block"]
-    previous = F.lag("block").over(Window.partitionBy("shingle").orderBy("block"))
-    return _visitors(lists.join(shuffled(lists.select(*piece, previous.alias("host"))), piece))
+    lists, piece = _prefix_lists(placed, percent), ["shingle", "block"]
+    by_block = Window.partitionBy("shingle").orderBy("block")
+    previous = (F.lag(own).over(by_block).alias(theirs) for own, theirs in _AS_HOST.items())
+    return _visitors(lists.join(shuffled(lists.select(*piece, *previous)), piece))
 
 
-def _visits(placed: DataFrame) -> DataFrame:
-    """Each set goes to the blocks in which an earlier ``party`` has one of its prefix shingles.
+def _visits(placed: DataFrame, percent: int) -> DataFrame:
+    """Each set goes to the blocks in reach in which an earlier ``party`` has one of its prefix shingles.
 
     The pieces of a list are salted by their block, and a host is offered only to the salts that need it.
+    A piece that is out of reach of its whole list is not paired with any host.
     """
-    lists, cell = _prefix_lists(placed, "party"), ["shingle", "salt"]
-    hosts = lists.selectExpr("shingle", "block AS host", "party AS host_party")
+    lists, cell = _prefix_lists(placed, percent, "party"), ["shingle", "salt"]
+    hosts = lists.drop("sets").withColumnsRenamed({**_AS_HOST, "party": "host_party"})
     salted = lists.withColumn("salt", F.col("block") % task_count(placed))
-    spans = salted.groupBy(*cell).agg(F.min("party").alias("first"), F.max("party").alias("last"))
-    spans = spans.withColumn("first", F.min("first").over(Window.partitionBy("shingle")))
-    callers = materialize(spans.where("first < last"), "callers")
-    later = salted.join(shuffled(callers), cell).where("party > first")
-    offers = hosts.join(shuffled(callers), "shingle").where("host_party < last").drop("first", "last")
-    return _visitors(later.join(shuffled(offers), cell).where("host_party < party"))
+    spans = salted.groupBy(*cell).agg(F.min("party").alias("first"), F.max("party").alias("last"), *_best_case())
+    overall = {"first": F.min("first"), "list_size": F.min("size"), "list_reach": F.max("reach")}
+    spans = spans.withColumns({name: figure.over(Window.partitionBy("shingle")) for name, figure in overall.items()})
+    callers = materialize(spans.where("first < last").where(_in_reach("list")), "callers")
+    later = salted.join(shuffled(callers.drop("size", "reach")), cell).where("party > first").where(_in_reach("list"))
+    offers = hosts.join(shuffled(callers), "shingle").where("host_party < last").where(_in_reach("host"))
+    return _visitors(later.join(shuffled(offers.select(*hosts.columns, "salt")), cell).where("host_party < party"))
 
 
-def _prefix_lists(placed: DataFrame, *keys: str) -> DataFrame:
-    """The inverted lists of the prefixes, in pieces no longer than a block."""
-    postings = placed.select(F.explode("prefix").alias("shingle"), "block", "node", *keys)
-    return postings.groupBy("shingle", "block", *keys).agg(F.collect_list("node").alias("nodes"))
+def _prefix_lists(placed: DataFrame, percent: int, *keys: str) -> DataFrame:
+    """The inverted lists of the prefixes, in pieces no longer than a block.
+
+    If a shingle is the first that two sets share, they share at most those from it on. A posting's
+    ``reach`` is the size of the largest partner for which these would be enough.
+    """
+    postings = placed.selectExpr("posexplode(reverse(prefix)) AS (spare, shingle)", "block", "node", "size", *keys)
+    # From the last shingle of a prefix on, a set has just its least overlap left.
+    left = f"({percent} * size + 99) DIV 100 + spare"
+    postings = postings.withColumn("reach", F.expr(f"{100 + percent} * ({left}) DIV {percent} - size"))
+    sets = F.collect_list(F.struct("node", "size", "reach")).alias("sets")
+    return postings.groupBy("shingle", "block", *keys).agg(sets, *_best_case())
+
+
+def _best_case() -> list[Column]:
+    """Aggregates: a size and a reach that let through whatever any of the group's postings would."""
+    return [F.min("size").alias("size"), F.max("reach").alias("reach")]
+
+
+def _in_reach(other: str) -> str:
+    return f"size <= {other}_reach AND {other}_size <= reach"
 
 
 def _visitors(calls: DataFrame) -> DataFrame:
-    return calls.where("host != block").selectExpr("host AS block", "explode(nodes) AS node").distinct()
+    pieces = calls.where("host != block").where(_in_reach("host"))
+    sets = pieces.selectExpr(*_AS_HOST.values(), "inline(sets)").where(_in_reach("host"))
+    return sets.selectExpr("host AS block", "node").distinct()
 
 
 def _placed(sets: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
-    """Each set's node, block, space in it and prefix. Prefixes follow one order for all sets: shortest list first."""
+    """Each set's node, block, space in it, size and prefix. All prefixes follow one order: shortest list first."""
     parts = _parts(sets, "size")
     groups = _dealt(sets.select(F.pmod(F.hash("node"), F.lit(parts)).alias("part"), "node", "size", "text"), parts)
 
@@ -310,7 +335,7 @@ def _placed(sets: DataFrame, join: _Join, block_shingles: int) -> DataFrame:
     prefixes = materialize(prefixes.withColumns({"place": place, "space": F.col("size") + _SET_OVERHEAD}), "prefixes")
     lined_up = with_total_before(prefixes, "before", F.col("space"), ["place", "node"])
     block = f"int(before div {block_shingles}) AS block"
-    return materialize(lined_up.selectExpr("node", block, "space", "prefix"), "blocks")
+    return materialize(lined_up.selectExpr("node", block, "space", "size", "prefix"), "blocks")
 
 
 def _parts(rows: DataFrame, shingles: str) -> int:

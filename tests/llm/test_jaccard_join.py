@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from basketwave.llm import jaccard_join, lookups, queries
 from basketwave.llm.components import component_roots
-from basketwave.llm.divide_skip import InvertedIndex
+from basketwave.llm.divide_skip import InvertedIndex, least_overlap
 from basketwave.llm.jaccard_join import drop_near_duplicates, similar_documents
 from basketwave.llm.shingles import word_hashes
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose, split, table
@@ -86,14 +87,33 @@ def test_sets_visit_just_the_blocks_that_share_a_prefix_shingle(spark):
     draw = random.Random(0)
     sets = [(n, draw.randrange(30), draw.randrange(4), draw.sample(range(n + 3), n % 3)) for n in range(300)]
     placed = spark.createDataFrame(sets, "node long, block int, party int, prefix array<long>")
+    # At one percent, sets of this size are all in reach of each other.
+    placed = placed.selectExpr("*", "3L AS size")
     postings = [(shingle, node, block, party) for node, block, party, prefix in sets for shingle in prefix]
     earlier_parties, neighbours = set(), set()
     for shingle, node, block, party in postings:
         others = [(host, rank) for same, _, host, rank in postings if same == shingle and host != block]
         earlier_parties |= {(host, node) for host, rank in others if rank < party}
         neighbours |= {(host, node) for host in sorted(host for host, _ in others if host < block)[-1:]}
-    assert sorted(jaccard_join._visits(placed).collect()) == sorted(earlier_parties)
-    assert sorted(jaccard_join._neighbour_visits(placed).collect()) == sorted(neighbours)
+    assert sorted(jaccard_join._visits(placed, 1).collect()) == sorted(earlier_parties)
+    assert sorted(jaccard_join._neighbour_visits(placed, 1).collect()) == sorted(neighbours)
+
+
+@pytest.mark.parametrize("percent", [60, 85])
+def test_a_set_visits_another_just_if_enough_follows_their_first_common_shingle(spark, percent):
+    draw = random.Random(percent)
+    sets = [sorted(draw.sample(range(24), draw.randint(8, 23))) for _ in range(120)]
+    rows = [(n, n, n, len(own), own[: len(own) - least_overlap(len(own), percent) + 1]) for n, own in enumerate(sets)]
+    placed = spark.createDataFrame(rows, "node long, block int, party int, size long, prefix array<long>")
+    possible, links = set(), set()
+    for (host, one), (node, other) in combinations(enumerate(sets), 2):
+        first = min(set(one) & set(other), default=24)
+        most = min(sum(shingle >= first for shingle in each) for each in (one, other))
+        if 100 * most >= percent * (len(one) + len(other) - most):
+            possible.add((host, node))
+        if linked(set(one), set(other), percent):
+            links.add((host, node))
+    assert set() < links < possible == set(map(tuple, jaccard_join._visits(placed, percent).collect()))
 
 
 @pytest.fixture
@@ -123,6 +143,13 @@ def test_a_huge_group_of_near_copies_is_connected_by_linearly_many_searches(spar
     assert sum(visits) < 2 * len(rows)
 
 
+def test_texts_that_just_miss_each_other_search_no_other_block(spark, visits):
+    # Any two share 97 of 117 shingles, which is 83 percent.
+    rows = [(n, f"{prose(0, 100)} {n} {prose(f'own {n}', 9)}") for n in range(3000)]
+    found = similar_documents(table(spark, rows), 4, 85, block_shingles=9000, count_links=False)
+    assert found.where("kept").count() == len(rows) and sum(visits) == 0
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 100])
 def test_one_row_of_each_component_stays_among_repeated_and_null_ids(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", broadcast_keys)
