@@ -75,6 +75,11 @@ def with_shop_axis(rows: DataFrame, axis: DataFrame, suffix: str = SHOP) -> Data
 
 
 def position_purchases(movements: DataFrame, axis: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per purchase and product position, for analyses in which repeated rows do not count."""
+    """One row per purchase and product position, for analyses in which repeated rows do not count.
+
+    An inner join has no use for the purchases on no axis, so most of them are dropped as they are read.
+    """
     positions = axis.select(*PURCHASE, *POSITION).distinct()
+    if how == "inner":
+        movements = BloomFilter.of(axis, PURCHASE).sift(movements)
     return distinct_purchases(movements).join(shuffled(positions), PURCHASE, how)

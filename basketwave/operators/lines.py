@@ -8,23 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwave.functions.dates import month_of
-from basketwave.operators.axes import POSITION, with_product_axis
+from basketwave.operators.axes import POSITION, near_axis, with_product_axis
 from basketwave.operators.purchases import PURCHASE, compensated_purchases, hot_months
 from basketwave.operators.weights import Days, purchase_days, weight_spans
 from basketwave.sources.warehouse import Warehouse
 
 
 def projected_lines(
-    tables: Warehouse, panel: int, *, uncompensated: bool = False, days: Days | None = None
+    tables: Warehouse, panel: int, *, uncompensated: bool = False, days: Days | None = None, sift: bool = True
 ) -> DataFrame:
     """The panel's lines, with those of one purchase, position and weight span folded into a row.
 
     ``n_lines`` is their number and ``factor`` the sum of their projection factors, so an amount
     times ``factor`` is its projected total. ``positive_factor`` sums just the positive factors.
     With ``uncompensated``, a purchase without a panel row keeps its lines, with a null factor.
-    Known bounds on the purchases' ``days`` save a scan.
+    Known bounds on the purchases' ``days`` save a scan. With ``sift``, most purchases on no axis are
+    dropped before the first shuffle; for a small delivery that is not worth two more scans of the axis.
     """
-    purchases = compensated_purchases(tables["movements"], tables.of_panel("movement_panel", panel))
+    near = near_axis(tables, tables["axis_movement"]) if sift else tables
+    purchases = compensated_purchases(near["movements"], near.of_panel("movement_panel", panel))
     days = days or purchase_days(tables["movements"])
     spans = weight_spans(tables.of_panel("weights_monthly", panel), tables["panels"], days)
     if not uncompensated:

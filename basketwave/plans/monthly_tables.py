@@ -110,7 +110,7 @@ class MonthlyTotals:
             "volume_pack": "number * factor",
         }
         added = (
-            projected_lines(tables, self._panel, uncompensated=self._uncompensated, days=arrivals.days)
+            projected_lines(tables, self._panel, uncompensated=self._uncompensated, days=arrivals.days, sift=False)
             .groupBy(*self._KEYS)
             .agg(*(F.expr(f"sum({amount}) AS added_{name}") for name, amount in measures.items()))
         )

@@ -3,7 +3,9 @@ from datetime import date
 import pytest
 
 from basketwave import Calendar, Period, Warehouse, position_kpis
+from basketwave.operators.axes import position_purchases
 from basketwave.operators.bloom import BloomFilter
+from basketwave.operators.lines import projected_lines
 from tests.compare import assert_same_rows, data_folder, shuffles_of
 
 KEYS = ["id_rec", "movedate"]
@@ -32,14 +34,37 @@ def test_keys_are_compared_in_the_types_of_the_filter(rows):
     assert BloomFilter.of(rows, KEYS).sift(narrow).count() == 500
 
 
-def test_a_run_for_one_brand_shuffles_a_fraction_of_the_purchases(spark, monkeypatch):
-    tables, year = Warehouse.from_folder(spark, data_folder("sf0.01")), Calendar.of(Period(date(2023, 12, 1), 12))
+def purchase_bytes(result):
+    return sum(sum(sizes) for keys, sizes in shuffles_of(result) if keys[:2] == KEYS)
 
-    def purchase_bytes(result):
-        return sum(sum(sizes) for keys, sizes in shuffles_of(result) if keys[:2] == KEYS)
 
+def test_a_run_for_one_brand_shuffles_a_fraction_of_the_purchases(spark, monkeypatch):
+    tables, year = Warehouse.from_folder(spark, data_folder("sf0.01")), Calendar.of(Period(date(2023, 12, 1), 12))
     sifted = position_kpis(tables, year, panel=1, positions=[101]).table
     monkeypatch.setattr(BloomFilter, "sift", lambda bloom, rows: rows)
     whole = position_kpis(tables, year, panel=1, positions=[101]).table
     assert_same_rows(sifted, whole)
     assert 0 < purchase_bytes(sifted) < 0.3 * purchase_bytes(whole)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda tables: projected_lines(tables, 1, uncompensated=True),
+        lambda tables: position_purchases(tables["movements"], tables["axis_movement"]),
+    ],
+    ids=["lines", "purchases"],
+)
+def test_analyses_of_one_category_shuffle_a_fraction_of_the_purchases(spark, monkeypatch, job):
+    tables = Warehouse.from_folder(spark, data_folder("sf0.01"))
+    tables = tables.replacing(axis_movement=tables["axis_movement"].where("id_axis = 11"))
+    sifted = job(tables)
+    monkeypatch.setattr(BloomFilter, "sift", lambda bloom, rows: rows)
+    whole = job(tables)
+    assert_same_rows(sifted, whole)
+    assert 0 < purchase_bytes(sifted) < 0.5 * purchase_bytes(whole)
+
+
+def test_a_left_join_keeps_the_purchases_on_no_axis(rows):
+    axis = rows.where("id < 10").selectExpr(*KEYS, "1 AS id_axis", "1 AS position_number")
+    assert position_purchases(rows, axis, "left").count() == 100_000
