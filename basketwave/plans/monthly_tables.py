@@ -77,7 +77,7 @@ def _one_total_per_month(cover: DataFrame) -> DataFrame:
 class MonthlyTotals:
     """Projected value and volumes per month and product position, built up from deliveries of purchases.
 
-    With ``uncompensated``, purchases without a panel row count as lines, although they add no amounts.
+    A purchase without a row in the panel counts among the lines, although it adds no amounts.
     """
 
     _KEYS = ("month_start", *POSITION)
@@ -85,8 +85,7 @@ class MonthlyTotals:
         n_lines bigint, value double, volume_gl double, volume_pack double,
         changed_by string, lines_before bigint, value_before double"""
 
-    def __init__(self, tables: Warehouse, path: str, panel: int, *, uncompensated: bool = False) -> None:
-        self._uncompensated = uncompensated
+    def __init__(self, tables: Warehouse, path: str, panel: int) -> None:
         self._tables = tables
         self._panel = panel
         self.table = StoredTable(tables.spark, path, self._SCHEMA, "month_start")
@@ -110,7 +109,7 @@ class MonthlyTotals:
             "volume_pack": "number * factor",
         }
         added = (
-            projected_lines(tables, self._panel, uncompensated=self._uncompensated, days=arrivals.days, sift=False)
+            projected_lines(tables, self._panel, uncompensated=True, days=arrivals.days, sift=False)
             .groupBy(*self._KEYS)
             .agg(*(F.expr(f"sum({amount}) AS added_{name}") for name, amount in measures.items()))
         )

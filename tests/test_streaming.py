@@ -215,3 +215,14 @@ def test_a_small_batch_writes_few_rows_to_a_large_table(spark, tmp_path, folder,
     written = dict(job.changes().groupBy("batch").count().collect())
     # One of the three late items joins a known trip, which changes no buyer.
     assert written[0] >= 2000 and written[1] == {"repeat buyers": 2, "members": 6}.get(kind, 3)
+
+
+def test_monthly_volumes_count_the_lines_of_purchases_without_a_row_in_the_panel(spark, tmp_path, folder):
+    items = purchases(*({"hhkey": 1, "movedate": day} for day in (JANUARY, JANUARY, FEBRUARY)))
+    own, other, _ = items["movement_panel"]
+    items["movement_panel"] = [own, other | {"id_panel": 2}]
+    tables = warehouse(spark, weights_monthly=[weight(1, JANUARY), weight(1, FEBRUARY)], **items)
+    inbox, job = Inbox(spark, tmp_path, "movements"), MonthlyVolumes(tables, folder, panel=1)
+    inbox.deliver(items["movements"])
+    job.catch_up(inbox.stream)
+    assert rows_of(job.result(), "month_start", "n_lines", "value") == [(JANUARY, 2, 10), (FEBRUARY, 1, None)]
