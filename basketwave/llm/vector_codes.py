@@ -123,9 +123,12 @@ def decode_vectors(codes: DataFrame, books: Codebooks) -> DataFrame:
 
 
 def with_label_errors(codes: DataFrame) -> DataFrame:
-    """Add ``label_error``, the summed error of all codes with the row's ``label``; null is one label."""
+    """Add ``label_error``, the summed error of all codes with the row's ``label``; null is one label.
+
+    It is null for a label whose total does not fit a bigint, and for one without any code.
+    """
     codes = materialize(codes, "vector-codes")
-    totals = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    totals = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
     if fits_broadcast(totals):
         return join_on(codes, F.broadcast(totals), ["label"], "left", null_safe=True)
     return look_up(codes, totals, ["label"], "vec_id")

@@ -95,6 +95,14 @@ def test_vectors_that_cannot_be_coded_keep_their_row(spark):
         assert books.decode(found[vec_id].code) == pytest.approx(vector, abs=1 / 512)
 
 
+def test_a_label_whose_error_overflows_gets_none_and_stops_no_other(spark):
+    huge = [(n, [4e6 * (-1) ** n] * 2, 1) for n in range(6)]
+    vectors = table(spark, [*huge, (6, [1.0, 1.0], 2), (7, [-1.0, -1.0], 2)], SCHEMA)
+    codes = encode_vectors(vectors, train_codebooks(vectors, parts=1, entries=1), keep=("label",))
+    found = {(row.label, row.error, row.label_error) for row in with_label_errors(codes).collect()}
+    assert found == {(1, 2 * (256 * 4_000_000) ** 2, None), (2, 2 * 256**2, 4 * 256**2)}
+
+
 def test_no_vectors_give_no_entries_and_no_codes(spark):
     vectors = table(spark, [(1, None)], SCHEMA)
     books = train_codebooks(vectors)
