@@ -24,6 +24,7 @@ JOBS = {
     "mix": queries.source_mix,
     "proofs": queries.document_proofs,
     "secrets": queries.secret_spans,
+    "mask-secrets": queries.documents_without_secrets,
 }
 
 

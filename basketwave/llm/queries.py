@@ -139,3 +139,8 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secret_scan.span_list(F.filter("spans", lambda span: span.strong)), 256).alias("base_sha256"),
         secret_scan.span_list(F.col("spans")).alias("spans"),
     )
+
+
+def documents_without_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, with a mask in place of each span that :func:`secret_spans` lists."""
+    return secret_scan.mask_secrets(read_documents(spark, sf_dir))

@@ -5,7 +5,7 @@ on their own. Weak ones, such as a user name or a short password, are common in
 count only if an interval join finds a complementary part close by in the same scope: a secret for an
 identifier or endpoint, and either of these for a secret.
 
-Texts are read once. Only lengths and positions are stored and shuffled, never a text or a secret.
+The search reads the texts once, and stores and shuffles only lengths and positions, never a text or a secret.
 """
 
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwave.llm import words
+from basketwave.llm.lookups import match_keys
 from basketwave.operators.joins import join_on, shuffled
 from basketwave.sources.folders import materialize
 
@@ -68,6 +69,8 @@ RULES = (
 # A scope ends at a blank line, a section heading in brackets, a YAML document mark or a code fence.
 _SCOPE_END = Rule("scope", None, False, r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]++\][\x20\t\r]*+\n|---|```)")
 _DOCUMENT = ["doc_id", "text_hash"]
+# Decoding drops a leading byte order mark, which must not be one of the text's own.
+_BYTE_ORDER = "\ufeff".encode("utf-32-be")
 
 
 def find_secrets(docs: DataFrame, reach: int = 200, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -81,22 +84,67 @@ def find_secrets(docs: DataFrame, reach: int = 200, rules: tuple[Rule, ...] = RU
     same spans, and rows that share an id, or have none, each those of their own text. Other columns are
     ignored, and no rows give no rows.
     """
-    if reach < 1:
-        raise ValueError(f"reach must be positive, not {reach}")
-    scanned = materialize(_scan(docs, rules), "secret-matches")
-    reported = _linked(_parts(scanned, (*rules, _SCOPE_END)), reach).where("strong OR size(linked) > 0")
+    scanned, reported = _reported(docs, reach, rules)
     span = F.struct("kind", "role", "start", "end", "strong", "linked").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", span)))["span"]
     found = reported.groupBy(*_DOCUMENT).agg(in_order.alias("spans"))
-    everyone = join_on(scanned.select(*_DOCUMENT), shuffled(found), _DOCUMENT, "left", null_safe=True)
+    everyone = join_on(scanned, shuffled(found), _DOCUMENT, "left", null_safe=True)
     return everyone.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def mask_secrets(
+    docs: DataFrame, mask: str = "[SECRET]", reach: int = 200, rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """All rows of ``docs``, with all their columns, and a ``mask`` for each span that :func:`find_secrets` reports.
+
+    Spans that overlap share one mask. Texts without spans, null and empty ones among them, stay as they
+    are. Repeated rows are all masked alike, and no rows give no rows. Masking takes linear time, however
+    long a text is and however many spans it has.
+    """
+    found = materialize(_gaps(_reported(docs, reach, rules)[1]), "secret-gaps")
+    own, marked = [words.doc_id(), words.text_hash()], found.select(*_DOCUMENT)
+    affected = match_keys(docs, own, marked, "left_semi").select(*own, F.struct("*").alias("row"))
+    masked = F.col("row").withField("text", _masked(F.col("row.text"), mask))
+    changed = join_on(affected, shuffled(found), _DOCUMENT, null_safe=True).select(F.inline(F.array(masked)))
+    return match_keys(docs, own, marked, "left_anti").union(changed)
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text, such as 'access:4:24,opaque:30:70'."""
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
+def _reported(docs: DataFrame, reach: int, rules: tuple[Rule, ...]) -> tuple[DataFrame, DataFrame]:
+    """The document of every row, and a row for each part that is strong or linked."""
+    if reach < 1:
+        raise ValueError(f"reach must be positive, not {reach}")
+    scanned = materialize(_scan(docs, rules), "secret-matches")
+    parts = _linked(_parts(scanned, (*rules, _SCOPE_END)), reach)
+    return scanned.select(*_DOCUMENT), parts.where("strong OR size(linked) > 0")
+
+
+def _gaps(parts: DataFrame) -> DataFrame:
+    """For each document with parts, the ``gaps`` of clear text before them, and where its clear ``tail`` begins."""
+    earlier = Window.partitionBy(*_DOCUMENT).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = parts.withColumn("clear_from", F.zeroifnull(F.max("end").over(earlier)))
+    gap = F.expr("if(start >= clear_from, struct(clear_from AS start, start - clear_from AS length), NULL)")
+    return placed.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
+
+
+def _masked(text: Column, mask: str) -> Column:
+    """The gaps and the tail, joined by masks. They are cut from UTF-32, where no place has to be searched for."""
+
+    def cut(wide: Column) -> Column:
+        def piece(gap: Column) -> Column:
+            return F.decode(F.concat(F.lit(_BYTE_ORDER), wide.substr(4 * gap.start + 1, 4 * gap.length)), "UTF-32")
+
+        return F.transform("gaps", piece)
+
+    # As the argument of a function, the text is encoded once rather than for each gap.
+    pieces = F.transform(F.array(F.encode(text, "UTF-32")), cut)[0]
+    return F.array_join(F.array_append(pieces, F.substr(text, F.col("tail") + 1)), mask)
+
+
 def _scan(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Each document's ``matches``: a list for each rule, and a last one for the ends of scopes.
 

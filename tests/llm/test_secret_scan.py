@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from basketwave.llm import queries, secret_scan
-from basketwave.llm.secret_scan import RULES, SECRET, find_secrets
+from basketwave.llm.secret_scan import RULES, SECRET, find_secrets, mask_secrets
 from tests.llm.corpus import ODD_TEXTS, assert_native, by_id, data_folder, prose, table
 
 ACCESS = "AKIA" + "MADEUP0123456789"
@@ -93,6 +93,30 @@ def test_long_texts_dense_with_parts_are_scanned_whole(spark):
     assert kinds(spark, dense, late, runs) == [["account", "passcode"] * 20_000, ["access"], ["hex"]]
 
 
+def plainly_masked(text):
+    pieces, done = [], 0
+    for _, start, end, _ in plain_spans(text, 200):
+        pieces += [text[done:start]] if start >= done else []
+        done = max(done, end)
+    return text and "#".join([*pieces, text[done:]])
+
+
+def test_masks_cover_just_the_spans_and_all_else_stays(spark):
+    pieces = [ACCESS, OPAQUE, "secret=" + "f" * 30, "user=bob", "pwd=a!c", "mysql://bob:pw@db.invalid"]
+    pieces += [" ", " ", ";", "\n\n", "😀", "é", "\ufeff", "\x00"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(300)]
+    rows = [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (1, texts[2]), (None, texts[3]), (None, ACCESS)]
+    expected = Counter((doc_id, plainly_masked(text)) for doc_id, text in rows)
+    expected[-1, "é # # " * 20_000] = 1
+    docs = table(spark, [*rows, (-1, "é user=bob pwd=abc " * 20_000)])
+    masked = mask_secrets(docs, "#")
+    assert_native(masked)
+    found = masked.collect()
+    assert Counter(row[:2] for row in found) == expected
+    assert masked.dtypes == docs.dtypes and {row[2:] for row in found} == {docs.first()[2:]}
+
+
 def test_standard_job_counts_and_digests_the_strong_spans(spark):
     found = by_id(queries.secret_spans(spark, data_folder()))
     docs = queries.read_documents(spark, data_folder()).collect()
@@ -109,3 +133,4 @@ def test_no_python_and_no_rows(spark):
     assert_native(secret_scan._scan(docs, RULES))
     assert_native(find_secrets(docs))
     assert find_secrets(docs.where("false")).count() == 0
+    assert mask_secrets(docs.where("false")).count() == 0
