@@ -11,21 +11,23 @@ from pyspark.sql import functions as F
 
 from basketwave.llm import words
 from basketwave.llm.lookups import retain
-from basketwave.llm.ordering import range_number, task_count
+from basketwave.llm.ordering import RANGE_BYTES, range_number, ranges_for
 from basketwave.sources.folders import materialize
 
 _SPLITTER_BYTES = 24
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256, text_hash.
 
     Texts are equal if they are identical once every run of white space is one space; nothing is
     trimmed, and a null text is empty. Of equal texts exactly one row is kept: that with the smallest
     id, where null is the largest, and only one of them if the row itself is repeated. Texts of any
     length are compared whole. Other columns are ignored, and no rows give no rows.
+
+    A task sorts about ``range_bytes`` of text, which has no effect on the result.
     """
-    runs = materialize(_sorted_runs(docs), "sorted-runs")
+    runs = materialize(_sorted_runs(docs, range_bytes), "sorted-runs")
     # At most two runs per range are cut, so this side is bounded by the number of tasks.
     joined = runs.join(F.broadcast(_rejoined(runs)), ["range", "run"], "left")
     return joined.select(
@@ -43,7 +45,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return retain(docs, exact_duplicates(docs))
 
 
-def _sorted_runs(docs: DataFrame) -> DataFrame:
+def _sorted_runs(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Each row's run of equal neighbours. The first row of a run that a splitter may cut retains its text."""
     content = words.single_spaced(words.text()).cast("binary")
     rows = docs.select(words.doc_id(), words.text_hash(), content.alias("content"))
@@ -52,7 +54,7 @@ def _sorted_runs(docs: DataFrame) -> DataFrame:
     opening = F.rpad(F.hex(F.substring("content", 1, _SPLITTER_BYTES)), 2 * _SPLITTER_BYTES, "0")
     place = F.concat(opening, "text_sha256")
 
-    ranges = task_count(docs)
+    ranges = ranges_for(docs, words.text(), range_bytes)
     keyed = rows.withColumn("key", F.concat(place, _sortable(F.col("doc_id"))))
     range_of_key = range_number(keyed, F.col("key"), ranges, ["doc_id", "text_hash"])
     for name, suffix in (("lowest", F.lit("")), ("highest", F.lit("~")), ("range", _sortable(F.col("doc_id")))):

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from basketwave.operators.joins import join_on, shuffled
 
+RANGE_BYTES = 1 << 26
+
+# The splitters are constants of the plan, so their number has to be bounded.
+_MOST_RANGES = 1 << 13
 _SAMPLES_PER_RANGE = 24
 _HASH_SPACE = 1 << 40
 
@@ -16,6 +20,16 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ranges_for(rows: DataFrame, content: Column, range_bytes: int) -> int:
+    """How many ranges it takes for each to hold about ``range_bytes`` of the ``content``, from one scan of it.
+
+    They are never fewer than the tasks of a shuffle, and only that setting gives more than 8,192. Where
+    this bound holds, the ranges grow instead, and their sorts spill to disk.
+    """
+    total = rows.agg(F.sum(F.octet_length(content))).first()[0] or 0
+    return max(task_count(rows), min(-(-total // range_bytes), _MOST_RANGES))
+
+
 def hash_below(share: Column | float, *columns: Column | str) -> Column:
     """True for about ``share`` of the values of ``columns``, and for the same ones in every run."""
     return F.pmod(F.xxhash64(*columns, F.lit("sample")), F.lit(_HASH_SPACE)) < share * _HASH_SPACE

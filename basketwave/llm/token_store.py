@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketwave.llm import words
 from basketwave.llm.addressable_codes import ShardReader, write_shard
-from basketwave.llm.ordering import range_number, task_count, with_total_before
+from basketwave.llm.ordering import RANGE_BYTES, range_number, ranges_for, task_count, with_total_before
 from basketwave.llm.tasks import map_batches, map_rows, new_folder, published, run_starts
 from basketwave.llm.tokenizing import ID_TYPE, encoder
 from basketwave.sources.executors import file_system
@@ -54,7 +54,8 @@ class TokenStore:
                     write_shard(stream, doc_ids, lengths, ids)
                 yield [part << 32 | number], [name], [len(ids)]
 
-        rows, ranges = docs.select(words.doc_id(), words.text()), task_count(docs)
+        rows = docs.select(words.doc_id(), words.text())
+        ranges = ranges_for(rows, F.col("text"), RANGE_BYTES)
         ranged = rows.withColumn("range", range_number(rows, F.col("doc_id"), ranges, ["doc_id"]))
         ordered = ranged.repartitionById(ranges, "range").sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "text")
         written = map_batches(ordered, write_range, "shard long, file string, n_tokens long")

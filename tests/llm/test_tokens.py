@@ -118,6 +118,13 @@ def test_one_token_costs_a_few_small_reads_and_small_ids_little_space():
         reader.ids(0, len(ids))
 
 
+def test_more_text_is_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("basketwave.llm.token_store.RANGE_BYTES", 5000)
+    store = TokenStore(spark, str(tmp_path)).write(table(spark, [(n, prose(n, 20)) for n in range(800)]), BYTES)
+    assert store.index().count() > 16
+    assert [row.doc_id for row in store.documents().orderBy("start").collect()] == list(range(800))
+
+
 def test_the_store_gives_back_the_stream_in_id_order(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 700_000, "abc", (4, 8)), *(prose(n, n % 30) for n in range(200))]
     rows = [((n * 7919) % 1009 - 500, text) for n, text in enumerate(texts)]
