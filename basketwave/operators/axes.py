@@ -46,7 +46,7 @@ def only_positions(axis: DataFrame, positions: Iterable[int] | None) -> DataFram
 def near_axis(tables: Warehouse, axis: DataFrame) -> Warehouse:
     """The tables without most of the purchases and panel rows that are not on the axis, dropped as they are read.
 
-    An axis with over 130 million rows would fill the largest Bloom filter, and leaves the tables as they are.
+    An axis of over 130 million purchases would fill the largest Bloom filter, and leaves the tables as they are.
     """
     listed = BloomFilter.of(axis, PURCHASE)
     return tables.replacing(**{name: listed.sift(tables[name]) for name in ("movements", "movement_panel")})

@@ -22,7 +22,7 @@ _BITS_WANTED, _BITS_NEEDED = 8, 2
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """Some rows' ``keys``, by name and type, in ``size`` blocks; there are no ``blocks`` if the rows are too many."""
+    """Some rows' ``keys``, by name and type, in ``size`` blocks; there are no ``blocks`` if the keys are too many."""
 
     keys: dict[str, str]
     size: int
@@ -30,11 +30,18 @@ class BloomFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: list[str], max_blocks: int = MAX_BLOCKS) -> Self:
-        """Count the rows, and size a filter for them. If even the largest would be full, there is none."""
+        """Count the rows, and size a filter for them. If their keys would fill even the largest, there is none.
+
+        Rows with equal keys, such as a purchase's in each of its positions, set the same bits. So where
+        the rows are too many, a sketch of their distinct keys decides, at the price of one more scan.
+        """
         keys, count = dict(rows.select(*columns).dtypes), rows.count()
-        size = min(count * _BITS_WANTED // _BLOCK_BITS + 1, max_blocks)
-        if count * _BITS_NEEDED > size * _BLOCK_BITS:
+        capacity = max_blocks * _BLOCK_BITS // _BITS_NEEDED
+        if count > capacity:
+            count = rows.agg(F.approx_count_distinct(F.xxhash64(*columns))).first()[0]
+        if count > capacity:
             return cls(keys, 0, None)
+        size = min(count * _BITS_WANTED // _BLOCK_BITS + 1, max_blocks)
         block, bits = _places(keys, size)
         words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items())
         return cls(keys, size, rows.groupBy(F.expr(block).alias("bloom_block")).agg(*words))

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketwave import Calendar, Period, Warehouse, position_kpis
 from basketwave.operators.axes import position_purchases
@@ -29,6 +30,14 @@ def test_too_many_keys_give_no_filter_and_no_keys_an_empty_one(rows):
     assert BloomFilter.of(rows.where("id < 0"), KEYS).sift(rows).isEmpty()
 
 
+def test_repeated_keys_do_not_fill_the_filter(rows):
+    positions = rows.where("id % 50 = 3").withColumn("position", F.expr("explode(sequence(1, 20))"))
+    copies = rows.where("id = 3").withColumn("position", F.expr("explode(array_repeat(1, 20000))"))
+    bloom = BloomFilter.of(positions.union(copies), KEYS, max_blocks=100)
+    passed = dict(bloom.sift(rows).selectExpr("id % 50 = 3 AS listed").groupBy("listed").count().collect())
+    assert passed[True] == 2000 and passed[False] < 0.06 * 98_000 and bloom.size <= 100
+
+
 def test_keys_are_compared_in_the_types_of_the_filter(rows):
     narrow = rows.selectExpr("int(id_rec) AS id_rec", "movedate").limit(500)
     assert BloomFilter.of(rows, KEYS).sift(narrow).count() == 500
