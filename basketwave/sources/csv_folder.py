@@ -37,6 +37,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 
 # Starting a task is not worth it for fewer bytes than this.
 _LEAST_TASK_BYTES = 1 << 22
+# Nor is starting a job, just to read the headers of this many files.
+_FEW_FILES = 100
 
 _PROBE = "name string, start long, header array<string>, outcomes array<struct<first_record long, inside boolean>>"
 
@@ -47,8 +49,9 @@ BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc|.*\._COPYING_")
 class CsvFiles:
     """The data files of a folder, or those ``named``, ready to be read in pieces.
 
-    One job reads the headers and probes the files that are too large for a task. ``layouts`` has each
-    distinct header after the first file that has it, and ``pieces`` the byte ranges of whole records.
+    One job reads the headers and probes the files that are too large for a task; the headers of a few
+    files that need no cuts are read without it. ``layouts`` has each distinct header after the first
+    file that has it, and ``pieces`` the byte ranges of whole records.
     """
 
     def __init__(self, spark: SparkSession, folder: str, named: Iterable[str] | None = None) -> None:
@@ -62,7 +65,7 @@ class CsvFiles:
         ship_library(spark)
         rough = [each for file in self._sizes.items() for each in csv_splits.stretches(*file, self._task_bytes)]
         first_files, probes = {}, defaultdict(list)
-        for name, _, header, outcomes in sorted(self._map(rough, _probe, _PROBE).collect()):
+        for name, _, header, outcomes in sorted(self._probed(rough)):
             if header is not None:
                 first_files.setdefault(tuple(header), name)
             if outcomes is not None:
@@ -79,6 +82,12 @@ class CsvFiles:
         layout = to_arrow_schema(schema)
         return self._map(self.pieces, lambda folder, pieces: _lines(folder, pieces, layout, targets), schema)
 
+    def _probed(self, stretches: list[Stretch]) -> list[tuple]:
+        if len(stretches) > _FEW_FILES or any(stretch.start for stretch in stretches):
+            return self._map(stretches, _probe, _PROBE).collect()
+        batches = _probe(self._folder, dict.fromkeys(sorted(stretches), True))
+        return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
     def _map(self, pieces: list[Stretch], work: Callable, schema: StructType | str) -> DataFrame:
         """Deal the pieces out by size. Each task does the ``work`` on its own, which map to whether they are whole."""
         folder, dealt = self._folder, list(csv_splits.deal(pieces, self._task_bytes))

@@ -12,8 +12,8 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from basketwave.sources import csv_splits
-from basketwave.sources.csv_folder import FILE, stack_by_header, stack_household_lists
+from basketwave.sources import csv_folder, csv_splits
+from basketwave.sources.csv_folder import FILE, CsvFiles, stack_by_header, stack_household_lists
 from basketwave.sources.csv_splits import Stretch
 from tests.tables import rows_of
 
@@ -69,6 +69,21 @@ def test_several_tasks_read_a_large_file_whose_notes_look_like_records(spark, tm
     assert len(per_task) >= 5 and max(row["count"] for row in per_task) < 1500
 
 
+def test_a_few_small_files_need_no_job_to_give_the_same_layouts(spark, tmp_path, monkeypatch):
+    contents = {"b.csv": "x,y\n1,2\n", "_a.csv": "x,y\n", "c.csv": '\ufeff"y\nz",x\n3,4', "blank.csv": "\n", "none": ""}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"x\n5\n"))
+    with monkeypatch.context() as patch:
+        patch.delattr(CsvFiles, "_map")
+        direct = CsvFiles(spark, str(tmp_path))
+    monkeypatch.setattr(csv_folder, "_FEW_FILES", 0)
+    by_job = CsvFiles(spark, str(tmp_path))
+    expected = [("_a.csv", ["x", "y"]), ("blank.csv", []), ("c.csv", ["y\nz", "x"]), ("d.csv.gz", ["x"])]
+    assert list(direct.layouts.items()) == list(by_job.layouts.items()) == expected
+    assert direct.pieces == by_job.pieces
+
+
 def test_a_long_household_list_is_split_without_losing_or_repeating_a_line(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "30000"})
     (tmp_path / "in").mkdir()
