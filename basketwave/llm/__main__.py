@@ -38,11 +38,17 @@ def _store_tokens(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _store_manifest(spark: SparkSession, options: argparse.Namespace) -> None:
-    build_manifest(queries.read_documents(spark, options.tables)).save(options.output)
+    docs = queries.read_documents(spark, options.tables)
+    manifest = Manifest.load(spark, options.manifest).updated(docs) if options.manifest else build_manifest(docs)
+    manifest.save(options.output)
 
 
 def _verify(spark: SparkSession, options: argparse.Namespace) -> None:
-    differences = Manifest.load(spark, options.manifest).differences(queries.read_documents(spark, options.tables))
+    manifest = Manifest.load(spark, options.manifest)
+    root = manifest.root() if options.root is None else options.root.lower()
+    if not manifest.hashes_to(root):
+        raise SystemExit(f"the leaves in {options.manifest} do not lead to the root {root}")
+    differences = manifest.differences(queries.read_documents(spark, options.tables))
     if count := save(differences, options.output).count():
         raise SystemExit(f"{count} document(s) differ from the manifest; see {options.output}")
 
@@ -70,7 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=[*JOBS, *WRITERS])
     parser.add_argument("tables", help="folder that holds documents.parquet, pages.parquet or embeddings.parquet")
     parser.add_argument("output", help="new folder for the job's files or Parquet table")
-    parser.add_argument("--manifest", help="for verify: the folder that the manifest job wrote")
+    parser.add_argument("--manifest", help="an earlier manifest's folder, to verify against or to update")
+    parser.add_argument("--root", help="for verify: the trusted root digest, by default the manifest's own")
     options = parser.parse_args(arguments)
     if options.job == "verify" and not options.manifest:
         parser.error("verify needs --manifest")

@@ -97,6 +97,29 @@ class Manifest:
         change = "CASE WHEN min(gained) > 0 THEN 'added' WHEN max(gained) < 0 THEN 'removed' ELSE 'changed' END"
         return uneven.groupBy("doc_id").agg(F.expr(change).alias("change"))
 
+    def hashes_to(self, root: str | None) -> bool:
+        """Whether the stored leaves still lead to a trusted ``root``; none of the stored inner nodes is believed.
+
+        :meth:`differences` takes the leaves on trust, so this finds a document that was changed along with its leaf.
+        """
+        return _grown(self._stored_leaves(), self.fields, self.documents.sweeps).root() == root
+
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest of the corpus after a delivery, for which only the delivered texts are read.
+
+        The rows of ``docs`` take the place of all earlier rows with their ids, in whatever source, and earlier
+        rows with a doc_id in ``removed`` go. Null is an id like any other, and unknown or repeated ids do no
+        harm. The result is the one that :func:`build_manifest` gives for the corpus so changed.
+        """
+        delivered = materialize(_leaves(docs, self.fields), "delivered-leaves")
+        ids = delivered.select("doc_id")
+        gone = (ids if removed is None else ids.union(removed.select(words.doc_id()))).distinct().toDF("gone")
+        kept = self._stored_leaves().join(shuffled(gone), F.expr("doc_id <=> gone"), "left_anti")
+        return _grown(kept.union(delivered), self.fields, self.documents.sweeps)
+
+    def _stored_leaves(self) -> DataFrame:
+        return self.documents.leaves().selectExpr("tree", "bigint(name) AS doc_id", "digest AS leaf")
+
     def _proofs(self, leaves: DataFrame | None = None) -> DataFrame:
         of_sources = self.sources.proofs(self.sources.roots().selectExpr("tree", "'' AS proof", "digest AS heading"))
         endings = of_sources.selectExpr("name AS tree", "proof", "concat_ws(' ', digest, heading) AS heading")
@@ -123,9 +146,15 @@ def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int =
 
     ``band_height`` sets the levels that one task sweeps at a time, and has no effect on the result.
     """
-    sweeps = Sweeps(arity, band_height)
-    hashed = docs.select(F.col("source").cast("string").alias("tree"), words.doc_id(), leaf_digest(fields))
-    ranked = with_total_before(materialize(hashed, "leaves"), "position", F.lit(1), ["doc_id", "leaf"], ["tree"])
+    return _grown(_leaves(docs, fields), fields, Sweeps(arity, band_height))
+
+
+def _leaves(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return docs.select(F.col("source").cast("string").alias("tree"), words.doc_id(), leaf_digest(fields))
+
+
+def _grown(leaves: DataFrame, fields: Sequence[str], sweeps: Sweeps) -> Manifest:
+    ranked = with_total_before(materialize(leaves, "leaves"), "position", F.lit(1), ["doc_id", "leaf"], ["tree"])
     documents = Forest.grow(ranked.selectExpr("*", "string(doc_id) AS name", "leaf AS digest"), sweeps)
 
     in_order = "coalesce(concat('x', hex(tree)), 'null') AS bytes"
