@@ -69,6 +69,7 @@ RULES = (
 # A scope ends at a blank line, a section heading in brackets, a YAML document mark or a code fence.
 _SCOPE_END = Rule("scope", None, False, r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]++\][\x20\t\r]*+\n|---|```)")
 _DOCUMENT = ["doc_id", "text_hash"]
+_REPORTED = "(strong OR size(linked) > 0)"
 # Decoding drops a leading byte order mark, which must not be one of the text's own.
 _BYTE_ORDER = "\ufeff".encode("utf-32-be")
 
@@ -84,10 +85,10 @@ def find_secrets(docs: DataFrame, reach: int = 200, rules: tuple[Rule, ...] = RU
     same spans, and rows that share an id, or have none, each those of their own text. Other columns are
     ignored, and no rows give no rows.
     """
-    scanned, reported = _reported(docs, reach, rules)
+    scanned, parts = _candidates(docs, reach, rules)
     span = F.struct("kind", "role", "start", "end", "strong", "linked").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", span)))["span"]
-    found = reported.groupBy(*_DOCUMENT).agg(in_order.alias("spans"))
+    found = parts.where(_REPORTED).groupBy(*_DOCUMENT).agg(in_order.alias("spans"))
     everyone = join_on(scanned, shuffled(found), _DOCUMENT, "left", null_safe=True)
     return everyone.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -97,11 +98,14 @@ def mask_secrets(
 ) -> DataFrame:
     """All rows of ``docs``, with all their columns, and a ``mask`` for each span that :func:`find_secrets` reports.
 
-    Spans that overlap share one mask. Texts without spans, null and empty ones among them, stay as they
-    are. Repeated rows are all masked alike, and no rows give no rows. Masking takes linear time, however
-    long a text is and however many spans it has.
+    Spans that overlap share one mask. It also takes in a weak secret that begins inside a span, so a
+    password is hidden whole where its strong match ends at a sign such as '!'.
+
+    Texts without spans, null and empty ones among them, stay as they are. Repeated rows are all masked
+    alike, and no rows give no rows. Masking takes linear time, however long a text is and however many
+    spans it has.
     """
-    found = materialize(_gaps(_reported(docs, reach, rules)[1]), "secret-gaps")
+    found = materialize(_gaps(_hidden(_candidates(docs, reach, rules)[1])), "secret-gaps")
     own, marked = [words.doc_id(), words.text_hash()], found.select(*_DOCUMENT)
     affected = match_keys(docs, own, marked, "left_semi").select(*own, F.struct("*").alias("row"))
     masked = F.col("row").withField("text", _masked(F.col("row.text"), mask))
@@ -114,13 +118,19 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
 
-def _reported(docs: DataFrame, reach: int, rules: tuple[Rule, ...]) -> tuple[DataFrame, DataFrame]:
-    """The document of every row, and a row for each part that is strong or linked."""
+def _candidates(docs: DataFrame, reach: int, rules: tuple[Rule, ...]) -> tuple[DataFrame, DataFrame]:
+    """The document of every row, and a row for each part with the roles that it is linked with."""
     if reach < 1:
         raise ValueError(f"reach must be positive, not {reach}")
     scanned = materialize(_scan(docs, rules), "secret-matches")
-    parts = _linked(_parts(scanned, (*rules, _SCOPE_END)), reach)
-    return scanned.select(*_DOCUMENT), parts.where("strong OR size(linked) > 0")
+    return scanned.select(*_DOCUMENT), _linked(_parts(scanned, (*rules, _SCOPE_END)), reach)
+
+
+def _hidden(parts: DataFrame) -> DataFrame:
+    """The reported parts, and the other secrets that begin inside one of them."""
+    reported_to = F.max(F.expr(f"if({_REPORTED}, end, 0)")).over(Window.partitionBy(*_DOCUMENT).orderBy("start"))
+    runs_on = f"role = '{SECRET}' AND start < reported_to"
+    return parts.withColumn("reported_to", reported_to).where(f"{_REPORTED} OR ({runs_on})")
 
 
 def _gaps(parts: DataFrame) -> DataFrame:

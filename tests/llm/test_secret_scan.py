@@ -94,8 +94,12 @@ def test_long_texts_dense_with_parts_are_scanned_whole(spark):
 
 
 def plainly_masked(text):
+    reported = [span[1:3] for span in plain_spans(text, 200)]
+    patterns = (rule.pattern for rule in RULES if rule.role == SECRET and not rule.strong)
+    weak = (match.span() for pattern in patterns for match in re.finditer(pattern, text or "", re.ASCII))
+    running_on = [span for span in weak if any(start <= span[0] < end for start, end in reported)]
     pieces, done = [], 0
-    for _, start, end, _ in plain_spans(text, 200):
+    for start, end in sorted(reported + running_on):
         pieces += [text[done:start]] if start >= done else []
         done = max(done, end)
     return text and "#".join([*pieces, text[done:]])
@@ -117,6 +121,17 @@ def test_masks_cover_just_the_spans_and_all_else_stays(spark):
     assert masked.dtypes == docs.dtypes and {row[2:] for row in found} == {docs.first()[2:]}
 
 
+def test_a_password_is_masked_beyond_the_end_of_its_strong_match(spark):
+    cases = {
+        "password=hunter22!x#z and more": "* and more",
+        "DB_PASSWORD: 'abcdef$%é' next": "DB_*' next",
+        "password=hunter22 pin=12!4": "* pin=12!4",
+        "pwd=a!b?c": "pwd=a!b?c",
+    }
+    found = by_id(mask_secrets(table(spark, list(enumerate(cases))), "*"))
+    assert [found[number].text for number in range(len(cases))] == list(cases.values())
+
+
 def test_standard_job_counts_and_digests_the_strong_spans(spark):
     found = by_id(queries.secret_spans(spark, data_folder()))
     docs = queries.read_documents(spark, data_folder()).collect()
