@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketwave.operators.bloom import BloomFilter
+from basketwave.operators.workload import Workload
 from basketwave.sources.folders import Location, no_rows
 from basketwave.sources.schemas import TABLES
 from basketwave.sources.stored_table import StoredTable
@@ -56,11 +58,36 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
 
-class StatefulJob(StreamJob):
-    """A job whose state lies in Spark's state store, without a watermark, so that no row is ever too late.
+class _Batches:
+    """A Parquet table with a folder ``batch=<number>`` per micro-batch, each of which is there whole or not at all."""
 
-    A batch writes the new rows of just the ``KEYS`` that it touches, as plain Parquet under
-    ``changes/batch=<number>``, and reads nothing that earlier batches wrote. Other jobs can follow
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._root = Location.at(spark, path)
+        self._schema = f"{schema}, batch bigint"
+
+    def has(self, number: int) -> bool:
+        return (self._root / f"batch={number}").exists()
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        with self._root.staging() as staging:
+            rows.write.parquet((staging / "rows").path)
+            (staging / "rows").move_to(self._root / f"batch={number}")
+
+    def read(self) -> DataFrame:
+        if not self._root.exists():
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._root.path)
+
+
+def _number(delivery: str) -> int:
+    return int(delivery.removeprefix("batch-"))
+
+
+class KeyedJob(StreamJob):
+    """A job whose batches write the new rows of just the ``KEYS`` that they touch.
+
+    These lie as plain Parquet under ``changes/batch=<number>``. Other jobs can follow
     these folders as a feed of changes. A key's current rows are those of its latest batch.
     """
 
@@ -69,7 +96,21 @@ class StatefulJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._changes = Location.at(spark, folder) / "changes"
+        self._changes = _Batches(spark, f"{folder}/changes", self.SCHEMA)
+
+    def changes(self) -> DataFrame:
+        """All rows ever written, each with the number of its ``batch``."""
+        return self._changes.read()
+
+    def result(self) -> DataFrame:
+        changes = self.changes()
+        age = F.rank().over(Window.partitionBy(*self.KEYS).orderBy(F.desc("batch")))
+        by_key = Workload.of(changes).spread(changes, *self.KEYS)
+        return by_key.withColumn("age", age).where("age = 1").drop("age", "batch")
+
+
+class StatefulJob(KeyedJob):
+    """A job whose state lies in Spark's state store, without a watermark, so that no row is ever too late."""
 
     @abstractmethod
     def updates(self, stream: DataFrame) -> DataFrame:
@@ -80,22 +121,52 @@ class StatefulJob(StreamJob):
 
     def apply(self, batch: DataFrame, delivery: str) -> None:
         """Store one batch of :meth:`updates`."""
-        target = self._changes / delivery.replace("-", "=")
-        if target.exists():
+        if self._changes.has(_number(delivery)):
             # The state store moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        with self._changes.staging() as staging:
-            batch.write.parquet((staging / "rows").path)
-            (staging / "rows").move_to(target)
+        else:
+            self._changes.add(batch, _number(delivery))
 
-    def changes(self) -> DataFrame:
-        """All rows ever written, each with the number of its ``batch``."""
-        schema = f"{self.SCHEMA}, batch bigint"
-        if not self._changes.exists():
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(self._changes.path)
 
-    def result(self) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.KEYS).orderBy(F.desc("batch")))
-        return self.changes().withColumn("age", age).where("age = 1").drop("age", "batch")
+class HistoryJob(KeyedJob):
+    """A job that must remember every purchase for good, which is too much for a state store.
+
+    A batch adds its :meth:`entries` to a Parquet table under ``history``. The keys that it touches
+    are then computed again from all their entries, by an ordinary Spark job.
+    """
+
+    ENTRY_SCHEMA: str
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._history = _Batches(spark, f"{folder}/history", self.ENTRY_SCHEMA)
+
+    @abstractmethod
+    def entries(self, batch: DataFrame) -> DataFrame:
+        """What there is to remember of a batch, in ``ENTRY_SCHEMA``, which includes the ``KEYS``."""
+
+    @abstractmethod
+    def updates(self, entries: DataFrame, workload: Workload) -> DataFrame:
+        """Some keys' rows, from all their entries. Each row has the last ``batch`` that changed its key."""
+
+    def apply(self, batch: DataFrame, delivery: str) -> None:
+        number = _number(delivery)
+        if self._changes.has(0) and not self._history.has(0):
+            raise ValueError(f"{self._folder} has results but not their history; use a new folder")
+        if not self._history.has(number):
+            self._history.add(self.entries(batch), number)
+        if not self._changes.has(number):
+            rows = self.updates(*self._touched(number))
+            self._changes.add(rows.where(F.col("batch") == number).drop("batch"), number)
+
+    def _touched(self, number: int) -> tuple[DataFrame, Workload]:
+        """All entries of a batch's keys and of a few other keys. The rest are dropped as they are read."""
+        history = self._history.read()
+        new, earlier = history.where(F.col("batch") == number), history.where(F.col("batch") < number)
+        if not number:
+            return new, Workload.of(new)
+        if "movedate" in self.KEYS:
+            first, last = new.agg(F.min("movedate"), F.max("movedate")).first()
+            earlier = earlier.where(F.col("movedate").between(first, last) | F.isnull("movedate"))
+        entries = new.union(BloomFilter.of(new, self.KEYS).sift(earlier))
+        return entries, Workload.of(entries)

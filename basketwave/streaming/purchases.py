@@ -1,15 +1,13 @@
 """Streams of purchase items, assembled into trips, buyer histories and weighted purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwave.operators.axes import POSITION
 from basketwave.operators.joins import uncounted
 from basketwave.operators.purchases import PURCHASE, TRIP, distinct_purchases
-from basketwave.streaming.job import StatefulJob
-
-# A histogram with more bins than there can be values never merges two, so it is an exact count per value.
-_A_BIN_PER_VALUE = 2**31 - 1
+from basketwave.operators.workload import Workload
+from basketwave.streaming.job import HistoryJob, StatefulJob
 
 
 class Trips(StatefulJob):
@@ -58,16 +56,17 @@ class RepeatBuyers(StatefulJob):
         return histories.selectExpr(*self.KEYS, "n_trips", *dates)
 
 
-class CompensatedPurchases(StatefulJob):
+class CompensatedPurchases(HistoryJob):
     """Purchases paired with their panel rows, whichever arrives first; until then a purchase is not ``matched``.
 
-    The state counts how often a purchase, and each of its compensation weights, has arrived. Equal pairs
+    The job counts how often a purchase, and each of its compensation weights, has arrived. Equal pairs
     are stored as one row with their number of ``copies``.
     """
 
     KEYS = PURCHASE
     SCHEMA = """id_rec bigint, movedate date, hhkey bigint, valuetot double,
         rwcompen double, compensated_value double, matched boolean, copies double"""
+    ENTRY_SCHEMA = "id_rec bigint, movedate date, hhkey bigint, valuetot double, is_purchase boolean, rwcompen double"
 
     @staticmethod
     def both(movements: DataFrame, movement_panel: DataFrame, panel: int) -> DataFrame:
@@ -77,20 +76,22 @@ class CompensatedPurchases(StatefulJob):
         weights = panel_rows.selectExpr(*PURCHASE, "rwcompen", "false AS is_purchase")
         return purchases.unionByName(weights, allowMissingColumns=True)
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        sides = stream.groupBy(*PURCHASE).agg(
-            F.max("hhkey").alias("hhkey"),
-            F.max("valuetot").alias("valuetot"),
-            F.count_if("is_purchase").alias("purchase_rows"),
-            F.expr("count_if(NOT is_purchase) > 0 AS matched"),
-            F.expr(f"histogram_numeric(rwcompen, {_A_BIN_PER_VALUE}) AS weights"),
-            F.expr("count_if(NOT is_purchase AND rwcompen IS NULL) AS null_weights"),
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def updates(self, entries: DataFrame, workload: Workload) -> DataFrame:
+        shared = {name: F.max(name) for name in ("hhkey", "valuetot", "batch")}
+        sides = (
+            workload.gather(entries, *PURCHASE)
+            .groupBy(*PURCHASE, "is_purchase", "rwcompen")
+            .agg(F.expr("double(count(*)) AS n"), *(value.alias(name) for name, value in shared.items()))
         )
-        # A purchase that is still alone counts as one pair without a weight.
-        weightless = "struct(double(NULL) AS x, double(if(matched, null_weights, 1)) AS y)"
-        pairs = sides.selectExpr("*", f"inline(array_append(nvl(weights, array()), {weightless})) AS (rwcompen, n)")
-        figures = "valuetot * rwcompen AS compensated_value", "matched", "purchase_rows * n AS copies"
-        return pairs.selectExpr(*PURCHASE, "hhkey", "valuetot", "rwcompen", *figures).where("copies > 0")
+        shared |= {"purchase_rows": F.expr("max(if(is_purchase, n, 0))"), "matched": F.expr("bool_or(NOT is_purchase)")}
+        both = sides.withColumns({name: value.over(Window.partitionBy(*PURCHASE)) for name, value in shared.items()})
+        # Each weight's row becomes a pair. A purchase that is still alone counts as one pair without a weight.
+        pairs = both.where("purchase_rows > 0 AND matched != is_purchase")
+        figures = "valuetot * rwcompen AS compensated_value", "matched", "purchase_rows * if(matched, n, 1) AS copies"
+        return pairs.selectExpr(*PURCHASE, "hhkey", "valuetot", "rwcompen", *figures, "batch")
 
     def result(self) -> DataFrame:
         pairs = super().result()

@@ -26,6 +26,12 @@ def awkward_folder(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def rows_per_task(monkeypatch):
+    """Sets the size of a task, so that a few rows are dealt out like a large panel."""
+    return lambda rows: monkeypatch.setattr("basketwave.operators.workload.ROWS_PER_TASK", rows)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes settings of the session for the length of one test."""

@@ -3,6 +3,7 @@
 import subprocess
 import sys
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -226,3 +227,31 @@ def test_monthly_volumes_count_the_lines_of_purchases_without_a_row_in_the_panel
     inbox.deliver(items["movements"])
     job.catch_up(inbox.stream)
     assert rows_of(job.result(), "month_start", "n_lines", "value") == [(JANUARY, 2, 10), (FEBRUARY, 1, None)]
+
+
+def test_pairs_take_no_state_store_and_a_late_weight_recomputes_few(spark, tmp_path, folder, rows_per_task):
+    rows_per_task(200)
+    rows = purchases(*({"hhkey": n, "movedate": JANUARY} for n in range(1000)))["movements"]
+    movements, panel_rows = Inbox(spark, tmp_path, "movements"), Inbox(spark, tmp_path, "movement_panel")
+    recomputed = []
+
+    class Watched(CompensatedPurchases):
+        def updates(self, entries, workload):
+            recomputed.append(entries.count())
+            return super().updates(entries, workload)
+
+    job = Watched(spark, folder)
+    movements.deliver(rows)
+    for weights in (rows[1:], [rows[1] | {"rwcompen": 2.0}]):
+        panel_rows.deliver(weights)
+        job.catch_up(job.both(movements.stream, panel_rows.stream, panel=1))
+    assert not Path(folder, "checkpoint", "state").exists()
+    assert recomputed[0] == 1999 and 3 <= recomputed[1] < 100
+    expected = [(0, None), (1, 10), (1, 20), *((n, 10) for n in range(2, 1000))]
+    assert rows_of(job.result(), "id_rec", "compensated_value") == expected
+
+
+def test_results_without_their_history_are_not_resumed(spark, folder):
+    Path(folder, "changes", "batch=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="use a new folder"):
+        CompensatedPurchases(spark, folder).apply(spark.range(0), "batch-1")
