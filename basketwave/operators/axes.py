@@ -13,6 +13,7 @@ from basketwave.operators.articles import VERSION, with_counted_versions
 from basketwave.operators.bloom import BloomFilter
 from basketwave.operators.joins import counted, join_counted, shuffled
 from basketwave.operators.purchases import PURCHASE, distinct_purchases
+from basketwave.operators.workload import Workload
 from basketwave.sources.schemas import require_columns
 from basketwave.sources.warehouse import Warehouse
 
@@ -79,7 +80,9 @@ def position_purchases(movements: DataFrame, axis: DataFrame, how: str = "inner"
 
     An inner join has no use for the purchases on no axis, so most of them are dropped as they are read.
     """
-    positions = axis.select(*PURCHASE, *POSITION).distinct()
+    workload = Workload.of(axis) if how == "inner" else Workload.of(axis, movements)
     if how == "inner":
         movements = BloomFilter.of(axis, PURCHASE).sift(movements)
-    return distinct_purchases(movements).join(shuffled(positions), PURCHASE, how)
+    positions = workload.gather(axis.select(*PURCHASE, *POSITION), *PURCHASE).distinct()
+    purchases = distinct_purchases(workload.gather(movements, *PURCHASE))
+    return workload.spread(purchases, *PURCHASE).join(shuffled(workload.spread(positions, *PURCHASE)), PURCHASE, how)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwave.operators.axes import POSITION
+from basketwave.operators.arrivals import Arrivals
+from basketwave.operators.axes import POSITION, position_purchases
 from basketwave.operators.joins import uncounted
 from basketwave.operators.purchases import PURCHASE, TRIP, distinct_purchases
 from basketwave.operators.workload import Workload
@@ -27,33 +28,37 @@ class Trips(StatefulJob):
         )
 
 
-class RepeatBuyers(StatefulJob):
+class RepeatBuyers(HistoryJob):
     """Per position and household, its trips and the dates of its first, second and last, from a stream of movements.
 
-    A buyer's state is bounded by the calendar: the days with a trip, and two of the first day's shops.
-    Every batch scans the axis, and one under Spark's broadcast threshold does so without shuffling it.
+    A batch reads the axis for its own months only, and a small one shuffles just its own purchases' rows of it.
     """
 
     KEYS = [*POSITION, "hhkey"]
     SCHEMA = """id_axis bigint, position_number bigint, hhkey bigint,
         n_trips bigint, first_date date, repeat_date date, last_date date"""
+    ENTRY_SCHEMA = "hhkey bigint, movedate date, id_shop bigint, id_axis bigint, position_number bigint"
 
     def __init__(self, axis: DataFrame, folder: str) -> None:
         super().__init__(axis.sparkSession, folder)
         self._axis = axis.select(*PURCHASE, *POSITION)
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        placed = distinct_purchases(stream.select("id_rec", *TRIP)).join(self._axis, PURCHASE)
-        trips = placed.select(*TRIP, *POSITION).dropDuplicates()
-        histories = trips.groupBy(*self.KEYS).agg(
-            F.count("*").alias("n_trips"),
-            F.expr("sort_array(collect_set(movedate)) AS days"),
-            F.expr("min(struct(movedate, id_shop)).id_shop AS lowest_first_shop"),
-            F.expr("max(struct(-unix_date(movedate), id_shop)).id_shop AS highest_first_shop"),
+    def entries(self, batch: DataFrame) -> DataFrame:
+        dated = batch.select("id_rec", *TRIP).where("movedate IS NOT NULL")
+        return position_purchases(dated, Arrivals.of(dated).narrow(self._axis)).select(*TRIP, *POSITION)
+
+    def updates(self, entries: DataFrame, workload: Workload) -> DataFrame:
+        trips = workload.gather(entries, *self.KEYS).groupBy(*TRIP, *POSITION).agg(F.min("batch").alias("batch"))
+        # With a row per day, the calendar bounds a buyer's window.
+        days = trips.groupBy(*self.KEYS, "movedate").agg(F.count("*").alias("shops"), F.max("batch").alias("batch"))
+        dated = days.withColumn("first_day", F.min("movedate").over(Window.partitionBy(*self.KEYS)))
+        return dated.groupBy(*self.KEYS).agg(
+            F.sum("shops").alias("n_trips"),
+            F.min("movedate").alias("first_date"),
+            F.expr("min(if(movedate > first_day OR shops > 1, movedate, NULL)) AS repeat_date"),
+            F.max("movedate").alias("last_date"),
+            F.max("batch").alias("batch"),
         )
-        repeat_date = "get(days, int(lowest_first_shop <=> highest_first_shop)) AS repeat_date"
-        dates = "days[0] AS first_date", repeat_date, "array_max(days) AS last_date"
-        return histories.selectExpr(*self.KEYS, "n_trips", *dates)
 
 
 class CompensatedPurchases(HistoryJob):

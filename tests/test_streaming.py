@@ -255,3 +255,17 @@ def test_results_without_their_history_are_not_resumed(spark, folder):
     Path(folder, "changes", "batch=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="use a new folder"):
         CompensatedPurchases(spark, folder).apply(spark.range(0), "batch-1")
+
+
+def test_repeat_buyers_take_no_state_store(spark, tmp_path, folder, rows_per_task):
+    rows_per_task(20)
+    visits = (JANUARY, None), (JANUARY, None), (FEBRUARY, 1), (FEBRUARY, 2), (MAY, 1)
+    items = ({"hhkey": n, "movedate": day, "id_shop": shop} for day, shop in visits for n in range(50))
+    rows = purchases(*items)["movements"]
+    inbox, job = Inbox(spark, tmp_path, "movements"), RepeatBuyers(table(spark, "axis_movement", rows), folder)
+    for delivery in (rows[50:], rows[:50]):
+        inbox.deliver(delivery)
+        job.catch_up(inbox.stream)
+    assert not Path(folder, "checkpoint", "state").exists()
+    buyers = rows_of(job.changes(), "hhkey", "n_trips", "first_date", "repeat_date", "last_date", "batch")
+    assert buyers == [(n, 4, JANUARY, FEBRUARY, MAY, 0) for n in range(50)]
