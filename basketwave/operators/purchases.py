@@ -47,9 +47,12 @@ def panel_key(rows: DataFrame) -> list[str]:
     return ["id_panel"] if "id_panel" in rows.columns else []
 
 
-def distinct_purchases(movements: DataFrame) -> DataFrame:
-    """One row per purchase."""
-    return movements.dropDuplicates(PURCHASE)
+def distinct_purchases(movements: DataFrame, earliest: str | None = None) -> DataFrame:
+    """One row per purchase: any of its copies, or the one in which the column ``earliest`` is least."""
+    if earliest is None:
+        return movements.dropDuplicates(PURCHASE)
+    others = (F.min_by(name, earliest).alias(name) for name in movements.columns if name not in PURCHASE)
+    return movements.groupBy(*PURCHASE).agg(*others)
 
 
 def compensated_purchases(movements: DataFrame, movement_panel: DataFrame, details: list[str] = DETAILS) -> DataFrame:

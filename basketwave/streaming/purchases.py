@@ -8,23 +8,29 @@ from basketwave.operators.axes import POSITION, position_purchases
 from basketwave.operators.joins import uncounted
 from basketwave.operators.purchases import PURCHASE, TRIP, distinct_purchases
 from basketwave.operators.workload import Workload
-from basketwave.streaming.job import HistoryJob, StatefulJob
+from basketwave.streaming.job import HistoryJob
 
 
-class Trips(StatefulJob):
+class Trips(HistoryJob):
     """Shopping trips from a stream of movements. An item sent twice counts once, and a late one updates its trip."""
 
     KEYS = TRIP
     SCHEMA = """hhkey bigint, movedate date, id_shop bigint,
         n_items bigint, raw_value double, packs double, last_loaded_at timestamp_ntz"""
+    ENTRY_SCHEMA = """id_rec bigint, hhkey bigint, movedate date, id_shop bigint,
+        valuetot double, number double, loaded_at timestamp_ntz"""
 
-    def updates(self, stream: DataFrame) -> DataFrame:
-        items = distinct_purchases(stream.select("id_rec", *TRIP, "valuetot", "number", "loaded_at"))
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return batch.select("id_rec", *TRIP, "valuetot", "number", "loaded_at")
+
+    def updates(self, entries: DataFrame, workload: Workload) -> DataFrame:
+        items = distinct_purchases(workload.gather(entries, *PURCHASE), earliest="batch")
         return items.groupBy(*TRIP).agg(
             F.count("*").alias("n_items"),
             F.sum("valuetot").alias("raw_value"),
             F.sum("number").alias("packs"),
             F.max("loaded_at").alias("last_loaded_at"),
+            F.max("batch").alias("batch"),
         )
 
 

@@ -269,3 +269,17 @@ def test_repeat_buyers_take_no_state_store(spark, tmp_path, folder, rows_per_tas
     assert not Path(folder, "checkpoint", "state").exists()
     buyers = rows_of(job.changes(), "hhkey", "n_trips", "first_date", "repeat_date", "last_date", "batch")
     assert buyers == [(n, 4, JANUARY, FEBRUARY, MAY, 0) for n in range(50)]
+
+
+def test_trips_take_no_state_store_and_keep_the_first_copy_of_an_item(spark, tmp_path, folder, rows_per_task):
+    rows_per_task(20)
+    loaded = datetime(2023, 1, 2)
+    rows = purchases(*({"hhkey": n % 100, "movedate": JANUARY, "loaded_at": loaded} for n in range(200)))["movements"]
+    inbox, job = Inbox(spark, tmp_path, "movements"), Trips(spark, folder)
+    for delivery in (rows, [], [row | {"loaded_at": datetime(2023, 9, 9)} for row in rows]):
+        inbox.deliver(delivery)
+        job.catch_up(inbox.stream)
+    job.apply(table(spark, "movements", rows), "batch-0")
+    assert not Path(folder, "checkpoint", "state").exists()
+    trips = rows_of(job.changes(), "hhkey", "n_items", "last_loaded_at", "batch")
+    assert trips == [(n, 2, loaded, 0) for n in range(100)]
