@@ -13,7 +13,7 @@ from basketwave.operators.articles import VERSION, with_counted_versions
 from basketwave.operators.bloom import BloomFilter
 from basketwave.operators.joins import counted, join_counted, shuffled
 from basketwave.operators.purchases import PURCHASE, distinct_purchases
-from basketwave.operators.workload import Workload
+from basketwave.operators.workload import UNSIZED, Workload
 from basketwave.sources.schemas import require_columns
 from basketwave.sources.warehouse import Warehouse
 
@@ -53,9 +53,12 @@ def near_axis(tables: Warehouse, axis: DataFrame) -> Warehouse:
     return tables.replacing(**{name: listed.sift(tables[name]) for name in ("movements", "movement_panel")})
 
 
-def with_product_axis(purchases: DataFrame, axis: DataFrame, keys: Iterable[str] = tuple(AXIS_KEYS)) -> DataFrame:
+def with_product_axis(
+    purchases: DataFrame, axis: DataFrame, keys: Iterable[str] = tuple(AXIS_KEYS), workload: Workload = UNSIZED
+) -> DataFrame:
     """Repeat each counted purchase for its product positions; purchases on no axis drop out."""
-    return join_counted(purchases, shuffled(counted(axis, *PURCHASE, *keys)), PURCHASE)
+    positions = workload.spread(counted(workload.gather(axis, *PURCHASE), *PURCHASE, *keys), *PURCHASE)
+    return join_counted(workload.spread(purchases, *PURCHASE), shuffled(positions), PURCHASE)
 
 
 def on_product_axis(purchases: DataFrame, axis: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ is first reduced to its distinct rows and their number of ``copies``, which Spar
 shuffle, and a join multiplies these numbers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -71,17 +71,24 @@ def join_counted(
     return joined.withColumn("copies", F.expr(f"{copies_of(left)} * coalesce(matches, 1)")).drop("matches")
 
 
-def join_by_lookup(left: DataFrame, right: DataFrame, key: str, slot: Column, columns: Sequence[str]) -> DataFrame:
+def join_by_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    slot: Column,
+    columns: Sequence[str],
+    partition: Callable[[DataFrame, str], DataFrame] = lambda rows, key: rows.repartition(key),
+) -> DataFrame:
     """Inner join on ``key`` and a number ``slot`` that does not move a left side already partitioned by ``key``.
 
     Spark shuffles by all of a join's equalities. So the right side's ``columns`` are gathered into one
     array per key, in the order of their slots, beside an array that says where each slot ``starts``.
     A left row reads its entries by position, without a search. A key must have a bounded number of
-    right rows, and its slots must lie close together.
+    right rows, and its slots must lie close together. ``partition`` is how the left side was partitioned.
     """
     # A filter on the slot would be pushed into the right side, which could then share no work with its other uses.
     entries = F.sort_array(F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", *columns))))
-    gathered = right.withColumn("slot", slot.cast("int")).repartition(key).groupBy(key).agg(entries.alias("entries"))
+    gathered = partition(right.withColumn("slot", slot.cast("int")), key).groupBy(key).agg(entries.alias("entries"))
     # An entry is the start of its own slot and of the empty ones just before it.
     opened = "(entry, at) -> array_repeat(at + 1, if(at = 0, 1, entry.slot - entries[at - 1].slot))"
     starts = f"array_append(flatten(transform(entries, {opened})), size(entries) + 1) AS starts"

@@ -12,6 +12,7 @@ from basketwave.operators.joins import join_by_lookup, join_on, shuffled
 from basketwave.operators.periods import Calendar
 from basketwave.operators.rollup import VOLUMES
 from basketwave.operators.weights import HOUSEHOLD_PERIOD, PANEL_PERIOD, REPORTING_UNIT
+from basketwave.operators.workload import UNSIZED, Workload
 
 MEASURES = [*VOLUMES, "trips_raw", "trips_fullmass", "buyers_rp", "buyers_raw", "population"]
 REPEAT_BUYERS = ["buyers_total_cs", "buyers_repeat_cs"]
@@ -41,7 +42,12 @@ def stratum_population(households: DataFrame, group_keys: Sequence[str] = ()) ->
 
 
 def stratum_counts(
-    buyers: DataFrame, households: DataFrame, calendar: Calendar, keys: Sequence[str], group_keys: Sequence[str] = ()
+    buyers: DataFrame,
+    households: DataFrame,
+    calendar: Calendar,
+    keys: Sequence[str],
+    group_keys: Sequence[str] = (),
+    workload: Workload = UNSIZED,
 ) -> DataFrame:
     """Volumes, trips, buyers and population per period, ``keys``, group of the :func:`roster` and stratum.
 
@@ -66,7 +72,7 @@ def stratum_counts(
         ]
     stratum = [*PANEL_PERIOD, "is_base", *group_keys, "rwbasis"]
     members = households.withColumnRenamed("id_panel", "own_panel")
-    rows = join_by_lookup(buyers, members, "hhkey", calendar.period_number(), traits)
+    rows = join_by_lookup(buyers, members, "hhkey", calendar.period_number(), traits, workload.partition)
     counts = rows.where("id_panel = own_panel").groupBy(*stratum, *keys).agg(*map(F.expr, measures))
     return join_on(counts, stratum_population(households, group_keys), stratum, null_safe=True)
 

@@ -11,6 +11,7 @@ from basketwave.functions.dates import month_of
 from basketwave.operators.axes import POSITION, near_axis, with_product_axis
 from basketwave.operators.purchases import PURCHASE, compensated_purchases, hot_months
 from basketwave.operators.weights import Days, purchase_days, weight_spans
+from basketwave.operators.workload import UNSIZED, Workload
 from basketwave.sources.warehouse import Warehouse
 
 
@@ -26,15 +27,16 @@ def projected_lines(
     dropped before the first shuffle; for a small delivery that is not worth two more scans of the axis.
     """
     near = near_axis(tables, tables["axis_movement"]) if sift else tables
-    purchases = compensated_purchases(near["movements"], near.of_panel("movement_panel", panel))
+    workload = Workload.of(tables["axis_movement"]) if sift else UNSIZED
+    purchases = compensated_purchases(near["movements"], near.of_panel("movement_panel", panel), workload=workload)
     days = days or purchase_days(tables["movements"])
     spans = weight_spans(tables.of_panel("weights_monthly", panel), tables["panels"], days)
     if not uncompensated:
         purchases = purchases.where("panel_rows > 0")
-    placed = with_product_axis(purchases, tables["axis_movement"], POSITION)
+    placed = with_product_axis(purchases, tables["axis_movement"], POSITION, workload)
     dated = placed.withColumn("month_start", month_of("movedate"))
-    lines = hot_months(tables["movements"]).join(dated, spans, PURCHASE).where("movedate BETWEEN dt_start AND dt_end")
-    return lines.selectExpr(
+    lines = hot_months(tables["movements"]).join(dated, spans, PURCHASE, using=workload.join)
+    return lines.where("movedate BETWEEN dt_start AND dt_end").selectExpr(
         *POSITION,
         "month_start",
         "hhkey",

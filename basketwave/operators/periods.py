@@ -100,6 +100,12 @@ class Calendar:
             raise ValueError(f"{months} months do not divide a year")
         return cls((months,))
 
+    @property
+    def overlap(self) -> float:
+        """In how many of the periods one of their months lies, on average."""
+        months = [month for period in self.listed for month in month_range(period.start, period.month_end)]
+        return len(months) / len(set(months)) if months else 1
+
     def clip(self, rows: DataFrame, day: str) -> DataFrame:
         """Drop rows dated outside all periods, by a filter that reaches the scan.
 

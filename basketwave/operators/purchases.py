@@ -11,6 +11,7 @@ from basketwave.functions.dates import month_of
 from basketwave.operators.hot_keys import HotKeys
 from basketwave.operators.joins import copies_of
 from basketwave.operators.weights import HOUSEHOLD_MONTH, by_month
+from basketwave.operators.workload import UNSIZED, Workload
 from basketwave.sources.schemas import require_columns
 
 PURCHASE = ["id_rec", "movedate"]
@@ -55,7 +56,9 @@ def distinct_purchases(movements: DataFrame, earliest: str | None = None) -> Dat
     return movements.groupBy(*PURCHASE).agg(*others)
 
 
-def compensated_purchases(movements: DataFrame, movement_panel: DataFrame, details: list[str] = DETAILS) -> DataFrame:
+def compensated_purchases(
+    movements: DataFrame, movement_panel: DataFrame, details: list[str] = DETAILS, workload: Workload = UNSIZED
+) -> DataFrame:
     """One row per purchase, with its ``details``, its number of ``copies`` and its panel rows summed up.
 
     ``panel_rows`` counts those rows and ``known_compensations`` the ones with a ``rwcompen``.
@@ -76,4 +79,4 @@ def compensated_purchases(movements: DataFrame, movement_panel: DataFrame, detai
         "sum(rwcompen) AS compensation",
         "sum(abs(rwcompen)) AS absolute_compensation",
     ]
-    return rows.groupBy(*keys).agg(*map(F.expr, summed)).where("hhkey IS NOT NULL")
+    return workload.gather(rows, *PURCHASE).groupBy(*keys).agg(*map(F.expr, summed)).where("hhkey IS NOT NULL")

@@ -18,6 +18,7 @@ from basketwave.operators.hot_keys import HotKeys
 from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import TRIP, panel_key
 from basketwave.operators.weights import HOUSEHOLD_MONTH, HOUSEHOLD_PERIOD
+from basketwave.operators.workload import UNSIZED, Workload
 
 VOLUMES = ["value", "volume_gl", "volume_su", "volume_pack"]
 TRIP_SUMS = [*VOLUMES, "compensation", "known_compensations"]
@@ -43,14 +44,15 @@ def trip_totals(purchases: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def weighted_trips(trips: DataFrame, cover: DataFrame, hot: HotKeys) -> DataFrame:
+def weighted_trips(trips: DataFrame, cover: DataFrame, hot: HotKeys, workload: Workload = UNSIZED) -> DataFrame:
     """Project each trip by its household's weight on the day; trips without a weight drop out.
 
     Amounts are multiplied by the sum of the weights. The trip itself counts with the mean weight
     times the mean compensation of its items, so a large basket is still one trip.
     """
     cell = [name for name in trips.columns if name not in TRIP_SUMS]
-    paired = hot.join(trips.withColumn("month_start", month_of("movedate")), cover, cell, panel_key(trips))
+    dated = trips.withColumn("month_start", month_of("movedate"))
+    paired = hot.join(dated, cover, cell, panel_key(trips), using=workload.join)
     return paired.where("movedate BETWEEN first_day AND last_day").withColumns(
         {
             **{name: F.expr(f"{name} * weight") for name in VOLUMES},
@@ -69,14 +71,16 @@ def household_months(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def period_buyers(months: DataFrame, calendar: Calendar, keys: Sequence[str]) -> DataFrame:
+def period_buyers(
+    months: DataFrame, calendar: Calendar, keys: Sequence[str], workload: Workload = UNSIZED
+) -> DataFrame:
     """The additive measures per period, household and ``keys``, under the weights that start in the period.
 
     A household's months are brought together before they are repeated for their periods, so the
     shuffle is the same size for one period as for a hundred. The result stays partitioned by ``hhkey``.
     """
     return (
-        calendar.attach(months.repartition("hhkey"), "month_start")
+        calendar.attach(workload.partition(months, "hhkey"), "month_start")
         .where("opened >= period_start AND (opened_before IS NULL OR opened_before < period_start)")
         .groupBy(*HOUSEHOLD_PERIOD, *keys)
         .agg(*sums(*ADDITIVE))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketwave.functions.arithmetic import ratio
 from basketwave.functions.dates import month_of
 from basketwave.operators.periods import PERIOD, Calendar
+from basketwave.operators.workload import UNSIZED, Workload
 
 PANEL_PERIOD = ["id_panel", *PERIOD]
 HOUSEHOLD_PERIOD = ["hhkey", *PANEL_PERIOD]
@@ -39,7 +40,7 @@ def snapshot_dates(weights: DataFrame, calendar: Calendar) -> DataFrame:
     return _starting_in(weights, calendar).groupBy(*HOUSEHOLD_PERIOD).agg(F.max("dt_start").alias("snapshot_date"))
 
 
-def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> DataFrame:
+def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar, workload: Workload = UNSIZED) -> DataFrame:
     """One row per period and household that has a weight lying wholly inside the period.
 
     ``weight_wave`` averages these weights over all months of the period, so a household that
@@ -50,7 +51,7 @@ def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> D
     # Grouping by stratum first leaves only numbers to aggregate on the many rows, which Spark hashes;
     # the maximum of a text needs a sort, and gets only about one row per household.
     strata = (
-        _starting_in(weights, calendar)
+        _starting_in(workload.gather(calendar.clip(weights, "dt_start"), "hhkey"), calendar)
         .groupBy(*HOUSEHOLD_PERIOD, "rwbasis")
         .agg(
             F.expr("sum(if(dt_end <= period_last_day, continuo, NULL)) AS continuo"),
@@ -58,7 +59,7 @@ def weight_waves(weights: DataFrame, panels: DataFrame, calendar: Calendar) -> D
             F.max("dt_start").alias("snapshot_date"),
         )
     )
-    by_household = strata.repartition("hhkey")
+    by_household = workload.partition(strata, "hhkey")
     households = by_household.groupBy(*HOUSEHOLD_PERIOD).agg(
         F.expr("sum(continuo) / duration AS weight_wave"),
         F.expr("max(struct(last_inside, rwbasis)) AS latest"),

@@ -1,11 +1,12 @@
 """The two KPI runs: by product position, and for a whole market defined by its articles.
 
 Both return a :class:`KpiRun`, a lazy plan over all periods of a calendar at once. Only what shapes that
-plan is computed beforehand, from key columns: the hot household months and the size of the product axis.
+plan is computed beforehand, from key columns: the hot household months and the sizes of axes and weights.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -44,6 +45,7 @@ from basketwave.operators.purchases import (
 )
 from basketwave.operators.rollup import household_months, period_buyers, trip_totals, weighted_trips
 from basketwave.operators.weights import PANEL_PERIOD, continuous_sample, weight_cover, weight_waves
+from basketwave.operators.workload import UNSIZED, Workload
 from basketwave.sources.schemas import require_columns
 from basketwave.sources.warehouse import Warehouse
 
@@ -107,10 +109,12 @@ def position_kpis(
     """
     if household_filter is not None:
         require_current(household_filter, calendar, tables["movements"])
+    if isinstance(positions, Iterator):
+        positions = list(positions)
     hot = hot_months(calendar.clip(tables["movements"], "movedate"))
-    trips = position_trips(
-        tables, calendar, hot, panel=panel, positions=positions, article_axis=article_axis, units=units
-    )
+    workload = Workload.of(product_axis(tables, calendar, positions))
+    run = {"panel": panel, "workload": workload}
+    trips = position_trips(tables, calendar, hot, positions=positions, article_axis=article_axis, units=units, **run)
     keys = AXIS_KEYS + (axis_keys(ARTICLE) if article_axis is not None else [])
     if household_axis is not None:
         require_columns(household_axis, ["dt_record"], "the household axis")
@@ -118,7 +122,7 @@ def position_kpis(
     else:
         cut = None if household_filter is None else HouseholdCut.by_filter(household_filter)
     return kpis_from_trips(
-        tables, trips, keys, calendar, hot, panel=panel, shop_axis=shop_axis, cut=cut, repeat_rate=repeat_rate
+        tables, trips, keys, calendar, hot, shop_axis=shop_axis, cut=cut, repeat_rate=repeat_rate, **run
     )
 
 
@@ -163,16 +167,20 @@ def market_kpis(
     require_columns(universe, [*VERSION, *group], "the article universe")
     movements, universe = unaudited(tables["movements"]), _current(universe, calendar)
     hot = hot_months(calendar.clip(tables["movements"], "movedate"))
+    workload = Workload.of(calendar.clip(tables["movements"], "movedate"))
     # Articles come first, so that purchases outside the market are dropped before any shuffle by purchase.
     if by_group:
         in_market = with_versions(movements, universe.select(*VERSION), "left_semi")
-        purchases = with_counted_versions(_compensated(tables, in_market, calendar, hot, panel), universe, group)
+        purchases = _compensated(tables, in_market, calendar, hot, panel, workload)
+        purchases = with_counted_versions(purchases, universe, group)
     else:
-        purchases = _compensated(tables, with_counted_versions(movements, universe), calendar, hot, panel)
+        purchases = _compensated(tables, with_counted_versions(movements, universe), calendar, hot, panel, workload)
     keys = [*group, "article"] if by_article else group
     trips = trip_totals(purchases, keys)
     cut = None if household_filter is None else HouseholdCut.by_filter(household_filter, "year", standalone=True)
-    run = kpis_from_trips(tables, trips, keys, calendar, hot, panel=panel, shop_axis=shop_axis, shop_suffix="", cut=cut)
+    run = kpis_from_trips(
+        tables, trips, keys, calendar, hot, panel=panel, shop_axis=shop_axis, shop_suffix="", cut=cut, workload=workload
+    )
     return replace(run, measures=[name for name in run.measures if name != "volume_su"])
 
 
@@ -187,13 +195,18 @@ def _daily_weights(tables: Warehouse, calendar: Calendar, panel: int | None) ->
 
 
 def _compensated(
-    tables: Warehouse, movements: DataFrame, calendar: Calendar, hot: HotKeys, panel: int | None
+    tables: Warehouse, movements: DataFrame, calendar: Calendar, hot: HotKeys, panel: int | None, workload: Workload
 ) -> DataFrame:
     movements = calendar.clip(movements, "movedate")
     if panel is None:
         movements = for_each_panel(movements, _daily_weights(tables, calendar, panel), hot)
     movement_panel = calendar.clip(tables.of_panel("movement_panel", panel), "movedate")
-    return compensated_purchases(movements, movement_panel)
+    return compensated_purchases(movements, movement_panel, workload=workload)
+
+
+def product_axis(tables: Warehouse, calendar: Calendar, positions: Iterable[int] | None = None) -> DataFrame:
+    """The rows of the product axis that a run reads."""
+    return only_positions(calendar.clip(tables["axis_movement"], "movedate"), positions)
 
 
 def position_trips(
@@ -205,15 +218,17 @@ def position_trips(
     positions: Iterable[int] | None = None,
     article_axis: DataFrame | None = None,
     units: UnitFactors | None = None,
+    workload: Workload = UNSIZED,
 ) -> DataFrame:
     """The first part of :func:`position_kpis`: compensated amounts per trip and position."""
-    axis = only_positions(calendar.clip(tables["axis_movement"], "movedate"), positions)
+    axis = product_axis(tables, calendar, positions)
     tables = near_axis(tables, axis)
     movements = tables["movements"]
     if panel is None:
         # Dealing purchases out to their panels takes further shuffles, which those on no axis are spared.
         movements = on_product_axis(counted_purchases(movements), axis)
-    purchases = with_product_axis(_compensated(tables, movements, calendar, hot, panel), axis)
+    purchases = _compensated(tables, movements, calendar, hot, panel, workload)
+    purchases = with_product_axis(purchases, axis, workload=workload)
     keys = list(AXIS_KEYS)
     if units is not None and units.columns:
         factors = unit_factors(_current(tables["articles"], calendar), units)
@@ -237,14 +252,18 @@ def kpis_from_trips(
     shop_suffix: str = SHOP,
     cut: HouseholdCut | None = None,
     repeat_rate: bool = False,
+    workload: Workload = UNSIZED,
 ) -> KpiRun:
     """Weigh trip totals by ``keys``, cut them by shop, and go on as :func:`kpis_from_months`."""
-    trips = weighted_trips(trips, weight_cover(_daily_weights(tables, calendar, panel), tables["panels"]), hot)
+    cover = weight_cover(_daily_weights(tables, calendar, panel), tables["panels"])
+    trips = weighted_trips(trips, cover, hot, workload)
     if shop_axis is not None:
         trips = with_shop_axis(trips, shop_axis, shop_suffix)
         keys = [*keys, *axis_keys(shop_suffix)]
     months = household_months(trips, keys)
-    return kpis_from_months(tables, months, keys, calendar, panel=panel, cut=cut, repeat_rate=repeat_rate)
+    return kpis_from_months(
+        tables, months, keys, calendar, panel=panel, cut=cut, repeat_rate=repeat_rate, workload=workload
+    )
 
 
 def kpis_from_months(
@@ -256,8 +275,12 @@ def kpis_from_months(
     panel: int | None,
     cut: HouseholdCut | None = None,
     repeat_rate: bool = False,
+    workload: Workload = UNSIZED,
 ) -> KpiRun:
-    """The last part of every run: roll household months up into periods, count the buyers and correct them."""
+    """The last part of every run: roll household months up into periods, count the buyers and correct them.
+
+    ``workload`` is about the number of ``months``.
+    """
     sample, measures = None, list(kpi.MEASURES)
     if repeat_rate:
         steady = continuous_weights(tables, calendar, panel)
@@ -265,13 +288,17 @@ def kpis_from_months(
         sample = continuous_sample(steady, tables["panels"])
         measures.append("repeat_rate_cs")
 
-    waves = weight_waves(tables.of_panel("weights_monthly", panel), tables["panels"], calendar)
+    weights = tables.of_panel("weights_monthly", panel)
+    # A month is repeated for each of its periods, but merges there with the buyer's other months.
+    # The root lies between the two, and is never too low by more than itself, however large the panel.
+    workload = max(workload, Workload.of(calendar.clip(weights, "dt_start"))) * math.sqrt(calendar.overlap)
+    waves = weight_waves(weights, tables["panels"], calendar, workload)
     households = kpi.roster(waves, cut and cut.during(calendar), sample)
     group_keys = cut.keys if cut else []
     shares_out = cut is not None and not cut.standalone
 
-    buyers = period_buyers(months, calendar, keys)
-    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, calendar, keys, group_keys))
+    buyers = period_buyers(months, calendar, keys, workload)
+    strata = kpi.correct_buyers(kpi.stratum_counts(buyers, households, calendar, keys, group_keys, workload))
     if shares_out:
         strata = kpi.share_out_buyers(strata, keys)
     return KpiRun([*keys, *group_keys], measures, strata, shares_out)

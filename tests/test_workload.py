@@ -1,9 +1,42 @@
 """The number of tasks follows the rows that they must hold, and changes no result."""
 
 import re
+from datetime import date
 
+import pytest
+
+from basketwave import Calendar, Period, position_kpis
+from basketwave.operators.periods import month_range
+from basketwave.operators.purchases import PURCHASE
 from basketwave.operators.workload import Workload
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of
+from tests.tables import warehouse, weight
+
+HOUSEHOLDS, ITEMS = 20, 2400
+MONTHS = month_range(date(2022, 1, 1), date(2023, 12, 1))
+YEARS = Calendar.of(Period.year(2022), Period.year(2023))
+
+
+@pytest.fixture
+def tables(spark):
+    """A hundred items in each month. All are in the category, and in one of three brands."""
+    items = spark.range(ITEMS, numPartitions=2).selectExpr(
+        "id AS id_rec",
+        "add_months(DATE'2022-01-01', int(id DIV 100)) + int(id % 7) AS movedate",
+        f"id % {HOUSEHOLDS} AS hhkey",
+        "id % 3 AS id_shop",
+        *(f"1 AS {name}" for name in ("article", "number", "id_panel", "id_axis")),
+        *(f"1 + id % 7 AS {name}" for name in ("valuetot", "volumeto", "rwcompen")),
+        "'' AS autolabel",
+    )
+    axis = items.selectExpr("*", "explode(array(1, 101 + pmod(hash(id_rec), 1 + hhkey % 3))) AS position_number")
+    households = range(HOUSEHOLDS)
+    panel = warehouse(
+        spark,
+        weights_monthly=[weight(hhkey, month, 1 + hhkey % 3) for hhkey in households for month in MONTHS],
+        weights_continuous=[weight(hhkey, p.start, dt_end=p.last_day) for hhkey in households for p in YEARS.listed],
+    )
+    return panel.replacing(movements=items, movement_panel=items, axis_movement=axis)
 
 
 def tasks_by(result, *keys):
@@ -20,3 +53,13 @@ def test_small_work_and_hot_keys_are_left_to_spark(spark, rows_per_task):
     rows_per_task(1000)
     assert tasks_by(workload.gather(even, "id"), "id") == 20
     assert workload.gather(hot, "id") is hot
+
+
+def test_rolling_periods_get_tasks_for_their_rows_and_their_overlap(tables, rows_per_task):
+    calendar = Calendar.rolling(MONTHS[11:], [1, 12])
+    plain = position_kpis(tables, calendar, panel=1).table
+    rows_per_task(480)
+    spread = position_kpis(tables, calendar, panel=1, positions=iter([1, 101, 102, 103])).table
+    assert tasks_by(spread, *PURCHASE) == tasks_by(spread, "hhkey", "month_start") == 10
+    assert tasks_by(spread, "hhkey") == 27
+    assert_same_rows(spread, plain)
