@@ -39,6 +39,13 @@ def tables(spark):
     return panel.replacing(movements=items, movement_panel=items, axis_movement=axis)
 
 
+@pytest.fixture
+def shops(spark):
+    """Every shop is in the total and in a position of its own."""
+    positions = "explode(array(1, 2 + id)) AS position_number"
+    return spark.range(3).selectExpr("31L AS id_axis", positions, "'' AS autolabel", "id AS id_shop")
+
+
 def tasks_by(result, *keys):
     """The most tasks that the plan fixes for a shuffle by exactly these keys; 0 if it leaves that to Spark."""
     columns = "".join(rf"{key}#\d+L?, " for key in keys)
@@ -63,3 +70,10 @@ def test_rolling_periods_get_tasks_for_their_rows_and_their_overlap(tables, rows
     assert tasks_by(spread, *PURCHASE) == tasks_by(spread, "hhkey", "month_start") == 10
     assert tasks_by(spread, "hhkey") == 27
     assert_same_rows(spread, plain)
+
+
+def test_shop_positions_multiply_the_tasks_but_their_copies_do_not(tables, shops, rows_per_task):
+    rows_per_task(480)
+    report = position_kpis(tables, YEARS, panel=1, shop_axis=shops.union(shops)).table
+    assert tasks_by(report, *PURCHASE) == 10
+    assert tasks_by(report, "hhkey", "month_start") == tasks_by(report, "hhkey") == 20
