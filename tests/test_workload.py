@@ -46,6 +46,13 @@ def shops(spark):
     return spark.range(3).selectExpr("31L AS id_axis", positions, "'' AS autolabel", "id AS id_shop")
 
 
+@pytest.fixture
+def groups(tables):
+    """Every household is in the total and in one of two groups."""
+    position = "41L AS id_axis", "explode(array(1, 2 + hhkey % 2)) AS position_number", "'' AS autolabel"
+    return tables["weights_monthly"].selectExpr(*position, "hhkey", "dt_start AS dt_record")
+
+
 def tasks_by(result, *keys):
     """The most tasks that the plan fixes for a shuffle by exactly these keys; 0 if it leaves that to Spark."""
     columns = "".join(rf"{key}#\d+L?, " for key in keys)
@@ -77,3 +84,8 @@ def test_shop_positions_multiply_the_tasks_but_their_copies_do_not(tables, shops
     report = position_kpis(tables, YEARS, panel=1, shop_axis=shops.union(shops)).table
     assert tasks_by(report, *PURCHASE) == 10
     assert tasks_by(report, "hhkey", "month_start") == tasks_by(report, "hhkey") == 20
+
+
+def test_the_household_axis_gets_tasks_for_its_own_rows(tables, groups, rows_per_task):
+    rows_per_task(80)
+    assert tasks_by(position_kpis(tables, YEARS, panel=1, household_axis=groups).table, "hhkey", "dt_record") == 12
