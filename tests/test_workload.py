@@ -9,6 +9,8 @@ from basketwave import Calendar, Period, position_kpis
 from basketwave.operators.periods import month_range
 from basketwave.operators.purchases import PURCHASE
 from basketwave.operators.workload import Workload
+from basketwave.plans.report_batch import run_report_batch
+from basketwave.sources.report_folder import ReportFolder
 from tests.compare import assert_same_rows, plan_of
 from tests.tables import warehouse, weight
 
@@ -89,3 +91,23 @@ def test_shop_positions_multiply_the_tasks_but_their_copies_do_not(tables, shops
 def test_the_household_axis_gets_tasks_for_its_own_rows(tables, groups, rows_per_task):
     rows_per_task(80)
     assert tasks_by(position_kpis(tables, YEARS, panel=1, household_axis=groups).table, "hhkey", "dt_record") == 12
+
+
+def test_a_report_batch_writes_the_same_rows_from_more_tasks(
+    tables, shops, groups, rows_per_task, tmp_path, monkeypatch
+):
+    tasks, write = [], ReportFolder.write
+
+    def watched(folder, reports, periods):
+        tasks.append(tasks_by(reports, "hhkey"))
+        write(folder, reports, periods)
+
+    def batch(name):
+        run = {"panel": 1, "shop_axis": shops, "household_axis": groups, "repeat_rate": True}
+        return run_report_batch(tables, str(tmp_path / name), month_ends=MONTHS[-2:], durations=[12], **run).reports
+
+    monkeypatch.setattr(ReportFolder, "write", watched)
+    plain = batch("plain")
+    rows_per_task(480)
+    assert_same_rows(batch("spread"), plain)
+    assert tasks == [0, 15]
