@@ -14,7 +14,8 @@ from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import hot_months
 from basketwave.operators.rollup import household_months, weighted_trips
 from basketwave.operators.weights import HOUSEHOLD_MONTH, purchase_days, weight_cover
-from basketwave.plans.kpi_run import KpiRun, kpis_from_months, position_trips
+from basketwave.operators.workload import Workload
+from basketwave.plans.kpi_run import KpiRun, kpis_from_months, position_trips, product_axis
 from basketwave.sources.stored_table import StoredTable
 from basketwave.sources.warehouse import Warehouse
 
@@ -42,7 +43,9 @@ class HouseholdMonths:
         movements = calendar.clip(self._tables["movements"], "movedate")
         cover = _one_total_per_month(weight_cover(weights, self._tables["panels"], purchase_days(movements)))
         hot = hot_months(movements)
-        trips = weighted_trips(position_trips(self._tables, calendar, hot, panel=self._panel), cover, hot)
+        workload = Workload.of(product_axis(self._tables, calendar))
+        trips = position_trips(self._tables, calendar, hot, panel=self._panel, workload=workload)
+        trips = weighted_trips(trips, cover, hot, workload)
         replaced = [period.month_end for period in calendar.listed] or self.table.partitions
         self.table.replace(household_months(trips, AXIS_KEYS), replaced)
 
@@ -54,9 +57,8 @@ class HouseholdMonths:
     def kpis(self, calendar: Calendar, cut: HouseholdCut | None = None, repeat_rate: bool = False) -> KpiRun:
         """What :func:`~basketwave.plans.kpi_run.position_kpis` gives, for periods whose months are stored."""
         months = calendar.clip(self.table.read(), "month_start")
-        return kpis_from_months(
-            self._tables, months, AXIS_KEYS, calendar, panel=self._panel, cut=cut, repeat_rate=repeat_rate
-        )
+        run = {"panel": self._panel, "cut": cut, "repeat_rate": repeat_rate, "workload": Workload.of(months)}
+        return kpis_from_months(self._tables, months, AXIS_KEYS, calendar, **run)
 
 
 def _one_total_per_month(cover: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from basketwave import Calendar, Period, position_kpis
 from basketwave.operators.periods import month_range
 from basketwave.operators.purchases import PURCHASE
 from basketwave.operators.workload import Workload
+from basketwave.plans.monthly_tables import HouseholdMonths
 from basketwave.plans.report_batch import run_report_batch
 from basketwave.sources.report_folder import ReportFolder
 from tests.compare import assert_same_rows, plan_of
@@ -111,3 +112,11 @@ def test_a_report_batch_writes_the_same_rows_from_more_tasks(
     rows_per_task(480)
     assert_same_rows(batch("spread"), plain)
     assert tasks == [0, 15]
+
+
+def test_stored_months_are_counted_to_size_their_tasks(tables, rows_per_task, tmp_path):
+    rows_per_task(480)
+    months = HouseholdMonths(tables, str(tmp_path), panel=1)
+    months.refresh()
+    rows_per_task(months.table.read().count() // 12 + 1)
+    assert tasks_by(months.kpis(YEARS).table, "hhkey") == 12
