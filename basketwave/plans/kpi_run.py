@@ -114,6 +114,9 @@ def position_kpis(
         positions = list(positions)
     hot = hot_months(calendar.clip(tables["movements"], "movedate"))
     workload = Workload.of(product_axis(tables, calendar, positions))
+    if article_axis is not None:
+        require_columns(article_axis, [*AXIS_KEYS, *VERSION], "the article axis")
+        workload *= fan_out(article_axis, "article")
     run = {"panel": panel, "workload": workload}
     trips = position_trips(tables, calendar, hot, positions=positions, article_axis=article_axis, units=units, **run)
     keys = AXIS_KEYS + (axis_keys(ARTICLE) if article_axis is not None else [])

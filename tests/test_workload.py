@@ -120,3 +120,11 @@ def test_stored_months_are_counted_to_size_their_tasks(tables, rows_per_task, tm
     months.refresh()
     rows_per_task(months.table.read().count() // 12 + 1)
     assert tasks_by(months.kpis(YEARS).table, "hhkey") == 12
+
+
+def test_article_and_shop_positions_multiply_the_tasks_together(spark, tables, shops, rows_per_task):
+    version = "1L AS article", "DATE'2022-01-01' AS reporting_from", "DATE'2099-12-31' AS to_date"
+    sizes = spark.range(3).selectExpr("21L AS id_axis", "id AS position_number", "'' AS autolabel", *version)
+    rows_per_task(480)
+    report = position_kpis(tables, YEARS, panel=1, article_axis=sizes, shop_axis=shops).table
+    assert (tasks_by(report, *PURCHASE), tasks_by(report, "hhkey")) == (30, 60)
