@@ -9,6 +9,9 @@ _DECIMAL = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # How the household questionnaire spells a baby's age: a number zero-padded to two digits, then ' monthes'.
 _AGE_IN_MONTHS = r"^([0-9]{2}|[1-9][0-9]{2,}|-[1-9][0-9]*) monthes\z"
 
+# Blanks, signs, the point and all digits sort before this, so one comparison spares any word the patterns above.
+_AFTER_DIGITS = "':'"
+
 
 def as_number(text: Column) -> Column:
     """The text as a decimal number; null for anything else, such as 'N/A', '' or '1,5'."""
@@ -17,13 +20,14 @@ def as_number(text: Column) -> Column:
 
 def number_sql(column: str) -> str:
     """:func:`as_number` as SQL text, for views."""
-    return f"if({column} RLIKE {sql_text(_DECIMAL)}, try_cast({column} AS double), NULL)"
+    number = f"try_cast({column} AS double)"
+    return f"if({column} < {_AFTER_DIGITS} AND {column} RLIKE {sql_text(_DECIMAL)}, {number}, NULL)"
 
 
 def age_in_months_sql(column: str) -> str:
     """SQL for the 7 of '07 monthes'; null for any other spelling."""
     number = f"try_cast(substring_index({column}, ' ', 1) AS double)"
-    return f"if({column} RLIKE {sql_text(_AGE_IN_MONTHS)}, {number}, NULL)"
+    return f"if({column} < {_AFTER_DIGITS} AND {column} RLIKE {sql_text(_AGE_IN_MONTHS)}, {number}, NULL)"
 
 
 def filter_name(label: Column | str) -> Column:

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwave.functions.text import sql_text
 from basketwave.sources.folders import no_rows
 
 CLOCK = "it reads the clock"
@@ -37,6 +38,10 @@ _DAY_WORD = re.compile(r"[\x00-\x20]*(now|today|tomorrow|yesterday)\b", re.IGNOR
 _BARE_TIME = re.compile(r"[\x00-\x20]*(T[0-9]|[0-9]{1,2}:)")
 _TYPE_WORD = re.compile(r"(date|timestamp(_[ln]tz)?)\b", re.IGNORECASE)
 
+_NUMBER_TYPE = re.compile(r"((tiny|small|big)?int|float|double|decimal)\b")
+# Every text that Spark can read as a number has a digit, or else spells infinity or not-a-number.
+_MAY_BE_A_NUMBER = r"(?i)\p{Nd}|inf|nan"
+
 
 def is_valid_condition(households: DataFrame, text: str | None) -> bool:
     """Whether the text is one true-or-false test that depends on nothing but a single snapshot's columns."""
@@ -58,6 +63,27 @@ def enclosed(text: str) -> str:
     return f"({text} \n)"
 
 
+def with_guarded_casts(households: DataFrame, text: str) -> str:
+    """A valid condition with the same meaning, in which an answer is cast to a number only if it may be one.
+
+    ``TRY_CAST`` raises and catches an error for every answer such as 'N/A', which costs far more than all
+    the rest of a scan. A plain ``CAST`` stays as it is, as it is meant to fail there.
+    """
+    if "try_cast" not in text.lower():
+        return text
+    answers = {name.lower() for name, kind in households.dtypes if kind == "string"}
+    casts = {}
+    for name, node in _walk(_parse(households.sparkSession, text)):
+        if name == "Cast" and _NUMBER_TYPE.match(node.dataType().simpleString()):
+            source, place = node.child(), node.origin()
+            if source.nodeName() == "UnresolvedAttribute" and source.name().lower() in answers:
+                casts[place.startIndex().get(), place.stopIndex().get() + 1] = source.sql()
+    for (start, stop), answer in sorted(casts.items(), reverse=True):
+        if (cast := text[start:stop]).lower().startswith("try_cast"):
+            text = f"{text[:start]}if({answer} RLIKE {sql_text(_MAY_BE_A_NUMBER)}, {cast}, NULL){text[stop:]}"
+    return text
+
+
 def _objections(households: DataFrame, text: str) -> Iterator[str]:
     """Each step is safe only if those before it found nothing: resolving a subquery would open its tables."""
     spark = households.sparkSession

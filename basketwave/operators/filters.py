@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketwave.functions.text import age_in_months_sql, number_sql, quoted, sql_text
+from basketwave.operators.conditions import with_guarded_casts
 from basketwave.operators.rule_index import RuleIndex
 
 _NUMBER_READERS = {"months": age_in_months_sql, "range": number_sql}
@@ -48,7 +49,8 @@ def condition_members(households: DataFrame, conditions: Mapping[int, str]) -> D
 
     There is a row for every matching snapshot, repeated ones included.
     """
-    matches = [F.when(F.expr(text), F.lit(number)) for number, text in conditions.items()]
+    tests = {number: F.expr(with_guarded_casts(households, text)) for number, text in conditions.items()}
+    matches = [F.when(test, F.lit(number)) for number, test in tests.items()]
     return households.select(
         F.explode(F.array(*matches).cast("array<bigint>")).alias("id_flt"), "hhkey", F.col("dt_record").alias("dt_year")
     ).where("id_flt IS NOT NULL")

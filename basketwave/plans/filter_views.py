@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.functions.text import quoted, sql_text
-from basketwave.operators.conditions import enclosed, objection
+from basketwave.operators.conditions import enclosed, objection, with_guarded_casts
 from basketwave.operators.filters import rule_condition, valid_rules
 from basketwave.plans.filter_checks import checked_conditions, checked_rules, condition_request, where_it_runs
 from basketwave.plans.filter_registry import FilterRegistry
@@ -94,13 +94,14 @@ class FilterViews(FilterRegistry):
             if test is None and (reason := objection(snapshots, definition.condition)):
                 log.warning("%s gets no view: %s", _view_name(definition), reason)
                 continue
+            test = test or enclosed(with_guarded_casts(snapshots, definition.condition))
             if definition.client_schema not in {each.client_schema for each in made}:
                 folder = sql_text((self._schemas / definition.client_schema).path)
                 self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(definition.client_schema)} LOCATION {folder}")
             self._spark.sql(
                 f"""CREATE OR REPLACE VIEW {_view_name(definition)} AS
                     SELECT {definition.id_flt}L AS id_flt, bigint(hhkey) AS hhkey, date(dt_record) AS dt_year
-                    FROM {self._households} WHERE {test or enclosed(definition.condition)}"""
+                    FROM {self._households} WHERE {test}"""
             )
             made.append(definition)
         return made
