@@ -6,6 +6,9 @@ from datetime import date
 import pytest
 
 from basketwave import Calendar, Period, position_kpis
+from basketwave.analyses.buyers import yearly_sample
+from basketwave.models.dirichlet import brand_norms
+from basketwave.operators.axes import position_purchases
 from basketwave.operators.periods import month_range
 from basketwave.operators.purchases import PURCHASE
 from basketwave.operators.workload import Workload
@@ -128,3 +131,10 @@ def test_article_and_shop_positions_multiply_the_tasks_together(spark, tables, s
     rows_per_task(480)
     report = position_kpis(tables, YEARS, panel=1, article_axis=sizes, shop_axis=shops).table
     assert (tasks_by(report, *PURCHASE), tasks_by(report, "hhkey")) == (30, 60)
+
+
+def test_brand_norms_get_tasks_for_their_purchases(spark, tables, rows_per_task):
+    brands = spark.range(101, 104).selectExpr("1L AS id_axis", "id AS position_number", "2 AS level")
+    rows_per_task(240)
+    bought = position_purchases(tables["movements"], tables["axis_movement"])
+    assert tasks_by(brand_norms(bought, yearly_sample(tables, 1), brands), *PURCHASE) == 20
