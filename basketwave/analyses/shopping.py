@@ -9,6 +9,7 @@ from basketwave.operators.articles import VERSION, with_versions
 from basketwave.operators.axes import POSITION, SHOP, SHOP_POSITION, position_purchases, suffixed
 from basketwave.operators.crosstab import crosstab
 from basketwave.operators.purchases import TRIP, unaudited
+from basketwave.operators.workload import Workload
 from basketwave.sources.folders import materialize
 
 
@@ -55,9 +56,10 @@ def conversion(movements: DataFrame, axis: DataFrame, shop_axis: DataFrame, samp
         .groupBy(*HOUSEHOLD_YEAR, "id_shop", *POSITION)
         .agg(sum_or_zero("valuetot").alias("spend"))
     )
+    workload = Workload.of(movements, axis)
     # Shops fan out into their positions only after the last shuffle, and only for the sample's households.
     by_place = (
-        weighted(by_shop, sample)
+        weighted(workload.spread(by_shop, *HOUSEHOLD_YEAR), workload.spread(sample, *HOUSEHOLD_YEAR))
         .join(shops, "id_shop", "left")
         .selectExpr("*", "inline(concat(coalesce(places, array()), array(NULL)))")
         .groupBy("hhkey", "weight", *cell)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from basketwave import Calendar, Period, position_kpis
+from basketwave.analyses import shopping
 from basketwave.analyses.buyers import yearly_sample
 from basketwave.models.dirichlet import brand_norms
 from basketwave.operators.axes import position_purchases
@@ -138,3 +139,18 @@ def test_brand_norms_get_tasks_for_their_purchases(spark, tables, rows_per_task)
     rows_per_task(240)
     bought = position_purchases(tables["movements"], tables["axis_movement"])
     assert tasks_by(brand_norms(bought, yearly_sample(tables, 1), brands), *PURCHASE) == 20
+
+
+def test_conversion_gets_tasks_for_all_purchases_and_positions(tables, shops, rows_per_task, monkeypatch):
+    tasks, materialize = [], shopping.materialize
+
+    def watched(rows, purpose):
+        tasks.append((tasks_by(rows, *PURCHASE), tasks_by(rows, "hhkey", "report_year")))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(shopping, "materialize", watched)
+    inputs = tables["movements"], tables["axis_movement"], shops, yearly_sample(tables, 1)
+    plain = shopping.conversion(*inputs)
+    rows_per_task(480)
+    assert_same_rows(shopping.conversion(*inputs), plain)
+    assert tasks == [(0, 0), (15, 15)]
