@@ -7,7 +7,7 @@ import pytest
 
 from basketwave import Calendar, Period, position_kpis
 from basketwave.analyses import shopping
-from basketwave.analyses.buyers import yearly_sample
+from basketwave.analyses.buyers import flows, yearly_sample
 from basketwave.models.dirichlet import brand_norms
 from basketwave.operators.axes import position_purchases
 from basketwave.operators.periods import month_range
@@ -154,3 +154,15 @@ def test_conversion_gets_tasks_for_all_purchases_and_positions(tables, shops, ro
     rows_per_task(480)
     assert_same_rows(shopping.conversion(*inputs), plain)
     assert tasks == [(0, 0), (15, 15)]
+
+
+def test_buyer_flows_are_the_same_from_more_tasks(tables, rows_per_task):
+    def report():
+        twice = (tables[name].union(tables[name]) for name in ("movements", "axis_movement"))
+        return flows(position_purchases(*twice), yearly_sample(tables, 1))
+
+    plain = report()
+    rows_per_task(480)
+    spread = report()
+    assert tasks_by(spread, *PURCHASE) == 20
+    assert_same_rows(spread, plain)
