@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -102,17 +103,33 @@ def check_conditions(households: DataFrame, conditions: Mapping[int, str], outpu
 
 def count_valid(households: DataFrame, conditions: Mapping[int, str | None]) -> dict[int, tuple[int, int]]:
     """Households and snapshots of those conditions that are valid and run on all rows, in one scan if all do."""
-    objections = {number: objection(households, text) for number, text in conditions.items()}
-    for number, reason in objections.items():
-        if reason:
-            log.info("condition %d is refused: %s", number, reason)
 
     def count(numbers: list[int]) -> dict[int, tuple[int, int]]:
         members = condition_members(households, {number: conditions[number] for number in numbers})
         found = member_counts(members, "id_flt").collect()
         return dict.fromkeys(numbers, (0, 0)) | {row.id_flt: (row.households, row.snapshots) for row in found}
 
-    return where_it_runs(count, [number for number, reason in objections.items() if not reason])
+    return where_it_runs(count, _accepted(households, conditions))
+
+
+def keep_valid(households: DataFrame, conditions: Mapping[int, str | None]) -> tuple[list[int], DataFrame]:
+    """The conditions that are valid and run on all rows, and their members, kept in the shared work folder."""
+
+    def keep(numbers: list[int]) -> dict[tuple[int, ...], DataFrame]:
+        members = condition_members(households, {number: conditions[number] for number in numbers})
+        return {tuple(numbers): materialize(members, "conditions-met")}
+
+    kept = where_it_runs(keep, _accepted(households, conditions))
+    nobody = condition_members(households, {}).limit(0)
+    return [number for numbers in kept for number in numbers], reduce(DataFrame.union, kept.values(), nobody)
+
+
+def _accepted(households: DataFrame, conditions: Mapping[int, str | None]) -> list[int]:
+    objections = {number: objection(households, text) for number, text in conditions.items()}
+    for number, reason in objections.items():
+        if reason:
+            log.info("condition %d is refused: %s", number, reason)
+    return [number for number, reason in objections.items() if not reason]
 
 
 def where_it_runs(measure: Callable[[list], dict], filters: list) -> dict:

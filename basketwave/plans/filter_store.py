@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from basketwave.operators.catalogue import NAME
-from basketwave.operators.filters import condition_members, member_counts, rule_members, valid_rules
-from basketwave.plans.filter_checks import checked_conditions, checked_rules, condition_request, count_valid
+from basketwave.operators.filters import as_members, member_counts, rules_met, valid_rules
+from basketwave.plans.filter_checks import checked_conditions, checked_rules, condition_request, keep_valid
 from basketwave.plans.filter_registry import FilterRegistry, latest_snapshot
-from basketwave.sources.folders import unique_name
+from basketwave.sources.folders import materialize, unique_name
 from basketwave.sources.stored_table import StoredTable
 
 _LIST_SCHEMA = "list_key bigint, id_flt bigint, hhkey bigint, dt_year date"
@@ -49,9 +49,10 @@ class FilterStore(FilterRegistry):
         definitions = self.definitions.read()
         requests = definitions.withColumnRenamed("list_key", "request_id")
         conditions = dict(requests.where("condition IS NOT NULL").select("request_id", "condition").collect())
-        conditions = {key: conditions[key] for key in count_valid(households, conditions)}
-        working = [*conditions, *(rule.request_id for rule in valid_rules(requests, households).collect())]
-        members = rule_members(households, requests).union(condition_members(households, conditions))
+        # Testing the snapshots is the costly step, so lists are compared and written from its kept matches.
+        running, matches = keep_valid(households, conditions)
+        working = [*running, *(rule.request_id for rule in valid_rules(requests, households).collect())]
+        members = as_members(materialize(rules_met(households, requests), "rules-met")).union(matches)
         members = members.withColumnRenamed("request_id", "list_key")
 
         fresh, stored = _digests(members), _digests(self.lists.read(working))

@@ -230,3 +230,25 @@ def test_published_and_refreshed_conditions_match_what_another_engine_selects(sp
             assert (row.households, row.snapshots) == (found, snapshots)
         if row.status == "published":
             assert refreshed.get((row.client_schema, row.flt_name)) == (snapshots if since < 2024 else None)
+
+
+def test_a_refresh_writes_its_lists_without_testing_the_snapshots_again(spark, tmp_path, monkeypatch):
+    early = [{"hhkey": 1, "dt_record": DAY, "community_size": "village", "age_2": "3"}]
+    late = [{"hhkey": 2, "dt_record": DAY, "community_size": "village", "age_2": "N/A"}] * 2
+    rule = {"rule_kind": "in", "attrs": ["community_size"], "vals": ["village"]}
+    requests = table(spark, "filter_requests", [{"request_id": 1, "client_schema": "shop", "flt_label": "A", **rule}])
+    store, households = FilterStore(spark, str(tmp_path / "store"), ["shop"]), table(spark, "households", early)
+    store.publish(requests, households)
+    store.publish_condition("shop", "B", "community_size = 'village'", households)
+    store.publish_condition("shop", "C", "CAST(age_2 AS int) = 3", households)
+    table(spark, "households", early + late).write.parquet(str(tmp_path / "snapshots"))
+    snapshots, read, replace = spark.read.parquet(str(tmp_path / "snapshots")), [], store.lists.replace
+
+    def watched(rows, *partitions):
+        read.extend(rows.inputFiles())
+        replace(rows, *partitions)
+
+    monkeypatch.setattr(store.lists, "replace", watched)
+    assert rows_of(store.refresh(snapshots), "id_flt", "status") == [(1, "refreshed"), (2, "refreshed"), (3, "failed")]
+    assert read and set(read).isdisjoint(snapshots.inputFiles())
+    assert rows_of(store.all_members(), "id_flt", "hhkey") == [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (2, 2), (3, 1)]
