@@ -41,11 +41,11 @@ class HouseholdMonths:
         calendar = Calendar.every(1) if months is None else Calendar.rolling(months, [1])
         weights = calendar.overlapping(self._tables.of_panel("weights_monthly", self._panel), "dt_start", "dt_end")
         movements = calendar.clip(self._tables["movements"], "movedate")
-        cover = _one_total_per_month(weight_cover(weights, self._tables["panels"], purchase_days(movements)))
+        cover = weight_cover(weights, self._tables["panels"], purchase_days(movements), Workload.of(weights))
         hot = hot_months(movements)
         workload = Workload.of(product_axis(self._tables, calendar))
         trips = position_trips(self._tables, calendar, hot, panel=self._panel, workload=workload)
-        trips = weighted_trips(trips, cover, hot, workload)
+        trips = weighted_trips(trips, _one_total_per_month(cover), hot, workload)
         replaced = [period.month_end for period in calendar.listed] or self.table.partitions
         self.table.replace(household_months(trips, AXIS_KEYS), replaced)
 

@@ -11,7 +11,8 @@ from basketwave.analyses.buyers import flows, yearly_sample
 from basketwave.models.dirichlet import brand_norms
 from basketwave.operators.axes import position_purchases
 from basketwave.operators.periods import month_range
-from basketwave.operators.purchases import PURCHASE
+from basketwave.operators.purchases import PURCHASE, TRIP
+from basketwave.operators.weights import HOUSEHOLD_PERIOD
 from basketwave.operators.workload import Workload
 from basketwave.plans.monthly_tables import HouseholdMonths
 from basketwave.plans.report_batch import run_report_batch
@@ -67,6 +68,12 @@ def tasks_by(result, *keys):
     return max(map(int, found), default=0)
 
 
+def unsized_shuffles(result, key):
+    """The plan's shuffles by this key, among others, that have the session's usual number of tasks."""
+    usual = result.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return re.findall(rf"Exchange hashpartitioning\(.*\b{key}#.*, {usual}\), ", plan_of(result))
+
+
 def test_small_work_and_hot_keys_are_left_to_spark(spark, rows_per_task):
     even, hot = spark.range(20_000), spark.range(20_000).selectExpr("id % 2 * id AS id")
     workload = Workload.of(even)
@@ -118,6 +125,30 @@ def test_a_report_batch_writes_the_same_rows_from_more_tasks(
     assert tasks == [0, 15]
 
 
+def test_a_large_report_leaves_no_shuffle_of_households_to_spark(tables, shops, groups, rows_per_task):
+    def report():
+        return position_kpis(tables, YEARS, panel=1, shop_axis=shops, household_axis=groups, repeat_rate=True).table
+
+    plain = report()
+    rows_per_task(53)
+    spread = report()
+    assert unsized_shuffles(spread, "hhkey") == []
+    assert (tasks_by(spread, *TRIP), tasks_by(spread, *HOUSEHOLD_PERIOD)) == (91, 10)
+    assert_same_rows(spread, plain)
+
+
+@pytest.mark.parametrize(("id_shop", "tasks"), [("id", 10), ("0", 0)])
+def test_a_hot_month_is_dealt_out_by_trip_unless_a_trip_is_hot(spark, tables, rows_per_task, id_shop, tasks):
+    items = spark.range(ITEMS, 3 * ITEMS).selectExpr(
+        "id AS id_rec",
+        "DATE'2022-01-01' AS movedate",
+        f"{id_shop} AS id_shop",
+        *(f"1 AS {name}" for name in ("hhkey", "article", "number", "valuetot", "volumeto")),
+    )
+    rows_per_task(480)
+    assert tasks_by(position_kpis(tables.replacing(movements=items), YEARS, panel=1).table, *TRIP) == tasks
+
+
 def test_stored_months_are_counted_to_size_their_tasks(tables, rows_per_task, tmp_path):
     rows_per_task(480)
     months = HouseholdMonths(tables, str(tmp_path), panel=1)
