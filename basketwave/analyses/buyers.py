@@ -4,6 +4,9 @@ These analyses follow single households, so they use the ``sample`` that reporte
 year (:func:`yearly_sample`), and each purchase counts once in each of its positions (``bought``, from
 :func:`~basketwave.operators.axes.position_purchases`). Purchases are added up per household before
 they meet its weight, so a very large household is spread over tasks like any other data.
+
+With a ``workload`` from :func:`~basketwave.operators.axes.buyer_workload`, a large panel without such a
+household is dealt out by household first, so that it gets more tasks rather than larger ones.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +21,7 @@ from basketwave.operators.periods import Calendar
 from basketwave.operators.purchases import TRIP
 from basketwave.operators.ranks import cut_offs
 from basketwave.operators.weights import continuous_sample
+from basketwave.operators.workload import UNSIZED, Workload
 from basketwave.sources.folders import materialize
 from basketwave.sources.warehouse import Warehouse
 
@@ -35,13 +39,14 @@ def yearly_sample(tables: Warehouse, panel: int) -> DataFrame:
     return sample.selectExpr("hhkey", "year(month_end) AS report_year", "continuous_weight AS weight")
 
 
-def yearly(purchases: DataFrame) -> DataFrame:
-    """Add each purchase's ``report_year``."""
-    return purchases.withColumn("report_year", F.year("movedate"))
+def yearly(purchases: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
+    """Add each purchase's ``report_year``. A large ``workload`` is dealt out as :func:`weighted` needs it."""
+    return workload.spread(purchases.withColumn("report_year", F.year("movedate")), *HOUSEHOLD_YEAR)
 
 
-def weighted(rows: DataFrame, sample: DataFrame) -> DataFrame:
+def weighted(rows: DataFrame, sample: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
     """Keep the rows of households in that year's sample, adding their ``weight``."""
+    rows, sample = (workload.spread(side, *HOUSEHOLD_YEAR) for side in (rows, sample))
     return rows.join(shuffled(sample), HOUSEHOLD_YEAR)
 
 
@@ -55,11 +60,16 @@ def distinct_trips(bought: DataFrame) -> DataFrame:
     return bought.select(*TRIP, *POSITION).distinct()
 
 
-def trip_frequencies(bought: DataFrame, sample: DataFrame) -> DataFrame:
+def yearly_trips(bought: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
+    """:func:`distinct_trips` with their ``report_year``, dealt out as by :func:`yearly`."""
+    return yearly(bought.select(*TRIP, *POSITION), workload).distinct()
+
+
+def trip_frequencies(bought: DataFrame, sample: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
     """How many of a position's buyers made one trip for it in the year, how many two, and so on."""
-    households = yearly(distinct_trips(bought)).groupBy(*BUYER).agg(F.count("*").alias("n_trips"))
+    households = yearly_trips(bought, workload).groupBy(*BUYER).agg(F.count("*").alias("n_trips"))
     classes = (
-        weighted(households, sample)
+        weighted(households, sample, workload)
         .groupBy(*POSITION_YEAR, "n_trips")
         .agg(F.count("*").alias("buyers_raw"), F.sum("weight").alias("buyers"))
     )

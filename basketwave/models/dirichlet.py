@@ -20,6 +20,7 @@ from basketwave.analyses.buyers import BRAND_LEVEL, POSITION_YEAR, trip_frequenc
 from basketwave.functions.arithmetic import percent, ratio
 from basketwave.operators.axes import POSITION
 from basketwave.operators.purchases import PURCHASE
+from basketwave.operators.workload import UNSIZED, Workload
 from basketwave.sources.executors import ship_library
 
 CATEGORY_POSITION = 1
@@ -31,7 +32,7 @@ _FIT = """report_year int, id_axis bigint, position_number bigint,
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-def brand_norms(bought: DataFrame, sample: DataFrame, registry: DataFrame) -> DataFrame:
+def brand_norms(bought: DataFrame, sample: DataFrame, registry: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
     """Per year and brand with a buyer: its share of trips, and its penetration and frequency beside the model's.
 
     A category is position 1 of an axis. Its brands are the positions of brand level in the ``registry``,
@@ -43,7 +44,7 @@ def brand_norms(bought: DataFrame, sample: DataFrame, registry: DataFrame) -> Da
     is_category = F.col("position_number") == CATEGORY_POSITION
     in_category = F.bool_or(is_category).over(Window.partitionBy(*PURCHASE, "id_axis"))
     counting = bought.withColumn("in_category", in_category).where("in_category")
-    histograms = trip_frequencies(counting, sample).select(*POSITION_YEAR, "n_trips", "buyers_raw", "buyers")
+    histograms = trip_frequencies(counting, sample, workload).select(*POSITION_YEAR, "n_trips", "buyers_raw", "buyers")
     flagged = histograms.join(brands, POSITION, "left").where(is_category | F.col("is_brand")).fillna(False)
 
     ship_library(bought.sparkSession)

@@ -15,14 +15,15 @@ from basketwave.analyses.buyers import (
     BUYER,
     HOUSEHOLD_YEAR,
     POSITION_YEAR,
-    distinct_trips,
     weighted,
     with_population,
     yearly,
+    yearly_trips,
 )
 from basketwave.functions.arithmetic import percent, sums
 from basketwave.functions.nbd import extrapolate_penetration
 from basketwave.operators.joins import shuffled
+from basketwave.operators.workload import UNSIZED, Workload
 
 # The chances that a Poisson count with mean 1 is at most 0, 1, 2 and so on.
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
@@ -32,14 +33,14 @@ _INCREMENT = 0x9E3779B97F4A7C15
 _MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
-def half_year_forecast(bought: DataFrame, sample: DataFrame) -> DataFrame:
+def half_year_forecast(bought: DataFrame, sample: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
     """Each position's penetration by June, its forecast for the whole year, and the actual outcome.
 
     The negative binomial model is fitted to the first half-year and run for twice as long.
     """
-    households = yearly(distinct_trips(bought)).groupBy(*BUYER).agg(F.expr("count_if(month(movedate) <= 6) AS trips"))
+    households = yearly_trips(bought, workload).groupBy(*BUYER).agg(F.expr("count_if(month(movedate) <= 6) AS trips"))
     positions = (
-        weighted(households, sample)
+        weighted(households, sample, workload)
         .groupBy(*POSITION_YEAR)
         .agg(
             F.expr("sum(if(trips > 0, weight, NULL)) AS early_buyers"),

@@ -84,6 +84,11 @@ def with_shop_axis(rows: DataFrame, axis: DataFrame, suffix: str = SHOP) -> Data
     return join_counted(rows, counted(suffixed(axis, suffix), "id_shop", *axis_keys(suffix)), ["id_shop"])
 
 
+def buyer_workload(movements: DataFrame, axis: DataFrame) -> Workload:
+    """The workload of adding up :func:`position_purchases` by household; left to Spark if a household is hot."""
+    return Workload.of(axis).unless_hot(movements, "hhkey")
+
+
 def position_purchases(movements: DataFrame, axis: DataFrame, how: str = "inner") -> DataFrame:
     """One row per purchase and product position, for analyses in which repeated rows do not count.
 

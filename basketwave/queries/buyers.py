@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwave.analyses import assortment, buyers, shopping
-from basketwave.operators.axes import position_purchases
+from basketwave.operators.axes import buyer_workload, position_purchases
+from basketwave.operators.workload import Workload
 from basketwave.queries.defaults import MAIN_PANEL
 from basketwave.sources.warehouse import Warehouse
 
@@ -13,9 +14,15 @@ def purchases_and_sample(tables: Warehouse) -> tuple[DataFrame, DataFrame]:
     return position_purchases(tables["movements"], tables["axis_movement"]), buyers.yearly_sample(tables, MAIN_PANEL)
 
 
+def workload_of(tables: Warehouse) -> Workload:
+    """How much the yearly analyses have to add up by household."""
+    return buyer_workload(tables["movements"], tables["axis_movement"])
+
+
 def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a position's buyers bought it once, twice, three times and so on."""
-    return buyers.trip_frequencies(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)))
+    tables = Warehouse.from_folder(spark, data_dir)
+    return buyers.trip_frequencies(*purchases_and_sample(tables), workload_of(tables))
 
 
 def cumulative_penetration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from basketwave.models.propensity import repeat_propensity
 from basketwave.models.raking import rake, raking_frame
 from basketwave.operators.weights import PANEL_PERIOD
 from basketwave.plans.kpi_run import position_kpis
-from basketwave.queries.buyers import purchases_and_sample
+from basketwave.queries.buyers import purchases_and_sample, workload_of
 from basketwave.queries.defaults import MAIN_PANEL, REPORT_YEAR, YEAR
 from basketwave.sources.folders import work_folder
 from basketwave.sources.warehouse import Warehouse
@@ -29,13 +29,14 @@ def penetration_bootstrap_error(spark: SparkSession, data_dir: str) -> DataFrame
 
 def penetration_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's full-year penetration as forecast at the end of June, beside the outcome."""
-    return half_year_forecast(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)))
+    tables = Warehouse.from_folder(spark, data_dir)
+    return half_year_forecast(*purchases_and_sample(tables), workload_of(tables))
 
 
 def brand_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's yearly penetration and frequency, beside those that are normal for a brand of its share."""
     tables = Warehouse.from_folder(spark, data_dir)
-    return brand_norms(*purchases_and_sample(tables), tables["axis_data"])
+    return brand_norms(*purchases_and_sample(tables), tables["axis_data"], workload_of(tables))
 
 
 def continuous_weight_raking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ from basketwave import Calendar, Period, position_kpis
 from basketwave.analyses import shopping
 from basketwave.analyses.buyers import flows, yearly_sample
 from basketwave.models.dirichlet import brand_norms
-from basketwave.operators.axes import position_purchases
+from basketwave.operators.axes import buyer_workload, position_purchases
 from basketwave.operators.periods import month_range
 from basketwave.operators.purchases import PURCHASE, TRIP
 from basketwave.operators.weights import HOUSEHOLD_PERIOD
 from basketwave.operators.workload import Workload
 from basketwave.plans.monthly_tables import HouseholdMonths
 from basketwave.plans.report_batch import run_report_batch
+from basketwave.queries.directory import STANDARD_REPORTS
 from basketwave.sources.report_folder import ReportFolder
+from basketwave.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, plan_of
 from tests.tables import warehouse, weight
 
@@ -61,6 +63,16 @@ def groups(tables):
     return tables["weights_monthly"].selectExpr(*position, "hhkey", "dt_start AS dt_record")
 
 
+@pytest.fixture
+def standard_report(spark, tables, monkeypatch):
+    """Runs a standard report on these tables, with their three brands registered."""
+    brands = spark.range(101, 104).selectExpr(
+        "1L AS id_axis", "id AS position_number", "2 AS level", "'show' AS hide_concat", "'brand' AS value_group_name"
+    )
+    monkeypatch.setattr(Warehouse, "from_folder", lambda *_: tables.replacing(axis_data=brands))
+    return lambda name: STANDARD_REPORTS[name](spark, "")
+
+
 def tasks_by(result, *keys):
     """The most tasks that the plan fixes for a shuffle by exactly these keys; 0 if it leaves that to Spark."""
     columns = "".join(rf"{key}#\d+L?, " for key in keys)
@@ -172,6 +184,22 @@ def test_brand_norms_get_tasks_for_their_purchases(spark, tables, rows_per_task)
     assert tasks_by(brand_norms(bought, yearly_sample(tables, 1), brands), *PURCHASE) == 20
 
 
+@pytest.mark.parametrize("name", ["brand_benchmarks", "frequency_distribution", "penetration_forecast"])
+def test_trips_are_counted_per_buyer_in_tasks_sized_by_rows(standard_report, rows_per_task, name):
+    plain = standard_report(name)
+    rows_per_task(480)
+    spread = standard_report(name)
+    assert tasks_by(spread, "hhkey", "report_year") == 10
+    assert [shuffle for shuffle in unsized_shuffles(spread, "hhkey") if "position_number" in shuffle] == []
+    assert_same_rows(spread, plain)
+
+
+def test_a_hot_household_is_added_up_before_it_is_shuffled(spark, rows_per_task):
+    even, hot = (spark.range(20_000).selectExpr(f"{hhkey} AS hhkey") for hhkey in ("id", "id % 2 * id"))
+    rows_per_task(1000)
+    assert (buyer_workload(even, even), buyer_workload(hot, even)) == (Workload(20_000), Workload(0))
+
+
 def test_conversion_gets_tasks_for_all_purchases_and_positions(tables, shops, rows_per_task, monkeypatch):
     tasks, materialize = [], shopping.materialize
 
