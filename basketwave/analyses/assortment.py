@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from basketwave.analyses.buyers import BUYER, POSITION_YEAR, weighted, yearly
 from basketwave.functions.arithmetic import percent
+from basketwave.operators.workload import UNSIZED, Workload
 from basketwave.sources.folders import materialize
 
 # Gains this close to the greatest, relatively, differ only by the order of summing.
 _TIE = 1e-9
 
 
-def greedy_reach(bought: DataFrame, sample: DataFrame, picks: int) -> DataFrame:
+def greedy_reach(bought: DataFrame, sample: DataFrame, picks: int, workload: Workload = UNSIZED) -> DataFrame:
     """Per year and position, up to ``picks`` articles, each adding the most buyers that no earlier one reached.
 
     Ties go to the lowest article. Every pick is one scan of the buyers' repertoires for all positions
@@ -21,8 +22,9 @@ def greedy_reach(bought: DataFrame, sample: DataFrame, picks: int) -> DataFrame:
     """
     if picks < 1:
         raise ValueError(f"at least one article must be picked, not {picks}")
-    repertoires = yearly(bought.dropna(subset="article")).groupBy(*BUYER).agg(F.collect_set("article").alias("bought"))
-    buyers = materialize(weighted(repertoires, sample), "repertoires")
+    purchases = yearly(bought.dropna(subset="article"), workload)
+    repertoires = purchases.groupBy(*BUYER).agg(F.collect_set("article").alias("bought"))
+    buyers = materialize(weighted(repertoires, sample, workload), "repertoires")
     unreached, chosen = buyers, []
     for pick_no in range(1, picks + 1):
         chosen.append(materialize(_best_article(unreached).withColumn("pick_no", F.lit(pick_no)), "picks"))

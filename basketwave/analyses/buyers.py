@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketwave.functions.arithmetic import percent, ratio, sum_or_zero, sums
 from basketwave.functions.dates import month_of
-from basketwave.operators.axes import POSITION, position_purchases
+from basketwave.operators.axes import POSITION, buyer_workload, position_purchases
 from basketwave.operators.crosstab import crosstab
 from basketwave.operators.joins import shuffled
 from basketwave.operators.periods import Calendar
@@ -81,10 +81,10 @@ def trip_frequencies(bought: DataFrame, sample: DataFrame, workload: Workload =
     )
 
 
-def penetration_build_up(bought: DataFrame, sample: DataFrame) -> DataFrame:
+def penetration_build_up(bought: DataFrame, sample: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
     """A position's first-time buyers in each month of the year, and its penetration so far."""
-    households = yearly(bought).groupBy(*BUYER).agg(F.month(F.min("movedate")).alias("first_month"))
-    cohorts = weighted(households, sample).groupBy(*POSITION_YEAR, "first_month").agg(*sums("weight"))
+    households = yearly(bought, workload).groupBy(*BUYER).agg(F.month(F.min("movedate")).alias("first_month"))
+    cohorts = weighted(households, sample, workload).groupBy(*POSITION_YEAR, "first_month").agg(*sums("weight"))
     months = (
         cohorts.withColumn("month_no", F.expr("explode(sequence(1, 12))"))
         .groupBy(*POSITION_YEAR, "month_no")
@@ -96,12 +96,14 @@ def penetration_build_up(bought: DataFrame, sample: DataFrame) -> DataFrame:
     return with_population(months, sample).withColumn("penetration", penetration).drop("population")
 
 
-def _year_on_year(bought: DataFrame, sample: DataFrame) -> DataFrame:
+def _year_on_year(bought: DataFrame, sample: DataFrame, workload: Workload) -> DataFrame:
     """Per position, the ``spend`` and ``spend_before`` of households in two successive samples; null if none."""
     history = Window.partitionBy("hhkey").orderBy("report_year")
-    both_years = sample.withColumn("previous", F.lag("report_year").over(history)).where("previous = report_year - 1")
+    years = workload.spread(sample, "hhkey").withColumn("previous", F.lag("report_year").over(history))
+    # By household alone, so that a purchase is shuffled once although it counts in two years.
     households = (
-        bought.selectExpr("*", "explode(array(0, 1)) AS years_back")
+        workload.spread(bought, "hhkey")
+        .selectExpr("*", "explode(array(0, 1)) AS years_back")
         .withColumn("report_year", F.expr("year(movedate) + years_back"))
         .groupBy(*BUYER)
         .agg(
@@ -109,14 +111,14 @@ def _year_on_year(bought: DataFrame, sample: DataFrame) -> DataFrame:
             F.expr("sum(if(years_back = 1, zeroifnull(valuetot), NULL)) AS spend_before"),
         )
     )
-    return weighted(households, both_years)
+    return weighted(households, years.where("previous = report_year - 1"), workload)
 
 
-def flows(bought: DataFrame, sample: DataFrame) -> DataFrame:
+def flows(bought: DataFrame, sample: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
     """A position's 'new', 'retained' and 'lost' buyers against the year before, with their spend in both."""
     flow = "CASE WHEN spend IS NULL THEN 'lost' WHEN spend_before IS NULL THEN 'new' ELSE 'retained' END AS flow"
     return (
-        _year_on_year(bought, sample)
+        _year_on_year(bought, sample, workload)
         .groupBy(*POSITION_YEAR, F.expr(flow))
         .agg(
             F.count("*").alias("buyers_raw"),
@@ -126,7 +128,9 @@ def flows(bought: DataFrame, sample: DataFrame) -> DataFrame:
     )
 
 
-def brand_switching(bought: DataFrame, sample: DataFrame, axis_data: DataFrame) -> DataFrame:
+def brand_switching(
+    bought: DataFrame, sample: DataFrame, axis_data: DataFrame, workload: Workload = UNSIZED
+) -> DataFrame:
     """The spend that moved from each brand to each other since the year before.
 
     A household's losses go to its gaining brands in proportion to their gains. What is left over on
@@ -134,7 +138,7 @@ def brand_switching(bought: DataFrame, sample: DataFrame, axis_data: DataFrame)
     """
     brands = axis_data.where(F.col("level") == BRAND_LEVEL)
     changes = (
-        _year_on_year(bought.join(brands, POSITION, "left_semi"), sample)
+        _year_on_year(bought.join(brands, POSITION, "left_semi"), sample, workload)
         .withColumn("change", F.expr("round(zeroifnull(spend) - zeroifnull(spend_before), 2)"))
         .groupBy(*HOUSEHOLD_YEAR, "id_axis", "weight")
         .agg(
@@ -153,12 +157,12 @@ def brand_switching(bought: DataFrame, sample: DataFrame, axis_data: DataFrame)
     return moves.selectExpr("* EXCEPT (together)", "together AS households")
 
 
-def duplication(bought: DataFrame, sample: DataFrame) -> DataFrame:
+def duplication(bought: DataFrame, sample: DataFrame, workload: Workload = UNSIZED) -> DataFrame:
     """The share of one position's buyers who also bought another of its axis, and how that compares with chance."""
     axis = ["report_year", "id_axis"]
-    households = yearly(bought).groupBy(*HOUSEHOLD_YEAR, "id_axis")
+    households = yearly(bought, workload).groupBy(*HOUSEHOLD_YEAR, "id_axis")
     repertoires = households.agg(F.collect_set("position_number").alias("bought"))
-    vectors = weighted(repertoires, sample).selectExpr(
+    vectors = weighted(repertoires, sample, workload).selectExpr(
         *axis,
         "transform(bought, p -> struct(p AS position_number, weight AS both_buyers)) AS down",
         "transform(bought, p -> struct(p AS other_position, 1D AS both_buyers)) AS across",
@@ -184,13 +188,14 @@ def loyalty(movements: DataFrame, axis: DataFrame, sample: DataFrame) -> DataFra
     """The share of their category spend that a position's buyers give it, and how many buy nothing else."""
     # A null position stands for the whole category, so that both come out of one aggregation.
     with_category = axis.withColumn("position_number", F.expr("explode(array(position_number, NULL))"))
+    workload = buyer_workload(movements, with_category)
     households = (
-        yearly(position_purchases(movements, with_category))
+        yearly(position_purchases(movements, with_category), workload)
         .groupBy(*BUYER)
         .agg(sum_or_zero("valuetot").alias("spend"), F.count("*").alias("items"))
     )
     category = Window.partitionBy(*HOUSEHOLD_YEAR, "id_axis")
-    buyers = weighted(households, sample).withColumns(
+    buyers = weighted(households, sample, workload).withColumns(
         {
             f"category_{name}": F.expr(f"max(if(position_number IS NULL, {name}, NULL))").over(category)
             for name in ("spend", "items")
@@ -210,7 +215,9 @@ def loyalty(movements: DataFrame, axis: DataFrame, sample: DataFrame) -> DataFra
     )
 
 
-def spend_classes(bought: DataFrame, sample: DataFrame, heavy: float = 0.2, medium: float = 0.5) -> DataFrame:
+def spend_classes(
+    bought: DataFrame, sample: DataFrame, heavy: float = 0.2, medium: float = 0.5, workload: Workload = UNSIZED
+) -> DataFrame:
     """A position's 'heavy', 'medium' and 'light' buyers, and each class's share of its spend.
 
     Ranked by outlay, the top ``heavy`` share of buyers is heavy and the rest of the top ``medium``
@@ -218,8 +225,8 @@ def spend_classes(bought: DataFrame, sample: DataFrame, heavy: float = 0.2, medi
     """
     if not 0 < heavy <= medium < 1:
         raise ValueError(f"class bounds must satisfy 0 < heavy <= medium < 1, not {heavy} and {medium}")
-    households = yearly(bought).groupBy(*BUYER).agg(F.round(sum_or_zero("valuetot"), 2).alias("outlay"))
-    buyers = materialize(weighted(households, sample), "outlays")
+    households = yearly(bought, workload).groupBy(*BUYER).agg(F.round(sum_or_zero("valuetot"), 2).alias("outlay"))
+    buyers = materialize(weighted(households, sample, workload), "outlays")
     tests = {"heavy_from": lambda share: share < heavy, "medium_from": lambda share: share < medium}
     buyer_class = """CASE WHEN outlay >= heavy_from THEN 'heavy' WHEN outlay >= medium_from THEN 'medium'
         ELSE 'light' END AS buyer_class"""

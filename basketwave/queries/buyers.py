@@ -27,22 +27,26 @@ def frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a position's reach builds up month by month."""
-    return buyers.penetration_build_up(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)))
+    tables = Warehouse.from_folder(spark, data_dir)
+    return buyers.penetration_build_up(*purchases_and_sample(tables), workload_of(tables))
 
 
 def buyer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's new, retained and lost buyers, with their spend."""
-    return buyers.flows(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)))
+    tables = Warehouse.from_folder(spark, data_dir)
+    return buyers.flows(*purchases_and_sample(tables), workload_of(tables))
 
 
 def buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of one position's buyers who also bought another of the category."""
-    return buyers.duplication(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)))
+    tables = Warehouse.from_folder(spark, data_dir)
+    return buyers.duplication(*purchases_and_sample(tables), workload_of(tables))
 
 
 def heavy_light_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's heavy, medium and light buyers, and what each class contributes."""
-    return buyers.spend_classes(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)))
+    tables = Warehouse.from_folder(spark, data_dir)
+    return buyers.spend_classes(*purchases_and_sample(tables), workload=workload_of(tables))
 
 
 def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,7 @@ def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
 def brand_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much spend moved from each brand to each other between two years."""
     tables = Warehouse.from_folder(spark, data_dir)
-    return buyers.brand_switching(*purchases_and_sample(tables), tables["axis_data"])
+    return buyers.brand_switching(*purchases_and_sample(tables), tables["axis_data"], workload_of(tables))
 
 
 def trial_and_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +82,5 @@ def shopper_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assortment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles of each position that, one after another, add the most buyers not yet reached."""
-    return assortment.greedy_reach(*purchases_and_sample(Warehouse.from_folder(spark, data_dir)), picks=10)
+    tables = Warehouse.from_folder(spark, data_dir)
+    return assortment.greedy_reach(*purchases_and_sample(tables), picks=10, workload=workload_of(tables))

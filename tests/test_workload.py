@@ -225,3 +225,13 @@ def test_buyer_flows_are_the_same_from_more_tasks(tables, rows_per_task):
     spread = report()
     assert tasks_by(spread, *PURCHASE) == 20
     assert_same_rows(spread, plain)
+
+
+@pytest.mark.parametrize("name", ["buyer_flows", "brand_gain_loss", "cumulative_penetration", "brand_loyalty"])
+def test_purchases_are_added_up_per_buyer_in_tasks_sized_by_rows(standard_report, rows_per_task, name):
+    plain = standard_report(name)
+    rows_per_task(480)
+    spread = standard_report(name)
+    assert tasks_by(spread, "hhkey", "report_year") == (20 if name == "brand_loyalty" else 10)
+    assert [shuffle for shuffle in unsized_shuffles(spread, "hhkey") if "position_number" in shuffle] == []
+    assert_same_rows(spread, plain)
